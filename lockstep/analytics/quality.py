@@ -12,12 +12,12 @@ from lockstep.functions.text import is_blank
 from lockstep.functions.urls import filing_folder
 from lockstep.operators.coordination import tolerance
 from lockstep.operators.filing_documents import IS_TRANSIENT_ERROR
+from lockstep.operators.frames import union_batches
 from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.ownership import explode_transactions, impute_note_prices
 from lockstep.operators.skew import lookup
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FlagOptions
-from lockstep.sources.csv_folders import union_batches
 from lockstep.sources.workspace import checkpointed
 
 # The fields that flagging reads, each with the function that types it, if there is one.

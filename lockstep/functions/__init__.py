@@ -2,4 +2,7 @@
 
 Each function takes the SQL text of its arguments, usually column names, and returns SQL text. The
 results nest, run in the JVM, and work in ``selectExpr``, ``where`` and ``spark.sql`` alike.
+
+Spark copies an expression into every filter that reads it. The readers of dates, numbers and names
+therefore mention their input once, where ``nullif`` or ``CASE`` would double the matching at each level.
 """

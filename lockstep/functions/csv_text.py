@@ -32,7 +32,7 @@ def csv_fields(record: str) -> str:
 
 def csv_header(content: str) -> str:
     """The fields of a file's first record, without reading the rest; null if it has none."""
-    return csv_fields(extract(content, rf"\A\ufeff?+(?:\r?\n)*+({_FIELDS})"))
+    return csv_fields(extract(content, rf"\A\ufeff?+(?:\r?\n)*+(?!\z)({_FIELDS})"))
 
 
 def csv_records(content: str) -> str:

@@ -12,7 +12,8 @@ def decimal_number(text: str) -> str:
     A bare cast would also accept 'NaN', 'Infinity' and '1d'.
     """
     number = f"double({extract(f'string({text})', _DECIMAL)})"
-    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
+    # The remainder leaves a finite number as it is, and makes NaN of one whose exponent overflowed.
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
 def locale_number(text: str) -> str:

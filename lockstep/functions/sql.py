@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -41,12 +41,3 @@ def exprs(*expressions: str) -> list[Column]:
 def named(**expressions: str) -> dict[str, Column]:
     """Columns by name for ``withColumns``."""
     return {name: F.expr(expression) for name, expression in expressions.items()}
-
-
-def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column that later filters will read.
-
-    A filter that is pushed below a projection gets its own copy of the expressions it reads. It
-    cannot pass a generator, so exploding a one-element array keeps a single evaluation per row.
-    """
-    return rows.withColumn(name, F.expr(f"explode_outer(array({expression}))"))

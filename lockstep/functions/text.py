@@ -6,8 +6,8 @@ IGNORE_CASE = "(?iU)"
 
 
 def extract(text: str, pattern: str, group: int = 1) -> str:
-    """A group of the pattern's first match; null without a match or for an empty group."""
-    return f"nullif(regexp_extract({text}, {literal(pattern)}, {group}), '')"
+    """A group of the pattern's first match; null without a match."""
+    return f"get(regexp_extract_all({text}, {literal(pattern)}, {group}), 0)"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -25,11 +25,6 @@ def strip(text: str) -> str:
     return rf"regexp_extract({text}, r'(?Us)\S(?:.*\S)?', 0)"
 
 
-def strip_to_null(text: str) -> str:
-    """The stripped text, or null if nothing is left."""
-    return f"nullif({strip(text)}, '')"
-
-
 def fold(text: str) -> str:
     """The stripped, upper-cased text: the form in which names and codes are compared."""
     return f"upper({strip(text)})"

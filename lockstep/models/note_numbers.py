@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from lockstep.functions.note_prices import has_price
 from lockstep.functions.numbers import decimal_number
-from lockstep.functions.sql import computed_once, exprs, literal, named
+from lockstep.functions.sql import exprs, literal, named
 from lockstep.functions.text import squeeze, substitute
 from lockstep.models.logistic import fit_logistic, hash_terms, with_prior, with_probability
 from lockstep.operators.coordination import tolerance
+from lockstep.operators.frames import computed_once
 from lockstep.operators.ownership import CITED_NOTES, explode_transactions, impute_note_prices
 from lockstep.options import FlagOptions
 

@@ -6,9 +6,10 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from lockstep.functions.parties import is_corporate
-from lockstep.functions.sql import computed_once, exprs, named
+from lockstep.functions.sql import exprs, named
 from lockstep.functions.text import strip
 from lockstep.models.logistic import fit_logistic, hash_terms, with_prior, with_probability
+from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import lookup
 
 # Labelled names come in any case, so no term depends on it.

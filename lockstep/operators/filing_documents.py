@@ -5,9 +5,10 @@ Bodies are read once into narrow facts, and only those facts are joined to make
 
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import computed_once, exprs, literal, literals, named
+from lockstep.functions.sql import exprs, literal, literals, named
 from lockstep.functions.text import extract
 from lockstep.functions.urls import INDEX_PAGE_SUFFIX, index_page_url, join_url, remove_dot_segments
+from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import lookup
 from lockstep.sources.workspace import checkpointed
 

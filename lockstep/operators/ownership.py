@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lockstep.functions.note_prices import has_price, note_price
 from lockstep.functions.ownership_xml import parse_ownership
 from lockstep.functions.parties import is_corporate, is_individual
-from lockstep.functions.sql import computed_once, literals, named
+from lockstep.functions.sql import literals, named
 from lockstep.operators.filing_documents import IS_OWNERSHIP_XML
+from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import spread
 from lockstep.options import FilingOptions
 

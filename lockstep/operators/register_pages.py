@@ -10,14 +10,13 @@ from lockstep.functions.dates import register_day
 from lockstep.functions.decoders import decode_entities
 from lockstep.functions.headers import PAGE_ALIASES, canonical_header
 from lockstep.functions.html_tables import mark_tables, table_rows
-from lockstep.functions.sql import computed_once, exprs, literal, named
+from lockstep.functions.sql import exprs, literal, named
 from lockstep.functions.text import IGNORE_CASE, is_valid_pattern, matches
+from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import spread
 from lockstep.options import RegisterOptions, require
 from lockstep.schemas import FI_CSV_HEADERS, FI_TRADE_COLUMNS
 
-ROW_KEY = ("crawl_id", "page", "row_no")
-
 
 def _rows_of_every_page(pages: DataFrame, thousands: str) -> DataFrame:
     """As `extract_register_rows`, but a page without rows gives one row whose row_no is null."""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import computed_once, exprs, literal, named
+from lockstep.functions.sql import exprs, literal, named
+from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import lookup, tiled_pairs
 from lockstep.options import require
 from lockstep.sources.workspace import checkpointed

@@ -8,14 +8,13 @@ from lockstep.functions.alignment import aligned_cells, column_positions
 from lockstep.functions.csv_text import csv_header, csv_line, csv_records
 from lockstep.functions.headers import canonical_header
 from lockstep.functions.numbers import plain_number
-from lockstep.functions.sql import computed_once, exprs, literals, named
+from lockstep.functions.sql import exprs, literals, named
 from lockstep.operators.flagging import flag_fi, flag_us
+from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import spread
 from lockstep.options import FlagOptions
 from lockstep.schemas import FI_TRADE_COLUMNS, FLAG_COLUMNS, US_TRADE_COLUMNS
 
-RECORD_KEY = ("file_id", "record_no")
-
 _FILE_KEY = ("file_id", "market", "file_name")
 _US_REQUIRED = ("buyer", "filing_date", "issuer", "price", "trade_date")
 _FI_REQUIRED = {"publication": ("issuer", "nature", "pub_date"), "transaction": ("issuer", "nature", "tx_date")}

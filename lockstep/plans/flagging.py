@@ -6,13 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.operators.flagging import flag_fi, flag_fi_directional, flag_us, flag_us_directional
-from lockstep.operators.trade_files import (
-    check_files,
-    flag_fi_records,
-    flag_us_records,
-    rewrite_files,
-    unusable_files,
-)
+from lockstep.operators.trade_files import check_files, flag_fi_records, flag_us_records, rewrite_files, unusable_files
 from lockstep.options import FlagOptions, require
 from lockstep.schemas import TABLE_SCHEMAS
 from lockstep.sources.csv_folders import read_trades_csv, write_trades_csv

@@ -15,7 +15,6 @@ from lockstep.operators.typed_trades import typed_fi_trades
 from lockstep.options import FlagOptions
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.store import TableStore, partitions_of
-from lockstep.sources.workspace import checkpointed
 
 _DELIVERY = ("accession_url", "loaded_at")
 _NOTICE = ("issuer", "pub_day", "tx_date", "party", "nature", "price", "volume", "currency", "isin", "instrument")

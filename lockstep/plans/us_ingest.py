@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.operators.filing_index import ENTRY_COLUMNS, decode_index_files, index_entries, split_index_lines
 from lockstep.operators.recency import MAX_LOOKBACK_DAYS, filter_date_range, keep_dates, latest_index_days
@@ -13,7 +13,7 @@ from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FilingOptions, require
 from lockstep.sources.csv_folders import write_trades_csv
 from lockstep.sources.store import TableStore
-from lockstep.sources.tables import write_table
+from lockstep.sources.tables import read_raw_files, write_table
 from lockstep.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -96,6 +96,11 @@ def quarantine_new(store: TableStore, malformed: DataFrame) -> None:
     store.append("quarantine", malformed.join(known.select("xml_url"), "xml_url", "anti"))
 
 
+def read_filing_index(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of raw daily index files on disk, for any of the jobs that take index lines."""
+    return split_index_lines(decode_index_files(read_raw_files(spark, *paths))).where("index_date IS NOT NULL")
+
+
 def load_index_archive(files: DataFrame, output: str, options: FilingOptions = FilingOptions()) -> DataFrame:
     """Turn raw index files into the table ``<output>/filings``, partitioned by index day, and return it.
 

@@ -9,9 +9,9 @@ from lockstep.operators.flagging import flag_fi, flag_fi_directional, flag_us, f
 from lockstep.operators.revisions import count_revisions
 from lockstep.options import FlagOptions
 from lockstep.plans.flagging import Route, flag_markets, write_flagged
-from lockstep.queries.inputs import typed_fi, typed_us
+from lockstep.queries.inputs import spread_trades, typed_fi, typed_us
 from lockstep.sources.csv_folders import write_trades_csv
-from lockstep.sources.tables import read_table, write_table
+from lockstep.sources.tables import write_table
 from lockstep.sources.workspace import new_folder
 
 
@@ -86,7 +86,7 @@ def fi_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trades(spark: SparkSession, data_dir: str, market: str) -> DataFrame:
-    return read_table(spark, data_dir, f"{market}_trades").drop("loaded_at")
+    return spread_trades(spark, data_dir, market).drop("loaded_at")
 
 
 def _written(flagged: DataFrame, output: str | None) -> DataFrame:

@@ -1,7 +1,5 @@
 """Tuning the flags, looking beyond them, and reporting them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.analytics import markets, profiles, register, timelines, tuning

@@ -3,10 +3,10 @@
 Text survives a write and a read exactly. An empty field is null, and ``""`` is the empty string.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lockstep.functions.csv_text import csv_header
 from lockstep.functions.numbers import plain_number
 from lockstep.functions.sql import exprs, identifier, named
 from lockstep.sources.folders import finish_publishing, publish
@@ -19,17 +19,19 @@ _UNUSED_NULL_TEXT = "\uffff"
 def read_trades_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A CSV file or folder, as text columns unless a schema is given.
 
-    The files of a folder must share their header; use `union_batches` for differing layouts.
+    The files of a folder must share their header. A short record is filled up with nulls. A record
+    with more fields than the header fails the job, since its values would be misplaced or lost.
     """
     finish_publishing(spark, path)
-    return spark.read.csv(
-        path, schema=schema, multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_TEXT, **_DIALECT
-    )
-
-
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """All rows of the batches, columns aligned by name and null where a batch lacks one."""
-    return reduce(lambda rows, batch: rows.unionByName(batch, allowMissingColumns=True), batches)
+    reader = spark.read.options(multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_TEXT, **_DIALECT)
+    if schema:
+        return reader.csv(path, schema, mode="FAILFAST")
+    columns = reader.csv(path).schema.fields
+    with_misfits = StructType([*columns, StructField("_misfit", StringType())])
+    rows = reader.csv(path, with_misfits, columnNameOfCorruptRecord="_misfit")
+    too_long = f"size({csv_header('_misfit')}) > {len(columns)}"
+    refusal = "raise_error(concat('A record has more fields than the header: ', _misfit))"
+    return rows.where(f"if({too_long}, {refusal}, true)").drop("_misfit")
 
 
 def write_trades_csv(rows: DataFrame, path: str, *measures: str) -> dict[str, int]:

@@ -540,4 +540,25 @@ class Files:
             yield from (row | dict.fromkeys(absent) for row in flag_fi(rows))
 
 
-FAMILIES = {name: family for family in (Filings, Register, Files) for name in vars(family) if name[0] != "_"}
+class Watches:
+    """The saved searches, whose invalid patterns SQL cannot skip."""
+
+    def __init__(self, data_dir):
+        self.data_dir = data_dir
+
+    def fi_watch_alerts(self):
+        passing = [group for group in run_sql(self.data_dir, SQL["fi_group_stats"]) if "pass" in group["verdict"]]
+        for watch in landed(self.data_dir, "issuer_watches"):
+            try:
+                pattern = re.compile(watch["issuer_pattern"] or "", re.IGNORECASE)
+            except re.error:
+                continue
+            for issuer, groups in grouped(passing, lambda group: group["issuer"]).items():
+                if pattern.search(issuer):
+                    sides = Counter(group["side"] for group in groups)
+                    counts = {"buy_groups": sides["buy"], "sell_groups": sides["sell"]}
+                    last_day = max(group["pub_day"] for group in groups)
+                    yield pick(watch, "watch_id", "desk") | {"issuer": issuer, "last_day": last_day, **counts}
+
+
+FAMILIES = {name: family for family in (Filings, Register, Files, Watches) for name in vars(family) if name[0] != "_"}
