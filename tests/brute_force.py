@@ -9,7 +9,7 @@ import statistics
 import zlib
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from functools import cached_property
+from functools import cache, cached_property
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 from xml.dom import minidom
@@ -562,3 +562,15 @@ class Watches:
 
 
 FAMILIES = {name: family for family in (Filings, Register, Files, Watches) for name in vars(family) if name[0] != "_"}
+
+
+@cache
+def _loaded(family, data_dir):
+    return family(data_dir)
+
+
+def expected(name, data_dir):
+    """The rows of a query, by its SQL if it has one."""
+    if name in SQL:
+        return run_sql(data_dir, SQL[name])
+    return list(getattr(_loaded(FAMILIES[name], data_dir), name)())

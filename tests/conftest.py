@@ -1,6 +1,7 @@
 """The Spark session and the tables that the tests share."""
 
 import os
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from lockstep.operators.skew import MAX_GROUP_ROWS
 from lockstep.schemas import TABLE_SCHEMAS
 from lockstep.session import session_builder
+from lockstep.sources.folders import FileSystem
 from tests.odd_tables import land_odd_tables
 from tests.support import land
 
@@ -77,3 +79,23 @@ def empty_tables(tmp_path_factory):
     for name in TABLE_SCHEMAS:
         land(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A context that expects the job inside to be stopped just before it renames something to a path like this."""
+
+    @contextmanager
+    def stopping(pattern):
+        rename = FileSystem.rename
+
+        def rename_or_stop(files, source, target):
+            if re.search(pattern, target):
+                raise InterruptedError("stopped by the test")
+            rename(files, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(FileSystem, "rename", rename_or_stop)
+            yield
+
+    return stopping

@@ -1,14 +1,13 @@
 """Every query with an exact result, against its SQL or its brute-force version."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 
 import pytest
 
 from lockstep.operators.skew import MAX_GROUP_ROWS
 from lockstep.queries.catalog import QUERIES
-from tests.brute_force import FAMILIES
-from tests.support import SQL, assert_same_rows, records_of, run_sql
+from tests.brute_force import FAMILIES, expected
+from tests.support import SQL, assert_same_rows, records_of
 
 EXACT = [name for name in QUERIES if name in SQL or name in FAMILIES]
 # One query for each way in which the size of a group changes the plan.
@@ -26,17 +25,6 @@ SIZE_DEPENDENT = [
 ]
 
 
-@cache
-def brute_force(family, data_dir):
-    return family(data_dir)
-
-
-def expected(name, data_dir):
-    if name in SQL:
-        return run_sql(data_dir, SQL[name])
-    return list(getattr(brute_force(FAMILIES[name], data_dir), name)())
-
-
 @pytest.fixture(scope="class")
 def results(request, spark, settings):
     """The results of the class's selected queries. Tiny queries leave most cores idle, so several run at once."""
