@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from lockstep.operators.coordination import group_price_stats, judge_groups
+from lockstep.functions.sql import named
+from lockstep.operators.coordination import coordinated_parties, group_price_stats, judge_groups
 from lockstep.operators.revisions import distinct_trades
-from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
 
 US_GROUP = ("issuer", "filing_day")
@@ -21,9 +21,15 @@ def us_buy_groups(typed: DataFrame, options: FlagOptions = FlagOptions(), *sums:
     return judge_groups(group_price_stats(us_buys(typed), US_GROUP, *sums), "us", options)
 
 
-def coordinated_us_buys(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
-    """The buys of the passing groups."""
-    return lookup(us_buys(typed), us_buy_groups(typed, options).where("passes"), US_GROUP, "semi")
+def us_days(typed: DataFrame) -> DataFrame:
+    """Every issuer and filing day, with a buy or not: ``trades`` counts all its rows, the rest describes its buys."""
+    of_buys = named(party="if(side = 'buy', party, NULL)", price="if(side = 'buy', price, NULL)")
+    return group_price_stats(typed.withColumns(of_buys), US_GROUP)
+
+
+def coordinated_us_buyers(typed: DataFrame, options: FlagOptions = FlagOptions(), *sums: str) -> DataFrame:
+    """Each passing group once for every party that bought in it."""
+    return coordinated_parties(us_buys(typed), US_GROUP, "us", options, *sums)
 
 
 def fi_groups(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:

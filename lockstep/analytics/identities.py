@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lockstep.analytics.groups import US_GROUP, coordinated_us_buys
+from lockstep.analytics.groups import US_GROUP, coordinated_us_buyers
 from lockstep.functions.parties import is_named
 from lockstep.functions.sql import exprs, literals
 from lockstep.functions.text import fold, is_blank
@@ -34,7 +34,7 @@ def owner_families(typed: DataFrame) -> DataFrame:
 def independent_buying(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """For each passing group, whether it still has enough parties when a family counts as one."""
     families = owner_families(typed).selectExpr("party", "family")
-    parties = coordinated_us_buys(typed, options).selectExpr(*US_GROUP, "party").distinct()
+    parties = coordinated_us_buyers(typed, options).selectExpr(*US_GROUP, "party")
     return (
         lookup(parties, families, ["party"], "left")
         .groupBy(*US_GROUP)

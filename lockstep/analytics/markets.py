@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from lockstep.analytics.groups import FI_GROUP, US_GROUP, fi_groups, us_buy_groups
 from lockstep.functions.dates import period_label
 from lockstep.functions.numbers import amount
-from lockstep.functions.sql import exprs, literal, named
-from lockstep.operators.coordination import coordinated_groups
+from lockstep.functions.sql import aliased, exprs, literal, named
+from lockstep.operators.coordination import coordinated_groups, coordinated_parties
 from lockstep.operators.revisions import distinct_trades
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
@@ -29,12 +29,11 @@ def alert_feed(us: DataFrame, fi: DataFrame, options: FlagOptions = FlagOptions(
     fi_trades = distinct_trades(fi, keep_history=options.keep_history).withColumns(named(report_day="pub_day", amount=amount("price", "volume")))
 
     def alerts(trades: DataFrame, market: str) -> DataFrame:
-        measures = ["trades", "min_price", "max_price", "amount"]
-        groups = coordinated_groups(trades, _ALERT, market, options, "amount").selectExpr(*_ALERT, *measures)
+        measures = {name: f"max({name})" for name in ("trades", "min_price", "max_price", "amount")}
         return (
-            lookup(trades.selectExpr(*_ALERT, "party"), groups, _ALERT)
+            coordinated_parties(trades, _ALERT, market, options, "amount")
             .groupBy(*_ALERT)
-            .agg(*exprs("sort_array(collect_set(party)) AS parties", *(f"max({name}) AS {name}" for name in measures)))
+            .agg(*aliased(parties="sort_array(collect_list(party))", **measures))
             .selectExpr(f"'{market}' AS market", "*")
         )
 

@@ -6,7 +6,7 @@ all. Rings and influence work from memberships, and never pair up a party within
 
 from pyspark.sql import DataFrame
 
-from lockstep.analytics.groups import US_GROUP, coordinated_us_buys
+from lockstep.analytics.groups import US_GROUP, coordinated_us_buyers
 from lockstep.functions.parties import is_named
 from lockstep.functions.sql import exprs, literal
 from lockstep.operators.graphs import co_membership_rank, name_components
@@ -17,7 +17,8 @@ from lockstep.sources.workspace import checkpointed, staged
 
 def memberships(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """Each named party, as ``member``, once per passing group it bought in, with the group's size."""
-    parties = coordinated_us_buys(typed, options).where(is_named("party")).selectExpr(*US_GROUP, "party AS member").distinct()
+    buyers = coordinated_us_buyers(typed, options).where(is_named("party"))
+    parties = checkpointed(buyers.selectExpr(*US_GROUP, "party AS member"))
     return staged(lookup(parties, parties.groupBy(*US_GROUP).agg(*exprs("count(*) AS members")), US_GROUP))
 
 

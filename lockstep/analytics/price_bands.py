@@ -44,7 +44,7 @@ def tight_subgroups(typed: DataFrame, options: FlagOptions = FlagOptions()) -> D
 def _price_ladder(buys: DataFrame, options: FlagOptions, sliced: bool) -> DataFrame:
     """Each distinct price of a group, with its trades and the chains that begin and end at it."""
     own_prices = buys.groupBy(*US_GROUP, "party", "price").count()
-    own_prices = with_preceding(own_prices, [*US_GROUP, "party"], ["price"], "max", ["price"], sliced=sliced)
+    own_prices = with_preceding(own_prices, [*US_GROUP, "party"], ["price"], {"price": "max"}, sliced=sliced)
     continues = f"(price - price_before <= {tolerance('price_before', options)})"
     # Every price ends its chain, unless the party's next price takes that back.
     marks = f"""stack(2,
@@ -68,9 +68,8 @@ def _bands(ladder: DataFrame, options: FlagOptions, sliced: bool) -> DataFrame:
         edge, if(edge - price <= reach, 2, 0), NULL, 0L, 0L, 0L
     ) AS (position, step, price, trades, begun, ended)"""
     sweep = edged.selectExpr(*US_GROUP, "price AS low_price", ends)
-    order = ["position", "step", "low_price"]
-    sweep = with_preceding(sweep, US_GROUP, order, "sum", ["trades", "begun", "ended"], sliced=sliced)
-    sweep = with_preceding(sweep, US_GROUP, order, "max", ["price"], sliced=sliced)
+    totals = {"trades": "sum", "begun": "sum", "ended": "sum", "price": "max"}
+    sweep = with_preceding(sweep, US_GROUP, ["position", "step", "low_price"], totals, sliced=sliced)
     return sweep.groupBy(*US_GROUP, "low_price").agg(
         *exprs(
             "sum(if(step = 1, -ended_before, begun_before)) AS parties",

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from lockstep.analytics.groups import US_GROUP, coordinated_us_buys, us_buy_groups
+from lockstep.analytics.groups import US_GROUP, coordinated_us_buyers, us_buy_groups
 from lockstep.functions.dates import month_start
 from lockstep.functions.numbers import total
 from lockstep.functions.parties import is_named
-from lockstep.functions.sql import exprs, named
+from lockstep.functions.sql import aliased, exprs, named
 from lockstep.operators.coordination import group_price_stats, judge_groups
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
@@ -16,13 +16,17 @@ _FILING_MONTH = f"{month_start('filing_day')} AS filing_month"
 
 def top_issuers(typed: DataFrame, options: FlagOptions = FlagOptions(), places: int = 10) -> DataFrame:
     """Each month's issuers with the most passing days, and then the most parties."""
-    # A month's days fit in the bits of one number, which spares a second distinct count.
-    passing_days = "bigint(bit_count(bit_or(shiftleft(1L, dayofmonth(filing_day)))))"
     place = "row_number() OVER (PARTITION BY filing_month ORDER BY passing_days DESC, parties DESC, issuer)"
     return (
-        coordinated_us_buys(typed, options)
+        coordinated_us_buyers(typed, options, "amount")
         .groupBy(*exprs(_FILING_MONTH, "issuer"))
-        .agg(*exprs(f"{passing_days} AS passing_days", "count(DISTINCT party) AS parties", f"{total('amount')} AS amount"))
+        .agg(
+            *exprs(
+                "count_if(is_first) AS passing_days",
+                "count(DISTINCT party) AS parties",
+                f"{total('amount', 'is_first')} AS amount",
+            )
+        )
         .selectExpr("filing_month", f"{place} AS place", "issuer", "passing_days", "parties", "amount")
         .where(f"place <= {places:d}")
     )
@@ -49,23 +53,21 @@ def party_profiles(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Da
     """Each named party's trading, and how many of the groups it bought in were coordinated."""
     passing = us_buy_groups(typed, options).where("passes").selectExpr(*US_GROUP, "passes")
     is_buy, is_sell = "side = 'buy'", "side = 'sell'"
-    additive = {
+    # A party's sets of days with one issuer are no larger than the calendar.
+    by_issuer = {
         "trades": "count(*)",
         "buys": f"count_if({is_buy})",
         "sells": f"count_if({is_sell})",
-        "buy_groups": f"max(if({is_buy} AND issuer IS NOT NULL AND filing_day IS NOT NULL, 1, 0))",
-        "passing_groups": f"max(if({is_buy} AND passes, 1, 0))",
+        "issuers": "int(issuer IS NOT NULL)",
+        "buy_groups": f"size(collect_set(if({is_buy} AND issuer IS NOT NULL, filing_day, NULL)))",
+        "passing_groups": f"size(collect_set(if({is_buy} AND passes, filing_day, NULL)))",
         "bought": total("amount", is_buy),
         "sold": total("amount", is_sell),
     }
     return (
         lookup(typed.where(is_named("party")), passing, US_GROUP, "left")
-        .groupBy("party", *US_GROUP)
-        .agg(*exprs(*(f"{value} AS {name}" for name, value in additive.items())))
+        .groupBy("party", "issuer")
+        .agg(*aliased(**by_issuer, first_day="min(filing_day)", last_day="max(filing_day)"))
         .groupBy("party")
-        .agg(
-            *exprs(*(f"sum({name}) AS {name}" for name in additive)),
-            *exprs("count(DISTINCT issuer) AS issuers", "min(filing_day) AS first_day", "max(filing_day) AS last_day"),
-        )
-        .selectExpr("party", "trades", "buys", "sells", "issuers", "buy_groups", "passing_groups", "bought", "sold", "first_day", "last_day")
+        .agg(*aliased(**{name: f"sum({name})" for name in by_issuer}, first_day="min(first_day)", last_day="max(last_day)"))
     )

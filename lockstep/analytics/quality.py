@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lockstep.functions.dates import iso_day, month_start, register_day, utc_day
 from lockstep.functions.numbers import decimal_number, locale_number
 from lockstep.functions.parties import is_named
-from lockstep.functions.sql import exprs, literal, named
+from lockstep.functions.sql import aliased, exprs, literal, named
 from lockstep.functions.text import is_blank
 from lockstep.functions.urls import filing_folder
 from lockstep.operators.coordination import tolerance
@@ -15,7 +15,7 @@ from lockstep.operators.filing_documents import IS_TRANSIENT_ERROR
 from lockstep.operators.frames import union_batches
 from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.ownership import explode_transactions, impute_note_prices
-from lockstep.operators.skew import lookup
+from lockstep.operators.skew import by_group_size, lookup
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FlagOptions
 from lockstep.sources.workspace import checkpointed
@@ -61,14 +61,25 @@ def field_quality(rows: DataFrame, market: str) -> DataFrame:
 
 def repeated_trades(typed: DataFrame) -> DataFrame:
     """The US trades with more than one row, and whether filings, loads or one load repeated them."""
-    cause = "CASE WHEN filings > 1 THEN 'several_filings' WHEN loads > 1 THEN 'reloaded' ELSE 'within_load' END"
-    return (
-        typed.where(f"{is_named('party')} AND issuer IS NOT NULL AND trade_day IS NOT NULL")
-        .groupBy("party", "issuer", "trade_day", "code", "price", "shares")
-        .agg(*exprs("min(row_id) AS first_row_id", "count(*) AS copies", "count(DISTINCT accession_url) AS filings", "count(DISTINCT loaded_at) AS loads"))
-        .where("copies > 1")
-        .selectExpr("first_row_id", "party", "issuer", "trade_day", "copies", "filings", "loads", f"{cause} AS cause")
+    trade = ["party", "issuer", "trade_day", "code", "price", "shares"]
+
+    def counted(rows: DataFrame, distinct: str) -> DataFrame:
+        filings, loads = distinct.format("accession_url"), distinct.format("loaded_at")
+        measures = aliased(first_row_id="min(row_id)", copies="count(*)", filings=filings, loads=loads)
+        return rows.groupBy(*trade).agg(*measures).where("copies > 1")
+
+    known = typed.where(f"{is_named('party')} AND issuer IS NOT NULL AND trade_day IS NOT NULL")
+    day = ["issuer", "trade_day"]
+    # Most trades have one row, so two distinct counts would only triple the shuffle. They are kept
+    # for the days on which a trade can have too many copies for one task.
+    repeated = by_group_size(
+        known.selectExpr(*trade, "row_id", "accession_url", "loaded_at"),
+        day,
+        lambda ordinary: counted(ordinary.repartition("party", *day), "bigint(size(collect_set({})))"),
+        lambda oversized: counted(oversized, "count(DISTINCT {})"),
     )
+    cause = "CASE WHEN filings > 1 THEN 'several_filings' WHEN loads > 1 THEN 'reloaded' ELSE 'within_load' END"
+    return repeated.selectExpr("first_row_id", "party", *day, "copies", "filings", "loads", f"{cause} AS cause")
 
 
 def price_outliers(typed: DataFrame, factor: float = 5, min_prices: int = 5) -> DataFrame:

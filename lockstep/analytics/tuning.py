@@ -5,10 +5,10 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from lockstep.analytics.groups import US_GROUP, coordinated_us_buys, us_buy_groups
+from lockstep.analytics.groups import US_GROUP, us_buy_groups, us_buys, us_days
 from lockstep.functions.sql import exprs, literal, named
 from lockstep.operators.as_of import join_as_of
-from lockstep.operators.coordination import coordinated_groups, group_price_stats, verdict
+from lockstep.operators.coordination import coordinated_groups, verdict
 from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
@@ -20,14 +20,13 @@ def tolerance_sweep(
     typed: DataFrame, abs_tols: Sequence[float], pct_tols: Sequence[float], min_parties: Sequence[int]
 ) -> DataFrame:
     """What each combination of thresholds would flag. The trades are aggregated once for all of them."""
-    buys_priced = typed.withColumns(named(party="if(side = 'buy', party, NULL)", price="if(side = 'buy', price, NULL)"))
-    stats = group_price_stats(buys_priced, US_GROUP)
     loosest = verdict("us", literal(max(abs_tols)), literal(max(pct_tols)), f"{min(min_parties):d}")
     combinations = dict.fromkeys(product(abs_tols, pct_tols, min_parties))
     structs = ", ".join(f"struct({literal(span)}, {literal(share)}, {fewest:d})" for span, share, fewest in combinations)
     grid = f"inline(array({structs})) AS ({', '.join(_SETTINGS)})"
     passing = (
-        stats.where(f"startswith({loosest}, 'pass')")
+        us_days(typed)
+        .where(f"startswith({loosest}, 'pass')")
         .selectExpr("*", grid)
         .where(f"startswith({verdict('us', *_SETTINGS)}, 'pass')")
         .selectExpr(*_SETTINGS, "issuer", "trades")
@@ -59,7 +58,7 @@ def basis_comparison(typed: DataFrame, options: FlagOptions = FlagOptions()) ->
 def joint_filing_check(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """For each passing group, whether one joint filing or a set of grants is all there is to it."""
     by_party = (
-        coordinated_us_buys(typed, options)
+        lookup(us_buys(typed), us_buy_groups(typed, options).where("passes"), US_GROUP, "semi")
         .selectExpr(*US_GROUP, "party", "code", "explode(array(accession_url, NULL)) AS filing")
         .groupBy(*US_GROUP, "filing")
         .agg(*exprs("count(DISTINCT party) AS parties", "bool_and(code = 'A') AS grants_only"))

@@ -28,7 +28,7 @@ def register_day(text: str) -> str:
 
 def compact_day(text: str) -> str:
     """A date written yyyymmdd; null if it is impossible."""
-    return iso_day(substitute(text, r"^(....)(..)(..)\z", "$1-$2-$3"))
+    return iso_day(f"concat_ws('-', left({text}, 4), substring({text}, 5, 2), right({text}, 2))")
 
 
 def utc_day(timestamp: str) -> str:

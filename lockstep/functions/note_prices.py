@@ -20,21 +20,19 @@ def has_price(text: str) -> str:
 
 
 def note_price(text: str) -> str:
-    """A struct of price_rule, price_avg, price_min and price_max; null for a text without a price.
+    """A struct of price_rule, price_avg, price_min and price_max, all null for a text without a price.
 
     A range ('from $1 to $2') comes first and gives its midpoint, then a stated weighted average,
     and last the first number in the text.
     """
 
-    def found(rule: str, average: str, low: str = "double(NULL)", high: str = "double(NULL)") -> str:
-        return (
-            f"named_struct('price_rule', '{rule}', 'price_avg', {average},"
-            f" 'price_min', {low}, 'price_max', {high})"
-        )
+    def found(rule: str, average: str, low: str = "NULL", high: str = "NULL") -> str:
+        return f"struct({rule} AS price_rule, {average} AS price_avg, {low} AS price_min, {high} AS price_max)"
 
     low, high = _number(text, _RANGE, 1), _number(text, _RANGE, 2)
     return f"""CASE
-        WHEN {matches(text, _RANGE)} THEN {found("range", f"({low} + {high}) / 2", low, high)}
-        WHEN {matches(text, _WEIGHTED)} THEN {found("weighted", _number(text, _WEIGHTED))}
-        WHEN {has_price(text)} THEN {found("first_number", _number(text, _NUMBER))}
+        WHEN NOT {has_price(text)} THEN {found("NULL", "NULL")}
+        WHEN {matches(text, _RANGE)} THEN {found("'range'", f"({low} + {high}) / 2", low, high)}
+        WHEN {matches(text, _WEIGHTED)} THEN {found("'weighted'", _number(text, _WEIGHTED))}
+        ELSE {found("'first_number'", _number(text, _NUMBER))}
     END"""

@@ -38,6 +38,11 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def aliased(**expressions: str) -> list[Column]:
+    """Named columns for ``agg``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
 def named(**expressions: str) -> dict[str, Column]:
     """Columns by name for ``withColumns``."""
     return {name: F.expr(expression) for name, expression in expressions.items()}

@@ -6,11 +6,11 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from lockstep.analytics.groups import US_GROUP
+from lockstep.analytics.groups import us_days
 from lockstep.functions.dates import month_start
 from lockstep.functions.sql import exprs, named
 from lockstep.models.logistic import fit_logistic, with_prior, with_probability
-from lockstep.operators.coordination import group_price_stats, judge_groups
+from lockstep.operators.coordination import judge_groups
 from lockstep.options import FlagOptions
 from lockstep.sources.workspace import checkpointed
 
@@ -30,8 +30,7 @@ def issuer_months(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Dat
     ``inputs`` and prior_groups come only from rows filed before the month, and happened from the
     month itself. An issuer appears from the month after its first row.
     """
-    buys_priced = typed.withColumns(named(party="if(side = 'buy', party, NULL)", price="if(side = 'buy', price, NULL)"))
-    days = judge_groups(group_price_stats(buys_priced, US_GROUP), "us", options)
+    days = judge_groups(us_days(typed), "us", options)
     monthly = checkpointed(
         days.groupBy(*exprs("issuer", f"{month_start('filing_day')} AS month")).agg(
             *exprs(*(f"{count} AS {name}" for name, count in _COUNTS.items()))

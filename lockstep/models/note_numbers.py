@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from lockstep.functions.note_prices import has_price
 from lockstep.functions.numbers import decimal_number
-from lockstep.functions.sql import exprs, literal, named
+from lockstep.functions.sql import aliased, exprs, literal, named
 from lockstep.functions.text import squeeze, substitute
 from lockstep.models.logistic import fit_logistic, hash_terms, with_prior, with_probability
 from lockstep.operators.coordination import tolerance
@@ -20,6 +20,10 @@ from lockstep.options import FlagOptions
 _TRANSACTION = ("xml_url", "transaction_no", "held_out", "stated_price", "rule_price")
 # One document in this many is held out, so that no note is both learned from and judged.
 _FOLDS = 5
+# A range's midpoint or a filing-wide price is only near the stated one. In training it counts as
+# mostly right, so it is chosen when nothing is better but loses to a number that tends to be exact.
+_NEAR = 0.02
+_NEAR_CREDIT = 0.75
 
 _NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
 _DOLLARS = rf"(?:\$ ?)?{_NUMBER}"
@@ -57,10 +61,13 @@ def price_candidates(documents: DataFrame) -> DataFrame:
 
 def train_note_prices(candidates: DataFrame, path: str) -> LogisticRegressionModel:
     """Fit the model to the priced transactions of the documents that are not held out, and save it."""
+    is_near = f"abs(value - stated_price) <= {literal(_NEAR)} * stated_price"
+    credit = f"CASE WHEN {_is_right('value')} THEN 1 WHEN {is_near} THEN {literal(_NEAR_CREDIT)} ELSE 0 END"
     examples = (
         candidates.where("stated_price > 0 AND NOT held_out")
-        .groupBy(*exprs("terms", f"double({_is_right('value')}) AS label"))
-        .agg(*exprs("double(count(*)) AS weight"))
+        .groupBy("terms")
+        .agg(*aliased(credit=f"sum({credit})", seen="count(*)"))
+        .selectExpr("terms", "stack(2, 1D, credit, 0D, seen - credit) AS (label, weight)")
     )
     return fit_logistic(hash_terms(with_prior(examples, "array('') AS terms")), path, penalty=0.001, iterations=20)
 

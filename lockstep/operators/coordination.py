@@ -7,8 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lockstep.functions.numbers import total
 from lockstep.functions.sql import all_present, literal, named
-from lockstep.operators.medians import aggregate_with_median
+from lockstep.operators.medians import median_across_tasks, median_in_one_task
+from lockstep.operators.skew import by_group_size, lookup
 from lockstep.options import FlagOptions
 
 # What the percentage tolerance is a fraction of, given a group's median price.
@@ -59,16 +61,11 @@ def group_price_stats(trades: DataFrame, keys: Sequence[str], *sums: str) -> Dat
     `trades` has party and price; the columns in `sums` are added up as well. Trades with a null
     key are in no group.
     """
-    return aggregate_with_median(
-        trades.selectExpr(*keys, "party", "price", *sums).where(all_present(keys)),
+    return by_group_size(
+        _grouped_trades(trades, keys, sums),
         keys,
-        "price",
-        "count(*) AS trades",
-        "count(price) AS priced_trades",
-        "min(price) AS min_price",
-        "max(price) AS max_price",
-        *(f"coalesce(sum({column}), 0) AS {column}" for column in sums),
-        parties="party",
+        lambda ordinary: _ordinary_stats(ordinary, keys, sums).drop("party_list"),
+        lambda oversized: _oversized_stats(oversized, keys, sums),
     )
 
 
@@ -91,3 +88,42 @@ def coordinated_groups(
 ) -> DataFrame:
     """The statistics of the groups that pass."""
     return judge_groups(group_price_stats(trades, keys, *sums), market, options).where("passes")
+
+
+def coordinated_parties(
+    trades: DataFrame, keys: Sequence[str], market: str, options: FlagOptions = FlagOptions(), *sums: str
+) -> DataFrame:
+    """The same, once for each distinct ``party`` of the group. ``is_first`` marks one row of every group."""
+
+    def passing(stats: DataFrame) -> DataFrame:
+        return judge_groups(stats, market, options).where("passes")
+
+    def from_lists(ordinary: DataFrame) -> DataFrame:
+        groups = passing(_ordinary_stats(ordinary, keys, sums)).withColumns(named(first_party="array_min(party_list)"))
+        return groups.selectExpr("* EXCEPT (party_list)", "explode(party_list) AS party")
+
+    def by_join(oversized: DataFrame) -> DataFrame:
+        groups = passing(_oversized_stats(oversized, keys, sums, "min(party) AS first_party"))
+        return lookup(oversized.selectExpr(*keys, "party").distinct(), groups, keys)
+
+    parties = by_group_size(_grouped_trades(trades, keys, sums), keys, from_lists, by_join)
+    return parties.selectExpr("* EXCEPT (first_party)", "party = first_party AS is_first")
+
+
+def _grouped_trades(trades: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    return trades.selectExpr(*keys, "party", "price", *sums).where(all_present(keys))
+
+
+def _measures(sums: Sequence[str]) -> list[str]:
+    counts = ["count(*) AS trades", "count(price) AS priced_trades"]
+    totals = [f"{total(column)} AS {column}" for column in sums]
+    return [*counts, "min(price) AS min_price", "max(price) AS max_price", *totals]
+
+
+def _ordinary_stats(trades: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    stats = median_in_one_task(trades, keys, "price", *_measures(sums), "collect_set(party) AS party_list")
+    return stats.selectExpr("*", "bigint(size(party_list)) AS parties")
+
+
+def _oversized_stats(trades: DataFrame, keys: Sequence[str], sums: Sequence[str], *more: str) -> DataFrame:
+    return median_across_tasks(trades, keys, "price", *_measures(sums), "count(DISTINCT party) AS parties", *more)

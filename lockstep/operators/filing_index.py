@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.dates import compact_day
 from lockstep.functions.decoders import gunzip
-from lockstep.functions.sql import exprs, literal, named
-from lockstep.functions.text import extract, matches, strip
+from lockstep.functions.sql import exprs, named
+from lockstep.functions.text import extract, matches, substitute
 from lockstep.functions.urls import FILING_FOLDER, accession_url, daily_index_url, index_page_url
+from lockstep.operators.frames import computed_once
 from lockstep.operators.recency import MAX_LOOKBACK_DAYS, latest_index_days
 from lockstep.options import FilingOptions
 
@@ -15,10 +16,14 @@ ENTRY_COLUMNS = ("form_type", "company_name", "cik", "date_filed", "txt_path")
 
 
 def _entry_pattern(min_cik_digits: int) -> str:
-    """An entry's five fields, two or more white-space characters apart; the form is 4 or 4/..."""
+    """Form 4 or 4/..., company, CIK, date and path, two or more white-space characters apart.
+
+    No gap is given back once matched, which keeps a damaged line cheap. A blank company is one wide gap.
+    """
+    gap = r"\s{2,}+"
+    form_and_company = rf"(4(?:/\w+)?)(?:{gap}([^\n]*?\S){gap}|\s{{5,}}+)"
     cik = f"[0-9]{{{min_cik_digits:d},10}}"
-    fields = (r"4(?:/\w+)?", r"[^\n]+?", cik, "[0-9]{8}", FILING_FOLDER + r"\.txt")
-    return "(?U)^" + r"\s{2,}".join(f"({field})" for field in fields) + r"\s*+\z"
+    return rf"(?U)^{form_and_company}({cik}){gap}([0-9]{{8}}){gap}({FILING_FOLDER}\.txt)\s*+\z"
 
 
 def _is_entry(min_cik_digits: int) -> str:
@@ -55,15 +60,14 @@ def filter_form_type(lines: DataFrame, options: FilingOptions = FilingOptions())
 
 def index_entries(lines: DataFrame, options: FilingOptions = FilingOptions()) -> DataFrame:
     """Replace each Form 4 line by its five fields and the addresses of its folder and index page."""
-    pattern = literal(_entry_pattern(options.min_cik_digits))
-    form, company, cik, filed, path = (f"regexp_extract(line, {pattern}, {group})" for group in range(1, 6))
-    fields = named(form_type=form, company_name=strip(company), cik=cik, date_filed=compact_day(filed), txt_path=path)
+    one_per_line = substitute("line", _entry_pattern(options.min_cik_digits), "$1\n$2\n$3\n$4\n$5")
+    form, company, cik, filed, path = (f"_fields[{place}]" for place in range(5))
     return (
-        filter_form_type(lines, options)
-        .withColumns(fields)
+        computed_once(filter_form_type(lines, options), "_fields", rf"split({one_per_line}, '\n')")
+        .withColumns(named(form_type=form, company_name=company, cik=cik, date_filed=compact_day(filed), txt_path=path))
         .withColumns(named(accession_url=accession_url("txt_path", options.archive_url)))
         .withColumns(named(index_url=index_page_url("accession_url")))
-        .drop("line")
+        .drop("line", "_fields")
     )
 
 

@@ -1,4 +1,8 @@
-"""Exact medians of groups of any size."""
+"""Exact medians of groups of any size.
+
+Each function returns one row per group, with ``median_<value>`` and the named `aggregates`. The
+median ignores nulls, and is the mean of the two middle values of an even count. Keys must not be null.
+"""
 
 from collections.abc import Sequence
 
@@ -9,32 +13,30 @@ from lockstep.operators.skew import by_group_size, lookup, with_preceding
 from lockstep.sources.workspace import checkpointed
 
 
-def aggregate_with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: str, **distinct_counts: str
-) -> DataFrame:
-    """One row per group: ``median_<value>``, the named `aggregates`, and exact distinct counts.
-
-    The median ignores nulls and is the mean of the two middle values of an even count. Ordinary
-    groups take a single shuffle. Oversized groups are ranked across many tasks. Keys must not be null.
-    """
-    median = f"median_{value}"
-
-    def in_one_task(groups: DataFrame) -> DataFrame:
-        counts = (f"bigint(size(collect_set({column}))) AS {name}" for name, column in distinct_counts.items())
-        return groups.groupBy(*keys).agg(*exprs(f"median({value}) AS {median}", *aggregates, *counts))
-
-    def across_tasks(groups: DataFrame) -> DataFrame:
-        groups = checkpointed(groups)
-        counts = (f"count(DISTINCT {column}) AS {name}" for name, column in distinct_counts.items())
-        totals = groups.groupBy(*keys).agg(*exprs(f"count({value}) AS _values", *aggregates, *counts))
-        ladder = groups.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
-        ranked = with_preceding(ladder, keys, [value], "sum", ["count"], sliced=True)
-        middle = (
-            lookup(ranked, totals.select(*keys, "_values"), keys)
-            .where("_values BETWEEN 2 * count_before AND 2 * (count_before + count)")
-            .groupBy(*keys)
-            .agg(*exprs(f"min({value}) / 2 + max({value}) / 2 AS {median}"))
-        )
-        return totals.drop("_values").join(middle, list(keys), "left")
-
-    return by_group_size(rows, keys, in_one_task, across_tasks)
+def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: str) -> DataFrame:
+    """Take each group the way that its size calls for."""
+    return by_group_size(
+        rows,
+        keys,
+        lambda ordinary: median_in_one_task(ordinary, keys, value, *aggregates),
+        lambda oversized: median_across_tasks(oversized, keys, value, *aggregates),
+    )
+
+
+def median_in_one_task(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: str) -> DataFrame:
+    """A single shuffle, after which a task holds the distinct values of a group."""
+    return rows.groupBy(*keys).agg(*exprs(f"median({value}) AS median_{value}", *aggregates))
+
+
+def median_across_tasks(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: str) -> DataFrame:
+    """Rank a group's distinct values in slices, and keep the one or two at which half its rows are reached."""
+    totals = checkpointed(rows.groupBy(*keys).agg(*exprs(f"count({value}) AS _values", *aggregates)))
+    ladder = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
+    ranked = with_preceding(ladder, keys, [value], {"count": "sum"}, sliced=True)
+    middle = (
+        lookup(ranked, totals.selectExpr(*keys, "_values"), keys)
+        .where("_values BETWEEN 2 * count_before AND 2 * (count_before + count)")
+        .groupBy(*keys)
+        .agg(*exprs(f"min({value}) / 2 + max({value}) / 2 AS median_{value}"))
+    )
+    return totals.drop("_values").join(middle, list(keys), "left")

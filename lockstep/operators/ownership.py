@@ -9,8 +9,8 @@ from lockstep.functions.parties import is_corporate, is_individual
 from lockstep.functions.sql import literals, named
 from lockstep.operators.filing_documents import IS_OWNERSHIP_XML
 from lockstep.operators.frames import computed_once
-from lockstep.operators.skew import spread
 from lockstep.options import FilingOptions
+from lockstep.sources.sizing import spread
 
 _NOTE_COLUMNS = ("price_rule", "price_avg", "price_min", "price_max")
 # The texts of the footnotes that a transaction cites, in its own order; null for an unknown id.

@@ -13,9 +13,9 @@ from lockstep.functions.html_tables import mark_tables, table_rows
 from lockstep.functions.sql import exprs, literal, named
 from lockstep.functions.text import IGNORE_CASE, is_valid_pattern, matches
 from lockstep.operators.frames import computed_once
-from lockstep.operators.skew import spread
 from lockstep.options import RegisterOptions, require
 from lockstep.schemas import FI_CSV_HEADERS, FI_TRADE_COLUMNS
+from lockstep.sources.sizing import spread
 
 
 def _rows_of_every_page(pages: DataFrame, thousands: str) -> DataFrame:

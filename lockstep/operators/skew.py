@@ -1,11 +1,12 @@
 """Joins and per-group work that hold up when one key has a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.sql import exprs, named
+from lockstep.sources.sizing import fits_one_task
 from lockstep.sources.workspace import checkpointed, staged
 
 # A group with more rows than this session setting allows is never handed to one task.
@@ -13,8 +14,7 @@ MAX_GROUP_ROWS = "spark.lockstep.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
 
 _TILE_SIDE = 512
-_SMALL_FILE_BYTES = 4 << 20
-_PARSING_BYTES_PER_TASK = 64 << 10
+_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -40,75 +40,56 @@ def lookup(
     return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small, well compressed input among all cores before costly parsing.
-
-    A large input already has a task for every core, and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(rows)
-    tasks = min(cores, size // _PARSING_BYTES_PER_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _SMALL_FILE_BYTES else rows
-
-
 def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    spark = rows.sparkSession
-    # An input that Spark would broadcast whole has no group too large for a task.
-    if _estimated_bytes(rows) <= spark._jconf.autoBroadcastJoinThreshold():
+    """The keys of the groups over the row limit, or None if there are none."""
+    if fits_one_task(rows):
         return None
-    limit = int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
     groups = checkpointed(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
-    return None if groups.isEmpty() else groups
+    # Their true size lets Spark broadcast a short list, so that sorting the rows out shuffles nothing.
+    return None if groups.isEmpty() else staged(groups)
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, oversized: Transform) -> DataFrame:
     """Compute one result in two ways, chosen for each group by its number of rows.
 
     `ordinary` sees only groups within the row limit and may hold a group in one task. `oversized`
-    sees the others and must not. The groups are counted when this is called. Keys must not be null.
+    sees the others, checkpointed, and must not. The groups are counted when this is called. Keys must
+    not be null.
     """
     large = _oversized_groups(rows, keys)
     if large is None:
         return ordinary(rows)
-    return ordinary(lookup(rows, large, keys, "anti")).unionByName(oversized(lookup(rows, large, keys, "semi")))
+    in_large = checkpointed(lookup(rows, large, keys, "semi"))
+    return ordinary(lookup(rows, large, keys, "anti")).unionByName(oversized(in_large))
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    function: str,
-    columns: Sequence[str],
-    *,
-    sliced: bool,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str], *, sliced: bool
 ) -> DataFrame:
-    """Add ``<column>_before``: the "sum" or "max" of each column over the group's earlier rows.
+    """Add ``<column>_before`` for each column of `totals`: its "sum" or "max" over the group's earlier rows.
 
     `order` must be unique within a group. With `sliced`, a group is cut into ranges of its order.
     Each range is scanned by its own task and starts from the totals of the ranges before it.
     """
-    combine = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}[function]
 
     def earlier(column: str, partition: Sequence[str], by: Sequence[str]) -> str:
         window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(by)}"
-        return f"{function}({column}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return f"{totals[column]}({column}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    carried = dict.fromkeys(columns, "NULL")
-    scope = list(keys)
+    scope = [*keys, "_slice"] if sliced else keys
+    starts = {column: f"_start_{column}" if sliced else "NULL" for column in totals}
     if sliced:
-        scope.append("_slice")
-        carried = {column: f"_carried_{column}" for column in columns}
         rows = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-        totals = rows.groupBy(*scope).agg(*exprs(*(f"{function}({name}) AS {name}" for name in columns)))
-        starts = (f"{earlier(column, keys, ['_slice'])} AS {name}" for column, name in carried.items())
-        rows = lookup(rows, totals.selectExpr(*scope, *starts), scope)
-    results = {f"{name}_before": combine.format(carried[name], earlier(name, scope, order)) for name in columns}
+        by_slice = rows.groupBy(*scope).agg(*exprs(*(f"{how}({name}) AS {name}" for name, how in totals.items())))
+        carried = (f"{earlier(column, keys, ['_slice'])} AS {name}" for column, name in starts.items())
+        rows = lookup(rows, by_slice.selectExpr(*scope, *carried), scope)
+    results = {
+        f"{column}_before": _COMBINE[how].format(starts[column], earlier(column, scope, order))
+        for column, how in totals.items()
+    }
     rows = rows.withColumns(named(**results))
-    return rows.drop("_slice", *carried.values()) if sliced else rows
+    return rows.drop("_slice", *starts.values()) if sliced else rows
 
 
 def group_summer(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str, str], DataFrame]:
@@ -142,4 +123,5 @@ def tiled_pairs(members: DataFrame, keys: Sequence[str], first_where: str = "tru
     # The output is far larger than the input, so the tasks must not be merged by input size.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*keys, "_row", "_column"]
-    return first.repartition(tasks, *tile).join(second.repartition(tasks, *tile), tile).where("first != second").drop("_row", "_column")
+    paired = first.repartition(tasks, *tile).join(second.repartition(tasks, *tile), tile)
+    return paired.where("first != second").drop("_row", "_column")

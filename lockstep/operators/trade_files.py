@@ -11,9 +11,9 @@ from lockstep.functions.numbers import plain_number
 from lockstep.functions.sql import exprs, literals, named
 from lockstep.operators.flagging import flag_fi, flag_us
 from lockstep.operators.frames import computed_once
-from lockstep.operators.skew import spread
 from lockstep.options import FlagOptions
 from lockstep.schemas import FI_TRADE_COLUMNS, FLAG_COLUMNS, US_TRADE_COLUMNS
+from lockstep.sources.sizing import spread
 
 _FILE_KEY = ("file_id", "market", "file_name")
 _US_REQUIRED = ("buyer", "filing_date", "issuer", "price", "trade_date")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from lockstep.functions.dates import iso_day
 from lockstep.functions.numbers import decimal_number
 from lockstep.functions.parties import is_individual
-from lockstep.functions.sql import exprs, literals
+from lockstep.functions.sql import aliased, literals
 from lockstep.operators.filing_documents import resolve_documents
 from lockstep.operators.filing_index import index_entries
+from lockstep.operators.frames import union_batches
 from lockstep.operators.ownership import (
     expand_owner_transactions,
     extract_ownership,
@@ -83,26 +84,39 @@ class ParsedFilings:
 
     def trades(self) -> DataFrame:
         """One row per index entry, kept transaction and owner. A repeated entry repeats its rows."""
-        kept = self.owner_transactions().where(" AND ".join(ingest_filters(self.options).values()))
+        kept = self.owner_transactions().where(self._funnel_steps()["kept"])
         return project_us_trades(lookup(self.entries, kept, ["accession_url"]), "index_date")
 
     def malformed(self) -> DataFrame:
         """The chosen documents that are not well-formed XML."""
         return malformed_documents(self.documents)
 
-    def funnel(self, days: DataFrame) -> DataFrame:
-        """What was listed, resolved, scanned and left by each filter, for each of `days` and in total."""
-        filters = ingest_filters(self.options)
-        steps = {"scanned": "true", **dict(zip(filters, accumulate(filters.values(), "{} AND {}".format)))}
-        by_filing = self.owner_transactions().groupBy("accession_url").agg(
-            *exprs(*(f"count_if({condition}) AS {name}" for name, condition in steps.items()))
+    def funnel(self, lines: DataFrame) -> DataFrame:
+        """What was listed, resolved, scanned and left by each filter, for each day of the lines and in total."""
+        steps = self._funnel_steps()
+        passed = self.owner_transactions().select("accession_url", *aliased(**steps))
+        by_filing = (
+            union_batches(self.chosen.selectExpr("accession_url", "true AS resolved"), passed)
+            .groupBy("accession_url")
+            .agg(*aliased(**{name: f"count_if({name})" for name in ["resolved", *steps]}))
         )
-        resolved = self.chosen.selectExpr("accession_url", "1 AS resolved").join(by_filing, "accession_url", "left")
-        listed = lookup(self.entries.selectExpr("*", "1 AS filings"), resolved, ["accession_url"], "left")
-        sums = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ["filings", "resolved", *steps]))
-        daily = (
-            listed.unionByName(days.selectExpr("index_date"), allowMissingColumns=True)
-            .groupBy(*exprs("string(index_date) AS index_day"))
-            .agg(*sums)
+        listed = lookup(self.entries.selectExpr("*", "1 AS filings"), by_filing, ["accession_url"], "left")
+        days = union_batches(listed, lines.selectExpr("index_date"))
+        # The total is there even without any day.
+        total = lines.sparkSession.sql("SELECT 'total' AS index_day")
+        return (
+            union_batches(days.selectExpr("*", "explode(array(string(index_date), 'total')) AS index_day"), total)
+            .groupBy("index_day")
+            .agg(*aliased(**{name: f"coalesce(sum({name}), 0)" for name in ["filings", "resolved", *steps]}))
         )
-        return daily.unionByName(daily.agg(*exprs("'total' AS index_day"), *sums))
+
+    def daily_counts(self) -> DataFrame:
+        """Just the two ends of the funnel, scanned and kept, for the index days that have any."""
+        rows = self.owner_transactions().selectExpr("accession_url", f"{self._funnel_steps()['kept']} AS is_kept")
+        listed = lookup(self.entries, rows, ["accession_url"])
+        return listed.groupBy("index_date").agg(*aliased(scanned="count(*)", kept="count_if(is_kept)"))
+
+    def _funnel_steps(self) -> dict[str, str]:
+        """Each step's condition, together with those of the steps before it."""
+        filters = {"scanned": "true", **ingest_filters(self.options)}
+        return dict(zip(filters, accumulate(filters.values(), "{} AND {}".format), strict=True))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.operators.filing_index import ENTRY_COLUMNS, decode_index_files, index_entries, split_index_lines
 from lockstep.operators.recency import MAX_LOOKBACK_DAYS, filter_date_range, keep_dates, latest_index_days
-from lockstep.operators.skew import spread
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FilingOptions, require
 from lockstep.sources.csv_folders import write_trades_csv
+from lockstep.sources.sizing import spread
 from lockstep.sources.store import TableStore
 from lockstep.sources.tables import read_raw_files, write_table
 from lockstep.sources.workspace import checkpointed
@@ -44,15 +44,16 @@ def ingest_us(
     chosen_days = [row.index_date for row in latest_index_days(lines, days, as_of, max_lookback).collect()]
     if not chosen_days:
         log.warning("No daily index within %d days", max_lookback)
-    lines = keep_dates(lines, chosen_days)
-    filings = ParsedFilings.of(lines, responses, options)
+    filings = ParsedFilings.of(keep_dates(lines, chosen_days), responses, options)
     write_table(filings.malformed(), f"{output.rstrip('/')}_quarantine")
     write_trades_csv(filings.trades().drop("index_date"), output)
 
-    report = {}
-    for day, scanned, kept in sorted(filings.funnel(lines).selectExpr("index_day", "scanned", "kept").collect()):
-        log.info("US ingest, %s: %d scanned, %d kept", day, scanned, kept)
-        report[day] = IngestCounts(scanned, kept)
+    report = {day.isoformat(): IngestCounts(0, 0) for day in sorted(chosen_days)}
+    counted = filings.daily_counts().collect()
+    report |= {day.isoformat(): IngestCounts(scanned, kept) for day, scanned, kept in counted}
+    report["total"] = IngestCounts(sum(day.scanned for day in counted), sum(day.kept for day in counted))
+    for day, counts in report.items():
+        log.info("US ingest, %s: %d scanned, %d kept", day, counts.scanned, counts.kept)
     return report
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.operators.ownership import extract_ownership, ownership_bodies
-from lockstep.operators.skew import spread
 from lockstep.operators.typed_trades import typed_fi_trades, typed_us_trades
+from lockstep.sources.sizing import spread
 from lockstep.sources.tables import read_table
 
 

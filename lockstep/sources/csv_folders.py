@@ -16,7 +16,7 @@ _DIALECT = {"header": True, "escape": '"'}
 _UNUSED_NULL_TEXT = "\uffff"
 
 
-def read_trades_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_trades_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A CSV file or folder, as text columns unless a schema is given.
 
     The files of a folder must share their header. A short record is filled up with nulls. A record

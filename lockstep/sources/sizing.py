@@ -1,0 +1,30 @@
+"""Shortcuts for small inputs, decided by the size that Spark estimates from their files."""
+
+from pyspark.sql import DataFrame
+
+# Spark gives a task at least this much of a file, however costly its rows are.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_SPREAD_BYTES_PER_TASK = 64 << 10
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are so few that Spark would broadcast them whole."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_tasks(rows: DataFrame) -> int | None:
+    """How many tasks a small input is worth; None if it is tiny, or large enough to fill all cores anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = _estimated_bytes(rows)
+    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
+    return tasks if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else None
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a small, well compressed input among the cores before costly parsing. A large one is not shuffled."""
+    tasks = spread_tasks(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows

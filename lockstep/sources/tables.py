@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lockstep.functions.sql import identifier, named
 from lockstep.schemas import TABLE_SCHEMAS
 from lockstep.sources.folders import publish
+from lockstep.sources.sizing import spread_tasks
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,10 +38,13 @@ def read_raw_files(spark: SparkSession, *paths: str) -> DataFrame:
 def write_parquet(rows: DataFrame, path: str, **partitions: str) -> None:
     """Write a new Parquet folder, partitioned by the named expressions.
 
-    Rebalancing gives each partition few files, and splits a hot partition over many tasks.
+    Rebalancing gives each partition few files, and splits a hot partition over many tasks. It
+    would leave all the files of a small table to one task, so those are spread instead.
     """
     if partitions:
-        rows = rows.withColumns(named(**partitions)).hint("rebalance", *partitions)
+        rows = rows.withColumns(named(**partitions))
+        tasks = spread_tasks(rows)
+        rows = rows.repartition(tasks, *partitions) if tasks else rows.hint("rebalance", *partitions)
     rows.write.partitionBy(*partitions).parquet(path)
 
 
