@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from lockstep.analytics.groups import US_GROUP, coordinated_us_buyers
 from lockstep.functions.parties import is_named
-from lockstep.functions.sql import exprs, literals
+from lockstep.functions.sql import aliased, exprs, literals
 from lockstep.functions.text import fold, is_blank
 from lockstep.operators.graphs import name_components, star_edges
 from lockstep.operators.similarity import similar_names
@@ -25,7 +25,7 @@ def owner_families(typed: DataFrame) -> DataFrame:
         filed.selectExpr("node", "0L AS count")
         .unionByName(edges.drop("neighbour"))
         .groupBy("node")
-        .agg(*exprs("sum(count) AS joint_filings"))
+        .agg(*aliased(joint_filings="sum(count)"))
     )
     families = name_components(parties, edges, "min(node) AS family", "count(*) AS family_size")
     return families.selectExpr("node AS party", "family", "family_size", "joint_filings")
@@ -38,7 +38,7 @@ def independent_buying(typed: DataFrame, options: FlagOptions = FlagOptions()) -
     return (
         lookup(parties, families, ["party"], "left")
         .groupBy(*US_GROUP)
-        .agg(*exprs("count(*) AS parties", "count(DISTINCT coalesce(family, party)) AS families"))
+        .agg(*aliased(parties="count(*)", families="count(DISTINCT coalesce(family, party))"))
         .selectExpr("*", f"families >= {options.min_parties:d} AS independent")
     )
 
@@ -49,7 +49,7 @@ def issuer_identities(trades: DataFrame) -> DataFrame:
     seen = trades.groupBy("issuer", "ticker").count().where(f"NOT {is_blank('issuer')}")
     seen = checkpointed(seen.selectExpr("issuer AS node", f"{symbol} AS symbol", "count"))
     tagged = seen.selectExpr("node", f"stack(2, 'name', {fold('node')}, 'ticker', symbol) AS (kind, tag)")
-    texts = seen.groupBy("node").agg(*exprs("sum(count) AS row_count", "collect_set(symbol) AS symbols"))
+    texts = seen.groupBy("node").agg(*aliased(row_count="sum(count)", symbols="collect_set(symbol)"))
     identities = name_components(
         texts,
         star_edges(tagged, ["kind", "tag"]),
@@ -69,5 +69,5 @@ def similar_parties(typed: DataFrame, threshold: float = 0.8) -> DataFrame:
     return (
         lookup(first_issuers, second_issuers, ["name_b", "issuer"], "left")
         .groupBy(*exprs("name_a AS party_a", "name_b AS party_b", "similarity"))
-        .agg(*exprs("count(shared) > 0 AS same_issuer"))
+        .agg(*aliased(same_issuer="count(shared) > 0"))
     )

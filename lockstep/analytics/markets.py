@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lockstep.analytics.groups import FI_GROUP, US_GROUP, fi_groups, us_buy_groups
+from lockstep.analytics.groups import FI_GROUP, US_GROUP, fi_groups, us_buy_groups, us_buys
 from lockstep.functions.dates import period_label
 from lockstep.functions.numbers import amount
 from lockstep.functions.sql import aliased, exprs, literal, named
@@ -26,7 +26,8 @@ def alert_feed(us: DataFrame, fi: DataFrame, options: FlagOptions = FlagOptions(
     The list of parties is gathered last, from the distinct parties of the passing groups only.
     """
     us_trades = us.withColumns(named(report_day="filing_day", currency="'USD'", isin="''"))
-    fi_trades = distinct_trades(fi, keep_history=options.keep_history).withColumns(named(report_day="pub_day", amount=amount("price", "volume")))
+    fi_trades = distinct_trades(fi, keep_history=options.keep_history)
+    fi_trades = fi_trades.withColumns(named(report_day="pub_day", amount=amount("price", "volume")))
 
     def alerts(trades: DataFrame, market: str) -> DataFrame:
         measures = {name: f"max({name})" for name in ("trades", "min_price", "max_price", "amount")}
@@ -53,14 +54,22 @@ def flag_rollup(us: DataFrame, fi: DataFrame, options: FlagOptions = FlagOptions
         )
 
     fi_buys = distinct_trades(fi, ["buy"], keep_history=options.keep_history)
-    groups = counted(us, us.where("side = 'buy'"), US_GROUP, "us").unionByName(counted(fi_buys, fi_buys, FI_GROUP, "fi"))
-    levels = groups.selectExpr("stack(3, market, period, market, 'all', 'all', 'all') AS (market, period)", "count", "flagged_issuer")
+    groups = counted(us, us_buys(us), US_GROUP, "us").unionByName(counted(fi_buys, fi_buys, FI_GROUP, "fi"))
+    levels = groups.selectExpr(
+        "stack(3, market, period, market, 'all', 'all', 'all') AS (market, period)", "count", "flagged_issuer"
+    )
     # The overall row is there even when both tables are empty.
     overall = us.sparkSession.sql("SELECT 'all' AS market, 'all' AS period, 0L AS count")
     return (
         levels.unionByName(overall, allowMissingColumns=True)
         .groupBy("market", "period")
-        .agg(*exprs("sum(count) AS row_count", "sum(if(flagged_issuer IS NULL, 0, count)) AS coordinated_rows", "count(DISTINCT flagged_issuer) AS flagged_issuers"))
+        .agg(
+            *aliased(
+                row_count="sum(count)",
+                coordinated_rows="sum(if(flagged_issuer IS NULL, 0, count))",
+                flagged_issuers="count(DISTINCT flagged_issuer)",
+            )
+        )
         .withColumns(named(coordinated_share="try_divide(coordinated_rows, row_count)"))
     )
 
@@ -72,10 +81,14 @@ def monthly_activity(us: DataFrame, fi: DataFrame) -> DataFrame:
     """
 
     def dated(typed: DataFrame, market: str, day: str) -> DataFrame:
-        return typed.where(f"{day} IS NOT NULL").selectExpr(f"'{market}' AS market", f"{period_label(day)} AS period", "party", "issuer")
+        return typed.where(f"{day} IS NOT NULL").selectExpr(
+            f"'{market}' AS market", f"{period_label(day)} AS period", "party", "issuer"
+        )
 
     # Sketches pass over the empty string, which is a party here, so every value gets a prefix.
-    sketches = (f"theta_sketch_agg(concat(' ', {name}), {_SKETCH_BITS}) AS {name}_sketch" for name in ("party", "issuer"))
+    sketches = (
+        f"theta_sketch_agg(concat(' ', {name}), {_SKETCH_BITS}) AS {name}_sketch" for name in ("party", "issuer")
+    )
     both = dated(us, "us", "filing_day").unionByName(dated(fi, "fi", "pub_day"))
     return both.groupBy("market", "period").agg(*exprs("count(*) AS trades", *sketches))
 
@@ -83,10 +96,14 @@ def monthly_activity(us: DataFrame, fi: DataFrame) -> DataFrame:
 def combine_activity(months: DataFrame, *keys: str) -> DataFrame:
     """Merge rows of `monthly_activity` by the keys, and estimate their distinct parties and issuers."""
     estimate = f"theta_sketch_estimate(theta_union_agg({{}}, {_SKETCH_BITS}))".format
-    return months.groupBy(*keys).agg(*exprs("sum(trades) AS trades", f"{estimate('party_sketch')} AS parties", f"{estimate('issuer_sketch')} AS issuers"))
+    return months.groupBy(*keys).agg(
+        *aliased(trades="sum(trades)", parties=estimate("party_sketch"), issuers=estimate("issuer_sketch"))
+    )
 
 
-def span_quantiles(us: DataFrame, fi: DataFrame, percents: Sequence[int], options: FlagOptions = FlagOptions()) -> DataFrame:
+def span_quantiles(
+    us: DataFrame, fi: DataFrame, percents: Sequence[int], options: FlagOptions = FlagOptions()
+) -> DataFrame:
     """Approximate percentiles of the relative price span of the buy groups that have enough parties."""
     us_spans = us_buy_groups(us, options).selectExpr("'us' AS market", "verdict", "span_pct")
     fi_spans = fi_groups(fi, options).where("side = 'buy'").selectExpr("'fi' AS market", "verdict", "span_pct")
@@ -96,7 +113,11 @@ def span_quantiles(us: DataFrame, fi: DataFrame, percents: Sequence[int], option
         us_spans.unionByName(fi_spans)
         .where("verdict NOT IN ('few_parties', 'few_prices')")
         .groupBy("market")
-        .agg(*exprs("count(*) AS group_count", f"percentile_approx(span_pct, array({shares}), {_QUANTILE_ACCURACY}) AS spans"))
+        .agg(
+            *aliased(
+                group_count="count(*)", spans=f"percentile_approx(span_pct, array({shares}), {_QUANTILE_ACCURACY})"
+            )
+        )
         .selectExpr("*", f"inline(arrays_zip(array({labels}), spans)) AS (percent, span_pct)")
         .selectExpr("market", "percent", "group_count", "span_pct")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lockstep.analytics.groups import US_GROUP, coordinated_us_buyers
 from lockstep.functions.parties import is_named
-from lockstep.functions.sql import exprs, literal
+from lockstep.functions.sql import aliased, literal
 from lockstep.operators.graphs import co_membership_rank, name_components
 from lockstep.operators.skew import lookup, tiled_pairs
 from lockstep.options import FlagOptions, require
@@ -19,7 +19,7 @@ def memberships(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataF
     """Each named party, as ``member``, once per passing group it bought in, with the group's size."""
     buyers = coordinated_us_buyers(typed, options).where(is_named("party"))
     parties = checkpointed(buyers.selectExpr(*US_GROUP, "party AS member"))
-    return staged(lookup(parties, parties.groupBy(*US_GROUP).agg(*exprs("count(*) AS members")), US_GROUP))
+    return staged(lookup(parties, parties.groupBy(*US_GROUP).agg(*aliased(members="count(*)")), US_GROUP))
 
 
 def party_pairs(members: DataFrame) -> DataFrame:
@@ -29,14 +29,14 @@ def party_pairs(members: DataFrame) -> DataFrame:
     return (
         tiled_pairs(counted, US_GROUP)
         .where("first.party < second.party")
-        .groupBy(*exprs("first.party AS party_a", "second.party AS party_b"))
+        .groupBy(*aliased(party_a="first.party", party_b="second.party"))
         .agg(
-            *exprs(
-                "count(*) AS shared_groups",
-                "count(DISTINCT issuer) AS issuers",
-                "min(filing_day) AS first_day",
-                "max(filing_day) AS last_day",
-                "count(*) / (max(first.groups + second.groups) - count(*)) AS overlap",
+            *aliased(
+                shared_groups="count(*)",
+                issuers="count(DISTINCT issuer)",
+                first_day="min(filing_day)",
+                last_day="max(filing_day)",
+                overlap="count(*) / (max(first.groups + second.groups) - count(*))",
             )
         )
     )
@@ -46,8 +46,9 @@ def party_rings(members: DataFrame, min_shared: int = 2) -> DataFrame:
     """The parties connected by chains of pairs that share at least `min_shared` groups."""
     require(min_shared >= 2, "min_shared must be at least 2")
     partners = _partners_in_lesser_groups(members, _largest_groups(members))
-    links = checkpointed(partners.where(f"lesser_groups + int(in_largest) >= {min_shared:d}").selectExpr("member AS node", "partner AS neighbour"))
-    linked = links.groupBy("node").agg(*exprs("count(*) AS links"))
+    habitual = partners.where(f"lesser_groups + int(in_largest) >= {min_shared:d}")
+    links = checkpointed(habitual.selectExpr("member AS node", "partner AS neighbour"))
+    linked = links.groupBy("node").agg(*aliased(links="count(*)"))
     rings = name_components(linked, links.where("node < neighbour"), "min(node) AS ring", "count(*) AS ring_size")
     return rings.selectExpr("node AS party", "ring", "ring_size", "links")
 
@@ -57,13 +58,20 @@ def party_influence(members: DataFrame) -> DataFrame:
     members = members.where("members > 1")
     largest = _largest_groups(members)
     beyond = _partners_in_lesser_groups(members, largest).where("NOT in_largest").selectExpr("member", "1L AS partners")
-    partners = largest.selectExpr("member", "members - 1 AS partners").unionByName(beyond).groupBy("member").agg(*exprs("sum(partners) AS partners"))
+    partners = (
+        largest.selectExpr("member", "members - 1 AS partners")
+        .unionByName(beyond)
+        .groupBy("member")
+        .agg(*aliased(partners="sum(partners)"))
+    )
     ranked = partners.join(co_membership_rank(members, US_GROUP), "member")
-    return ranked.selectExpr("member AS party", "partners", "strength", f"try_divide(score, {literal(largest.count())}) AS score")
+    return ranked.selectExpr(
+        "member AS party", "partners", "strength", f"try_divide(score, {literal(largest.count())}) AS score"
+    )
 
 
 def _largest_groups(members: DataFrame) -> DataFrame:
-    largest = members.groupBy("member").agg(*exprs(f"max(struct(members, {', '.join(US_GROUP)})) AS largest"))
+    largest = members.groupBy("member").agg(*aliased(largest=f"max(struct(members, {', '.join(US_GROUP)}))"))
     return checkpointed(largest.selectExpr("member", "largest.*"))
 
 
@@ -73,8 +81,8 @@ def _partners_in_lesser_groups(members: DataFrame, largest: DataFrame) -> DataFr
     marked = lookup(members, largest.selectExpr(*membership, "true AS is_largest"), membership, "left")
     met = (
         tiled_pairs(marked, US_GROUP, first_where="is_largest IS NULL")
-        .groupBy(*exprs("first AS member", "second AS partner"))
-        .agg(*exprs("count(*) AS lesser_groups"))
+        .groupBy(*aliased(member="first", partner="second"))
+        .agg(*aliased(lesser_groups="count(*)"))
     )
     partner_groups = members.selectExpr(*US_GROUP, "member AS partner", "true AS in_largest")
     checked = lookup(lookup(met, largest, ["member"]), partner_groups, [*US_GROUP, "partner"], "left")

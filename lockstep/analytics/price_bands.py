@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lockstep.analytics.groups import US_GROUP, us_buy_groups, us_buys
-from lockstep.functions.sql import exprs, named
+from lockstep.functions.sql import aliased, exprs, named
 from lockstep.operators.coordination import tolerance
 from lockstep.operators.skew import by_group_size, lookup, with_preceding
 from lockstep.options import FlagOptions
@@ -37,7 +37,12 @@ def tight_subgroups(typed: DataFrame, options: FlagOptions = FlagOptions()) -> D
 
     groups = by_group_size(priced, US_GROUP, partial(best_bands, sliced=False), partial(best_bands, sliced=True))
     return groups.where(f"best.parties >= {options.min_parties:d}").selectExpr(
-        *US_GROUP, "best.low_price", "best.high_price", "best.parties", "best.trades", "priced - best.trades AS trades_outside"
+        *US_GROUP,
+        "best.low_price",
+        "best.high_price",
+        "best.parties",
+        "best.trades",
+        "priced - best.trades AS trades_outside",
     )
 
 
@@ -55,7 +60,7 @@ def _price_ladder(buys: DataFrame, options: FlagOptions, sliced: bool) -> DataFr
         own_prices.selectExpr(*US_GROUP, marks)
         .where("price IS NOT NULL")
         .groupBy(*US_GROUP, "price")
-        .agg(*exprs("sum(trades) AS trades", "sum(begun) AS begun", "sum(ended) AS ended"))
+        .agg(*aliased(trades="sum(trades)", begun="sum(begun)", ended="sum(ended)"))
     )
 
 
@@ -71,10 +76,10 @@ def _bands(ladder: DataFrame, options: FlagOptions, sliced: bool) -> DataFrame:
     totals = {"trades": "sum", "begun": "sum", "ended": "sum", "price": "max"}
     sweep = with_preceding(sweep, US_GROUP, ["position", "step", "low_price"], totals, sliced=sliced)
     return sweep.groupBy(*US_GROUP, "low_price").agg(
-        *exprs(
-            "sum(if(step = 1, -ended_before, begun_before)) AS parties",
-            "sum(if(step = 1, -trades_before, trades_before)) AS trades",
-            "max(price_before) AS high_price",
-            "sum(trades) AS at_low_price",
+        *aliased(
+            parties="sum(if(step = 1, -ended_before, begun_before))",
+            trades="sum(if(step = 1, -trades_before, trades_before))",
+            high_price="max(price_before)",
+            at_low_price="sum(trades)",
         )
     )

@@ -21,10 +21,10 @@ def top_issuers(typed: DataFrame, options: FlagOptions = FlagOptions(), places:
         coordinated_us_buyers(typed, options, "amount")
         .groupBy(*exprs(_FILING_MONTH, "issuer"))
         .agg(
-            *exprs(
-                "count_if(is_first) AS passing_days",
-                "count(DISTINCT party) AS parties",
-                f"{total('amount', 'is_first')} AS amount",
+            *aliased(
+                passing_days="count_if(is_first)",
+                parties="count(DISTINCT party)",
+                amount=total("amount", "is_first"),
             )
         )
         .selectExpr("filing_month", f"{place} AS place", "issuer", "passing_days", "parties", "amount")
@@ -69,5 +69,9 @@ def party_profiles(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Da
         .groupBy("party", "issuer")
         .agg(*aliased(**by_issuer, first_day="min(filing_day)", last_day="max(filing_day)"))
         .groupBy("party")
-        .agg(*aliased(**{name: f"sum({name})" for name in by_issuer}, first_day="min(first_day)", last_day="max(last_day)"))
+        .agg(
+            *aliased(
+                **{name: f"sum({name})" for name in by_issuer}, first_day="min(first_day)", last_day="max(last_day)"
+            )
+        )
     )

@@ -51,10 +51,12 @@ def field_quality(rows: DataFrame, market: str) -> DataFrame:
     for name, reader in _FIELD_READERS[market].items():
         missing = f"count_if({is_blank(name)})"
         unreadable = f"count(*) - count({reader(name)}) - {missing}" if reader else "0L"
-        fields.append(f"struct('{name}' AS field, count(*) AS row_count, {missing} AS missing, {unreadable} AS unreadable)")
+        fields.append(
+            f"struct('{name}' AS field, count(*) AS row_count, {missing} AS missing, {unreadable} AS unreadable)"
+        )
     return (
-        rows.groupBy(*exprs(f"{month_start(utc_day('loaded_at'))} AS load_month"))
-        .agg(*exprs(f"array({', '.join(fields)}) AS fields"))
+        rows.groupBy(*aliased(load_month=month_start(utc_day("loaded_at"))))
+        .agg(*aliased(fields=f"array({', '.join(fields)})"))
         .selectExpr(f"{literal(market)} AS market", "load_month", "inline(fields)")
     )
 
@@ -91,10 +93,13 @@ def price_outliers(typed: DataFrame, factor: float = 5, min_prices: int = 5) ->
     priced = typed.where("price != 0 AND issuer IS NOT NULL AND trade_day IS NOT NULL").selectExpr(
         "row_id", "issuer", "trade_day", "price", f"{month_start('trade_day')} AS month"
     )
-    months = aggregate_with_median(priced.where("price > 0").selectExpr(*keys, "price"), keys, "price", "count(*) AS prices")
+    positive = priced.where("price > 0").selectExpr(*keys, "price")
+    months = aggregate_with_median(positive, keys, "price", "count(*) AS prices")
     return (
         lookup(priced, months.where(f"prices >= {min_prices:d}"), keys)
-        .selectExpr("row_id", "issuer", "trade_day", "price", "median_price AS month_median", "price / median_price AS ratio")
+        .selectExpr(
+            "row_id", "issuer", "trade_day", "price", "median_price AS month_median", "price / median_price AS ratio"
+        )
         .where(f"ratio >= {literal(factor)} OR ratio <= {literal(1 / factor)}")
     )
 
@@ -103,13 +108,19 @@ def disclosure_delays(us: DataFrame, fi: DataFrame) -> DataFrame:
     """The days from trade to disclosure, by market and month. Percentiles are exact, from a histogram."""
 
     def delays(typed: DataFrame, market: str, traded: str, reported: str) -> DataFrame:
-        return typed.selectExpr(f"'{market}' AS market", f"{month_start(reported)} AS report_month", f"datediff({reported}, {traded}) AS delay")
+        return typed.selectExpr(
+            f"'{market}' AS market",
+            f"{month_start(reported)} AS report_month",
+            f"datediff({reported}, {traded}) AS delay",
+        )
 
     both = delays(us, "us", "trade_day", "filing_day").unionByName(delays(fi, "fi", "tx_day", "pub_day"))
     histogram = both.where("delay IS NOT NULL").groupBy("market", "report_month", "delay").count()
     month = "PARTITION BY market, report_month"
     valid = "if(delay >= 0, count, NULL)"
-    ranked = histogram.withColumns(named(reached=f"sum({valid}) OVER ({month} ORDER BY delay)", valid=f"sum({valid}) OVER ({month})"))
+    ranked = histogram.withColumns(
+        named(reached=f"sum({valid}) OVER ({month} ORDER BY delay)", valid=f"sum({valid}) OVER ({month})")
+    )
     return ranked.groupBy("market", "report_month").agg(
         *exprs(
             "sum(count) AS trades",
@@ -136,7 +147,14 @@ def unreadable_filings(filings: ParsedFilings, responses: DataFrame) -> DataFram
     return (
         union_batches(listed, landed, chosen, parsed)
         .groupBy("accession_url")
-        .agg(*exprs(f"{reason} AS reason", "count(transient) AS response_count", "count_if(transient) > 0 AS transient_error", "min(index_date) AS first_listed"))
+        .agg(
+            *aliased(
+                reason=reason,
+                response_count="count(transient)",
+                transient_error="count_if(transient) > 0",
+                first_listed="min(index_date)",
+            )
+        )
         .where("first_listed IS NOT NULL AND reason IS NOT NULL")
     )
 
@@ -155,5 +173,11 @@ def note_price_errors(documents: DataFrame, options: FlagOptions = FlagOptions()
         )
     )
     keys = ["origin", "price_rule"]
-    summary = aggregate_with_median(checkpointed(errors), keys, "relative_error", "count(*) AS transactions", "count_if(is_close) AS within_tolerance")
+    summary = aggregate_with_median(
+        checkpointed(errors),
+        keys,
+        "relative_error",
+        "count(*) AS transactions",
+        "count_if(is_close) AS within_tolerance",
+    )
     return summary.selectExpr(*keys, "transactions", "within_tolerance", "median_relative_error")

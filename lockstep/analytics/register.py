@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lockstep.analytics.groups import FI_GROUP, fi_groups
 from lockstep.functions.parties import status_word
-from lockstep.functions.sql import exprs, literal
+from lockstep.functions.sql import aliased, literal
 from lockstep.functions.text import IGNORE_CASE, is_valid_pattern, matches
 from lockstep.operators.as_of import join_as_of
 from lockstep.operators.coordination import group_price_stats, judge_groups
@@ -21,13 +21,15 @@ _PATTERNS_PER_PASS = 500
 
 def history_impact(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """The buy groups that pass either with History rows kept or with them dropped, but not both ways."""
-    trades = typed.where("is_buy").groupBy(*PUBLISHED_TRADE).agg(*exprs(f"bool_and({IS_HISTORY}) AS only_history"))
+    trades = typed.where("is_buy").groupBy(*PUBLISHED_TRADE).agg(*aliased(only_history=f"bool_and({IS_HISTORY})"))
     variants = trades.selectExpr("*", "explode(if(only_history, array(true), array(true, false))) AS with_history")
     judged = judge_groups(group_price_stats(variants, [*FI_GROUP, "with_history"]), "fi", options)
     outcome = "struct(passes, parties, span_abs)"
     return (
         judged.groupBy(*FI_GROUP)
-        .agg(*exprs(f"max(if(with_history, {outcome}, NULL)) AS kept", f"max(if(with_history, NULL, {outcome})) AS dropped"))
+        .agg(
+            *aliased(kept=f"max(if(with_history, {outcome}, NULL))", dropped=f"max(if(with_history, NULL, {outcome}))")
+        )
         .where("kept.passes != coalesce(dropped.passes, false)")
         .selectExpr(
             *FI_GROUP,
@@ -73,13 +75,21 @@ def watch_alerts(typed: DataFrame, watches: DataFrame, options: FlagOptions = Fl
         fi_groups(typed, options)
         .where("passes")
         .groupBy("issuer")
-        .agg(*exprs("count_if(side = 'buy') AS buy_groups", "count_if(side = 'sell') AS sell_groups", "max(pub_day) AS last_day"))
+        .agg(
+            *aliased(
+                buy_groups="count_if(side = 'buy')", sell_groups="count_if(side = 'sell')", last_day="max(pub_day)"
+            )
+        )
     )
     valid = watches.where(is_valid_pattern(_PATTERN)).selectExpr("watch_id", "desk", f"{_PATTERN} AS pattern")
     patterns = (row.pattern for row in valid.select("pattern").distinct().toLocalIterator())
 
     matched = issuers.selectExpr("*", "'' AS pattern").limit(0)
     for chunk in batched(patterns, _PATTERNS_PER_PASS):
-        found = ", ".join(f"if({matches('issuer', IGNORE_CASE + pattern)}, {literal(pattern)}, NULL)" for pattern in chunk)
+        found = ", ".join(
+            f"if({matches('issuer', IGNORE_CASE + pattern)}, {literal(pattern)}, NULL)" for pattern in chunk
+        )
         matched = matched.unionByName(issuers.selectExpr("*", f"explode(array_compact(array({found}))) AS pattern"))
-    return lookup(matched, valid, ["pattern"]).selectExpr("watch_id", "desk", "issuer", "buy_groups", "sell_groups", "last_day")
+    return lookup(matched, valid, ["pattern"]).selectExpr(
+        "watch_id", "desk", "issuer", "buy_groups", "sell_groups", "last_day"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from lockstep.analytics.groups import US_GROUP, us_buy_groups, us_buys
 from lockstep.functions.dates import utc_day
 from lockstep.functions.numbers import total
-from lockstep.functions.sql import exprs, named
+from lockstep.functions.sql import aliased, named
 from lockstep.operators.coordination import coordinated_groups, judge_groups, may_be_narrow, must_be_narrow
 from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.skew import lookup
@@ -33,11 +33,19 @@ def rolling_clusters(typed: DataFrame, options: FlagOptions = FlagOptions(), day
         f"max(max_price) {pool} AS max_price",
     )
     candidates = ranges.where(f"most_parties >= {options.min_parties:d} AND {may_be_narrow(options)}").selectExpr(
-        "issuer", "end_day", "passes_alone", "bigint(size(pool_days)) AS active_days", "explode(pool_days) AS filing_day"
+        "issuer",
+        "end_day",
+        "passes_alone",
+        "bigint(size(pool_days)) AS active_days",
+        "explode(pool_days) AS filing_day",
     )
     pooled = lookup(us_buys(typed).selectExpr(*US_GROUP, "party", "price"), candidates, US_GROUP)
-    passing = coordinated_groups(checkpointed(pooled), ["issuer", "end_day", "active_days", "passes_alone"], "us", options)
-    return passing.selectExpr("issuer", "end_day", "active_days", "parties", "trades", "span_abs", "median_price", "passes_alone")
+    passing = coordinated_groups(
+        checkpointed(pooled), ["issuer", "end_day", "active_days", "passes_alone"], "us", options
+    )
+    return passing.selectExpr(
+        "issuer", "end_day", "active_days", "parties", "trades", "span_abs", "median_price", "passes_alone"
+    )
 
 
 def coordination_episodes(typed: DataFrame, options: FlagOptions = FlagOptions(), max_gap_days: int = 14) -> DataFrame:
@@ -54,12 +62,12 @@ def coordination_episodes(typed: DataFrame, options: FlagOptions = FlagOptions()
         lookup(us_buys(typed), days, US_GROUP)
         .groupBy("issuer", "first_day")
         .agg(
-            *exprs(
-                "max(filing_day) AS last_day",
-                "max(day_no) - min(day_no) + 1L AS passing_days",
-                "count(DISTINCT party) AS parties",
-                "count(*) AS trades",
-                f"{total('amount')} AS amount",
+            *aliased(
+                last_day="max(filing_day)",
+                passing_days="max(day_no) - min(day_no) + 1L",
+                parties="count(DISTINCT party)",
+                trades="count(*)",
+                amount=total("amount"),
             )
         )
     )
@@ -86,18 +94,18 @@ def _verdicts_by_load_day(typed: DataFrame, options: FlagOptions) -> DataFrame:
     """
     state = [*US_GROUP, "load_day"]
     buys = us_buys(typed).selectExpr(*US_GROUP, f"{utc_day('loaded_at')} AS load_day", "party", "price")
-    first_seen = buys.groupBy(*US_GROUP, "party").agg(*exprs("min(load_day) AS load_day"))
+    first_seen = buys.groupBy(*US_GROUP, "party").agg(*aliased(load_day="min(load_day)"))
     so_far = f"OVER (PARTITION BY {', '.join(US_GROUP)} ORDER BY load_day)"
     states = checkpointed(
         buys.drop("party")
         .unionByName(first_seen, allowMissingColumns=True)
         .groupBy(*state)
         .agg(
-            *exprs(
-                f"sum(count(party)) {so_far} AS parties",
-                f"sum(count(price)) {so_far} AS priced_trades",
-                f"min(min(price)) {so_far} AS min_price",
-                f"max(max(price)) {so_far} AS max_price",
+            *aliased(
+                parties=f"sum(count(party)) {so_far}",
+                priced_trades=f"sum(count(price)) {so_far}",
+                min_price=f"min(min(price)) {so_far}",
+                max_price=f"max(max(price)) {so_far}",
             )
         )
         .where(f"least(parties, priced_trades) >= {options.min_parties:d}")
@@ -105,5 +113,7 @@ def _verdicts_by_load_day(typed: DataFrame, options: FlagOptions) -> DataFrame:
     undecided = states.where(f"{may_be_narrow(options)} AND NOT {must_be_narrow(options)}").selectExpr(*state)
     loaded = lookup(buys.withColumnRenamed("load_day", "loaded_on"), undecided, US_GROUP).where("loaded_on <= load_day")
     medians = aggregate_with_median(checkpointed(loaded.selectExpr(*state, "price")), state, "price")
-    with_medians = states.join(medians, state, "left").withColumns(named(median_price="coalesce(median_price, min_price)"))
+    with_medians = states.join(medians, state, "left").withColumns(
+        named(median_price="coalesce(median_price, min_price)")
+    )
     return judge_groups(with_medians, "us", options)

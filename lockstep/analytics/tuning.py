@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from lockstep.analytics.groups import US_GROUP, us_buy_groups, us_buys, us_days
-from lockstep.functions.sql import exprs, literal, named
+from lockstep.functions.sql import aliased, all_present, literal, named
 from lockstep.operators.as_of import join_as_of
 from lockstep.operators.coordination import coordinated_groups, verdict
 from lockstep.operators.medians import aggregate_with_median
@@ -22,7 +22,9 @@ def tolerance_sweep(
     """What each combination of thresholds would flag. The trades are aggregated once for all of them."""
     loosest = verdict("us", literal(max(abs_tols)), literal(max(pct_tols)), f"{min(min_parties):d}")
     combinations = dict.fromkeys(product(abs_tols, pct_tols, min_parties))
-    structs = ", ".join(f"struct({literal(span)}, {literal(share)}, {fewest:d})" for span, share, fewest in combinations)
+    structs = ", ".join(
+        f"struct({literal(span)}, {literal(share)}, {fewest:d})" for span, share, fewest in combinations
+    )
     grid = f"inline(array({structs})) AS ({', '.join(_SETTINGS)})"
     passing = (
         us_days(typed)
@@ -35,7 +37,13 @@ def tolerance_sweep(
     return (
         passing.unionByName(every_combination, allowMissingColumns=True)
         .groupBy(*_SETTINGS)
-        .agg(*exprs("count(issuer) AS passing_groups", "count(DISTINCT issuer) AS issuers", "coalesce(sum(trades), 0) AS flagged_rows"))
+        .agg(
+            *aliased(
+                passing_groups="count(issuer)",
+                issuers="count(DISTINCT issuer)",
+                flagged_rows="coalesce(sum(trades), 0)",
+            )
+        )
     )
 
 
@@ -52,7 +60,8 @@ def basis_comparison(typed: DataFrame, options: FlagOptions = FlagOptions()) ->
         "trade_only": "by_filing IS NULL AND by_trade",
         "neither": "by_filing IS NULL AND by_trade IS NULL",
     }
-    return rows.groupBy("issuer").agg(*exprs(*(f"sum(if({case}, count, 0)) AS {name}" for name, case in outcomes.items())))
+    counts = {name: f"sum(if({case}, count, 0))" for name, case in outcomes.items()}
+    return rows.groupBy("issuer").agg(*aliased(**counts))
 
 
 def joint_filing_check(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
@@ -61,17 +70,17 @@ def joint_filing_check(typed: DataFrame, options: FlagOptions = FlagOptions()) -
         lookup(us_buys(typed), us_buy_groups(typed, options).where("passes"), US_GROUP, "semi")
         .selectExpr(*US_GROUP, "party", "code", "explode(array(accession_url, NULL)) AS filing")
         .groupBy(*US_GROUP, "filing")
-        .agg(*exprs("count(DISTINCT party) AS parties", "bool_and(code = 'A') AS grants_only"))
+        .agg(*aliased(parties="count(DISTINCT party)", grants_only="bool_and(code = 'A')"))
     )
     # The row without a filing stands for the whole group.
     largest = "max(if(filing IS NULL, NULL, parties))"
     return by_party.groupBy(*US_GROUP).agg(
-        *exprs(
-            "max(parties) AS parties",
-            "count(filing) AS filings",
-            f"{largest} AS largest_filing_parties",
-            f"{largest} = max(parties) AS one_filing_covers_all",
-            "bool_and(grants_only) AS grants_only",
+        *aliased(
+            parties="max(parties)",
+            filings="count(filing)",
+            largest_filing_parties=largest,
+            one_filing_covers_all=f"{largest} = max(parties)",
+            grants_only="bool_and(grants_only)",
         )
     )
 
@@ -81,11 +90,22 @@ def price_after_signal(
 ) -> DataFrame:
     """Set each group's median buying price against the issuer's first price `min_days` to `max_days` later."""
     groups = us_buy_groups(typed, options).where("median_price > 0")
-    entries = groups.selectExpr(*US_GROUP, "passes AS coordinated", "median_price AS entry_price", f"filing_day + {min_days:d} AS trade_day")
-    priced = typed.where("price > 0 AND issuer IS NOT NULL AND trade_day IS NOT NULL").selectExpr("issuer", "trade_day", "price")
-    daily = aggregate_with_median(priced, ["issuer", "trade_day"], "price").selectExpr("*", "struct(trade_day AS day, median_price AS price) AS later")
+    entries = groups.selectExpr(
+        *US_GROUP, "passes AS coordinated", "median_price AS entry_price", f"filing_day + {min_days:d} AS trade_day"
+    )
+    traded = ["issuer", "trade_day"]
+    priced = typed.where(f"price > 0 AND {all_present(traded)}").selectExpr(*traded, "price")
+    daily = aggregate_with_median(priced, traded, "price")
+    daily = daily.selectExpr("*", "struct(trade_day AS day, median_price AS price) AS later")
     return (
         join_as_of(entries, daily, ["issuer"], "trade_day", "later", forward=True)
         .withColumns(named(later=f"if(datediff(later.day, filing_day) <= {max_days:d}, later, NULL)"))
-        .selectExpr(*US_GROUP, "coordinated", "entry_price", "later.day AS later_day", "later.price AS later_price", "later.price / entry_price AS price_ratio")
+        .selectExpr(
+            *US_GROUP,
+            "coordinated",
+            "entry_price",
+            "later.day AS later_day",
+            "later.price AS later_price",
+            "later.price / entry_price AS price_ratio",
+        )
     )

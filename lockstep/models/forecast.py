@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lockstep.analytics.groups import us_days
 from lockstep.functions.dates import month_start
-from lockstep.functions.sql import exprs, named
+from lockstep.functions.sql import aliased, exprs, named
 from lockstep.models.logistic import fit_logistic, with_prior, with_probability
 from lockstep.operators.coordination import judge_groups
 from lockstep.options import FlagOptions
@@ -38,7 +38,8 @@ def issuer_months(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Dat
     )
     latest = f"DATE'{monthly.selectExpr('max(month)').first()[0] or date.max}'"
     targets = f"transform(sequence(0, {_TRAINING_MONTHS}), back -> add_months({latest}, -back))"
-    aged = monthly.selectExpr("*", f"explode({targets}) AS target_month").withColumns(named(age="months_between(target_month, month)"))
+    aged = monthly.selectExpr("*", f"explode({targets}) AS target_month")
+    aged = aged.withColumns(named(age="months_between(target_month, month)"))
 
     def log_rate(name: str, within: str, months: str) -> str:
         return f"ln((sum(if({within}, {name}, 0)) + 0.5D) / {months})"
@@ -48,12 +49,12 @@ def issuer_months(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Dat
     return checkpointed(
         aged.groupBy("issuer", "target_month")
         .agg(
-            *exprs(
-                "sum(if(age > 0, passing_days, 0)) AS prior_groups",
-                "bool_or(age = 0 AND passing_days > 0) AS happened",
-                f"array({', '.join(inputs)}, ln(greatest(max(age), 1))) AS inputs",
-                "max(age) AS months_known",
-                f"target_month = {latest} AS is_latest",
+            *aliased(
+                prior_groups="sum(if(age > 0, passing_days, 0))",
+                happened="bool_or(age = 0 AND passing_days > 0)",
+                inputs=f"array({', '.join(inputs)}, ln(greatest(max(age), 1)))",
+                months_known="max(age)",
+                is_latest=f"target_month = {latest}",
             )
         )
         .where("months_known > 0")

@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import exprs
+from lockstep.functions.sql import aliased
 from lockstep.sources.folders import publish
 from lockstep.sources.workspace import checkpointed
 
@@ -59,8 +59,8 @@ def area_under_roc(rows: DataFrame, outcome: str, scores: Sequence[str]) -> Data
     return (
         rows.selectExpr(outcome, f"stack({len(scores)}, {stacked}) AS (predictor, score)")
         .groupBy("predictor", "score")
-        .agg(*exprs(f"count_if({outcome}) AS hits", f"count_if(NOT {outcome}) AS misses"))
+        .agg(*aliased(hits=f"count_if({outcome})", misses=f"count_if(NOT {outcome})"))
         .selectExpr("*", f"{lower} AS outranked")
         .groupBy("predictor")
-        .agg(*exprs("try_divide(sum(hits * outranked), double(sum(hits)) * sum(misses)) AS auc"))
+        .agg(*aliased(auc="try_divide(sum(hits * outranked), double(sum(hits)) * sum(misses))"))
     )

@@ -25,9 +25,12 @@ _FOLDS = 5
 _NEAR = 0.02
 _NEAR_CREDIT = 0.75
 
-_NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
+_DIGITS = "[0-9]++(?:,[0-9]{3})*+"
+_NUMBER = rf"{_DIGITS}(?:\.[0-9]++)?"
 _DOLLARS = rf"(?:\$ ?)?{_NUMBER}"
 _TOKEN = rf"{_DOLLARS}(?: ?to ?{_DOLLARS})?|\p{{L}}+|\S"
+# The runs of tokens that describe a candidate, as offsets from it.
+_CONTEXTS = ((0,), (-1,), (1,), (-2,), (2,), (-2, -1), (1, 2), (-1, 0, 1))
 
 
 def _is_right(price: str) -> str:
@@ -43,20 +46,22 @@ def price_candidates(documents: DataFrame) -> DataFrame:
             rule_price="price_avg",
         )
     )
-    notes = transactions.selectExpr(*_TRANSACTION, f"posexplode(array_append({CITED_NOTES}, remarks)) AS (note_no, note)")
-    notes = computed_once(notes.where(has_price("note")), "tokens", f"regexp_extract_all(lower({squeeze('note')}), {literal(_TOKEN)}, 0)")
-    notes = computed_once(notes, "shapes", f"transform(tokens, token -> {substitute('token', '[0-9]+(?:,[0-9]{3})*', '9')})")
+    texts = f"array_append({CITED_NOTES}, remarks)"
+    notes = transactions.selectExpr(*_TRANSACTION, f"posexplode({texts}) AS (note_no, note)").where(has_price("note"))
+    notes = computed_once(notes, "tokens", f"regexp_extract_all(lower({squeeze('note')}), {literal(_TOKEN)}, 0)")
+    notes = computed_once(notes, "shapes", f"transform(tokens, token -> {substitute('token', _DIGITS, '9')})")
+
+    candidate = f"struct(position, token, array({', '.join(map(_context_term, _CONTEXTS))}) AS terms)"
+    found = f"array_compact(transform(tokens, (token, position) -> if({has_price('token')}, {candidate}, NULL)))"
+    candidates = notes.selectExpr(*_TRANSACTION, "note_no", f"inline({found}) AS (position, token, terms)")
+    bounds = f"regexp_extract_all(replace(token, ','), {literal(_NUMBER)}, 0)"
+    midpoint = f"(double(element_at({bounds}, 1)) + double(element_at({bounds}, -1))) / 2"
+    return candidates.selectExpr("* EXCEPT (token)", f"{midpoint} AS value")
 
-    def words(*offsets: int) -> str:
-        around = ", ".join(f"coalesce(get(shapes, position + {offset}), '')" for offset in offsets)
-        return f"concat_ws(' ', '{offsets}', {around})"
 
-    terms = ", ".join([words(0), words(-1), words(1), words(-2), words(2), words(-2, -1), words(1, 2), words(-1, 0, 1)])
-    found = f"transform(tokens, (token, position) -> if({has_price('token')}, struct(position, token, array({terms}) AS terms), NULL))"
-    bounds = f"regexp_extract_all(replace(token, ','), {literal(_NUMBER)}, 0)"
-    return notes.selectExpr(*_TRANSACTION, "note_no", f"inline(array_compact({found})) AS (position, token, terms)").selectExpr(
-        "* EXCEPT (token)", f"(double(element_at({bounds}, 1)) + double(element_at({bounds}, -1))) / 2 AS value"
-    )
+def _context_term(offsets: tuple[int, ...]) -> str:
+    around = ", ".join(f"coalesce(get(shapes, position + {offset}), '')" for offset in offsets)
+    return f"concat_ws(' ', '{offsets}', {around})"
 
 
 def train_note_prices(candidates: DataFrame, path: str) -> LogisticRegressionModel:

@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from lockstep.functions.parties import is_corporate
-from lockstep.functions.sql import exprs, named
+from lockstep.functions.sql import aliased, named
 from lockstep.functions.text import strip
 from lockstep.models.logistic import fit_logistic, hash_terms, with_prior, with_probability
 from lockstep.operators.frames import computed_once
@@ -39,7 +39,8 @@ def decided_labels(labels: DataFrame, cutoff: date) -> DataFrame:
 def train_owner_types(decided: DataFrame, path: str) -> LogisticRegressionModel:
     """Fit the model to the training labels and save it. Repeated and conflicting labels all count."""
     counted = decided.where("for_training").groupBy("owner_name", "owner_type").count()
-    examples = _with_terms(counted).selectExpr("terms", "double(owner_type = 'entity') AS label", "double(count) AS weight")
+    labelled = counted.selectExpr("owner_name", "double(owner_type = 'entity') AS label", "double(count) AS weight")
+    examples = _with_terms(labelled).drop("owner_name")
     return fit_logistic(hash_terms(with_prior(examples, "array('') AS terms")), path, penalty=0.003, iterations=20)
 
 
@@ -57,7 +58,7 @@ def known_names(labels: DataFrame, decided: DataFrame, trades: DataFrame) -> Dat
         .unionByName(decided.drop("owner_type"))
         .where("owner_name != ''")
         .groupBy("owner_name")
-        .agg(*exprs("bool_or(for_training) AS in_training"))
+        .agg(*aliased(in_training="bool_or(for_training)"))
     )
 
 

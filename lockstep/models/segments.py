@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import exprs, literal
+from lockstep.functions.sql import aliased, exprs, literal
 from lockstep.sources.workspace import checkpointed
 
 FEATURES = {
@@ -29,7 +29,8 @@ def segment_parties(profiles: DataFrame, segments: int = 5) -> DataFrame:
         listed = ", ".join(f"array({', '.join(map(literal, point))})" for point in few) or _POINT
         return parties.selectExpr("*", f"int(array_position(array({listed}), {_POINT})) - 1 AS segment")
 
-    count, *deviations = parties.selectExpr("count(*)", *(f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in FEATURES)).first()
+    spreads = (f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in FEATURES)
+    count, *deviations = parties.selectExpr("count(*)", *spreads).first()
     scaled = [f"{name} / {literal(deviation)}" for name, deviation in zip(FEATURES, deviations) if deviation]
     vector = array_to_vector(*exprs(f"array({', '.join(scaled)})"))
     fits = []
@@ -45,4 +46,5 @@ def segment_parties(profiles: DataFrame, segments: int = 5) -> DataFrame:
 
 def segment_means(segmented: DataFrame) -> DataFrame:
     """Each segment's number of parties and mean features."""
-    return segmented.groupBy("segment").agg(*exprs("count(*) AS parties", *(f"avg({name}) AS {name}" for name in FEATURES)))
+    means = {name: f"avg({name})" for name in FEATURES}
+    return segmented.groupBy("segment").agg(*aliased(parties="count(*)", **means))

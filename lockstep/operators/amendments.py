@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lockstep.functions.parties import us_party
-from lockstep.functions.sql import all_present, exprs, named
+from lockstep.functions.sql import aliased, all_present, named
 from lockstep.functions.text import fold
 from lockstep.functions.urls import accession_number
 from lockstep.operators.as_of import join_as_of
@@ -25,7 +25,8 @@ def apply_amendments(filings: ParsedFilings) -> DataFrame:
     lines. ``replaces`` is the accession number of the first version of a restated line.
     """
     lines = checkpointed(_lines_of_each_filing(filings))
-    originals = lines.where(f"NOT is_amendment AND {all_present([*_REPORT, 'buyer'])}").selectExpr("*", "accession AS original")
+    amendable = lines.where(f"NOT is_amendment AND {all_present([*_REPORT, 'buyer'])}")
+    originals = amendable.selectExpr("*", "accession AS original")
     amending = join_as_of(lines.where("is_amendment"), originals, _REPORT, "filing_date", "original")
     chains = amending.unionByName(lines.where("NOT is_amendment"), allowMissingColumns=True).withColumns(
         named(original="coalesce(original, accession)", replaces="string(NULL)")
@@ -38,8 +39,8 @@ def _lines_of_each_filing(filings: ParsedFilings) -> DataFrame:
     readable = lookup(filings.entries, filings.documents.where("well_formed"), ["accession_url"], "semi")
     first_listing = "min(struct(index_date, accession_url, date_filed IS NULL AS undated, date_filed, form_type))"
     once = (
-        readable.groupBy(*exprs(f"{accession_number('accession_url')} AS accession"))
-        .agg(*exprs(f"{first_listing} AS entry"))
+        readable.groupBy(*aliased(accession=accession_number("accession_url")))
+        .agg(*aliased(entry=first_listing))
         .selectExpr("accession", "entry.*")
     )
     return project_us_trades(
@@ -67,7 +68,7 @@ def _keep_latest_version(lines: DataFrame, same: str) -> DataFrame:
     restated = (
         numbered.where(f"replaces IS NULL AND {same} IS NOT NULL")
         .groupBy(*line, "occurrence")
-        .agg(*exprs(f"min({version}).accession AS earliest", f"max({version}).accession AS latest"))
+        .agg(*aliased(earliest=f"min({version}).accession", latest=f"max({version}).accession"))
         .where("earliest != latest")
     )
     return (

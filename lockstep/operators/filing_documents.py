@@ -5,7 +5,7 @@ Bodies are read once into narrow facts, and only those facts are joined to make
 
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import exprs, literal, literals, named
+from lockstep.functions.sql import aliased, literal, literals, named
 from lockstep.functions.text import extract
 from lockstep.functions.urls import INDEX_PAGE_SUFFIX, index_page_url, join_url, remove_dot_segments
 from lockstep.operators.frames import computed_once
@@ -44,7 +44,8 @@ def extract_xml_links(facts: DataFrame) -> DataFrame:
     links = facts.where(f"endswith(url, '{INDEX_PAGE_SUFFIX}')").selectExpr(
         "url AS index_url", "posexplode(hrefs) AS (position, href)"
     )
-    links = links.selectExpr("index_url", "position + 1 AS link_no", "href", f"{join_url('index_url', 'href')} AS joined")
+    joined = join_url("index_url", "href")
+    links = links.selectExpr("index_url", "position + 1 AS link_no", "href", f"{joined} AS joined")
     return computed_once(links, "xml_url", remove_dot_segments("joined")).drop("joined")
 
 
@@ -90,7 +91,7 @@ def best_candidates(filings: DataFrame, candidates: DataFrame) -> DataFrame:
         candidates.selectExpr("accession_url", choice)
         .unionByName(listed, allowMissingColumns=True)
         .groupBy("accession_url")
-        .agg(*exprs("min(choice) AS choice", "count(listed) AS listings"))
+        .agg(*aliased(choice="min(choice)", listings="count(listed)"))
         .where("listings > 0 AND choice IS NOT NULL")
         .selectExpr("accession_url", "choice.*", "listings")
     )

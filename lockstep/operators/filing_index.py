@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.dates import compact_day
 from lockstep.functions.decoders import gunzip
-from lockstep.functions.sql import exprs, named
+from lockstep.functions.sql import aliased, named
 from lockstep.functions.text import extract, matches, substitute
 from lockstep.functions.urls import FILING_FOLDER, accession_url, daily_index_url, index_page_url
 from lockstep.operators.frames import computed_once
@@ -86,7 +86,7 @@ def calendar_of_indexes(
 ) -> DataFrame:
     """Every calendar day of the landed range: its index's address and size, and whether it is next."""
     counted = lines.groupBy("index_date").agg(
-        *exprs("count_if(line != '') AS line_count", f"count_if({_is_entry(options.min_cik_digits)}) AS entries")
+        *aliased(line_count="count_if(line != '')", entries=f"count_if({_is_entry(options.min_cik_digits)})")
     )
     span = lines.selectExpr("min(index_date) AS first_day", "max(index_date) AS last_day")
     selected = latest_index_days(lines, days, max_lookback=max_lookback).selectExpr("*", "true AS selected")

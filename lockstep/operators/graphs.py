@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import exprs, literal, named
+from lockstep.functions.sql import aliased, exprs, literal, named
 from lockstep.operators.skew import group_summer, lookup
 from lockstep.options import require
 from lockstep.sources.workspace import checkpointed, staged
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while True:
         merged = checkpointed(_merge_within_tasks(edges, seed=len(passes)))
-        labels = merged.groupBy("node").agg(*exprs("min(root) AS component", "min(root) != max(root) AS is_shared"))
+        labels = merged.groupBy("node").agg(*aliased(component="min(root)", is_shared="min(root) != max(root)"))
         passes.append(labels.drop("is_shared"))
         shared = labels.where("is_shared")
         if shared.isEmpty():
@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     result = passes.pop()
     for labels in reversed(passes):
         later = result.selectExpr("node AS component", "component AS merged_into")
-        result = lookup(labels, later, ["component"], "left").selectExpr("node", "coalesce(merged_into, component) AS component")
+        followed = lookup(labels, later, ["component"], "left")
+        result = followed.selectExpr("node", "coalesce(merged_into, component) AS component")
     return result
 
 
@@ -93,7 +94,7 @@ def co_membership_rank(
             state = sum_by_member(state, "inflow", "pooled - score / strength").withColumns(advance)
         state = checkpointed(state)
         if state.where(f"abs({stepped} - previous) > {literal(relative_error * (1 - damping))}").isEmpty():
-            return state.groupBy("member").agg(*exprs("max(strength) AS strength", f"max({stepped}) AS score"))
+            return state.groupBy("member").agg(*aliased(strength="max(strength)", score=f"max({stepped})"))
 
 
 def name_components(nodes: DataFrame, edges: DataFrame, *aggregates: str) -> DataFrame:
@@ -105,5 +106,5 @@ def name_components(nodes: DataFrame, edges: DataFrame, *aggregates: str) -> Dat
 
 def star_edges(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Edges that connect all nodes sharing a key: one from each of them to the first, itself included."""
-    hubs = tagged.groupBy(*keys).agg(*exprs("min(node) AS neighbour", "max(node) AS last"))
+    hubs = tagged.groupBy(*keys).agg(*aliased(neighbour="min(node)", last="max(node)"))
     return lookup(tagged, hubs.where("neighbour != last"), keys).selectExpr("node", "neighbour")

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.functions.sql import exprs
+from lockstep.functions.sql import aliased
 from lockstep.options import require
 
 MAX_LOOKBACK_DAYS = 14
@@ -28,9 +28,10 @@ def latest_index_days(
     require(days >= 1 and max_lookback >= 1, "days and max_lookback must be at least 1")
     if as_of:
         lines = filter_date_range(lines, as_of - timedelta(days=max_lookback - 1), as_of)
-    asked = lines.groupBy("index_date").agg(*exprs("count_if(line != '') > 0 AS available"))
+    asked = lines.groupBy("index_date").agg(*aliased(available="count_if(line != '') > 0"))
     newest_first = "sort_array(collect_list(struct(index_date, available)), false) AS recent"
-    usable = f"filter(recent, day -> day.available AND datediff(recent[0].index_date, day.index_date) < {max_lookback:d})"
+    age = "datediff(recent[0].index_date, day.index_date)"
+    usable = f"filter(recent, day -> day.available AND {age} < {max_lookback:d})"
     return (
         asked.orderBy(F.desc("index_date"))
         .limit(max_lookback)

@@ -10,7 +10,7 @@ from lockstep.functions.dates import register_day
 from lockstep.functions.decoders import decode_entities
 from lockstep.functions.headers import PAGE_ALIASES, canonical_header
 from lockstep.functions.html_tables import mark_tables, table_rows
-from lockstep.functions.sql import exprs, literal, named
+from lockstep.functions.sql import aliased, exprs, literal, named
 from lockstep.functions.text import IGNORE_CASE, is_valid_pattern, matches
 from lockstep.operators.frames import computed_once
 from lockstep.options import RegisterOptions, require
@@ -24,7 +24,8 @@ def _rows_of_every_page(pages: DataFrame, thousands: str) -> DataFrame:
     marked = once.withColumn("html", decode_entities(*exprs(mark_tables("html"))))
     tables = computed_once(marked, "table", table_rows("html", "publication date"))
     names = f"transform(get(table, 0), header -> {canonical_header('header', PAGE_ALIASES)})"
-    placed = computed_once(tables.withColumns(named(names=names)), "positions", column_positions("names", FI_TRADE_COLUMNS))
+    headed = tables.withColumns(named(names=names))
+    placed = computed_once(headed, "positions", column_positions("names", FI_TRADE_COLUMNS))
     rows = placed.selectExpr("*", "posexplode_outer(slice(table, 2, size(table))) AS (place, cells)")
 
     cells = aligned_cells("cells", "positions", FI_TRADE_COLUMNS)
@@ -48,11 +49,11 @@ def page_date_spans(pages: DataFrame, max_pages: int = RegisterOptions.max_pages
     """Each page's row count and range of publication days, and whether a crawl from page 1 gets there."""
     rows = _rows_of_every_page(pages, "").withColumns(named(day=register_day("pub_date")))
     spans = rows.groupBy("crawl_id", "page").agg(
-        *exprs(
-            "count(row_no) AS row_count",
-            "count(row_no) - count(day) AS undated_rows",
-            "min(day) AS min_date",
-            "max(day) AS max_date",
+        *aliased(
+            row_count="count(row_no)",
+            undated_rows="count(row_no) - count(day)",
+            min_date="min(day)",
+            max_date="max(day)",
         )
     )
     block = f"floor((page - 1L) / {max_pages:d})"
@@ -72,7 +73,7 @@ def select_pages(pages: DataFrame, options: RegisterOptions) -> DataFrame:
 def crawl_stops(pages: DataFrame, rows_read: DataFrame, options: RegisterOptions) -> DataFrame:
     """For every crawl, how many pages were read and the page to resume from."""
     crawls = pages.selectExpr("crawl_id", "int(NULL) AS page").unionByName(rows_read.selectExpr("crawl_id", "page"))
-    stops = crawls.groupBy("crawl_id").agg(*exprs(f"coalesce(max(page) + 1, {options.start_page:d}) AS stopped_at_page"))
+    stops = crawls.groupBy("crawl_id").agg(*aliased(stopped_at_page=f"coalesce(max(page) + 1, {options.start_page:d})"))
     return stops.withColumns(named(pages_read=f"stopped_at_page - {options.start_page:d}"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import exprs, literal, named
+from lockstep.functions.sql import aliased, literal, named
 from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import lookup, tiled_pairs
 from lockstep.options import require
@@ -28,17 +28,22 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     ordered = (
         lookup(trigrams, trigrams.groupBy("trigram").count(), ["trigram"])
         .groupBy("name")
-        .agg(*exprs("sort_array(collect_list(struct(count, trigram))).trigram AS rarest", "int(count(*)) AS size"))
+        .agg(*aliased(rarest="sort_array(collect_list(struct(count, trigram))).trigram", size="int(count(*))"))
     )
     signed = checkpointed(_signatures(ordered, threshold))
-    shared = signed.groupBy("signature").agg(*exprs("count(*) AS members")).where("members > 1")
+    shared = signed.groupBy("signature").agg(*aliased(members="count(*)")).where("members > 1")
     candidates = (
         tiled_pairs(lookup(signed, shared, ["signature"]), ["signature"], first_where="as_shorter")
         .where(f"first < second AND first.size / second.size >= {literal(threshold)}")
-        .selectExpr("least(first.name, second.name) AS name_a", "greatest(first.name, second.name) AS name_b", "first.size + second.size AS sizes")
+        .selectExpr(
+            "least(first.name, second.name) AS name_a",
+            "greatest(first.name, second.name) AS name_b",
+            "first.size + second.size AS sizes",
+        )
         .distinct()
     )
-    compared = computed_once(candidates, "common", f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')}))")
+    common = f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')}))"
+    compared = computed_once(candidates, "common", common)
     scored = compared.selectExpr("name_a", "name_b", "common / (sizes - common) AS similarity")
     return scored.where(f"similarity >= {literal(threshold)}")
 
@@ -51,7 +56,8 @@ def _signatures(ordered: DataFrame, threshold: float) -> DataFrame:
 
     # A name's first shared trigram comes after at most `slack` unshared ones. The shorter name of a
     # pair must share more of its own.
-    slack = ordered.withColumns(named(slack=unshared(threshold), shorter_slack=unshared(2 * threshold / (1 + threshold))))
+    shorter_share = 2 * threshold / (1 + threshold)
+    slack = ordered.withColumns(named(slack=unshared(threshold), shorter_slack=unshared(shorter_share)))
     # Where i equals j, the signature is a single trigram: for names that may match a long name, or
     # may match on one trigram alone.
     wanted = f"if(i = j, size >= {literal(threshold * _LONG_NAME)} OR size - slack = 1, size <= {_LONG_NAME})"

@@ -30,7 +30,9 @@ def check_files(files: DataFrame, by: str = "publication") -> DataFrame:
     files keep their raw content.
     """
     split = computed_once(spread(files.where("market IN ('us', 'fi')"), "file_id"), "records", csv_records("content"))
-    split = split.withColumns(named(header="coalesce(get(records, 0), array())", records="slice(records, 2, size(records))"))
+    split = split.withColumns(
+        named(header="coalesce(get(records, 0), array())", records="slice(records, 2, size(records))")
+    )
     split = computed_once(split, "names", f"if(market = 'fi', {_CANONICAL_NAMES}, header)")
     required = f"if(market = 'fi', array({literals(_FI_REQUIRED[by])}), array({literals(_US_REQUIRED)}))"
     counted = split.withColumns(

@@ -52,7 +52,8 @@ def filings_to_flags(
     """
     spark = lines.sparkSession
     trades = f"{run_folder}/trades"
-    _ingest_once(spark, run_folder, (days, as_of, filings), lambda: ingest_us(lines, responses, trades, days, as_of, filings))
+    settings = (days, as_of, filings)
+    _ingest_once(spark, run_folder, settings, lambda: ingest_us(lines, responses, trades, *settings))
     flagged = flag_us(read_trades_csv(spark, trades, US_TRADE_SCHEMA), flags)
     write_flagged(flagged, f"{run_folder}/flagged")
     return flagged

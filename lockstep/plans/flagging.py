@@ -50,7 +50,8 @@ class Route:
 
 def write_flagged(flagged: DataFrame, path: str) -> FlagSummary:
     """Write a flagger's rows as a CSV folder. A row flagged on either side counts as coordinated."""
-    is_flagged = "coordinated OR coordinated_sell" if ("coordinated_sell", "boolean") in flagged.dtypes else "coordinated"
+    has_sides = ("coordinated_sell", "boolean") in flagged.dtypes
+    is_flagged = "coordinated OR coordinated_sell" if has_sides else "coordinated"
     summary = FlagSummary(**write_trades_csv(flagged, path, f"count_if({is_flagged}) AS coordinated_rows"))
     log.info("%d of %d rows are coordinated: %s", summary.coordinated_rows, summary.rows_written, path)
     return summary

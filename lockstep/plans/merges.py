@@ -7,7 +7,7 @@ a batch again changes nothing, so a stopped merge is finished by repeating it.
 from pyspark.sql import DataFrame
 
 from lockstep.functions.dates import iso_day, period_label, utc_day
-from lockstep.functions.sql import exprs, named
+from lockstep.functions.sql import aliased, named
 from lockstep.operators.flagging import flag_us
 from lockstep.operators.revisions import STATUS_RANK
 from lockstep.operators.skew import lookup
@@ -19,6 +19,7 @@ from lockstep.sources.store import TableStore, partitions_of
 _DELIVERY = ("accession_url", "loaded_at")
 _NOTICE = ("issuer", "pub_day", "tx_date", "party", "nature", "price", "volume", "currency", "isin", "instrument")
 _FLAG_STATE = "struct(coordinated, coordinated_buyers, coord_span_abs)"
+_NO_FLAG_STATE = "cast(NULL AS struct<coordinated boolean, coordinated_buyers bigint, coord_span_abs double>)"
 
 
 def merge_us_deliveries(store: TableStore, batch: DataFrame, period: str = "month") -> None:
@@ -36,7 +37,7 @@ def merge_us_deliveries(store: TableStore, batch: DataFrame, period: str = "mont
     earlier = lookup(known, new, ["accession_url"], "semi")
     affected = new.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
     filings = affected.groupBy("accession_url").agg(
-        *exprs("max(struct(loaded_at, is_new)) AS latest", "min(loaded_at) AS first_seen", "count(*) AS seen")
+        *aliased(latest="max(struct(loaded_at, is_new))", first_seen="min(loaded_at)", seen="count(*)")
     )
     touched = partitions_of(affected, load_period)
 
@@ -46,7 +47,9 @@ def merge_us_deliveries(store: TableStore, batch: DataFrame, period: str = "mont
     merged = (
         lookup(rows, filings, ["accession_url"], "left")
         .where("if(latest IS NULL, NOT is_new, latest = struct(loaded_at, is_new))")
-        .withColumns(named(first_loaded_at="coalesce(first_seen, first_loaded_at)", deliveries="coalesce(seen, deliveries)"))
+        .withColumns(
+            named(first_loaded_at="coalesce(first_seen, first_loaded_at)", deliveries="coalesce(seen, deliveries)")
+        )
     )
     store.replace("trades", merged.drop("is_new", "latest", "first_seen", "seen"), load_period, touched)
     store.commit()
@@ -62,16 +65,25 @@ def merge_register_rows(store: TableStore, rows: DataFrame, period: str = "month
     # The least of these structs is the winning sighting.
     sighting = f"struct(-unix_micros(fetched_at) AS age, -{STATUS_RANK} AS worse, crawl_id, page, row_no, status)"
     by_crawl = typed_fi_trades(rows).groupBy(*_NOTICE, "crawl_id").agg(
-        *exprs(f"min({sighting}) AS best", "min(fetched_at) AS first_seen_at", "max(fetched_at) AS last_seen_at")
+        *aliased(best=f"min({sighting})", first_seen_at="min(fetched_at)", last_seen_at="max(fetched_at)")
     )
     touched = partitions_of(store.append("sightings", by_crawl, pub_period), pub_period)
 
-    combined = exprs("min(best) AS best", "min(first_seen_at) AS first_seen_at", "max(last_seen_at) AS last_seen_at")
+    combined = aliased(best="min(best)", first_seen_at="min(first_seen_at)", last_seen_at="max(last_seen_at)")
     notices = (
         store.read("sightings", touched)
         .groupBy(*_NOTICE)
-        .agg(*combined, *exprs("count(DISTINCT crawl_id) AS crawls"))
-        .selectExpr("best.crawl_id", "best.page", "best.row_no", *_NOTICE, "best.status", "first_seen_at", "last_seen_at", "crawls")
+        .agg(*combined, *aliased(crawls="count(DISTINCT crawl_id)"))
+        .selectExpr(
+            "best.crawl_id",
+            "best.page",
+            "best.row_no",
+            *_NOTICE,
+            "best.status",
+            "first_seen_at",
+            "last_seen_at",
+            "crawls",
+        )
     )
     store.replace("notices", notices, pub_period, touched)
     store.commit()
@@ -89,7 +101,7 @@ def merge_and_flag_us(
     seen = store.read("flagged", partitions_of(batch, group_period) if store.version else [], like=batch)
     new = batch.join(seen.select("row_id"), "row_id", "anti")
     touched = None
-    rows = new.selectExpr("*", "cast(NULL AS struct<coordinated boolean, coordinated_buyers bigint, coord_span_abs double>) AS earlier")
+    rows = new.selectExpr("*", f"{_NO_FLAG_STATE} AS earlier")
     if store.version:
         touched = partitions_of(new, group_period)
         if not touched:

@@ -49,7 +49,11 @@ def ingest_both_markets(spark: SparkSession, data_dir: str, output: str | None =
     return ingest_markets(*raw_filings(spark, data_dir), pages, f"{output}/us", f"{output}/fi")
 
 
-def _ingest(spark: SparkSession, data_dir: str, output: str | None, options: RegisterOptions, record_stops: bool = False) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, output: str | None, options: RegisterOptions, record_stops: bool = False
+) -> DataFrame:
     trades = f"{output or new_folder(spark, 'fi-ingest')}/from_page_{options.start_page}"
-    ingest_fi(read_table(spark, data_dir, "register_pages"), trades, options, f"{trades}_stops" if record_stops else None)
+    ingest_fi(
+        read_table(spark, data_dir, "register_pages"), trades, options, f"{trades}_stops" if record_stops else None
+    )
     return read_register_csv(spark, trades)

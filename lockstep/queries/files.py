@@ -14,7 +14,16 @@ def csv_schema_check(spark: SparkSession, data_dir: str, output: str | None = No
     """Say whether each file can be flagged, and quarantine those that cannot with the reason."""
     checked = checkpointed(check_files(read_table(spark, data_dir, "trade_files")).drop("records"))
     write_table(unusable_files(checked), f"{output or new_folder(spark, 'file-check')}/quarantine")
-    return checked.selectExpr("file_id", "market", "verdict", "column_count", "record_count", "short_records", "long_records", "missing_columns")
+    return checked.selectExpr(
+        "file_id",
+        "market",
+        "verdict",
+        "column_count",
+        "record_count",
+        "short_records",
+        "long_records",
+        "missing_columns",
+    )
 
 
 def fi_header_map(spark: SparkSession, data_dir: str) -> DataFrame:

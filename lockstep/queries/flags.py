@@ -50,7 +50,9 @@ def flag_both_markets(spark: SparkSession, data_dir: str, output: str | None = N
     """Export both trade tables as CSV folders, flag those in place, and report the counts."""
     output = output or new_folder(spark, "flagging")
     routes = {market: Route(f"{output}/{market}", in_place=True) for market in ("us", "fi")}
-    exported = {market: write_trades_csv(_trades(spark, data_dir, market), route.source) for market, route in routes.items()}
+    exported = {
+        market: write_trades_csv(_trades(spark, data_dir, market), route.source) for market, route in routes.items()
+    }
     counts = ", ".join(
         f"('{market}', {exported[market]['rows_written']}L, {summary.rows_written}L, {summary.coordinated_rows}L)"
         for market, summary in flag_markets(spark, routes).items()
@@ -60,19 +62,27 @@ def flag_both_markets(spark: SparkSession, data_dir: str, output: str | None = N
 
 def us_typed_trades(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the US trade text into a typed table, partitioned by filing month."""
-    typed = typed_us(spark, data_dir).selectExpr("row_id", "party", "issuer", "trade_day", "filing_day", "price", "shares", "amount", "side")
-    return write_table(typed, f"{output or new_folder(spark, 'us-typed')}/trades", filing_month=period_label("filing_day"))
+    typed = typed_us(spark, data_dir).selectExpr(
+        "row_id", "party", "issuer", "trade_day", "filing_day", "price", "shares", "amount", "side"
+    )
+    return write_table(
+        typed, f"{output or new_folder(spark, 'us-typed')}/trades", filing_month=period_label("filing_day")
+    )
 
 
 def fi_typed_trades(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the bilingual register text into a typed table, partitioned by publication month."""
-    typed = typed_fi(spark, data_dir).selectExpr("row_id", "party", "issuer", "currency", "isin", "pub_day", "tx_day", "price", "volume", "is_buy", "is_sell")
+    typed = typed_fi(spark, data_dir).selectExpr(
+        "row_id", "party", "issuer", "currency", "isin", "pub_day", "tx_day", "price", "volume", "is_buy", "is_sell"
+    )
     return write_table(typed, f"{output or new_folder(spark, 'fi-typed')}/trades", pub_month=period_label("pub_day"))
 
 
 def fi_dedupe_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the register's buys to one row per trade, and show how many copies each had."""
-    return count_revisions(typed_fi(spark, data_dir)).selectExpr("row_id", "issuer", "party", "pub_day", "price", "volume", "status", "status_rank", "copies")
+    return count_revisions(typed_fi(spark, data_dir)).selectExpr(
+        "row_id", "issuer", "party", "pub_day", "price", "volume", "status", "status_rank", "copies"
+    )
 
 
 def us_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:

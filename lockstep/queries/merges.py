@@ -34,7 +34,9 @@ def us_flags_incremental(spark: SparkSession, data_dir: str, output: str | None
     store = TableStore(spark, output or new_folder(spark, "us-flagged"))
     for batch in _earlier_and_latest(read_table(spark, data_dir, "us_trades"), "loaded_at"):
         merge_and_flag_us(store, batch)
-    return last_flag_changes(store).selectExpr("row_id", "issuer", f"{iso_day('filing_date')} AS filing_day", *FLAG_COLUMNS, "was_coordinated", "outcome")
+    return last_flag_changes(store).selectExpr(
+        "row_id", "issuer", f"{iso_day('filing_date')} AS filing_day", *FLAG_COLUMNS, "was_coordinated", "outcome"
+    )
 
 
 def _earlier_and_latest(rows: DataFrame, landed_at: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.analytics import quality
 from lockstep.analytics.register import revision_changes
-from lockstep.functions.sql import exprs
+from lockstep.functions.sql import aliased
 from lockstep.operators.filing_index import audit_index_lines
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.queries.inputs import landed_documents, raw_filings, typed_fi, typed_us
@@ -16,7 +16,9 @@ def index_line_audit(spark: SparkSession, data_dir: str, output: str | None = No
     """Count the Form 4 index lines that the ingest takes and loses, and quarantine the lost ones."""
     audited = audit_index_lines(read_table(spark, data_dir, "index_lines"))
     write_table(audited.where("verdict != 'accepted'"), f"{output or new_folder(spark, 'index-audit')}/quarantine")
-    return audited.groupBy("index_date", "verdict").agg(*exprs("count(*) AS line_count", "count(DISTINCT line) AS distinct_lines"))
+    return audited.groupBy("index_date", "verdict").agg(
+        *aliased(line_count="count(*)", distinct_lines="count(DISTINCT line)")
+    )
 
 
 def filings_to_refetch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lockstep.functions.dates import period_label, register_day
-from lockstep.functions.sql import exprs
+from lockstep.functions.sql import aliased
 from lockstep.functions.text import extract
 from lockstep.operators import filing_documents as documents
 from lockstep.operators.filing_index import index_entries
@@ -100,12 +100,13 @@ def stream_hourly_health(responses: DataFrame, path: str, every: str | None = No
 
     The state is one row per hour, small enough to need no watermark, so no response is too late.
     """
-    counts = responses.groupBy(*exprs("timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start")).agg(
-        *exprs(
-            "count(*) AS response_count",
-            f"count_if({documents.IS_USABLE_XML}) AS usable_xml",
-            "count_if(status = 404) AS not_found",
-            f"count_if({documents.IS_TRANSIENT_ERROR}) AS transient_errors",
+    hour = "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600)"
+    counts = responses.groupBy(*aliased(hour_start=hour)).agg(
+        *aliased(
+            response_count="count(*)",
+            usable_xml=f"count_if({documents.IS_USABLE_XML})",
+            not_found="count_if(status = 404)",
+            transient_errors=f"count_if({documents.IS_TRANSIENT_ERROR})",
         )
     )
     hours = counts.selectExpr("*", "response_count - usable_xml - not_found - transient_errors AS others")

@@ -288,7 +288,8 @@ class Filings:
 
     def filing_documents(self):
         links = grouped(self.index_page_links(), lambda link: link["index_url"])
-        for (folder, page), listings in Counter((row["accession_url"], row["index_url"]) for row in self.entries).items():
+        listed = Counter((row["accession_url"], row["index_url"]) for row in self.entries)
+        for (folder, page), listings in listed.items():
             options = [(f"{folder}/{name}.xml", name) for name in ("form4", "primary_doc")]
             options += [(link["xml_url"], "index_page") for link in links[page] if link["xml_url"] in self.parsed]
             for url, found_by in [option for option in options if option[0] in self.usable][:1]:
@@ -485,7 +486,7 @@ class Files:
         header, *records = [record for record in reader if record] or [[]]
         is_us = file["market"] == "us"
         names = header if is_us else [canonical(cell) for cell in header]
-        needed = ["buyer", "filing_date", "issuer", "price", "trade_date"] if is_us else ["issuer", "nature", "pub_date"]
+        needed = ("buyer filing_date issuer price trade_date" if is_us else "issuer nature pub_date").split()
         report = {
             **{"column_count": len(header), "record_count": len(records)},
             "short_records": sum(len(record) < len(header) for record in records),

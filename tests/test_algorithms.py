@@ -37,7 +37,8 @@ def assert_page_rank(found, links):
     for first, second, weight in links:
         weights[place[first], place[second]] += weight
     weights += weights.T
-    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(0), np.full(len(place), 0.15 / len(place)))
+    system = np.eye(len(place)) - 0.85 * weights / weights.sum(0)
+    exact = np.linalg.solve(system, np.full(len(place), 0.15 / len(place)))
     assert [row["score"] for row in found] == pytest.approx(exact, rel=0.001)
     assert sum(row["score"] for row in found) == pytest.approx(1, abs=1e-9)
     assert [row["strength"] for row in found] == weights.sum(0).tolist()
@@ -46,10 +47,13 @@ def assert_page_rank(found, links):
 
 def test_medians_and_distinct_counts_are_exact(spark, group_size):
     dice = Random(1)
-    groups = {size: [dice.choice([dice.uniform(-5, 5), 1.5, 1.5]) for _ in range(size)] for size in [*range(12), 900, 901]}
+    sizes = [*range(12), 900, 901]
+    groups = {size: [dice.choice([dice.uniform(-5, 5), 1.5, 1.5]) for _ in range(size)] for size in sizes}
     rows = table(spark, "key value", [(key, value) for key, group in groups.items() for value in [*group, None]])
     found = aggregate_with_median(rows, ["key"], "value", "count(*) AS size", different="value")
-    expected = [(key, statistics.median(group or [None]), len(group) + 1, len(set(group))) for key, group in groups.items()]
+    expected = [
+        (key, statistics.median(group or [None]), len(group) + 1, len(set(group))) for key, group in groups.items()
+    ]
     assert values(found, "key", "median_value", "size", "different") == expected
 
 
@@ -73,7 +77,9 @@ def test_price_bands_end_exactly_where_the_subtraction_says(spark, group_size):
         if len(set(parties)) > 1:
             expected.append((issuer, min(prices), max(prices), len(set(parties)), len(prices)))
 
-    rows = frame(spark, "us_trades", [us_trade(party, "P", repr(price), issuer=issuer) for issuer, party, price in trades])
+    rows = frame(
+        spark, "us_trades", [us_trade(party, "P", repr(price), issuer=issuer) for issuer, party, price in trades]
+    )
     found = tight_subgroups(typed_us_trades(rows))
     assert values(found, "issuer", "low_price", "high_price", "parties", "trades") == sorted(expected)
 
@@ -115,7 +121,8 @@ def test_influence_query_solves_the_network_of_pairs(spark, larger_tables):
 def test_rings_do_not_pair_up_a_huge_group(spark):
     crowd = [f"party {number}" for number in range(100_000)]
     rings = party_rings(members_of(spark, [crowd, crowd[:2], [*crowd[1:3], "outsider"]]))
-    assert values(rings, "party", "ring", "links") == [(crowd[no], crowd[0], links) for no, links in enumerate([1, 2, 1])]
+    assert values(rings, "party", "links") == [("party 0", 1), ("party 1", 2), ("party 2", 1)]
+    assert set(values(rings, "ring")) == {"party 0"}
 
 
 def test_a_group_larger_than_a_tile_gives_each_pair_once(spark):

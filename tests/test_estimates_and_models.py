@@ -42,7 +42,9 @@ def test_large_activity_estimates_are_close_and_ignore_repeats(spark):
     def estimate(rows):
         return values(combine_activity(monthly_activity(rows, rows.limit(0))), "parties")[0]
 
-    rows = spark.range(200_000).selectExpr("string(id) AS party", "'x' AS issuer", "DATE'2025-01-01' + int(id % 90) AS day")
+    rows = spark.range(200_000).selectExpr(
+        "string(id) AS party", "'x' AS issuer", "DATE'2025-01-01' + int(id % 90) AS day"
+    )
     rows = rows.selectExpr("*", "day AS filing_day", "day AS pub_day")
     assert estimate(rows) == pytest.approx(200_000, rel=0.03)
     assert estimate(rows) == estimate(rows.union(rows).repartition(3))
@@ -56,11 +58,13 @@ def test_span_quantiles_are_within_one_percent_of_their_rank(spark, larger_table
         spans = np.array([row["span_pct"] for row in groups if min(row["parties"], row["priced_trades"]) >= 2])
         for row in rows:
             assert row["group_count"] == len(spans) and row["span_pct"] in spans
-            assert (spans < row["span_pct"]).mean() - 0.01 <= row["percent"] / 100 <= (spans <= row["span_pct"]).mean() + 0.01
+            below, up_to = (spans < row["span_pct"]).mean(), (spans <= row["span_pct"]).mean()
+            assert below - 0.01 <= row["percent"] / 100 <= up_to + 0.01
 
 
 def test_owner_types_beat_the_name_rule_on_unseen_names(spark, larger_tables, tmp_path):
-    scored = {row["owner_name"]: row for row in records_of(QUERIES["owner_type_model"](spark, larger_tables, str(tmp_path)))}
+    rows = records_of(QUERIES["owner_type_model"](spark, larger_tables, str(tmp_path)))
+    scored = {row["owner_name"]: row for row in rows}
     labels = [label for label in landed(larger_tables, "owner_labels") if label["owner_type"]]
     trained = {label["owner_name"].strip() for label in labels if label["reviewed_on"] < date(2025, 3, 1)}
     assert {name for name, row in scored.items() if row["in_training"]} == trained
@@ -73,7 +77,8 @@ def test_owner_types_beat_the_name_rule_on_unseen_names(spark, larger_tables, tm
 
     names = spark.sql("VALUES ('Zorvane Master Fund LLC'), ('Velmorek Iskily'), (',') AS names(owner_name)")
     rescored = score_owner_types(LogisticRegressionModel.load(str(tmp_path / "model")), names)
-    assert values(rescored.where("predicted_type = 'entity' AND owner_name != ','"), "owner_name") == ["Zorvane Master Fund LLC"]
+    types = dict(values(rescored, "owner_name", "predicted_type"))
+    assert (types["Zorvane Master Fund LLC"], types["Velmorek Iskily"]) == ("entity", "person")
 
 
 def test_forecast_ranks_well_and_never_sees_the_month_it_predicts(spark, larger_tables, tmp_path):
@@ -87,10 +92,16 @@ def test_forecast_ranks_well_and_never_sees_the_month_it_predicts(spark, larger_
     passing = [group for group in run_sql(larger_tables, SQL["us_group_stats"]) if "pass" in group["verdict"]]
     before = Counter(group["issuer"] for group in passing if group["filing_day"] < month)
     within = {group["issuer"] for group in passing if group["filing_day"] >= month}
-    assert all((row["prior_groups"], row["happened"]) == (before[row["issuer"]], row["issuer"] in within) for row in rows)
+    assert all(
+        (row["prior_groups"], row["happened"]) == (before[row["issuer"]], row["issuer"] in within) for row in rows
+    )
 
     trades = landed(larger_tables, "us_trades")
-    land(tmp_path, "us_trades", [row | {"price": "1"} if str(row["filing_date"]) >= str(month) else row for row in trades])
+    land(
+        tmp_path,
+        "us_trades",
+        [row | {"price": "1"} if str(row["filing_date"]) >= str(month) else row for row in trades],
+    )
     changed = QUERIES["us_coordination_forecast"](spark, str(tmp_path))
     assert dict(values(changed, "issuer", "probability")) == {row["issuer"]: row["probability"] for row in rows}
 

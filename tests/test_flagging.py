@@ -59,7 +59,8 @@ def flagged_ids(rows, flag="coordinated"):
 
 
 def test_us_cases(us_cases, group_size):
-    assert set(values(flag_us(us_cases), "issuer", *MEASURES)) == {(case, *flags) for case, (_, flags) in US_CASES.items()}
+    expected = {(case, *flags) for case, (_, flags) in US_CASES.items()}
+    assert set(values(flag_us(us_cases), "issuer", *MEASURES)) == expected
 
 
 def test_us_null_keys_are_never_flagged(spark):
@@ -76,7 +77,8 @@ def test_us_thresholds_and_basis_are_options(spark):
 
 
 def test_without_codes_every_us_trade_is_a_buy(us_cases):
-    assert values(flag_us(us_cases.drop("transaction_code")).where("issuer = 'sells only'"), "coordinated") == [True] * 2
+    flagged = flag_us(us_cases.drop("transaction_code"))
+    assert values(flagged.where("issuer = 'sells only'"), "coordinated") == [True] * 2
 
 
 def test_unknown_columns_pass_through_and_stale_flags_are_replaced(us_cases):

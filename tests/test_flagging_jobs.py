@@ -31,7 +31,8 @@ def contents(spark, path):
 
 def test_us_files_keep_their_layout_and_text(spark, tmp_path):
     header = f"coordinated,{US_HEADER},note,coordinated"
-    files = [f'{header}\r\nx,b,NA,,2025-08-12,1.50,"p\nq",y\r\nx,a,NA,,2025-08-12,1.5\r\n', US_HEADER, None, "buyer\na,b"]
+    records = 'x,b,NA,,2025-08-12,1.50,"p\nq",y\r\nx,a,NA,,2025-08-12,1.5\r\n'
+    files = [f"{header}\r\n{records}", US_HEADER, None, "buyer\na,b"]
     land(tmp_path, "trade_files", [*(make.trade_file("us", file) for file in files), make.trade_file("fi", FI_CSV)])
     path = str(tmp_path / "trade_files.parquet")
     flagged = (

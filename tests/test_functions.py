@@ -85,7 +85,7 @@ CASES = {
             "2 lots, Weighted\xa0average purchase price of $7.25": priced("weighted", 7.25),
             "$1234.56": priced("first_number", 123),
             "Rule 10b5-1": priced("first_number", 10),
-            "from" + " " * 50_000 + "a gift": None,
+            "from" + " " * 50_000 + "a gift": priced(None, None),
         },
     ),
     "canonical_header": (canonical_header("x"), HEADERS),

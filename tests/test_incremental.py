@@ -26,7 +26,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_three_batches_with_a_stop_before_and_after_a_commit(spark, odd_tables, tmp_path, stopped_at, monkeypatch, name):
+def test_three_batches_stopped_before_and_after_a_commit(spark, odd_tables, tmp_path, stopped_at, monkeypatch, name):
     tables = {table: landed(odd_tables, table) for table in STREAMS[name]}
     for records in tables.values():
         Random(4).shuffle(records)

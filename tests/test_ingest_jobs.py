@@ -139,7 +139,8 @@ def test_a_failed_us_ingest_does_not_start_the_swedish_one(lines, responses, pag
 def test_index_archive_is_partitioned_and_damage_quarantined(spark, tmp_path):
     packed = gzip.compress(("\n" + make.index_line(1)["line"]).encode())
     files = [{"file_name": "form.20250812.idx", "content": content} for content in (packed, packed[:-4])]
-    assert values(load_index_archive(frame(spark, "index_files", files), str(tmp_path)), "file_id", "line_no") == [(1, 2)]
+    filings = load_index_archive(frame(spark, "index_files", files), str(tmp_path))
+    assert values(filings, "file_id", "line_no") == [(1, 2)]
     assert (tmp_path / "filings" / "index_date=2025-08-12").is_dir()
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "file_id", "content") == [(2, packed[:-4])]
 
@@ -191,7 +192,8 @@ def test_amendments_replace_only_the_lines_they_restate(spark):
     lines = [make.index_line(5, DAYS[0]), make.index_line(5, DAYS[1], cik=1000002), make.index_line(6, DAYS[0])]
     lines += [make.index_line(1, DAYS[0], "4/A"), make.index_line(2, DAYS[1], "4/A"), make.index_line(3, form="4/A")]
     lines += [make.index_line(7)]
-    current = apply_amendments(ParsedFilings.of(frame(spark, "index_lines", lines), frame(spark, "responses", responses)))
+    filings = ParsedFilings.of(frame(spark, "index_lines", lines), frame(spark, "responses", responses))
+    current = apply_amendments(filings)
     assert values(current, "right(accession, 1)", "price", "shares", "right(replaces, 1)") == [
         ("1", 12, 333, "5"),
         ("1", 13, 400, None),

@@ -45,7 +45,8 @@ def test_only_groups_over_the_limit_take_the_oversized_route(skewed, settings):
         return lambda rows: rows.selectExpr("key = 0 AS is_hot", f"'{name}' AS route")
 
     with settings({MAX_GROUP_ROWS: "1000", "spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        routed = by_group_size(skewed, ["key"], route("ordinary"), route("oversized")).groupBy("is_hot", "route").count()
+        routed = by_group_size(skewed, ["key"], route("ordinary"), route("oversized"))
+        routed = routed.groupBy("is_hot", "route").count()
         assert values(routed, "is_hot", "route", "count") == [(False, "ordinary", 60_000), (True, "oversized", 30_000)]
 
 
@@ -57,7 +58,8 @@ def test_keys_of_different_types_are_refused(skewed):
 def test_us_flagger_stays_in_the_jvm_and_windows_nothing(spark, sample_tables, plan_of):
     plan = plan_of(flag_us(read_table(spark, sample_tables, "us_trades")))
     assert not re.search("Python|Window|Cartesian|NestedLoop|SinglePartition", plan)
-    assert "ReadSchema: struct<buyer:string,issuer:string,filing_date:string,price:string,transaction_code:string>" in plan
+    tested_columns = "buyer:string,issuer:string,filing_date:string,price:string,transaction_code:string"
+    assert f"ReadSchema: struct<{tested_columns}>" in plan
 
 
 def test_register_copies_are_dropped_before_the_shuffle(spark, sample_tables, plan_of):

@@ -21,6 +21,9 @@ SIZE_DEPENDENT = [
     "us_rolling_clusters",
     "us_flag_history",
     "us_price_outliers",
+    "us_repeated_trades",
+    "us_top_issuers",
+    "markets_alert_feed",
     "note_price_audit",
 ]
 
