@@ -11,6 +11,7 @@ from lockstep.functions.sql import literal
 from lockstep.functions.text import IGNORE_CASE, squeeze, substitute
 
 _TABLE, _ROW, _CELL = "\x1d", "\x1e", "\x1f"
+_SEPARATOR = f"[{_TABLE}{_ROW}{_CELL}]"
 _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _OTHER_MARKUP = "|".join(
     [
@@ -24,7 +25,8 @@ _OTHER_MARKUP = "|".join(
 
 def mark_tables(html: str) -> str:
     """A page's text with a separator where each table, row and cell starts."""
-    text = f"replace(replace(replace({html}, '{_TABLE}'), '{_ROW}'), '{_CELL}')"
+    # Most cell boundaries are written in just this way, and a plain replacement is much the cheapest.
+    text = f"replace({substitute(html, _SEPARATOR, '')}, '</td><td>', '{_CELL}')"
     text = substitute(text, f"(?is)<(?:{_OTHER_MARKUP})", "")
     for tag, separator in (("t[dh]", _CELL), ("tr", _ROW), ("/?table", _TABLE)):
         text = substitute(text, rf"(?i)<{tag}\b{_TAG_END}", separator)
@@ -36,7 +38,7 @@ def table_rows(marked: str, header_start: str) -> str:
 
     The header row comes first. A page without such a table gives an empty array.
     """
-    text = substitute(squeeze(f"coalesce({marked}, '')"), f" ?([{_TABLE}{_ROW}{_CELL}]) ?", "$1")
+    text = substitute(squeeze(f"coalesce({marked}, '')"), f" (?:(?={_SEPARATOR})|(?<={_SEPARATOR} ))", "")
     in_row = f"[^{_TABLE}{_ROW}]"
     header = f"{in_row}*?{_CELL}{re.escape(header_start)}"
     pattern = f"{IGNORE_CASE}{_TABLE}{in_row}*+{_ROW}({header}[^{_TABLE}]*+)"

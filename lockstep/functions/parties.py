@@ -43,7 +43,9 @@ def fi_party(buyer: str, associated: str) -> str:
 
 def us_side(code: str) -> str:
     """'buy', 'sell' or null for a transaction code in any case or padding."""
-    return f"{map_literal(US_SIDES)}[{fold(code)}]"
+    sides = map_literal(US_SIDES)
+    # Most codes are clean, and are found without being trimmed.
+    return f"coalesce({sides}[{code}], {sides}[{fold(code)}])"
 
 
 def fi_is_side(nature: str, side: str) -> str:

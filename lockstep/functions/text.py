@@ -32,7 +32,7 @@ def fold(text: str) -> str:
 
 def squeeze(text: str) -> str:
     """The stripped text with each run of white space made one space."""
-    return rf"trim(regexp_replace({text}, r'(?U)\s\s++|[^\S ]', ' '))"
+    return rf"trim(regexp_replace({text}, r'(?U)\s(?:\s++|(?<! ))', ' '))"
 
 
 def is_blank(text: str) -> str:

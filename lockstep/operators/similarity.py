@@ -6,7 +6,7 @@ from lockstep.functions.sql import aliased, literal, named
 from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import lookup, tiled_pairs
 from lockstep.options import require
-from lockstep.sources.workspace import checkpointed
+from lockstep.sources.workspace import checkpointed, staged
 
 # Above this many trigrams a name would have too many pairs of them, and is indexed by single ones.
 _LONG_NAME = 100
@@ -24,21 +24,18 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     of rare trigrams in common. This misses no match, and common words such as 'FUND' pair up nobody.
     """
     require(0 < threshold <= 1, "threshold must be above 0 and at most 1")
-    trigrams = names.selectExpr("name", f"explode({_trigrams('name')}) AS trigram")
-    ordered = (
-        lookup(trigrams, trigrams.groupBy("trigram").count(), ["trigram"])
-        .groupBy("name")
-        .agg(*aliased(rarest="sort_array(collect_list(struct(count, trigram))).trigram", size="int(count(*))"))
-    )
-    signed = checkpointed(_signatures(ordered, threshold))
+    signed = checkpointed(_signatures(_rarest_first(names), threshold))
     shared = signed.groupBy("signature").agg(*aliased(members="count(*)")).where("members > 1")
+    # Each bit in which two masks differ is a trigram that only one of the names has.
+    sizes, unshared = "(first.size + second.size)", "bit_count(first.mask ^ second.mask)"
+    at_most = f"least(first.size / second.size, ({sizes} - {unshared}) / ({sizes} + {unshared}))"
     candidates = (
-        tiled_pairs(lookup(signed, shared, ["signature"]), ["signature"], first_where="as_shorter")
-        .where(f"first < second AND first.size / second.size >= {literal(threshold)}")
+        tiled_pairs(checkpointed(lookup(signed, shared, ["signature"])), ["signature"], first_where="as_shorter")
+        .where(f"first < second AND {at_most} >= {literal(threshold)}")
         .selectExpr(
             "least(first.name, second.name) AS name_a",
             "greatest(first.name, second.name) AS name_b",
-            "first.size + second.size AS sizes",
+            f"{sizes} AS sizes",
         )
         .distinct()
     )
@@ -48,6 +45,20 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     return scored.where(f"similarity >= {literal(threshold)}")
 
 
+def _rarest_first(names: DataFrame) -> DataFrame:
+    """Each name's trigrams from rare to common, their number, and a 64-bit mask of their hashes."""
+    trigrams = names.selectExpr("name", f"explode({_trigrams('name')}) AS trigram")
+    # Spark underrates exploded rows. With the counts' true size it does not broadcast the wrong side.
+    counted = lookup(trigrams, staged(trigrams.groupBy("trigram").count()), ["trigram"])
+    return counted.groupBy("name").agg(
+        *aliased(
+            rarest="sort_array(collect_list(struct(count, trigram))).trigram",
+            size="int(count(*))",
+            mask="bit_or(shiftleft(1L, pmod(hash(trigram), 64)))",
+        )
+    )
+
+
 def _signatures(ordered: DataFrame, threshold: float) -> DataFrame:
     """Hashes of the rare trigrams of each name; ``as_shorter`` marks those it needs as a pair's shorter name."""
 
@@ -68,7 +79,7 @@ def _signatures(ordered: DataFrame, threshold: float) -> DataFrame:
         .where(wanted)
         .selectExpr(
             "xxhash64(rarest[i], rarest[j]) AS signature",
-            "struct(size, name) AS member",
+            "struct(size, name, mask) AS member",
             "greatest(i, j - 1) <= shorter_slack AS as_shorter",
         )
     )

@@ -10,6 +10,7 @@ from lockstep.operators.skew import lookup
 from lockstep.operators.typed_trades import parse_locale_numbers, typed_us_trades
 from lockstep.options import FlagOptions, require
 from lockstep.sources.store import TableStore, partitions_of
+from lockstep.sources.workspace import checkpointed
 from lockstep.streaming.sink import maintain
 
 _SECONDS_PER_DAY = 86_400
@@ -70,7 +71,7 @@ def stream_final_us_alerts(
             store.notes["clock"] = clock
         is_closed = f"{closes_at} <= {store.notes.get('clock', 'NULL')}"
         on_time = rows.where("reason IS NULL AND side = 'buy'").selectExpr(*keys, "party", "price")
-        buys = store.read("open", like=on_time).unionByName(on_time)
+        buys = checkpointed(store.read("open", like=on_time).unionByName(on_time))
         alerts = coordinated_groups(buys.where(is_closed), keys, "us", options)
         store.append("alerts", alerts.selectExpr(*keys, "parties", "trades", "span_abs", "median_price"))
         store.replace("open", buys.where(f"NOT {is_closed}"))
