@@ -15,6 +15,7 @@ from lockstep.functions.sql import aliased, exprs, named
 from lockstep.operators.coordination import tolerance
 from lockstep.operators.skew import by_group_size, lookup, with_preceding
 from lockstep.options import FlagOptions
+from lockstep.sources.workspace import checkpointed
 
 # The double next to which "q - price <= reach" turns false: price plus reach, corrected by what that
 # sum loses in rounding and by the half unit that the subtraction rounds away.
@@ -25,13 +26,13 @@ _BAND_EDGE = """(price + reach) + (
 
 def tight_subgroups(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """For each group whose span is too wide, its band with the most parties, if they are enough."""
-    wide = us_buy_groups(typed, options).where("verdict = 'wide_span'")
+    wide = checkpointed(us_buy_groups(typed, options).where("verdict = 'wide_span'").selectExpr(*US_GROUP))
     priced = us_buys(typed).where("price IS NOT NULL").selectExpr(*US_GROUP, "party", "price")
 
     def best_bands(buys: DataFrame, sliced: bool) -> DataFrame:
-        buys = lookup(buys, wide, US_GROUP, "semi")
-        # Whole groups share one shuffle for all steps.
-        ladder = _price_ladder(buys if sliced else buys.repartition(*US_GROUP), options, sliced)
+        counted = lookup(buys, wide, US_GROUP, "semi").groupBy(*US_GROUP, "party", "price").count()
+        # Whole groups share one shuffle for all further steps.
+        ladder = _price_ladder(counted if sliced else counted.repartition(*US_GROUP), options, sliced)
         best = "max(struct(parties, -low_price AS lowest, low_price, high_price, trades)) AS best"
         return _bands(ladder, options, sliced).groupBy(*US_GROUP).agg(*exprs(best, "sum(at_low_price) AS priced"))
 
@@ -46,10 +47,9 @@ def tight_subgroups(typed: DataFrame, options: FlagOptions = FlagOptions()) -> D
     )
 
 
-def _price_ladder(buys: DataFrame, options: FlagOptions, sliced: bool) -> DataFrame:
+def _price_ladder(counted: DataFrame, options: FlagOptions, sliced: bool) -> DataFrame:
     """Each distinct price of a group, with its trades and the chains that begin and end at it."""
-    own_prices = buys.groupBy(*US_GROUP, "party", "price").count()
-    own_prices = with_preceding(own_prices, [*US_GROUP, "party"], ["price"], {"price": "max"}, sliced=sliced)
+    own_prices = with_preceding(counted, [*US_GROUP, "party"], ["price"], {"price": "max"}, sliced=sliced)
     continues = f"(price - price_before <= {tolerance('price_before', options)})"
     # Every price ends its chain, unless the party's next price takes that back.
     marks = f"""stack(2,

@@ -6,6 +6,7 @@ from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ from lockstep.sources.tables import read_table, write_table
 
 log = logging.getLogger("lockstep")
 
+Options = TypeVar("Options")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 2 for unusable options or input; other failures raise."""
@@ -74,12 +77,13 @@ def _flag_files(spark: SparkSession, args: Namespace) -> None:
 def _daily_us(spark: SparkSession, args: Namespace) -> None:
     """Ingest and flag US filings in one run, which can be started again with the same output folder."""
     options = (_options(FilingOptions, args), _options(FlagOptions, args))
-    filings_to_flags(*_filings(spark, args), args.output, args.days, args.as_of, *options)
+    filings_to_flags(*_filings(spark, args), args.output, args.days, args.as_of, *options, args.direction)
 
 
 def _daily_fi(spark: SparkSession, args: Namespace) -> None:
     """Ingest and flag register pages in one run, which can be started again with the same output folder."""
-    pages_to_flags(_pages(spark, args), args.output, _options(RegisterOptions, args), _options(FlagOptions, args))
+    options = (_options(RegisterOptions, args), _options(FlagOptions, args))
+    pages_to_flags(_pages(spark, args), args.output, *options, args.direction)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -94,13 +98,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-def _options[Options](kind: type[Options], args: Namespace) -> Options:
+def _options(kind: type[Options], args: Namespace) -> Options:
     """Fill a settings class from the arguments of the same names; those not given keep its defaults."""
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind) if field.name in args})
 
 
 def _filings(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     responses = read_table(spark, args.data, "responses")
+    if args.fetched_since:
+        responses = responses.where(f"fetched_at >= TIMESTAMP'{args.fetched_since} 00:00:00Z'")
     if args.index_files:
         return read_filing_index(spark, *args.index_files), responses
     return read_table(spark, args.data, "index_lines"), responses
@@ -126,7 +132,12 @@ def _as_of_argument(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, help="look back from this day, not the latest landed")
 
 
+def _direction_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("--direction", choices=DIRECTIONS, help="keep every row and flag each side in its own columns")
+
+
 def _filing_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--fetched-since", type=date.fromisoformat, help="do not scan responses before this UTC day")
     parser.add_argument("--index-files", nargs="+", help="read these raw index files, not the table index_lines")
     add = parser.add_argument_group("US filters", argument_default=SUPPRESS).add_argument
     add("--codes", help=f"transaction codes to keep (default {FilingOptions.codes})")
@@ -187,12 +198,11 @@ def _parser() -> ArgumentParser:
     add("--us-days", type=int, default=3, help="latest index days to take (default %(default)s)")
     add("--fi-days", type=int, default=3, dest="days", help="latest publication days to take (default %(default)s)")
 
-    add = command("flag", _flag, _flag_arguments)
+    add = command("flag", _flag, _flag_arguments, _direction_argument)
     for market in ("us", "fi"):
         add(f"--{market}-input", help="CSV file or folder to flag")
         add(f"--{market}-output", help="CSV folder to write")
     add("--in-place", action="store_true", help="replace the inputs")
-    add("--direction", choices=DIRECTIONS, help="keep every row and flag each side in its own columns")
 
     add = command("flag-files", _flag_files, _flag_arguments)
     add("--market", choices=("us", "fi"), required=True)
@@ -200,8 +210,8 @@ def _parser() -> ArgumentParser:
     add("--output", help="table to write")
     add("--in-place", action="store_true", help="replace the input")
 
-    command("daily-us", _daily_us, *latest_us, _flag_arguments)
-    command("daily-fi", _daily_fi, *latest_fi, _flag_arguments)
+    command("daily-us", _daily_us, *latest_us, _flag_arguments, _direction_argument)
+    command("daily-fi", _daily_fi, *latest_fi, _flag_arguments, _direction_argument)
 
     add = command("query", _query, _data_argument)
     add("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")

@@ -8,8 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased
+from lockstep.operators.frames import in_fixed_order
 from lockstep.sources.folders import publish
-from lockstep.sources.workspace import checkpointed
 
 _HASHED_FEATURES = 1 << 15
 # Sums over partitions differ in their last bits from run to run; rounding keeps that out of the results.
@@ -37,7 +37,7 @@ def fit_logistic(
     to the executors once that session has observed a write.
     """
     learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=iterations, standardization=standardize)
-    model = learner.fit(checkpointed(examples.selectExpr("features", "label", "weight")))
+    model = learner.fit(in_fixed_order(examples.selectExpr("features", "label", "weight")))
     publish(examples.sparkSession, path, model.save)
     return LogisticRegressionModel.load(path)
 

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, exprs, literal
+from lockstep.operators.frames import in_fixed_order
 from lockstep.sources.workspace import checkpointed
 
 FEATURES = {
@@ -22,14 +23,14 @@ _STARTS = 5
 def segment_parties(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Give each row of `party_profiles` its four features and a segment from 0 to `segments` - 1."""
     parties = checkpointed(profiles.selectExpr("party", *(f"{value} AS {name}" for name, value in FEATURES.items())))
-    # Parties with equal features are one weighted point. Sorting makes the seeded start repeatable.
-    points = checkpointed(parties.groupBy(*FEATURES).count().sortWithinPartitions(*FEATURES))
+    # Parties with equal features are one weighted point.
+    points = in_fixed_order(parties.groupBy(*FEATURES).count())
     few = sorted(row[0] for row in points.selectExpr(_POINT).take(segments + 1))
     if len(few) <= segments:
         listed = ", ".join(f"array({', '.join(map(literal, point))})" for point in few) or _POINT
         return parties.selectExpr("*", f"int(array_position(array({listed}), {_POINT})) - 1 AS segment")
 
-    spreads = (f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in FEATURES)
+    spreads = (f"if(min({name}) < max({name}), round(stddev_pop({name}), 9), 0)" for name in FEATURES)
     count, *deviations = parties.selectExpr("count(*)", *spreads).first()
     scaled = [f"{name} / {literal(deviation)}" for name, deviation in zip(FEATURES, deviations) if deviation]
     vector = array_to_vector(*exprs(f"array({', '.join(scaled)})"))

@@ -43,11 +43,11 @@ def flag_us(trades: DataFrame, options: FlagOptions = FlagOptions(), scope: Sequ
 
 
 def flag_us_directional(
-    trades: DataFrame, direction: str = "both", options: FlagOptions = FlagOptions()
+    trades: DataFrame, direction: str = "both", options: FlagOptions = FlagOptions(), scope: Sequence[str] = ()
 ) -> DataFrame:
     """Flag US buying and selling independently; a trade gets only the flags of its own side."""
     rows = _with_us_day_and_side(trades, options)
-    keys = ["issuer", "_day", "_side"]
+    keys = [*scope, "issuer", "_day", "_side"]
     groups = _us_groups(rows.where(f"_side IN ({literals(_sides(direction))})"), keys, options)
     own = {side: f"if(_side = '{side}', _group, NULL)" for side in DIRECTIONS["both"]}
     flagged = _overlay_sides(attach_flags(rows, groups, keys), own, _US_BASES[options.by][1])
@@ -83,16 +83,17 @@ def flag_fi(
 
 
 def flag_fi_directional(
-    rows: DataFrame, direction: str = "both", options: FlagOptions = FlagOptions()
+    rows: DataFrame, direction: str = "both", options: FlagOptions = FlagOptions(), scope: Sequence[str] = ()
 ) -> DataFrame:
     """Flag Swedish buying and selling independently, keeping every row and its text.
 
     History rows and duplicates stay out of the test, but get the flags of their group.
     """
     rows, absent = conform_register_schema(rows, options.by)
-    keys = ["issuer", "_day", *_security_columns(absent)]
-    typed = typed_fi_trades(rows.selectExpr("_day", *FI_TRADE_COLUMNS))
-    trades = distinct_trades(typed, _sides(direction), ["_day", "party", *TRADE_COLUMNS], options.keep_history)
+    keys = [*scope, "issuer", "_day", *_security_columns(absent)]
+    typed = typed_fi_trades(rows.selectExpr(*scope, "_day", *FI_TRADE_COLUMNS))
+    trade = [*scope, "_day", "party", *TRADE_COLUMNS]
+    trades = distinct_trades(typed, _sides(direction), trade, options.keep_history)
     by_side = (f"max(if(side = '{side}', {_MEASURES}, NULL)) AS _{side}" for side in DIRECTIONS["both"])
     groups = coordinated_groups(trades, ["side", *keys], "fi", options).groupBy(*keys).agg(*exprs(*by_side))
     own = {f"_{side}": f"if({fi_is_side('nature', side)}, _{side}, NULL)" for side in DIRECTIONS["both"]}

@@ -5,6 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lockstep.sources.workspace import checkpointed
+
+_ROWS_PER_ORDERED_TASK = 100_000
+
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of the batches, columns aligned by name and null where a batch lacks one."""
@@ -18,3 +22,13 @@ def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     cannot pass a generator, so exploding a one-element array keeps a single evaluation per row.
     """
     return rows.withColumn(name, F.expr(f"explode_outer(array({expression}))"))
+
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Partition and order the rows by their values alone.
+
+    Seeded sampling and floating-point sums over them then do not depend on how the input was laid out.
+    """
+    rows = checkpointed(rows)
+    tasks = 1 + rows.count() // _ROWS_PER_ORDERED_TASK
+    return checkpointed(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.operators.flagging import flag_fi, flag_us
+from lockstep.operators.flagging import flag_fi, flag_fi_directional, flag_us, flag_us_directional
 from lockstep.options import FilingOptions, FlagOptions, RegisterOptions, require
 from lockstep.plans.fi_ingest import ingest_fi, read_register_csv
-from lockstep.plans.flagging import write_flagged
+from lockstep.plans.flagging import save_flagged
 from lockstep.plans.us_ingest import ingest_us
 from lockstep.schemas import US_TRADE_SCHEMA
 from lockstep.sources.csv_folders import read_trades_csv
@@ -45,30 +45,39 @@ def filings_to_flags(
     as_of: date | None = None,
     filings: FilingOptions = FilingOptions(),
     flags: FlagOptions = FlagOptions(),
+    direction: str | None = None,
 ) -> DataFrame:
     """Ingest US filings into ``<run_folder>/trades`` and flag them into ``<run_folder>/flagged``.
 
-    Each run has its own folder. Started again with that folder, it skips a finished ingest.
+    Each run has its own folder. Started again with that folder, it skips a finished ingest. With a
+    `direction`, each side is flagged in its own columns.
     """
     spark = lines.sparkSession
     trades = f"{run_folder}/trades"
     settings = (days, as_of, filings)
     _ingest_once(spark, run_folder, settings, lambda: ingest_us(lines, responses, trades, *settings))
-    flagged = flag_us(read_trades_csv(spark, trades, US_TRADE_SCHEMA), flags)
-    write_flagged(flagged, f"{run_folder}/flagged")
-    return flagged
+    rows = read_trades_csv(spark, trades, US_TRADE_SCHEMA)
+    flagged = flag_us_directional(rows, direction, flags) if direction else flag_us(rows, flags)
+    return save_flagged(flagged, f"{run_folder}/flagged")
 
 
 def pages_to_flags(
-    pages: DataFrame, run_folder: str, register: RegisterOptions = RegisterOptions(), flags: FlagOptions = FlagOptions()
+    pages: DataFrame,
+    run_folder: str,
+    register: RegisterOptions = RegisterOptions(),
+    flags: FlagOptions = FlagOptions(),
+    direction: str | None = None,
 ) -> DataFrame:
     """The same for the Swedish register. Each crawl is flagged on its own."""
     spark = pages.sparkSession
     trades = f"{run_folder}/trades"
     _ingest_once(spark, run_folder, register, lambda: ingest_fi(pages, trades, register))
-    flagged = flag_fi(read_register_csv(spark, trades), flags, scope=["crawl_id"], order_by=["page", "row_no"])
-    write_flagged(flagged, f"{run_folder}/flagged")
-    return flagged
+    rows = read_register_csv(spark, trades)
+    if direction:
+        flagged = flag_fi_directional(rows, direction, flags, scope=["crawl_id"])
+    else:
+        flagged = flag_fi(rows, flags, scope=["crawl_id"], order_by=["page", "row_no"])
+    return save_flagged(flagged, f"{run_folder}/flagged")
 
 
 def _ingest_once(spark: SparkSession, run_folder: str, settings: object, ingest: Callable[[], object]) -> None:

@@ -57,6 +57,12 @@ def write_flagged(flagged: DataFrame, path: str) -> FlagSummary:
     return summary
 
 
+def save_flagged(flagged: DataFrame, path: str) -> DataFrame:
+    """The same, but return the rows as read from the folder, which spares flagging them a second time."""
+    write_flagged(flagged, path)
+    return read_trades_csv(flagged.sparkSession, path, flagged.schema)
+
+
 def flag_csv(
     spark: SparkSession, market: str, route: Route, options: FlagOptions = FlagOptions(), direction: str | None = None
 ) -> FlagSummary:

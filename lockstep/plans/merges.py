@@ -4,6 +4,8 @@ Each merge rewrites only the calendar periods that its batch touches and ends in
 a batch again changes nothing, so a stopped merge is finished by repeating it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from lockstep.functions.dates import iso_day, period_label, utc_day
@@ -21,6 +23,27 @@ _NOTICE = ("issuer", "pub_day", "tx_date", "party", "nature", "price", "volume",
 _FLAG_STATE = "struct(coordinated, coordinated_buyers, coord_span_abs)"
 _NO_FLAG_STATE = "cast(NULL AS struct<coordinated boolean, coordinated_buyers bigint, coord_span_abs double>)"
 
+Reader = Callable[[str], DataFrame]
+
+
+def refresh(
+    store: TableStore, table: str, changed: DataFrame, partition_by: str, derive: Callable[[Reader], DataFrame]
+) -> None:
+    """Derive anew the rows of a table that have one of the keys in `changed`, and keep the others.
+
+    `derive` gets a function that reads the store's other tables, narrowed to those keys. They must be
+    partitioned like this one. A key for which it returns nothing loses its rows.
+    """
+    if not store.partitions(table):
+        store.replace(table, derive(store.read), partition_by)
+        return
+    touched = partitions_of(changed, partition_by)
+
+    def read(name: str, how: str = "semi") -> DataFrame:
+        return lookup(store.read(name, touched), changed.distinct(), changed.columns, how, nulls_match=True)
+
+    store.replace(table, read(table, "anti").unionByName(derive(read)), partition_by, touched)
+
 
 def merge_us_deliveries(store: TableStore, batch: DataFrame, period: str = "month") -> None:
     """Merge whole deliveries into the table "trades", where a filing is its latest delivery.
@@ -64,28 +87,19 @@ def merge_register_rows(store: TableStore, rows: DataFrame, period: str = "month
     pub_period = period_label("pub_day", period)
     # The least of these structs is the winning sighting.
     sighting = f"struct(-unix_micros(fetched_at) AS age, -{STATUS_RANK} AS worse, crawl_id, page, row_no, status)"
-    by_crawl = typed_fi_trades(rows).groupBy(*_NOTICE, "crawl_id").agg(
-        *aliased(best=f"min({sighting})", first_seen_at="min(fetched_at)", last_seen_at="max(fetched_at)")
-    )
-    touched = partitions_of(store.append("sightings", by_crawl, pub_period), pub_period)
-
-    combined = aliased(best="min(best)", first_seen_at="min(first_seen_at)", last_seen_at="max(last_seen_at)")
-    notices = (
-        store.read("sightings", touched)
-        .groupBy(*_NOTICE)
-        .agg(*combined, *aliased(crawls="count(DISTINCT crawl_id)"))
-        .selectExpr(
-            "best.crawl_id",
-            "best.page",
-            "best.row_no",
-            *_NOTICE,
-            "best.status",
-            "first_seen_at",
-            "last_seen_at",
-            "crawls",
-        )
-    )
-    store.replace("notices", notices, pub_period, touched)
+    seen = aliased(best=f"min({sighting})", first_seen_at="min(fetched_at)", last_seen_at="max(fetched_at)")
+    arrived = store.append("sightings", typed_fi_trades(rows).groupBy(*_NOTICE, "crawl_id").agg(*seen), pub_period)
+
+    def notices(read: Reader) -> DataFrame:
+        history = {
+            "first_seen_at": "min(first_seen_at)",
+            "last_seen_at": "max(last_seen_at)",
+            "crawls": "count(DISTINCT crawl_id)",
+        }
+        merged = read("sightings").groupBy(*_NOTICE).agg(*aliased(best="min(best)", **history))
+        return merged.selectExpr("best.crawl_id", "best.page", "best.row_no", *_NOTICE, "best.status", *history)
+
+    refresh(store, "notices", arrived.selectExpr(*_NOTICE), pub_period, notices)
     store.commit()
 
 

@@ -10,6 +10,8 @@ from lockstep.queries.inputs import raw_filings
 from lockstep.sources.tables import read_table
 from lockstep.sources.workspace import new_folder
 
+_FOREST_AND_STEEL = RegisterOptions(days=5, issuer="skog|stål")
+
 
 def register_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the result table of every crawled page into rows with aligned columns."""
@@ -28,7 +30,7 @@ def fi_ingest_latest_days(spark: SparkSession, data_dir: str, output: str | None
 
 def fi_ingest_issuer_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the rows of forest and steel companies from each crawl's latest five publication days."""
-    return _ingest(spark, data_dir, output, RegisterOptions(days=5, issuer="skog|stål"))
+    return _ingest(spark, data_dir, output, _FOREST_AND_STEEL)
 
 
 def fi_ingest_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,6 +44,12 @@ def fi_pages_to_flags(spark: SparkSession, data_dir: str, output: str | None = N
     return pages_to_flags(pages, output or new_folder(spark, "fi-daily"), RegisterOptions(days=3))
 
 
+def fi_issuer_search_to_sell_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Watch forest and steel companies for coordinated selling: their latest rows, flagged on the sell side."""
+    pages = read_table(spark, data_dir, "register_pages")
+    return pages_to_flags(pages, output or new_folder(spark, "fi-daily"), _FOREST_AND_STEEL, direction="sell")
+
+
 def ingest_both_markets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the US ingest and then the Swedish one, and describe what each wrote."""
     output = output or new_folder(spark, "ingest")

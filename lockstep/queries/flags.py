@@ -8,9 +8,9 @@ from lockstep.operators.coordination import STAT_COLUMNS
 from lockstep.operators.flagging import flag_fi, flag_fi_directional, flag_us, flag_us_directional
 from lockstep.operators.revisions import count_revisions
 from lockstep.options import FlagOptions
-from lockstep.plans.flagging import Route, flag_markets, write_flagged
+from lockstep.plans.flagging import Route, flag_markets, save_flagged
 from lockstep.queries.inputs import spread_trades, typed_fi, typed_us
-from lockstep.sources.csv_folders import read_trades_csv, write_trades_csv
+from lockstep.sources.csv_folders import write_trades_csv
 from lockstep.sources.tables import write_table
 from lockstep.sources.workspace import new_folder
 
@@ -100,8 +100,4 @@ def _trades(spark: SparkSession, data_dir: str, market: str) -> DataFrame:
 
 
 def _written(flagged: DataFrame, output: str | None) -> DataFrame:
-    """Write the CSV folder ``<output>/flagged``, and read it back instead of flagging a second time."""
-    spark = flagged.sparkSession
-    path = f"{output or new_folder(spark, 'flagging')}/flagged"
-    write_flagged(flagged, path)
-    return read_trades_csv(spark, path, flagged.schema)
+    return save_flagged(flagged, f"{output or new_folder(flagged.sparkSession, 'flagging')}/flagged")

@@ -20,6 +20,7 @@ from lockstep.sources.tables import read_table, write_table
 from lockstep.sources.workspace import checkpointed, new_folder, staged
 
 _DAYS = 3
+_WIDEST_NET = FilingOptions(BUY_AND_SELL_CODES, ten_percent_only=False, keep_otc=True)
 
 
 def index_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,7 @@ def us_ingest_latest_days(spark: SparkSession, data_dir: str, output: str | None
 def us_ingest_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the buys and sells of all index days, for any ticker and any owner but individuals."""
     lines, responses = raw_filings(spark, data_dir)
-    options = FilingOptions(BUY_AND_SELL_CODES, ten_percent_only=False, keep_otc=True)
-    return backfill_us(lines, responses, output or new_folder(spark, "us-backfill"), date.min, date.max, options)
+    return backfill_us(lines, responses, output or new_folder(spark, "us-backfill"), date.min, date.max, _WIDEST_NET)
 
 
 def us_filings_to_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -103,6 +103,12 @@ def us_filings_to_flags(spark: SparkSession, data_dir: str, output: str | None =
     return filings_to_flags(*raw_filings(spark, data_dir), run_folder, _DAYS, filings=FilingOptions(BUY_AND_SELL_CODES))
 
 
+def us_filings_to_directional_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The same run with the widest net: any ticker and any stake, buying and selling flagged apart."""
+    run_folder = output or new_folder(spark, "us-daily")
+    return filings_to_flags(*raw_filings(spark, data_dir), run_folder, _DAYS, filings=_WIDEST_NET, direction="both")
+
+
 def us_apply_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace amended transactions by their corrections, and flag what is left, so each trade counts once."""
     return flag_us(staged(apply_amendments(ParsedFilings.of(*raw_filings(spark, data_dir)))))

@@ -11,9 +11,9 @@ from lockstep.functions.numbers import plain_number
 from lockstep.functions.sql import exprs, identifier, named
 from lockstep.sources.folders import finish_publishing, publish
 
-_DIALECT = {"header": True, "escape": '"'}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # The reader turns this text into null. Left at its default, it would do so to the empty string.
-_UNUSED_NULL_TEXT = "\uffff"
+_UNUSED_NULL_TEXT = "\uffff no value \uffff"
 
 
 def read_trades_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

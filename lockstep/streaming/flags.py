@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lockstep.functions.dates import period_label, register_day
 from lockstep.operators.coordination import coordinated_groups
 from lockstep.operators.flagging import flag_fi
-from lockstep.operators.skew import lookup
 from lockstep.operators.typed_trades import parse_locale_numbers, typed_us_trades
 from lockstep.options import FlagOptions, require
+from lockstep.plans.merges import Reader, refresh
 from lockstep.sources.store import TableStore, partitions_of
 from lockstep.sources.workspace import checkpointed
 from lockstep.streaming.sink import maintain
@@ -27,15 +27,14 @@ def stream_us_alerts(
     keys = ["side", "issuer", day]
     day_period = period_label(day, period)
 
+    def alerts(read: Reader) -> DataFrame:
+        passing = coordinated_groups(read("trades"), keys, "us", options)
+        return passing.selectExpr(*keys, "parties", "trades", "span_abs", "span_pct")
+
     def apply(store: TableStore, batch: DataFrame) -> None:
         store.pin(options=options, period=period)
         arrived = store.append("trades", batch, day_period)
-        touched = partitions_of(arrived, day_period)
-        changed = arrived.selectExpr(*keys).distinct()
-        passing = coordinated_groups(lookup(store.read("trades", touched), changed, keys, "semi"), keys, "us", options)
-        passing = passing.selectExpr(*keys, "parties", "trades", "span_abs", "span_pct")
-        standing = lookup(store.read("alerts", touched, like=passing), changed, keys, "anti")
-        store.replace("alerts", standing.unionByName(passing), day_period, touched)
+        refresh(store, "alerts", arrived.selectExpr(*keys), day_period, alerts)
 
     grouped = typed_us_trades(trades).selectExpr(*keys, "party", "price").dropna(subset=keys)
     return maintain(grouped, path, apply, every)

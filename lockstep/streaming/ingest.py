@@ -12,6 +12,7 @@ from lockstep.operators.register_pages import extract_register_rows
 from lockstep.operators.skew import lookup
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FilingOptions
+from lockstep.plans.merges import Reader, refresh
 from lockstep.plans.us_ingest import quarantine_new
 from lockstep.schemas import FI_TRADE_COLUMNS
 from lockstep.sources.store import TableStore, partitions_of
@@ -56,6 +57,9 @@ def stream_documents(
     listings = index_entries(lines, options).select("accession_url")
     arrivals = listings.unionByName(documents.response_facts(responses), allowMissingColumns=True)
 
+    def best_documents(read: Reader) -> DataFrame:
+        return documents.best_candidates(read("listings"), read("candidates")).drop("preference", "listings")
+
     def apply(store: TableStore, batch: DataFrame) -> None:
         store.pin(options=options)
         batch = checkpointed(batch)
@@ -68,13 +72,9 @@ def stream_documents(
             .unionByName(documents.linked_candidates(new_links, store.read("addresses")))
             .unionByName(documents.linked_candidates(waiting_links, new_addresses))
         )
-        listed = batch.select("accession_url").dropna().distinct()
-        changed = store.append("listings", listed, _FILING_YEAR).unionByName(
-            store.append("candidates", candidates, _FILING_YEAR).select("accession_url")
-        )
-        years = partitions_of(changed, _FILING_YEAR)
-        best = documents.best_candidates(store.read("listings", years), store.read("candidates", years))
-        store.replace("documents", best.drop("preference", "listings"), _FILING_YEAR, years)
+        listed = store.append("listings", batch.select("accession_url").dropna().distinct(), _FILING_YEAR)
+        offered = store.append("candidates", candidates, _FILING_YEAR).select("accession_url")
+        refresh(store, "documents", listed.unionByName(offered), _FILING_YEAR, best_documents)
 
     return maintain(arrivals, path, apply, every)
 

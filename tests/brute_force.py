@@ -146,6 +146,16 @@ def flag_fi(rows):
     return flagged
 
 
+def with_sides(row, buy, sell):
+    columns = {}
+    for side, outcome in (("sell", sell), ("buy", buy)):
+        passing = outcome and outcome["coordinated"]
+        cells = [outcome[name] for name in FLAG_COLUMNS] if passing else [False, 0, None, None, ""]
+        names = "coordinated_{0} coordinated_{0}_parties coord_{0}_span_abs coord_{0}_span_pct coord_{0}_basis"
+        columns |= dict(zip([*names.format(side).split(), *FLAG_COLUMNS], cells * 2, strict=True))
+    return row | columns
+
+
 def elements(node, path):
     found = [node]
     for step in path.split("/"):
@@ -387,14 +397,21 @@ class Filings:
     def us_ingest_backfill(self):
         return self.stream_us_ingest(ALL_CODES, strict=False)
 
-    def us_ingest_latest_days(self, codes=("P", "C")):
+    def us_ingest_latest_days(self, codes=("P", "C"), strict=True):
         too_old = max(line["index_date"] for line in self.lines) - timedelta(days=14)
         days = sorted({line["index_date"] for line in self.lines if line["line"] and line["index_date"] > too_old})
-        return [pick(row, *US_TRADE_COLUMNS) for row in self.stream_us_ingest(codes) if row["index_date"] in days[-3:]]
+        rows = self.stream_us_ingest(codes, strict)
+        return [pick(row, *US_TRADE_COLUMNS) for row in rows if row["index_date"] in days[-3:]]
 
     def us_filings_to_flags(self):
         return flag_us(self.us_ingest_latest_days(ALL_CODES))
 
+    def us_filings_to_directional_flags(self):
+        rows = self.us_ingest_latest_days(ALL_CODES, strict=False)
+        sides = grouped(rows, lambda row: row["transaction_code"] in "PAC")
+        yield from (with_sides(row, row, None) for row in flag_us(sides[True]))
+        yield from (with_sides(row, None, row) for row in flag_us(sides[False], all_buys=True))
+
     def us_ingest_funnel(self):
         resolved = [entry for entry in self.entries if entry["accession_url"] in self.chosen]
         stages = {"filings": self.entries, "resolved": resolved, **self._stages(("P", "C"), strict=True)}
@@ -455,6 +472,12 @@ class Register:
         crawls = grouped(self.fi_ingest_latest_days(), lambda row: row["crawl_id"])
         return [row for rows in crawls.values() for row in flag_fi(rows)]
 
+    def fi_issuer_search_to_sell_flags(self):
+        for rows in grouped(self.fi_ingest_issuer_search(), lambda row: (row["crawl_id"], fi_trade(row)[:4])).values():
+            sells = [row for row in rows if re.search("sale|disposal|försälj|avyttr", (row["nature"] or "").lower())]
+            outcomes = flag_fi([row | {"nature": "purchase"} for row in sells])
+            yield from (with_sides(row, None, row in sells and outcomes and outcomes[0]) for row in rows)
+
     def stream_fi_ingest(self):
         for row, *_ in grouped(self.register_page_rows(), lambda row: tuple(map(row.get, FI_TRADE_COLUMNS))).values():
             yield pick(row, *FI_TRADE_COLUMNS) | {"pub_day": fi_day(row["pub_date"])}

@@ -11,8 +11,8 @@ import pytest
 from lockstep.analytics.networks import party_influence, party_pairs, party_rings
 from lockstep.analytics.price_bands import tight_subgroups
 from lockstep.analytics.timelines import flag_history
+from lockstep.operators.coordination import group_price_stats
 from lockstep.operators.graphs import connected_components
-from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.similarity import similar_names
 from lockstep.operators.typed_trades import typed_us_trades
 from lockstep.queries.catalog import QUERIES
@@ -50,11 +50,11 @@ def test_medians_and_distinct_counts_are_exact(spark, group_size):
     sizes = [*range(12), 900, 901]
     groups = {size: [dice.choice([dice.uniform(-5, 5), 1.5, 1.5]) for _ in range(size)] for size in sizes}
     rows = table(spark, "key value", [(key, value) for key, group in groups.items() for value in [*group, None]])
-    found = aggregate_with_median(rows, ["key"], "value", "count(*) AS size", different="value")
+    found = group_price_stats(rows.selectExpr("key", "value AS price", "string(value) AS party"), ["key"])
     expected = [
         (key, statistics.median(group or [None]), len(group) + 1, len(set(group))) for key, group in groups.items()
     ]
-    assert values(found, "key", "median_value", "size", "different") == expected
+    assert values(found, "key", "median_price", "trades", "parties") == expected
 
 
 def test_price_bands_end_exactly_where_the_subtraction_says(spark, group_size):

@@ -112,8 +112,8 @@ def data_dir(tmp_path):
         ("ingest-us --output {dir}/out --index-files {dir}/*.idx --codes s --no-ten-percent-only", "out", "Alder & Co"),
         ("daily-us --output {dir}/out --as-of 2025-08-20 --codes S --true-values 0", "out/flagged", "Alder & Co"),
         ("ingest-fi --output {dir}/out --issuer ^ek", "out", "Ek AB"),
-        ("daily-fi --output {dir}/out --keep-history", "out/flagged", "Ek AB"),
-        ("ingest --us-output {dir}/us --fi-output {dir}/fi --fi-days 1", "fi", "Ek AB"),
+        ("daily-fi --output {dir}/out --keep-history --direction sell", "out/flagged", "Ek AB"),
+        ("ingest --us-output {dir}/us --fi-output {dir}/fi --fi-days 1 --fetched-since 2025-08-12", "fi", "Ek AB"),
     ],
 )
 def test_ingest_commands(spark, data_dir, command, written, issuer):

@@ -14,7 +14,7 @@ from lockstep.sources.store import TableStore
 from lockstep.sources.workspace import new_folder, shared_folder
 from tests.support import assert_same_rows, records_of, values
 
-CELLS = st.none() | st.text('aö #,"\\\t\r\n\xa0')
+CELLS = st.none() | st.text('aö #,"\\\0\t\r\n\xa0')
 
 
 @settings(max_examples=5, deadline=None, database=None)
