@@ -98,7 +98,7 @@ def quarantine_new(store: TableStore, malformed: DataFrame) -> None:
 
 
 def read_filing_index(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of raw daily index files on disk, for any of the jobs that take index lines."""
+    """The lines of raw daily index files on disk, for the jobs that take index lines. A damaged file has none."""
     return split_index_lines(decode_index_files(read_raw_files(spark, *paths))).where("index_date IS NOT NULL")
 
 

@@ -36,7 +36,10 @@ def stream_fi_ingest(spark: SparkSession, data_dir: str, output: str | None = No
 def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch landed responses hour by hour for the throttling and failures that leave filings out."""
     output = output or new_folder(spark, "health-stream")
-    ingest.stream_hourly_health(stream_table(spark, data_dir, "responses"), output).awaitTermination()
+    # A stream keeps one state store per shuffle partition, and a row per hour needs only a few.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    ingest.stream_hourly_health(stream_table(session, data_dir, "responses"), output).awaitTermination()
     return TableStore(spark, output).read("hours")
 
 

@@ -28,6 +28,11 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._client.listStatus(self._path(folder)))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last path, in sorted order, that matches a glob pattern."""
+        found = self._client.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def rename(self, source: str, target: str) -> None:
         """Rename to a path that must be free."""
         if self.exists(target):

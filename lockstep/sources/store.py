@@ -34,7 +34,7 @@ class TableStore:
         self.spark = spark
         self.path = path
         self._files = FileSystem(spark, path)
-        self.version = sum(not name.startswith(".") for name in self._files.names(f"{path}/commits"))
+        self.version = int((self._files.last_name(f"{path}/commits/*.json") or "0").removesuffix(".json"))
         last = json.loads(self._files.read_text(self._commit_file(self.version))) if self.version else {}
         self.notes: dict = last.get("notes", {})
         self._schemas: dict[str, dict] = last.get("schemas", {})
