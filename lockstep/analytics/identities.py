@@ -27,7 +27,7 @@ def owner_families(typed: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(*aliased(joint_filings="sum(count)"))
     )
-    families = name_components(parties, edges, "min(node) AS family", "count(*) AS family_size")
+    families = name_components(parties, edges, family="min(node)", family_size="count(*)")
     return families.selectExpr("node AS party", "family", "family_size", "joint_filings")
 
 
@@ -53,9 +53,9 @@ def issuer_identities(trades: DataFrame) -> DataFrame:
     identities = name_components(
         texts,
         star_edges(tagged, ["kind", "tag"]),
-        "min(struct(-row_count, node)).node AS main_name",
-        "count(*) AS spellings",
-        "sort_array(array_distinct(flatten(collect_set(symbols)))) AS tickers",
+        main_name="min(struct(-row_count, node)).node",
+        spellings="count(*)",
+        tickers="sort_array(array_distinct(flatten(collect_set(symbols))))",
     )
     return identities.selectExpr("node AS issuer", "main_name", "row_count", "spellings", "tickers")
 

@@ -1,7 +1,8 @@
 """The network of US insiders who buy together in coordinated groups.
 
-A group of n parties links n squared pairs. Only `party_pairs`, whose result they are, lists them
-all. Rings and influence work from memberships, and never pair up a party within its largest group.
+A group of n parties links n squared pairs. Only `party_pairs`, whose result they are, lists them.
+Rings and influence avoid that in two ways. Parties that are in exactly the same groups, as the funds
+of one family tend to be, count as one cohort. And a cohort is never paired up within its largest group.
 """
 
 from pyspark.sql import DataFrame
@@ -14,20 +15,20 @@ from lockstep.operators.skew import lookup, tiled_pairs
 from lockstep.options import FlagOptions, require
 from lockstep.sources.workspace import checkpointed, staged
 
+_GROUP = ", ".join(US_GROUP)
+
 
 def memberships(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
-    """Each named party, as ``member``, once per passing group it bought in, with the group's size."""
-    buyers = coordinated_us_buyers(typed, options).where(is_named("party"))
-    parties = checkpointed(buyers.selectExpr(*US_GROUP, "party AS member"))
-    return staged(lookup(parties, parties.groupBy(*US_GROUP).agg(*aliased(members="count(*)")), US_GROUP))
+    """Each named party once for every passing group it bought in. The other functions start from these rows."""
+    return checkpointed(coordinated_us_buyers(typed, options).where(is_named("party")).selectExpr(*US_GROUP, "party"))
 
 
-def party_pairs(members: DataFrame) -> DataFrame:
+def party_pairs(buyers: DataFrame) -> DataFrame:
     """Every pair of parties with a common group, and how much of their coordinated buying they share."""
-    counted = lookup(members, members.groupBy("member").count(), ["member"])
-    counted = counted.selectExpr(*US_GROUP, "members", "struct(member AS party, count AS groups) AS member")
+    counted = lookup(buyers, buyers.groupBy("party").count(), ["party"])
+    members = lookup(counted, buyers.groupBy(*US_GROUP).agg(*aliased(members="count(*)")), US_GROUP)
     return (
-        tiled_pairs(counted, US_GROUP)
+        tiled_pairs(checkpointed(members.selectExpr("*", "struct(party, count AS groups) AS member")), US_GROUP)
         .where("first.party < second.party")
         .groupBy(*aliased(party_a="first.party", party_b="second.party"))
         .agg(
@@ -42,48 +43,76 @@ def party_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def party_rings(members: DataFrame, min_shared: int = 2) -> DataFrame:
+def party_rings(buyers: DataFrame, min_shared: int = 2) -> DataFrame:
     """The parties connected by chains of pairs that share at least `min_shared` groups."""
     require(min_shared >= 2, "min_shared must be at least 2")
-    partners = _partners_in_lesser_groups(members, _largest_groups(members))
-    habitual = partners.where(f"lesser_groups + int(in_largest) >= {min_shared:d}")
-    links = checkpointed(habitual.selectExpr("member AS node", "partner AS neighbour"))
-    linked = links.groupBy("node").agg(*aliased(links="count(*)"))
-    rings = name_components(linked, links.where("node < neighbour"), "min(node) AS ring", "count(*) AS ring_size")
-    return rings.selectExpr("node AS party", "ring", "ring_size", "links")
+    cohorts = _cohorts(buyers).where(f"member.groups >= {min_shared:d}")
+    seats = _seats(buyers, cohorts)
+    largest = _largest_groups(seats)
+    habitual = _partners_in_lesser_groups(seats, largest).where(f"lesser_groups + int(in_largest) >= {min_shared:d}")
+    between = checkpointed(habitual.selectExpr("member", "partner", "partner.parties AS links"))
+    within = largest.selectExpr("member", "member.parties - 1 AS links")
+    linked = _add_up("links", within, between).where("links > 0").selectExpr("*", "member.name AS node")
+    edges = between.selectExpr("member.name AS node", "partner.name AS neighbour").where("node < neighbour")
+    rings = name_components(linked, edges, ring="min(node)", ring_size="sum(member.parties)")
+    return lookup(cohorts, rings, ["member"]).selectExpr("party", "ring", "ring_size", "links")
 
 
-def party_influence(members: DataFrame) -> DataFrame:
+def party_influence(buyers: DataFrame) -> DataFrame:
     """Each linked party's partners, the weight of its links, and its PageRank; the scores add up to 1."""
-    members = members.where("members > 1")
-    largest = _largest_groups(members)
-    beyond = _partners_in_lesser_groups(members, largest).where("NOT in_largest").selectExpr("member", "1L AS partners")
-    partners = (
-        largest.selectExpr("member", "members - 1 AS partners")
-        .unionByName(beyond)
-        .groupBy("member")
-        .agg(*aliased(partners="sum(partners)"))
+    cohorts = _cohorts(buyers)
+    seats = _seats(buyers, cohorts).where("group_size > 1")
+    largest = _largest_groups(seats)
+    beyond = _partners_in_lesser_groups(seats, largest).where("NOT in_largest")
+    partners = _add_up(
+        "partners",
+        largest.selectExpr("member", "group_size - 1 AS partners"),
+        beyond.selectExpr("member", "partner.parties AS partners"),
     )
-    ranked = partners.join(co_membership_rank(members, US_GROUP), "member")
-    return ranked.selectExpr(
-        "member AS party", "partners", "strength", f"try_divide(score, {literal(largest.count())}) AS score"
+    nodes = seats.selectExpr(*US_GROUP, "group_size", "member.name AS node", "member.parties AS copies")
+    ranked = partners.selectExpr("*", "member.name AS node").join(co_membership_rank(nodes, US_GROUP), "node")
+    linked_parties = largest.selectExpr("sum(member.parties)").first()[0] or 1
+    return lookup(cohorts, ranked, ["member"]).selectExpr(
+        "party", "partners", "strength", f"score / {literal(linked_parties)} AS score"
     )
 
 
-def _largest_groups(members: DataFrame) -> DataFrame:
-    largest = members.groupBy("member").agg(*aliased(largest=f"max(struct(members, {', '.join(US_GROUP)}))"))
+def _cohorts(buyers: DataFrame) -> DataFrame:
+    """Each party's cohort as ``member``: a struct of its first name and its numbers of parties and groups."""
+    # A 128-bit fingerprint stands for the set of groups, which may be too large to hold in one row.
+    fingerprint = {f"half_{seed}": f"bit_xor(xxhash64({seed}, {_GROUP}))" for seed in (1, 2)}
+    parties = buyers.groupBy("party").agg(*aliased(groups="count(*)", **fingerprint))
+    same = ["groups", *fingerprint]
+    cohorts = parties.groupBy(*same).agg(*aliased(member="struct(min(party) AS name, count(*) AS parties, groups)"))
+    return checkpointed(lookup(parties, cohorts, same).selectExpr("party", "member"))
+
+
+def _seats(buyers: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each cohort once per group, with the group's cohorts as ``members`` and its parties as ``group_size``."""
+    seats = lookup(buyers, cohorts.where("party = member.name"), ["party"]).drop("party")
+    sizes = seats.groupBy(*US_GROUP).agg(*aliased(members="count(*)", group_size="sum(member.parties)"))
+    return staged(lookup(seats, sizes, US_GROUP))
+
+
+def _largest_groups(seats: DataFrame) -> DataFrame:
+    largest = seats.groupBy("member").agg(*aliased(largest=f"max(struct(members, group_size, {_GROUP}))"))
     return checkpointed(largest.selectExpr("member", "largest.*"))
 
 
-def _partners_in_lesser_groups(members: DataFrame, largest: DataFrame) -> DataFrame:
-    """Whom each member meets outside its largest group, how often, and whether they are in that one too."""
-    membership = [*US_GROUP, "member"]
-    marked = lookup(members, largest.selectExpr(*membership, "true AS is_largest"), membership, "left")
+def _partners_in_lesser_groups(seats: DataFrame, largest: DataFrame) -> DataFrame:
+    """Whom each cohort meets outside its largest group, how often, and whether they are in that one too."""
+    seat = [*US_GROUP, "member"]
+    marked = lookup(seats, largest.selectExpr(*seat, "true AS is_largest"), seat, "left")
     met = (
         tiled_pairs(marked, US_GROUP, first_where="is_largest IS NULL")
         .groupBy(*aliased(member="first", partner="second"))
         .agg(*aliased(lesser_groups="count(*)"))
     )
-    partner_groups = members.selectExpr(*US_GROUP, "member AS partner", "true AS in_largest")
+    partner_groups = seats.selectExpr(*US_GROUP, "member AS partner", "true AS in_largest")
     checked = lookup(lookup(met, largest, ["member"]), partner_groups, [*US_GROUP, "partner"], "left")
     return checked.selectExpr("member", "partner", "lesser_groups", "in_largest IS NOT NULL AS in_largest")
+
+
+def _add_up(column: str, first: DataFrame, second: DataFrame) -> DataFrame:
+    both = first.select("member", column).union(second.select("member", column))
+    return both.groupBy("member").agg(*aliased(**{column: f"sum({column})"}))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lockstep.functions.dates import iso_day, month_start, register_day, utc_day
 from lockstep.functions.numbers import decimal_number, locale_number
 from lockstep.functions.parties import is_named
-from lockstep.functions.sql import aliased, exprs, literal, named
+from lockstep.functions.sql import aliased, literal, named
 from lockstep.functions.text import is_blank
 from lockstep.functions.urls import filing_folder
 from lockstep.operators.coordination import tolerance
@@ -121,13 +121,14 @@ def disclosure_delays(us: DataFrame, fi: DataFrame) -> DataFrame:
     ranked = histogram.withColumns(
         named(reached=f"sum({valid}) OVER ({month} ORDER BY delay)", valid=f"sum({valid}) OVER ({month})")
     )
+    percentiles = {f"p{share}_days": f"min(if(reached * 100 >= valid * {share}, delay, NULL))" for share in (50, 95)}
     return ranked.groupBy("market", "report_month").agg(
-        *exprs(
-            "sum(count) AS trades",
-            "sum(if(delay < 0, count, 0)) AS negative_delays",
-            f"sum(delay * {valid}) / sum({valid}) AS mean_days",
-            *(f"min(if(reached * 100 >= valid * {percent}, delay, NULL)) AS p{percent}_days" for percent in (50, 95)),
-            "max(if(delay >= 0, delay, NULL)) AS max_days",
+        *aliased(
+            trades="sum(count)",
+            negative_delays="sum(if(delay < 0, count, 0))",
+            mean_days=f"sum(delay * {valid}) / sum({valid})",
+            **percentiles,
+            max_days="max(if(delay >= 0, delay, NULL))",
         )
     )
 

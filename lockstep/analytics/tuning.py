@@ -12,6 +12,7 @@ from lockstep.operators.coordination import coordinated_groups, verdict
 from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
+from lockstep.sources.workspace import checkpointed
 
 _SETTINGS = ("abs_tol", "pct_tol", "min_parties")
 
@@ -98,7 +99,7 @@ def price_after_signal(
     daily = aggregate_with_median(priced, traded, "price")
     daily = daily.selectExpr("*", "struct(trade_day AS day, median_price AS price) AS later")
     return (
-        join_as_of(entries, daily, ["issuer"], "trade_day", "later", forward=True)
+        join_as_of(checkpointed(entries), daily, ["issuer"], "trade_day", "later", forward=True)
         .withColumns(named(later=f"if(datediff(later.day, filing_day) <= {max_days:d}, later, NULL)"))
         .selectExpr(
             *US_GROUP,

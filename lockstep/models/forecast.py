@@ -1,14 +1,12 @@
 """The chance that a US issuer sees coordinated buying in a month, from its months before."""
 
-from datetime import date
-
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from lockstep.analytics.groups import us_days
 from lockstep.functions.dates import month_start
-from lockstep.functions.sql import aliased, exprs, named
+from lockstep.functions.sql import aliased, literals, named
 from lockstep.models.logistic import fit_logistic, with_prior, with_probability
 from lockstep.operators.coordination import judge_groups
 from lockstep.options import FlagOptions
@@ -31,13 +29,9 @@ def issuer_months(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Dat
     month itself. An issuer appears from the month after its first row.
     """
     days = judge_groups(us_days(typed), "us", options)
-    monthly = checkpointed(
-        days.groupBy(*exprs("issuer", f"{month_start('filing_day')} AS month")).agg(
-            *exprs(*(f"{count} AS {name}" for name, count in _COUNTS.items()))
-        )
-    )
-    latest = f"DATE'{monthly.selectExpr('max(month)').first()[0] or date.max}'"
-    targets = f"transform(sequence(0, {_TRAINING_MONTHS}), back -> add_months({latest}, -back))"
+    monthly = checkpointed(days.groupBy("issuer", *aliased(month=month_start("filing_day"))).agg(*aliased(**_COUNTS)))
+    newest_first = monthly.select("month").distinct().orderBy("month", ascending=False).take(_TRAINING_MONTHS + 1)
+    targets = f"cast(array({literals(row.month.isoformat() for row in newest_first)}) AS array<date>)"
     aged = monthly.selectExpr("*", f"explode({targets}) AS target_month")
     aged = aged.withColumns(named(age="months_between(target_month, month)"))
 
@@ -54,7 +48,7 @@ def issuer_months(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Dat
                 happened="bool_or(age = 0 AND passing_days > 0)",
                 inputs=f"array({', '.join(inputs)}, ln(greatest(max(age), 1)))",
                 months_known="max(age)",
-                is_latest=f"target_month = {latest}",
+                is_latest=f"target_month = get({targets}, 0)",
             )
         )
         .where("months_known > 0")

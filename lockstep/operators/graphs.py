@@ -3,10 +3,10 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import aliased, exprs, literal, named
+from lockstep.functions.sql import aliased, literal, named
 from lockstep.operators.skew import group_summer, lookup
 from lockstep.options import require
 from lockstep.sources.workspace import checkpointed, staged
@@ -43,14 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """For every task and each node that it sees, the node's ``root`` among that task's edges."""
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
             return
-        codes, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-        # Roots are picked in a new random order each pass. By name, a sorted chain would hardly shrink.
-        order = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
-        ends, nodes = np.argsort(order)[codes].reshape(-1, 2), nodes[order]
+        names = pa.concat_arrays([batch["names"].flatten() for batch in batches]).dictionary_encode()
+        codes = names.indices.to_numpy()
+        lots = np.empty(len(names.dictionary), np.int64)
+        lots[codes] = np.concatenate([batch["lots"].flatten() for batch in batches])
+        # Number the nodes by their lots. Then hang each root under its lowest neighbour until no edge is left.
+        order = np.argsort(lots)
+        ends, nodes = np.argsort(order)[codes].reshape(-1, 2), names.dictionary.take(order)
         root = np.arange(len(nodes))
         while len(ends):
             np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
@@ -58,29 +61,33 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
             ends = root[ends]
             ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    # Roots are drawn by lot, anew in each pass. By name, a sorted chain would hardly shrink.
+    lots = f"array(xxhash64({seed}, node), xxhash64({seed}, neighbour)) AS lots"
     # Rebalancing keeps a node's edges together, and bounds a task's share by splitting hot nodes.
-    return both_ways.hint("rebalance", "node").mapInPandas(merge, "node string, root string")
+    by_node = both_ways.hint("rebalance", "node").selectExpr("array(node, neighbour) AS names", lots)
+    return by_node.mapInArrow(merge, "node string, root string")
 
 
 def co_membership_rank(
     memberships: DataFrame, keys: Sequence[str], damping: float = 0.85, relative_error: float = 0.001
 ) -> DataFrame:
-    """The PageRank of each ``member`` in the network that links members once for each group they share.
+    """The PageRank of each ``node`` in the network that links nodes once for each group they share.
 
-    `memberships` has the group's keys, ``member`` and the group's size ``members``, at least 2. The
-    result has member, strength (the sum of its links' weights) and a score whose mean is 1.
+    `memberships` has the group's keys and ``node``, which stands for ``copies`` nodes with the same
+    groups. ``group_size`` counts all of a group's nodes and is at least 2. The result has node,
+    strength (the sum of its links' weights) and a score whose mean over all copies is 1.
 
-    Rank flows from members to groups and back, so the links are never listed. Chebyshev weights cut
-    the number of steps to about a third. The loop ends when no member's equation is off by more
+    Rank flows from nodes to groups and back, so the links are never listed. Chebyshev weights cut
+    the number of steps to about a third. The loop ends when no node's equation is off by more
     than `relative_error` of its constant term, which bounds every score's relative error by as much.
     """
     require(0 < damping < 1 and relative_error > 0, "damping must be between 0 and 1, and the error above 0")
-    sum_by_group, sum_by_member = group_summer(memberships, keys), group_summer(memberships, ["member"])
-    state = sum_by_member(memberships, "strength", "members - 1").selectExpr(
-        *keys, "member", "strength", "1D AS score", "1D AS previous", "double(NULL) AS weight"
+    sum_by_group, sum_by_node = group_summer(memberships, keys), group_summer(memberships, ["node"])
+    state = sum_by_node(memberships, "strength", "group_size - 1").selectExpr(
+        *keys, "node", "copies", "strength", "1D AS score", "1D AS previous", "double(NULL) AS weight"
     )
     stepped = f"({literal(1 - damping)} + {literal(damping)} * inflow)"
     advance = named(
@@ -90,18 +97,18 @@ def co_membership_rank(
     )
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = sum_by_group(state, "pooled", "score / strength")
-            state = sum_by_member(state, "inflow", "pooled - score / strength").withColumns(advance)
+            state = sum_by_group(state, "pooled", "copies * score / strength")
+            state = sum_by_node(state, "inflow", "pooled - score / strength").withColumns(advance)
         state = checkpointed(state)
         if state.where(f"abs({stepped} - previous) > {literal(relative_error * (1 - damping))}").isEmpty():
-            return state.groupBy("member").agg(*aliased(strength="max(strength)", score=f"max({stepped})"))
+            return state.groupBy("node").agg(*aliased(strength="max(strength)", score=f"max({stepped})"))
 
 
-def name_components(nodes: DataFrame, edges: DataFrame, *aggregates: str) -> DataFrame:
+def name_components(nodes: DataFrame, edges: DataFrame, **aggregates: str) -> DataFrame:
     """Add to each row of `nodes` the named aggregates over its component. An unlinked node is its own."""
     labelled = nodes.join(connected_components(edges), "node", "left")
     labelled = checkpointed(labelled.withColumns(named(component="coalesce(component, node)")))
-    return lookup(labelled, labelled.groupBy("component").agg(*exprs(*aggregates)), ["component"]).drop("component")
+    return lookup(labelled, labelled.groupBy("component").agg(*aliased(**aggregates)), ["component"]).drop("component")
 
 
 def star_edges(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:

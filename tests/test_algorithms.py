@@ -26,8 +26,8 @@ def table(spark, columns, rows):
 
 
 def members_of(spark, groups):
-    rows = [("issuer", number, member, len(group)) for number, group in enumerate(groups) for member in group]
-    return table(spark, "issuer filing_day member members", rows)
+    rows = [("issuer", number, party) for number, group in enumerate(groups) for party in group]
+    return table(spark, "issuer filing_day party", rows)
 
 
 def assert_page_rank(found, links):
@@ -120,11 +120,18 @@ def test_influence_query_solves_the_network_of_pairs(spark, larger_tables):
 
 def test_rings_do_not_pair_up_a_huge_group(spark):
     crowd = [f"party {number}" for number in range(100_000)]
-    rings = party_rings(members_of(spark, [crowd, crowd[:2], [*crowd[1:3], "outsider"]]))
+    each_alone = [[party] for party in crowd]
+    rings = party_rings(members_of(spark, [crowd, crowd[:2], [*crowd[1:3], "outsider"], *each_alone]))
     assert values(rings, "party", "links") == [("party 0", 1), ("party 1", 2), ("party 2", 1)]
     assert set(values(rings, "ring")) == {"party 0"}
 
 
+def test_rings_do_not_pair_up_a_crowd_that_always_buys_together(spark):
+    crowd = [f"party {number}" for number in range(100_000)]
+    rings = party_rings(members_of(spark, [[*crowd, "guest"], [*crowd, "guest", "once"], crowd]))
+    assert values(rings.drop("party").distinct(), "ring", "ring_size", "links") == [("guest", 100_001, 100_000)]
+
+
 def test_a_group_larger_than_a_tile_gives_each_pair_once(spark):
     pairs = party_pairs(members_of(spark, [[f"party {number}" for number in range(600)]]))
     assert values(pairs, "count(*)", "max(shared_groups)") == [(600 * 599 // 2, 1)]
