@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import named
-from lockstep.operators.coordination import coordinated_parties, group_price_stats, judge_groups
+from lockstep.operators.coordination import coordinated_parties, group_price_stats, with_verdicts
 from lockstep.operators.revisions import distinct_trades
 from lockstep.options import FlagOptions
 
@@ -18,7 +18,7 @@ def us_buys(typed: DataFrame) -> DataFrame:
 
 def us_buy_groups(typed: DataFrame, options: FlagOptions = FlagOptions(), *sums: str) -> DataFrame:
     """Every issuer and filing day with a buy, and why it passes or fails."""
-    return judge_groups(group_price_stats(us_buys(typed), US_GROUP, *sums), "us", options)
+    return with_verdicts(group_price_stats(us_buys(typed), US_GROUP, *sums), "us", options)
 
 
 def us_days(typed: DataFrame) -> DataFrame:
@@ -35,4 +35,4 @@ def coordinated_us_buyers(typed: DataFrame, options: FlagOptions = FlagOptions()
 def fi_groups(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """Every side, issuer, publication day and security of the register, and why it passes or fails."""
     trades = distinct_trades(typed, keep_history=options.keep_history)
-    return judge_groups(group_price_stats(trades, ["side", *FI_GROUP]), "fi", options)
+    return with_verdicts(group_price_stats(trades, ["side", *FI_GROUP]), "fi", options)

@@ -7,7 +7,7 @@ from lockstep.functions.dates import month_start
 from lockstep.functions.numbers import total
 from lockstep.functions.parties import is_named
 from lockstep.functions.sql import aliased, exprs, named
-from lockstep.operators.coordination import group_price_stats, judge_groups
+from lockstep.operators.coordination import group_price_stats, with_verdicts
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
 
@@ -34,7 +34,7 @@ def top_issuers(typed: DataFrame, options: FlagOptions = FlagOptions(), places:
 
 def issuer_flows(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """Each issuer's monthly buying and selling, the coordinated part of each, and the running totals."""
-    groups = judge_groups(group_price_stats(typed, [*US_GROUP, "side"], "amount"), "us", options)
+    groups = with_verdicts(group_price_stats(typed, [*US_GROUP, "side"], "amount"), "us", options)
     flows = {
         "bought": "side = 'buy'",
         "sold": "side = 'sell'",

@@ -9,7 +9,7 @@ from lockstep.functions.parties import status_word
 from lockstep.functions.sql import aliased, literal
 from lockstep.functions.text import IGNORE_CASE, is_valid_pattern, matches
 from lockstep.operators.as_of import join_as_of
-from lockstep.operators.coordination import group_price_stats, judge_groups
+from lockstep.operators.coordination import group_price_stats, with_verdicts
 from lockstep.operators.revisions import IS_HISTORY, PUBLISHED_TRADE
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
@@ -23,10 +23,10 @@ def history_impact(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Da
     """The buy groups that pass either with History rows kept or with them dropped, but not both ways."""
     trades = typed.where("is_buy").groupBy(*PUBLISHED_TRADE).agg(*aliased(only_history=f"bool_and({IS_HISTORY})"))
     variants = trades.selectExpr("*", "explode(if(only_history, array(true), array(true, false))) AS with_history")
-    judged = judge_groups(group_price_stats(variants, [*FI_GROUP, "with_history"]), "fi", options)
+    tested = with_verdicts(group_price_stats(variants, [*FI_GROUP, "with_history"]), "fi", options)
     outcome = "struct(passes, parties, span_abs)"
     return (
-        judged.groupBy(*FI_GROUP)
+        tested.groupBy(*FI_GROUP)
         .agg(
             *aliased(kept=f"max(if(with_history, {outcome}, NULL))", dropped=f"max(if(with_history, NULL, {outcome}))")
         )

@@ -9,7 +9,7 @@ from lockstep.analytics.groups import US_GROUP, us_buy_groups, us_buys
 from lockstep.functions.dates import utc_day
 from lockstep.functions.numbers import total
 from lockstep.functions.sql import aliased, named
-from lockstep.operators.coordination import coordinated_groups, judge_groups, may_be_narrow, must_be_narrow
+from lockstep.operators.coordination import coordinated_groups, may_be_narrow, must_be_narrow, with_verdicts
 from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
@@ -116,4 +116,4 @@ def _verdicts_by_load_day(typed: DataFrame, options: FlagOptions) -> DataFrame:
     with_medians = states.join(medians, state, "left").withColumns(
         named(median_price="coalesce(median_price, min_price)")
     )
-    return judge_groups(with_medians, "us", options)
+    return with_verdicts(with_medians, "us", options)

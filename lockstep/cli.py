@@ -6,24 +6,32 @@ from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.functions.dates import PERIODS
 from lockstep.operators.recency import MAX_LOOKBACK_DAYS
+from lockstep.operators.register_pages import extract_register_rows
 from lockstep.options import BASES, DIRECTIONS, FilingOptions, FlagOptions, RegisterOptions, require
 from lockstep.plans.daily import filings_to_flags, ingest_markets, pages_to_flags
 from lockstep.plans.fi_ingest import ingest_fi
 from lockstep.plans.flagging import Route, flag_files, flag_markets
+from lockstep.plans.merges import merge_and_flag_us, merge_register_rows, merge_us_deliveries
 from lockstep.plans.us_ingest import backfill_us, ingest_us, read_filing_index
 from lockstep.queries.catalog import QUERIES
 from lockstep.session import session_builder
-from lockstep.sources.tables import read_table, write_table
+from lockstep.sources.store import TableStore
+from lockstep.sources.tables import read_table, stream_table, write_table
+from lockstep.streaming import flags, ingest
 
 log = logging.getLogger("lockstep")
 
 Options = TypeVar("Options")
 
+_STREAM_JOBS = ("us-ingest", "documents", "fi-ingest", "fetch-health", "us-flags", "us-closed-days", "fi-flags")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 2 for unusable options or input; other failures raise."""
@@ -86,6 +94,42 @@ def _daily_fi(spark: SparkSession, args: Namespace) -> None:
     pages_to_flags(_pages(spark, args), args.output, *options, args.direction)
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the landed rows, as one batch, into a lasting table."""
+    store = TableStore(spark, args.output)
+    if args.table == "fi-register":
+        merge_register_rows(store, extract_register_rows(_pages(spark, args)), args.period)
+    elif args.table == "us-trades":
+        merge_us_deliveries(store, read_table(spark, args.data, "us_trades"), args.period)
+    else:
+        merge_and_flag_us(store, read_table(spark, args.data, "us_trades"), _options(FlagOptions, args), args.period)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep tables current as files arrive: continuously, or until caught up."""
+    arriving = partial(stream_table, spark, args.data, max_files=args.max_files)
+    filings, test = _options(FilingOptions, args), _options(FlagOptions, args)
+    into = {"path": args.output, "every": args.every}
+    by_period = {"period": args.period, **into}
+    match args.job:
+        case "us-ingest":
+            responses = read_table(spark, args.data, "responses")
+            query = ingest.stream_us_trades(arriving("index_lines"), responses, options=filings, **by_period)
+        case "documents":
+            query = ingest.stream_documents(arriving("index_lines"), arriving("responses"), options=filings, **into)
+        case "fi-ingest":
+            query = ingest.stream_register_notices(arriving("register_pages"), **by_period)
+        case "fetch-health":
+            query = ingest.stream_hourly_health(arriving("responses"), **into)
+        case "us-flags":
+            query = flags.stream_us_alerts(arriving("us_trades"), options=test, **by_period)
+        case "us-closed-days":
+            query = flags.stream_final_us_alerts(arriving("us_trades"), options=test, **into)
+        case "fi-flags":
+            query = flags.stream_fi_buys(arriving("fi_trades"), options=test, **by_period)
+    query.awaitTermination()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save them all."""
     query = QUERIES[args.name]
@@ -132,13 +176,20 @@ def _as_of_argument(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, help="look back from this day, not the latest landed")
 
 
+def _period_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("--period", choices=PERIODS, default="month", help="span of a partition (default month)")
+
+
 def _direction_argument(parser: ArgumentParser) -> None:
     parser.add_argument("--direction", choices=DIRECTIONS, help="keep every row and flag each side in its own columns")
 
 
-def _filing_arguments(parser: ArgumentParser) -> None:
+def _filing_input_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--fetched-since", type=date.fromisoformat, help="do not scan responses before this UTC day")
     parser.add_argument("--index-files", nargs="+", help="read these raw index files, not the table index_lines")
+
+
+def _filter_arguments(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("US filters", argument_default=SUPPRESS).add_argument
     add("--codes", help=f"transaction codes to keep (default {FilingOptions.codes})")
     add("--ten-percent-only", action=BooleanOptionalAction, help="keep only ten-percent owners (default)")
@@ -178,13 +229,14 @@ def _parser() -> ArgumentParser:
         return parser.add_argument
 
     landed = (_data_argument, _output_argument)
-    latest_us = (*landed, _days_argument, _as_of_argument, _filing_arguments)
+    filings = (_filing_input_arguments, _filter_arguments)
+    latest_us = (*landed, _days_argument, _as_of_argument, *filings)
     latest_fi = (*landed, _days_argument, _register_arguments)
 
     add = command("ingest-us", _ingest_us, *latest_us)
     add("--max-lookback", type=int, default=MAX_LOOKBACK_DAYS, help="calendar days to look back (default %(default)s)")
 
-    add = command("backfill-us", _backfill_us, *landed, _filing_arguments)
+    add = command("backfill-us", _backfill_us, *landed, *filings)
     add("--start", type=date.fromisoformat, required=True, help="first index day")
     add("--end", type=date.fromisoformat, help="last index day (default the first)")
     add("--redo", action="store_true", help="replace days that the table already has")
@@ -192,7 +244,7 @@ def _parser() -> ArgumentParser:
     add = command("ingest-fi", _ingest_fi, *latest_fi)
     add("--stops", help="write a table here of the page at which each crawl stopped")
 
-    add = command("ingest", _ingest, _data_argument, _as_of_argument, _filing_arguments, _register_arguments)
+    add = command("ingest", _ingest, _data_argument, _as_of_argument, *filings, _register_arguments)
     add("--us-output", required=True, help="US CSV folder to write")
     add("--fi-output", required=True, help="Swedish CSV folder to write")
     add("--us-days", type=int, default=3, help="latest index days to take (default %(default)s)")
@@ -213,6 +265,14 @@ def _parser() -> ArgumentParser:
     command("daily-us", _daily_us, *latest_us, _flag_arguments, _direction_argument)
     command("daily-fi", _daily_fi, *latest_fi, _flag_arguments, _direction_argument)
 
+    add = command("merge", _merge, *landed, _period_argument, _flag_arguments)
+    add("table", choices=("us-trades", "fi-register", "us-flags"))
+
+    add = command("stream", _stream, *landed, _period_argument, _filter_arguments, _flag_arguments)
+    add("job", choices=_STREAM_JOBS)
+    add("--every", help='keep running at this interval, such as "10 minutes"')
+    add("--max-files", type=int, help="most files in one batch")
+
     add = command("query", _query, _data_argument)
     add("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     add("--output", help="folder for the tables and files that the query writes")

@@ -8,7 +8,7 @@ from lockstep.analytics.groups import us_days
 from lockstep.functions.dates import month_start
 from lockstep.functions.sql import aliased, literals, named
 from lockstep.models.logistic import fit_logistic, with_prior, with_probability
-from lockstep.operators.coordination import judge_groups
+from lockstep.operators.coordination import with_verdicts
 from lockstep.options import FlagOptions
 from lockstep.sources.workspace import checkpointed
 
@@ -28,7 +28,7 @@ def issuer_months(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Dat
     ``inputs`` and prior_groups come only from rows filed before the month, and happened from the
     month itself. An issuer appears from the month after its first row.
     """
-    days = judge_groups(us_days(typed), "us", options)
+    days = with_verdicts(us_days(typed), "us", options)
     monthly = checkpointed(days.groupBy("issuer", *aliased(month=month_start("filing_day"))).agg(*aliased(**_COUNTS)))
     newest_first = monthly.select("month").distinct().orderBy("month", ascending=False).take(_TRAINING_MONTHS + 1)
     targets = f"cast(array({literals(row.month.isoformat() for row in newest_first)}) AS array<date>)"

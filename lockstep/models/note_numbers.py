@@ -18,7 +18,7 @@ from lockstep.operators.ownership import CITED_NOTES, explode_transactions, impu
 from lockstep.options import FlagOptions
 
 _TRANSACTION = ("xml_url", "transaction_no", "held_out", "stated_price", "rule_price")
-# One document in this many is held out, so that no note is both learned from and judged.
+# One document in this many is held out, so that no note is both learned from and tested on.
 _FOLDS = 5
 # A range's midpoint or a filing-wide price is only near the stated one. In training it counts as
 # mostly right, so it is chosen when nothing is better but loses to a number that tends to be exact.

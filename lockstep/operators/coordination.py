@@ -69,7 +69,7 @@ def group_price_stats(trades: DataFrame, keys: Sequence[str], *sums: str) -> Dat
     )
 
 
-def judge_groups(stats: DataFrame, market: str, options: FlagOptions = FlagOptions()) -> DataFrame:
+def with_verdicts(stats: DataFrame, market: str, options: FlagOptions = FlagOptions()) -> DataFrame:
     """Add span_abs, span_pct, verdict and passes to the statistics of a market's groups."""
     scale = _SCALES[market].format("median_price")
     outcome = verdict(market, literal(options.abs_tol), literal(options.pct_tol), f"{options.min_parties:d}")
@@ -87,7 +87,7 @@ def coordinated_groups(
     trades: DataFrame, keys: Sequence[str], market: str, options: FlagOptions = FlagOptions(), *sums: str
 ) -> DataFrame:
     """The statistics of the groups that pass."""
-    return judge_groups(group_price_stats(trades, keys, *sums), market, options).where("passes")
+    return with_verdicts(group_price_stats(trades, keys, *sums), market, options).where("passes")
 
 
 def coordinated_parties(
@@ -96,7 +96,7 @@ def coordinated_parties(
     """The same, once for each distinct ``party`` of the group. ``is_first`` marks one row of every group."""
 
     def passing(stats: DataFrame) -> DataFrame:
-        return judge_groups(stats, market, options).where("passes")
+        return with_verdicts(stats, market, options).where("passes")
 
     def from_lists(ordinary: DataFrame) -> DataFrame:
         groups = passing(_ordinary_stats(ordinary, keys, sums)).withColumns(named(first_party="array_min(party_list)"))

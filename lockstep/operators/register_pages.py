@@ -10,7 +10,7 @@ from lockstep.functions.dates import register_day
 from lockstep.functions.decoders import decode_entities
 from lockstep.functions.headers import PAGE_ALIASES, canonical_header
 from lockstep.functions.html_tables import mark_tables, table_rows
-from lockstep.functions.sql import aliased, exprs, literal, named
+from lockstep.functions.sql import aliased, literal, named
 from lockstep.functions.text import IGNORE_CASE, is_valid_pattern, matches
 from lockstep.operators.frames import computed_once
 from lockstep.options import RegisterOptions, require
@@ -20,9 +20,10 @@ from lockstep.sources.sizing import spread
 
 def _rows_of_every_page(pages: DataFrame, thousands: str) -> DataFrame:
     """As `extract_register_rows`, but a page without rows gives one row whose row_no is null."""
-    once = spread(pages, "crawl_id", "page").dropDuplicates(["crawl_id", "page"])
-    marked = once.withColumn("html", decode_entities(*exprs(mark_tables("html"))))
-    tables = computed_once(marked, "table", table_rows("html", "publication date"))
+    # Markup is most of a page, so it is removed before the shuffle that drops repeated pages.
+    marked = spread(pages, "crawl_id", "page").withColumns(named(html=mark_tables("html")))
+    once = marked.dropDuplicates(["crawl_id", "page"]).withColumn("html", decode_entities("html"))
+    tables = computed_once(once, "table", table_rows("html", "publication date"))
     names = f"transform(get(table, 0), header -> {canonical_header('header', PAGE_ALIASES)})"
     headed = tables.withColumns(named(names=names))
     placed = computed_once(headed, "positions", column_positions("names", FI_TRADE_COLUMNS))

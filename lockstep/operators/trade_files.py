@@ -23,7 +23,7 @@ _IS_UNUSABLE = "verdict IN ('empty', 'rejected')"
 
 
 def check_files(files: DataFrame, by: str = "publication") -> DataFrame:
-    """Split each US or Swedish file into header and records, and judge whether it can be flagged.
+    """Split each US or Swedish file into header and records, and decide whether it can be flagged.
 
     ``names`` is the header, made canonical for Swedish files. The verdict is 'empty', 'header_only',
     'rejected' (a needed column is missing, or a record is too long) or 'ok'. Only empty and rejected

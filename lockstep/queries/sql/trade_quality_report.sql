@@ -12,10 +12,10 @@ WITH cells AS (
         unnest([pub_date, t.tx_date, t.price, t.volume, buyer, t.issuer, nature, t.currency, t.isin]),
         unnest([pub_day IS NULL, tx_day IS NULL, r.price IS NULL, r.volume IS NULL])
     FROM fi_trades t JOIN fi_rows r USING (row_id)
-), judged AS (
+), marked AS (
     SELECT *, regexp_full_match(coalesce(written, ''), '[\s\pZ]*') AS blank FROM cells
 )
 SELECT market, date_trunc('month', load_day)::DATE AS load_month, field, count(*) AS row_count,
     count(*) FILTER (blank) AS missing, count(*) FILTER (unread AND NOT blank) AS unreadable
-FROM judged
+FROM marked
 GROUP BY ALL

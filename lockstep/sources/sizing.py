@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 # Spark gives a task at least this much of a file, however costly its rows are.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SPREAD_BYTES_PER_TASK = 64 << 10
+_ONE_TASK_BYTES = 10 << 20
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -12,8 +13,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are so few that Spark would broadcast them whole."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows are a few megabytes at most, and so few that the session would broadcast them whole."""
+    return _estimated_bytes(rows) <= min(_ONE_TASK_BYTES, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def spread_tasks(rows: DataFrame) -> int | None:

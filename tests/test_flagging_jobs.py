@@ -8,6 +8,7 @@ from lockstep.cli import main
 from lockstep.plans.flagging import Route, flag_files
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.csv_folders import read_trades_csv
+from lockstep.sources.store import TableStore
 from tests import builders as make
 from tests.support import land, values
 
@@ -126,3 +127,27 @@ def test_backfill_and_query_commands(spark, data_dir):
     assert len(list((data_dir / "store" / "commits").glob("*.json"))) == 1
     assert run("query index_filings --data {dir} --save {dir}/filings", dir=data_dir) == 0
     assert values(spark.read.parquet(str(data_dir / "filings")), "company_name") == ["ALDER  MINING INC"]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "commits", "rows"),
+    [
+        ("merge us-trades", "trades", 1, 2),
+        ("merge us-flags --period day", "flagged", 1, 2),
+        ("merge fi-register", "notices", 1, 1),
+        ("stream us-flags --max-files 1 --abs-tol 1", "alerts", 2, 1),
+        ("stream us-closed-days", "open", 1, 2),
+        ("stream us-ingest --codes S --no-ten-percent-only", "trades", 1, 1),
+        ("stream documents", "documents", 1, 1),
+        ("stream fi-ingest --period year", "notices", 1, 1),
+        ("stream fi-flags", "buys", 1, 1),
+        ("stream fetch-health", "hours", 1, 1),
+    ],
+)
+def test_merge_and_stream_commands(spark, data_dir, command, table, commits, rows):
+    land(data_dir, "us_trades", [make.us_trade("a")])
+    land(data_dir, "us_trades", [make.us_trade("b", price="11", row_id=2)])
+    land(data_dir, "fi_trades", [make.fi_trade()])
+    assert run(command + " --data {dir} --output {dir}/store", dir=data_dir) == 0
+    store = TableStore(spark, str(data_dir / "store"))
+    assert (store.version, store.read(table).count()) == (commits, rows)
