@@ -37,7 +37,7 @@ class Route:
     in_place: bool = False
 
     def __post_init__(self) -> None:
-        require(self.in_place != bool(self.output), f"Give {self.source} an output or ask for in place, not both")
+        require(self.in_place != bool(self.output), f"{self.source} needs exactly one of an output and in place")
 
     def target(self, spark: SparkSession) -> str:
         """The path to write, which must not be, hold or lie in the input unless that was asked for."""
