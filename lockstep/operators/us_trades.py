@@ -1,14 +1,12 @@
 """From index lines and landed responses to the US trade table."""
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from lockstep.functions.dates import iso_day
 from lockstep.functions.numbers import decimal_number
-from lockstep.functions.parties import is_individual
-from lockstep.functions.sql import aliased, literals
+from lockstep.functions.sql import aliased
 from lockstep.operators.filing_documents import resolve_documents
 from lockstep.operators.filing_index import index_entries
 from lockstep.operators.frames import union_batches
@@ -19,22 +17,10 @@ from lockstep.operators.ownership import (
     ownership_bodies,
 )
 from lockstep.operators.skew import lookup
+from lockstep.operators.trade_filters import filter_owner_transactions, funnel_steps
 from lockstep.options import FilingOptions
 from lockstep.sources.workspace import checkpointed, staged
 
-# Exchange tickers are short and have no dot; the rest are taken for over-the-counter or foreign.
-_IS_LISTED = "length(ticker) BETWEEN 1 AND 6 AND NOT contains(ticker, '.')"
-
-
-def ingest_filters(options: FilingOptions) -> dict[str, str]:
-    """The conditions on an owner-transaction, in order, each under its name in the funnel."""
-    return {
-        "after_ticker": "true" if options.keep_otc else _IS_LISTED,
-        "after_ten_percent": "is_ten_percent_owner" if options.ten_percent_only else "true",
-        "after_individuals": f"NOT {is_individual('owner_name')}",
-        "kept": f"transaction_code IN ({literals(options.code_list)})" if options.code_list else "false",
-    }
-
 
 def project_us_trades(rows: DataFrame, *carried: str) -> DataFrame:
     """The `carried` columns and the twelve typed trade columns of owner-transactions with their entries."""
@@ -84,7 +70,7 @@ class ParsedFilings:
 
     def trades(self) -> DataFrame:
         """One row per index entry, kept transaction and owner. A repeated entry repeats its rows."""
-        kept = self.owner_transactions().where(self._funnel_steps()["kept"])
+        kept = filter_owner_transactions(self.owner_transactions(), self.options)
         return project_us_trades(lookup(self.entries, kept, ["accession_url"]), "index_date")
 
     def malformed(self) -> DataFrame:
@@ -93,7 +79,7 @@ class ParsedFilings:
 
     def funnel(self, lines: DataFrame) -> DataFrame:
         """What was listed, resolved, scanned and left by each filter, for each day of the lines and in total."""
-        steps = self._funnel_steps()
+        steps = funnel_steps(self.options)
         passed = self.owner_transactions().select("accession_url", *aliased(**steps))
         by_filing = (
             union_batches(self.chosen.selectExpr("accession_url", "true AS resolved"), passed)
@@ -112,11 +98,6 @@ class ParsedFilings:
 
     def daily_counts(self) -> DataFrame:
         """Just the two ends of the funnel, scanned and kept, for the index days that have any."""
-        rows = self.owner_transactions().selectExpr("accession_url", f"{self._funnel_steps()['kept']} AS is_kept")
+        rows = self.owner_transactions().select("accession_url", *aliased(is_kept=funnel_steps(self.options)["kept"]))
         listed = lookup(self.entries, rows, ["accession_url"])
         return listed.groupBy("index_date").agg(*aliased(scanned="count(*)", kept="count_if(is_kept)"))
-
-    def _funnel_steps(self) -> dict[str, str]:
-        """Each step's condition, together with those of the steps before it."""
-        filters = {"scanned": "true", **ingest_filters(self.options)}
-        return dict(zip(filters, accumulate(filters.values(), "{} AND {}".format), strict=True))

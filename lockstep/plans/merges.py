@@ -17,6 +17,7 @@ from lockstep.operators.typed_trades import typed_fi_trades
 from lockstep.options import FlagOptions
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.store import TableStore, partitions_of
+from lockstep.sources.workspace import staged, staged_if_large
 
 _DELIVERY = ("accession_url", "loaded_at")
 _NOTICE = ("issuer", "pub_day", "tx_date", "party", "nature", "price", "volume", "currency", "isin", "instrument")
@@ -53,12 +54,11 @@ def merge_us_deliveries(store: TableStore, batch: DataFrame, period: str = "mont
     """
     store.pin(period=period)
     load_period = period_label(utc_day("loaded_at"), period)
-    arriving = batch.selectExpr(*_DELIVERY).distinct()
-    known = store.read("deliveries", like=arriving)
-    new = store.append("deliveries", lookup(arriving, known, _DELIVERY, "anti"))
-
-    earlier = lookup(known, new, ["accession_url"], "semi")
-    affected = new.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
+    arriving = staged_if_large(batch.selectExpr(*_DELIVERY).distinct())
+    earlier = lookup(store.read("deliveries", like=arriving), arriving, ["accession_url"], "semi")
+    both = arriving.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
+    affected = staged(both.groupBy(*_DELIVERY).agg(*aliased(is_new="bool_and(is_new)")))
+    store.append("deliveries", affected.where("is_new").drop("is_new"))
     filings = affected.groupBy("accession_url").agg(
         *aliased(latest="max(struct(loaded_at, is_new))", first_seen="min(loaded_at)", seen="count(*)")
     )
@@ -67,9 +67,10 @@ def merge_us_deliveries(store: TableStore, batch: DataFrame, period: str = "mont
     incoming = batch.selectExpr("*", "timestamp(NULL) AS first_loaded_at", "bigint(NULL) AS deliveries")
     stored = store.read("trades", touched, like=incoming)
     rows = incoming.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
+    # An affected filing keeps its latest delivery, from the batch only if that delivery is new.
     merged = (
         lookup(rows, filings, ["accession_url"], "left")
-        .where("if(latest IS NULL, NOT is_new, latest = struct(loaded_at, is_new))")
+        .where("latest IS NULL OR latest = struct(loaded_at, is_new)")
         .withColumns(
             named(first_loaded_at="coalesce(first_seen, first_loaded_at)", deliveries="coalesce(seen, deliveries)")
         )
@@ -112,16 +113,15 @@ def merge_and_flag_us(
     """
     store.pin(options=options, period=period)
     group_period = period_label(iso_day("filing_date" if options.by == "publication" else "trade_date"), period)
-    seen = store.read("flagged", partitions_of(batch, group_period) if store.version else [], like=batch)
-    new = batch.join(seen.select("row_id"), "row_id", "anti")
-    touched = None
-    rows = new.selectExpr("*", f"{_NO_FLAG_STATE} AS earlier")
+    rows, touched = batch.selectExpr("*", f"{_NO_FLAG_STATE} AS earlier"), None
     if store.version:
+        seen = store.read("flagged", partitions_of(batch, group_period)).select("row_id")
+        new = staged_if_large(rows.join(seen, "row_id", "anti"))
         touched = partitions_of(new, group_period)
         if not touched:
             return
         stored = store.read("flagged", touched).withColumns(named(earlier=_FLAG_STATE))
-        rows = rows.unionByName(stored.drop("merge_no", *FLAG_COLUMNS))
+        rows = new.unionByName(stored.drop("merge_no", *FLAG_COLUMNS))
     flagged = flag_us(rows, options).selectExpr("*", f"{store.version + 1} AS merge_no")
     store.replace("flagged", flagged, group_period, touched)
     store.commit()

@@ -18,7 +18,7 @@ from tests.support import land
 def spark(tmp_path_factory):
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.ui.retainedExecutions", "10")

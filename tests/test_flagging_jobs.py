@@ -3,14 +3,17 @@
 import gzip
 
 import pytest
+from pyspark import TaskContext
 
 from lockstep.cli import main
-from lockstep.plans.flagging import Route, flag_files
+from lockstep.operators.flagging import flag_us
+from lockstep.plans.flagging import Route, flag_files, write_flagged
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.csv_folders import read_trades_csv
 from lockstep.sources.store import TableStore
+from lockstep.sources.tables import read_table
 from tests import builders as make
-from tests.support import land, values
+from tests.support import assert_same_rows, land, records_of, values
 
 FLAGS = ",".join(FLAG_COLUMNS)
 US_HEADER = "buyer,issuer,trade_date,filing_date,price"
@@ -151,3 +154,16 @@ def test_merge_and_stream_commands(spark, data_dir, command, table, commits, row
     assert run(command + " --data {dir} --output {dir}/store", dir=data_dir) == 0
     store = TableStore(spark, str(data_dir / "store"))
     assert (store.version, store.read(table).count()) == (commits, rows)
+
+
+def test_failed_and_retried_tasks_change_no_row_and_no_count(spark, odd_tables, tmp_path):
+    def fail_each_task_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("an executor loss, made up for the test")
+
+    trades = read_table(spark, odd_tables, "us_trades").repartition(3, "row_id")
+    unreliable = trades.mapInArrow(fail_each_task_once, trades.schema)
+    calm, troubled = str(tmp_path / "calm"), str(tmp_path / "troubled")
+    assert write_flagged(flag_us(unreliable), troubled) == write_flagged(flag_us(trades), calm)
+    assert_same_rows(records_of(read_trades_csv(spark, troubled)), records_of(read_trades_csv(spark, calm)))
