@@ -107,23 +107,28 @@ def merge_register_rows(store: TableStore, rows: DataFrame, period: str = "month
 def merge_and_flag_us(
     store: TableStore, batch: DataFrame, options: FlagOptions = FlagOptions(), period: str = "month"
 ) -> None:
-    """Add the batch's unseen rows to the table "flagged", and flag their periods anew.
+    """Add the batch's unseen rows to the table "flagged", and flag their groups anew.
 
     A late row can flag or unflag the stored rows of its group, so those are tested again with it.
     """
     store.pin(options=options, period=period)
-    group_period = period_label(iso_day("filing_date" if options.by == "publication" else "trade_date"), period)
-    rows, touched = batch.selectExpr("*", f"{_NO_FLAG_STATE} AS earlier"), None
+    basis = "filing" if options.by == "publication" else "trade"
+    day_period = period_label(f"{basis}_day", period)
+    new = batch.selectExpr("*", f"{iso_day(f'{basis}_date')} AS {basis}_day", f"{_NO_FLAG_STATE} AS earlier")
     if store.version:
-        seen = store.read("flagged", partitions_of(batch, group_period)).select("row_id")
-        new = staged_if_large(rows.join(seen, "row_id", "anti"))
-        touched = partitions_of(new, group_period)
-        if not touched:
+        seen = store.read("flagged", partitions_of(new, day_period)).select("row_id")
+        new = staged(new.join(seen, "row_id", "anti"))
+        if new.isEmpty():
             return
-        stored = store.read("flagged", touched).withColumns(named(earlier=_FLAG_STATE))
-        rows = new.unionByName(stored.drop("merge_no", *FLAG_COLUMNS))
-    flagged = flag_us(rows, options).selectExpr("*", f"{store.version + 1} AS merge_no")
-    store.replace("flagged", flagged, group_period, touched)
+
+    def flagged(read: Reader) -> DataFrame:
+        rows = new
+        if store.version:
+            stored = read("flagged").withColumns(named(earlier=_FLAG_STATE))
+            rows = new.unionByName(stored.drop("merge_no", *FLAG_COLUMNS))
+        return flag_us(rows, options).selectExpr("*", f"{store.version + 1} AS merge_no")
+
+    refresh(store, "flagged", new.select("issuer", f"{basis}_day"), day_period, flagged)
     store.commit()
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.functions.dates import iso_day, utc_day
+from lockstep.functions.dates import utc_day
 from lockstep.operators.register_pages import extract_register_rows
 from lockstep.plans.merges import last_flag_changes, merge_and_flag_us, merge_register_rows, merge_us_deliveries
 from lockstep.schemas import FLAG_COLUMNS
@@ -34,9 +34,8 @@ def us_flags_incremental(spark: SparkSession, data_dir: str, output: str | None
     store = TableStore(spark, output or new_folder(spark, "us-flagged"))
     for batch in _earlier_and_latest(read_table(spark, data_dir, "us_trades"), "loaded_at"):
         merge_and_flag_us(store, batch)
-    return last_flag_changes(store).selectExpr(
-        "row_id", "issuer", f"{iso_day('filing_date')} AS filing_day", *FLAG_COLUMNS, "was_coordinated", "outcome"
-    )
+    changes = last_flag_changes(store)
+    return changes.selectExpr("row_id", "issuer", "filing_day", *FLAG_COLUMNS, "was_coordinated", "outcome")
 
 
 def _earlier_and_latest(rows: DataFrame, landed_at: str) -> tuple[DataFrame, DataFrame]:

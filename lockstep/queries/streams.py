@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.operators.typed_trades import typed_fi_trades
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.store import TableStore
 from lockstep.sources.tables import read_table, stream_table
@@ -61,5 +60,5 @@ def stream_fi_flags(spark: SparkSession, data_dir: str, output: str | None = Non
     """Keep the deduplicated, flagged Swedish buys current as notices and their revisions arrive."""
     output = output or new_folder(spark, "fi-flag-stream")
     flags.stream_fi_buys(stream_table(spark, data_dir, "fi_trades"), output).awaitTermination()
-    buys = typed_fi_trades(TableStore(spark, output).read("buys"))
+    buys = TableStore(spark, output).read("buys")
     return buys.selectExpr("row_id", "issuer", "party", "pub_day", "price", "volume", "status", *FLAG_COLUMNS)

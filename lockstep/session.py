@@ -8,6 +8,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark removes its own checkpoints once nothing reads them, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and iterations repeat their generated code; keep it compiled, and shared between sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

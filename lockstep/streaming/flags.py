@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lockstep.functions.dates import period_label, register_day
+from lockstep.functions.dates import period_label
 from lockstep.operators.coordination import coordinated_groups
 from lockstep.operators.flagging import flag_fi
-from lockstep.operators.typed_trades import parse_locale_numbers, typed_us_trades
+from lockstep.operators.typed_trades import typed_fi_trades, typed_us_trades
 from lockstep.options import FlagOptions, require
 from lockstep.plans.merges import Reader, refresh
-from lockstep.sources.store import TableStore, partitions_of
-from lockstep.sources.workspace import checkpointed
+from lockstep.schemas import FLAG_COLUMNS
+from lockstep.sources.store import TableStore
+from lockstep.sources.workspace import checkpointed, staged
 from lockstep.streaming.sink import maintain
 
 _SECONDS_PER_DAY = 86_400
@@ -86,12 +87,15 @@ def stream_fi_buys(
     The best of the stored survivor and the arrivals is the best of all copies, so displaced rows
     need not be remembered.
     """
-    day_period = period_label(register_day("pub_date" if options.by == "publication" else "tx_date"), period)
+    day = "pub_day" if options.by == "publication" else "tx_day"
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         store.pin(options=options, period=period)
-        touched = partitions_of(batch, day_period)
-        survivors = store.read("buys", touched, like=batch).selectExpr(*batch.columns)
-        store.replace("buys", flag_fi(survivors.unionByName(batch), options), day_period, touched)
+        batch = staged(batch)
 
-    return maintain(parse_locale_numbers(rows), path, apply, every)
+        def flagged(read: Reader) -> DataFrame:
+            return flag_fi(batch.unionByName(read("buys").drop(*FLAG_COLUMNS)) if store.version else batch, options)
+
+        refresh(store, "buys", batch.select("issuer", day), period_label(day, period), flagged)
+
+    return maintain(typed_fi_trades(rows).where("is_buy"), path, apply, every)
