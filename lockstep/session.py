@@ -6,6 +6,7 @@ _SETTINGS = {
     # The joins rely on adaptive execution to measure their inputs and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark removes its own checkpoints once nothing reads them, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and iterations repeat their generated code; keep it compiled, and shared between sessions.

@@ -1,9 +1,11 @@
 """Coordination flags that follow arriving trades."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lockstep.functions.dates import period_label
+from lockstep.functions.dates import iso_day, period_label, utc_day
 from lockstep.operators.coordination import coordinated_groups
 from lockstep.operators.flagging import flag_fi
 from lockstep.operators.typed_trades import typed_fi_trades, typed_us_trades
@@ -14,8 +16,6 @@ from lockstep.sources.store import TableStore
 from lockstep.sources.workspace import checkpointed, staged
 from lockstep.streaming.sink import maintain
 
-_SECONDS_PER_DAY = 86_400
-
 
 def stream_us_alerts(
     trades: DataFrame, path: str, options: FlagOptions = FlagOptions(), period: str = "month", every: str | None = None
@@ -51,30 +51,32 @@ def stream_final_us_alerts(
     """Append to "alerts" each coordinated issuer and filing day, once, when the day has closed.
 
     A day closes at 00:00 UTC `grace_days` later, by the clock of the greatest loaded_at so far. Its
-    buys wait in "open" until then. Rows that are undated, were loaded after their day closed, or
-    arrive after it was closed go to "set_aside". Spark's watermark cannot serve here, because it
-    would advance with the filing days in the data, and one mistyped year would close everything.
+    buys wait in their partition of "open" until then. Rows that are undated, were loaded after their
+    day closed, or arrive after it was closed go to "set_aside". Spark's watermark cannot serve here,
+    because it would advance with the filing days in the data, and one mistyped year would close everything.
     """
     require(options.by == "publication", "Only filing days can be closed")
     keys = ["issuer", "filing_day"]
-    closes_at = f"((unix_date(filing_day) + {grace_days:d}L) * {_SECONDS_PER_DAY})"
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         store.pin(options=options, grace_days=grace_days)
-        seen_at = f"greatest(unix_seconds(loaded_at), {store.notes.get('clock', 'NULL')})"
-        reason = f"CASE WHEN filing_day IS NULL THEN 'undated' WHEN {seen_at} >= {closes_at} THEN 'late' END"
-        rows = typed_us_trades(batch.selectExpr("*", "struct(*) AS landed")).selectExpr("*", f"{reason} AS reason")
-        store.append("set_aside", rows.where("reason IS NOT NULL").selectExpr("landed.*", "reason"))
-
-        clock = batch.selectExpr(f"max({seen_at})").first()[0]
-        if clock is not None:
-            store.notes["clock"] = clock
-        is_closed = f"{closes_at} <= {store.notes.get('clock', 'NULL')}"
-        on_time = rows.where("reason IS NULL AND side = 'buy'").selectExpr(*keys, "party", "price")
-        buys = checkpointed(store.read("open", like=on_time).unionByName(on_time))
-        alerts = coordinated_groups(buys.where(is_closed), keys, "us", options)
+        closed_before = store.notes.get("closed_through", date.min.isoformat())
+        closed_on_arrival = f"greatest({utc_day('loaded_at')} - {grace_days:d}, DATE'{closed_before}')"
+        closed_through = batch.selectExpr(f"string(max({closed_on_arrival}))").first()[0] or closed_before
+        store.notes["closed_through"] = closed_through
+
+        day = iso_day("filing_date")
+        aside = batch.where(f"({day} > {closed_on_arrival}) IS NOT TRUE")
+        store.append("set_aside", aside.selectExpr("*", f"if({day} IS NULL, 'undated', 'late') AS reason"))
+
+        on_time = typed_us_trades(batch).where(f"side = 'buy' AND filing_day > {closed_on_arrival}")
+        buys = checkpointed(on_time.selectExpr(*keys, "party", "price"))
+        is_closed = f"filing_day <= DATE'{closed_through}'"
+        closing = [part for part in store.partitions("open") if closed_before < part <= closed_through]
+        due = store.read("open", closing, like=buys).unionByName(buys.where(is_closed))
+        alerts = coordinated_groups(due, keys, "us", options)
         store.append("alerts", alerts.selectExpr(*keys, "parties", "trades", "span_abs", "median_price"))
-        store.replace("open", buys.where(f"NOT {is_closed}"))
+        store.replace("open", buys.where(f"NOT {is_closed}"), "string(filing_day)", closing)
 
     return maintain(trades, path, apply, every)
 

@@ -29,6 +29,7 @@ def skewed(spark):
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(skewed, settings, plan_of):
     tiny_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
