@@ -9,7 +9,7 @@ from lockstep.functions.sql import exprs, named
 from lockstep.sources.sizing import fits_one_task
 from lockstep.sources.workspace import checkpointed, staged
 
-# A group with more rows than this session setting allows is never handed to one task.
+# The session setting for the most rows that one task may be given as a group, unless the whole input is tiny.
 MAX_GROUP_ROWS = "spark.lockstep.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
 
@@ -114,7 +114,7 @@ def tiled_pairs(members: DataFrame, keys: Sequence[str], first_where: str = "tru
     """Pair the members of each group that satisfy `first_where`, as ``first``, with the others, as ``second``.
 
     `members` has the keys, ``member`` and the group's size ``members``. A large group is cut into
-    square tiles that are joined by different tasks, so no task gets more than a tile's worth of it.
+    square tiles that are joined by different tasks, so its pairs are shared among all of them.
     """
     tiles = f"int(ceil(members / {_TILE_SIDE}))"
     own, every = f"int(pmod(xxhash64(member), {tiles}))", f"explode(sequence(0, {tiles} - 1))"
