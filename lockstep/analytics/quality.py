@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from lockstep.functions.dates import iso_day, month_start, register_day, utc_day
 from lockstep.functions.numbers import decimal_number, locale_number
 from lockstep.functions.parties import is_named
-from lockstep.functions.sql import aliased, literal, named
+from lockstep.functions.sql import aliased, all_present, literal, named
 from lockstep.functions.text import is_blank
 from lockstep.functions.urls import filing_folder
 from lockstep.operators.coordination import tolerance
 from lockstep.operators.filing_documents import IS_TRANSIENT_ERROR
-from lockstep.operators.frames import union_batches
+from lockstep.operators.frames import selected_once, union_batches
 from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.ownership import explode_transactions, impute_note_prices
 from lockstep.operators.skew import by_group_size, lookup
@@ -70,8 +70,8 @@ def repeated_trades(typed: DataFrame) -> DataFrame:
         measures = aliased(first_row_id="min(row_id)", copies="count(*)", filings=filings, loads=loads)
         return rows.groupBy(*trade).agg(*measures).where("copies > 1")
 
-    known = typed.where(f"{is_named('party')} AND issuer IS NOT NULL AND trade_day IS NOT NULL")
     day = ["issuer", "trade_day"]
+    known = typed.where(f"{is_named('party')} AND {all_present(day)}")
     # Most trades have one row, so two distinct counts would only triple the shuffle. They are kept
     # for the days on which a trade can have too many copies for one task.
     repeated = by_group_size(
@@ -90,9 +90,8 @@ def price_outliers(typed: DataFrame, factor: float = 5, min_prices: int = 5) ->
     Grants at a price of zero are no outliers. A month needs `min_prices` positive prices.
     """
     keys = ["issuer", "month"]
-    priced = typed.where("price != 0 AND issuer IS NOT NULL AND trade_day IS NOT NULL").selectExpr(
-        "row_id", "issuer", "trade_day", "price", f"{month_start('trade_day')} AS month"
-    )
+    parsed = selected_once(typed, "row_id", "issuer", "trade_day", "price")
+    priced = parsed.withColumns(named(month=month_start("trade_day"))).where(f"price != 0 AND {all_present(keys)}")
     positive = priced.where("price > 0").selectExpr(*keys, "price")
     months = aggregate_with_median(positive, keys, "price", "count(*) AS prices")
     return (
@@ -108,7 +107,7 @@ def disclosure_delays(us: DataFrame, fi: DataFrame) -> DataFrame:
     """The days from trade to disclosure, by market and month. Percentiles are exact, from a histogram."""
 
     def delays(typed: DataFrame, market: str, traded: str, reported: str) -> DataFrame:
-        return typed.selectExpr(
+        return selected_once(typed, traded, reported).selectExpr(
             f"'{market}' AS market",
             f"{month_start(reported)} AS report_month",
             f"datediff({reported}, {traded}) AS delay",

@@ -24,6 +24,11 @@ def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     return rows.withColumn(name, F.expr(f"explode_outer(array({expression}))"))
 
 
+def selected_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select parsed columns in the same way, ahead of filters that keep most rows but read them many times."""
+    return rows.selectExpr(f"inline_outer(array(struct({', '.join(columns)})))")
+
+
 def in_fixed_order(rows: DataFrame) -> DataFrame:
     """Partition and order the rows by their values alone.
 

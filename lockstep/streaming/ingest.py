@@ -112,6 +112,6 @@ def stream_hourly_health(responses: DataFrame, path: str, every: str | None = No
     hours = counts.selectExpr("*", "response_count - usable_xml - not_found - transient_errors AS others")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        store.replace("hours", batch.hint("rebalance"))
+        store.replace("hours", batch)
 
     return maintain(hours, path, apply, every, output_mode="complete")

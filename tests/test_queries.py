@@ -1,6 +1,9 @@
 """Every query with an exact result, against its SQL or its brute-force version."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
@@ -9,6 +12,7 @@ from lockstep.queries.catalog import QUERIES
 from tests.brute_force import FAMILIES, expected
 from tests.support import SQL, assert_same_rows, records_of
 
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
 EXACT = [name for name in QUERIES if name in SQL or name in FAMILIES]
 # One query for each way in which the size of a group changes the plan.
 SIZE_DEPENDENT = [
@@ -28,6 +32,11 @@ SIZE_DEPENDENT = [
 ]
 
 
+class Result(NamedTuple):
+    columns: str
+    rows: list[dict]
+
+
 @pytest.fixture(scope="class")
 def results(request, spark, settings):
     """The results of the class's selected queries. Tiny queries leave most cores idle, so several run at once."""
@@ -35,10 +44,11 @@ def results(request, spark, settings):
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
 
     def run(name):
-        return records_of(QUERIES[name](spark, data_dir))
+        result = QUERIES[name](spark, data_dir)
+        return Result(", ".join(f"{column} {kind}" for column, kind in result.dtypes), records_of(result))
 
     with settings(request.cls.session_settings), ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
 
 
 class TestSampleTables:
@@ -47,7 +57,7 @@ class TestSampleTables:
 
     @pytest.mark.parametrize("name", EXACT)
     def test_result(self, name, results, sample_tables):
-        assert_same_rows(results[name].result(), expected(name, sample_tables))
+        assert_same_rows(results[name].result().rows, expected(name, sample_tables))
 
 
 class TestOddTablesInAnotherTimeZone:
@@ -58,7 +68,7 @@ class TestOddTablesInAnotherTimeZone:
     def test_result(self, name, results, odd_tables):
         wanted = expected(name, odd_tables)
         assert wanted, "the odd tables should give every query some rows"
-        assert_same_rows(results[name].result(), wanted)
+        assert_same_rows(results[name].result().rows, wanted)
 
 
 class TestOversizedGroupsWithoutBroadcasts:
@@ -67,7 +77,7 @@ class TestOversizedGroupsWithoutBroadcasts:
 
     @pytest.mark.parametrize("name", SIZE_DEPENDENT)
     def test_result(self, name, results, odd_tables):
-        assert_same_rows(results[name].result(), expected(name, odd_tables))
+        assert_same_rows(results[name].result().rows, expected(name, odd_tables))
 
 
 class TestEmptyTables:
@@ -83,4 +93,8 @@ class TestEmptyTables:
 
     @pytest.mark.parametrize("name", QUERIES)
     def test_only_fixed_rows_remain(self, name, results):
-        assert len(results[name].result()) == self.fixed_rows.get(name, 0)
+        assert len(results[name].result().rows) == self.fixed_rows.get(name, 0)
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_columns_are_as_documented(self, name, results):
+        assert results[name].result().columns == re.search(rf"(?s)### {name}\n.*?Returns `(.*?)`", GUIDE)[1]
