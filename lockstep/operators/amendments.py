@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from lockstep.functions.parties import us_party
 from lockstep.functions.sql import aliased, all_present, named
 from lockstep.functions.text import fold
 from lockstep.functions.urls import accession_number
@@ -12,26 +11,17 @@ from lockstep.operators.us_trades import ParsedFilings, project_us_trades
 from lockstep.schemas import US_TRADE_COLUMNS
 from lockstep.sources.workspace import checkpointed
 
-_REPORT = ("issuer", "party", "period_of_report")
-
 
 def apply_amendments(filings: ParsedFilings) -> DataFrame:
     """The transactions in force after all amendments, unfiltered, one row per transaction and owner.
 
-    A filing counts once, however many days and folders list it. An amendment names no original, so
-    it is taken to amend the owner's latest earlier or same-day filing for the same issuer and period.
-    It restates only the lines that it corrects. A restated line has the day and code of the old one,
-    and its shares or else its price. Lines that were not restated stand, as do an amendment's new
-    lines. ``replaces`` is the accession number of the first version of a restated line.
+    A filing counts once, however many days and folders list it. An amendment does not name its
+    original, and restates only the lines that it corrects. So each of its lines is taken to replace
+    the latest line, filed on or before its day, with the same issuer, owner, trade day and code, and
+    with the same shares or else the same price. Other lines stand, in originals and amendments alike.
+    ``replaces`` is the accession number of the first version of a restated line.
     """
-    lines = checkpointed(_lines_of_each_filing(filings))
-    amendable = lines.where(f"NOT is_amendment AND {all_present([*_REPORT, 'buyer'])}")
-    originals = amendable.selectExpr("*", "accession AS original")
-    amending = join_as_of(lines.where("is_amendment"), originals, _REPORT, "filing_date", "original")
-    chains = amending.unionByName(lines.where("NOT is_amendment"), allowMissingColumns=True).withColumns(
-        named(original="coalesce(original, accession)", replaces="string(NULL)")
-    )
-    current = _keep_latest_version(_keep_latest_version(chains, "shares"), "price")
+    current = _keep_latest_version(_keep_latest_version(_lines_of_each_filing(filings), "shares"), "price")
     return current.selectExpr("accession", "transaction_no", "owner_no", "form_type", "replaces", *US_TRADE_COLUMNS)
 
 
@@ -49,31 +39,38 @@ def _lines_of_each_filing(filings: ParsedFilings) -> DataFrame:
         "transaction_no",
         "owner_no",
         "form_type",
-        "period_of_report",
         "form_type != '4' AS is_amendment",
-        f"{us_party('owner_name')} AS party",
+        "coalesce(date_filed, index_date) AS filed_on",
+        "string(NULL) AS replaces",
+        f"{fold('issuer')} AS company",
+        f"{fold('owner_name')} AS party",
         f"{fold('transaction_code')} AS code",
     )
 
 
 def _keep_latest_version(lines: DataFrame, same: str) -> DataFrame:
-    """Of the still unmatched lines of a chain that agree in day, code and `same`, keep the latest.
+    """Match the still unmatched lines that also agree in `same`, and keep the latest version of each.
 
     Equal lines within one filing are separate trades, and are matched in their order.
     """
-    line = ["original", "party", "trade_date", "code", same, "replaces"]
-    occurrence = f"row_number() OVER (PARTITION BY accession, {', '.join(line)} ORDER BY transaction_no, owner_no)"
+    trade = ["company", "party", "trade_date", "code", same]
+    line = [*trade, "occurrence"]
+    equal_lines = f"PARTITION BY accession, replaces, {', '.join(trade)} ORDER BY transaction_no, owner_no"
+    occurrence = f"if(replaces IS NULL AND {all_present(trade)}, row_number() OVER ({equal_lines}), NULL)"
     numbered = checkpointed(lines.withColumns(named(occurrence=occurrence)))
-    version = "struct(filing_date, is_amendment, accession)"
+
+    originals = numbered.where("NOT is_amendment").selectExpr("*", "accession AS original")
+    amending = checkpointed(join_as_of(numbered.where("is_amendment"), originals, line, "filed_on", "original"))
+    version = "struct(filed_on, accession)"
     restated = (
-        numbered.where(f"replaces IS NULL AND {same} IS NOT NULL")
-        .groupBy(*line, "occurrence")
-        .agg(*aliased(earliest=f"min({version}).accession", latest=f"max({version}).accession"))
+        amending.where("occurrence IS NOT NULL")
+        .groupBy(*line, "original")
+        .agg(*aliased(earliest=f"coalesce(original, min({version}).accession)", latest=f"max({version}).accession"))
         .where("earliest != latest")
     )
     return (
-        lookup(numbered, restated, [*line, "occurrence"], "left", nulls_match=True)
+        lookup(amending.unionByName(originals), restated, [*line, "original"], "left", nulls_match=True)
         .where("latest IS NULL OR accession = latest")
         .withColumns(named(replaces="coalesce(replaces, earliest)"))
-        .drop("occurrence", "earliest", "latest")
+        .drop("occurrence", "original", "earliest", "latest")
     )

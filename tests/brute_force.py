@@ -8,7 +8,7 @@ import re
 import statistics
 import zlib
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import cache, cached_property
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -214,6 +214,37 @@ def price_from_notes(document, transaction):
     return next((price for price in found if price["price_rule"]), found[-1])
 
 
+def typed_trade(row):
+    return {
+        **pick(row, "issuer", "ticker", "transaction_code", "accession_url", "xml_url"),
+        **{"buyer": row["owner_name"], "filing_date": row["date_filed"], "shares": us_number(row["shares"])},
+        "trade_date": us_day(row["transaction_date"] or row["period_of_report"]),
+        "price": us_number(row["stated_price"] or row["price_avg_from_note"]),
+        **{name: row[name] or None for name in ("price_min_from_note", "price_max_from_note")},
+    }
+
+
+def latest_versions(lines, same):
+    def filed(line):
+        return line["filing_date"] or line["index_date"], line["form_type"] != "4", line["accession"]
+
+    seen, chains, latest_chain = Counter(), [], {}
+    for line in sorted(lines, key=lambda line: (*filed(line), line["transaction_no"], line["owner_no"])):
+        parts = [line[name] for name in ("issuer", "buyer", "trade_date", "transaction_code", same)]
+        if line["replaces"] or None in parts:
+            yield line
+            continue
+        trade = str(parts).upper()
+        seen[trade, line["accession"]] += 1
+        key = trade, seen[trade, line["accession"]]
+        if line["form_type"] == "4" or key not in latest_chain:
+            latest_chain[key] = []
+            chains.append(latest_chain[key])
+        latest_chain[key].append(line)
+    for chain in chains:
+        yield chain[-1] | {"replaces": chain[0]["accession"] if chain[1:] else None}
+
+
 class TableCollector(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -385,14 +416,19 @@ class Filings:
         return stages
 
     def stream_us_ingest(self, codes=("P", "C"), strict=True):
-        for row in self._stages(codes, strict)["kept"]:
-            yield {
-                **pick(row, "index_date", "issuer", "ticker", "transaction_code", "accession_url", "xml_url"),
-                **{"buyer": row["owner_name"], "filing_date": row["date_filed"], "shares": us_number(row["shares"])},
-                "trade_date": us_day(row["transaction_date"] or row["period_of_report"]),
-                "price": us_number(row["stated_price"] or row["price_avg_from_note"]),
-                **{name: row[name] or None for name in ("price_min_from_note", "price_max_from_note")},
-            }
+        return [pick(row, "index_date") | typed_trade(row) for row in self._stages(codes, strict)["kept"]]
+
+    def us_apply_amendments(self):
+        def listing(row):
+            return row["index_date"], row["accession_url"], row["date_filed"] or date.max, row["form_type"]
+
+        lines = []
+        for accession, rows in grouped(self._scanned, lambda row: row["accession_url"][-20:]).items():
+            for copies in grouped(rows, lambda row: (row["transaction_no"], row["owner_no"])).values():
+                row = min(copies, key=listing)
+                lines.append(row | typed_trade(row) | {"accession": accession, "replaces": None})
+        columns = ("accession", "transaction_no", "owner_no", "form_type", "replaces", *US_TRADE_COLUMNS)
+        return flag_us([pick(line, *columns) for line in latest_versions(latest_versions(lines, "shares"), "price")])
 
     def us_ingest_backfill(self):
         return self.stream_us_ingest(ALL_CODES, strict=False)

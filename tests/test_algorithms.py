@@ -112,10 +112,12 @@ def test_influence_on_stars_chains_and_cliques(spark, group_size):
     assert_page_rank(records_of(party_influence(members_of(spark, [*groups, ["alone"]]))), links)
 
 
-def test_influence_query_solves_the_network_of_pairs(spark, larger_tables):
-    pairs = run_sql(larger_tables, SQL["us_party_pairs"])
+@pytest.mark.parametrize("tables", ["odd_tables", "larger_tables"])
+def test_influence_query_solves_the_network_of_pairs(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    pairs = run_sql(data_dir, SQL["us_party_pairs"])
     links = [(pair["party_a"], pair["party_b"], pair["shared_groups"]) for pair in pairs]
-    assert_page_rank(records_of(QUERIES["us_party_influence"](spark, larger_tables)), links)
+    assert_page_rank(records_of(QUERIES["us_party_influence"](spark, data_dir)), links)
 
 
 def test_rings_do_not_pair_up_a_huge_group(spark):

@@ -50,11 +50,13 @@ def test_large_activity_estimates_are_close_and_ignore_repeats(spark):
     assert estimate(rows) == estimate(rows.union(rows).repartition(3))
 
 
-def test_span_quantiles_are_within_one_percent_of_their_rank(spark, larger_tables):
-    found = records_of(QUERIES["approx_span_quantiles"](spark, larger_tables))
+@pytest.mark.parametrize("tables", ["odd_tables", "larger_tables"])
+def test_span_quantiles_are_within_one_percent_of_their_rank(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = records_of(QUERIES["approx_span_quantiles"](spark, data_dir))
     assert len(found) == 12
     for market, rows in grouped(found, lambda row: row["market"]).items():
-        groups = [row for row in run_sql(larger_tables, SQL[f"{market}_group_stats"]) if row.get("side") != "sell"]
+        groups = [row for row in run_sql(data_dir, SQL[f"{market}_group_stats"]) if row.get("side") != "sell"]
         spans = np.array([row["span_pct"] for row in groups if min(row["parties"], row["priced_trades"]) >= 2])
         for row in rows:
             assert row["group_count"] == len(spans) and row["span_pct"] in spans
