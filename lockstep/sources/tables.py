@@ -21,7 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The same table as a stream of its files, oldest first. A batch has at most `max_files`, or else a terabyte."""
     batch_limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": 1 << 40}
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit)
+    # By default Spark skips a file that was modified a week before the newest, as a copied backlog can be.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFileAge="36500d", **batch_limit)
     # A stream accepts a single file only through a pattern; the braces make the name one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

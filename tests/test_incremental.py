@@ -1,5 +1,6 @@
 """Merges and streams: the result must not depend on batches, their order, replays or stops."""
 
+import os
 from datetime import timedelta
 from random import Random
 
@@ -10,7 +11,7 @@ from lockstep.plans.merges import last_flag_changes, merge_and_flag_us, merge_re
 from lockstep.queries.catalog import QUERIES
 from lockstep.sources.store import TableStore
 from tests.brute_force import expected
-from tests.builders import us_trade
+from tests.builders import form4, us_trade
 from tests.support import LANDED_AT, assert_same_rows, frame, land, landed, records_of, values
 
 # The tables that each stream reads as they arrive.
@@ -53,6 +54,17 @@ def test_three_batches_stopped_before_and_after_a_commit(spark, odd_tables, tmp_
     assert TableStore(spark, str(tmp_path / "store")).version == 3
 
 
+def test_a_late_file_is_read_however_old_its_modification_time(spark, tmp_path):
+    def responses_seen():
+        return values(QUERIES["stream_fetch_health"](spark, str(tmp_path), str(tmp_path / "store")), "response_count")
+
+    land(tmp_path, "responses", [form4(1)])
+    assert responses_seen() == [1]
+    land(tmp_path, "responses", [form4(2)])
+    os.utime(tmp_path / "responses.parquet" / "0001.parquet", (1e9, 1e9))
+    assert responses_seen() == [2]
+
+
 def test_a_late_outlier_withdraws_a_live_alert(spark, tmp_path):
     def alerts(*trades):
         land(tmp_path, "us_trades", trades)
