@@ -1,7 +1,5 @@
 """From the text of trade rows to the parties, days, numbers and sides that every analysis uses."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 
 from lockstep.functions.dates import iso_day, register_day
@@ -10,6 +8,7 @@ from lockstep.functions.numbers import amount, decimal_number, locale_number
 from lockstep.functions.parties import fi_is_side, fi_party, us_party, us_side
 from lockstep.functions.sql import named
 from lockstep.functions.text import fold
+from lockstep.schemas import unique_names
 
 
 def typed_us_trades(trades: DataFrame) -> DataFrame:
@@ -53,13 +52,6 @@ def typed_fi_trades(rows: DataFrame) -> DataFrame:
 
 
 def canonicalize_headers(rows: DataFrame) -> DataFrame:
-    """Rename English, short or Swedish register headers to their canonical names.
-
-    Of several columns with one meaning the first gets the name; the next is ``<name> (2)``.
-    """
-    seen = Counter()
-    names = []
-    for name in map(canonical_column_name, rows.columns):
-        seen[name] += 1
-        names.append(name if seen[name] == 1 else f"{name} ({seen[name]})")
+    """Rename English, short or Swedish register headers. Of two with one meaning, the first gets the name."""
+    names = unique_names(map(canonical_column_name, rows.columns))
     return rows if names == rows.columns else rows.toDF(*names)

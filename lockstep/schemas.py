@@ -1,5 +1,6 @@
 """The columns of the landed tables and of the trade files."""
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -74,3 +75,14 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     missing = sorted(set(names) - set(rows.columns))
     if missing:
         raise ValueError(f"{what} lack the columns: {', '.join(missing)}")
+
+
+def unique_names(headers: Iterable[str]) -> list[str]:
+    """Column names for headers. The first of equal ones keeps its text, and the next becomes ``<text> (2)``."""
+    seen = Counter()
+    names = []
+    for header in headers:
+        name = header or "unnamed"
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
+    return names

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lockstep.functions.csv_text import csv_header
 from lockstep.functions.numbers import plain_number
 from lockstep.functions.sql import exprs, identifier, named
+from lockstep.schemas import unique_names
 from lockstep.sources.folders import finish_publishing, publish
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -26,9 +27,12 @@ def read_trades_csv(spark: SparkSession, path: str, schema: StructType | str | N
     reader = spark.read.options(multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_TEXT, **_DIALECT)
     if schema:
         return reader.csv(path, schema, mode="FAILFAST")
-    columns = reader.csv(path).schema.fields
-    with_misfits = StructType([*columns, StructField("_misfit", StringType())])
-    rows = reader.csv(path, with_misfits, columnNameOfCorruptRecord="_misfit")
+    header = list(reader.csv(path, header=False).first() or ())
+    columns = unique_names(header)
+    with_misfits = StructType([StructField(name, StringType()) for name in [*columns, "_misfit"]])
+    # Spark can compare each file's header with the names only if none had to be changed.
+    renamed = columns != header
+    rows = reader.csv(path, with_misfits, header=True, enforceSchema=renamed, columnNameOfCorruptRecord="_misfit")
     too_long = f"size({csv_header('_misfit')}) > {len(columns)}"
     refusal = "raise_error(concat('A record has more fields than the header: ', _misfit))"
     return rows.where(f"if({too_long}, {refusal}, true)").drop("_misfit")

@@ -22,6 +22,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._client.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._client.isDirectory(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if it does not exist."""
         if not self.exists(folder):

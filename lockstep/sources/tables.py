@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.functions.sql import identifier, named
 from lockstep.schemas import TABLE_SCHEMAS
-from lockstep.sources.folders import publish
+from lockstep.sources.folders import FileSystem, publish
 from lockstep.sources.sizing import spread_tasks
 
 
@@ -15,7 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*_columns(name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -23,8 +23,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     batch_limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": 1 << 40}
     # By default Spark skips a file that was modified a week before the newest, as a copied backlog can be.
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFileAge="36500d", **batch_limit)
-    # A stream accepts a single file only through a pattern; the braces make the name one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = table_path(data_dir, name)
+    if not FileSystem(spark, path).is_folder(path):
+        # A stream accepts a single file only through a pattern; the braces make the name one.
+        path = table_path(data_dir, f"{{{name}}}")
+    return reader.parquet(path).selectExpr(*_columns(name))
+
+
+def _columns(name: str) -> list[str]:
+    """The declared columns, without any that Spark adds for folder names of the form key=value."""
+    return [column.split()[0] for column in TABLE_SCHEMAS[name].split(", ")]
 
 
 def read_raw_files(spark: SparkSession, *paths: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lockstep.plans.merges import last_flag_changes, merge_and_flag_us, merge_re
 from lockstep.queries.catalog import QUERIES
 from lockstep.sources.store import TableStore
 from tests.brute_force import expected
-from tests.builders import form4, us_trade
+from tests.builders import DAY, form4, index_line, us_trade
 from tests.support import LANDED_AT, assert_same_rows, frame, land, landed, records_of, values
 
 # The tables that each stream reads as they arrive.
@@ -65,6 +65,13 @@ def test_a_late_file_is_read_however_old_its_modification_time(spark, tmp_path):
     assert responses_seen() == [2]
 
 
+def test_a_stream_reads_a_table_that_is_partitioned_by_day(spark, tmp_path):
+    land(tmp_path, "responses", [form4(1)])
+    lines = frame(spark, "index_lines", [index_line(1)])
+    lines.write.partitionBy("index_date").parquet(str(tmp_path / "index_lines.parquet"))
+    assert values(QUERIES["stream_us_ingest"](spark, str(tmp_path)), "index_date") == [DAY]
+
+
 def test_a_late_outlier_withdraws_a_live_alert(spark, tmp_path):
     def alerts(*trades):
         land(tmp_path, "us_trades", trades)

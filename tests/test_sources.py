@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 from lockstep.operators.frames import union_batches
 from lockstep.sources.csv_folders import read_trades_csv, write_trades_csv
 from lockstep.sources.store import TableStore
+from lockstep.sources.tables import read_table, stream_table
 from lockstep.sources.workspace import new_folder, shared_folder
-from tests.support import assert_same_rows, records_of, values
+from tests.builders import index_line
+from tests.support import assert_same_rows, frame, records_of, values
 
 CELLS = st.none() | st.text('aö #,"\\\0\t\r\n\xa0')
 
@@ -48,6 +50,17 @@ def test_values_are_never_silently_misplaced(spark, tmp_path, contents, complain
         read_trades_csv(spark, str(tmp_path)).collect()
 
 
+def test_blank_and_repeated_headers_get_names_of_their_own(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(",price,PRICE\n0,1,2\n")
+    assert records_of(read_trades_csv(spark, str(tmp_path))) == [{"unnamed": "0", "price": "1", "PRICE (2)": "2"}]
+
+
+def test_a_table_has_only_its_declared_columns(spark, tmp_path):
+    frame(spark, "index_lines", [index_line(1)]).write.parquet(str(tmp_path / "index_lines.parquet" / "batch=1"))
+    for read in (read_table, stream_table):
+        assert read(spark, str(tmp_path), "index_lines").columns == ["index_date", "line"]
+
+
 def test_batches_are_united_by_column_name(spark):
     rows = union_batches(spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 3 AS b"), spark.sql("SELECT 3 AS b"))
     assert values(rows, "a", "b") == [(None, 3), (None, 3), (1, 2)]
