@@ -64,14 +64,11 @@ def party_profiles(typed: DataFrame, options: FlagOptions = FlagOptions()) -> Da
         "bought": total("amount", is_buy),
         "sold": total("amount", is_sell),
     }
+    sums = {name: f"sum({name})" for name in by_issuer}
     return (
         lookup(typed.where(is_named("party")), passing, US_GROUP, "left")
         .groupBy("party", "issuer")
         .agg(*aliased(**by_issuer, first_day="min(filing_day)", last_day="max(filing_day)"))
         .groupBy("party")
-        .agg(
-            *aliased(
-                **{name: f"sum({name})" for name in by_issuer}, first_day="min(first_day)", last_day="max(last_day)"
-            )
-        )
+        .agg(*aliased(**sums, first_day="min(first_day)", last_day="max(last_day)"))
     )

@@ -124,7 +124,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         case "us-flags":
             query = flags.stream_us_alerts(arriving("us_trades"), options=test, **by_period)
         case "us-closed-days":
-            query = flags.stream_final_us_alerts(arriving("us_trades"), options=test, **into)
+            query = flags.stream_final_us_alerts(arriving("us_trades", max_bytes=None), options=test, **into)
         case "fi-flags":
             query = flags.stream_fi_buys(arriving("fi_trades"), options=test, **by_period)
     query.awaitTermination()

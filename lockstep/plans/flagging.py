@@ -11,7 +11,7 @@ from lockstep.options import FlagOptions, require
 from lockstep.schemas import TABLE_SCHEMAS
 from lockstep.sources.csv_folders import read_trades_csv, write_trades_csv
 from lockstep.sources.folders import FileSystem, finish_publishing
-from lockstep.sources.tables import write_table
+from lockstep.sources.tables import write_quarantine, write_table
 from lockstep.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -99,6 +99,6 @@ def flag_files(spark: SparkSession, market: str, route: Route, options: FlagOpti
     rewritten = rewrite_files(checked, flagged, replaced)
     if route.in_place:
         rewritten = rewritten.unionByName(files.where(~files.market.eqNullSafe(market)))
-    write_table(unusable_files(checked), f"{target.rstrip('/')}_unusable")
+    write_quarantine(unusable_files(checked), f"{target.rstrip('/')}_unusable")
     write_table(rewritten, target)
     return flagged.drop("fields")

@@ -13,7 +13,7 @@ from lockstep.options import FilingOptions, require
 from lockstep.sources.csv_folders import write_trades_csv
 from lockstep.sources.sizing import spread
 from lockstep.sources.store import TableStore
-from lockstep.sources.tables import read_raw_files, write_table
+from lockstep.sources.tables import read_raw_files, write_quarantine, write_table
 from lockstep.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def ingest_us(
     if not chosen_days:
         log.warning("No daily index within %d days", max_lookback)
     filings = ParsedFilings.of(keep_dates(lines, chosen_days), responses, options)
-    write_table(filings.malformed(), f"{output.rstrip('/')}_quarantine")
+    write_quarantine(filings.malformed(), f"{output.rstrip('/')}_quarantine")
     write_trades_csv(filings.trades().drop("index_date"), output)
 
     report = {day.isoformat(): IngestCounts(0, 0) for day in sorted(chosen_days)}
@@ -94,7 +94,7 @@ def backfill_us(
 def quarantine_new(store: TableStore, malformed: DataFrame) -> None:
     """Add the malformed documents that the store's quarantine does not hold yet."""
     known = store.read("quarantine", like=malformed)
-    store.append("quarantine", malformed.join(known.select("xml_url"), "xml_url", "anti"))
+    store.append("quarantine", malformed.join(known.select("xml_url"), "xml_url", "anti").hint("rebalance"))
 
 
 def read_filing_index(spark: SparkSession, *paths: str) -> DataFrame:
@@ -109,7 +109,7 @@ def load_index_archive(files: DataFrame, output: str, options: FilingOptions = F
     """
     decoded = decode_index_files(spread(files, "file_id"))
     decoded = checkpointed(decoded.selectExpr("* EXCEPT (content)", "if(damaged, content, NULL) AS content"))
-    write_table(decoded.where("damaged").selectExpr("file_id", "file_name", "content"), f"{output}/quarantine")
+    write_quarantine(decoded.where("damaged").selectExpr("file_id", "file_name", "content"), f"{output}/quarantine")
     entries = index_entries(split_index_lines(decoded), options)
     filings = entries.selectExpr("file_id", "line_no", "index_date", *ENTRY_COLUMNS)
     return write_table(filings, f"{output}/filings", index_date="index_date")

@@ -6,14 +6,14 @@ from lockstep.functions.sql import named
 from lockstep.operators.trade_files import check_files, combine_files, file_records, header_map, unusable_files
 from lockstep.plans.flagging import Route, flag_files
 from lockstep.schemas import FI_TRADE_COLUMNS, FLAG_COLUMNS, FLAG_TYPES, US_TRADE_COLUMNS
-from lockstep.sources.tables import read_table, table_path, write_table
+from lockstep.sources.tables import read_table, table_path, write_quarantine, write_table
 from lockstep.sources.workspace import checkpointed, new_folder
 
 
 def csv_schema_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Say whether each file can be flagged, and quarantine those that cannot with the reason."""
     checked = checkpointed(check_files(read_table(spark, data_dir, "trade_files")).drop("records"))
-    write_table(unusable_files(checked), f"{output or new_folder(spark, 'file-check')}/quarantine")
+    write_quarantine(unusable_files(checked), f"{output or new_folder(spark, 'file-check')}/quarantine")
     return checked.selectExpr(
         "file_id",
         "market",

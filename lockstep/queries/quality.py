@@ -8,14 +8,15 @@ from lockstep.functions.sql import aliased
 from lockstep.operators.filing_index import audit_index_lines
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.queries.inputs import landed_documents, raw_filings, typed_fi, typed_us
-from lockstep.sources.tables import read_table, write_table
+from lockstep.sources.tables import read_table, write_quarantine, write_table
 from lockstep.sources.workspace import new_folder
 
 
 def index_line_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the Form 4 index lines that the ingest takes and loses, and quarantine the lost ones."""
     audited = audit_index_lines(read_table(spark, data_dir, "index_lines"))
-    write_table(audited.where("verdict != 'accepted'"), f"{output or new_folder(spark, 'index-audit')}/quarantine")
+    lost = audited.where("verdict != 'accepted'")
+    write_quarantine(lost, f"{output or new_folder(spark, 'index-audit')}/quarantine")
     return audited.groupBy("index_date", "verdict").agg(
         *aliased(line_count="count(*)", distinct_lines="count(DISTINCT line)")
     )

@@ -52,7 +52,9 @@ def stream_us_flags(spark: SparkSession, data_dir: str, output: str | None = Non
 def stream_us_closed_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Emit one final alert per coordinated US issuer-day after a grace period, setting later rows aside."""
     output = output or new_folder(spark, "us-final-stream")
-    flags.stream_final_us_alerts(stream_table(spark, data_dir, "us_trades"), output).awaitTermination()
+    # A backlog is one batch, because the modification times of its files need not follow the load days.
+    trades = stream_table(spark, data_dir, "us_trades", max_bytes=None)
+    flags.stream_final_us_alerts(trades, output).awaitTermination()
     return TableStore(spark, output).read("alerts")
 
 

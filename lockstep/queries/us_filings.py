@@ -16,7 +16,7 @@ from lockstep.plans.us_ingest import backfill_us, ingest_us, load_index_archive
 from lockstep.queries.inputs import landed_documents, raw_filings
 from lockstep.schemas import US_TRADE_SCHEMA
 from lockstep.sources.csv_folders import read_trades_csv
-from lockstep.sources.tables import read_table, write_table
+from lockstep.sources.tables import read_table, write_quarantine, write_table
 from lockstep.sources.workspace import checkpointed, new_folder, staged
 
 _DAYS = 3
@@ -55,7 +55,7 @@ def ownership_documents(spark: SparkSession, data_dir: str, output: str | None =
     """Parse all landed ownership XML into one nested table, and quarantine what is malformed."""
     output = output or new_folder(spark, "documents")
     parsed = checkpointed(landed_documents(spark, data_dir))
-    write_table(ownership.malformed_documents(parsed), f"{output}/quarantine")
+    write_quarantine(ownership.malformed_documents(parsed), f"{output}/quarantine")
     return write_table(parsed.drop("body"), f"{output}/documents").selectExpr(
         "xml_url", "well_formed", "issuer", "ticker", "period_of_report", "remarks", "owners", "transactions"
     )

@@ -18,11 +18,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*_columns(name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The same table as a stream of its files, oldest first. A batch has at most `max_files`, or else a terabyte."""
-    batch_limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": 1 << 40}
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None, max_bytes: int | None = 1 << 40
+) -> DataFrame:
+    """The same table as a stream of its files, oldest first. A batch has at most `max_files`, or else `max_bytes`."""
     # By default Spark skips a file that was modified a week before the newest, as a copied backlog can be.
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFileAge="36500d", **batch_limit)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     path = table_path(data_dir, name)
     if not FileSystem(spark, path).is_folder(path):
         # A stream accepts a single file only through a pattern; the braces make the name one.
@@ -38,9 +43,7 @@ def _columns(name: str) -> list[str]:
 def read_raw_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Files on disk as rows of file_id, file_name and content, like the table ``index_files``."""
     files = spark.read.format("binaryFile").load(list(paths))
-    return files.selectExpr(
-        "xxhash64(path) AS file_id", "substring_index(path, '/', -1) AS file_name", "content"
-    )
+    return files.selectExpr("xxhash64(path) AS file_id", "substring_index(path, '/', -1) AS file_name", "content")
 
 
 def write_parquet(rows: DataFrame, path: str, **partitions: str) -> None:
@@ -61,3 +64,8 @@ def write_table(rows: DataFrame, path: str, **partitions: str) -> DataFrame:
     spark = rows.sparkSession
     publish(spark, path, lambda draft: write_parquet(rows, draft, **partitions))
     return spark.read.schema(rows.schema).parquet(path).selectExpr(*map(identifier, rows.columns))
+
+
+def write_quarantine(rows: DataFrame, path: str) -> None:
+    """Write the few bad rows of a large scan as a table, gathered so that not every task leaves a tiny file."""
+    publish(rows.sparkSession, path, rows.hint("rebalance").write.parquet)

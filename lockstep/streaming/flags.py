@@ -50,6 +50,8 @@ def stream_final_us_alerts(
 ) -> StreamingQuery:
     """Append to "alerts" each coordinated issuer and filing day, once, when the day has closed.
 
+    The batches must come in order of load day.
+
     A day closes at 00:00 UTC `grace_days` later, by the clock of the greatest loaded_at so far. Its
     buys wait in their partition of "open" until then. Rows that are undated, were loaded after their
     day closed, or arrive after it was closed go to "set_aside". Spark's watermark cannot serve here,
@@ -66,7 +68,7 @@ def stream_final_us_alerts(
         store.notes["closed_through"] = closed_through
 
         day = iso_day("filing_date")
-        aside = batch.where(f"({day} > {closed_on_arrival}) IS NOT TRUE")
+        aside = batch.where(f"({day} > {closed_on_arrival}) IS NOT TRUE").hint("rebalance")
         store.append("set_aside", aside.selectExpr("*", f"if({day} IS NULL, 'undated', 'late') AS reason"))
 
         on_time = typed_us_trades(batch).where(f"side = 'buy' AND filing_day > {closed_on_arrival}")
