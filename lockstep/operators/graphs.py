@@ -12,10 +12,11 @@ from lockstep.options import require
 from lockstep.sources.workspace import checkpointed, staged
 
 _STEPS_PER_CHECKPOINT = 5
+_EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected text edges (node, neighbour) with its ``component``.
+    """Label each ``node`` of the undirected edges (node, neighbour), texts or numbers, with its ``component``.
 
     In each pass every task merges the nodes that its own edges connect. Only the merged nodes that
     meet in different tasks go on to the next pass, so even a long chain takes few passes. The label
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if shared.isEmpty():
             break
         meetings = lookup(merged, shared, ["node"]).where("root != component")
-        edges = staged(meetings.selectExpr("root AS node", "component AS neighbour").distinct())
+        edges = meetings.selectExpr("root AS node", "component AS neighbour").distinct()
 
     result = passes.pop()
     for labels in reversed(passes):
@@ -63,12 +64,15 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
             ends = ends[ends[:, 0] != ends[:, 1]]
         yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
+    edges = staged(edges)
+    kind = dict(edges.dtypes)["node"]
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
     # Roots are drawn by lot, anew in each pass. By name, a sorted chain would hardly shrink.
     lots = f"array(xxhash64({seed}, node), xxhash64({seed}, neighbour)) AS lots"
     # Rebalancing keeps a node's edges together, and bounds a task's share by splitting hot nodes.
-    by_node = both_ways.hint("rebalance", "node").selectExpr("array(node, neighbour) AS names", lots)
-    return by_node.mapInArrow(merge, "node string, root string")
+    # The fuller the tasks are, the fewer nodes meet in several of them.
+    by_node = both_ways.hint("rebalance", "node").coalesce(1 + edges.count() // _EDGES_PER_TASK)
+    return by_node.selectExpr("array(node, neighbour) AS names", lots).mapInArrow(merge, f"node {kind}, root {kind}")
 
 
 def co_membership_rank(
