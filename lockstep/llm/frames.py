@@ -79,18 +79,25 @@ def flat_computed(
 def set_aside(rows: DataFrame, *working: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
     """Rename all but the `working` columns, so that no name of the caller's can clash with an operator's own.
 
-    Also returns a function of (rows, **expressions) that selects the original columns again, followed
-    by the named expressions, which replace any columns of their names.
+    Also returns a function of (rows, **expressions) that selects the original columns again, with the
+    named expressions in place of those of their names, or else after them.
     """
     names = {name: name if name.lower() in working else f"aside_{index}" for index, name in enumerate(rows.columns)}
 
     def restore(result: DataFrame, **added: str) -> DataFrame:
-        original = [F.col(current).alias(name) for name, current in names.items() if name.lower() not in added]
-        return result.select(*original, *aliased(**added))
+        columns = {name.lower() if name.lower() in added else name: current for name, current in names.items()} | added
+        return result.select(*(F.expr(value).alias(name) for name, value in columns.items()))
 
     return rows.toDF(*names.values()), restore
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows, those with the smallest hashes of `key`, and so the same ones in every run."""
+    lot = F.expr(f"pmod(xxhash64({key}), 1L << 53) / (1L << 53)")
+    # Without the filter every task would send its own `size` best rows to the one that picks the sample.
+    return rows.where(lot < (2 * size + 100) / max(rows.count(), 1)).orderBy(lot).limit(size)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, for steps too costly to be merged by the size of their input."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

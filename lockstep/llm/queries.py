@@ -4,10 +4,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.llm.languages import fit_language_filters, identify_languages
 from lockstep.llm.mixing import Mixture, plan_mix
 from lockstep.llm.near_duplicates import MinMaxHash, near_duplicate_groups
+from lockstep.llm.page_text import extract_main_text
+from lockstep.llm.pii import find_personal_data, fit_to_corpus
+from lockstep.llm.pii_patterns import PATTERN_KINDS
+from lockstep.llm.quality import judge_quality, language_references
 from lockstep.llm.repeated_passages import remove_repeated_passages
+from lockstep.llm.similar_vectors import similar_vector_groups
 from lockstep.llm.tokenization import PieceModel, encode_texts
+from lockstep.llm.toxicity import fit_severity_model, score_toxicity
 from lockstep.sources.tables import table_path
 
 ROTATING_WEIGHTS = Mixture(weights=(1, 2, 3), max_epochs=3)
@@ -23,18 +30,60 @@ def default_piece_model() -> PieceModel:
     return PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labelled documents how severe a text's toxicity is, and grade every document."""
+    docs = read_corpus_table(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    scored = score_toxicity(docs, fit_severity_model(docs, labels))
+    return scored.select("doc_id", "expected_severity", "grade", "p_toxic", "toxic")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of every document as kind:start:end, with counts and a digest of what patterns find."""
+    docs = read_corpus_table(spark, data_dir)
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return find_personal_data(docs, fit_to_corpus(docs)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed('pattern_spans')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that have a cosine of at least 0.93, and keep the first of each group."""
+    return similar_vector_groups(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the default SentencePiece model, and check that decoding gives it back."""
     encoded = encode_texts(read_corpus_table(spark, data_dir), default_piece_model(), verify=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict that of every document."""
+    is_held_out = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
+    docs = read_corpus_table(spark, data_dir).selectExpr("doc_id", "text", "lang", f"{is_held_out} AS held_out")
+    identified = identify_languages(docs, fit_language_filters(docs.where("doc_id IS NOT NULL AND NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus in which the sources weigh 1, 2 and 3 in turn, with three epochs at most."""
     plan = plan_mix(read_corpus_table(spark, data_dir), ROTATING_WEIGHTS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_shared_lines")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their five-word shingles, and keep the first of each group."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir), MinMaxHash(similarity=0.85))
@@ -44,3 +93,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 20 words that occurred earlier, and give a digest of what each document keeps."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), window_words=20)
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document against its language's usual characters and words, and say which to keep."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang")
+    return judge_quality(docs, language_references(docs)).drop("text", "lang")
