@@ -15,7 +15,7 @@ from lockstep.functions.sql import aliased, exprs, named
 from lockstep.operators.coordination import tolerance
 from lockstep.operators.skew import by_group_size, lookup, with_preceding
 from lockstep.options import FlagOptions
-from lockstep.sources.workspace import checkpointed, staged_if_large
+from lockstep.sources.workspace import checkpointed, staged
 
 # The double next to which "q - price <= reach" turns false: price plus reach, corrected by what that
 # sum loses in rounding and by the half unit that the subtraction rounds away.
@@ -26,7 +26,7 @@ _BAND_EDGE = """(price + reach) + (
 
 def tight_subgroups(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """For each group whose span is too wide, its band with the most parties, if they are enough."""
-    all_buys = staged_if_large(us_buys(typed).selectExpr(*US_GROUP, "side", "party", "price"))
+    all_buys = staged(us_buys(typed).selectExpr(*US_GROUP, "side", "party", "price"))
     wide = checkpointed(us_buy_groups(all_buys, options).where("verdict = 'wide_span'").selectExpr(*US_GROUP))
     priced = all_buys.where("price IS NOT NULL").drop("side")
 

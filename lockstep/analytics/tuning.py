@@ -13,7 +13,7 @@ from lockstep.operators.frames import selected_once
 from lockstep.operators.medians import aggregate_with_median
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
-from lockstep.sources.workspace import checkpointed, staged_if_large
+from lockstep.sources.workspace import checkpointed, staged
 
 _SETTINGS = ("abs_tol", "pct_tol", "min_parties")
 
@@ -51,7 +51,7 @@ def tolerance_sweep(
 
 def basis_comparison(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """Count each issuer's rows by whether the filing day, the trade day, both or neither flags them."""
-    typed = staged_if_large(typed.selectExpr("issuer", "filing_day", "trade_day", "side", "party", "price"))
+    typed = staged(typed.selectExpr("issuer", "filing_day", "trade_day", "side", "party", "price"))
     rows = typed.where("issuer IS NOT NULL").groupBy("issuer", "filing_day", "trade_day").count()
     for basis in ("filing", "trade"):
         keys = ["issuer", f"{basis}_day"]
@@ -92,7 +92,7 @@ def price_after_signal(
     typed: DataFrame, options: FlagOptions = FlagOptions(), min_days: int = 30, max_days: int = 90
 ) -> DataFrame:
     """Set each group's median buying price against the issuer's first price `min_days` to `max_days` later."""
-    typed = staged_if_large(typed.selectExpr("issuer", "filing_day", "trade_day", "side", "party", "price"))
+    typed = staged(typed.selectExpr("issuer", "filing_day", "trade_day", "side", "party", "price"))
     groups = us_buy_groups(typed, options).where("median_price > 0")
     entries = groups.selectExpr(
         *US_GROUP, "passes AS coordinated", "median_price AS entry_price", f"filing_day + {min_days:d} AS trade_day"

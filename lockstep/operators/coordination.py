@@ -1,6 +1,9 @@
 """The coordination test: enough parties and enough prices within a narrow price span.
 
 The test covers a whole group, so one outlying price fails it. It compares unrounded doubles.
+
+Trades are aggregated by group and party and then by group, in fixed memory per key. That gives all
+measures but the median, and each group's size. Medians are then found only where they are needed.
 """
 
 from collections.abc import Sequence
@@ -8,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lockstep.functions.numbers import total
-from lockstep.functions.sql import all_present, literal, named
+from lockstep.functions.sql import all_present, exprs, literal, named
 from lockstep.operators.medians import median_across_tasks, median_in_one_task
-from lockstep.operators.skew import by_group_size, lookup
+from lockstep.operators.skew import lookup, max_group_rows
 from lockstep.options import FlagOptions
+from lockstep.sources.workspace import checkpointed, staged
 
 # What the percentage tolerance is a fraction of, given a group's median price.
 _SCALES = {"us": "abs({})", "fi": "greatest({}, 1e-9D)"}
@@ -61,12 +65,8 @@ def group_price_stats(trades: DataFrame, keys: Sequence[str], *sums: str) -> Dat
     `trades` has party and price; the columns in `sums` are added up as well. Trades with a null
     key are in no group.
     """
-    return by_group_size(
-        _grouped_trades(trades, keys, sums),
-        keys,
-        lambda ordinary: _ordinary_stats(ordinary, keys, sums).drop("party_list"),
-        lambda oversized: _oversized_stats(oversized, keys, sums),
-    )
+    trades = _grouped_trades(trades, keys, sums)
+    return _with_medians(_totals(trades, keys, sums), trades, keys)
 
 
 def with_verdicts(stats: DataFrame, market: str, options: FlagOptions = FlagOptions()) -> DataFrame:
@@ -87,43 +87,54 @@ def coordinated_groups(
     trades: DataFrame, keys: Sequence[str], market: str, options: FlagOptions = FlagOptions(), *sums: str
 ) -> DataFrame:
     """The statistics of the groups that pass."""
-    return with_verdicts(group_price_stats(trades, keys, *sums), market, options).where("passes")
+    return _passing(_grouped_trades(trades, keys, sums), keys, market, options, sums)
 
 
 def coordinated_parties(
     trades: DataFrame, keys: Sequence[str], market: str, options: FlagOptions = FlagOptions(), *sums: str
 ) -> DataFrame:
     """The same, once for each distinct ``party`` of the group. ``is_first`` marks one row of every group."""
-
-    def passing(stats: DataFrame) -> DataFrame:
-        return with_verdicts(stats, market, options).where("passes")
-
-    def from_lists(ordinary: DataFrame) -> DataFrame:
-        groups = passing(_ordinary_stats(ordinary, keys, sums)).withColumns(named(first_party="array_min(party_list)"))
-        return groups.selectExpr("* EXCEPT (party_list)", "explode(party_list) AS party")
-
-    def by_join(oversized: DataFrame) -> DataFrame:
-        groups = passing(_oversized_stats(oversized, keys, sums, "min(party) AS first_party"))
-        return lookup(oversized.selectExpr(*keys, "party").distinct(), groups, keys)
-
-    parties = by_group_size(_grouped_trades(trades, keys, sums), keys, from_lists, by_join)
-    return parties.selectExpr("* EXCEPT (first_party)", "party = first_party AS is_first")
+    trades = _grouped_trades(trades, keys, sums)
+    groups = staged(_passing(trades, keys, market, options, sums, "min(party) AS first_party"))
+    parties = lookup(trades.selectExpr(*keys, "party"), groups, keys, "semi").where("party IS NOT NULL").distinct()
+    return lookup(parties, groups, keys).selectExpr("* EXCEPT (first_party)", "party = first_party AS is_first")
 
 
 def _grouped_trades(trades: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
     return trades.selectExpr(*keys, "party", "price", *sums).where(all_present(keys))
 
 
-def _measures(sums: Sequence[str]) -> list[str]:
-    counts = ["count(*) AS trades", "count(price) AS priced_trades"]
+def _totals(trades: DataFrame, keys: Sequence[str], sums: Sequence[str], *more: str) -> DataFrame:
+    counts = ["count(*) AS trades", "count(DISTINCT party) AS parties", "count(price) AS priced_trades"]
     totals = [f"{total(column)} AS {column}" for column in sums]
-    return [*counts, "min(price) AS min_price", "max(price) AS max_price", *totals]
-
+    measures = [*counts, "min(price) AS min_price", "max(price) AS max_price", *totals, *more]
+    return trades.groupBy(*keys).agg(*exprs(*measures))
 
-def _ordinary_stats(trades: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    stats = median_in_one_task(trades, keys, "price", *_measures(sums), "collect_set(party) AS party_list")
-    return stats.selectExpr("*", "bigint(size(party_list)) AS parties")
 
-
-def _oversized_stats(trades: DataFrame, keys: Sequence[str], sums: Sequence[str], *more: str) -> DataFrame:
-    return median_across_tasks(trades, keys, "price", *_measures(sums), "count(DISTINCT party) AS parties", *more)
+def _passing(
+    trades: DataFrame, keys: Sequence[str], market: str, options: FlagOptions, sums: Sequence[str], *more: str
+) -> DataFrame:
+    """Test the groups with the most lenient median that their prices allow, and the survivors with the true one."""
+    low, high = (_SCALES[market].format(price) for price in ("min_price", "max_price"))
+    totals = _totals(trades, keys, sums, *more)
+    at_best = totals.withColumns(named(median_price=f"if({low} > {high}, min_price, max_price)"))
+    hopeful = with_verdicts(at_best, market, options).where("passes").select(*totals.columns)
+    return with_verdicts(_with_medians(hopeful, trades, keys), market, options).where("passes")
+
+
+def _with_medians(groups: DataFrame, trades: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add median_price to rows of `_totals`. A group with too many prices for one task is ranked by many."""
+    groups = staged(groups)
+    is_plain = "(priced_trades <= 2 OR min_price = max_price)"
+    is_oversized = f"(NOT {is_plain} AND priced_trades > {max_group_rows(groups)})"
+    measures = [f"any_value({name}) AS {name}" for name in groups.columns if name not in keys]
+
+    def prices(of_groups: str) -> DataFrame:
+        return lookup(trades.selectExpr(*keys, "price"), groups.where(of_groups), keys)
+
+    plain = groups.where(is_plain).withColumns(named(median_price="min_price / 2 + max_price / 2"))
+    ordinary = prices(f"NOT {is_plain} AND NOT {is_oversized}")
+    found = plain.unionByName(median_in_one_task(ordinary, keys, "price", *measures))
+    if groups.where(is_oversized).isEmpty():
+        return found
+    return found.unionByName(median_across_tasks(checkpointed(prices(is_oversized)), keys, "price", *measures))

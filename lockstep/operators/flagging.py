@@ -19,7 +19,7 @@ from lockstep.operators.skew import lookup
 from lockstep.operators.typed_trades import canonicalize_headers, parse_locale_numbers, typed_fi_trades
 from lockstep.options import DIRECTIONS, FlagOptions, require
 from lockstep.schemas import FI_TRADE_COLUMNS, FLAG_COLUMNS, require_columns
-from lockstep.sources.workspace import staged_if_large
+from lockstep.sources.workspace import staged
 
 # Each basis has its date column and its label in the output.
 _US_BASES = {
@@ -78,7 +78,7 @@ def flag_fi(
     buys = drop_history(rows.where(fi_is_side("nature", "buy")), options.keep_history)
     buys = parse_locale_numbers(buys).withColumns(named(_party=fi_party("buyer", "associated")))
     trade = [*scope, "_day", "_party", *TRADE_COLUMNS]
-    buys = staged_if_large(dedupe_revisions(buys, trade, order_by, options.prefer_revised))
+    buys = staged(dedupe_revisions(buys, trade, order_by, options.prefer_revised))
     keys = [*scope, "issuer", "_day", *(_security_columns(absent) if security is None else security)]
     groups = coordinated_groups(buys.selectExpr(*keys, "_party AS party", "price"), keys, "fi", options)
     return overlay_flags(attach_flags(buys, groups, keys), _FI_BASIS).drop("_day", "_party", *absent)
@@ -99,7 +99,7 @@ def flag_fi_directional(
     by_side = (f"max(if(side = '{side}', {_MEASURES}, NULL)) AS _{side}" for side in DIRECTIONS["both"])
     groups = coordinated_groups(trades, ["side", *keys], "fi", options).groupBy(*keys).agg(*exprs(*by_side))
     own = {f"_{side}": f"if({fi_is_side('nature', side)}, _{side}, NULL)" for side in DIRECTIONS["both"]}
-    flagged = lookup(rows, staged_if_large(groups), keys, "left").withColumns(named(**own))
+    flagged = lookup(rows, staged(groups), keys, "left").withColumns(named(**own))
     return _overlay_sides(flagged, {"buy": "_buy", "sell": "_sell"}, _FI_BASIS).drop("_day", *own, *absent)
 
 
@@ -118,7 +118,7 @@ def conform_register_schema(rows: DataFrame, by: str) -> tuple[DataFrame, list[s
 def attach_flags(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_group``: the measures of the row's passing group, or null. Null keys match nothing."""
     # Knowing the groups' size beforehand, Spark shuffles the wide rows only if it cannot broadcast the groups.
-    return lookup(rows, staged_if_large(groups.selectExpr(*keys, f"{_MEASURES} AS _group")), keys, "left")
+    return lookup(rows, staged(groups.selectExpr(*keys, f"{_MEASURES} AS _group")), keys, "left")
 
 
 def overlay_flags(rows: DataFrame, basis: str) -> DataFrame:

@@ -10,7 +10,6 @@ from lockstep.functions.sql import literals, named
 from lockstep.operators.filing_documents import IS_OWNERSHIP_XML
 from lockstep.operators.frames import computed_once
 from lockstep.options import FilingOptions
-from lockstep.sources.sizing import spread
 
 _NOTE_COLUMNS = ("price_rule", "price_avg", "price_min", "price_max")
 # The texts of the footnotes that a transaction cites, in its own order; null for an unknown id.
@@ -19,7 +18,7 @@ CITED_NOTES = "transform(transaction.footnote_ids, id -> footnotes[id])"
 
 def ownership_bodies(responses: DataFrame) -> DataFrame:
     """The xml_url and body of every response that claims to be an ownership document."""
-    return spread(responses.where(IS_OWNERSHIP_XML).selectExpr("url AS xml_url", "body"), "xml_url")
+    return responses.where(IS_OWNERSHIP_XML).selectExpr("url AS xml_url", "body")
 
 
 def extract_ownership(bodies: DataFrame, options: FilingOptions = FilingOptions()) -> DataFrame:

@@ -15,13 +15,12 @@ from lockstep.functions.text import IGNORE_CASE, is_valid_pattern, matches
 from lockstep.operators.frames import computed_once
 from lockstep.options import RegisterOptions, require
 from lockstep.schemas import FI_CSV_HEADERS, FI_TRADE_COLUMNS
-from lockstep.sources.sizing import spread
 
 
 def _rows_of_every_page(pages: DataFrame, thousands: str) -> DataFrame:
     """As `extract_register_rows`, but a page without rows gives one row whose row_no is null."""
     # Markup is most of a page, so it is removed before the shuffle that drops repeated pages.
-    marked = spread(pages, "crawl_id", "page").withColumns(named(html=mark_tables("html")))
+    marked = pages.withColumns(named(html=mark_tables("html")))
     once = marked.dropDuplicates(["crawl_id", "page"]).withColumn("html", decode_entities("html"))
     tables = computed_once(once, "table", table_rows("html", "publication date"))
     names = f"transform(get(table, 0), header -> {canonical_header('header', PAGE_ALIASES)})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lockstep.functions.parties import status_word
 from lockstep.functions.sql import exprs, named
-from lockstep.sources.workspace import staged_if_large
+from lockstep.sources.workspace import staged
 
 # With the grouping day and the party, these columns tell one trade from another.
 TRADE_COLUMNS = ("issuer", "tx_date", "price", "volume", "currency", "isin", "instrument")
@@ -58,4 +58,4 @@ def distinct_trades(
     """
     on_sides = ", ".join(f"if(is_{side}, '{side}', NULL)" for side in sides)
     rows = drop_history(typed, keep_history).selectExpr(f"explode(array({on_sides})) AS side", *keys)
-    return staged_if_large(rows.where("side IS NOT NULL").distinct())
+    return staged(rows.where("side IS NOT NULL").distinct())

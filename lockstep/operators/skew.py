@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.sql import exprs, named
-from lockstep.sources.sizing import fits_one_task
 from lockstep.sources.workspace import checkpointed, staged
 
-# The session setting for the most rows that one task may be given as a group, unless the whole input is tiny.
+# The session setting for the most rows that one task may be given as a group.
 MAX_GROUP_ROWS = "spark.lockstep.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
 
@@ -40,12 +39,14 @@ def lookup(
     return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
 
 
+def max_group_rows(rows: DataFrame) -> int:
+    """The row limit of the session that the rows belong to."""
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
 def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the groups over the row limit, or None if there are none."""
-    if fits_one_task(rows):
-        return None
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    groups = checkpointed(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
+    groups = checkpointed(rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows)}").drop("count"))
     # Their true size lets Spark broadcast a short list, so that sorting the rows out shuffles nothing.
     return None if groups.isEmpty() else staged(groups)
 

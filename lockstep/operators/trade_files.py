@@ -13,7 +13,6 @@ from lockstep.operators.flagging import flag_fi, flag_us
 from lockstep.operators.frames import computed_once
 from lockstep.options import FlagOptions
 from lockstep.schemas import FI_TRADE_COLUMNS, FLAG_COLUMNS, US_TRADE_COLUMNS
-from lockstep.sources.sizing import spread
 
 _FILE_KEY = ("file_id", "market", "file_name")
 _US_REQUIRED = ("buyer", "filing_date", "issuer", "price", "trade_date")
@@ -29,7 +28,7 @@ def check_files(files: DataFrame, by: str = "publication") -> DataFrame:
     'rejected' (a needed column is missing, or a record is too long) or 'ok'. Only empty and rejected
     files keep their raw content.
     """
-    split = computed_once(spread(files.where("market IN ('us', 'fi')"), "file_id"), "records", csv_records("content"))
+    split = computed_once(files.where("market IN ('us', 'fi')"), "records", csv_records("content"))
     split = split.withColumns(
         named(header="coalesce(get(records, 0), array())", records="slice(records, 2, size(records))")
     )

@@ -17,7 +17,7 @@ from lockstep.operators.typed_trades import typed_fi_trades
 from lockstep.options import FlagOptions
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.store import TableStore, partitions_of
-from lockstep.sources.workspace import staged, staged_if_large
+from lockstep.sources.workspace import staged
 
 _DELIVERY = ("accession_url", "loaded_at")
 _NOTICE = ("issuer", "pub_day", "tx_date", "party", "nature", "price", "volume", "currency", "isin", "instrument")
@@ -54,7 +54,7 @@ def merge_us_deliveries(store: TableStore, batch: DataFrame, period: str = "mont
     """
     store.pin(period=period)
     load_period = period_label(utc_day("loaded_at"), period)
-    arriving = staged_if_large(batch.selectExpr(*_DELIVERY).distinct())
+    arriving = staged(batch.selectExpr(*_DELIVERY).distinct())
     earlier = lookup(store.read("deliveries", like=arriving), arriving, ["accession_url"], "semi")
     both = arriving.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
     affected = staged(both.groupBy(*_DELIVERY).agg(*aliased(is_new="bool_and(is_new)")))

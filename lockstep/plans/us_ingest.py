@@ -11,7 +11,6 @@ from lockstep.operators.recency import MAX_LOOKBACK_DAYS, filter_date_range, kee
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FilingOptions, require
 from lockstep.sources.csv_folders import write_trades_csv
-from lockstep.sources.sizing import spread
 from lockstep.sources.store import TableStore
 from lockstep.sources.tables import read_raw_files, write_quarantine, write_table
 from lockstep.sources.workspace import checkpointed
@@ -107,7 +106,7 @@ def load_index_archive(files: DataFrame, output: str, options: FilingOptions = F
 
     Damaged files go to ``<output>/quarantine`` with their bytes.
     """
-    decoded = decode_index_files(spread(files, "file_id"))
+    decoded = decode_index_files(files)
     decoded = checkpointed(decoded.selectExpr("* EXCEPT (content)", "if(damaged, content, NULL) AS content"))
     write_quarantine(decoded.where("damaged").selectExpr("file_id", "file_name", "content"), f"{output}/quarantine")
     entries = index_entries(split_index_lines(decoded), options)

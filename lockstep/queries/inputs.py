@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.operators.ownership import extract_ownership, ownership_bodies
 from lockstep.operators.typed_trades import typed_fi_trades, typed_us_trades
-from lockstep.sources.sizing import spread
 from lockstep.sources.tables import read_table
 
 
-def spread_trades(spark: SparkSession, data_dir: str, market: str) -> DataFrame:
-    """A market's trade rows, for the queries that parse and write out every one of them."""
-    return spread(read_table(spark, data_dir, f"{market}_trades"), "row_id")
-
-
 def typed_us(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed US trades."""
     return typed_us_trades(read_table(spark, data_dir, "us_trades"))

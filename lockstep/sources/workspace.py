@@ -8,8 +8,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.sources.sizing import fits_one_task
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -41,8 +39,3 @@ def staged(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def staged_if_large(rows: DataFrame) -> DataFrame:
-    """`staged`, unless the rows are so few that computing them again is cheaper than writing them."""
-    return rows if fits_one_task(rows) else staged(rows)

@@ -5,6 +5,7 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lockstep.operators.skew import MAX_GROUP_ROWS
 from lockstep.schemas import TABLE_SCHEMAS
@@ -56,14 +57,57 @@ def group_size(request, settings):
         yield request.param
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Watches a module's function, and gives the list that collects the first argument of each call."""
+
+    def watch(module, name):
+        seen, function = [], getattr(module, name)
+
+        def watched(first, *others):
+            seen.append(first)
+            return function(first, *others)
+
+        monkeypatch.setattr(module, name, watched)
+        return seen
+
+    return watch
+
+
+@pytest.fixture
+def stored_steps(spark, monkeypatch):
+    """The DataFrames that were checkpointed or written as Parquet during the test, in order."""
+    steps, frame_class = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_class.checkpoint
+
+    def watched_write(writer, path):
+        steps.append(writer._df)
+        write(writer, path)
+
+    def watched_checkpoint(rows):
+        steps.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr(frame_class, "checkpoint", watched_checkpoint)
+    return steps
+
+
+@pytest.fixture(scope="session")
+def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def sample_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_tables(test_data_dir):
+    return f"{test_data_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def larger_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def larger_tables(test_data_dir):
+    return f"{test_data_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

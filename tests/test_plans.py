@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from lockstep.operators import coordination
 from lockstep.operators.flagging import flag_fi, flag_us
 from lockstep.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup
 from lockstep.queries.catalog import QUERIES
 from lockstep.sources.tables import read_table
-from tests.support import values
+from tests.builders import us_trade
+from tests.support import frame, values
 
 
 @pytest.fixture
@@ -56,15 +58,38 @@ def test_keys_of_different_types_are_refused(skewed):
         lookup(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
 
 
-def test_us_flagger_stays_in_the_jvm_and_windows_nothing(spark, sample_tables, plan_of):
-    plan = plan_of(flag_us(read_table(spark, sample_tables, "us_trades")))
-    assert not re.search("Python|Window|Cartesian|NestedLoop|SinglePartition", plan)
+def test_a_highly_compressed_hot_group_takes_the_oversized_route_by_default(spark, tmp_path, calls_of):
+    hot = spark.range(0, 500_001, 1, 2).selectExpr("'one' AS issuer", "string(id DIV 999) AS party", "id % 3D AS price")
+    hot.write.parquet(str(tmp_path / "hot"))
+    assert sum(file.stat().st_size for file in (tmp_path / "hot").iterdir()) < 100_000
+
+    in_one, across = (calls_of(coordination, name) for name in ("median_in_one_task", "median_across_tasks"))
+    stats = coordination.group_price_stats(spark.read.parquet(str(tmp_path / "hot")), ["issuer"])
+    assert values(stats, "trades", "parties", "median_price") == [(500_001, 501, 1)]
+    assert (in_one[0].count(), across[0].count()) == (0, 500_001)
+
+
+def test_flaggers_find_medians_only_for_groups_that_can_pass(spark, calls_of):
+    prices = {"narrow": ("100", "100.1", "100.2"), "wide": ("1", "2", "3"), "flat": ("5", "5", "5")}
+    trades = [us_trade(str(n), price=price, issuer=issuer) for issuer in prices for n, price in enumerate(prices[issuer])]
+    trades += [us_trade("alone", price=price, issuer="single") for price in prices["narrow"]]
+    ranked = calls_of(coordination, "median_in_one_task")
+    flagged = flag_us(frame(spark, "us_trades", trades))
+    assert set(values(flagged.where("coordinated"), "issuer")) == {"narrow", "flat"}
+    assert set(values(ranked[0], "issuer")) == {"narrow"}
+
+
+def test_us_flagger_stays_in_the_jvm_and_windows_nothing(spark, sample_tables, plan_of, stored_steps):
+    flagged = flag_us(read_table(spark, sample_tables, "us_trades"))
+    plans = "".join(map(plan_of, [*stored_steps, flagged]))
+    assert not re.search("Python|Window|Cartesian|NestedLoop|SinglePartition|collect_", plans)
     tested_columns = "buyer:string,issuer:string,filing_date:string,price:string,transaction_code:string"
-    assert f"ReadSchema: struct<{tested_columns}>" in plan
+    assert f"ReadSchema: struct<{tested_columns}>" in plans
 
 
-def test_register_copies_are_dropped_before_the_shuffle(spark, sample_tables, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(flag_fi(read_table(spark, sample_tables, "fi_trades"))))
+def test_register_copies_are_dropped_before_the_shuffle(spark, sample_tables, plan_of, stored_steps):
+    flag_fi(read_table(spark, sample_tables, "fi_trades"))
+    assert re.search("WindowGroupLimit.*Partial", plan_of(stored_steps[0]))
 
 
 @pytest.mark.parametrize("name", ["owner_transactions", "footnote_prices", "owner_name_classes", "register_page_rows"])
