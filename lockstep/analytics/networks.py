@@ -1,21 +1,25 @@
 """The network of US insiders who buy together in coordinated groups.
 
-A group of n parties links n squared pairs. Only `party_pairs`, whose result they are, lists them.
-Rings and influence avoid that in two ways. Parties that are in exactly the same groups, as the funds
-of one family tend to be, count as one cohort. And a cohort is never paired up within its largest group.
+A group of n parties links n squared pairs. Only `party_pairs`, whose result they are, lists them all.
+Rings and influence list those of small groups, which are a bounded number per member, and count the
+rest. Parties that are in the same large groups form a cohort and are counted by its size, and a cohort
+is never paired up within its largest group.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from lockstep.analytics.groups import US_GROUP, coordinated_us_buyers
 from lockstep.functions.parties import is_named
-from lockstep.functions.sql import aliased, literal
+from lockstep.functions.sql import aliased, literal, named
 from lockstep.operators.graphs import co_membership_rank, name_components
 from lockstep.operators.skew import lookup, tiled_pairs
 from lockstep.options import FlagOptions, require
 from lockstep.sources.workspace import checkpointed, staged
 
 _GROUP = ", ".join(US_GROUP)
+_SMALL_GROUP = 64
 
 
 def memberships(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
@@ -43,37 +47,93 @@ def party_pairs(buyers: DataFrame) -> DataFrame:
     )
 
 
-def party_rings(buyers: DataFrame, min_shared: int = 2) -> DataFrame:
-    """The parties connected by chains of pairs that share at least `min_shared` groups."""
+def party_rings(buyers: DataFrame, min_shared: int = 2, small_group: int = _SMALL_GROUP) -> DataFrame:
+    """The parties connected by chains of pairs that share at least `min_shared` groups.
+
+    Pairs are listed in groups of up to `small_group` parties, which does not change the result.
+    """
     require(min_shared >= 2, "min_shared must be at least 2")
-    cohorts = _cohorts(buyers).where(f"member.groups >= {min_shared:d}")
-    seats = _seats(buyers, cohorts)
-    largest = _largest_groups(seats)
-    habitual = _partners_in_lesser_groups(seats, largest).where(f"lesser_groups + int(in_largest) >= {min_shared:d}")
-    between = checkpointed(habitual.selectExpr("member", "partner", "partner.parties AS links"))
-    within = largest.selectExpr("member", "member.parties - 1 AS links")
-    linked = _add_up("links", within, between).where("links > 0").selectExpr("*", "member.name AS node")
-    edges = between.selectExpr("member.name AS node", "partner.name AS neighbour").where("node < neighbour")
-    rings = name_components(linked, edges, ring="min(node)", ring_size="sum(member.parties)")
-    return lookup(cohorts, rings, ["member"]).selectExpr("party", "ring", "ring_size", "links")
-
-
-def party_influence(buyers: DataFrame) -> DataFrame:
+    regulars = buyers.groupBy("party").count().where(f"count >= {min_shared:d}")
+    network = _Network.of(lookup(buyers, regulars, ["party"], "semi"), small_group)
+
+    between = network.meetings.where(f"lesser_groups + int(in_largest) >= {min_shared:d}")
+    between = checkpointed(between.selectExpr("member", "partner", "partner.parties AS links"))
+    within = network.largest.where(f"member.groups >= {min_shared:d}").selectExpr("*", "member.parties - 1 AS links")
+    counted = lookup(network.cohorts, _add_up("member", "links", within, between).where("links > 0"), ["member"])
+    listed = network.acquaintances.where(f"{min_shared:d} BETWEEN large_groups + 1 AND large_groups + small_groups")
+    links = checkpointed(
+        counted.selectExpr("party AS node", "member.name AS neighbour", "links").union(
+            listed.selectExpr("party", "partner", "1L")
+        )
+    )
+    edges = links.drop("links").union(between.selectExpr("member.name", "partner.name")).where("node > neighbour")
+    linked = links.groupBy("node").agg(*aliased(links="sum(links)"))
+    rings = name_components(linked, edges, ring="min(node)", ring_size="count(*)")
+    return rings.selectExpr("node AS party", "ring", "ring_size", "links")
+
+
+def party_influence(buyers: DataFrame, small_group: int = _SMALL_GROUP) -> DataFrame:
     """Each linked party's partners, the weight of its links, and its PageRank; the scores add up to 1."""
-    cohorts = _cohorts(buyers)
-    seats = _seats(buyers, cohorts).where("group_size > 1")
-    largest = _largest_groups(seats)
-    beyond = _partners_in_lesser_groups(seats, largest).where("NOT in_largest")
-    partners = _add_up(
+    network = _Network.of(buyers, small_group)
+    by_cohort = _add_up(
+        "member",
         "partners",
-        largest.selectExpr("member", "group_size - 1 AS partners"),
-        beyond.selectExpr("member", "partner.parties AS partners"),
+        network.largest.selectExpr("member", "group_size - 1 AS partners"),
+        network.meetings.where("NOT in_largest").selectExpr("member", "partner.parties AS partners"),
+    )
+    others = network.acquaintances.where("large_groups = 0").selectExpr("party", "1L AS partners")
+    partners = checkpointed(_add_up("party", "partners", lookup(network.cohorts, by_cohort, ["member"]), others))
+    ranks = co_membership_rank(network.memberships.withColumnRenamed("party", "node"), US_GROUP)
+    return partners.join(ranks.withColumnRenamed("node", "party"), "party").selectExpr(
+        "party", "partners", "strength", f"score / {literal(partners.count() or 1)} AS score"
+    )
+
+
+@dataclass(frozen=True)
+class _Network:
+    """Who shares groups with whom.
+
+    Attributes:
+        memberships: Each party once per group that it does not have to itself, with ``group_size``.
+        cohorts: The cohort ``member`` of each party that is in a large group.
+        largest: Each cohort's largest group.
+        meetings: The cohorts that each meets in its other large groups.
+        acquaintances: Each (party, partner) with a common small group, and how many ``small_groups``
+            and ``large_groups`` they share.
+    """
+
+    memberships: DataFrame
+    cohorts: DataFrame
+    largest: DataFrame
+    meetings: DataFrame
+    acquaintances: DataFrame
+
+    @classmethod
+    def of(cls, buyers: DataFrame, small_group: int) -> "_Network":
+        sizes = buyers.groupBy(*US_GROUP).agg(*aliased(group_size="count(*)")).where("group_size > 1")
+        sized = staged(lookup(buyers, sizes, US_GROUP))
+        in_large = sized.where(f"group_size > {small_group:d}").drop("group_size")
+        cohorts = _cohorts(in_large)
+        seats = _seats(in_large, cohorts)
+        largest = _largest_groups(seats)
+        acquaintances = _acquaintances(sized.where(f"group_size <= {small_group:d}"), cohorts, seats)
+        return cls(sized, cohorts, largest, _partners_in_lesser_groups(seats, largest), acquaintances)
+
+
+def _acquaintances(in_small: DataFrame, cohorts: DataFrame, seats: DataFrame) -> DataFrame:
+    members = lookup(in_small, cohorts, ["party"], "left")
+    members = members.selectExpr(*US_GROUP, "struct(party, member AS cohort) AS member", "group_size AS members")
+    pairs = tiled_pairs(members, US_GROUP).groupBy("first", "second").agg(*aliased(small_groups="count(*)"))
+    # The groups of the cohort that has fewer are looked up, so a party in very many costs no more than its partner.
+    has_fewer = "first.cohort.groups < second.cohort.groups"
+    sides = named(
+        member=f"if({has_fewer}, first.cohort, second.cohort)", other=f"if({has_fewer}, second.cohort, first.cohort)"
     )
-    nodes = seats.selectExpr(*US_GROUP, "group_size", "member.name AS node", "member.parties AS copies")
-    ranked = partners.selectExpr("*", "member.name AS node").join(co_membership_rank(nodes, US_GROUP), "node")
-    linked_parties = largest.selectExpr("sum(member.parties)").first()[0] or 1
-    return lookup(cohorts, ranked, ["member"]).selectExpr(
-        "party", "partners", "strength", f"score / {literal(linked_parties)} AS score"
+    pairs = checkpointed(pairs.withColumns(sides))
+    asked = lookup(pairs.select("member", "other").dropna().distinct(), seats, ["member"])
+    shared = lookup(asked, seats.withColumnRenamed("member", "other"), [*US_GROUP, "other"], "semi")
+    return lookup(pairs, shared.groupBy("member", "other").count(), ["member", "other"], "left").selectExpr(
+        "first.party", "second.party AS partner", "small_groups", "coalesce(count, 0) AS large_groups"
     )
 
 
@@ -113,6 +173,6 @@ def _partners_in_lesser_groups(seats: DataFrame, largest: DataFrame) -> DataFram
     return checked.selectExpr("member", "partner", "lesser_groups", "in_largest IS NOT NULL AS in_largest")
 
 
-def _add_up(column: str, first: DataFrame, second: DataFrame) -> DataFrame:
-    both = first.select("member", column).union(second.select("member", column))
-    return both.groupBy("member").agg(*aliased(**{column: f"sum({column})"}))
+def _add_up(key: str, column: str, first: DataFrame, second: DataFrame) -> DataFrame:
+    both = first.select(key, column).union(second.select(key, column))
+    return both.groupBy(key).agg(*aliased(**{column: f"sum({column})"}))

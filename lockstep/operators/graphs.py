@@ -7,12 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, literal, named
-from lockstep.operators.skew import group_summer, lookup
+from lockstep.operators.skew import group_summer, lookup, max_group_rows
 from lockstep.options import require
 from lockstep.sources.workspace import checkpointed, staged
 
 _STEPS_PER_CHECKPOINT = 5
-_EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     lots = f"array(xxhash64({seed}, node), xxhash64({seed}, neighbour)) AS lots"
     # Rebalancing keeps a node's edges together, and bounds a task's share by splitting hot nodes.
     # The fuller the tasks are, the fewer nodes meet in several of them.
-    by_node = both_ways.hint("rebalance", "node").coalesce(1 + edges.count() // _EDGES_PER_TASK)
+    by_node = both_ways.hint("rebalance", "node").coalesce(1 + edges.count() // max_group_rows(edges))
     return by_node.selectExpr("array(node, neighbour) AS names", lots).mapInArrow(merge, f"node {kind}, root {kind}")
 
 
@@ -80,9 +79,8 @@ def co_membership_rank(
 ) -> DataFrame:
     """The PageRank of each ``node`` in the network that links nodes once for each group they share.
 
-    `memberships` has the group's keys and ``node``, which stands for ``copies`` nodes with the same
-    groups. ``group_size`` counts all of a group's nodes and is at least 2. The result has node,
-    strength (the sum of its links' weights) and a score whose mean over all copies is 1.
+    `memberships` has the group's keys, ``node`` and ``group_size``, which is at least 2. The result has
+    node, strength (the sum of its links' weights) and a score whose mean is 1.
 
     Rank flows from nodes to groups and back, so the links are never listed. Chebyshev weights cut
     the number of steps to about a third. The loop ends when no node's equation is off by more
@@ -91,7 +89,7 @@ def co_membership_rank(
     require(0 < damping < 1 and relative_error > 0, "damping must be between 0 and 1, and the error above 0")
     sum_by_group, sum_by_node = group_summer(memberships, keys), group_summer(memberships, ["node"])
     state = sum_by_node(memberships, "strength", "group_size - 1").selectExpr(
-        *keys, "node", "copies", "strength", "1D AS score", "1D AS previous", "double(NULL) AS weight"
+        *keys, "node", "strength", "1D AS score", "1D AS previous", "double(NULL) AS weight"
     )
     stepped = f"({literal(1 - damping)} + {literal(damping)} * inflow)"
     advance = named(
@@ -101,7 +99,7 @@ def co_membership_rank(
     )
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = sum_by_group(state, "pooled", "copies * score / strength")
+            state = sum_by_group(state, "pooled", "score / strength")
             state = sum_by_node(state, "inflow", "pooled - score / strength").withColumns(advance)
         state = checkpointed(state)
         if state.where(f"abs({stepped} - previous) > {literal(relative_error * (1 - damping))}").isEmpty():

@@ -1,6 +1,7 @@
 """The distributed algorithms against brute force, on the shapes that are hard for them."""
 
 import statistics
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -16,6 +17,7 @@ from lockstep.operators.graphs import connected_components
 from lockstep.operators.similarity import similar_names
 from lockstep.operators.typed_trades import typed_us_trades
 from lockstep.queries.catalog import QUERIES
+from lockstep.sources.workspace import checkpointed
 from tests.brute_force import grouped
 from tests.builders import us_trade
 from tests.support import LANDED_AT, SQL, frame, records_of, run_sql, values
@@ -134,6 +136,33 @@ def test_rings_do_not_pair_up_a_crowd_that_always_buys_together(spark):
     assert values(rings.drop("party").distinct(), "ring", "ring_size", "links") == [("guest", 100_001, 100_000)]
 
 
+def test_a_crowd_whose_parties_each_have_a_group_of_their_own_is_not_paired_up(spark):
+    crowd = [f"party {number}" for number in range(100_000)]
+    buyers = checkpointed(members_of(spark, [crowd, crowd, *([party, "broker"] for party in crowd)]))
+    rings = party_rings(buyers).groupBy("ring", "ring_size", "links").count()
+    assert values(rings, *rings.columns) == [("party 0", 100_000, 99_999, 100_000)]
+    influence = party_influence(buyers).groupBy("partners", "strength").count()
+    assert values(influence, *influence.columns) == [(100_000, 100_000, 1), (100_000, 199_999, 100_000)]
+
+
+def test_links_are_counted_alike_through_small_and_large_groups(spark):
+    dice = Random(5)
+    parties = [f"party {number:02}" for number in range(60)]
+    groups = [dice.sample(parties[start : start + 12], dice.randint(2, 7)) for start in dice.choices(range(48), k=45)]
+    groups += [["twin a", "twin b", *parties[:3]], ["twin a", "twin b", *parties[-3:]], ["twin a", parties[0]]]
+    shared = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
+    buyers = members_of(spark, groups)
+    assert_page_rank(records_of(party_influence(buyers, small_group=4)), [(*pair, n) for pair, n in shared.items()])
+
+    links = [pair for pair, count in shared.items() if count >= 2]
+    rings = {party: {party} for party in parties + ["twin a", "twin b"]}
+    for first, second in links:
+        rings |= dict.fromkeys(rings[first] | rings[second], rings[first] | rings[second])
+    degrees = Counter(party for pair in links for party in pair)
+    expected = sorted((party, min(rings[party]), len(rings[party]), count) for party, count in degrees.items())
+    assert values(party_rings(buyers, small_group=4), "party", "ring", "ring_size", "links") == expected
+
+
 def test_a_group_larger_than_a_tile_gives_each_pair_once(spark):
     pairs = party_pairs(members_of(spark, [[f"party {number}" for number in range(600)]]))
     assert values(pairs, "count(*)", "max(shared_groups)") == [(600 * 599 // 2, 1)]
