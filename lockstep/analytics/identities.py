@@ -49,15 +49,13 @@ def issuer_identities(trades: DataFrame) -> DataFrame:
     seen = trades.groupBy("issuer", "ticker").count().where(f"NOT {is_blank('issuer')}")
     seen = checkpointed(seen.selectExpr("issuer AS node", f"{symbol} AS symbol", "count"))
     tagged = seen.selectExpr("node", f"stack(2, 'name', {fold('node')}, 'ticker', symbol) AS (kind, tag)")
-    texts = seen.groupBy("node").agg(*aliased(row_count="sum(count)", symbols="collect_set(symbol)"))
-    identities = name_components(
-        texts,
-        star_edges(tagged, ["kind", "tag"]),
-        main_name="min(struct(-row_count, node)).node",
-        spellings="count(*)",
-        tickers="sort_array(array_distinct(flatten(collect_set(symbols))))",
-    )
-    return identities.selectExpr("node AS issuer", "main_name", "row_count", "spellings", "tickers")
+    texts = seen.groupBy("node").agg(*aliased(row_count="sum(count)"))
+    edges = star_edges(tagged, ["kind", "tag"])
+    identities = name_components(texts, edges, main_name="min(struct(-row_count, node)).node", spellings="count(*)")
+    symbols = lookup(seen, identities, ["node"]).select("main_name", "symbol").distinct()
+    tickers = symbols.groupBy("main_name").agg(*aliased(tickers="sort_array(collect_list(symbol))"))
+    listed = lookup(identities, tickers, ["main_name"])
+    return listed.selectExpr("node AS issuer", "main_name", "row_count", "spellings", "tickers")
 
 
 def similar_parties(typed: DataFrame, threshold: float = 0.8) -> DataFrame:
