@@ -19,40 +19,38 @@ _COUNTS = {
     "filing_days": "count(*)",
 }
 _RECENT_MONTHS = 3
-_TRAINING_MONTHS = 6
 
 
 def issuer_months(typed: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
-    """One row per issuer and month to predict: the latest filing month, and the few before it to learn from.
+    """One row per issuer and month to predict: the latest filing month, and all before it to learn from.
 
     ``inputs`` and prior_groups come only from rows filed before the month, and happened from the
     month itself. An issuer appears from the month after its first row.
     """
     days = with_verdicts(us_days(typed), "us", options)
     monthly = checkpointed(days.groupBy("issuer", *aliased(month=month_start("filing_day"))).agg(*aliased(**_COUNTS)))
-    newest_first = monthly.select("month").distinct().orderBy("month", ascending=False).take(_TRAINING_MONTHS + 1)
-    targets = f"cast(array({literals(row.month.isoformat() for row in newest_first)}) AS array<date>)"
-    aged = monthly.selectExpr("*", f"explode({targets}) AS target_month")
-    aged = aged.withColumns(named(age="months_between(target_month, month)"))
+    calendar = sorted(row.month.isoformat() for row in monthly.select("month").distinct().collect())
+    months = f"cast(array({literals(calendar)}) AS array<date>)"
+    firsts = monthly.groupBy("issuer").agg(*aliased(first_month="min(month)"))
+    timeline = firsts.selectExpr("*", f"explode(filter({months}, month -> month >= first_month)) AS month")
+    months_known = "greatest(months_between(month, first_month), 1)"
 
-    def log_rate(name: str, within: str, months: str) -> str:
-        return f"ln((sum(if({within}, {name}, 0)) + 0.5D) / {months})"
+    def earlier(name: str, reach: str = "UNBOUNDED") -> str:
+        frame = f"ORDER BY 12 * year(month) + month(month) RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING"
+        return f"coalesce(sum({name}) OVER (PARTITION BY issuer {frame}), 0)"
 
-    inputs = [log_rate(name, "age > 0", "greatest(max(age), 1)") for name in _COUNTS]
-    inputs += [log_rate(name, f"age BETWEEN 1 AND {_RECENT_MONTHS}", str(_RECENT_MONTHS)) for name in _COUNTS]
-    return checkpointed(
-        aged.groupBy("issuer", "target_month")
-        .agg(
-            *aliased(
-                prior_groups="sum(if(age > 0, passing_days, 0))",
-                happened="bool_or(age = 0 AND passing_days > 0)",
-                inputs=f"array({', '.join(inputs)}, ln(greatest(max(age), 1)))",
-                months_known="max(age)",
-                is_latest=f"target_month = get({targets}, 0)",
-            )
+    inputs = [f"ln(({earlier(name)} + 0.5D) / {months_known})" for name in _COUNTS]
+    inputs += [f"ln(({earlier(name, str(_RECENT_MONTHS))} + 0.5D) / {_RECENT_MONTHS})" for name in _COUNTS]
+    described = timeline.join(monthly, ["issuer", "month"], "left").withColumns(
+        named(
+            prior_groups=earlier("passing_days"),
+            happened="coalesce(passing_days, 0) > 0",
+            inputs=f"array({', '.join(inputs)}, ln({months_known}))",
+            is_latest=f"month = array_max({months})",
         )
-        .where("months_known > 0")
     )
+    columns = ("issuer", "month AS target_month", "prior_groups", "happened", "inputs", "is_latest")
+    return checkpointed(described.where("month > first_month").selectExpr(*columns))
 
 
 def train_forecast(months: DataFrame, path: str) -> LogisticRegressionModel:

@@ -10,11 +10,14 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
 from lockstep.analytics.markets import combine_activity, monthly_activity
+from lockstep.models.forecast import issuer_months
 from lockstep.models.owner_types import score_owner_types
 from lockstep.models.segments import FEATURES, segment_parties
+from lockstep.operators.typed_trades import typed_us_trades
 from lockstep.queries.catalog import QUERIES
 from tests.brute_force import grouped, is_corporate
-from tests.support import SQL, land, landed, records_of, run_sql, values
+from tests.builders import us_trade
+from tests.support import SQL, frame, land, landed, records_of, run_sql, values
 
 
 def report(spark, folder):
@@ -108,6 +111,17 @@ def test_forecast_ranks_well_and_never_sees_the_month_it_predicts(spark, larger_
     assert dict(values(changed, "issuer", "probability")) == {row["issuer"]: row["probability"] for row in rows}
 
 
+def test_every_earlier_month_gives_the_forecast_training_rows(spark):
+    months = [date(2024 + number // 12, 1 + number % 12, 1) for number in range(18)]
+    trades = [us_trade("a", filing_date=str(month), issuer="steady") for month in months]
+    trades += [us_trade(buyer, filing_date=str(months[number]), issuer="rare") for number in (2, 4) for buyer in "ab"]
+    rows = issuer_months(typed_us_trades(frame(spark, "us_trades", trades)))
+    assert values(rows.where("issuer = 'steady' AND NOT is_latest"), "target_month") == months[1:-1]
+    rare = values(rows.where("issuer = 'rare'"), "target_month", "prior_groups", "happened", "round(3 * exp(inputs[4]), 1)")
+    assert rare[:2] == [(months[3], 1, False, 1.5), (months[4], 1, True, 1.5)]
+    assert [recent for *_, recent in rare[2:7]] == [2.5, 1.5, 1.5, 0.5, 0.5]
+
+
 def test_segments_are_tight_stable_and_saved(spark, larger_tables, tmp_path):
     rows = records_of(QUERIES["us_party_segments"](spark, larger_tables, str(tmp_path)))
     trades = {profile["party"]: profile["trades"] for profile in run_sql(larger_tables, SQL["us_party_profiles"])}
