@@ -12,8 +12,9 @@ from lockstep.plans.fi_ingest import ingest_fi, read_register_csv
 from lockstep.plans.flagging import save_flagged
 from lockstep.plans.us_ingest import ingest_us
 from lockstep.schemas import US_TRADE_SCHEMA
-from lockstep.sources.csv_folders import read_trades_csv
+from lockstep.sources.csv_folders import read_trades_csv, stage_trades_csv
 from lockstep.sources.folders import FileSystem
+from lockstep.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ def filings_to_flags(
     trades = f"{run_folder}/trades"
     settings = (days, as_of, filings)
     _ingest_once(spark, run_folder, settings, lambda: ingest_us(lines, responses, trades, *settings))
-    rows = read_trades_csv(spark, trades, US_TRADE_SCHEMA)
+    rows = stage_trades_csv(spark, trades, US_TRADE_SCHEMA)
     flagged = flag_us_directional(rows, direction, flags) if direction else flag_us(rows, flags)
     return save_flagged(flagged, f"{run_folder}/flagged")
 
@@ -74,7 +75,7 @@ def pages_to_flags(
     _ingest_once(spark, run_folder, register, lambda: ingest_fi(pages, trades, register))
     rows = read_register_csv(spark, trades)
     if direction:
-        flagged = flag_fi_directional(rows, direction, flags, scope=["crawl_id"])
+        flagged = flag_fi_directional(staged(rows), direction, flags, scope=["crawl_id"])
     else:
         flagged = flag_fi(rows, flags, scope=["crawl_id"], order_by=["page", "row_no"])
     return save_flagged(flagged, f"{run_folder}/flagged")

@@ -9,7 +9,7 @@ from lockstep.operators.flagging import flag_fi, flag_fi_directional, flag_us, f
 from lockstep.operators.trade_files import check_files, flag_fi_records, flag_us_records, rewrite_files, unusable_files
 from lockstep.options import FlagOptions, require
 from lockstep.schemas import TABLE_SCHEMAS
-from lockstep.sources.csv_folders import read_trades_csv, write_trades_csv
+from lockstep.sources.csv_folders import read_trades_csv, stage_trades_csv, write_trades_csv
 from lockstep.sources.folders import FileSystem, finish_publishing
 from lockstep.sources.tables import write_quarantine, write_table
 from lockstep.sources.workspace import checkpointed
@@ -68,7 +68,7 @@ def flag_csv(
 ) -> FlagSummary:
     """Flag a market's trade CSV: its buying, or with a `direction` each side in its own columns."""
     target = route.target(spark)
-    rows = read_trades_csv(spark, route.source)
+    rows = stage_trades_csv(spark, route.source)
     if direction:
         return write_flagged(_DIRECTIONAL_FLAGGERS[market](rows, direction, options), target)
     return write_flagged(_BUY_FLAGGERS[market](rows, options), target)

@@ -11,10 +11,12 @@ from lockstep.functions.numbers import plain_number
 from lockstep.functions.sql import exprs, identifier, named
 from lockstep.schemas import unique_names
 from lockstep.sources.folders import finish_publishing, publish
+from lockstep.sources.workspace import staged
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # The reader turns this text into null. Left at its default, it would do so to the empty string.
 _UNUSED_NULL_TEXT = "\uffff no value \uffff"
+_RECORDS_KEPT_TOGETHER = 4096
 
 
 def read_trades_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -38,6 +40,18 @@ def read_trades_csv(spark: SparkSession, path: str, schema: StructType | str | N
     return rows.where(f"if({too_long}, {refusal}, true)").drop("_misfit")
 
 
+def stage_trades_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The same, parsed once into a Parquet table, for a job that reads the rows several times.
+
+    Quoted line breaks keep a CSV file from being split, so one task parses it. Its records are then dealt
+    out in runs that keep their order, and all further work is shared.
+    """
+    rows = read_trades_csv(spark, path, schema)
+    numbered = rows.selectExpr("struct(*) AS record", "monotonically_increasing_id() AS place")
+    dealt = numbered.selectExpr("*", f"place DIV {_RECORDS_KEPT_TOGETHER} AS run").hint("rebalance", "run")
+    return staged(dealt.sortWithinPartitions("place").select("record.*"))
+
+
 def write_trades_csv(rows: DataFrame, path: str, *measures: str) -> dict[str, int]:
     """Create or replace a CSV folder, which may be the one the rows are read from.
 

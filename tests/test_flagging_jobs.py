@@ -7,7 +7,7 @@ from pyspark import TaskContext
 
 from lockstep.cli import main
 from lockstep.operators.flagging import flag_us
-from lockstep.plans.flagging import Route, flag_files, write_flagged
+from lockstep.plans.flagging import Route, flag_csv, flag_files, write_flagged
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.csv_folders import read_trades_csv
 from lockstep.sources.store import TableStore
@@ -167,3 +167,15 @@ def test_failed_and_retried_tasks_change_no_row_and_no_count(spark, odd_tables,
     calm, troubled = str(tmp_path / "calm"), str(tmp_path / "troubled")
     assert write_flagged(flag_us(unreliable), troubled) == write_flagged(flag_us(trades), calm)
     assert_same_rows(records_of(read_trades_csv(spark, troubled)), records_of(read_trades_csv(spark, calm)))
+
+
+def test_a_single_csv_file_is_parsed_once_and_flagged_by_several_tasks(spark, tmp_path, stored_steps, capsys, settings):
+    records = "".join(f"party {number},issuer {number // 2},,2025-08-12,1.50\n" for number in range(40_000))
+    (tmp_path / "us.csv").write_text(f"{US_HEADER}\n{records}")
+    with settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}):
+        summary = flag_csv(spark, "us", Route(str(tmp_path / "us.csv"), str(tmp_path / "out")))
+    assert (summary.rows_written, summary.coordinated_rows) == (40_000, 40_000)
+    assert len(list((tmp_path / "out").glob("*.csv"))) > 1
+    for step in stored_steps:
+        step.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
