@@ -15,7 +15,6 @@ from urllib.parse import urljoin
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from lockstep.functions.headers import CSV_ALIASES
 from lockstep.schemas import FI_TRADE_COLUMNS, FLAG_COLUMNS, US_TRADE_COLUMNS
 from tests.support import SQL, landed, run_sql
 
@@ -23,6 +22,30 @@ ALL_CODES = set("PCASDF")
 MONEY = r"\s*\$?\s*([0-9]{1,3}(?:,[0-9]{3})*(?:\.[0-9]+)?)"
 ENTRY = r"(4(?:/\w+)?)\s{2,}(.+?)\s{2,}(\d{7,10})\s{2,}(\d{8})\s{2,}(edgar/data/\d+/\d{10}-\d\d-\d{6}\.txt)\s*"
 COMPANY_WORDS = set("inc corporation corp ltd plc ag nv gmbh holding holdings group co lp llc llp".split())
+# The register's English and Swedish headers, and the columns that they stand for.
+CSV_ALIASES = {
+    "publication date": "pub_date",
+    "publiceringsdatum": "pub_date",
+    "transaction date": "tx_date",
+    "transaktionsdatum": "tx_date",
+    "emittent": "issuer",
+    "person discharging managerial responsibilities": "buyer",
+    "person i ledande ställning": "buyer",
+    "pdmr": "buyer",
+    "closely associated": "associated",
+    "närstående": "associated",
+    "nature of transaction": "nature",
+    "karaktär": "nature",
+    "transaktionstyp": "nature",
+    "instrument name": "instrument",
+    "instrumentnamn": "instrument",
+    "instrument type": "instrument_type",
+    "instrumenttyp": "instrument_type",
+    "volym": "volume",
+    "volymsenhet": "unit",
+    "pris": "price",
+    "valuta": "currency",
+}
 
 
 def grouped(rows, key):
