@@ -15,6 +15,14 @@ class Role(IntEnum):
     ARTICLE = 2
 
 
+class Line(NamedTuple):
+    """A block of text."""
+
+    text: str
+    role: Role
+    is_headline: bool
+
+
 # HTML elements by how they lay out and what they are for.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
@@ -31,12 +39,12 @@ _ENDED_BY["tr"] = {"td", "th", "tr"}
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies search share sharing sidebar social sponsor "
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies search share sharing sidebar social sponsor "
     "sponsored subscribe".split()
 )
-# Class names with these beginnings describe a layout or a topic, as in "has-sidebar" and "tag-cookies".
-_DESCRIPTIVE = re.compile(r"(?<![\w-])(?:has|no|with|without|tag|category)[-_][\w-]*")
+# Names that hold such a word but mark no furniture, like "has-sidebar", "tag-cookies" and "post-header".
+_DESCRIPTIVE = re.compile(r"(?<![\w-])(?:(?:has|no|with|tag|category)[-_][\w-]*|(?:article|entry|post)[-_]+header)")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -52,37 +60,49 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it. `depth` is 1 in main and 2 in an article."""
+    """An open element, with what it inherits from those around it.
+
+    `furniture` is the tag and position of the innermost element marked as such. `depth` is 1 in the main
+    element and 2 in an article.
+    """
 
     tag: str = ""
-    is_furniture: bool = False
+    furniture: tuple[str, int] | None = None
     depth: int = 0
     is_prose: bool = False
+    is_headline: bool = False
     is_link: bool = False
 
 
-def page_lines(page: str) -> list[tuple[str, Role]]:
+def page_lines(page: str) -> list[Line]:
     """The blocks of text in page order, with references decoded and white space made single spaces.
 
     FURNITURE is text in navigation, banners, forms and the like, or outside the article or main element
     of a page that has one. ARTICLE is the paragraphs, headings, lists and tables of an article element.
     Scripts, styles and comments are no text. Unclosed and stray tags are tolerated.
     """
-    lines = _blocks(page, lenient=False)
-    if all(element.is_furniture for _, element in lines):
-        # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
-        lines = _blocks(page, lenient=True) if re.search(r"(?i)<(?:h1|main)\b", page) else lines
-    depth = max((element.depth for _, element in lines if not element.is_furniture), default=0)
+    blocks = _blocks(page)
+    wrapper = _wrapper([element for _, element in blocks])
+    depth = max((element.depth for _, element in blocks if element.furniture == wrapper), default=0)
 
     def role(element: _Element) -> Role:
-        if element.is_furniture or element.depth < depth or (element.is_link and element.depth < 2):
+        if element.furniture != wrapper or element.depth < depth or (element.is_link and element.depth < 2):
             return Role.FURNITURE
         return Role.ARTICLE if element.depth == 2 and element.is_prose and not element.is_link else Role.UNDECIDED
 
-    return [(text, role(element)) for text, element in lines]
+    return [Line(text, role(element), element.is_headline) for text, element in blocks]
+
+
+def _wrapper(elements: list[_Element]) -> tuple[str, int] | None:
+    """If a page has only furniture, the piece that holds a headline and prose: some sites wrap all in a form."""
+    if not all(element.furniture for element in elements):
+        return None
+    with_prose = {element.furniture for element in elements if element.is_prose and not element.is_headline}
+    wrappers = (element.furniture for element in elements if element.is_headline and element.furniture in with_prose)
+    return next((wrapper for wrapper in wrappers if wrapper[0] in ("form", "div", "article")), None)
 
 
-def _blocks(page: str, *, lenient: bool) -> list[tuple[str, _Element]]:
+def _blocks(page: str) -> list[tuple[str, _Element]]:
     """Each block's text and innermost element, which is a link only if all of the text is."""
     blocks, pieces, stack, open_tags, position = [], [], [_Element()], Counter(), 0
 
@@ -102,7 +122,7 @@ def _blocks(page: str, *, lenient: bool) -> list[tuple[str, _Element]]:
         while True:
             element = stack.pop()
             open_tags[element.tag] -= 1
-            if element.tag not in _INLINE or element.is_furniture != stack[-1].is_furniture:
+            if element.tag not in _INLINE or element.furniture != stack[-1].furniture:
                 end_block()
             if element.tag == tag:
                 return
@@ -120,8 +140,8 @@ def _blocks(page: str, *, lenient: bool) -> list[tuple[str, _Element]]:
                 close("p")
             while stack[-1].tag in _ENDED_BY.get(tag, ()):
                 close(stack[-1].tag)
-            element = _opened(tag, markup["attributes"], stack[-1], lenient)
-            if element.is_furniture != stack[-1].is_furniture:
+            element = _opened(tag, markup["attributes"], position, stack[-1])
+            if element.furniture != stack[-1].furniture:
                 end_block()
             stack.append(element)
             open_tags[tag] += 1
@@ -130,13 +150,18 @@ def _blocks(page: str, *, lenient: bool) -> list[tuple[str, _Element]]:
     return blocks
 
 
-def _opened(tag: str, attributes: str, parent: _Element, lenient: bool) -> _Element:
-    is_furniture = parent.is_furniture or (tag == "header" and parent.depth == 0)
-    if not (lenient and tag in ("form", "div")) and tag not in ("html", "body", "main"):
-        is_furniture = is_furniture or tag in _FURNITURE or bool(attributes and _marks_furniture(tag, attributes))
-    depth = max(parent.depth, {"main": 1, "article": 2}.get(tag, 0))
-    is_link = tag == "a" or (parent.is_link and tag in _INLINE)
-    return _Element(tag, is_furniture, depth, parent.is_prose or tag in _PROSE, is_link)
+def _opened(tag: str, attributes: str, position: int, parent: _Element) -> _Element:
+    is_furniture = tag in _FURNITURE or (tag == "header" and parent.depth == 0)
+    if attributes and tag not in ("html", "body", "main"):
+        is_furniture = is_furniture or _marks_furniture(tag, attributes)
+    return _Element(
+        tag,
+        furniture=(tag, position) if is_furniture else parent.furniture,
+        depth=max(parent.depth, {"main": 1, "article": 2}.get(tag, 0)),
+        is_prose=parent.is_prose or tag in _PROSE,
+        is_headline=tag == "h1" or (parent.is_headline and tag in _INLINE),
+        is_link=tag == "a" or (parent.is_link and tag in _INLINE),
+    )
 
 
 def _marks_furniture(tag: str, attributes: str) -> bool:

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, literal, named
 from lockstep.llm.frames import set_aside, with_computed
-from lockstep.llm.html_lines import Role, page_lines
+from lockstep.llm.html_lines import Line, Role, page_lines
 from lockstep.operators.skew import lookup, with_preceding
 from lockstep.sources.workspace import staged
 
 _HTML = "make_valid_utf8(coalesce(html, ''))"
 # The host without any user, "www." or port, and then the path with its query.
 _URL = literal(r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#]+?)(?::[0-9]*)?(?=[/?#]|$)([^#]*)")
-# A neighbour that holds this much of a page's text is a copy of it, and tells nothing of the template.
+# A neighbour with a page's headline and this much of its text is a copy of it, and tells nothing of the template.
 _COPY_SHARE = 0.9
 
 
@@ -35,7 +35,8 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
 
     A page is compared with the one, among the `reach` pages before and after it in its host's order of
     paths, whose path begins most like its own and that is no copy of it. Ties go to the closer and then
-    to the earlier page. Where there is no such page, or no host in the URL, markup alone decides.
+    to the earlier page. If others of them share lines with it too, a line must also be in one of those,
+    so two versions of a story keep their text. Without a neighbour, or a host in the URL, markup alone decides.
 
     Blocks are joined in page order by single spaces. A null or empty page has an empty text. Pages of a
     host with the same lines count as one, at their first path, and get the same text.
@@ -49,7 +50,7 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
         for page, numbers in zip(pages.to_pylist(), shared.to_pylist(), strict=True):
             deleted = set(numbers or ())
             kept = (line for number, line in enumerate(page_lines(page)) if number not in deleted)
-            texts.append(" ".join(text for text, role in kept if role != Role.FURNITURE))
+            texts.append(" ".join(line.text for line in kept if line.role != Role.FURNITURE))
         return {"text": texts, "n_shared_lines": shared.value_lengths().fill_null(0)}
 
     rows = lookup(rows, shared, ["page"], "left")
@@ -85,14 +86,13 @@ def _common_lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _outlines(rows: DataFrame) -> DataFrame:
-    """Each page's host and path, and its ``lines`` as three 64-bit numbers each: fingerprint, length and role."""
+    """Each page's host and path, and its ``lines`` as four 64-bit numbers each, the first a fingerprint."""
+
+    def numbers(line: Line) -> tuple[int, ...]:
+        return xxhash.xxh3_64_intdigest(line.text.encode()) >> 1, len(line.text), line.role, line.is_headline
 
     def outline(pages: pa.Array) -> dict:
-        outlines = []
-        for page in pages.to_pylist():
-            lines = [(xxhash.xxh3_64_intdigest(text.encode()) >> 1, len(text), role) for text, role in page_lines(page)]
-            outlines.append(np.array(lines, np.int64).tobytes())
-        return {"lines": outlines}
+        return {"lines": [np.array([*map(numbers, page_lines(page))], np.int64).tobytes() for page in pages.to_pylist()]}
 
     host, path = f"lower(regexp_extract(url, {_URL}, 1)) AS host", f"regexp_extract(url, {_URL}, 2) AS path"
     located = rows.selectExpr("page", "html", host, path).where("host != '' AND html != ''")
@@ -122,14 +122,17 @@ def _shared_lines(outlines: DataFrame, reach: int) -> DataFrame:
 
 def _template_lines(lines: bytes, path: str, neighbours: list[dict]) -> list[int]:
     """The undecided lines of a page that it shares with its nearest neighbour."""
-    fingerprints, lengths, roles = np.frombuffer(lines, np.int64).reshape(-1, 3).T
+    fingerprints, lengths, roles, headlines = np.frombuffer(lines, np.int64).reshape(-1, 4).T
     lengths = np.where(roles == Role.FURNITURE, 0, lengths)
 
     def distance(neighbour: dict) -> tuple[int, int, int]:
         return -len(os.path.commonprefix([path, neighbour["path"]])), abs(neighbour["step"]), neighbour["step"]
 
+    alignments = []
     for neighbour in sorted(neighbours, key=distance):
-        shared = common_subsequence(fingerprints.tolist(), np.frombuffer(neighbour["lines"], np.int64)[::3].tolist())
-        if lengths[shared].sum() < _COPY_SHARE * lengths.sum():
-            return [number for number in shared if roles[number] == Role.UNDECIDED]
-    return []
+        shared = common_subsequence(fingerprints.tolist(), np.frombuffer(neighbour["lines"], np.int64)[::4].tolist())
+        is_copy = lengths[shared].sum() >= _COPY_SHARE * lengths.sum() and headlines[shared].sum() == headlines.sum()
+        if not is_copy and (undecided := {number for number in shared if roles[number] == Role.UNDECIDED}):
+            alignments.append(undecided)
+    nearest, *others = alignments or [set()]
+    return sorted(nearest & set().union(*others) if others else nearest)
