@@ -10,7 +10,8 @@ the signature share a bucket. Only the components are wanted, so a bucket's pair
 3. Where a bucket still holds several components, those outside its largest are set against all the
    others, tile by tile, so that no link between two components is lost.
 
-Within a tile, parity sketches rule out pairs that cannot be similar enough. They never rule out one that is.
+Two exact bounds keep that work small. Large buckets shed the documents that have too many shingles of
+their own, and within a tile parity sketches rule out the pairs that cannot be similar enough.
 """
 
 import math
@@ -24,14 +25,17 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import aliased, exprs, named
+from lockstep.functions.sql import aliased, exprs, literal, named
 from lockstep.llm.arrays import GOLDEN, Words, distinct, odd_multipliers, offsets_of, scrambled, window_hashes
 from lockstep.llm.frames import flat_computed, set_aside, shuffle_tasks, smallest_reachable, with_computed
 from lockstep.operators.skew import lookup
 from lockstep.sources.workspace import staged
 
 _FIRST_PARTNERS = 2
+_FIRST_TILE_ROWS = 128
 _SKETCH_BITS_PER_SHINGLE = 4
+# Bounds are loosened by this much, so that rounding never rules out a link.
+_ROUNDING = 1e-9
 # Few enough shingles at a time to stay in the processor's cache through all permutations.
 _SIGNED_BYTES = 1 << 18
 
@@ -121,6 +125,7 @@ def near_duplicate_groups(docs: DataFrame, options: MinMaxHash = MinMaxHash()) -
     crowded = members.groupBy("bucket").agg(*aliased(members="count(*)")).where("members > 1")
     members = staged(lookup(members, crowded, ["bucket"]))
     sets = _full_sets(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id"), options)
+    members = staged(_without_loners(members, sets, options))
 
     links = staged(_confirmed(_first_pairs(members, sets, options), sets, options))
     bridges = _confirmed(_remaining_pairs(members, smallest_reachable(links), sets, options), sets, options)
@@ -176,9 +181,28 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(shingles.view(np.int64) & (bins - 1), minlength=bins) & 1).tobytes()
 
 
+def _without_loners(members: DataFrame, sets: DataFrame, options: MinMaxHash) -> DataFrame:
+    """Take out of the large buckets each document that shares too few shingles even for its smallest possible partner.
+
+    That empties the buckets of a template or a common passage, whose documents are alike but not alike enough.
+    """
+    large = members.where(f"members > {options.tile_rows}")
+    sets = sets.join(large.select("doc_id").distinct(), "doc_id").withColumns(named(version="xxhash64(shingles)"))
+    holders = sets.selectExpr("doc_id", "version", "explode(shingles) AS shingle").groupBy("shingle")
+    private = holders.agg(*aliased(doc_id="min(doc_id)", version="min(version)", sets="count(*)")).where("sets = 1")
+    bounds = sets.drop("shingles").join(private.groupBy("doc_id", "version").count(), ["doc_id", "version"], "left")
+    bounds = bounds.groupBy("doc_id").agg(*aliased(size="min(size)", shared="max(size - coalesce(count, 0))"))
+
+    least = literal(options.similarity - _ROUNDING)
+    hopeful = lookup(large, staged(bounds.where(f"shared >= {least} * size")), ["doc_id"])
+    hopeful = lookup(hopeful, hopeful.groupBy("bucket").agg(*aliased(smallest="min(size)")), ["bucket"])
+    staying = hopeful.where(f"shared >= {least} * (size + smallest - shared)").select(members.columns)
+    return members.where(f"members <= {options.tile_rows}").union(staying)
+
+
 def _first_pairs(members: DataFrame, sets: DataFrame, options: MinMaxHash) -> DataFrame:
     """A few likely partners of each document. They are drawn by lot, since random edges connect a group best."""
-    part = f"pmod(xxhash64(bucket, doc_id), ceil(members / {options.tile_rows}))"
+    part = f"pmod(xxhash64(bucket, doc_id), ceil(members / {min(options.tile_rows, _FIRST_TILE_ROWS)}))"
     tiles = members.selectExpr("doc_id", "doc_id AS component_id", f"xxhash64(bucket, {part}) AS tile")
     pairs = _likely_pairs(tiles, sets, options, one_each=True)
     draws = pairs.groupBy("node", *exprs(f"pmod(hash(node, neighbour), {_FIRST_PARTNERS})"))
@@ -232,7 +256,7 @@ def _likely_pairs(tiles: DataFrame, sets: DataFrame, options: MinMaxHash, *, one
 
 def _not_ruled_out(components: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> np.ndarray:
     """Pairs of places among sets, smallest set first, that may be similar enough and are in different components."""
-    slack = (1 - similarity) / (1 + similarity) + 1e-9
+    slack = (1 - similarity) / (1 + similarity) + _ROUNDING
     pairs, folded = [np.empty((0, 2), np.int64)], np.empty((0, 0), np.uint64)
     for own in range(len(sizes) - 1):
         width = len(sketches[own]) // 8
