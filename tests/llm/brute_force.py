@@ -1,5 +1,6 @@
 """Plain Python versions of the corpus operators' exact results, for small inputs."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -78,3 +79,45 @@ def highest_quotients(votes, seats):
     for _ in range(seats):
         won[max(won, key=lambda party: Fraction(votes[party], 2 * won[party] + 1))] += 1
     return won
+
+
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def plain_pattern_spans(text):
+    def digits(value):
+        return [int(digit) for digit in re.findall("[0-9]", value)]
+
+    def is_card(value):
+        weighted = (sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1]))
+        return 14 <= len(digits(value)) <= 19 and sum(weighted) % 10 == 0
+
+    patterns = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        ("ip", r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+        ("card", r"[0-9]([ -]?[0-9])+", is_card),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
+    ]
+    spans = [
+        (*match.span(), kind)
+        for kind, pattern, passes in patterns
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
+    return sorted(spans, key=lambda span: span[0])
+
+
+def base_measures(text):
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    runs = list(zip(words, words[1:], words[2:]))
+    counts = Counter(runs)
+    repeated = {start + step for start, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
+        "n_dup_lines": sum(line in lines[:number] for number, line in enumerate(lines)),
+        "n_repeat_words": len(repeated),
+        "base_failed": len(words) < 50 or 2 * len(repeated) > len(words),
+    }
