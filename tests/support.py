@@ -65,7 +65,7 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in TABLE_SCHEMAS:
+            if path.stem in statement:
                 database.register(path.stem, pq.read_table(path))
         return pa.table(database.sql(statement)).to_pylist()
 
