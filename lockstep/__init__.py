@@ -4,4 +4,4 @@ Spark jobs that turn US Form 4 filings and Swedish register pages into trade tab
 days on which several parties traded one issuer at nearly one price.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -19,6 +19,7 @@ from lockstep.plans.daily import filings_to_flags, ingest_markets, pages_to_flag
 from lockstep.plans.fi_ingest import ingest_fi
 from lockstep.plans.flagging import Route, flag_files, flag_markets
 from lockstep.plans.merges import merge_and_flag_us, merge_register_rows, merge_us_deliveries
+from lockstep.plans.scoring import SCORERS, score_tables
 from lockstep.plans.us_ingest import backfill_us, ingest_us, read_filing_index
 from lockstep.queries.catalog import QUERIES
 from lockstep.session import session_builder
@@ -124,12 +125,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         case "us-flags":
             query = flags.stream_us_alerts(arriving("us_trades"), options=test, **by_period)
         case "us-closed-days":
-            query = flags.stream_final_us_alerts(arriving("us_trades", max_bytes=None), options=test, **into)
+            flags.run_final_us_alerts(arriving("us_trades"), options=test, **into)
+            return
         case "fi-flags":
             query = flags.stream_fi_buys(arriving("fi_trades"), options=test, **by_period)
     query.awaitTermination()
 
 
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to the landed tables, and write its predictions as a Parquet table."""
+    write_table(score_tables(spark, args.kind, args.model, args.data), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save them all."""
     query = QUERIES[args.name]
@@ -149,10 +156,9 @@ def _options(kind: type[Options], args: Namespace) -> Options:
 
 def _filings(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     responses = read_table(spark, args.data, "responses")
-    if args.fetched_since:
-        responses = responses.where(f"fetched_at >= TIMESTAMP'{args.fetched_since} 00:00:00Z'")
     if args.index_files:
-        return read_filing_index(spark, *args.index_files), responses
+        output = args.output if "output" in args else args.us_output
+        return read_filing_index(spark, args.index_files, f"{output.rstrip('/')}_index_quarantine"), responses
     return read_table(spark, args.data, "index_lines"), responses
 
 
@@ -185,7 +191,6 @@ def _direction_argument(parser: ArgumentParser) -> None:
 
 
 def _filing_input_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--fetched-since", type=date.fromisoformat, help="do not scan responses before this UTC day")
     parser.add_argument("--index-files", nargs="+", help="read these raw index files, not the table index_lines")
 
 
@@ -197,6 +202,7 @@ def _filter_arguments(parser: ArgumentParser) -> None:
     add("--archive-url", help="address below which the responses were landed")
     add("--min-cik-digits", type=int, help=f"shortest filer number (default {FilingOptions.min_cik_digits})")
     add("--true-values", type=lambda text: tuple(text.split(",")), help="ten-percent marks, such as true,1")
+    add("--note-model", help="saved note price model, to use in place of a note's first number")
 
 
 def _register_arguments(parser: ArgumentParser) -> None:
@@ -273,6 +279,10 @@ def _parser() -> ArgumentParser:
     add("--every", help='keep running at this interval, such as "10 minutes"')
     add("--max-files", type=int, help="most files in one batch")
 
+    add = command("score", _score, *landed)
+    add("kind", choices=SCORERS)
+    add("--model", required=True, help="folder in which a training query saved the model")
+
     add = command("query", _query, _data_argument)
     add("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     add("--output", help="folder for the tables and files that the query writes")

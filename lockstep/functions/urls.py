@@ -40,6 +40,11 @@ def filing_folder(url: str) -> str:
     return extract(url, f"(?s)^(.*?{FILING_FOLDER})/")
 
 
+def filing_year(url: str) -> str:
+    """The two-digit year in the accession number of an address, or 'other'."""
+    return "coalesce(" + extract(url, "[0-9]{10}-([0-9]{2})-[0-9]{6}") + ", 'other')"
+
+
 def join_url(page: str, href: str) -> str:
     """A link made absolute against its page's address; dot segments stay as written."""
     origin, path = (f"regexp_extract({page}, {_URL_PARTS}, {group})" for group in (1, 2))

@@ -37,9 +37,10 @@ def _is_right(price: str) -> str:
     return f"(abs({price} - stated_price) <= {tolerance('stated_price', FlagOptions())})"
 
 
-def price_candidates(documents: DataFrame) -> DataFrame:
-    """One row per transaction and candidate, with its ``value``; a range stands for its midpoint."""
-    transactions = impute_note_prices(explode_transactions(documents), wanted="true").withColumns(
+def price_candidates(documents: DataFrame, where: str = "true") -> DataFrame:
+    """One row per transaction `where` holds and candidate, with its ``value``; a range stands for its midpoint."""
+    transactions = impute_note_prices(explode_transactions(documents), wanted="true").where(where)
+    transactions = transactions.withColumns(
         named(
             held_out=f"pmod(xxhash64(xml_url), {_FOLDS}) = 0",
             stated_price=decimal_number("transaction.price"),
@@ -88,6 +89,13 @@ def predict_note_prices(model: LogisticRegressionModel, candidates: DataFrame) -
     )
 
 
+def learned_prices(documents: DataFrame, model_path: str) -> DataFrame:
+    """A saved model's choice for the transactions whose blank price would be a note's first number."""
+    candidates = price_candidates(documents, "transaction.price IS NULL AND price_rule = 'first_number'")
+    predicted = predict_note_prices(LogisticRegressionModel.load(model_path), candidates)
+    return predicted.select("xml_url", "transaction_no", "model_price", "confidence")
+
+
 def note_price_accuracy(predictions: DataFrame) -> DataFrame:
     """How often the model and the fixed rules give a right and a wrong price in the held-out documents."""
     counts = []

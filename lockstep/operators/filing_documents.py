@@ -1,6 +1,6 @@
 """Finding each listed filing's document among the landed responses.
 
-Bodies are read once into narrow facts, and only those facts are joined to make the choice.
+Bodies are read into narrow facts, and only those facts are joined to make the choice.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from lockstep.functions.text import extract
 from lockstep.functions.urls import INDEX_PAGE_SUFFIX, index_page_url, join_url, remove_dot_segments
 from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import lookup
-from lockstep.sources.workspace import checkpointed
+from lockstep.sources.workspace import checkpointed, staged
 
 IS_USABLE_XML = "(status = 200 AND contains(lower(content_type), 'xml') AND body != '')"
 IS_OWNERSHIP_XML = f"({IS_USABLE_XML} AND contains(body, '<ownershipDocument'))"
@@ -97,8 +97,41 @@ def best_candidates(filings: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def responses_at(responses: DataFrame, urls: DataFrame) -> DataFrame:
+    """The responses at some addresses, which `urls` has as ``url``.
+
+    A scan without bodies first finds when they were fetched. Only that span of the archive is then read whole.
+    """
+    wanted = lookup(responses, urls, ["url"], "semi")
+    return fetched_with(wanted, wanted)
+
+
+def fetched_with(responses: DataFrame, others: DataFrame) -> DataFrame:
+    """The responses from the first to the last fetched_at of `others`, by a filter that reaches the scan."""
+    first, last = others.selectExpr("unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))").first()
+    within = f"fetched_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+    return responses.where("false" if first is None else within)
+
+
 def resolve_documents(filings: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per listed filing that has a document: its xml_url, how it was found and when fetched."""
+    """One row per listed filing that has a document: its xml_url, how it was found and when fetched.
+
+    The work follows the filings, not the archive. Only their usual addresses and index pages are read, and
+    then the linked files of those that have nothing under a usual name.
+    """
+    filings = staged(filings.select("accession_url"))
+    addresses = [f"concat(accession_url, '/{name}')" for name in _USUAL_NAMES] + [index_page_url("accession_url")]
+    wanted = filings.selectExpr(f"explode(array({', '.join(addresses)})) AS url")
+    facts = checkpointed(response_facts(responses_at(responses, wanted)))
+    usual = usual_candidates(facts)
+
+    links = staged(filing_links(facts).join(usual, "accession_url", "anti"))
+    targets = response_facts(responses_at(responses, links.selectExpr("xml_url AS url")))
+    return best_candidates(filings, usual.unionByName(linked_candidates(links, ownership_addresses(targets))))
+
+
+def resolve_all_documents(filings: DataFrame, responses: DataFrame) -> DataFrame:
+    """The same for filings that cover most of the archive, which is then read once and without shuffling a body."""
     facts = checkpointed(response_facts(responses))
     linked = linked_candidates(filing_links(facts), ownership_addresses(facts))
     return best_candidates(filings, usual_candidates(facts).unionByName(linked))

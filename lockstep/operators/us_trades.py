@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from lockstep.functions.dates import iso_day
 from lockstep.functions.numbers import decimal_number
-from lockstep.functions.sql import aliased
-from lockstep.operators.filing_documents import resolve_documents
+from lockstep.functions.sql import aliased, named
+from lockstep.models.note_numbers import learned_prices
+from lockstep.operators.filing_documents import fetched_with, resolve_documents
 from lockstep.operators.filing_index import index_entries
 from lockstep.operators.frames import union_batches
 from lockstep.operators.ownership import (
@@ -44,7 +45,7 @@ def project_us_trades(rows: DataFrame, *carried: str) -> DataFrame:
 def parse_chosen(chosen: DataFrame, responses: DataFrame, options: FilingOptions = FilingOptions()) -> DataFrame:
     """Parse just the chosen documents, once for each accession_url that chose them."""
     wanted = chosen.selectExpr("accession_url", "xml_url")
-    return extract_ownership(lookup(ownership_bodies(responses), wanted, ["xml_url"]), options)
+    return extract_ownership(lookup(ownership_bodies(fetched_with(responses, chosen)), wanted, ["xml_url"]), options)
 
 
 @dataclass(frozen=True)
@@ -55,18 +56,25 @@ class ParsedFilings:
     chosen: DataFrame
     documents: DataFrame
     options: FilingOptions
+    learned: DataFrame | None
 
     @classmethod
     def of(cls, lines: DataFrame, responses: DataFrame, options: FilingOptions = FilingOptions()) -> "ParsedFilings":
         """Resolve and parse the documents that the lines list."""
         entries = index_entries(lines, options).selectExpr("index_date", "form_type", "date_filed", "accession_url")
         # With its size known, a short list of documents is broadcast and no body is shuffled.
-        chosen = staged(resolve_documents(entries, responses).selectExpr("accession_url", "xml_url"))
-        return cls(entries, chosen, checkpointed(parse_chosen(chosen, responses, options)), options)
+        chosen = staged(resolve_documents(entries, responses).selectExpr("accession_url", "xml_url", "fetched_at"))
+        documents = checkpointed(parse_chosen(chosen, responses, options))
+        learned = checkpointed(learned_prices(documents, options.note_model)) if options.note_model else None
+        return cls(entries, chosen, documents, options, learned)
 
     def owner_transactions(self) -> DataFrame:
         """The unfiltered rows of every parsed filing, once per accession_url."""
-        return expand_owner_transactions(self.documents, "accession_url")
+        rows = expand_owner_transactions(self.documents, "accession_url")
+        if self.learned is None:
+            return rows
+        price = named(price_avg_from_note="if(confidence IS NULL, price_avg_from_note, model_price)")
+        return rows.join(self.learned, ["xml_url", "transaction_no"], "left").withColumns(price).select(rows.columns)
 
     def trades(self) -> DataFrame:
         """One row per index entry, kept transaction and owner. A repeated entry repeats its rows."""

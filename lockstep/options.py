@@ -53,6 +53,8 @@ class FilingOptions:
         archive_url: The address below which the responses were landed, ending in a slash.
         min_cik_digits: Index lines with a shorter filer number are skipped.
         true_values: The lower-case XML texts that mark a ten-percent owner.
+        note_model: The folder of a saved note price model. Its choice then replaces the first number of a
+            note as a blank price, and the price stays blank where the model trusts no number.
     """
 
     codes: str = "P,C"
@@ -61,6 +63,7 @@ class FilingOptions:
     archive_url: str = ARCHIVE_URL
     min_cik_digits: int = 7
     true_values: tuple[str, ...] = ("true",)
+    note_model: str | None = None
 
     def __post_init__(self) -> None:
         require(self.archive_url.endswith("/"), "archive_url must end in a slash")

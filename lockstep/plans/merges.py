@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from lockstep.functions.dates import iso_day, period_label, utc_day
 from lockstep.functions.sql import aliased, named
+from lockstep.functions.urls import filing_year
 from lockstep.operators.flagging import flag_us
 from lockstep.operators.revisions import STATUS_RANK
 from lockstep.operators.skew import lookup
 from lockstep.operators.typed_trades import typed_fi_trades
-from lockstep.options import FlagOptions
+from lockstep.options import FlagOptions, require
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.store import TableStore, partitions_of
 from lockstep.sources.workspace import staged
@@ -50,15 +51,18 @@ def merge_us_deliveries(store: TableStore, batch: DataFrame, period: str = "mont
     """Merge whole deliveries into the table "trades", where a filing is its latest delivery.
 
     A delivery is the rows that share accession_url and loaded_at. The table "deliveries" remembers
-    all that were seen, so they may come in any order.
+    all that were seen, by filing year, so they may come in any order.
     """
     store.pin(period=period)
+    require("all" not in store.partitions("deliveries"), f"{store.path} has an older layout; merge into a new store")
     load_period = period_label(utc_day("loaded_at"), period)
     arriving = staged(batch.selectExpr(*_DELIVERY).distinct())
-    earlier = lookup(store.read("deliveries", like=arriving), arriving, ["accession_url"], "semi")
+    year = filing_year("accession_url")
+    known = store.read("deliveries", partitions_of(arriving, year), like=arriving)
+    earlier = lookup(known, arriving, ["accession_url"], "semi")
     both = arriving.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
     affected = staged(both.groupBy(*_DELIVERY).agg(*aliased(is_new="bool_and(is_new)")))
-    store.append("deliveries", affected.where("is_new").drop("is_new"))
+    store.append("deliveries", affected.where("is_new").drop("is_new"), year)
     filings = affected.groupBy("accession_url").agg(
         *aliased(latest="max(struct(loaded_at, is_new))", first_seen="min(loaded_at)", seen="count(*)")
     )

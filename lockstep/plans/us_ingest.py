@@ -1,13 +1,16 @@
 """The US ingest jobs: the latest days into a CSV folder, a range of days into a table, and the archive."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.functions.urls import filing_folder
 from lockstep.operators.filing_index import ENTRY_COLUMNS, decode_index_files, index_entries, split_index_lines
 from lockstep.operators.recency import MAX_LOOKBACK_DAYS, filter_date_range, keep_dates, latest_index_days
+from lockstep.operators.skew import lookup
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FilingOptions, require
 from lockstep.sources.csv_folders import write_trades_csv
@@ -68,16 +71,16 @@ def backfill_us(
 ) -> DataFrame:
     """Ingest one index day, or an inclusive range, into the store at `path`, and return its trades.
 
-    Each day is a partition. Days that the store already has are skipped, so a restart does only the
-    missing ones; with `redo` they are replaced. Days are committed `days_per_commit` at a time,
-    because each commit costs a pass over the responses.
+    Each day is a partition, and is recorded with how many index lines and responses had been landed for
+    it. A day is skipped unless more have been landed since, so a restart does only the missing days and
+    the incomplete ones; with `redo` all are replaced. Days are committed `days_per_commit` at a time.
     """
     require(days_per_commit >= 1, "days_per_commit must be at least 1")
     store = TableStore(lines.sparkSession, path)
     store.pin(options=options)
-    done = set() if redo else set(store.partitions("trades"))
-    available = filter_date_range(lines, start, end or start).where("line != ''").select("index_date").distinct()
-    missing = sorted(day for (day,) in available.collect() if day.isoformat() not in done)
+    landed = _landed_by_day(filter_date_range(lines, start, end or start), responses, options)
+    recorded = store.notes.setdefault("landed", {})
+    missing = sorted(day for day, count in landed.items() if redo or count > recorded.get(day.isoformat(), 0))
 
     # A new store gets its empty tables even if there is no day to ingest.
     while missing or not store.version:
@@ -85,20 +88,40 @@ def backfill_us(
         filings = ParsedFilings.of(keep_dates(lines, days), responses, options)
         store.replace("trades", filings.trades(), "string(index_date)", [day.isoformat() for day in days])
         quarantine_new(store, filings.malformed())
+        recorded.update({day.isoformat(): landed[day] for day in days})
         store.commit()
         log.info("US backfill: committed %d days, %d to go", len(days), len(missing))
     return store.read("trades")
 
 
+def _landed_by_day(lines: DataFrame, responses: DataFrame, options: FilingOptions) -> dict[date, int]:
+    """For each index day, its lines plus the responses in the folders that they list. No body is read."""
+    listed = index_entries(lines, options).select("index_date", "accession_url").distinct()
+    fetched = lookup(responses.selectExpr(f"{filing_folder('url')} AS accession_url"), listed, ["accession_url"])
+    both = lines.where("line != ''").select("index_date").union(fetched.select("index_date"))
+    return dict(both.groupBy("index_date").count().collect())
+
+
 def quarantine_new(store: TableStore, malformed: DataFrame) -> None:
     """Add the malformed documents that the store's quarantine does not hold yet."""
     known = store.read("quarantine", like=malformed)
     store.append("quarantine", malformed.join(known.select("xml_url"), "xml_url", "anti").hint("rebalance"))
 
 
-def read_filing_index(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of raw daily index files on disk, for the jobs that take index lines. A damaged file has none."""
-    return split_index_lines(decode_index_files(read_raw_files(spark, *paths))).where("index_date IS NOT NULL")
+def read_filing_index(spark: SparkSession, paths: Sequence[str], quarantine: str) -> DataFrame:
+    """The lines of raw daily index files on disk, for the jobs that take index lines.
+
+    Files that are damaged, or whose name gives no day, go to the table `quarantine` with the reason.
+    """
+    decoded = decode_index_files(read_raw_files(spark, *paths))
+    reason = "CASE WHEN damaged THEN 'damaged' WHEN index_date IS NULL THEN 'undated' END"
+    kept_bytes = f"if({reason} IS NULL, NULL, content) AS content"
+    decoded = checkpointed(decoded.selectExpr("* EXCEPT (content)", f"{reason} AS reason", kept_bytes))
+    unusable = decoded.where("reason IS NOT NULL").selectExpr("file_name", "reason", "content")
+    write_quarantine(unusable, quarantine)
+    if count := unusable.count():
+        log.warning("%d index files cannot be read, so their filings are missing; see %s", count, quarantine)
+    return split_index_lines(decoded.where("reason IS NULL"))
 
 
 def load_index_archive(files: DataFrame, output: str, options: FilingOptions = FilingOptions()) -> DataFrame:

@@ -22,7 +22,7 @@ def stream_filing_documents(spark: SparkSession, data_dir: str, output: str | No
     output = output or new_folder(spark, "document-stream")
     lines = stream_table(spark, data_dir, "index_lines")
     ingest.stream_documents(lines, stream_table(spark, data_dir, "responses"), output).awaitTermination()
-    return TableStore(spark, output).read("documents")
+    return ingest.current_documents(TableStore(spark, output))
 
 
 def stream_fi_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,9 +52,7 @@ def stream_us_flags(spark: SparkSession, data_dir: str, output: str | None = Non
 def stream_us_closed_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Emit one final alert per coordinated US issuer-day after a grace period, setting later rows aside."""
     output = output or new_folder(spark, "us-final-stream")
-    # A backlog is one batch, because the modification times of its files need not follow the load days.
-    trades = stream_table(spark, data_dir, "us_trades", max_bytes=None)
-    flags.stream_final_us_alerts(trades, output).awaitTermination()
+    flags.run_final_us_alerts(stream_table(spark, data_dir, "us_trades"), output)
     return TableStore(spark, output).read("alerts")
 
 

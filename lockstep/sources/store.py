@@ -7,7 +7,7 @@ now in force. A stop before that file leaves the tables as they were. One job wr
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 from lockstep.options import require
 from lockstep.sources.folders import FileSystem
 from lockstep.sources.tables import write_parquet
+from lockstep.sources.workspace import shared_folder
+
+# The session setting for how many appended folders a partition may have before it is compacted.
+MAX_FOLDERS = "spark.lockstep.maxFoldersPerPartition"
+_DEFAULT_MAX_FOLDERS = 64
 
 
 def partitions_of(rows: DataFrame, partition_by: str) -> list[str]:
@@ -46,6 +51,10 @@ class TableStore:
             stored = self.notes.setdefault(name, repr(value))
             require(stored == repr(value), f"{self.path} was built with {name}={stored}, not {value!r}")
 
+    def tables(self) -> list[str]:
+        """The tables that have been written."""
+        return sorted(self._schemas)
+
     def partitions(self, table: str) -> list[str]:
         """The partitions that have been written, empty ones included."""
         return sorted(self._folders.get(table, {}))
@@ -90,6 +99,19 @@ class TableStore:
             self._folders.setdefault(table, {}).update({part: [] for part in partitions})
         return self.append(table, rows, partition_by)
 
+    def compact(self, table: str, needed: Callable[[DataFrame, str], DataFrame] = lambda rows, part: rows) -> None:
+        """Rewrite each partition that has too many folders as one, with the rows that are still `needed`."""
+        limit = int(self.spark.conf.get(MAX_FOLDERS, str(_DEFAULT_MAX_FOLDERS)))
+        for part, folders in self._folders[table].items():
+            if len(folders) > limit:
+                merged = f"data/{table}-{uuid.uuid4().hex}"
+                write_parquet(needed(self._scan(table, folders), part).hint("rebalance"), f"{self.path}/{merged}")
+                folders[:] = [merged]
+
+    def working_folder(self) -> str:
+        """The place in the shared folder for the intermediate results that lead to the next commit."""
+        return f"{self._working_root()}/{self.version + 1}"
+
     def commit(self) -> None:
         """Make all writes and notes visible at once."""
         state = {"notes": self.notes, "schemas": self._schemas, "folders": self._folders}
@@ -97,12 +119,19 @@ class TableStore:
         self.version += 1
 
     def unused_folders(self) -> list[str]:
-        """The data folders that no table reads any more, for a retention job to remove."""
+        """The data folders that no table reads, and the working folders of past commits, for a retention job."""
         used = {folder for table in self._folders.values() for part in table.values() for folder in part}
         present = []
         for write in (f"data/{name}" for name in self._files.names(f"{self.path}/data")):
             present += [f"{write}/{name}" for name in self._parts_in(write)] or [write]
-        return [f"{self.path}/{folder}" for folder in present if folder not in used]
+        root = self._working_root()
+        finished = [name for name in FileSystem(self.spark, root).names(root) if int(name) <= self.version]
+        unread = [f"{self.path}/{folder}" for folder in present if folder not in used]
+        return [*unread, *(f"{root}/{name}" for name in finished)]
+
+    def _working_root(self) -> str:
+        name = uuid.uuid5(uuid.NAMESPACE_URL, self._files.absolute(self.path)).hex
+        return f"{shared_folder(self.spark)}/lockstep/store-{name}"
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"

@@ -5,9 +5,14 @@ Whatever is kept here survives the loss of any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WORKING_FOLDER: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -25,7 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/lockstep/{name}-{uuid.uuid4().hex}"
+    parent = _WORKING_FOLDER.get() or f"{shared_folder(spark)}/lockstep"
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_in(folder: str) -> Iterator[None]:
+    """Put the new folders of this thread below one folder, so that they can be told apart when the work is done."""
+    token = _WORKING_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _WORKING_FOLDER.reset(token)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

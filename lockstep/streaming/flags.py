@@ -1,10 +1,12 @@
 """Coordination flags that follow arriving trades."""
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lockstep.analytics.groups import US_GROUP
 from lockstep.functions.dates import iso_day, period_label, utc_day
 from lockstep.operators.coordination import coordinated_groups
 from lockstep.operators.flagging import flag_fi
@@ -13,7 +15,7 @@ from lockstep.options import FlagOptions, require
 from lockstep.plans.merges import Reader, refresh
 from lockstep.schemas import FLAG_COLUMNS
 from lockstep.sources.store import TableStore
-from lockstep.sources.workspace import checkpointed, staged
+from lockstep.sources.workspace import staged, working_in
 from lockstep.streaming.sink import maintain
 
 
@@ -41,46 +43,66 @@ def stream_us_alerts(
     return maintain(grouped, path, apply, every)
 
 
-def stream_final_us_alerts(
+def run_final_us_alerts(
     trades: DataFrame,
     path: str,
     options: FlagOptions = FlagOptions(),
     grace_days: int = 4,
     every: str | None = None,
-) -> StreamingQuery:
-    """Append to "alerts" each coordinated issuer and filing day, once, when the day has closed.
+) -> None:
+    """Append to "alerts" each coordinated issuer and filing day of a stream, once, when the day has closed.
 
-    The batches must come in order of load day.
+    A day closes at 00:00 UTC `grace_days` later, by the clock of the greatest loaded_at so far. Its buys
+    wait in "open" until then. Days are closed only when all files that have arrived
+    are stored, so neither their order nor the size of the batches matters. With `every`, such as
+    "10 minutes", that is repeated for ever.
 
-    A day closes at 00:00 UTC `grace_days` later, by the clock of the greatest loaded_at so far. Its
-    buys wait in their partition of "open" until then. Rows that are undated, were loaded after their
-    day closed, or arrive after it was closed go to "set_aside". Spark's watermark cannot serve here,
+    Rows go to "set_aside" if they are undated, late (loaded after their day closed) or out_of_order (loaded
+    in time, but handed in after an earlier run closed their day). Spark's watermark cannot serve here,
     because it would advance with the filing days in the data, and one mistyped year would close everything.
     """
     require(options.by == "publication", "Only filing days can be closed")
-    keys = ["issuer", "filing_day"]
+    spark = trades.sparkSession
+    pause = every and spark.sql(f"SELECT INTERVAL {every}").first()[0].total_seconds()
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         store.pin(options=options, grace_days=grace_days)
-        closed_before = store.notes.get("closed_through", date.min.isoformat())
-        closed_on_arrival = f"greatest({utc_day('loaded_at')} - {grace_days:d}, DATE'{closed_before}')"
-        closed_through = batch.selectExpr(f"string(max({closed_on_arrival}))").first()[0] or closed_before
-        store.notes["closed_through"] = closed_through
+        closed = store.notes.setdefault("closed_through", date.min.isoformat())
+        closed_on_loading = f"{utc_day('loaded_at')} - {grace_days:d}"
+        due = batch.selectExpr(f"string(max({closed_on_loading}))").first()[0] or closed
+        store.notes["due_through"] = max(due, store.notes.get("due_through", closed))
 
         day = iso_day("filing_date")
-        aside = batch.where(f"({day} > {closed_on_arrival}) IS NOT TRUE").hint("rebalance")
-        store.append("set_aside", aside.selectExpr("*", f"if({day} IS NULL, 'undated', 'late') AS reason"))
-
-        on_time = typed_us_trades(batch).where(f"side = 'buy' AND filing_day > {closed_on_arrival}")
-        buys = checkpointed(on_time.selectExpr(*keys, "party", "price"))
-        is_closed = f"filing_day <= DATE'{closed_through}'"
-        closing = [part for part in store.partitions("open") if closed_before < part <= closed_through]
-        due = store.read("open", closing, like=buys).unionByName(buys.where(is_closed))
-        alerts = coordinated_groups(due, keys, "us", options)
-        store.append("alerts", alerts.selectExpr(*keys, "parties", "trades", "span_abs", "median_price"))
-        store.replace("open", buys.where(f"NOT {is_closed}"), "string(filing_day)", closing)
-
-    return maintain(trades, path, apply, every)
+        reason = f"""CASE
+            WHEN {day} IS NULL THEN 'undated'
+            WHEN {day} <= {closed_on_loading} THEN 'late'
+            WHEN {day} <= DATE'{closed}' THEN 'out_of_order'
+        END"""
+        judged = batch.selectExpr("*", f"{reason} AS reason")
+        store.append("set_aside", judged.where("reason IS NOT NULL").hint("rebalance"))
+        buys = typed_us_trades(judged).where("reason IS NULL AND side = 'buy'")
+        store.append("open", buys.selectExpr(*US_GROUP, "party", "price"), period_label("filing_day"))
+
+    while True:
+        maintain(trades, path, apply).awaitTermination()
+        _close_due_days(TableStore(spark, path), options)
+        if not every:
+            return
+        time.sleep(pause)
+
+
+def _close_due_days(store: TableStore, options: FlagOptions) -> None:
+    due = store.notes.get("due_through")
+    if due is None or (due == store.notes["closed_through"] and "alerts" in store.tables()):
+        return
+    months = [month for month in store.partitions("open") if month <= due]
+    waiting, is_due = store.read("open", months), f"filing_day <= DATE'{due}'"
+    with working_in(store.working_folder()):
+        alerts = coordinated_groups(waiting.where(is_due), US_GROUP, "us", options)
+        store.append("alerts", alerts.selectExpr(*US_GROUP, "parties", "trades", "span_abs", "median_price"))
+    store.replace("open", waiting.where(f"NOT {is_due}"), period_label("filing_day"), months)
+    store.notes["closed_through"] = due
+    store.commit()
 
 
 def stream_fi_buys(

@@ -1,27 +1,25 @@
 """Continuous ingest of index lines, responses and register pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lockstep.functions.dates import period_label, register_day
 from lockstep.functions.sql import aliased
-from lockstep.functions.text import extract
+from lockstep.functions.urls import filing_year
 from lockstep.operators import filing_documents as documents
 from lockstep.operators.filing_index import index_entries
 from lockstep.operators.register_pages import extract_register_rows
 from lockstep.operators.skew import lookup
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FilingOptions
-from lockstep.plans.merges import Reader, refresh
 from lockstep.plans.us_ingest import quarantine_new
 from lockstep.schemas import FI_TRADE_COLUMNS
 from lockstep.sources.store import TableStore, partitions_of
 from lockstep.sources.workspace import checkpointed
 from lockstep.streaming.sink import maintain
 
-# An accession number holds the year of its filing.
-_FILING_YEAR = "coalesce(" + extract("accession_url", r"-([0-9]{2})-[0-9]{6}\z") + ", 'other')"
-
 
 def stream_us_trades(
     lines: DataFrame,
@@ -49,36 +47,64 @@ def stream_documents(
     options: FilingOptions = FilingOptions(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each listed filing's best document so far in "documents", while both inputs arrive.
+    """Keep each listed filing's best document so far, while both inputs arrive. Read it with `current_documents`.
 
-    Listings, index pages and documents may come in any order. They wait for each other, without
-    their bodies, in the tables "listings", "links", "addresses" and "candidates".
+    Listings, index pages and documents may come in any order. What has been seen is kept, without bodies,
+    in "listings" and "addresses". A link waits in "links" until its file lands, and a document in
+    "candidates" until its filing is listed. A batch only appends, also to the choices in "documents";
+    superseded choices and finished waits go when a partition is compacted.
     """
     listings = index_entries(lines, options).select("accession_url")
     arrivals = listings.unionByName(documents.response_facts(responses), allowMissingColumns=True)
 
-    def best_documents(read: Reader) -> DataFrame:
-        return documents.best_candidates(read("listings"), read("candidates")).drop("preference", "listings")
-
     def apply(store: TableStore, batch: DataFrame) -> None:
         store.pin(options=options)
         batch = checkpointed(batch)
-        links = documents.filing_links(batch)
-        waiting_links = store.read("links", like=links)
-        new_links = store.append("links", links)
-        new_addresses = store.append("addresses", documents.ownership_addresses(batch))
-        candidates = (
-            documents.usual_candidates(batch)
-            .unionByName(documents.linked_candidates(new_links, store.read("addresses")))
-            .unionByName(documents.linked_candidates(waiting_links, new_addresses))
-        )
-        listed = store.append("listings", batch.select("accession_url").dropna().distinct(), _FILING_YEAR)
-        offered = store.append("candidates", candidates, _FILING_YEAR).select("accession_url")
-        refresh(store, "documents", listed.unionByName(offered), _FILING_YEAR, best_documents)
+        links, addresses = documents.filing_links(batch), documents.ownership_addresses(batch)
+        linked = _rendezvous(store, ("links", links), ("addresses", addresses), "xml_url", documents.linked_candidates)
+        candidates = documents.usual_candidates(batch).unionByName(linked)
+        listed = batch.select("accession_url").dropna().distinct()
+        choices = _rendezvous(store, ("candidates", candidates), ("listings", listed), "accession_url", _listed_choices)
+        store.append("documents", _best_choices(choices), filing_year("accession_url"))
+        store.compact("documents", lambda rows, year: _best_choices(rows))
 
     return maintain(arrivals, path, apply, every)
 
 
+def current_documents(store: TableStore) -> DataFrame:
+    """Each filing's best document in the store of `stream_documents`."""
+    return _best_choices(store.read("documents")).drop("preference")
+
+
+def _rendezvous(
+    store: TableStore,
+    seekers: tuple[str, DataFrame],
+    partners: tuple[str, DataFrame],
+    key: str,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The `join` of the seekers and partners that meet by `key` with this batch. Each is a table and its new rows.
+
+    All partners are stored, but of the seekers only those that must wait. Only the batch's years are read.
+    """
+    (waiting, arrived), (seen, new_partners), year = seekers, partners, filing_year(key)
+    arrived, new_partners = checkpointed(arrived), store.append(seen, new_partners, year)
+    years = partitions_of(arrived.select(key).union(new_partners.select(key)), year)
+    all_partners, waited = store.read(seen, years), store.read(waiting, years, like=arrived)
+    store.append(waiting, lookup(arrived, all_partners, [key], "anti"), year)
+    store.compact(waiting, lambda rows, part: lookup(rows, store.read(seen, [part]), [key], "anti"))
+    return join(arrived, all_partners).unionByName(join(waited, new_partners))
+
+
+def _listed_choices(candidates: DataFrame, listings: DataFrame) -> DataFrame:
+    return lookup(candidates, listings, ["accession_url"], "semi")
+
+
+def _best_choices(choices: DataFrame) -> DataFrame:
+    best = aliased(choice="min(struct(preference, xml_url, found_by, fetched_at))")
+    return choices.groupBy("accession_url").agg(*best).select("accession_url", "choice.*")
+
+
 def stream_register_notices(
     pages: DataFrame, path: str, period: str = "month", every: str | None = None
 ) -> StreamingQuery:

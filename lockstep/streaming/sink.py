@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lockstep.options import require
 from lockstep.sources.folders import FileSystem
 from lockstep.sources.store import TableStore
+from lockstep.sources.workspace import working_in
 
 
 def maintain(
@@ -21,7 +22,7 @@ def maintain(
 
     The batch's number is committed with its tables, so a batch that Spark replays after a stop is
     not applied again. The query runs at the interval `every`, such as "10 minutes"; without one it
-    works through what has arrived and ends.
+    works through what has arrived and ends. Partitions that many batches have added to are compacted.
     """
     spark = stream.sparkSession
     progress = f"{path}/progress"
@@ -35,7 +36,10 @@ def maintain(
             # Stateful operators save their state only once their batch has been read.
             batch.write.format("noop").mode("append").save()
             return
-        apply(store, batch)
+        with working_in(store.working_folder()):
+            apply(store, batch)
+        for table in store.tables():
+            store.compact(table)
         store.notes["batch"] = batch_id
         store.commit()
 

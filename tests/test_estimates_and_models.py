@@ -7,23 +7,38 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 
 from lockstep.analytics.markets import combine_activity, monthly_activity
+from lockstep.cli import main
 from lockstep.models.forecast import issuer_months
 from lockstep.models.owner_types import score_owner_types
 from lockstep.models.segments import FEATURES, segment_parties
 from lockstep.operators.typed_trades import typed_us_trades
 from lockstep.queries.catalog import QUERIES
+from lockstep.sources.csv_folders import read_trades_csv
 from tests.brute_force import grouped, is_corporate
-from tests.builders import us_trade
-from tests.support import SQL, frame, land, landed, records_of, run_sql, values
+from tests.builders import document, form4, index_line, transaction, us_trade
+from tests.support import SQL, assert_same_rows, frame, land, landed, records_of, run_sql, values
 
 
 def report(spark, folder):
     return records_of(spark.read.parquet(str(folder / "report")))
 
 
+@pytest.fixture
+def scored_by_command(spark, tmp_path, monkeypatch):
+    """Runs the score command with the model saved below tmp_path, while training is impossible."""
+
+    def score(kind, data_dir):
+        with monkeypatch.context() as patch:
+            patch.setattr(LogisticRegression, "fit", None)
+            assert main(f"score {kind} --model {tmp_path}/model --data {data_dir} --output {tmp_path}/out".split()) == 0
+        return spark.read.parquet(f"{tmp_path}/out")
+
+    return score
+
+
 def auc(rows, score):
     hits, misses = ([row[score] for row in rows if row["happened"] == outcome] for outcome in (True, False))
     return float(np.sign(np.subtract.outer(hits, misses)).mean() + 1) / 2
@@ -67,7 +82,7 @@ def test_span_quantiles_are_within_one_percent_of_their_rank(spark, request, tab
             assert below - 0.01 <= row["percent"] / 100 <= up_to + 0.01
 
 
-def test_owner_types_beat_the_name_rule_on_unseen_names(spark, larger_tables, tmp_path):
+def test_owner_types_beat_the_name_rule_on_unseen_names(spark, larger_tables, tmp_path, scored_by_command):
     rows = records_of(QUERIES["owner_type_model"](spark, larger_tables, str(tmp_path)))
     scored = {row["owner_name"]: row for row in rows}
     labels = [label for label in landed(larger_tables, "owner_labels") if label["owner_type"]]
@@ -84,14 +99,17 @@ def test_owner_types_beat_the_name_rule_on_unseen_names(spark, larger_tables, tm
     rescored = score_owner_types(LogisticRegressionModel.load(str(tmp_path / "model")), names)
     types = dict(values(rescored, "owner_name", "predicted_type"))
     assert (types["Zorvane Master Fund LLC"], types["Velmorek Iskily"]) == ("entity", "person")
+    again = values(scored_by_command("owner-types", larger_tables), "owner_name", "entity_probability")
+    assert again and all(scored[name]["entity_probability"] == probability for name, probability in again)
 
 
-def test_forecast_ranks_well_and_never_sees_the_month_it_predicts(spark, larger_tables, tmp_path):
+def test_forecast_ranks_well_and_never_sees_the_month_it_predicts(spark, larger_tables, tmp_path, scored_by_command):
     rows = records_of(QUERIES["us_coordination_forecast"](spark, larger_tables, str(tmp_path)))
     measured = {name: auc(rows, name) for name in ("probability", "prior_groups")}
     assert measured["probability"] >= measured["prior_groups"] - 0.05
     assert fmean(row["probability"] - row["happened"] for row in rows) == pytest.approx(0, abs=0.1)
     assert {row["predictor"]: row["auc"] for row in report(spark, tmp_path)} == pytest.approx(measured)
+    assert_same_rows(records_of(scored_by_command("forecast", larger_tables)), rows)
 
     month = rows[0]["target_month"]
     passing = [group for group in run_sql(larger_tables, SQL["us_group_stats"]) if "pass" in group["verdict"]]
@@ -144,7 +162,7 @@ def test_few_distinct_parties_are_each_a_segment(spark):
     assert values(segment_parties(profiles), "party", "segment") == [("a", 0), ("b", 0), ("c", 1)]
 
 
-def test_learned_note_prices_beat_the_rules_on_held_out_documents(spark, larger_tables, tmp_path):
+def test_learned_note_prices_beat_the_rules_on_held_out_documents(spark, larger_tables, tmp_path, scored_by_command):
     rows = records_of(QUERIES["note_price_model"](spark, larger_tables, str(tmp_path)))
     outcomes = Counter()
     for row in rows:
@@ -157,6 +175,25 @@ def test_learned_note_prices_beat_the_rules_on_held_out_documents(spark, larger_
     assert outcomes["model_right"] > outcomes["rule_right"]
     assert outcomes["model_wrong"] < outcomes["rule_wrong"] / 2
     assert Counter(report(spark, tmp_path)[0]) == outcomes
+    assert_same_rows(records_of(scored_by_command("note-prices", larger_tables)), rows)
+
+
+def test_an_ingest_can_take_the_learned_price_in_place_of_the_first_number(spark, tmp_path):
+    def filing(number, stated, note):
+        return form4(number, document(transactions=transaction(price=stated, cites=["F1"]), notes=[("F1", note)]))
+
+    def ingested(*option):
+        assert main([*f"ingest-us --data {tmp_path} --output {tmp_path}/us".split(), *option]) == 0
+        return [price for _, price in values(read_trades_csv(spark, f"{tmp_path}/us"), "accession_url", "price")]
+
+    sold = "Under a Rule 10b5-1 plan, at ${} per share."
+    blank = [sold.format("7.25"), "Under a Rule 10b5-1 plan.", "At prices from $3 to $4."]
+    responses = [filing(number, "", note) for number, note in enumerate(blank)]
+    land(tmp_path, "responses", responses + [filing(n, f"{n}.50", sold.format(f"{n}.50")) for n in range(20, 60)])
+    land(tmp_path, "index_lines", map(index_line, (0, 1, 2, 20)))
+    QUERIES["note_price_model"](spark, str(tmp_path), str(tmp_path))
+    assert ingested() == ["10.0", "10.0", "3.5", "20.5"]
+    assert ingested("--note-model", f"{tmp_path}/model") == ["7.25", None, "3.5", "20.5"]
 
 
 @pytest.mark.parametrize(

@@ -117,7 +117,7 @@ def data_dir(tmp_path):
         ("daily-us --output {dir}/out --as-of 2025-08-20 --codes S --true-values 0", "out/flagged", "Alder & Co"),
         ("ingest-fi --output {dir}/out --issuer ^ek", "out", "Ek AB"),
         ("daily-fi --output {dir}/out --keep-history --direction sell", "out/flagged", "Ek AB"),
-        ("ingest --us-output {dir}/us --fi-output {dir}/fi --fi-days 1 --fetched-since 2025-08-12", "fi", "Ek AB"),
+        ("ingest --us-output {dir}/us --fi-output {dir}/fi --fi-days 1", "fi", "Ek AB"),
     ],
 )
 def test_ingest_commands(spark, data_dir, command, written, issuer):
@@ -139,7 +139,7 @@ def test_backfill_and_query_commands(spark, data_dir):
         ("merge us-flags --period day", "flagged", 1, 2),
         ("merge fi-register", "notices", 1, 1),
         ("stream us-flags --max-files 1 --abs-tol 1", "alerts", 2, 1),
-        ("stream us-closed-days", "open", 1, 2),
+        ("stream us-closed-days", "open", 2, 2),
         ("stream us-ingest --codes S --no-ten-percent-only", "trades", 1, 1),
         ("stream documents", "documents", 1, 1),
         ("stream fi-ingest --period year", "notices", 1, 1),

@@ -2,16 +2,18 @@
 
 import os
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 
+from lockstep.cli import main
 from lockstep.operators.register_pages import extract_register_rows
 from lockstep.plans.merges import last_flag_changes, merge_and_flag_us, merge_register_rows, merge_us_deliveries
 from lockstep.queries.catalog import QUERIES
-from lockstep.sources.store import TableStore
+from lockstep.sources.store import MAX_FOLDERS, TableStore
 from tests.brute_force import expected
-from tests.builders import DAY, form4, index_line, us_trade
+from tests.builders import DAY, document, folder, form4, index_line, index_page, response, us_trade
 from tests.support import LANDED_AT, assert_same_rows, frame, land, landed, records_of, values
 
 # The tables that each stream reads as they arrive.
@@ -51,7 +53,8 @@ def test_three_batches_stopped_before_and_after_a_commit(spark, odd_tables, tmp_
         patch.setattr(TableStore, "commit", commit_and_stop_second_batch)
         catch_up(1)
     assert_same_rows(records_of(catch_up(2)), expected(name, odd_tables))
-    assert TableStore(spark, str(tmp_path / "store")).version == 3
+    # Closing the days is a commit of its own.
+    assert TableStore(spark, str(tmp_path / "store")).version == 3 + (name == "stream_us_closed_days")
 
 
 def test_a_late_file_is_read_however_old_its_modification_time(spark, tmp_path):
@@ -81,6 +84,48 @@ def test_a_late_outlier_withdraws_a_live_alert(spark, tmp_path):
     assert alerts(us_trade("c", price="99")) == ["sell"]
 
 
+def test_the_working_folders_of_finished_batches_are_reported_for_retention(spark, tmp_path):
+    def staged_folders():
+        return set(Path(spark.conf.get("spark.checkpoint.dir"), "lockstep").rglob("stage-*"))
+
+    before = staged_folders()
+    land(tmp_path, "us_trades", [us_trade("a"), us_trade("b")])
+    QUERIES["stream_us_flags"](spark, str(tmp_path), str(tmp_path / "store"))
+    unused = TableStore(spark, str(tmp_path / "store")).unused_folders()
+    assert {str(path.parent) for path in staged_folders() - before} == set(unused) != set()
+
+
+def test_a_late_response_appends_one_choice_and_compaction_drops_what_is_settled(spark, tmp_path, settings):
+    def catch_up(*responses):
+        land(tmp_path, "responses", responses)
+        current = QUERIES["stream_filing_documents"](spark, str(tmp_path), str(tmp_path / "store"))
+        return values(current, "found_by"), TableStore(spark, str(tmp_path / "store"))
+
+    land(tmp_path, "index_lines", map(index_line, (1, 2, 3)))
+    found, before = catch_up(form4(1), response(f"{folder(2)}/primary_doc.xml", document()), index_page(3, "a.xml"))
+    assert (found, before.read("links").count()) == (["form4", "primary_doc"], 1)
+
+    found, after = catch_up(form4(2))
+    assert (found, after.read("documents").count()) == (["form4", "form4"], 3)
+    assert set(before.read("documents").inputFiles()) < set(after.read("documents").inputFiles())
+
+    with settings({MAX_FOLDERS: "0"}):
+        found, compacted = catch_up(response(f"{folder(3)}/a.xml", document()))
+    assert found == ["form4", "form4", "index_page"]
+    assert [compacted.read(table).count() for table in ("documents", "links", "candidates")] == [3, 0, 0]
+
+
+def test_closed_days_do_not_depend_on_file_times_or_batch_sizes(spark, tmp_path):
+    later = [us_trade(buyer, filing_date="2025-08-20", loaded_at=LANDED_AT.replace(day=20)) for buyer in "cd"]
+    land(tmp_path, "us_trades", [us_trade("a"), us_trade("b")])
+    land(tmp_path, "us_trades", later)
+    os.utime(tmp_path / "us_trades.parquet" / "0001.parquet", (1e9, 1e9))
+    assert main(f"stream us-closed-days --data {tmp_path} --output {tmp_path}/store --max-files 1".split()) == 0
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert values(store.read("alerts"), "filing_day", "parties") == [(DAY, 2)]
+    assert (store.notes["batch"], store.read("set_aside").count(), store.read("open").count()) == (1, 0, 2)
+
+
 def test_a_closed_day_is_final_and_later_rows_are_set_aside(spark, tmp_path):
     def alerts(*trades):
         land(tmp_path, "us_trades", trades)
@@ -91,7 +136,7 @@ def test_a_closed_day_is_final_and_later_rows_are_set_aside(spark, tmp_path):
     assert alerts(us_trade("late", price="99", loaded_at=closing), us_trade("undated", filing_date=None)) == [2]
     assert alerts(us_trade("stray"), us_trade("straggler")) == [2]
     store = TableStore(spark, str(tmp_path / "store"))
-    assert values(store.read("set_aside"), "reason") == ["late", "late", "late", "undated"]
+    assert values(store.read("set_aside"), "reason") == ["late", "out_of_order", "out_of_order", "undated"]
     assert store.read("open").isEmpty()
 
 

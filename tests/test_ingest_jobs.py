@@ -5,7 +5,8 @@ from datetime import date, timedelta
 
 import pytest
 
-from lockstep.operators.amendments import apply_amendments
+from lockstep.cli import main
+from lockstep.operators import filing_documents
 from lockstep.operators.filing_documents import resolve_documents
 from lockstep.operators.filing_index import index_entries
 from lockstep.operators.recency import latest_index_days
@@ -18,9 +19,10 @@ from lockstep.plans.us_ingest import IngestCounts, backfill_us, ingest_us, load_
 from lockstep.schemas import FI_CSV_HEADERS, US_TRADE_COLUMNS
 from lockstep.sources.csv_folders import read_trades_csv
 from lockstep.sources.store import TableStore
+from lockstep.sources.tables import read_table
 from tests import builders as make
 from tests.builders import DAY
-from tests.support import frame, values
+from tests.support import LANDED_AT, frame, land, values
 
 DAYS = [DAY - timedelta(days=back) for back in (2, 1, 0)]
 JOINT_FILING = make.document(
@@ -83,6 +85,21 @@ def test_documents_are_chosen_in_order_of_preference(spark):
     ]
 
 
+def test_unrelated_responses_add_no_fact_and_are_pruned_from_the_scan(spark, tmp_path, calls_of, capsys, settings):
+    own = [make.form4(1), make.index_page(2, "a.xml"), make.response(f"{make.folder(2)}/a.xml", make.document())]
+    unrelated = [make.form4(7), make.index_page(7, "form4.xml")]
+    land(tmp_path, "responses", own + unrelated + [make.form4(8) | {"fetched_at": LANDED_AT - timedelta(days=90)}])
+    entries = index_entries(frame(spark, "index_lines", [make.index_line(1), make.index_line(2)]))
+
+    facts = calls_of(filing_documents, "checkpointed")
+    with settings({"spark.sql.maxMetadataStringLength": "10000"}):
+        chosen = resolve_documents(entries, read_table(spark, str(tmp_path), "responses"))
+        facts[0].explain()
+    assert values(chosen, "xml_url") == [own[0]["url"], own[2]["url"]]
+    assert [values(stored, "url") for stored in facts] == [[own[0]["url"], own[1]["url"]]]
+    assert "GreaterThanOrEqual(fetched_at,2025-08-12" in capsys.readouterr().out
+
+
 def test_us_ingest_writes_reports_and_quarantines(spark, lines, responses, tmp_path):
     report = ingest_us(lines, responses, str(tmp_path / "us"), days=2)
     assert report == {"2025-08-11": IngestCounts(0, 0), "2025-08-12": IngestCounts(6, 1), "total": IngestCounts(6, 1)}
@@ -121,6 +138,32 @@ def test_backfill_finishes_the_missing_days_and_doubles_none(spark, lines, respo
     assert values(TableStore(spark, path).read("quarantine"), "body") == [CUT_DOCUMENT]
 
 
+def test_backfill_completes_a_day_once_its_files_are_repaired_or_landed(spark, tmp_path):
+    def index_file(number, name, cut=0):
+        packed = gzip.compress(make.index_line(number)["line"].encode())
+        (tmp_path / f"index{number}").mkdir(exist_ok=True)
+        (tmp_path / f"index{number}" / name).write_bytes(packed[: len(packed) - cut])
+
+    def backfilled():
+        command = f"backfill-us --data {tmp_path} --output {tmp_path}/store --start {DAY} --index-files"
+        assert main([*command.split(), f"{tmp_path}/index?"]) == 0
+        return values(TableStore(spark, f"{tmp_path}/store").read("trades"), "right(accession_url, 1)")
+
+    land(tmp_path, "responses", [make.form4(1), make.form4(2)])
+    index_file(1, "form.20250812.idx.gz")
+    index_file(2, "form.20250812.idx.gz", cut=4)
+    index_file(3, "tuesday.idx.gz")
+    assert backfilled() == ["1"]
+    assert values(spark.read.parquet(f"{tmp_path}/store_index_quarantine"), "reason") == ["damaged", "undated"]
+
+    index_file(2, "form.20250812.idx.gz")
+    index_file(3, "form.20250812.idx.gz")
+    assert backfilled() == ["1", "2"]
+    land(tmp_path, "responses", [make.form4(3)])
+    assert backfilled() == backfilled() == ["1", "2", "3"]
+    assert TableStore(spark, f"{tmp_path}/store").version == 3
+
+
 def test_a_restart_after_the_ingest_only_flags(spark, lines, responses, tmp_path, stopped_at):
     with stopped_at("flagged"):
         filings_to_flags(lines, responses, str(tmp_path))
@@ -178,29 +221,3 @@ def test_thousands_separators_leave_only_numeric_cells(spark):
     pages = frame(spark, "register_pages", [make.page(1, table)])
     assert values(extract_register_rows(pages), "volume", "price") == [("1000", "12,5 SEK")]
     assert values(extract_register_rows(pages, thousands=""), "volume") == ["1,000"]
-
-
-def test_amendments_replace_only_the_lines_they_restate(spark):
-    def filing(number, *trades, name="North Fund LP", cik=1000001):
-        transactions = "".join(make.transaction("P", price, shares) for price, shares in trades)
-        return make.form4(number, make.document(make.owner(name), transactions), cik)
-
-    original = [("10", "100"), ("10", "100"), ("11", "200"), ("12", "300")]
-    responses = [filing(5, *original), filing(5, *original, cik=1000002), filing(6, ("10", "100"), name="Other LP")]
-    responses += [filing(1, ("10.5", "100"), ("12", "333"), ("13", "400")), filing(2, ("10.6", "100"))]
-    responses += [filing(3, ("10", "100"), name="Orphan LP"), filing(7, ("11", "200"))]
-    lines = [make.index_line(5, DAYS[0]), make.index_line(5, DAYS[1], cik=1000002), make.index_line(6, DAYS[0])]
-    lines += [make.index_line(1, DAYS[0], "4/A"), make.index_line(2, DAYS[1], "4/A"), make.index_line(3, form="4/A")]
-    lines += [make.index_line(7)]
-    filings = ParsedFilings.of(frame(spark, "index_lines", lines), frame(spark, "responses", responses))
-    current = apply_amendments(filings)
-    assert values(current, "right(accession, 1)", "price", "shares", "right(replaces, 1)") == [
-        ("1", 12, 333, "5"),
-        ("1", 13, 400, None),
-        ("2", 10.6, 100, "5"),
-        ("3", 10, 100, None),
-        ("5", 10, 100, None),
-        ("5", 11, 200, None),
-        ("6", 10, 100, None),
-        ("7", 11, 200, None),
-    ]
