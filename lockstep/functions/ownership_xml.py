@@ -20,12 +20,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Where the Form 4 schema keeps each field.
 _DOCUMENT_PATHS = {
     "issuer": "issuer/issuerName",
+    "issuer_cik": "issuer/issuerCik",
     "ticker": "issuer/issuerTradingSymbol",
     "period_of_report": "periodOfReport",
     "remarks": "remarks",
 }
 _OWNER_PATHS = {
     "name": "reportingOwnerId/rptOwnerName",
+    "cik": "reportingOwnerId/rptOwnerCik",
     "ten_percent": "reportingOwnerRelationship/isTenPercentOwner",
 }
 _TRANSACTION_PATHS = {

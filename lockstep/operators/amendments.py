@@ -1,76 +1,127 @@
-"""Applying Form 4 amendments, so that a corrected trade counts once."""
+"""Tying Form 4 amendments to the filings they correct, so that a corrected trade counts once.
+
+An amendment does not name its original, and may restate any of its lines. A line is compared by its
+trade day, code, shares and price. A filing counts once, however many days and folders list it.
+"""
 
 from pyspark.sql import DataFrame
 
-from lockstep.functions.sql import aliased, all_present, named
+from lockstep.functions.dates import iso_day
+from lockstep.functions.line_pairing import pair_lines
+from lockstep.functions.numbers import decimal_number
+from lockstep.functions.sql import aliased, named
 from lockstep.functions.text import fold
 from lockstep.functions.urls import accession_number
-from lockstep.operators.as_of import join_as_of
+from lockstep.operators.ownership import explode_transactions, impute_note_prices
 from lockstep.operators.skew import lookup
 from lockstep.operators.us_trades import ParsedFilings, project_us_trades
 from lockstep.schemas import US_TRADE_COLUMNS
 from lockstep.sources.workspace import checkpointed
 
+_LINE = {
+    "trade_date": iso_day("coalesce(transaction.date, period_of_report)"),
+    "code": "transaction.code",
+    "shares": decimal_number("transaction.shares"),
+    "price": f"coalesce({decimal_number('transaction.price')}, price_avg)",
+}
+_EQUAL_FIELDS = " + ".join(f"int(line.{name} <=> other.{name})" for name in _LINE)
+# Each line counts its equal fields with the most similar line of the candidate. A single one is chance.
+_SCORE = f"""aggregate(lines, 0L, (score, line) ->
+    score + coalesce(nullif(array_max(transform(candidate.lines, other -> {_EQUAL_FIELDS})), 1), 0)
+)"""
+_BEST_ORIGINAL = "max(struct(score, candidate.listed_on, candidate.accession))"
 
-def apply_amendments(filings: ParsedFilings) -> DataFrame:
-    """The transactions in force after all amendments, unfiltered, one row per transaction and owner.
 
-    A filing counts once, however many days and folders list it. An amendment does not name its
-    original, and restates only the lines that it corrects. So each of its lines is taken to replace
-    the latest line, filed on or before its day, with the same issuer, owner, trade day and code, and
-    with the same shares or else the same price. Other lines stand, in originals and amendments alike.
-    ``replaces`` is the accession number of the first version of a restated line.
+def link_amendments(filings: ParsedFilings) -> DataFrame:
+    """One row per amendment, with the ``original_accession`` that it corrects and their ``score``, or nulls.
+
+    The candidates are the originals listed no later with the same filer numbers of issuer and owners, and
+    the same report period unless either has none. The highest score wins, and then the latest filing.
     """
-    current = _keep_latest_version(_keep_latest_version(_lines_of_each_filing(filings), "shares"), "price")
-    return current.selectExpr("accession", "transaction_no", "owner_no", "form_type", "replaces", *US_TRADE_COLUMNS)
+    described = _described(filings)
+    amendments = described.where("is_amendment")
+    found = _best_matches(amendments, described.where("NOT is_amendment"), _BEST_ORIGINAL)
+    return amendments.join(found, "accession", "left").selectExpr(
+        "accession", "listed_on", "xml_url", "best.accession AS original_accession", "best.score"
+    )
+
+
+def apply_amendments(filings: ParsedFilings) -> DataFrame:
+    """The transactions in force after all amendments, unfiltered, one row per transaction and owner.
 
+    Each amendment is tied to one filing as in `link_amendments`, by names where filer numbers are missing,
+    and its lines are paired one to one with that filing's. The latest version of each line stays. Amendments
+    whose original was never listed are tied to the earliest of them instead.
 
-def _lines_of_each_filing(filings: ParsedFilings) -> DataFrame:
-    readable = lookup(filings.entries, filings.documents.where("well_formed"), ["accession_url"], "semi")
-    first_listing = "min(struct(index_date, accession_url, date_filed IS NULL AS undated, date_filed, form_type))"
-    once = (
-        readable.groupBy(*aliased(accession=accession_number("accession_url")))
-        .agg(*aliased(entry=first_listing))
-        .selectExpr("accession", "entry.*")
+    ``amends`` is the filing that an amendment was tied to, and null if none was found. ``replaces`` is the
+    filing with the first version of a restated line.
+    """
+    by_name = named(issuer_id="coalesce(issuer_id, issuer_name)", owner_ids="coalesce(owner_ids, owner_names)")
+    described = _described(filings).withColumns(by_name)
+    amendments = described.where("is_amendment")
+    linked = checkpointed(_best_matches(amendments, described.where("NOT is_amendment"), _BEST_ORIGINAL))
+    orphans = amendments.join(linked, "accession", "anti")
+    adopted = _best_matches(orphans, orphans, "min(struct(candidate.listed_on, candidate.accession))")
+    ties = linked.selectExpr("accession", "best.accession AS amends").union(
+        adopted.where("accession != best.accession").selectExpr("accession", "best.accession")
     )
-    return project_us_trades(
-        once.join(filings.owner_transactions(), "accession_url"),
-        "accession",
-        "transaction_no",
-        "owner_no",
-        "form_type",
-        "form_type != '4' AS is_amendment",
-        "coalesce(date_filed, index_date) AS filed_on",
-        "string(NULL) AS replaces",
-        f"{fold('issuer')} AS company",
-        f"{fold('owner_name')} AS party",
-        f"{fold('transaction_code')} AS code",
+
+    bases = described.selectExpr("accession AS amends", "lines AS base_lines")
+    paired = amendments.join(lookup(ties, bases, ["amends"]), "accession")
+    paired = paired.select("accession", "amends", pair_lines("lines", "base_lines").alias("slots"))
+    own_slots = "transform(lines, (line, place) -> string(place))"
+    versions = described.join(paired, "accession", "left").selectExpr(
+        *("accession", "accession_url", "form_type", "amends", "coalesce(amends, accession) AS base"),
+        "struct(amends IS NOT NULL AS is_later, listed_on, accession) AS version",
+        f"posexplode(coalesce(slots, {own_slots})) AS (place, slot)",
+        "date_filed",
     )
+    versions = checkpointed(versions.withColumns(named(transaction_no="place + 1")))
+    history = versions.groupBy("base", "slot").agg(*aliased(first="min(version).accession", latest="max(version)"))
+    current = lookup(versions, history, ["base", "slot"]).where("version = latest")
 
+    rows = current.join(filings.owner_transactions(), ["accession_url", "transaction_no"])
+    leading = ("accession", "transaction_no", "owner_no", "form_type")
+    trades = project_us_trades(rows, *leading, "amends", "nullif(first, accession) AS replaces")
+    return trades.select(*leading, "amends", "replaces", *US_TRADE_COLUMNS)
 
-def _keep_latest_version(lines: DataFrame, same: str) -> DataFrame:
-    """Match the still unmatched lines that also agree in `same`, and keep the latest version of each.
 
-    Equal lines within one filing are separate trades, and are matched in their order.
-    """
-    trade = ["company", "party", "trade_date", "code", same]
-    line = [*trade, "occurrence"]
-    equal_lines = f"PARTITION BY accession, replaces, {', '.join(trade)} ORDER BY transaction_no, owner_no"
-    occurrence = f"if(replaces IS NULL AND {all_present(trade)}, row_number() OVER ({equal_lines}), NULL)"
-    numbered = checkpointed(lines.withColumns(named(occurrence=occurrence)))
-
-    originals = numbered.where("NOT is_amendment").selectExpr("*", "accession AS original")
-    amending = checkpointed(join_as_of(numbered.where("is_amendment"), originals, line, "filed_on", "original"))
-    version = "struct(filed_on, accession)"
-    restated = (
-        amending.where("occurrence IS NOT NULL")
-        .groupBy(*line, "original")
-        .agg(*aliased(earliest=f"coalesce(original, min({version}).accession)", latest=f"max({version}).accession"))
-        .where("earliest != latest")
+def _described(filings: ParsedFilings) -> DataFrame:
+    """One row per filing with a readable document: when it was listed, who filed it for what period, and its lines."""
+    accession = aliased(accession=accession_number("accession_url"))
+    listings = filings.entries.groupBy(*accession).agg(
+        *aliased(
+            listed_on="min(index_date)",
+            date_filed="min(struct(date_filed IS NULL, index_date, date_filed)).date_filed",
+            form_type="max(form_type)",
+            is_amendment="bool_or(form_type != '4')",
+        )
     )
-    return (
-        lookup(amending.unionByName(originals), restated, [*line, "original"], "left", nulls_match=True)
-        .where("latest IS NULL OR accession = latest")
-        .withColumns(named(replaces="coalesce(replaces, earliest)"))
-        .drop("occurrence", "original", "earliest", "latest")
+    readable = filings.documents.where("well_formed")
+    firsts = readable.groupBy(*accession).agg(*aliased(accession_url="min(struct(xml_url, accession_url)).accession_url"))
+
+    def set_of(texts: str) -> str:
+        return f"nullif(array_sort(array_distinct(array_compact({texts}))), array())"
+
+    headers = readable.selectExpr(
+        *("accession_url", "xml_url", "period_of_report", "issuer_cik AS issuer_id", f"{fold('issuer')} AS issuer_name"),
+        f"{set_of('owner_ciks')} AS owner_ids",
+        f"{set_of(f'transform(owners.name, name -> {fold("name")})')} AS owner_names",
     )
+    line = ", ".join(f"{value} AS {name}" for name, value in _LINE.items())
+    lines = impute_note_prices(explode_transactions(readable)).groupBy("accession_url")
+    lines = lines.agg(*aliased(lines=f"sort_array(collect_list(struct(transaction_no, struct({line}) AS line))).line"))
+    described = firsts.join(listings, "accession").join(headers, "accession_url").join(lines, "accession_url", "left")
+    return checkpointed(described)
+
+
+def _best_matches(amendments: DataFrame, candidates: DataFrame, best: str) -> DataFrame:
+    """For each amendment with a similar candidate, the aggregate `best` of their ``score`` and ``candidate``."""
+    keys = ["issuer_id", "owner_ids", "period_key"]
+    # A missing period matches any. With these keys that is an equi-join, which meets every such pair once.
+    stated = "concat('period ', period_of_report)"
+    asked = f"explode(if(period_of_report IS NULL, array('any'), array({stated}, 'missing'))) AS period_key"
+    offered = f"explode(array(coalesce({stated}, 'missing'), 'any')) AS period_key"
+    candidates = candidates.selectExpr(*keys[:2], offered, "struct(listed_on, accession, lines) AS candidate")
+    pairs = lookup(amendments.selectExpr("*", asked), candidates, keys).where("candidate.listed_on <= listed_on")
+    return pairs.withColumns(named(score=_SCORE)).where("score > 0").groupBy("accession").agg(*aliased(best=best))

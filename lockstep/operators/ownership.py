@@ -32,6 +32,7 @@ def extract_ownership(bodies: DataFrame, options: FilingOptions = FilingOptions(
     ten_percent = f"array_contains(array({literals(options.true_values)}), lower(owner.ten_percent)) <=> true"
     return parsed.withColumns(
         named(
+            owner_ciks="owners.cik",
             owners=f"transform(owners, owner -> struct(owner.name AS name, {ten_percent} AS is_ten_percent_owner))",
             body="if(well_formed, NULL, body)",
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.operators import ownership
 from lockstep.operators import filing_documents as documents
-from lockstep.operators.amendments import apply_amendments
+from lockstep.operators.amendments import apply_amendments, link_amendments
 from lockstep.operators.filing_index import calendar_of_indexes, index_entries
 from lockstep.operators.flagging import flag_us
 from lockstep.operators.us_trades import ParsedFilings
@@ -47,7 +47,7 @@ def index_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def filing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each listed filing's document: under one of its usual names, or through its index page."""
     lines, responses = raw_filings(spark, data_dir)
-    chosen = documents.resolve_documents(index_entries(lines), responses)
+    chosen = documents.resolve_all_documents(index_entries(lines), responses)
     return chosen.selectExpr("accession_url", "xml_url", "found_by", "listings")
 
 
@@ -109,6 +109,11 @@ def us_filings_to_directional_flags(spark: SparkSession, data_dir: str, output:
     return filings_to_flags(*raw_filings(spark, data_dir), run_folder, _DAYS, filings=_WIDEST_NET, direction="both")
 
 
+def us_amendment_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie each amendment to the one filing that it corrects, and list those that find no original."""
+    return link_amendments(ParsedFilings.of(*raw_filings(spark, data_dir)))
+
+
 def us_apply_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace amended transactions by their corrections, and flag what is left, so each trade counts once."""
     return flag_us(staged(apply_amendments(ParsedFilings.of(*raw_filings(spark, data_dir)))))

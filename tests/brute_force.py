@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import math
+import operator
 import re
 import statistics
 import zlib
@@ -220,11 +221,13 @@ def parse_document(body):
     ]
     notes = {note.getAttribute("id"): whole_text(note).strip() for note in elements(root, "footnotes/footnote")}
     notes.pop("", None)
+    owner_ciks = {field(owner, "reportingOwnerId/rptOwnerCik") for owner in elements(root, "reportingOwner")}
     return {
         "issuer": field(root, "issuer/issuerName"),
         "ticker": field(root, "issuer/issuerTradingSymbol"),
         "period_of_report": field(root, "periodOfReport"),
         "remarks": field(root, "remarks"),
+        "filers": (field(root, "issuer/issuerCik"), owner_ciks - {None} or None),
         "owners": owners,
         "transactions": transactions,
         "notes": notes,
@@ -247,25 +250,13 @@ def typed_trade(row):
     }
 
 
-def latest_versions(lines, same):
-    def filed(line):
-        return line["filing_date"] or line["index_date"], line["form_type"] != "4", line["accession"]
-
-    seen, chains, latest_chain = Counter(), [], {}
-    for line in sorted(lines, key=lambda line: (*filed(line), line["transaction_no"], line["owner_no"])):
-        parts = [line[name] for name in ("issuer", "buyer", "trade_date", "transaction_code", same)]
-        if line["replaces"] or None in parts:
-            yield line
-            continue
-        trade = str(parts).upper()
-        seen[trade, line["accession"]] += 1
-        key = trade, seen[trade, line["accession"]]
-        if line["form_type"] == "4" or key not in latest_chain:
-            latest_chain[key] = []
-            chains.append(latest_chain[key])
-        latest_chain[key].append(line)
-    for chain in chains:
-        yield chain[-1] | {"replaces": chain[0]["accession"] if chain[1:] else None}
+def amendment_score(amendment, candidate):
+    periods = {amendment["period_of_report"], candidate["period_of_report"]} - {None}
+    is_related = None not in amendment["filers"] and amendment["filers"] == candidate["filers"] and len(periods) < 2
+    if not is_related or candidate["listed_on"] > amendment["listed_on"]:
+        return 0
+    equal_fields = [[sum(map(operator.eq, line, other)) for other in candidate["lines"]] for line in amendment["lines"]]
+    return sum(max(counts) for counts in equal_fields if max(counts, default=0) > 1)
 
 
 class TableCollector(HTMLParser):
@@ -441,17 +432,25 @@ class Filings:
     def stream_us_ingest(self, codes=("P", "C"), strict=True):
         return [pick(row, "index_date") | typed_trade(row) for row in self._stages(codes, strict)["kept"]]
 
-    def us_apply_amendments(self):
-        def listing(row):
-            return row["index_date"], row["accession_url"], row["date_filed"] or date.max, row["form_type"]
-
-        lines = []
-        for accession, rows in grouped(self._scanned, lambda row: row["accession_url"][-20:]).items():
-            for copies in grouped(rows, lambda row: (row["transaction_no"], row["owner_no"])).values():
-                row = min(copies, key=listing)
-                lines.append(row | typed_trade(row) | {"accession": accession, "replaces": None})
-        columns = ("accession", "transaction_no", "owner_no", "form_type", "replaces", *US_TRADE_COLUMNS)
-        return flag_us([pick(line, *columns) for line in latest_versions(latest_versions(lines, "shares"), "price")])
+    def us_amendment_links(self):
+        def line(document, trade):
+            price = us_number(trade["price"]) if trade["price"] else price_from_notes(document, trade)["price_avg"]
+            day = us_day(trade["date"] or document["period_of_report"])
+            return day, trade["code"], us_number(trade["shares"]), price
+
+        filings = defaultdict(list)
+        for accession, entries in grouped(self.entries, lambda entry: entry["accession_url"][-20:]).items():
+            if urls := {self.chosen.get(entry["accession_url"]) for entry in entries} & self.documents.keys():
+                document = self.documents[min(urls)]
+                facts = {"accession": accession, "xml_url": min(urls)}
+                facts["listed_on"] = min(entry["index_date"] for entry in entries)
+                facts["lines"] = [line(document, trade) for trade in document["transactions"]]
+                filings[any(entry["form_type"] != "4" for entry in entries)].append(document | facts)
+        for amendment in filings[True]:
+            scored = [(amendment_score(amendment, row), row["listed_on"], row["accession"]) for row in filings[False]]
+            score, _, original = max((match for match in scored if match[0]), default=(None, None, None))
+            found = {"original_accession": original, "score": score}
+            yield pick(amendment, "accession", "listed_on", "xml_url") | found
 
     def us_ingest_backfill(self):
         return self.stream_us_ingest(ALL_CODES, strict=False)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import zlib
 from datetime import date
 
 from lockstep.options import ARCHIVE_URL
@@ -63,7 +64,10 @@ def index_page(number, *hrefs):
 
 def owner(name="North Fund LP", ten_percent="true"):
     return f"""<reportingOwner>
-        <reportingOwnerId><rptOwnerName>{name}</rptOwnerName></reportingOwnerId>
+        <reportingOwnerId>
+            <rptOwnerCik>{zlib.crc32(name.encode()) if name.strip() else ""}</rptOwnerCik>
+            <rptOwnerName>{name}</rptOwnerName>
+        </reportingOwnerId>
         <reportingOwnerRelationship><isTenPercentOwner>{ten_percent}</isTenPercentOwner></reportingOwnerRelationship>
     </reportingOwner>"""
 
@@ -80,11 +84,14 @@ def transaction(code="P", price="10.00", shares="500", day="2025-08-11", cites=(
     </nonDerivativeTransaction>"""
 
 
-def document(owners=owner(), transactions=transaction(), ticker="ALDR", notes=(), remarks=""):
+def document(owners=owner(), transactions=transaction(), ticker="ALDR", notes=(), remarks="", period="2025-08-08"):
     footnotes = "".join(f'<footnote id="{note}">{text}</footnote>' for note, text in notes)
     return f"""<ownershipDocument>
-        <periodOfReport>2025-08-08</periodOfReport>
-        <issuer><issuerName> Alder &amp; Co </issuerName><issuerTradingSymbol>{ticker}</issuerTradingSymbol></issuer>
+        <periodOfReport>{period}</periodOfReport>
+        <issuer>
+            <issuerCik>1000001</issuerCik>
+            <issuerName> Alder &amp; Co </issuerName><issuerTradingSymbol>{ticker}</issuerTradingSymbol>
+        </issuer>
         {owners}
         <nonDerivativeTable>{transactions}</nonDerivativeTable>
         <footnotes>{footnotes}</footnotes>
