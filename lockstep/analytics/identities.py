@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from lockstep.analytics.groups import US_GROUP, coordinated_us_buyers
+from lockstep.analytics.groups import US_GROUP, coordinated_us_buyers, us_buys
 from lockstep.functions.parties import is_named
-from lockstep.functions.sql import aliased, exprs, literals
+from lockstep.functions.sql import aliased, exprs, literals, named
 from lockstep.functions.text import fold, is_blank
 from lockstep.operators.graphs import name_components, star_edges
 from lockstep.operators.similarity import similar_names
@@ -43,6 +43,44 @@ def independent_buying(typed: DataFrame, options: FlagOptions = FlagOptions()) -
     )
 
 
+def chance_coordination(typed: DataFrame) -> DataFrame:
+    """For each issuer, how often two families bought on one day, against how often they would by chance.
+
+    By chance, each family spreads its buying days at random over all filing days from the issuer's first
+    buying day to its last. The sums over pairs of families come from power sums, so no pair is listed.
+    """
+    families = owner_families(typed).selectExpr("party", "family")
+    bought = checkpointed(lookup(us_buys(typed), families, ["party"]).select(*US_GROUP, "family").distinct())
+    # This window has one row per day of the calendar.
+    calendar = typed.select("filing_day").dropna().distinct()
+    calendar = calendar.withColumns(named(day_no="bigint(row_number() OVER (ORDER BY filing_day))"))
+    days = lookup(bought.groupBy(*US_GROUP).count(), calendar, ["filing_day"]).groupBy("issuer")
+    issuers = days.agg(
+        *aliased(filing_days="max(day_no) - min(day_no) + 1", observed_pairs="sum(count * (count - 1) DIV 2)")
+    )
+
+    def over_pairs(value: str) -> str:
+        exact = f"cast({value} AS decimal(13))"
+        return f"double(sum({exact}) * sum({exact}) - sum({exact} * {exact})) / 2"
+
+    habits = lookup(bought.groupBy("issuer", "family").count(), issuers, ["issuer"])
+    moments = aliased(
+        families="count(*)",
+        expected_pairs=f"{over_pairs('count')} / filing_days",
+        variance=f"try_divide({over_pairs('count * (filing_days - count)')}, pow(filing_days, 2) * (filing_days - 1))",
+    )
+    return (
+        habits.groupBy(*issuers.columns)
+        .agg(*moments)
+        .where("families > 1")
+        .selectExpr(
+            *("issuer", "families", "filing_days", "observed_pairs", "expected_pairs"),
+            "observed_pairs / expected_pairs AS lift",
+            "try_divide(observed_pairs - expected_pairs, sqrt(variance)) AS z_score",
+        )
+    )
+
+
 def issuer_identities(trades: DataFrame) -> DataFrame:
     """Unite the issuer texts of raw or typed trades that differ only in case or padding, or share a ticker."""
     symbol = f"if({fold('ticker')} IN ({literals(_NO_TICKER)}), NULL, {fold('ticker')})"

@@ -32,6 +32,11 @@ def us_flag_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.independent_buying(typed_us(spark, data_dir))
 
 
+def us_chance_coordination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell issuers whose unrelated insiders buy on the same days more often than chance from merely busy ones."""
+    return identities.chance_coordination(typed_us(spark, data_dir))
+
+
 def us_issuer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the spellings, old names and tickers of each US issuer."""
     return identities.issuer_identities(read_table(spark, data_dir, "us_trades"))

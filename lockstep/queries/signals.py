@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.analytics import markets, profiles, register, timelines, tuning
+from lockstep.analytics.exits import buy_exits
 from lockstep.analytics.price_bands import tight_subgroups
 from lockstep.functions.dates import period_label
 from lockstep.queries.inputs import typed_fi, typed_us
@@ -30,6 +31,11 @@ def us_price_after_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.price_after_signal(typed_us(spark, data_dir))
 
 
+def us_buy_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every US purchase to its exit: how much is still held, and when and at what price the rest was sold."""
+    return buy_exits(typed_us(spark, data_dir))
+
+
 def us_tight_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the coordinated buying that an outlier hides: the best price band of each too wide group."""
     return tight_subgroups(typed_us(spark, data_dir))

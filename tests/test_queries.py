@@ -27,6 +27,7 @@ SIZE_DEPENDENT = [
     "us_price_outliers",
     "us_repeated_trades",
     "us_top_issuers",
+    "us_buy_exits",
     "markets_alert_feed",
     "note_price_audit",
 ]
