@@ -88,7 +88,8 @@ def set_aside(rows: DataFrame, *working: str) -> tuple[DataFrame, Callable[...,
         columns = {name.lower() if name.lower() in added else name: current for name, current in names.items()} | added
         return result.select(*(F.expr(value).alias(name) for name, value in columns.items()))
 
-    return rows.toDF(*names.values()), restore
+    renamed = (name if name == current else f"{identifier(name)} AS {current}" for name, current in names.items())
+    return rows.selectExpr(*renamed), restore
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:

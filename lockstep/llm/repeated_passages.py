@@ -1,10 +1,11 @@
 """Removing passages that occurred earlier in the corpus, with sharded Aho-Corasick automata.
 
 1. *Narrow down.* Every window has an anchor, its short phrase of the smallest hash. Equal windows have
-   equal anchors and neighbouring windows mostly share one, so counting anchors instead of windows
-   shuffles a seventh as many rows and misses nothing.
-2. *Confirm.* The windows of recurring anchors are grouped by fingerprint. Runs of windows that first
-   occur side by side are the recurring passages, and their words are cut from that first occurrence.
+   equal anchors and a stretch of neighbouring windows shares one, so counting anchors instead of
+   windows shuffles a seventh as many rows and misses nothing.
+2. *Confirm.* The stretches of recurring anchors are grouped by fingerprint: whole if all of an anchor's
+   are alike, and otherwise window by window. Those that first occur side by side form the recurring
+   passages, whose words are cut from that first occurrence.
 3. *Locate.* Each shard of documents gets the passages that were confirmed in it, compiles them into an
    automaton and streams its whole texts through that.
 
@@ -22,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, exprs, named
-from lockstep.llm.arrays import Words, offsets_of, window_hashes
+from lockstep.llm.arrays import GOLDEN, Words, offsets_of, ranges, window_hashes
 from lockstep.llm.frames import TEXT, flat_computed, set_aside, shuffle_tasks, with_computed
+from lockstep.operators.frames import selected_once
 from lockstep.operators.skew import lookup
 from lockstep.options import require
 from lockstep.sources.workspace import staged
@@ -55,8 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, anchor_wor
             origin="shiftleft(bigint(dense_rank() OVER (PARTITION BY doc_id ORDER BY text)) - 1, 32)",
         )
     )
-    windows = _suspect_windows(texts.where("copy_of IS NULL"), window_words, min(anchor_words, window_words))
-    passages = _recurring_passages(texts, windows, window_words)
+    suspects = _suspects(texts.where("copy_of IS NULL"), window_words, min(anchor_words, window_words))
+    passages = _recurring_passages(texts, suspects, window_words)
 
     # A copy's whole text is a recurring passage, and is at hand.
     whole = f"array(struct(copy_of AS source, {_LAST_PLACE}L AS place, {TEXT} AS passage))"
@@ -79,63 +81,80 @@ def _copies(rows: DataFrame) -> DataFrame:
     return staged(later.groupBy("doc_id").agg(*aliased(originals="map_from_entries(collect_list((digest, first)))")))
 
 
-def _anchors(hashes: np.ndarray, window_words: int, anchor_words: int) -> np.ndarray:
-    """For each window of the words with these hashes, the smallest hash of a phrase in it."""
-    smallest, covered = window_hashes(hashes, anchor_words), 1
-    while covered < (phrases := window_words - anchor_words + 1):
-        step = min(covered, phrases - covered)
-        smallest = np.minimum(smallest[:-step], smallest[step:])
-        covered += step
-    return smallest.view(np.int64)
+class _Stretches:
+    """The runs of windows in some texts that share one occurrence of their anchor.
 
+    `owners`, `places` and `windows` give each window's text, first word there and fingerprint. `firsts`,
+    `sizes`, `anchors` and `fingerprints` give each stretch's first window, number of windows and hashes.
+    """
 
-def _suspect_windows(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
-    """The ``fingerprint``, ``doc_id`` and ``place`` of each window whose anchor recurs."""
+    def __init__(self, texts: pa.Array, window_words: int, anchor_words: int) -> None:
+        words = Words.of(texts)
+        hashes, (self.owners, starts) = words.hashes(), words.window_starts(window_words)
+        self.places = starts - words.offsets[self.owners]
+        self.windows = window_hashes(hashes, window_words)[starts]
+
+        phrases = window_hashes(hashes, anchor_words).view(np.int64)
+        smallest, covered = phrases, 1
+        while step := min(covered, window_words - anchor_words + 1 - covered):
+            smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+        anchors = smallest[starts]
+        # A stretch also ends where its phrase leaves the window, so two equal windows are never in the same one.
+        begins = self.places == 0
+        begins[1:] |= (anchors[1:] != anchors[:-1]) | (anchors == phrases[starts])[:-1]
+        self.firsts = np.flatnonzero(begins)
+        self.sizes, self.anchors = np.diff(self.firsts, append=len(starts)), anchors[self.firsts]
+        self.fingerprints = np.add.reduceat(self.windows, self.firsts) + self.windows[self.firsts] * GOLDEN
+
+
+def _suspects(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
+    """The stretches or single windows of recurring anchors: their fingerprint, doc_id, place and number of windows."""
 
     def list_anchors(texts: pa.Array, ids: pa.Array) -> dict:
-        words = Words.of(texts)
-        owners, starts = words.window_starts(window_words)
-        hashes = words.hashes()
-        anchors = _anchors(hashes, window_words, anchor_words)[starts]
-        # An anchor is listed again whenever its phrase leaves the window, in case it repeats close by.
-        leaves = anchors == window_hashes(hashes, anchor_words).view(np.int64)[starts]
-        is_new = np.ones(len(starts), bool)
-        is_new[1:] = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1]) | leaves[:-1]
-        return {"anchor": anchors[is_new], "doc_id": ids.take(owners[is_new])}
-
-    def list_windows(texts: pa.Array, ids: pa.Array, origins: pa.Array, recurring: pa.Array) -> dict:
-        words = Words.of(texts)
-        owners, starts = words.window_starts(window_words)
-        hashes = words.hashes()
-        anchors = pa.array(_anchors(hashes, window_words, anchor_words)[starts])
-        suspect = pc.is_in(anchors, recurring.flatten()).to_numpy(zero_copy_only=False)
-        owners, starts = owners[suspect], starts[suspect]
+        found = _Stretches(texts, window_words, anchor_words)
+        owners = found.owners[found.firsts]
+        return {"anchor": found.anchors, "stretch": found.fingerprints.view(np.int64), "doc_id": ids.take(owners)}
+
+    def list_suspects(texts: pa.Array, ids: pa.Array, origins: pa.Array, alike: pa.Array, varied: pa.Array) -> dict:
+        found = _Stretches(texts, window_words, anchor_words)
+        whole, split = (np.flatnonzero(pc.is_in(found.anchors, anchors.flatten())) for anchors in (alike, varied))
+        singles = ranges(found.firsts[split], found.sizes[split])
+        firsts = np.concatenate([found.firsts[whole], singles])
         return {
-            "fingerprint": window_hashes(hashes, window_words).view(np.int64)[starts],
-            "doc_id": ids.take(owners),
-            "place": origins.to_numpy()[owners] + starts - words.offsets[owners],
+            "fingerprint": np.concatenate([found.fingerprints[whole], found.windows[singles]]).view(np.int64),
+            "doc_id": ids.take(found.owners[firsts]),
+            "place": origins.to_numpy()[found.owners[firsts]] + found.places[firsts],
+            "windows": np.concatenate([found.sizes[whole], np.ones_like(singles)]),
         }
 
     kind = texts.select("doc_id").dtypes[0][1]
-    anchors = flat_computed(texts, list_anchors, f"anchor long, doc_id {kind}", [TEXT, "doc_id"])
-    recurring = anchors.groupBy("anchor").count().where("count > 1").drop("count")
-    by_document = lookup(anchors, recurring, ["anchor"]).groupBy("doc_id").agg(*aliased(anchors="collect_set(anchor)"))
-    schema = f"fingerprint long, doc_id {kind}, place long"
-    return flat_computed(texts.join(by_document, "doc_id"), list_windows, schema, [TEXT, "doc_id", "origin", "anchors"])
+    anchors = flat_computed(texts, list_anchors, f"anchor long, stretch long, doc_id {kind}", [TEXT, "doc_id"])
+    counts = anchors.groupBy("anchor").agg(*aliased(copies="count(*)", is_alike="min(stretch) = max(stretch)"))
+    by_document = lookup(anchors, counts.where("copies > 1"), ["anchor"]).groupBy("doc_id")
+    by_document = by_document.agg(
+        *aliased(alike="collect_set(if(is_alike, anchor, NULL))", varied="collect_set(if(is_alike, NULL, anchor))")
+    )
+    schema = f"fingerprint long, doc_id {kind}, place long, windows long"
+    inputs = [TEXT, "doc_id", "origin", "alike", "varied"]
+    return flat_computed(texts.join(by_document, "doc_id"), list_suspects, schema, inputs)
 
 
-def _recurring_passages(texts: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+def _recurring_passages(texts: DataFrame, suspects: DataFrame, window_words: int) -> DataFrame:
     """For each doc_id, the ``passages`` that recur in it, each with the source and place where it first occurs."""
-    firsts = windows.groupBy("fingerprint").agg(*aliased(first="min(struct(doc_id, place))", copies="count(*)"))
-    repeats = lookup(windows, firsts.where("copies > 1"), ["fingerprint"]).where("first < struct(doc_id, place)")
-    repeats = repeats.selectExpr("doc_id", "first.doc_id AS source", "first.place", "place - first.place AS shift")
-
-    # Consecutive windows that are shifted alike from one source form a passage. Long ones are cut at fixed places.
-    block = f"place DIV {_PASSAGE_WINDOWS}"
-    run = "place - dense_rank() OVER (PARTITION BY doc_id, source, shift ORDER BY place)"
-    runs = repeats.withColumns(named(run=run)).groupBy("doc_id", "source", "shift", "run", *exprs(block))
-    needs = runs.agg(*aliased(place="min(place)", words=f"max(place) - min(place) + {window_words}"))
-    needs = needs.select("doc_id", "source", "place", "words").distinct()
+    firsts = suspects.groupBy("fingerprint").agg(*aliased(first="min(struct(doc_id, place))", copies="count(*)"))
+    repeats = lookup(suspects, firsts.where("copies > 1"), ["fingerprint"]).where("first < struct(doc_id, place)")
+    repeats = repeats.selectExpr(
+        "doc_id", "first.doc_id AS source", "first.place", "windows", "place - first.place AS shift"
+    )
+
+    # Adjoining repeats that are shifted alike from one source form a passage. Long ones are cut at fixed places.
+    order = "PARTITION BY doc_id, source, shift ORDER BY place"
+    runs = repeats.withColumns(named(after_gap=f"place > lag(place + windows) OVER ({order})"))
+    runs = runs.withColumns(named(run=f"count_if(after_gap) OVER ({order})"))
+    runs = runs.groupBy("doc_id", "source", "shift", "run", *exprs(f"place DIV {_PASSAGE_WINDOWS}"))
+    needs = runs.agg(*aliased(place="min(place)", words=f"max(place + windows) - min(place) + {window_words - 1}"))
+    # The needs are read twice. Filters would make the two plans differ, and then they could not share their shuffles.
+    needs = selected_once(needs.select("doc_id", "source", "place", "words").distinct(), "*")
 
     def cut(texts: pa.Array, ids: pa.Array, origins: pa.Array, wanted: pa.Array) -> dict:
         found = {"source": [], "place": [], "words": [], "passage": []}
