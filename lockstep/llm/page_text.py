@@ -92,7 +92,8 @@ def _outlines(rows: DataFrame) -> DataFrame:
         return xxhash.xxh3_64_intdigest(line.text.encode()) >> 1, len(line.text), line.role, line.is_headline
 
     def outline(pages: pa.Array) -> dict:
-        return {"lines": [np.array([*map(numbers, page_lines(page))], np.int64).tobytes() for page in pages.to_pylist()]}
+        outlines = (list(map(numbers, page_lines(page))) for page in pages.to_pylist())
+        return {"lines": [np.array(lines, np.int64).tobytes() for lines in outlines]}
 
     host, path = f"lower(regexp_extract(url, {_URL}, 1)) AS host", f"regexp_extract(url, {_URL}, 2) AS path"
     located = rows.selectExpr("page", "html", host, path).where("host != '' AND html != ''")

@@ -99,7 +99,8 @@ def fit_to_corpus(docs: DataFrame, sample_documents: int = 1000, examples: int =
     schema = "words array<string>, found array<struct<kind: string, value: string>>"
     rows = with_computed(sample, harvest, schema).drop("text").collect()
     words = sorted(word for row in rows for word in row.words)
-    return fit_span_finder(planted_examples(words, sorted({tuple(pair) for row in rows for pair in row.found}), examples))
+    found = sorted({tuple(pair) for row in rows for pair in row.found})
+    return fit_span_finder(planted_examples(words, found, examples))
 
 
 def find_personal_data(docs: DataFrame, finder: SpanFinder) -> DataFrame:
@@ -117,7 +118,10 @@ def find_personal_data(docs: DataFrame, finder: SpanFinder) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, finder: SpanFinder) -> DataFrame:
-    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans become one, and null stays null."""
+    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``.
+
+    Overlapping spans become one, of the first one's kind. Every row stays, and a null text stays null.
+    """
 
     def redact(texts: pa.Array) -> dict:
         found = zip(texts, finder.find(texts)[1], strict=True)

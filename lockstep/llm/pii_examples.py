@@ -59,7 +59,7 @@ _FORMATS = (
     ),
     (
         None,
-        ("9999999999", "9999999999999999", "978-9-99-999999-9", "999-9999999-9999999", "h" * 40, "h" * 32, "9.9.9.9999"),
+        ("9" * 10, "9" * 16, "978-9-99-999999-9", "999-9999999-9999999", "h" * 40, "h" * 32, "9.9.9.9999"),
         ("order", "invoice", "ISBN", "serial", "tracking", "commit", "sha1:", "checksum", "build"),
     ),
 )

@@ -239,9 +239,11 @@ def _judge(references: dict[str, LanguageReference], rules: QualityRules, texts:
     chosen = np.where(stated >= 0, stated, distances.sum(axis=0).argmin(axis=0))
     result["reference_lang"] = names.take(chosen)
     by_class, by_word = distances[:, chosen, np.arange(len(texts))]
-    for name, distance, draws, least, limit, bins in (
-        ("class_distance", by_class, classes.sum(axis=1), rules.min_characters, rules.max_class_distance, len(classes.T)),
-        ("word_distance", by_word, words.counts, rules.min_compared_words, rules.max_word_distance, rules.common_words + 1),
+    class_test = (classes.sum(axis=1), rules.min_characters, rules.max_class_distance, len(CHARACTER_CLASSES))
+    word_test = (words.counts, rules.min_compared_words, rules.max_word_distance, rules.common_words + 1)
+    for name, distance, (draws, least, limit, bins) in (
+        ("class_distance", by_class, class_test),
+        ("word_distance", by_word, word_test),
     ):
         result[name] = pa.array(distance, mask=draws < least)
         result["kept"] &= (draws < least) | (distance <= _allowed_distance(limit, bins, draws))

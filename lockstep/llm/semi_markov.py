@@ -84,7 +84,8 @@ class SegmentModel:
         forward[:, 0, 0] = 1
         for token in range(tokens):
             forward[:, token + 1, 0] = forward[:, token].sum(axis=1)
-            forward[:, token + 1 : token + 1 + longest, 1:] += (forward[:, token] @ steps)[:, None] * potentials[:, token]
+            entering = forward[:, token] @ steps
+            forward[:, token + 1 : token + 1 + longest, 1:] += entering[:, None] * potentials[:, token]
         backward, onward = np.ones_like(forward), np.zeros((count, tokens, kinds))
         for token in reversed(range(tokens)):
             onward[:, token] = (potentials[:, token] * backward[:, token + 1 : token + 1 + longest, 1:]).sum(axis=1)

@@ -41,8 +41,8 @@ def near_duplicate_groups(docs, percent):
     links = [(a, b) for (a, b), n in shared.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
     first = components(sets, links)
     return [
-        {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": first[doc_id], "kept": first[doc_id] == doc_id}
-        for doc_id in (doc["doc_id"] for doc in docs)
+        {"doc_id": id_, "n_shingles": len(sets[id_]), "component_id": first[id_], "kept": first[id_] == id_}
+        for id_ in (doc["doc_id"] for doc in docs)
     ]
 
 

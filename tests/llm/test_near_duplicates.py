@@ -30,7 +30,7 @@ def test_minima_and_maxima_estimate_the_similarity_without_bias_and_with_less_va
 def test_sketches_never_overstate_a_difference():
     shingles = np.random.default_rng(1).integers(0, 2**63, 600).astype(np.uint64)
     for shift in range(0, 300, 7):
-        first, second = (np.frombuffer(parity_sketch(part), np.uint8) for part in (shingles[:300], shingles[shift:][:300]))
+        first, second = (np.frombuffer(parity_sketch(shingles[start:][:300]), np.uint8) for start in (0, shift))
         assert np.bitwise_count(first ^ second).sum() <= 2 * shift
 
 

@@ -60,14 +60,15 @@ def test_unmarked_templates_go_and_stories_stay(spark):
             f"<div>Tell a friend</div></{tag}><div>All {section} rights reserved</div>"
         )
 
-    stories = {f"{section}/{number:02}": story(f"{section} {number}") for section in ("news", "shop") for number in range(20)}
+    stories = {f"{section}/{n:02}": story(f"{section} {n}") for section in ("news", "shop") for n in range(20)}
     stories["news/05?print"] = stories["news/05"]
     stories["news/08b"] = [*stories["news/08"][:3], "An update."]
     stories["news/11"] = ["Hi", "ok"]
     stories["shop/04"] = story("long", 2000)
-    cases = [(f"https://www.big.example/{path}", page(path[:4], lines), " ".join(lines)) for path, lines in stories.items()]
-    quoting = [[*story(number), "Both quote this."] for number in range(2)]
-    cases += [(f"HTTP://Two.example:80/{n}#top", page("a", lines, "article"), " ".join(lines)) for n, lines in enumerate(quoting)]
+    cases = [(f"//www.big.example/{path}", page(path[:4], lines), " ".join(lines)) for path, lines in stories.items()]
+    for url in ("HTTP://Two.example:80/1#top", "https://two.example/2"):
+        lines = [*story(url), "Both quote this."]
+        cases.append((url, page("own", lines, "article"), " ".join(lines)))
     alone = "Welcome to our news pages T Tell a friend All news rights reserved"
     cases += [(url, page("news", ["T"]), alone) for url in ("https://single.example", None, "", "no address")]
     cases += [("https://big.example/news/03x", empty, "") for empty in (None, "", " ", "<html></html>")] + cases[:2]

@@ -36,8 +36,9 @@ def test_each_stages_decisions_reach_the_tokens(spark, tmp_path, piece_model, ca
     # The address is made up.
     records[2]["text"] += " ada.9@mail.example.org"
     records[5]["lang"] = None
-    copies = [records[8], records[8] | {"doc_id": 100}, records[8] | {"doc_id": 101, "text": edited(records[8]["text"], 50)}]
-    unreadable = [{"doc_id": 102 + number, "text": text} for number, text in enumerate([None, "", "12 34", "ξψω ζθφ"])]
+    near_copy = records[8] | {"doc_id": 101, "text": edited(records[8]["text"], 50)}
+    copies = [records[8], records[8] | {"doc_id": 100}, near_copy]
+    unreadable = [{"doc_id": 102 + n, "text": text} for n, text in enumerate([None, "", "12 34", "ξψω ζθφ"])]
     table = pa.Table.from_pylist(records + copies + unreadable, DOCUMENTS)
     pq.write_table(table.append_column("kept", table["doc_id"]), tmp_path / "documents.parquet")
 

@@ -28,7 +28,8 @@ def test_junk_goes_although_it_is_most_of_the_corpus(spark):
 
     lines = f"{prose(93)}\n \n \na b\na b\na b \nx y z\nx y z"
     records = numbered([prose(94, 50), prose(95, 30_000), lines, shouting, symbols, keywords, prose(96, 49)], lang="aa")
-    records += [{"doc_id": 7 + n, "text": prose(97, 200, "cc"), "lang": lang} for n, lang in enumerate(("aa", None, "rare"))]
+    for doc_id, lang in enumerate(("aa", None, "rare"), 7):
+        records.append({"doc_id": doc_id, "text": prose(97, 200, "cc"), "lang": lang})
     records += [{"doc_id": 10, "text": text} for text in ODD_TEXTS * 2]
     docs = with_clashes(documents(spark, records), "kept n_words")
     rows = sorted(records_of(judge_quality(docs, references)), key=lambda row: row["doc_id"])

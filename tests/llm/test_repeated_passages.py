@@ -22,7 +22,8 @@ def test_every_later_occurrence_goes_and_nothing_else(spark, window, anchor):
     texts += [" ".join(source), "\t".join(source), edited(" ".join(source), 5, 300), f"{'y' * 50_000} {quotes[0]}"] * 2
     dice.shuffle(texts)
     records = numbered([*texts, *ODD_TEXTS, *ODD_TEXTS])
-    records += [*records[:9], *({"doc_id": 3, "text": text} for text in texts[20:26]), {"doc_id": None, "text": texts[0]}]
+    records += [*records[:9], *({"doc_id": 3, "text": text} for text in texts[20:26])]
+    records.append({"doc_id": None, "text": texts[0]})
 
     docs = with_clashes(documents(spark, records), "origin passages n_words copy_of")
     found = records_of(remove_repeated_passages(docs, window, anchor))

@@ -23,7 +23,8 @@ def library():
 @pytest.mark.parametrize("alphabet", [[1, 2], [1, 70_000, 1_000_000]])
 def test_binary_search_in_the_suffix_array_finds_every_occurrence(alphabet):
     dice = np.random.default_rng(1)
-    symbols, patterns, lengths = dice.choice(alphabet, 3000), dice.choice(alphabet, (200, 11)), dice.integers(1, 12, 200)
+    symbols = dice.choice(alphabet, 3000)
+    patterns, lengths = dice.choice(alphabet, (200, 11)), dice.integers(1, 12, 200)
     suffixes, text = suffix_array(symbols, 11), symbols.tolist()
     for pattern, length, first, end in zip(patterns, lengths, *occurrence_ranges(symbols, suffixes, patterns, lengths)):
         wanted = pattern[:length].tolist()

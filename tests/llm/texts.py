@@ -27,7 +27,8 @@ def prose(seed, words=80, lang="aa"):
 
 def edited(text, *places):
     """The text with its words at some places replaced by ones that no other edit gives."""
-    return " ".join(f"{place}of{places}".replace(" ", "") if place in places else word for place, word in enumerate(text.split()))
+    edit = "-".join(map(str, places))
+    return " ".join(f"{place}of{edit}" if place in places else word for place, word in enumerate(text.split()))
 
 
 def numbered(texts, **columns):
@@ -40,4 +41,4 @@ def documents(spark, records):
 
 def with_clashes(rows, names):
     """Add columns with some names that an operator uses itself, and with one that needs quoting."""
-    return rows.selectExpr("*", *(f"'own' AS {name}" for name in names.split()), "'own' AS aside_0", "'own' AS `a.b``c`")
+    return rows.selectExpr("*", *(f"'own' AS {name}" for name in [*names.split(), "aside_0", "`a.b``c`"]))
