@@ -98,13 +98,15 @@ def _described(filings: ParsedFilings) -> DataFrame:
         )
     )
     readable = filings.documents.where("well_formed")
-    firsts = readable.groupBy(*accession).agg(*aliased(accession_url="min(struct(xml_url, accession_url)).accession_url"))
+    first_folder = "min(struct(xml_url, accession_url)).accession_url"
+    firsts = readable.groupBy(*accession).agg(*aliased(accession_url=first_folder))
 
     def set_of(texts: str) -> str:
         return f"nullif(array_sort(array_distinct(array_compact({texts}))), array())"
 
     headers = readable.selectExpr(
-        *("accession_url", "xml_url", "period_of_report", "issuer_cik AS issuer_id", f"{fold('issuer')} AS issuer_name"),
+        *("accession_url", "xml_url", "period_of_report", "issuer_cik AS issuer_id"),
+        f"{fold('issuer')} AS issuer_name",
         f"{set_of('owner_ciks')} AS owner_ids",
         f"{set_of(f'transform(owners.name, name -> {fold("name")})')} AS owner_names",
     )

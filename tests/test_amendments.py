@@ -73,7 +73,8 @@ def current(spark):
 
 @pytest.mark.parametrize("name", CASES)
 def test_each_trade_counts_once(current, name):
-    found = [(place_of(row["accession"]), row["transaction_no"] - 1, place_of(row["replaces"])) for row in current[name]]
+    rows = current[name]
+    found = [(place_of(row["accession"]), row["transaction_no"] - 1, place_of(row["replaces"])) for row in rows]
     assert sorted(found) == CASES[name][1]
 
 

@@ -135,7 +135,8 @@ def test_every_earlier_month_gives_the_forecast_training_rows(spark):
     trades += [us_trade(buyer, filing_date=str(months[number]), issuer="rare") for number in (2, 4) for buyer in "ab"]
     rows = issuer_months(typed_us_trades(frame(spark, "us_trades", trades)))
     assert values(rows.where("issuer = 'steady' AND NOT is_latest"), "target_month") == months[1:-1]
-    rare = values(rows.where("issuer = 'rare'"), "target_month", "prior_groups", "happened", "round(3 * exp(inputs[4]), 1)")
+    smoothed_recent_groups = "round(3 * exp(inputs[4]), 1)"
+    rare = values(rows.where("issuer = 'rare'"), "target_month", "prior_groups", "happened", smoothed_recent_groups)
     assert rare[:2] == [(months[3], 1, False, 1.5), (months[4], 1, True, 1.5)]
     assert [recent for *_, recent in rare[2:7]] == [2.5, 1.5, 1.5, 0.5, 0.5]
 

@@ -71,7 +71,7 @@ def test_a_highly_compressed_hot_group_takes_the_oversized_route_by_default(spar
 
 def test_flaggers_find_medians_only_for_groups_that_can_pass(spark, calls_of):
     prices = {"narrow": ("100", "100.1", "100.2"), "wide": ("1", "2", "3"), "flat": ("5", "5", "5")}
-    trades = [us_trade(str(n), price=price, issuer=issuer) for issuer in prices for n, price in enumerate(prices[issuer])]
+    trades = [us_trade(str(n), "P", price, issuer=name) for name in prices for n, price in enumerate(prices[name])]
     trades += [us_trade("alone", price=price, issuer="single") for price in prices["narrow"]]
     ranked = calls_of(coordination, "median_in_one_task")
     flagged = flag_us(frame(spark, "us_trades", trades))
