@@ -113,9 +113,27 @@ def near_duplicate_groups(docs: DataFrame, options: MinMaxHash = MinMaxHash()) -
     doc_id reachable by links, and that document is kept. Rows that share a doc_id share its component.
     A row without a doc_id links with nothing, has a null component and is kept. Other columns are ignored.
     """
+    return _with_groups(docs.select("doc_id", "text"), options)
+
+
+def drop_near_duplicates(docs: DataFrame, options: MinMaxHash = MinMaxHash()) -> DataFrame:
+    """The rows that `near_duplicate_groups` keeps, with all their columns.
+
+    Of rows with the same doc_id and text one stays, chosen by a hash of their values.
+    """
+    rows, restore = set_aside(docs, "doc_id", "text")
+    others = ", ".join(name for name in rows.columns if name.lower() != "text")
+    rows = rows.withColumns(named(row_key="md5(concat_ws(':', coalesce(string(doc_id), ''), text))"))
+    kept = _with_groups(rows.select("doc_id", "text", "row_key"), options).where("kept").select("row_key").distinct()
+    # The window and the join share one shuffle, ahead of which each task drops its own repeated rows.
+    copy = f"row_number() OVER (PARTITION BY row_key ORDER BY xxhash64(string(struct({others}))))"
+    return restore(rows.withColumns(named(copy=copy)).where("copy = 1").join(kept, "row_key"))
+
+
+def _with_groups(docs: DataFrame, options: MinMaxHash) -> DataFrame:
+    """Replace ``text`` by the three columns that `near_duplicate_groups` describes."""
     schema = "n_shingles long, digest binary, buckets array<long>"
-    signed = with_computed(docs.select("doc_id", "text"), partial(_sign, options), schema, slice_size=_SIGNED_BYTES)
-    signed = staged(signed.drop("text"))
+    signed = staged(with_computed(docs, partial(_sign, options), schema, slice_size=_SIGNED_BYTES).drop("text"))
 
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = linkable.groupBy("digest").agg(*aliased(first="min(doc_id)", buckets="any_value(buckets)"))
@@ -132,22 +150,10 @@ def near_duplicate_groups(docs: DataFrame, options: MinMaxHash = MinMaxHash()) -
     components = smallest_reachable(links.union(bridges).union(copies.select("doc_id", "first")))
 
     labelled = lookup(signed, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    labelled = labelled.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
+    labelled = labelled.withColumns(named(component_id="coalesce(component_id, doc_id)")).drop("digest", "buckets")
     return labelled.withColumns(named(kept="doc_id <=> component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, options: MinMaxHash = MinMaxHash()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns.
-
-    Of rows with the same doc_id and text one stays, chosen by a hash of their values.
-    """
-    dropped = near_duplicate_groups(docs, options).where("NOT kept").select("doc_id")
-    rows, restore = set_aside(docs, "doc_id", "text")
-    others = ", ".join(name for name in rows.columns if name.lower() != "text")
-    copy = f"row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY xxhash64(string(struct({others}))))"
-    return restore(lookup(rows, dropped, ["doc_id"], "anti").withColumns(named(copy=copy)).where("copy = 1"))
-
-
 def _sign(options: MinMaxHash, texts: pa.Array) -> dict:
     sets = options.shingle_sets(texts)
     return {
