@@ -27,7 +27,7 @@ def land_odd_tables(folder: Path) -> None:
     dice = Random(7)
     lines, responses = _filings(dice)
     tables = {
-        "us_trades": _repeated(dice, [_us_trade(dice) for _ in range(400)]),
+        "us_trades": _repeated(dice, [_us_trade(dice) for _ in range(400)]) + _unrelated_buys(),
         "fi_trades": _repeated(dice, [_fi_trade(dice) for _ in range(400)]),
         "index_lines": _repeated(dice, lines),
         "index_files": _index_files(lines),
@@ -56,6 +56,15 @@ def _repeated(dice: Random, records: list[dict]) -> list[dict]:
     return records + dice.sample(records, len(records) // 6)
 
 
+def _unrelated_buys() -> list[dict]:
+    """Buys of parties that never file jointly, as all the others come to do."""
+    dice = Random(8)
+    return [
+        _us_trade(dice) | {"buyer": f"Lone Buyer {number % 2}", "accession_url": make.folder(5000 + number)}
+        for number in range(30)
+    ]
+
+
 def _us_trade(dice: Random) -> dict:
     days = ["2025-06-30", "2025-07-01", "2025-07-06", "2025-07-21", "2025-08-04", "2025-08-10", "2025-08-12"]
     odd_days = [" 2025-07-01T17:05", "2025-07-06-05:00", "2025-02-30", "2025-7-1", "", None]

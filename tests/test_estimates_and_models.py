@@ -176,7 +176,8 @@ def test_learned_note_prices_beat_the_rules_on_held_out_documents(spark, larger_
     assert outcomes["model_right"] > outcomes["rule_right"]
     assert outcomes["model_wrong"] < outcomes["rule_wrong"] / 2
     assert Counter(report(spark, tmp_path)[0]) == outcomes
-    assert_same_rows(records_of(scored_by_command("note-prices", larger_tables)), rows)
+    predictions = [{name: value for name, value in row.items() if name != "held_out"} for row in rows]
+    assert_same_rows(records_of(scored_by_command("note-prices", larger_tables)), predictions)
 
 
 def test_an_ingest_can_take_the_learned_price_in_place_of_the_first_number(spark, tmp_path):
