@@ -1,4 +1,9 @@
-"""Preparing a text corpus for training language models: cleaning, deduplicating, mixing and tokenizing it."""
+"""Preparing a text corpus for training language models: cleaning, deduplicating, mixing and tokenizing it.
+
+Every operator reads whole texts, however long, and gives no rows for no rows. A column that it adds
+replaces one of that name; no other column can disturb it. Each function's docstring says what nulls,
+ties and repeated rows give.
+"""
 
 import sys
 

@@ -142,13 +142,17 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` for each whole ``text``, and as ``score`` the share of its n-grams that the language holds.
 
     A null text, or one without a letter, is ``und`` with a score of 0. Of languages with equal shares the
-    one with more labelled texts wins. Each row is judged on its own, without a shuffle.
+    one with more labelled texts wins. Each row, also a repeated one, is judged on its own, without a shuffle.
+    New columns replace those of their names, all others stay, and an empty table stays empty.
     """
     return with_computed(docs, filters.predict, "lang_pred string, score double", slice_size=_SCORED_BYTES)
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.4) -> DataFrame:
-    """The rows whose language is known with at least `min_score`, with that language as their ``lang``."""
+    """The rows whose language is known with at least `min_score`, with that language as their ``lang``.
+
+    Null texts and those without a letter go. Repeated rows stay repeated, and all other columns are unchanged.
+    """
     rows, restore = set_aside(docs, "text")
     identified = identify_languages(rows, filters).where(f"lang_pred != '{UNDETERMINED}' AND score >= {min_score}")
     return restore(identified, lang="lang_pred")

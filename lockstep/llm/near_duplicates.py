@@ -111,7 +111,8 @@ def near_duplicate_groups(docs: DataFrame, options: MinMaxHash = MinMaxHash()) -
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle
     is one shingle; a null or blank one has none and links with nothing. ``component_id`` is the smallest
     doc_id reachable by links, and that document is kept. Rows that share a doc_id share its component.
-    A row without a doc_id links with nothing, has a null component and is kept. Other columns are ignored.
+    A row without a doc_id links with nothing, has a null component and is kept. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     return _with_groups(docs.select("doc_id", "text"), options)
 

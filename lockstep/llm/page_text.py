@@ -40,6 +40,7 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
 
     Blocks are joined in page order by single spaces. A null or empty page has an empty text. Pages of a
     host with the same lines count as one, at their first path, and get the same text.
+    New columns replace those of their names, all others stay, and an empty table stays empty.
     """
     rows, restore = set_aside(pages, "url", "html")
     rows = rows.withColumns(named(page="unhex(md5(concat(url, ' ', html)))"))

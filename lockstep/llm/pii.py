@@ -107,8 +107,9 @@ def find_personal_data(docs: DataFrame, finder: SpanFinder) -> DataFrame:
     """Add the ``pattern_spans`` of each whole ``text``, and as ``spans`` those together with the model's.
 
     A span is (start, end, kind) in code points, the end excluded. Spans are ordered by start, and then
-    as in `KINDS`. Only those of patterns can overlap. A null or empty text has none. Each row is searched
-    on its own, without a shuffle.
+    as in `KINDS`. Only those of patterns can overlap. A null or empty text has none. Each row, also a repeated
+    one, is searched on its own, without a shuffle.
+    New columns replace those of their names, all others stay, and an empty table stays empty.
     """
 
     def find(texts: pa.Array) -> dict:

@@ -122,7 +122,8 @@ def judge_quality(
     ``reference_lang``, which is ``lang`` or, if that is null or has no reference, the nearest language.
 
     A distance is null, and no reason to drop, if the text is too short for it or there are no references.
-    A null text has no words. Each row is judged on its own, without a shuffle.
+    A null text has no words. Each row, also a repeated one, is judged on its own, without a shuffle.
+    New columns replace those of their names, all others stay, and an empty table stays empty.
     """
     schema = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "

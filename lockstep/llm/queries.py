@@ -58,9 +58,10 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vector_groups(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93)
 
 
-def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document with the default SentencePiece model, and check that decoding gives it back."""
-    encoded = encode_texts(read_corpus_table(spark, data_dir), default_piece_model(), verify=True)
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, and check that decoding gives it back."""
+    model = PieceModel.load(model_path) if model_path else default_piece_model()
+    encoded = encode_texts(read_corpus_table(spark, data_dir), model, verify=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 

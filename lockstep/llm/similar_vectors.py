@@ -43,7 +43,8 @@ def similar_vector_groups(
     Each row gets ``n_links`` (other rows linked directly), ``component_id`` (the smallest vec_id reachable
     by links) and ``kept`` (it has that id). Cosines are computed in double precision. A row links with
     nothing if its id, label or vector is null, or the vector is zero or has a null or non-finite component.
-    Vectors of different lengths are not compared, and a repeated row links with its copy.
+    Vectors of different lengths are not compared, and a repeated row links with its copy. Other columns
+    are ignored, and an empty table gives an empty result.
 
     A label gets a pivot for every `block_rows` distinct vectors, up to `max_pivots`. Neither changes the result.
     """

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from lockstep.llm.arrays import binaries, code_points, offsets_of, ranges, text_bytes
+from lockstep.llm.arrays import binaries, code_points, offsets_of, text_bytes
 from lockstep.llm.frames import with_computed
 from lockstep.llm.piece_lattice import PieceLattice
 
@@ -101,7 +101,9 @@ def encode_texts(docs: DataFrame, model: PieceModel, *, verify: bool = False) ->
 
     A null or empty text has no ids, and the names of control pieces in a text are ordinary text. With
     `verify` the ids are decoded again, and ``round_trip`` says whether that gave the text. It does unless
-    the text holds U+2581, which SentencePiece reads as a space. Each row is encoded on its own, without a shuffle.
+    the text holds U+2581, which SentencePiece reads as a space. Each row, also a repeated one, is encoded
+    on its own, without a shuffle.
+    New columns replace those of their names, all others stay, and an empty table stays empty.
     """
 
     def encode(texts: pa.Array) -> dict:

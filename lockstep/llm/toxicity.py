@@ -102,7 +102,8 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add the ``expected_severity`` of each whole ``text``, its median ``grade``, ``p_toxic`` and ``toxic``.
 
     A text is toxic if a grade above 0 is more likely than not. A null text is scored as an empty one,
-    which uses no term. Each row is judged on its own, without a shuffle.
+    which uses no term. Each row, also a repeated one, is judged on its own, without a shuffle.
+    New columns replace those of their names, all others stay, and an empty table stays empty.
     """
     schema = "expected_severity double, grade int, p_toxic double, toxic boolean"
     return with_computed(docs, model.predict, schema, slice_size=_SCORED_BYTES)

@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from lockstep.llm import queries
-from tests.llm.texts import DOCUMENTS, edited, prose
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, edited, numbered, prose, with_clashes
 from tests.support import records_of
 
 QUERIES = [
@@ -53,6 +53,23 @@ def test_each_stages_decisions_reach_the_tokens(spark, tmp_path, piece_model, ca
     assert {(2, "cc"), (5, "cc")} <= {(row["doc_id"], row["lang"]) for row in rows}
 
 
+def test_each_stage_takes_odd_rows_as_its_own_input(spark):
+    records = numbered([*ODD_TEXTS, prose(0, 30_000)], lang="aa") * 2 + [{}, {"text": prose(1)}]
+    docs = with_clashes(documents(spark, records), "score row_key redacted size token_ids")
+    with ThreadPoolExecutor(5) as pool:
+        results = pool.map(lambda stage: records_of(stage[1](spark, docs, "")), corpus_pipeline.STAGES)
+    identified, unique, redacted, mixed, tokens = results
+
+    assert all(list(rows[0]) == DOCUMENTS.names for rows in (identified, unique, redacted, mixed))
+    texts = [record.get("text") for record in records]
+    with_letters = [text for text in texts if any(map(str.isalpha, text or ""))]
+    assert Counter(row["text"] for row in identified) == Counter(with_letters)
+    assert Counter(row["doc_id"] for row in unique) == Counter([None, None, 0, 1, 2, 3, 5, 6, 7, 8, 9])
+    assert Counter(row["text"] for row in redacted) == Counter(texts)
+    assert Counter(row["text"] for row in mixed) == Counter(text for text in texts if (text or "").strip())
+    assert [row["round_trip"] for row in tokens] == [True] * len(records)
+
+
 def test_tables_without_rows_give_results_without_rows(spark, sample_tables, tmp_path):
     for name in ("documents", "labels", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{sample_tables}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
