@@ -60,26 +60,29 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     the source's ``target`` and ``taken``, in which repeats count. Only the two documents at the ends of
     a shard's run of blocks are taken in part. Null is a source like any other, and every row counts,
     also a repeated one or one without a doc_id. The result does not depend on how the rows are partitioned.
+    New columns replace those of their names, all others stay, and an empty table stays empty.
     """
     rows, restore = set_aside(docs, "doc_id", "text", "source")
     # The small tables are staged, so that Spark knows their sizes and broadcasts them only if they are small.
     spread = rows.groupBy("source").agg(*aliased(shards=f"ceil(count(*) / {mixture.shard_documents})"))
     rows = rows.withColumns(named(size=_SIZE, lot=f"xxhash64({mixture.seed}L, doc_id, text)"))
-    rows = lookup(rows, staged(spread), ["source"], nulls_match=True).withColumns(named(shard="pmod(lot, shards)"))
+    rows = lookup(rows, staged(spread), ["source"], nulls_match=True)
+    # As one value that is never null, a shard lets the window and the last join share their shuffle.
+    rows = rows.withColumns(named(shard="struct(source, pmod(lot, shards) AS number)"))
 
     shards = staged(rows.groupBy("source", "shard").agg(*aliased(shard_size="sum(size)")))
     sources = _source_quotas(shards.groupBy("source").agg(*aliased(source_size="sum(shard_size)")), mixture)
     shards = lookup(shards, sources, ["source"], nulls_match=True)
     shards = apportion(shards, votes="shard_size", seats="source_quota", within=["source"], ties="shard")
 
-    first_block = f"pmod(xxhash64({mixture.seed}L, source, shard), greatest(ceil(shard_size / block), 1))"
+    first_block = f"pmod(xxhash64({mixture.seed}L, shard), greatest(ceil(shard_size / block), 1))"
     runs = shards.selectExpr(
-        *("source", "shard", "source_size", "target", "greatest(shard_size, 1) AS ring"),
+        *("shard", "source_size", "target", "greatest(shard_size, 1) AS ring"),
         f"{first_block} * block AS run_start",
         f"least(quota * block, {mixture.max_epochs} * shard_size) AS run_words",
     )
-    place = "sum(size) OVER (PARTITION BY source, shard ORDER BY lot, doc_id, size ROWS UNBOUNDED PRECEDING) - size"
-    rows = lookup(rows.withColumns(named(place=place)), staged(runs), ["source", "shard"], nulls_match=True)
+    place = "sum(size) OVER (PARTITION BY shard ORDER BY lot, doc_id, size ROWS UNBOUNDED PRECEDING) - size"
+    rows = rows.withColumns(named(place=place)).join(staged(runs), "shard")
 
     def passed(words: str) -> str:
         """How many of a document's words lie among so many words from the start of its ring."""
