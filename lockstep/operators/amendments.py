@@ -104,11 +104,12 @@ def _described(filings: ParsedFilings) -> DataFrame:
     def set_of(texts: str) -> str:
         return f"nullif(array_sort(array_distinct(array_compact({texts}))), array())"
 
+    names = f"transform(owners.name, name -> {fold('name')})"
     headers = readable.selectExpr(
         *("accession_url", "xml_url", "period_of_report", "issuer_cik AS issuer_id"),
         f"{fold('issuer')} AS issuer_name",
         f"{set_of('owner_ciks')} AS owner_ids",
-        f"{set_of(f'transform(owners.name, name -> {fold("name")})')} AS owner_names",
+        f"{set_of(names)} AS owner_names",
     )
     line = ", ".join(f"{value} AS {name}" for name, value in _LINE.items())
     lines = impute_note_prices(explode_transactions(readable)).groupBy("accession_url")

@@ -1,7 +1,7 @@
 """Coordination flags that follow arriving trades."""
 
-import time
 from datetime import date
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -88,7 +88,7 @@ def run_final_us_alerts(
         _close_due_days(TableStore(spark, path), options)
         if not every:
             return
-        time.sleep(pause)
+        sleep(pause)
 
 
 def _close_due_days(store: TableStore, options: FlagOptions) -> None:

@@ -12,6 +12,8 @@ from lockstep.operators.register_pages import extract_register_rows
 from lockstep.plans.merges import last_flag_changes, merge_and_flag_us, merge_register_rows, merge_us_deliveries
 from lockstep.queries.catalog import QUERIES
 from lockstep.sources.store import MAX_FOLDERS, TableStore
+from lockstep.sources.tables import stream_table
+from lockstep.streaming import flags
 from tests.brute_force import expected
 from tests.builders import DAY, document, folder, form4, index_line, index_page, response, us_trade
 from tests.support import LANDED_AT, assert_same_rows, frame, land, landed, records_of, values
@@ -115,6 +117,23 @@ def test_a_late_response_appends_one_choice_and_compaction_drops_what_is_settled
     assert [compacted.read(table).count() for table in ("documents", "links", "candidates")] == [3, 0, 0]
 
 
+def test_a_continuous_run_closes_days_after_each_backlog(spark, tmp_path, monkeypatch):
+    pauses = []
+
+    def land_once_more(seconds):
+        pauses.append(seconds)
+        if pauses[1:]:
+            raise InterruptedError
+        land(tmp_path, "us_trades", [us_trade("c", loaded_at=LANDED_AT.replace(day=20))])
+
+    land(tmp_path, "us_trades", [us_trade("a"), us_trade("b")])
+    monkeypatch.setattr(flags, "sleep", land_once_more)
+    with pytest.raises(InterruptedError):
+        flags.run_final_us_alerts(stream_table(spark, str(tmp_path), "us_trades"), f"{tmp_path}/out", every="2 minutes")
+    assert pauses == [120, 120]
+    assert values(TableStore(spark, f"{tmp_path}/out").read("alerts"), "parties") == [2]
+
+
 def test_closed_days_do_not_depend_on_file_times_or_batch_sizes(spark, tmp_path):
     later = [us_trade(buyer, filing_date="2025-08-20", loaded_at=LANDED_AT.replace(day=20)) for buyer in "cd"]
     land(tmp_path, "us_trades", [us_trade("a"), us_trade("b")])
