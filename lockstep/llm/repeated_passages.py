@@ -10,7 +10,8 @@
    automaton and streams its whole texts through that.
 
 Sharding by document means that a text passes one automaton however many there are, and that a passage
-in every document is no hot key. Hashes only nominate: words are removed where an automaton matches them.
+in every document is no hot key. Hashes only nominate, and words are removed where an automaton matches
+them. So a rare collision can leave a repeat in place, but never remove anything else.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ from lockstep.sources.workspace import staged
 _PASSAGE_WINDOWS = 256
 _SHARD_BYTES = 1 << 18
 _LAST_PLACE = 2**62
+# Anchors are shuffled in bulk, and two that collide only add suspects, so 48 of their bits are enough.
+_ANCHOR_MASK = -1 << 16
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20, anchor_words: int = 8) -> DataFrame:
@@ -46,6 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, anchor_wor
     excluded) and ``kept_text`` (the other words, joined by single spaces). A null text has no words.
     Rows with the same doc_id and text are one document and get the same result; different texts of one
     doc_id follow each other in code point order. A row without a doc_id neither loses words nor causes losses.
+    New columns replace those of their names, all others stay, and an empty table stays empty.
     """
     require(min(window_words, anchor_words) >= 1, "window_words and anchor_words must be at least 1")
     rows, restore = set_aside(docs, "doc_id", "text")
@@ -94,7 +98,7 @@ class _Stretches:
         self.places = starts - words.offsets[self.owners]
         self.windows = window_hashes(hashes, window_words)[starts]
 
-        phrases = window_hashes(hashes, anchor_words).view(np.int64)
+        phrases = window_hashes(hashes, anchor_words).view(np.int64) & _ANCHOR_MASK
         smallest, covered = phrases, 1
         while step := min(covered, window_words - anchor_words + 1 - covered):
             smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
@@ -113,7 +117,7 @@ def _suspects(texts: DataFrame, window_words: int, anchor_words: int) -> DataFra
     def list_anchors(texts: pa.Array, ids: pa.Array) -> dict:
         found = _Stretches(texts, window_words, anchor_words)
         owners = found.owners[found.firsts]
-        return {"anchor": found.anchors, "stretch": found.fingerprints.view(np.int64), "doc_id": ids.take(owners)}
+        return {"anchor": found.anchors, "stretch": found.fingerprints.astype(np.int32), "doc_id": ids.take(owners)}
 
     def list_suspects(texts: pa.Array, ids: pa.Array, origins: pa.Array, alike: pa.Array, varied: pa.Array) -> dict:
         found = _Stretches(texts, window_words, anchor_words)
@@ -128,8 +132,8 @@ def _suspects(texts: DataFrame, window_words: int, anchor_words: int) -> DataFra
         }
 
     kind = texts.select("doc_id").dtypes[0][1]
-    anchors = flat_computed(texts, list_anchors, f"anchor long, stretch long, doc_id {kind}", [TEXT, "doc_id"])
-    counts = anchors.groupBy("anchor").agg(*aliased(copies="count(*)", is_alike="min(stretch) = max(stretch)"))
+    anchors = flat_computed(texts, list_anchors, f"anchor long, stretch int, doc_id {kind}", [TEXT, "doc_id"])
+    counts = anchors.groupBy("anchor").agg(*aliased(is_alike="min(stretch) = max(stretch)", copies="count(*)"))
     by_document = lookup(anchors, counts.where("copies > 1"), ["anchor"]).groupBy("doc_id")
     by_document = by_document.agg(
         *aliased(alike="collect_set(if(is_alike, anchor, NULL))", varied="collect_set(if(is_alike, NULL, anchor))")
