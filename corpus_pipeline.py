@@ -1,9 +1,12 @@
 """From raw documents to a deduplicated, redacted, mixed and tokenized training corpus.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the tables'
-folder. All but the last return the columns of the documents table, and no others.
+folder. All but the last return the columns of the documents table, and no others. Repeated rows are
+reduced to one by the second stage, and a stage that gets no rows returns none.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from lockstep.llm.near_duplicates import MinMaxHash, drop_near_duplicates
 from lockstep.llm.pii import fit_to_corpus, redact_personal_data
 from lockstep.llm.queries import ROTATING_WEIGHTS, default_piece_model, read_corpus_table
 from lockstep.llm.tokenization import encode_texts
+from lockstep.session import session_builder
+from lockstep.sources.tables import write_table
 from lockstep.sources.workspace import staged
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into a tokenized training corpus.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="Parquet table to write")
+    args = parser.parse_args()
+    write_table(run(session_builder().getOrCreate(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
