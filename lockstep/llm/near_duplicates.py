@@ -165,7 +165,7 @@ def _sign(options: MinMaxHash, texts: pa.Array) -> dict:
 
 
 def _full_sets(candidates: DataFrame, options: MinMaxHash) -> DataFrame:
-    """The ``shingles``, their number and their ``sketch`` of each (doc_id, text)."""
+    """The ``shingles``, their ``size``, ``sketch`` and hash ``version`` of each (doc_id, text)."""
 
     def describe(texts: pa.Array) -> dict:
         sets = options.shingle_sets(texts)
@@ -176,7 +176,7 @@ def _full_sets(candidates: DataFrame, options: MinMaxHash) -> DataFrame:
         }
 
     described = with_computed(candidates.distinct(), describe, "shingles array<long>, size long, sketch binary")
-    return staged(described.drop("text"))
+    return staged(described.drop("text").withColumns(named(version="xxhash64(shingles)")))
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
@@ -194,7 +194,7 @@ def _without_loners(members: DataFrame, sets: DataFrame, options: MinMaxHash) ->
     That empties the buckets of a template or a common passage, whose documents are alike but not alike enough.
     """
     large = members.where(f"members > {options.tile_rows}")
-    sets = sets.join(large.select("doc_id").distinct(), "doc_id").withColumns(named(version="xxhash64(shingles)"))
+    sets = sets.join(large.select("doc_id").distinct(), "doc_id")
     holders = sets.selectExpr("doc_id", "version", "explode(shingles) AS shingle").groupBy("shingle")
     private = holders.agg(*aliased(doc_id="min(doc_id)", version="min(version)", sets="count(*)")).where("sets = 1")
     bounds = sets.drop("shingles").join(private.groupBy("doc_id", "version").count(), ["doc_id", "version"], "left")

@@ -28,7 +28,7 @@ QUERIES = [
 ]
 
 
-def test_each_stages_decisions_reach_the_tokens(spark, tmp_path, piece_model, calls_of):
+def test_each_stages_decisions_reach_the_tokens(spark, tmp_path, piece_model, calls_of, monkeypatch):
     records = [
         {"doc_id": number, "text": prose(number, 100, lang), "lang": lang, "source": source}
         for number, (lang, source) in enumerate([("aa", "x"), ("bb", "y"), ("cc", None)] * 20)
@@ -43,7 +43,9 @@ def test_each_stages_decisions_reach_the_tokens(spark, tmp_path, piece_model, ca
     pq.write_table(table.append_column("kept", table["doc_id"]), tmp_path / "documents.parquet")
 
     stages = calls_of(corpus_pipeline, "staged")
-    rows = records_of(corpus_pipeline.run(spark, str(tmp_path)))
+    monkeypatch.setattr("sys.argv", f"corpus_pipeline --data {tmp_path} --output {tmp_path}/tokens".split())
+    corpus_pipeline.main()
+    rows = records_of(spark.read.parquet(f"{tmp_path}/tokens"))
     assert [stage.columns for stage in stages[:-1]] == [DOCUMENTS.names] * 4
     assert [stage.count() for stage in stages[:3]] == [63, 60, 60]
     assert Counter(row["source"] for row in rows) == pytest.approx({"x": 10, "y": 20, None: 30}, abs=1)
