@@ -18,6 +18,8 @@ from lockstep.operators.skew import lookup
 TEXT = "make_valid_utf8(coalesce(text, ''))"
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 Compute = Callable[..., Mapping[str, Sequence]]
 
 
@@ -30,13 +32,25 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def _sliced(compute: Compute, schema: pa.Schema, columns: Sequence[pa.Array], limit: int) -> Iterator[pa.RecordBatch]:
-    """Run `compute` on slices of a batch, so that its working arrays follow `limit` and not Spark's batch size."""
-    is_list = pa.types.is_nested(columns[0].type)
-    sizes = (pc.list_value_length if is_list else pc.binary_length)(columns[0]).fill_null(0).to_numpy()
-    for rows in slices(sizes, limit):
-        results = compute(*(column[rows] for column in columns))
-        yield pa.record_batch([pa.array(results[field.name], field.type) for field in schema], schema)
+def _sliced(
+    compute: Compute, schema: pa.Schema, batches: Iterator[Sequence[pa.Array]], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Run `compute` on slices of a task's batches, so that its working arrays follow `limit`."""
+    for columns in batches:
+        is_list = pa.types.is_nested(columns[0].type)
+        sizes = (pc.list_value_length if is_list else pc.binary_length)(columns[0]).fill_null(0).to_numpy()
+        for rows in slices(sizes, limit):
+            results = compute(*(column[rows] for column in columns))
+            yield pa.record_batch([pa.array(results[field.name], field.type) for field in schema], schema)
+    # The worker lives on after the task, and would keep what the allocators have cached while it is idle.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _bound_batches(rows: DataFrame) -> None:
+    """Limit the session's Arrow batches, unless it has its own limit. Ten thousand texts are too many at once."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def with_computed(
@@ -47,14 +61,14 @@ def with_computed(
     `compute` takes one Arrow array per input and returns the new columns by name, one value per row.
     The lengths of the first input decide how many rows it gets at once.
     """
+    _bound_batches(rows)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for result in _sliced(compute, arrow_schema, batch.flatten(), slice_size):
-                yield result.to_struct_array()
+        for result in _sliced(compute, arrow_schema, (batch.flatten() for batch in batches), slice_size):
+            yield result.to_struct_array()
 
     arguments = F.struct(*(F.expr(value).alias(f"input_{index}") for index, value in enumerate(inputs)))
     others = [identifier(name) for name in rows.columns if name.lower() not in fields.names]
@@ -66,11 +80,11 @@ def flat_computed(
     rows: DataFrame, compute: Compute, schema: str, inputs: Sequence[str] = (TEXT,), slice_size: int = SLICE_BYTES
 ) -> DataFrame:
     """Like `with_computed`, but `compute` returns any number of rows, and they are the whole result."""
+    _bound_batches(rows)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _sliced(compute, arrow_schema, batch.columns, slice_size)
+        return _sliced(compute, arrow_schema, (batch.columns for batch in batches), slice_size)
 
     arguments = (f"{value} AS input_{index}" for index, value in enumerate(inputs))
     return rows.selectExpr(*arguments).mapInArrow(computed, schema)

@@ -12,8 +12,6 @@ from lockstep.llm.piece_lattice import PieceLattice
 
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "▁"
-# Each distinct word of a slice is matched once, so large slices save work.
-_ENCODED_BYTES = 1 << 21
 _DECODED_IDS = 1 << 19
 _PROBE = "  Unsegmentable ﬁnancial  disclosures,\tlockstep:\n1234.5 Ｋöp 𠜎 "
 
@@ -53,7 +51,7 @@ class PieceModel:
             return cls(file.read())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, none of which is null."""
+        """The ids of each text, none of which is null. Each distinct word among them is matched once."""
         data, bounds = text_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
         if not len(data):
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
@@ -112,7 +110,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, *, verify: bool = False) ->
         return {"token_ids": encoded, "n_tokens": encoded.value_lengths(), "round_trip": round_trip}
 
     schema = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
-    return with_computed(docs, encode, schema, slice_size=_ENCODED_BYTES)
+    return with_computed(docs, encode, schema)
 
 
 def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
