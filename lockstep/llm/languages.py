@@ -109,8 +109,15 @@ def fit_language_filters(labelled: DataFrame, options: FilterOptions = FilterOpt
     sizes = sizes.orderBy(F.desc("texts"), "lang").limit(options.max_languages).collect()
     masks = np.zeros((max(1, (len(sizes) + 7) // 8), 1 << options.slot_bits), np.uint8)
 
-    numbered = [(row.lang, number, options.sample_documents / row.texts) for number, row in enumerate(sizes)]
-    numbered = labelled.sparkSession.createDataFrame(numbered, "lang string, number int, rate double")
+    # An Arrow table goes straight to the JVM. A list of rows would start more Python workers on every executor.
+    numbered = pa.table(
+        {
+            "lang": pa.array([row.lang for row in sizes], pa.string()),
+            "number": pa.array(range(len(sizes)), pa.int32()),
+            "rate": pa.array([options.sample_documents / row.texts for row in sizes], pa.float64()),
+        }
+    )
+    numbered = labelled.sparkSession.createDataFrame(numbered)
     sample = usable.join(F.broadcast(numbered), "lang").where("pmod(xxhash64(text), 1L << 53) < rate * (1L << 53)")
     sample = sample.select("text", "number").distinct()
 
