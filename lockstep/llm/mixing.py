@@ -34,7 +34,8 @@ class Mixture:
         max_epochs: How often a word may be taken. What a source cannot give is shared out by weight.
         block_words: The words of a block.
         min_blocks: Blocks are made smaller if the mix would otherwise have fewer than this many.
-        shard_documents: About how many documents of a source form a shard.
+        shard_documents: About how many documents of a source form a shard, or the square root of their number
+            if that is more. One task ranks a source's shards, so they must stay few however large it is.
         seed: Decides the shards, the order within them and the first block taken.
     """
 
@@ -63,8 +64,9 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     New columns replace those of their names, all others stay, and an empty table stays empty.
     """
     rows, restore = set_aside(docs, "doc_id", "text", "source")
+    shard_documents = f"greatest({mixture.shard_documents}, sqrt(count(*)))"
     # The small tables are staged, so that Spark knows their sizes and broadcasts them only if they are small.
-    spread = rows.groupBy("source").agg(*aliased(shards=f"ceil(count(*) / {mixture.shard_documents})"))
+    spread = rows.groupBy("source").agg(*aliased(shards=f"ceil(count(*) / {shard_documents})"))
     rows = rows.withColumns(named(size=_SIZE, lot=f"xxhash64({mixture.seed}L, doc_id, text)"))
     rows = lookup(rows, staged(spread), ["source"], nulls_match=True)
     # As one value that is never null, a shard lets the window and the last join share their shuffle.

@@ -62,6 +62,14 @@ def test_sources_meet_their_capped_targets_in_whole_blocks(spark, stored_steps,
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_a_large_source_has_no_more_shards_than_a_shard_has_documents(spark, stored_steps):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "'two words' AS text", "'large' AS source")
+    plan = plan_mix(docs, Mixture(scale=2, shard_documents=1))
+    shards = next(step for step in stored_steps if "shard_size" in step.columns)
+    assert shards.count() == 100
+    assert values(plan, "doc_id", "taken") == [(doc_id, 4) for doc_id in range(10_000)]
+
+
 def test_the_mixed_corpus_has_whole_documents_in_the_named_shares(spark):
     def mixed(seed):
         mixture = Mixture(weights={"Z": 1, "c": 3, None: 1}, scale=0.5, seed=seed)
