@@ -5,8 +5,9 @@ common subsequence, and the shared ones are the template. Markup overrules the c
 explicit: rotating adverts differ on every page and still go, and a paragraph that two articles both
 quote stays.
 
-Only fingerprints of lines are paired and aligned. A host's pages are ranked in slices, so that a large
-host is spread over many tasks.
+Only fingerprints of lines are paired and aligned, and the deletions are joined to parsed text, so markup
+need never be shuffled. A host's pages are ranked in slices and paired in short runs, so that a large host is
+spread over many tasks.
 """
 
 import os
@@ -18,9 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, literal, named
-from lockstep.llm.frames import set_aside, with_computed
-from lockstep.llm.html_lines import Line, Role, page_lines
+from lockstep.llm.frames import set_aside, shuffle_tasks, with_computed
+from lockstep.llm.html_lines import Role, page_lines
 from lockstep.operators.skew import lookup, with_preceding
+from lockstep.options import require
 from lockstep.sources.workspace import staged
 
 _HTML = "make_valid_utf8(coalesce(html, ''))"
@@ -28,9 +30,11 @@ _HTML = "make_valid_utf8(coalesce(html, ''))"
 _URL = literal(r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#]+?)(?::[0-9]*)?(?=[/?#]|$)([^#]*)")
 # A neighbour with a page's headline and this much of its text is a copy of it, and tells nothing of the template.
 _COPY_SHARE = 0.9
+# What the comparison knows of a page's own lines besides their fingerprints.
+_MARKS = np.dtype([("length", "<i4"), ("role", "u1"), ("is_headline", "?")])
 
 
-def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, reach: int = 2, run_pages: int = 64) -> DataFrame:
     """Add the main ``text`` of each row of (url, html), and ``n_shared_lines``, the lines deleted as template.
 
     A page is compared with the one, among the `reach` pages before and after it in its host's order of
@@ -39,24 +43,27 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
     so two versions of a story keep their text. Without a neighbour, or a host in the URL, markup alone decides.
 
     Blocks are joined in page order by single spaces. A null or empty page has an empty text. Pages of a
-    host with the same lines count as one, at their first path, and get the same text.
+    host with the same lines count as one, at their first path, and get the same text. A page without
+    lines is nobody's neighbour. `run_pages` pages are paired together, which does not change the result.
     New columns replace those of their names, all others stay, and an empty table stays empty.
     """
+    require(min(reach, run_pages) >= 1, "reach and run_pages must be at least 1")
     rows, restore = set_aside(pages, "url", "html")
-    rows = rows.withColumns(named(page="unhex(md5(concat(url, ' ', html)))"))
-    shared = staged(_shared_lines(_outlines(rows), reach))
-
-    def extract(pages: pa.Array, shared: pa.Array) -> dict:
-        texts = []
-        for page, numbers in zip(pages.to_pylist(), shared.to_pylist(), strict=True):
-            deleted = set(numbers or ())
-            kept = (line for number, line in enumerate(page_lines(page)) if number not in deleted)
-            texts.append(" ".join(line.text for line in kept if line.role != Role.FURNITURE))
-        return {"text": texts, "n_shared_lines": shared.value_lengths().fill_null(0)}
-
-    rows = lookup(rows, shared, ["page"], "left")
-    extracted = with_computed(rows, extract, "text string, n_shared_lines long", [_HTML, "shared"])
-    return restore(extracted, text="text", n_shared_lines="n_shared_lines")
+    rows = with_computed(rows, _parse, "blocks array<string>, fingerprints binary, marks binary", [_HTML]).withColumns(
+        named(
+            host=f"lower(regexp_extract(url, {_URL}, 1))",
+            path=f"regexp_extract(url, {_URL}, 2)",
+            layout="xxhash64(fingerprints, marks)",
+        )
+    )
+    paired = _with_neighbours(rows.where("host != '' AND length(fingerprints) > 0"), reach, run_pages)
+    compared = with_computed(paired, _compare, "shared array<boolean>", ["fingerprints", "marks", "path", "neighbours"])
+    deletions = staged(compared.where("array_contains(shared, true)").select("host", "layout", "shared"))
+    return restore(
+        lookup(rows, deletions, ["host", "layout"], "left"),
+        text="array_join(filter(blocks, (block, line) -> get(shared, line) IS NOT TRUE), ' ')",
+        n_shared_lines="bigint(coalesce(array_size(array_remove(shared, false)), 0))",
+    )
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
@@ -86,55 +93,54 @@ def _common_lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def _outlines(rows: DataFrame) -> DataFrame:
-    """Each page's host and path, and its ``lines`` as four 64-bit numbers each, the first a fingerprint."""
-
-    def numbers(line: Line) -> tuple[int, ...]:
-        return xxhash.xxh3_64_intdigest(line.text.encode()) >> 1, len(line.text), line.role, line.is_headline
-
-    def outline(pages: pa.Array) -> dict:
-        outlines = (list(map(numbers, page_lines(page))) for page in pages.to_pylist())
-        return {"lines": [np.array(lines, np.int64).tobytes() for lines in outlines]}
-
-    host, path = f"lower(regexp_extract(url, {_URL}, 1)) AS host", f"regexp_extract(url, {_URL}, 2) AS path"
-    located = rows.selectExpr("page", "html", host, path).where("host != '' AND html != ''")
-    outlines = with_computed(located, outline, "lines binary", [_HTML])
-    return staged(outlines.selectExpr("page", "host", "path", "lines", "xxhash64(lines) AS layout"))
+def _parse(pages: pa.Array) -> dict:
+    """Each page's lines: their texts as ``blocks``, null for furniture, their ``fingerprints`` and their ``marks``."""
+    blocks, fingerprints, marks = [], [], []
+    for lines in map(page_lines, pages.to_pylist()):
+        blocks.append([None if line.role == Role.FURNITURE else line.text for line in lines])
+        fingerprints.append(b"".join(xxhash.xxh3_64_digest(line.text.encode()) for line in lines))
+        marks.append(np.array([(len(line.text), line.role, line.is_headline) for line in lines], _MARKS).tobytes())
+    return {"blocks": blocks, "fingerprints": fingerprints, "marks": marks}
 
 
-def _shared_lines(outlines: DataFrame, reach: int) -> DataFrame:
-    """The numbers of the lines to delete, as ``shared``, for each ``page`` that has any."""
-    layouts = outlines.groupBy("host", "layout").agg(*aliased(path="min(path)", lines="any_value(lines)", one="1"))
+def _with_neighbours(pages: DataFrame, reach: int, run_pages: int) -> DataFrame:
+    """One page of each host and layout, with the ``neighbours`` that are up to `reach` steps away by path."""
+    layouts = pages.groupBy("host", "layout").agg(
+        *aliased(path="min(path)", fingerprints="any_value(fingerprints)", marks="any_value(marks)", one="1")
+    )
     ranked = with_preceding(layouts, ["host"], ["path", "layout"], {"one": "sum"}, sliced=True)
-    ranked = ranked.selectExpr("host", "layout", "path", "lines", "one_before AS rank")
+    ranked = ranked.withColumnRenamed("one_before", "rank")
 
-    offered = ranked.withColumns(named(step=f"explode(array_remove(sequence({-reach}, {reach}), 0))"))
-    neighbours = offered.groupBy("host", *aliased(rank="rank - step"))
-    neighbours = neighbours.agg(*aliased(neighbours="collect_list((step, path, lines))"))
+    # Only the pages at the ends of a run are sent twice, as neighbours for the run beside it.
+    runs = f"sequence(greatest(rank - {reach}, 0) DIV {run_pages}, (rank + {reach}) DIV {run_pages})"
+    # Aligning costs far more than the fingerprints' size suggests, so the tasks must not be merged by input size.
+    dealt = ranked.withColumns(named(run=f"explode({runs})")).repartition(shuffle_tasks(pages), "host", "run")
+    around = f"PARTITION BY host, run ORDER BY rank ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+    dealt = dealt.withColumns(named(around=f"collect_list((rank, path, fingerprints)) OVER ({around})"))
+    neighbour = "named_struct('step', other.rank - rank, 'path', other.path, 'fingerprints', other.fingerprints)"
+    neighbours = f"transform(filter(around, other -> other.rank != rank), other -> {neighbour})"
+    return dealt.where(f"run = rank DIV {run_pages}").withColumns(named(neighbours=neighbours))
 
-    def compare(*columns: pa.Array) -> dict:
-        return {"shared": list(map(_template_lines, *(column.to_pylist() for column in columns)))}
 
-    paired = ranked.join(neighbours, ["host", "rank"])
-    compared = with_computed(paired, compare, "shared array<int>", ["lines", "path", "neighbours"])
-    deletions = compared.where("size(shared) > 0").select("host", "layout", "shared")
-    pages = outlines.select("page", "host", "layout").distinct()
-    return lookup(pages, deletions, ["host", "layout"]).select("page", "shared")
+def _compare(*columns: pa.Array) -> dict:
+    return {"shared": list(map(_template_lines, *(column.to_pylist() for column in columns)))}
 
 
-def _template_lines(lines: bytes, path: str, neighbours: list[dict]) -> list[int]:
-    """The undecided lines of a page that it shares with its nearest neighbour."""
-    fingerprints, lengths, roles, headlines = np.frombuffer(lines, np.int64).reshape(-1, 4).T
-    lengths = np.where(roles == Role.FURNITURE, 0, lengths)
+def _template_lines(fingerprints: bytes, marks: bytes, path: str, neighbours: list[dict]) -> list[bool]:
+    """For each line of a page, whether it is undecided and shared with the page's nearest neighbour."""
+    own, lines = np.frombuffer(fingerprints, np.int64).tolist(), np.frombuffer(marks, _MARKS)
+    roles, headlines = lines["role"], lines["is_headline"]
+    lengths = np.where(roles == Role.FURNITURE, 0, lines["length"])
 
     def distance(neighbour: dict) -> tuple[int, int, int]:
         return -len(os.path.commonprefix([path, neighbour["path"]])), abs(neighbour["step"]), neighbour["step"]
 
     alignments = []
     for neighbour in sorted(neighbours, key=distance):
-        shared = common_subsequence(fingerprints.tolist(), np.frombuffer(neighbour["lines"], np.int64)[::4].tolist())
+        shared = common_subsequence(own, np.frombuffer(neighbour["fingerprints"], np.int64).tolist())
         is_copy = lengths[shared].sum() >= _COPY_SHARE * lengths.sum() and headlines[shared].sum() == headlines.sum()
         if not is_copy and (undecided := {number for number in shared if roles[number] == Role.UNDECIDED}):
             alignments.append(undecided)
     nearest, *others = alignments or [set()]
-    return sorted(nearest & set().union(*others) if others else nearest)
+    template = nearest & set().union(*others) if others else nearest
+    return [number in template for number in range(len(own))]

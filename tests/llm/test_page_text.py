@@ -2,7 +2,9 @@
 
 import html
 import re
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from random import Random
 
 import pytest
@@ -49,7 +51,8 @@ def test_markup_alone(page, text):
     assert "|".join(line.text for line in page_lines(page) if line.role != Role.FURNITURE) == text
 
 
-def test_unmarked_templates_go_and_stories_stay(spark):
+@pytest.mark.parametrize("run_pages", [1, 7, 64])
+def test_unmarked_templates_go_and_stories_stay(spark, run_pages):
     def story(seed, paragraphs=4):
         return [prose(f"{seed} {number}", 30) for number in range(paragraphs)]
 
@@ -74,12 +77,25 @@ def test_unmarked_templates_go_and_stories_stay(spark):
     cases += [("https://big.example/news/03x", empty, "") for empty in (None, "", " ", "<html></html>")] + cases[:2]
 
     pages = spark.createDataFrame(cases, "url string, html string, expected string").repartition(5)
-    rows = records_of(extract_main_text(with_clashes(pages, "text page host shared")))
+    rows = records_of(extract_main_text(with_clashes(pages, "text page host shared blocks"), run_pages=run_pages))
     assert len(rows) == len(cases)
     assert [row["text"] for row in rows] == [row["expected"] for row in rows]
     assert {row["page"] for row in rows} == {"own"}
 
 
+def test_deleting_a_template_shuffles_no_markup(spark, settings):
+    page = "concat('<div>Welcome</div><h1>Story ', id, '</h1><p>Text ', id, '</p><div>Goodbye</div>') AS html"
+    pages = spark.range(300).selectExpr("id", "concat('//one.example/', id) AS url", page).checkpoint()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        extracted = extract_main_text(pages).drop("html")
+        found = sorted((row.id, row.text, row.n_shared_lines) for row in extracted.collect())
+        with redirect_stdout(StringIO()) as plan:
+            extracted.explain("formatted")
+    assert found == [(number, f"Story {number} Text {number}", 2) for number in range(300)]
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+    assert shuffled and not any("html#" in columns for columns in shuffled)
+
+
 def test_the_query_gives_each_sample_pages_article(spark, larger_tables):
     expected = []
     for page in landed(larger_tables, "pages"):
