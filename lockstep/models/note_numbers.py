@@ -24,6 +24,8 @@ _FOLDS = 5
 # mostly right, so it is chosen when nothing is better but loses to a number that tends to be exact.
 _NEAR = 0.02
 _NEAR_CREDIT = 0.75
+# A price that is off by more than this share is no estimate of the stated one, but some other number.
+_FAR = 0.05
 
 _DIGITS = "[0-9]++(?:,[0-9]{3})*+"
 _NUMBER = rf"{_DIGITS}(?:\.[0-9]++)?"
@@ -97,9 +99,14 @@ def learned_prices(documents: DataFrame, model_path: str) -> DataFrame:
 
 
 def note_price_accuracy(predictions: DataFrame) -> DataFrame:
-    """How often the model and the fixed rules give a right and a wrong price in the held-out documents."""
+    """How often the model and the fixed rules give a right and a wrong price in the held-out documents.
+
+    Many notes give only a range, so the wrong prices that are more than 5% off are also counted as ``far_off``.
+    """
     counts = []
     for name in ("model", "rule"):
         is_right = _is_right(f"{name}_price")
         counts += [f"count_if({is_right}) AS {name}_right", f"count_if(NOT {is_right}) AS {name}_wrong"]
+        is_far = f"abs({name}_price - stated_price) > {literal(_FAR)} * stated_price"
+        counts.append(f"count_if(NOT {is_right} AND {is_far}) AS {name}_far_off")
     return predictions.where("held_out AND stated_price > 0").selectExpr("count(*) AS transactions", *counts)

@@ -173,8 +173,11 @@ def test_learned_note_prices_beat_the_rules_on_held_out_documents(spark, larger_
                 if (price := row[f"{name}_price"]) is not None:
                     is_right = abs(price - row["stated_price"]) <= max(0.02, 0.003 * row["stated_price"])
                     outcomes[f"{name}_right" if is_right else f"{name}_wrong"] += 1
+                    is_far = abs(price - row["stated_price"]) > 0.05 * row["stated_price"]
+                    outcomes[f"{name}_far_off"] += is_far and not is_right
     assert outcomes["model_right"] > outcomes["rule_right"]
     assert outcomes["model_wrong"] < outcomes["rule_wrong"] / 2
+    assert outcomes["model_far_off"] < outcomes["rule_far_off"] / 5
     assert Counter(report(spark, tmp_path)[0]) == outcomes
     predictions = [{name: value for name, value in row.items() if name != "held_out"} for row in rows]
     assert_same_rows(records_of(scored_by_command("note-prices", larger_tables)), predictions)
