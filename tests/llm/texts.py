@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 # The syllables and the most common words of each made-up language.
 LANGUAGES = {
@@ -13,6 +14,7 @@ LANGUAGES = {
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
+LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "1234 ?!", "a b\x0bc\x1cd 😀 İ\x00", "x" * 30_000, "echo " * 3000]
 
 
@@ -39,6 +41,14 @@ def documents(spark, records):
     return spark.createDataFrame(pa.Table.from_pylist(list(records), DOCUMENTS)).repartition(3)
 
 
+def land_corpus(folder, records, labels=()):
+    """Write the tables that the queries read, and give their folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(records), DOCUMENTS), folder / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(list(labels), LABELS), folder / "labels.parquet")
+    return str(folder)
+
+
 def with_clashes(rows, names):
     """Add columns with some names that an operator uses itself, and with one that needs quoting."""
     return rows.selectExpr("*", *(f"'own' AS {name}" for name in [*names.split(), "aside_0", "`a.b``c`"]))
