@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.functions.sql import aliased
+from lockstep.llm.filter_audit import audit_filters, failed_filters
 from lockstep.llm.languages import fit_language_filters, identify_languages
 from lockstep.llm.mixing import Mixture, plan_mix
 from lockstep.llm.near_duplicates import MinMaxHash, near_duplicate_groups
@@ -13,11 +15,15 @@ from lockstep.llm.pii_patterns import PATTERN_KINDS
 from lockstep.llm.quality import judge_quality, language_references
 from lockstep.llm.repeated_passages import remove_repeated_passages
 from lockstep.llm.similar_vectors import similar_vector_groups
+from lockstep.llm.token_alignment import align_tokens, score_links
 from lockstep.llm.tokenization import PieceModel, encode_texts
 from lockstep.llm.toxicity import fit_severity_model, score_toxicity
+from lockstep.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
+from lockstep.options import require
 from lockstep.sources.tables import table_path
 
 ROTATING_WEIGHTS = Mixture(weights=(1, 2, 3), max_epochs=3)
+PIECE_MODEL, BYTE_LEVEL_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -25,9 +31,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    require(bool(folder), f"Set TOKENIZER_DIR to the folder that holds {name}")
+    require(os.path.isfile(path := os.path.join(folder, name)), f"The tokenizer folder {folder} holds no {name}")
+    return path
+
+
 def default_piece_model() -> PieceModel:
-    """The 32,000-piece model in the folder that the environment variable TOKENIZER_DIR names."""
-    return PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """The 32,000-piece model in the default folder."""
+    return PieceModel.load(tokenizer_path(PIECE_MODEL))
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +114,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document against its language's usual characters and words, and say which to keep."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang")
     return judge_quality(docs, language_references(docs)).drop("text", "lang")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens with its SentencePiece tokens, and say how usual their links are."""
+    byte_level = ByteLevelVocabulary.load(tokenizer_path(BYTE_LEVEL_MODEL, tokenizer_dir))
+    pieces = PieceVocabulary.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(read_corpus_table(spark, data_dir), byte_level, pieces, [*counts, "groups", "links"])
+    digested = aligned.selectExpr("doc_id", *counts, "links", "if(n_a = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return score_links(digested).select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, by source and for every order of five filters, what each step removes and which labelled texts it costs."""
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(*aliased(is_good="bool_or(quality = 1)", is_toxic="bool_or(toxic = 1)"))
+    verdicts = failed_filters(read_corpus_table(spark, data_dir).select("doc_id", "text", "source"))
+    losses = {"good_lost": "is_good", "toxic_lost": "is_toxic"}
+    return audit_filters(verdicts.join(labels, "doc_id", "left"), losses=losses)

@@ -68,3 +68,44 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
     sha256(coalesce(kept_text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT part,
+        concat(
+            if(len(words) < 50, 'A', ''),
+            if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+        ) AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM split
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters (letter)
+    WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS is_gone
+    FROM verdicts, orders, (SELECT unnest([1, 2, 3, 4, 5]) AS step)
+    WHERE length(filter_order) = 5
+), funnels AS (
+    SELECT part, filter_order, step,
+        count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+        count(*) FILTER (fails AND NOT is_gone) AS removed,
+        count(*) FILTER (fails AND is_gone) AS redundant,
+        count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+        count(*) FILTER (fails AND NOT is_gone AND is_good) AS good_lost,
+        count(*) FILTER (fails AND NOT is_gone AND is_toxic) AS toxic_lost
+    FROM steps
+    GROUP BY part, filter_order, step
+)
+SELECT *, sum(removed) OVER (PARTITION BY part, filter_order[step])::BIGINT AS shapley FROM funnels
+"""

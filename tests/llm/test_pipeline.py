@@ -24,6 +24,8 @@ QUERIES = [
     queries.near_duplicate_documents,
     queries.repeated_passages,
     queries.document_quality,
+    queries.token_alignments,
+    queries.filter_interactions,
     corpus_pipeline.run,
 ]
 
