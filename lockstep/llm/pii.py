@@ -1,114 +1,138 @@
 """Finding and redacting personal data.
 
-Fixed patterns find what they can, and those spans always stand. A semi-Markov model then chooses the
-boundaries and kinds of further spans: disguised addresses, national phone numbers, mistyped cards, bank
-accounts, social security numbers, secrets and introduced names.
+Fixed patterns find what they can, and those spans always stand. A semi-Markov model then reads every token
+and chooses the boundaries and kinds of further spans: disguised addresses, national phone numbers, mistyped
+cards, bank accounts, social security numbers, secrets and names. A name or secret that it finds once is also
+a candidate wherever the same text repeats it.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lockstep.llm.arrays import offsets_of
-from lockstep.llm.frames import hash_sample, set_aside, with_computed
+from lockstep.functions.sql import literal
+from lockstep.llm.frames import TEXT, flat_computed, hash_sample, set_aside, with_computed
 from lockstep.llm.pii_examples import planted_examples
-from lockstep.llm.pii_features import FEATURE_BITS, TRIGGER, Tokens
+from lockstep.llm.pii_features import SegmentFeatures, frequent_words
 from lockstep.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from lockstep.llm.semi_markov import SegmentModel, TrainingBatch
+from lockstep.llm.pii_tokens import Tokens
+from lockstep.llm.saved import load_model, save_model
+from lockstep.llm.semi_markov import Segment, SegmentModel
+from lockstep.options import require
+from lockstep.sources.workspace import staged
 
 KINDS = (*PATTERN_KINDS, "iban", "ssn", "secret", "name")
 
+_SAVED_AS = "personal data model, version 1"
+_REPEATED_KINDS = (KINDS.index("secret"), KINDS.index("name"))
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
-_SEARCHED_BYTES = 1 << 19
-_BATCH_EXAMPLES = 24
-# What each sampled document gives to the training sentences, and the longest such word or value.
-_WORDS_TAKEN, _VALUES_TAKEN, _LONGEST_TAKEN = 20, 4, 60
+_SEARCHED_BYTES = 1 << 18
+# Up to four words in a row that are made of letters, each perhaps with some punctuation.
+_PLAIN_WORD = r"[\p{L}\p{M}]{1,40}+[\p{P}\p{S}&&[^@]]{0,3}+(?!\S)"
+_PHRASE = literal(rf"(?<!\S){_PLAIN_WORD}(?: {_PLAIN_WORD}){{0,3}}")
 
 
 @dataclass(frozen=True)
 class SpanFinder:
-    """The patterns together with a fitted model."""
+    """The patterns together with a fitted model, and the hashes of the words that the model knows."""
 
     model: SegmentModel
+    vocabulary: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SpanFinder":
+        """The finder that `save` wrote."""
+        _, arrays = load_model(spark, path, _SAVED_AS)
+        return cls(vocabulary=arrays.pop("vocabulary"), model=SegmentModel(**arrays))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the finder as a table."""
+        save_model(spark, path, _SAVED_AS, {}, vars(self.model) | {"vocabulary": self.vocabulary})
 
     def find(self, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
         """For each text the spans of the patterns, and all spans, in order of their starts."""
-        rows = np.flatnonzero(pc.match_substring_regex(texts, TRIGGER))
-        searched = texts.take(rows).to_pylist()
-        matched = [pattern_spans(text) for text in searched]
-        by_patterns, together = [[]] * len(texts), [[]] * len(texts)
-        for row, fixed, added in zip(rows, matched, self.model_spans(searched, matched), strict=True):
-            by_patterns[row], together[row] = fixed, sorted(fixed + added, key=lambda span: span.start)
-        return by_patterns, together
-
-    def model_spans(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]) -> list[list[Span]]:
-        """The best labelling of each text among those that leave its `taken` spans alone."""
+        matched = [pattern_spans(text) for text in texts.to_pylist()]
+        both = zip(matched, self.model_spans(texts, matched), strict=True)
+        return matched, [sorted(fixed + added, key=lambda span: span.start) for fixed, added in both]
+
+    def model_spans(self, texts: pa.Array, taken: Sequence[Sequence[Span]] = ()) -> list[list[Span]]:
+        """The best labelling of each whole text among those that leave its `taken` spans alone."""
         tokens = Tokens(texts)
-        origins = offsets_of(np.array([len(text) for text in texts], np.int64))
-        is_taken = np.zeros(origins[-1], bool)
-        for origin, spans in zip(origins, taken):
-            for span in spans:
-                is_taken[origin + span.start : origin + span.end] = True
-        before, origin = offsets_of(is_taken), origins[tokens.texts]
-        blocked = offsets_of(before[origin + tokens.ends] > before[origin + tokens.starts])
-
-        candidates = []
-        for starts, length, features in tokens.candidates():
-            is_free = blocked[starts + length] == blocked[starts]
-            starts, scores = starts[is_free], self.model.scores(features[is_free])
-            rows, kinds = np.nonzero(scores > self.model.hopeless_below())
-            columns = starts[rows], starts[rows] + length, kinds, scores[rows, kinds]
-            candidates += zip(*(column.tolist() for column in columns), strict=True)
-
-        found = [[] for _ in texts]
-        for start, end, kind in self.model.best_labelling(candidates):
-            found[tokens.texts[start]].append(Span(int(tokens.starts[start]), int(tokens.ends[end - 1]), KINDS[kind]))
+        lattice = SegmentFeatures(tokens, self.vocabulary, _placed(tokens, taken))
+        candidates = list(self.model.contenders(lattice))
+        best = self.model.best_labelling(candidates)
+        if repeats := list(_repeats(lattice, best)):
+            best = self.model.best_labelling(candidates + repeats)
+
+        found = [[] for _ in range(len(texts))]
+        for start, end, kind, _ in best:
+            origin = tokens.origins[text := tokens.texts_of(start)]
+            begin, stop = int(tokens.starts[start] - origin), int(tokens.ends[end - 1] - origin)
+            found[text].append(Span(begin, stop, KINDS[kind]))
         return found
 
 
 def fit_span_finder(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 3) -> SpanFinder:
-    """Fit the model to sentences and their spans. A span that is no candidate segment is learned as plain text."""
-    batches = (_training_batch(examples[at : at + _BATCH_EXAMPLES]) for at in range(0, len(examples), _BATCH_EXAMPLES))
-    model = SegmentModel(1 << FEATURE_BITS, len(KINDS))
-    model.fit([batch for batch in batches if len(batch.starts)], epochs)
-    return SpanFinder(model)
-
+    """Fit the model to whole texts and their spans, which are widened to whole tokens.
 
-def fit_to_corpus(docs: DataFrame, sample_documents: int = 1000, examples: int = 4000) -> SpanFinder:
-    """Fit the model without labels, to `examples` sentences with planted values.
-
-    Their words, and the values that the patterns find, come from at most `sample_documents` texts.
+    A span that crosses a line, is longer than a segment can be, or overlaps an earlier one is learned as plain
+    text. Without examples the model adds nothing to the patterns.
+    """
+    texts, spans = zip(("", ()), *examples, strict=True)
+    kinds = [span.kind for own in spans for span in own]
+    require(set(kinds) <= set(KINDS), f"The kinds of spans must be among {KINDS}")
+    tokens = Tokens(pa.array(texts, pa.large_string()))
+    vocabulary = frequent_words(tokens)
+    lattice, (begins, stops) = SegmentFeatures(tokens, vocabulary), _placed(tokens, spans)
+
+    truth, starts, ends = [], np.searchsorted(tokens.ends, begins, "right"), np.searchsorted(tokens.starts, stops)
+    for start, end, kind in sorted(zip(starts, ends, kinds, strict=True)):
+        if 0 < end - start <= lattice.reach[start] and not (truth and start < truth[-1][1]):
+            truth.append((start, end, KINDS.index(kind)))
+    model = SegmentModel.blank(lattice, len(KINDS))
+    model.fit(lattice, truth, epochs)
+    return SpanFinder(model, vocabulary)
+
+
+def fit_to_corpus(
+    docs: DataFrame, labelled: DataFrame | None = None, sample_documents: int = 1000, examples: int = 6000
+) -> SpanFinder:
+    """Fit the model to `examples` sentences with planted values, and to any `labelled` rows of (text, spans).
+
+    The sentences draw evenly on all phrases, and all values that the patterns find, in `sample_documents` whole
+    texts. At most as many labelled rows are learned from; null texts are skipped, and null spans are none.
     """
 
-    def harvest(texts: pa.Array) -> dict:
-        words, values = [], []
-        for text in texts.to_pylist():
-            spread = text.split()[:: 1 + len(text) // 150]
-            plain = [word for word in spread if len(word) <= _LONGEST_TAKEN and not re.search(TRIGGER, word)]
-            spans = [span for span in pattern_spans(text) if span.end - span.start <= _LONGEST_TAKEN]
-            words.append(plain[:_WORDS_TAKEN])
-            values.append([(span.kind, text[span.start : span.end]) for span in spans[:_VALUES_TAKEN]])
-        return {"words": words, "found": values}
+    def matches(texts: pa.Array) -> dict:
+        found = [(span.kind, text[span.start : span.end]) for text in texts.to_pylist() for span in pattern_spans(text)]
+        return {"kind": [kind for kind, _ in found], "value": [value for _, value in found]}
+
+    def drawn(rows: DataFrame, count: int) -> list:
+        return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(count).collect()
 
-    sample = hash_sample(docs.select("text"), "text", sample_documents)
-    schema = "words array<string>, found array<struct<kind: string, value: string>>"
-    rows = with_computed(sample, harvest, schema).drop("text").collect()
-    words = sorted(word for row in rows for word in row.words)
-    found = sorted({tuple(pair) for row in rows for pair in row.found})
-    return fit_span_finder(planted_examples(words, found, examples))
+    sample = staged(hash_sample(docs.select("text"), "text", sample_documents))
+    phrases = drawn(sample.selectExpr(f"explode(regexp_extract_all({TEXT}, {_PHRASE}, 0)) AS phrase"), 8 * examples)
+    values = drawn(flat_computed(sample, matches, "kind string, value string"), examples)
+    training = planted_examples([row.phrase for row in phrases], values, examples)
+    if labelled is not None:
+        usable = labelled.where("text IS NOT NULL").selectExpr(f"{TEXT} AS text", "coalesce(spans, array()) AS spans")
+        for text, spans in hash_sample(usable, "text", sample_documents).collect():
+            training.append((text, [Span(span.start, span.end, span.kind) for span in spans]))
+    return fit_span_finder(training)
 
 
 def find_personal_data(docs: DataFrame, finder: SpanFinder) -> DataFrame:
     """Add the ``pattern_spans`` of each whole ``text``, and as ``spans`` those together with the model's.
 
     A span is (start, end, kind) in code points, the end excluded. Spans are ordered by start, and then
-    as in `KINDS`. Only those of patterns can overlap. A null or empty text has none. Each row, also a repeated
-    one, is searched on its own, without a shuffle.
+    as in `KINDS`. Only those of patterns can overlap. Of equally good labellings the one with fewer spans wins,
+    and then the one whose last differing span ends first, has the earlier kind, or starts first. A null or
+    empty text has no spans. Each row, also a repeated one, is searched on its own, without a shuffle.
     New columns replace those of their names, all others stay, and an empty table stays empty.
     """
 
@@ -142,14 +166,23 @@ def _redacted(text: str, spans: Sequence[Span]) -> str:
     return "".join([*parts, text[position:]])
 
 
-def _training_batch(examples: Sequence[tuple[str, Sequence[Span]]]) -> TrainingBatch:
-    tokens = Tokens([text for text, _ in examples])
-    starts, lengths, features = zip(*tokens.candidates(), strict=True)
-    starts, lengths = np.concatenate(starts), np.repeat(lengths, [len(part) for part in starts])
-    sequences, begins, ends = tokens.texts[starts], tokens.starts[starts], tokens.ends[starts + lengths - 1]
-    kinds, firsts = np.full(len(starts), -1), np.full(len(examples), len(tokens.texts))
-    for sequence, (_, spans) in enumerate(examples):
-        for span in spans:
-            kinds[(sequences == sequence) & (begins == span.start) & (ends == span.end)] = KINDS.index(span.kind)
-    np.minimum.at(firsts, sequences, starts)
-    return TrainingBatch(sequences, starts - firsts[sequences], lengths, np.concatenate(features), kinds)
+def _placed(tokens: Tokens, spans: Sequence[Sequence[Span]]) -> np.ndarray:
+    """The starts and the ends of each text's spans among the code points of all the tokens."""
+    places = [(origin + span.start, origin + span.end) for origin, own in zip(tokens.origins, spans) for span in own]
+    return np.array(places, np.int64).reshape(-1, 2).T
+
+
+def _repeats(lattice: SegmentFeatures, found: Sequence[Segment]) -> Iterator[Segment]:
+    """The other places where a text spells one of its names or secrets, with the best score that it was found with."""
+    tokens, originals = lattice.tokens, [segment for segment in found if segment.kind in _REPEATED_KINDS]
+    known = {
+        (tokens.texts_of(segment.start), tokens.spelling(segment.start, segment.end)): segment
+        for segment in sorted(originals, key=lambda segment: segment.score)
+    }
+    lengths, placed = {segment.end - segment.start for segment in originals}, {segment[:2] for segment in originals}
+    openings = pa.array(tokens.hashes[[segment.start for segment in originals]])
+    starts = np.flatnonzero(pc.is_in(tokens.hashes, openings))
+    for start, text in zip(starts.tolist(), tokens.texts_of(starts), strict=True):
+        for end in (start + length for length in sorted(lengths) if length <= lattice.reach[start]):
+            if (start, end) not in placed and (original := known.get((text, tokens.spelling(start, end)))):
+                yield original._replace(start=start, end=end)

@@ -1,55 +1,92 @@
 """Training sentences for the personal data model, where nobody has labelled any.
 
-Made-up values are planted among words of the corpus, beside numbers that are no personal data. In a
-format, 9 stands for a digit, h for a hexadecimal digit, x for a letter or digit, X for a capital or
-digit, w for a word and W for a capitalised one; what stands in angle brackets is literal.
+Made-up values are planted among phrases of the corpus, beside look-alikes that are no personal data. In a
+format, 9 stands for a digit, c for one that begins card numbers, N for a number of up to four, B for one up
+to 255, h for a hexadecimal digit, x for a letter or digit, A for a capital, X for a capital or digit, w for a
+word, W for a capitalised one and G for a given name. What stands in angle brackets is literal.
 """
 
 import random
 import re
 import string
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from lockstep.llm.pii_features import NAME_CUES
-from lockstep.llm.pii_patterns import Span
+from lockstep.llm.pii_features import GIVEN_NAMES
+from lockstep.llm.pii_patterns import Span, passes_luhn
 
-# For each kind, its formats and the words that may introduce it. None is the kind of what only looks similar.
-_FORMATS = (
-    (
+
+class Family(NamedTuple):
+    """Formats of one kind, None for look-alikes; the words that may introduce them; and how often one does."""
+
+    kind: str | None
+    formats: tuple[str, ...]
+    cues: tuple[str, ...] = ("",)
+    cued_share: float = 0.4
+
+
+# Titles and words for a password in English, German, French and Spanish.
+_TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Mme", "Sr", "Sra")
+_PASSWORD_WORDS = ("password", "passphrase", "pwd", "Passwort", "contraseña")
+# The layouts of bank account numbers in some countries and in any other, with 00 for the check digits.
+_ACCOUNTS = (
+    "<BE>00" + "9" * 12,
+    "<CH>00" + "9" * 17,
+    "<DE>00" + "9" * 18,
+    "<ES>00" + "9" * 20,
+    "<FR>00" + "9" * 10 + "X" * 11 + "99",
+    "<GB>00AAAA" + "9" * 14,
+    "<IT>00A" + "9" * 22,
+    "<NL>00AAAA" + "9" * 10,
+    "<NO>00" + "9" * 11,
+    "<PL>00" + "9" * 24,
+    *(f"AA00{sign * length}" for sign in "9X" for length in range(12, 31, 3)),
+)
+FAMILIES = (
+    Family(
         "email",
         ("w@w.<com>", "w.w@w.<org>", "w.99@w9.w.<com>", "w_w@w-w.<de>", "w [<at>] w [<dot>] <com>", "w(<at>)w.<net>",
          "w.w [<at>] w.<fr>", "w @ w.<com>", "w[<at>]w[<dot>]<org>", "w (<at>) w (<dot>) <com>"),
         ("email", "mail:", "contact", "write to", "correo", "courriel"),
     ),
-    (
+    Family(
         "ip",
-        ("199.99.9.199", "99.199.199.99", "9.99.99.9", "<2001>:hhh:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh", "<fe80>::hhhh:hhhh"),
+        ("B.B.B.B", "B.B.B.B", "<2001>:hhh:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh", "<fe80>::hhhh:hhhh"),
         ("IP", "address", "host", "server"),
     ),
-    (
+    Family(
         "card",
-        ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999", "3999 999999 99999"),
+        ("c999999999999999", "c999 9999 9999 9999", "c999-9999-9999-9999", "c999.9999.9999.9999", "3999 999999 99999"),
         ("card", "Visa", "card number:", "Kreditkarte", "carte", "tarjeta"),
     ),
-    (
+    Family(
         "phone",
         ("+1 (999) 999-9999", "+99 99 9999 9999", "+99999999999", "(999) 999-9999", "999-999-9999", "999.999.9999",
          "09 99 99 99 99", "0999 9999999", "099-999 99 99"),
         ("call", "phone:", "Tel.", "fax", "mobile", "Telefon", "téléphone", "teléfono"),
     ),
-    (
-        "iban",
-        ("<DE>99 9999 9999 9999 9999 99", "<ES>99 9999 9999 9999 9999 9999", "<FR>99 9999 9999 9999 9999 9999 999"),
-        ("IBAN", "IBAN:", "account", "Konto", "compte", "cuenta"),
-    ),
-    ("ssn", ("999-99-9999",), ("SSN", "SSN:", "social security number")),
-    (
+    Family("iban", _ACCOUNTS, ("IBAN", "IBAN:", "account", "Konto", "compte", "cuenta")),
+    Family("ssn", ("999-99-9999",), ("SSN", "SSN:", "social security number")),
+    Family(
         "secret",
         ("h" * 40, "h" * 32, "<sk_>" + "x" * 24 + "9", "<AK>" + "X" * 17 + "9", "x" * 31 + "9"),
-        ("token =", "api_key =", "secret:", "password =", "key:", "Bearer"),
+        ("token =", "api key =", "secret:", "password =", "key:", "Bearer"),
+        cued_share=1,
+    ),
+    Family(
+        "secret",
+        ("ww", "wwww", "w99", "W9999", "WwW9", "w-w-w"),
+        tuple(f"{word}{sign}" for word in _PASSWORD_WORDS for sign in (":", " =")),
+        cued_share=1,
     ),
-    ("name", ("W", "W W", "W W W", "W W-W"), (*NAME_CUES, *(f"{cue}." for cue in NAME_CUES if len(cue) < 5))),
-    (
+    Family(
+        "name",
+        ("W", "W W", "G W", "W W W", "W W-W"),
+        (*_TITLES, *(f"{title}." for title in _TITLES), "Herr", "Frau", "name is", "heiße", "m'appelle", "me llamo"),
+        cued_share=1,
+    ),
+    Family("name", ("G W", "G W", "G A. W", "G W-W"), cued_share=0),
+    Family(
         None,
         ("9", "99", "999", "1999", "2099", "99999", "9999999", "9.9", "9.9.9", "9.99.9", "<v>9.9", "99.99", "99,99",
          "$9,999.99", "9,999,999", "999 999", "99%", "2099-09-19", "19/09/2099", "19.09.2099", "19:59", "19:59:59",
@@ -57,52 +94,85 @@ _FORMATS = (
          "(1999)", "@w", "X9", "#hhhhhh", "2099-09-19 19:59:59", "1999 1999 2099", "w9_w_w", "w_w9.w:999"),
         ("version", "Version", "page", "in", "on", "section", "about", "total", "No."),
     ),
-    (
+    Family(
         None,
         ("9" * 10, "9" * 16, "978-9-99-999999-9", "999-9999999-9999999", "h" * 40, "h" * 32, "9.9.9.9999"),
         ("order", "invoice", "ISBN", "serial", "tracking", "commit", "sha1:", "checksum", "build"),
+        cued_share=1,
+    ),
+    Family(None, ("9" * 16, "1" + "9" * 12, "AA" + "9" * 20, "9A999AA" + "9" * 11, "AA99 9999"), cued_share=0),
+    Family(None, (*map(" ".join, ("N" * 4, "N" * 9, "N" * 18, "W" * 18)), "| w | ww | N |"), cued_share=0),
+    Family(
+        None,
+        ("W", "W W", "W W W", "W-W", "AA AA-AA", "A. W", "w", "ww", "w-w"),
+        ("the", "title:", "mode =", "key", "token", "name", "is", "me", *_PASSWORD_WORDS),
     ),
 )
 _CHOICES = {
     "9": string.digits,
+    "c": "3456",
+    "N": [str(number % 10**digits) for number in range(0, 10_000, 7) for digits in (1, 2, 3, 4)],
+    "B": [str(number) for number in range(256)],
     "h": "0123456789abcdef",
     "x": string.ascii_letters + string.digits,
+    "A": string.ascii_uppercase,
     "X": string.ascii_uppercase + string.digits,
+    "G": GIVEN_NAMES,
 }
-_FILLER = ("the", "and", "for", "with", "please", "see", "here", "today", "Thanks", "below.", "again,")
+_FILLER = ("the", "and for", "with", "please see here", "today. Thanks", "below.", "again,")
 
 
 def planted_examples(
-    words: Sequence[str], found: Sequence[tuple[str, str]], count: int, seed: int = 0
+    phrases: Sequence[str],
+    found: Sequence[tuple[str, str]],
+    count: int,
+    seed: int = 0,
+    families: Sequence[Family] = FAMILIES,
 ) -> list[tuple[str, list[Span]]]:
-    """`count` sentences of `words` with their spans. `found` are (kind, value) from the corpus to plant as well."""
+    """`count` sentences of `phrases` with their spans. `found` are (kind, value) from the corpus to plant as well."""
     lot = random.Random(seed)
-    words = [*words, *_FILLER]
-    stems = [word.lower() for word in words if word.isalpha() and len(word) > 1]
-
-    def fill(match: re.Match) -> str:
-        if match[0] in "wW":
-            return lot.choice(stems) if match[0] == "w" else lot.choice(stems).capitalize()
-        return match[1] or lot.choice(_CHOICES[match[0]])
+    phrases = [*phrases, *_FILLER]
+    words = [word.lower() for phrase in phrases for word in phrase.split() if word.isalpha() and len(word) > 3]
+    choices = _CHOICES | {"w": words, "W": [word.capitalize() for word in words if word.islower()]}
 
     def prose(least: int) -> str:
-        return "".join(f"{word} " for word in lot.choices(words, k=lot.randint(least, 4)))
+        return "".join(f"{phrase} " for phrase in lot.choices(phrases, k=lot.randint(least, 2)))
 
-    examples, shares = [], [2 + len(formats) ** 0.5 for _, formats, _ in _FORMATS]
+    examples, shares = [], [2 + len(family.formats) ** 0.5 for family in families]
     for _ in range(count):
         text, spans = prose(0), []
-        for _ in range(lot.choice((1, 1, 2))):
-            kind, formats, cues = row = lot.choices(_FORMATS, shares)[0]
-            value = re.sub("<(.*?)>|[9hxXwW]", fill, lot.choice(formats))
-            # Names, secrets and long serial numbers are told apart by their introduction alone.
-            if kind in ("name", "secret") or row is _FORMATS[-1] or lot.random() < 0.4:
+        for kind, formats, cues, cued_share in lot.choices(families, shares, k=lot.choice((1, 2, 2))):
+            placeholder = f"<(.*?)>|[{''.join(choices)}]"
+            value = re.sub(placeholder, lambda match: match[1] or lot.choice(choices[match[0]]), lot.choice(formats))
+            is_cued = lot.random() < cued_share
+            value = _varied(kind, value, lot, is_cued)
+            if is_cued:
                 text += f"{lot.choice(cues)} "
-            elif found and kind and lot.random() < 0.2:
+            elif found and kind and lot.random() < 0.1:
                 kind, value = lot.choice(found)
-            quote = '"' if kind != "name" and lot.random() < (0.5 if kind == "secret" else 0.05) else ""
+            quote = '"' if lot.random() < (0.5 if kind == "secret" else 0.07) else ""
             if kind:
                 spans.append(Span(len(text + quote), len(text + quote + value), kind))
             ending = lot.choices((" ", ". ", ", ", "\n", "!! ", "*** "), (12, 4, 3, 2, 1, 1))[0]
             text += quote + value + quote + ending + (prose(1).lower() if kind == "name" else prose(0))
-        examples.append((text, spans))
+        examples.append((text[: spans[-1].end] if spans and lot.random() < 0.1 else text, spans))
     return examples
+
+
+def _varied(kind: str | None, value: str, lot: random.Random, is_cued: bool) -> str:
+    """A value with its checksum, and often grouped in another way, so that the model learns more than the formats.
+
+    Only a card that is introduced as one may be mistyped.
+    """
+    if kind == "iban":
+        remainder = int("".join(str(int(character, 36)) for character in value[4:] + value[:4])) % 97
+        value = f"{value[:2]}{98 - remainder:02}{value[4:]}"
+        return lot.choice(("", " ")).join(re.findall(".{1,4}", value))
+    if kind == "card" and not is_cued:
+        value = next(card for digit in string.digits if passes_luhn(card := value[:-1] + digit))
+    if (kind == "card" or (kind == "phone" and value[0] in "+0")) and lot.random() < 0.5:
+        rest, groups = re.sub("[^+0-9]", "", value), []
+        while len(rest) > (size := lot.choice((2, 3, 4, 4, 4, 6))) + 1:
+            groups, rest = [*groups, rest[:size]], rest[size:]
+        return lot.choice((" ", " ", "-", ".", "")).join([*groups, rest])
+    return value

@@ -1,141 +1,158 @@
-"""Candidate segments of personal data, and the features of each as a whole."""
-
-import re
-import zlib
-from array import array
-from collections.abc import Iterator, Sequence
+"""The features of candidate segments of personal data. Every run of up to sixteen tokens within a line is one."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from lockstep.llm.arrays import GOLDEN, offsets_of, scrambled
-from lockstep.llm.pii_patterns import luhn_sums
+from lockstep.llm.arrays import odd_multipliers, offsets_of, owners_of, ranges
+from lockstep.llm.pii_patterns import LUHN_DOUBLES
+from lockstep.llm.pii_tokens import ATTACHED, FIRST_SYMBOL, LETTERS, MIXED, NEW_LINE, NUMBER, RANDOM, Tokens
 
-FEATURE_BITS = 18
 MAX_SEGMENT_TOKENS = 16
-
-# What comes before a name in English, German, French and Spanish.
-NAME_CUES = "Mr|Mrs|Ms|Dr|Prof|name is|Herr|Frau|heiße|Mme|m'appelle|Sr|Sra|me llamo".split("|")
-# A segment must hold the end of one of these: a digit, an at sign, a spelled one, or the start of a name.
-TRIGGER = rf"[0-9@]+|[\[(]at[\])]|\b(?:{'|'.join(NAME_CUES)})\.? +[^\sa-z]"
-
-_TOKEN = re.compile(r"\w+|\S")
-_RUN = re.compile("[0-9]+|[a-z]+|[A-Z]+")
-_CONTEXT_CHARACTERS = 100
-_STARTS_AT_ONCE = 1 << 15
-_MARKS = "@.-+(:[_,/"
-
-
-def _shape(token: str) -> tuple[str, int]:
-    """What a token looks like, and its broad class as one bit."""
-    if token.isdigit():
-        return f"9x{min(len(token), 20)}", 1
-    if token.isalpha():
-        return ("a", 2) if token.islower() else ("A", 4) if token.isupper() else ("Aa", 8)
-    if len(token) > 1:
-        # Unlike a name in a program, a random string keeps changing between digits, capitals and small letters.
-        is_random = len(token) >= 16 and 4 * len(_RUN.findall(token)) > len(token)
-        return ("random", 32) if is_random else (f"a9x{len(token) > 4}", 16)
-    return token, 64 << _MARKS.find(token) + 1
-
-
-def _describe(token: str) -> tuple[int, ...]:
-    shape, kind = _shape(token)
-    digits = token if token.isascii() and token.isdigit() else ""
-    hashes = zlib.crc32(token.lower().encode()), zlib.crc32(shape.encode())
-    return *hashes, kind, token.isalpha(), len(digits), *luhn_sums(digits[:20])
-
-
-def _regions(text: str) -> Iterator[tuple[int, int, set[int]]]:
-    """The stretches of a text around its triggers, each with the positions of their last characters."""
-    start, end, marks = 0, -1, set()
-    for trigger in re.finditer(TRIGGER, text):
-        if marks and trigger.start() - _CONTEXT_CHARACTERS > end:
-            yield start, end, marks
-            marks = set()
-        start = start if marks else max(trigger.start() - _CONTEXT_CHARACTERS, 0)
-        end = trigger.end() + _CONTEXT_CHARACTERS
-        marks.add(trigger.end() - 1)
-    if marks:
-        yield start, end, marks
-
-
-class Tokens:
-    """The tokens near the triggers of some texts, end to end. Two blank tokens border each stretch.
-
-    `texts`, `starts` and `ends` give each token's text and its code points there.
+# Common given names in English, German, French and Spanish.
+GIVEN_NAMES = (
+    "James John Robert Michael William David Richard Thomas Daniel Paul Peter Mary Jane Jennifer Linda Elizabeth "
+    "Susan Sarah Emily Emma Hans Klaus Jürgen Stefan Wolfgang Ursula Sabine Anna Jean Pierre Jacques Philippe "
+    "François Marie Sophie Isabelle José Juan Carlos Antonio Manuel Javier Maria María Carmen Laura Lucía"
+).split()
+
+_LEAST_FEATURE_BITS = 14
+_GIVEN_NAME_HASHES = Tokens(pa.array([" ".join(GIVEN_NAMES)])).hashes[2:-2]
+_MULTIPLIERS = odd_multipliers(MAX_SEGMENT_TOKENS).astype(np.uint32)
+# How many tokens back the word that introduces a segment may stand, as in: "password": "
+_CUE_TOKENS = 4
+_CARD_DIGITS, _ACCOUNT_CHARACTERS = (13, 19), (15, 34)
+# What a character is worth in an account number's checksum; -1 is a space, and -2 cannot be in one.
+_ACCOUNT_VALUES = np.full(128, -2)
+_ACCOUNT_VALUES[list(b" 0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = np.arange(-1, 36)
+_POWERS_OF_TEN = np.array([pow(10, exponent, 97) for exponent in range(96)])
+
+
+def frequent_words(tokens: Tokens, least_uses: int = 3) -> np.ndarray:
+    """The hashes of the words that get weights of their own. The rarer ones teach what an unknown word means."""
+    hashes, uses = np.unique(tokens.hashes[tokens.classes & LETTERS > 0], return_counts=True)
+    return hashes[uses >= least_uses]
+
+
+class SegmentFeatures:
+    """The lattice that `SegmentModel` reads. No segment touches the code points of the `taken` (starts, ends)."""
+
+    def __init__(self, tokens: Tokens, vocabulary: np.ndarray, taken: tuple = ((), ())) -> None:
+        self.tokens, self.longest = tokens, MAX_SEGMENT_TOKENS
+        self._bits = max(_LEAST_FEATURE_BITS, (len(vocabulary) + 2).bit_length())
+        self.buckets = 1 << self._bits
+        self.reach = self._reach(*taken)
+
+        shapes, classes, is_word = tokens.shapes, tokens.classes, tokens.classes & LETTERS > 0
+        is_apart = tokens.gaps != ATTACHED
+        self._spaced = spaced = shapes * 2 + is_apart
+        # 0 is no word, and 1 an unknown one.
+        words = (pc.index_in(tokens.hashes, pa.array(vocabulary)).fill_null(-1).to_numpy() + 2) * is_word
+        cues = self._cues(is_word)
+        cue_words = np.append(words, 0)[cues]
+        is_given_name = pc.is_in(tokens.hashes, pa.array(_GIVEN_NAME_HASHES)).to_numpy(zero_copy_only=False)
+        initials = np.where(is_word, is_given_name, tokens.codes[tokens.starts])
+        around = np.minimum(classes, FIRST_SYMBOL) * 2 + is_apart
+
+        def at(step: int, values: np.ndarray) -> np.ndarray:
+            return np.roll(values, -step)
+
+        self.opening = [
+            self._hashed(shapes),
+            self._hashed(shapes, initials),
+            self._hashed(at(-1, spaced), around),
+            self._hashed(classes, at(1, spaced)),
+            self._hashed(at(-2, around), at(-1, around), is_apart),
+            words,
+            cue_words * at(-1, is_word),
+            cue_words * ~at(-1, is_word),
+            np.append(cue_words, 0)[cues],
+        ]
+        self.inside = [self._hashed(classes, is_apart), words]
+        self.closing = [
+            self._hashed(at(-1, shapes), spaced),
+            self._hashed(classes, at(1, spaced)),
+            self._hashed(at(1, around), at(2, around)),
+            words,
+        ]
+
+    def whole(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """The features of each segment as a whole: its outline, classes, digits, checksums, words and size."""
+        tokens, lengths = self.tokens, ends - starts
+        members, firsts = ranges(starts, lengths), offsets_of(lengths)[:-1]
+        classes, widths = tokens.classes[members], tokens.ends[members] - tokens.starts[members]
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, firsts, dtype=np.uint32)
+
+        inner = self._spaced[members]
+        inner[firsts] |= 1
+        outline = total(inner * _MULTIPLIERS[members - np.repeat(starts, lengths)])
+        mix, size = np.bitwise_or.reduceat(classes, firsts), total(widths)
+        digits = np.minimum(total(widths * (classes == NUMBER)), 30)
+
+        # 0: no checksum applies. 1 and 2: that of cards fails or holds. 3 and 4: that of bank accounts does.
+        checksums = np.zeros(len(starts), np.uint32)
+        like_card = _within(digits, _CARD_DIGITS) & (mix % FIRST_SYMBOL == NUMBER)
+        like_account = _within(size, _ACCOUNT_CHARACTERS) & (tokens.classes[starts] & (MIXED | RANDOM) > 0)
+        for chosen, holds, failed in ((like_card, _passes_luhn, 1), (like_account, _passes_mod_97, 3)):
+            begins = tokens.starts[starts[chosen]]
+            counts = tokens.ends[ends[chosen] - 1] - begins
+            checksums[chosen] = failed + holds(tokens.codes[ranges(begins, counts)], counts)
+        return [
+            self._hashed(outline),
+            self._hashed(mix),
+            self._hashed(mix, digits),
+            checksums,
+            self._hashed(total(classes & LETTERS > 0), total(inner & 1)),
+            self._hashed(np.minimum(size, 48) // 4, lengths),
+        ]
+
+    def _hashed(self, *parts: np.ndarray) -> np.ndarray:
+        hashes = np.uint32(0)
+        for part, multiplier in zip(parts, _MULTIPLIERS):
+            hashes = (hashes ^ hashes >> 15 ^ part.astype(np.uint32, copy=False)) * multiplier
+        return hashes >> 32 - self._bits
+
+    def _cues(self, is_word: np.ndarray) -> np.ndarray:
+        """The nearest word before each token, passing over a few others but not out of the line; else -1."""
+        places, is_first = np.arange(len(is_word)), self.tokens.gaps == NEW_LINE
+        cues = np.append(0, np.maximum.accumulate(places * (is_word | is_first))[:-1])
+        return np.where((places - cues <= _CUE_TOKENS) & ~is_first, cues, -1)
+
+    def _reach(self, taken_starts: np.ndarray, taken_ends: np.ndarray) -> np.ndarray:
+        tokens = self.tokens
+        places, is_closed = np.arange(len(tokens.starts)), np.zeros(len(tokens.starts), bool)
+        firsts = np.searchsorted(tokens.ends, taken_starts, "right")
+        is_closed[ranges(firsts, np.searchsorted(tokens.starts, taken_ends) - firsts)] = True
+        is_closed[tokens.borders] = True
+        barriers = np.where(is_closed | (tokens.gaps == NEW_LINE), places, len(places))
+        following = np.roll(np.minimum.accumulate(barriers[::-1])[::-1], -1)
+        return np.where(is_closed, 0, np.minimum(following - places, MAX_SEGMENT_TOKENS))
+
+
+def _within(values: np.ndarray, bounds: tuple[int, int]) -> np.ndarray:
+    return (bounds[0] <= values) & (values <= bounds[1])
+
+
+def _passes_luhn(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether the digits in each of consecutive runs of characters have a card number's checksum."""
+    is_digit = _within(codes, (ord("0"), ord("9")))
+    owners, digits = owners_of(counts)[is_digit], codes[is_digit] - ord("0")
+    from_end = np.cumsum(np.bincount(owners, minlength=len(counts)))[owners] - np.arange(len(owners))
+    return np.bincount(owners, np.where(from_end % 2, digits, np.take(LUHN_DOUBLES, digits)), len(counts)) % 10 == 0
+
+
+def _passes_mod_97(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The same for international bank account numbers, which begin with two capitals and two check digits.
+
+    With capitals written as 10 to 35, and those first six digits moved to the end, the number is 1 modulo 97.
     """
-
-    def __init__(self, texts: Sequence[str]) -> None:
-        border = 2 * (-1, 0, 0, 2, False, 0)
-        rows, numbers = array("i", border), {"": 0}
-        for index, text in enumerate(texts):
-            for position, stop, marks in _regions(text):
-                for token in _TOKEN.finditer(text, position, stop):
-                    start, end = token.span()
-                    # 0: attached to the token before; 1: after a space; 2: first in its line.
-                    gap = 2 if not start or "\n" in text[position:start] else start > position
-                    number = numbers.setdefault(token[0], len(numbers))
-                    rows.extend((index, start, end, gap, not marks.isdisjoint(range(start, end)), number))
-                    position = end
-                rows.extend(border)
-        self.texts, self.starts, self.ends, self._gaps, self._is_trigger, ids = np.asarray(rows).reshape(-1, 6).T
-        described = np.array([_describe(token) for token in numbers], np.int64)[ids].T
-        self._words, self._shapes, self._classes, self._is_alphabetic, self._digits, *self._luhn = described
-        self._totals = [offsets_of(flags) for flags in (self._is_trigger, self._is_alphabetic, self._gaps > 0)]
-        self._spaced = self._shapes * 2 + (self._gaps > 0)
-        # The nearest word before each token, passing over punctuation and numbers but not out of the stretch.
-        is_cue = self._is_alphabetic | (self.texts < 0)
-        self._cues = np.append(0, np.maximum.accumulate(np.where(is_cue, np.arange(len(ids)), 0)))
-
-    def candidates(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """The segments within a line that hold a trigger, in lots of (first tokens, length, rows of features)."""
-        starts = np.flatnonzero(self.texts >= 0)
-        for some in np.array_split(starts, 1 + len(starts) // _STARTS_AT_ONCE):
-            yield from self._grown_from(some)
-
-    def _grown_from(self, starts: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        (triggers, words, spaces), spaced, cues = self._totals, self._spaced, self._cues
-        outline, classes, digits, even, odd = np.zeros((5, len(starts)), np.int64)
-        for length in range(1, MAX_SEGMENT_TOKENS + 1):
-            last = starts + length - 1
-            outline = outline * 1_000_003 + (spaced if length > 1 else self._shapes)[last]
-            classes, digits = classes | self._classes[last], digits + self._digits[last]
-            even, odd = np.where(self._digits[last] % 2, (odd, even), (even, odd)) + np.array(self._luhn)[:, last]
-
-            chosen = triggers[last + 1] > triggers[starts]
-            first, end = starts[chosen], last[chosen] + 1
-            count, mix = np.minimum(digits[chosen], 30), classes[chosen]
-            features = [
-                (np.zeros_like(first),),
-                # The segment as a whole: its sequence of shapes, their classes, its digits, checksum and size.
-                (outline[chosen],),
-                (mix,),
-                (mix, count),
-                (count, even[chosen] % 10 == 0),
-                (words[end] - words[first], spaces[end] - spaces[first + 1]),
-                (np.minimum(self.ends[end - 1] - self.starts[first], 48) // 4, length),
-                # Its two ends, and how they are attached to what lies outside.
-                (self._shapes[first],),
-                (self._shapes[end - 1],),
-                (spaced[first - 1], spaced[first]),
-                (self._shapes[first], spaced[first + 1] * (length > 1)),
-                (self._shapes[end - 2] * (length > 1), spaced[end - 1]),
-                (self._shapes[end - 1], spaced[end]),
-                (self._gaps[first] > 0, self._gaps[first - 1] > 0, self._digits[first - 2] > 0),
-                (self._gaps[end] > 0, self._gaps[end + 1] > 0, self._classes[end + 1] < 64),
-                # The two words before it, and its last one.
-                (self._words[cues[first]],),
-                (self._words[cues[cues[first]]],),
-                (self._words[end - 1] * self._is_alphabetic[end - 1],),
-            ]
-            yield first, length, np.column_stack([_hashed(slot, parts) for slot, parts in enumerate(features, 1)])
-
-            growing = np.array([starts, outline, classes, digits, even, odd])[:, self._gaps[last + 1] < 2]
-            starts, outline, classes, digits, even, odd = growing
-
-
-def _hashed(slot: int, parts: tuple) -> np.ndarray:
-    hashes = np.array([slot], np.uint64)
-    for part in parts:
-        hashes = hashes * GOLDEN + np.asarray(part).astype(np.uint64)
-    return (scrambled(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+    values, owners, firsts = _ACCOUNT_VALUES[np.minimum(codes, 127)], owners_of(counts), offsets_of(counts)
+    widths = np.digitize(values, [0, 10])
+    before = offsets_of(widths)
+    sizes = np.maximum(np.diff(before[firsts]), 1)
+    exponents = (before[firsts[1:]][owners] - before[1:] + 6) % sizes[owners]
+    sums = np.bincount(owners, np.maximum(values, 0) * _POWERS_OF_TEN[exponents % 96], len(counts))
+    has_head = (widths[firsts[:-1, None] + np.arange(4)] == (2, 2, 1, 1)).all(axis=1)
+    return has_head & (np.bincount(owners, values < -1, len(counts)) == 0) & (sums % 97 == 1)

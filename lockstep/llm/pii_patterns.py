@@ -6,12 +6,12 @@ from typing import NamedTuple
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 # A digit's contribution to the Luhn sum where it counts twice.
-_LUHN_DOUBLES = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
+LUHN_DOUBLES = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 # Each pattern passes over a long run that is no match once, instead of trying again from each of its characters.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?")
 _IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
@@ -36,18 +36,17 @@ def _checked_matches(text: str) -> Iterator[Span]:
         if match[1] and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match[0].split(".")):
             yield Span(*match.span(), "ip")
     for match in _CARD.finditer(text):
-        if 14 <= len(digits := _digits(match[0])) <= 19 and luhn_sums(digits)[0] % 10 == 0:
+        if len(_digits(match[0])) <= 19 and passes_luhn(match[0]):
             yield Span(*match.span(), "card")
     for match in _PHONE.finditer(text):
         if 10 <= len(_digits(match[0])) <= 15:
             yield Span(*match.span(), "phone")
 
 
-def luhn_sums(digits: str) -> tuple[int, int]:
-    """What the digits add to a number's Luhn sum if an even number of digits follow them, and if an odd number do."""
-    last, others = [int(digit) for digit in digits[::-2]], [int(digit) for digit in digits[-2::-2]]
-    doubled = _LUHN_DOUBLES.__getitem__
-    return sum(last) + sum(map(doubled, others)), sum(others) + sum(map(doubled, last))
+def passes_luhn(number: str) -> bool:
+    """Whether the digits in a text have the checksum of a card number."""
+    digits = [int(digit) for digit in _digits(number)]
+    return (sum(digits[::-2]) + sum(LUHN_DOUBLES[digit] for digit in digits[-2::-2])) % 10 == 0
 
 
 def _digits(text: str) -> str:

@@ -1,68 +1,148 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over candidate segments of bounded length.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over all segments of bounded length.
 
-A labelling is a set of typed segments that do not overlap; all other tokens are outside and score 0.
-Its score is the sum of its segments' feature weights, plus a transition weight wherever one segment
-directly follows another.
+A labelling is a set of typed segments that do not overlap; all other tokens are outside and score 0. A segment
+scores the weights of its first token's features, of each of its tokens', of its last token's and of its own as
+a whole. A transition weight is added wherever one segment directly follows another.
+
+Features of whole segments cost the most. Decoding therefore first scores every segment as if they all had their
+highest weights, and works them out only where that upper bound leaves the segment a chance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
-_LEARNING_RATE = 0.7
-_LARGEST_SCORE = 30
+from lockstep.llm.arrays import distinct, owners_of, ranges
+
+_BLOCK_TOKENS = 1 << 13
+_SEQUENCE_TOKENS, _BATCH_SEQUENCES = 32, 24
+_LEARNING_RATE = 0.5
+# Nearly every segment is wrong, so all begin with this score.
+_PRIOR_SCORE = -10
+# By how much a true segment should beat wrong ones, with the tokens' weights alone and with all.
+_TOKENS_MARGIN, _MARGIN = 4, 1.5
+# Holding the weights of whole segments below this keeps the upper bound tight.
+_HIGHEST_WHOLE_WEIGHT = 1.5
+# Fitted weights are multiples of this. Their sums are then exact, and do not depend on the order of adding.
+_WEIGHT_STEP = 1 / 256
+# With scores limited to this, no sum over a training sequence can overflow.
+_HIGHEST_TOKEN_SCORE = 12
+
+
+class Lattice(Protocol):
+    """Tokens and their features. A list of features has an array for each template, of numbers below `buckets`.
+
+    Attributes:
+        reach: How many tokens a segment that starts at each token may have, from 0 to `longest`.
+        opening, inside, closing: Each token's features as the first of a segment, as any, and as the last.
+    """
+
+    buckets: int
+    longest: int
+    reach: np.ndarray
+    opening: list[np.ndarray]
+    inside: list[np.ndarray]
+    closing: list[np.ndarray]
+
+    def whole(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """The features of some segments as wholes."""
+
+
+class Segment(NamedTuple):
+    """The tokens from `start` up to but not including `end`, with their score as one type."""
+
+    start: int
+    end: int
+    kind: int
+    score: float
 
 
 @dataclass(frozen=True)
 class TrainingBatch:
-    """The candidate segments of some token sequences.
+    """All segments within some consecutive sequences of tokens.
 
     Attributes:
-        sequences, starts, lengths: Each candidate's sequence, first token in it, and number of tokens.
-        features: A row of feature numbers for each candidate.
-        kinds: The true type of each candidate, or -1 if it is no segment of the true labelling.
+        sequences, places: Each segment's sequence, from 0, and its first token's place there.
+        starts, ends: Its tokens in the lattice.
     """
 
     sequences: np.ndarray
+    places: np.ndarray
     starts: np.ndarray
-    lengths: np.ndarray
-    features: np.ndarray
-    kinds: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def between(cls, cuts: np.ndarray, reach: np.ndarray) -> "TrainingBatch":
+        """The batch of the sequences from each cut to the next."""
+        tokens, sequences = np.arange(cuts[0], cuts[-1]), owners_of(np.diff(cuts))
+        counts = np.minimum(reach[tokens], cuts[sequences + 1] - tokens)
+        starts, sequences = np.repeat(tokens, counts), np.repeat(sequences, counts)
+        return cls(sequences, starts - cuts[sequences], starts, ranges(tokens + 1, counts))
 
 
+@dataclass
 class SegmentModel:
-    """A weight for each feature and type, and for each type directly after another."""
-
-    def __init__(self, features: int, kinds: int) -> None:
-        self.weights = np.zeros((features, kinds), np.float32)
-        self.transitions = np.zeros((kinds, kinds))
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Each candidate's score as each type."""
-        return sum(self.weights[column] for column in features.T)
-
-    def hopeless_below(self) -> float:
-        """A segment that scores no more than this is in no best labelling, whatever its neighbours."""
-        return -2 * max(self.transitions.max(), 0)
-
-    def best_labelling(self, candidates: Sequence[tuple[int, int, int, float]]) -> list[tuple[int, int, int]]:
-        """Of candidates (start, end, type, score), the (start, end, type) of the labelling that scores highest."""
-        # A path is its score and its segments, linked backwards. Sweep over the starts and ends, ends first.
-        events = [(candidate[side], not side, index) for index, candidate in enumerate(candidates) for side in (0, 1)]
-        outside, through = (0.0, None), {}
-        for _, here in groupby(sorted(events), key=lambda event: event[0]):
+    """For each of a lattice's four lists of features, a weight per template, number and type; and the transitions."""
+
+    opening: np.ndarray
+    inside: np.ndarray
+    closing: np.ndarray
+    whole: np.ndarray
+    transitions: np.ndarray
+
+    @classmethod
+    def blank(cls, lattice: Lattice, kinds: int) -> "SegmentModel":
+        """A model for lattices like this one, with all weights 0."""
+        lists = lattice.opening, lattice.inside, lattice.closing, lattice.whole(*np.zeros((2, 0), int))
+        weights = (np.zeros((len(features), lattice.buckets, kinds), np.float32) for features in lists)
+        return cls(*weights, np.zeros((kinds, kinds)))
+
+    def scores(self, lattice: Lattice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each segment's score as each type. The work grows with the stretch of tokens that they lie in."""
+        first = starts.min(initial=len(lattice.reach))
+        opening, inside, closing = self._token_scores(lattice, slice(first, ends.max(initial=first)))
+        through = np.cumsum(inside, axis=0, dtype=np.float64)
+        by_tokens = (opening + inside - through)[starts - first] + (through + closing)[ends - 1 - first]
+        return by_tokens + _summed(self.whole, lattice.whole(starts, ends))
+
+    def contenders(self, lattice: Lattice) -> Iterator[Segment]:
+        """Every segment and type but those that any labelling can do without, and which are thus in no best one."""
+        hopeless = -2 * max(self.transitions.max(), 0)
+        needed = (hopeless - self.whole.max(axis=1).sum(axis=0)).astype(np.float32)
+        for first in range(0, len(lattice.reach), _BLOCK_TOKENS):
+            starts, ends = self._above(lattice, first, needed)
+            scores = self.scores(lattice, starts, ends)
+            rows, kinds = np.nonzero(scores > hopeless)
+            yield from map(Segment, *(part.tolist() for part in (starts[rows], ends[rows], kinds, scores[rows, kinds])))
+
+    def best_labelling(self, candidates: Sequence[Segment]) -> list[Segment]:
+        """The labelling of the candidates that scores highest, and among those has the fewest segments.
+
+        Any tie that is left is settled from the last segment backwards: for the earlier end, type and start.
+        """
+        # A path is its merit and its segments, linked backwards. Sweep over the ends and starts, ends first.
+        candidates = sorted(candidates, key=lambda segment: (segment.kind, segment.start))
+        events = [(segment[side], not side, index) for index, segment in enumerate(candidates) for side in (0, 1)]
+        outside, through, merit = ((0.0, 0), None), {}, itemgetter(0)
+        for _, here in groupby(sorted(events), key=itemgetter(0)):
             ending = {}
             for _, is_start, index in here:
-                start, end, kind, score = candidates[index]
+                segment = candidates[index]
                 if is_start:
-                    adjacent = [(total + self.transitions[last, kind], path) for last, (total, path) in ending.items()]
-                    total, path = max([outside, *adjacent], key=_total)
-                    through[index] = (total + score, ((start, end, kind), path))
+                    adjacent = [
+                        ((total + self.transitions[kind, segment.kind], fewness), path)
+                        for kind, ((total, fewness), path) in ending.items()
+                    ]
+                    (total, fewness), path = max([outside, *adjacent], key=merit)
+                    through[index] = (total + segment.score, fewness - 1), (segment, path)
                 else:
-                    ending[kind] = max(through.pop(index), ending.get(kind, (-np.inf, None)), key=_total)
-            outside = max([outside, *ending.values()], key=_total)
+                    finished = through.pop(index)
+                    ending[segment.kind] = max(ending.get(segment.kind, finished), finished, key=merit)
+            outside = max([outside, *ending.values()], key=merit)
 
         segments, path = [], outside[1]
         while path:
@@ -70,53 +150,114 @@ class SegmentModel:
             segments.append(segment)
         return segments[::-1]
 
-    def marginals(self, batch: TrainingBatch) -> tuple[np.ndarray, np.ndarray]:
-        """By forward and backward sums: each candidate's probability as each type, and the expected transitions."""
-        count, tokens, longest = batch.sequences.max() + 1, (batch.starts + batch.lengths).max(), batch.lengths.max()
-        kinds = len(self.transitions)
-        potentials = np.zeros((count, tokens, longest, kinds))
-        own = np.exp(np.minimum(self.scores(batch.features), _LARGEST_SCORE), dtype=np.float64)
-        potentials[batch.sequences, batch.starts, batch.lengths - 1] = own
+    def marginals(self, batch: TrainingBatch, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By forward and backward sums: each segment's probability as each type, and the expected transitions."""
+        lengths, kinds = batch.ends - batch.starts, len(self.transitions)
+        count, tokens, longest = batch.sequences.max() + 1, (batch.places + lengths).max(), lengths.max()
+        potentials = np.zeros((tokens, longest, count, kinds))
+        own = np.exp(np.minimum(scores, _HIGHEST_TOKEN_SCORE * lengths[:, None]))
+        potentials[batch.places, lengths - 1, batch.sequences] = own
         # State 0 is outside, and state k + 1 the end of a segment of type k.
         steps = np.exp(np.vstack([np.zeros(kinds), self.transitions]))
 
-        forward = np.zeros((count, tokens + longest + 1, kinds + 1))
-        forward[:, 0, 0] = 1
+        forward = np.zeros((tokens + longest + 1, count, kinds + 1))
+        forward[0, :, 0] = 1
         for token in range(tokens):
-            forward[:, token + 1, 0] = forward[:, token].sum(axis=1)
-            entering = forward[:, token] @ steps
-            forward[:, token + 1 : token + 1 + longest, 1:] += entering[:, None] * potentials[:, token]
-        backward, onward = np.ones_like(forward), np.zeros((count, tokens, kinds))
+            forward[token + 1, :, 0] = forward[token].sum(axis=1)
+            forward[token + 1 : token + 1 + longest, :, 1:] += forward[token] @ steps * potentials[token]
+        backward, onward = np.ones_like(forward), np.zeros((tokens, count, kinds))
         for token in reversed(range(tokens)):
-            onward[:, token] = (potentials[:, token] * backward[:, token + 1 : token + 1 + longest, 1:]).sum(axis=1)
-            backward[:, token] = backward[:, token + 1, :1] + onward[:, token] @ steps.T
-
-        forward /= backward[:, :1, :1]
-        entered = forward[batch.sequences, batch.starts] @ steps
-        segments = entered * own * backward[batch.sequences, batch.starts + batch.lengths, 1:]
-        return segments, np.einsum("stj,stk->jk", forward[:, :tokens, 1:], onward) * steps[1:]
-
-    def fit(self, batches: Sequence[TrainingBatch], epochs: int) -> None:
-        """Raise the likelihood of the true labellings, with one AdaGrad step per batch."""
-        squares, transition_squares = np.full_like(self.weights, 0.5), np.full_like(self.transitions, 10)
-        for batch in [*batches] * epochs:
-            errors, transition_errors = self.marginals(batch)
-            true = np.flatnonzero(batch.kinds >= 0)
-            errors[true, batch.kinds[true]] -= 1
-            ending = {(batch.sequences[at], batch.starts[at] + batch.lengths[at]): batch.kinds[at] for at in true}
-            for at in true:
-                if (before := ending.get((batch.sequences[at], batch.starts[at]))) is not None:
-                    transition_errors[before, batch.kinds[at]] -= 1
-
-            wrong = np.abs(errors).max(axis=1) > 1e-4
-            used, places = np.unique(batch.features[wrong], return_inverse=True)
-            gradient = np.zeros((len(used), len(self.transitions)))
-            np.add.at(gradient, places, errors[wrong][:, None])
-            squares[used] += gradient**2
-            transition_squares += transition_errors**2
-            self.weights[used] -= _LEARNING_RATE * gradient / np.sqrt(squares[used])
-            self.transitions -= _LEARNING_RATE * transition_errors / np.sqrt(transition_squares)
-
-
-def _total(path: tuple) -> float:
-    return path[0]
+            onward[token] = (potentials[token] * backward[token + 1 : token + 1 + longest, :, 1:]).sum(axis=0)
+            backward[token] = backward[token + 1, :, :1] + onward[token] @ steps.T
+
+        forward /= backward[0, :, :1]
+        entered = (forward @ steps)[batch.places, batch.sequences]
+        segments = entered * own * backward[batch.places + lengths, batch.sequences, 1:]
+        return segments, np.einsum("tsj,tsk->jk", forward[:tokens, :, 1:], onward) * steps[1:]
+
+    def fit(self, lattice: Lattice, truth: Sequence[tuple[int, int, int]], epochs: int) -> None:
+        """Raise the likelihood of the true (start, end, type) segments, with one AdaGrad step per batch.
+
+        The tokens are cut into short sequences, never within a true segment; features still see across the cuts.
+        An extra first epoch fits only the tokens' weights, so that they reject ordinary text on their own.
+        """
+        size = len(lattice.reach)
+        true_ends, true_kinds, cuts = np.zeros(size, int), np.full(size + 1, -1), np.arange(size + 1)
+        for start, end, kind in truth:
+            true_ends[start], true_kinds[start], cuts[start + 1 : end] = end, kind, end
+        cuts = distinct(np.append(cuts[::_SEQUENCE_TOKENS], size))
+        lot, firsts = np.random.default_rng(0), np.arange(0, len(cuts) - 1, _BATCH_SEQUENCES)
+
+        self.opening[0] = _PRIOR_SCORE
+        for descent in [_Descent(self, _TOKENS_MARGIN, False), *[_Descent(self, _MARGIN, True)] * epochs]:
+            for first in lot.permutation(firsts):
+                batch = TrainingBatch.between(cuts[first : first + _BATCH_SEQUENCES + 1], lattice.reach)
+                if len(batch.starts):
+                    descent.step(lattice, batch, np.flatnonzero(true_ends[batch.starts] == batch.ends), true_kinds)
+        for weights in (self.opening, self.inside, self.closing, self.whole, self.transitions):
+            weights[:] = np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+
+    def _token_scores(self, lattice: Lattice, tokens: slice) -> list[np.ndarray]:
+        parts = (self.opening, lattice.opening), (self.inside, lattice.inside), (self.closing, lattice.closing)
+        return [_summed(weights, [numbers[tokens] for numbers in features]) for weights, features in parts]
+
+    def _above(self, lattice: Lattice, first: int, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The segments that start in a block and whose tokens score more than is `needed` for some type."""
+        reach = lattice.reach[first : first + _BLOCK_TOKENS]
+        opening, inside, closing = self._token_scores(lattice, slice(first, first + len(reach) + lattice.longest))
+        # The best over all lengths from each token, by doubling the lengths that are covered.
+        best, sums, covered = inside + closing, inside.copy(), 1
+        while covered < lattice.longest:
+            np.maximum(best[:-covered], sums[:-covered] + best[covered:], out=best[:-covered])
+            sums[:-covered] += sums[covered:]
+            covered *= 2
+        starts = distinct(np.flatnonzero((opening + best)[: len(reach)] > needed) // len(needed))
+
+        lasts = np.minimum(starts[:, None] + np.arange(lattice.longest), len(inside) - 1)
+        scores = opening[starts, None] + np.cumsum(inside[lasts], axis=1) + closing[lasts]
+        rows, steps = np.nonzero((scores > needed).any(axis=2) & (np.arange(lattice.longest) < reach[starts, None]))
+        return first + starts[rows], first + starts[rows] + steps + 1
+
+
+def _summed(weights: np.ndarray, features: Sequence[np.ndarray]) -> np.ndarray:
+    total = weights[0].take(features[0], axis=0)
+    for table, numbers in zip(weights[1:], features[1:], strict=True):
+        total += table.take(numbers, axis=0)
+    return total
+
+
+class _Descent:
+    """AdaGrad on a model's weights. Every wrong segment gets a `margin` added, which the true ones must overcome."""
+
+    def __init__(self, model: SegmentModel, margin: float, learns_wholes: bool) -> None:
+        self.model, self.margin, self.learns_wholes = model, margin, learns_wholes
+        self.squares = {name: np.full_like(weights, 0.5) for name, weights in vars(model).items()}
+
+    def step(self, lattice: Lattice, batch: TrainingBatch, true: np.ndarray, kinds: np.ndarray) -> None:
+        """Learn from a batch with the rows `true`. `kinds` has the type of the true segment that starts at a token."""
+        scores = self.model.scores(lattice, batch.starts, batch.ends) + self.margin
+        scores[true, kinds[batch.starts[true]]] -= self.margin
+        errors, transition_errors = self.model.marginals(batch, scores)
+        errors[true, kinds[batch.starts[true]]] -= 1
+        followed = true[:-1][(batch.ends[true[:-1]] == batch.starts[true[1:]]) & (batch.places[true[1:]] > 0)]
+        np.subtract.at(transition_errors, (kinds[batch.starts[followed]], kinds[batch.ends[followed]]), 1)
+        self.squares["transitions"] += transition_errors**2
+        self.model.transitions -= _LEARNING_RATE * transition_errors / np.sqrt(self.squares["transitions"])
+
+        is_wrong = np.abs(errors).sum(axis=1) > 1e-4
+        starts, ends, errors = batch.starts[is_wrong], batch.ends[is_wrong], errors[is_wrong]
+        members, member_errors = ranges(starts, ends - starts), np.repeat(errors, ends - starts, axis=0)
+        self._descend("opening", [numbers[starts] for numbers in lattice.opening], errors)
+        # No token may add to a score just by being inside, or a long enough run of it would become a segment.
+        self._descend("inside", [numbers[members] for numbers in lattice.inside], member_errors, 0)
+        self._descend("closing", [numbers[ends - 1] for numbers in lattice.closing], errors)
+        if self.learns_wholes:
+            self._descend("whole", lattice.whole(starts, ends), errors, _HIGHEST_WHOLE_WEIGHT)
+
+    def _descend(self, name: str, features: list[np.ndarray], errors: np.ndarray, highest: float = np.inf) -> None:
+        templates, buckets, kinds = self.squares[name].shape
+        used, places = np.unique(np.array(features) + buckets * np.arange(templates)[:, None], return_inverse=True)
+        gradient = np.column_stack([np.bincount(places.ravel(), np.tile(column, templates)) for column in errors.T])
+        weights, squares = getattr(self.model, name).reshape(-1, kinds), self.squares[name].reshape(-1, kinds)
+        squares[used] += gradient**2
+        weights[used] = np.minimum(weights[used] - _LEARNING_RATE * gradient / np.sqrt(squares[used]), highest)
