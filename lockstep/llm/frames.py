@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from lockstep.functions.sql import aliased, identifier
 from lockstep.operators.graphs import connected_components
 from lockstep.operators.skew import lookup
+from lockstep.sources.workspace import staged
 
 # A document's text as Python receives it: null is empty, and damaged bytes are U+FFFD.
 TEXT = "make_valid_utf8(coalesce(text, ''))"
@@ -113,6 +114,24 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(lot < (2 * size + 100) / max(rows.count(), 1)).orderBy(lot).limit(size)
 
 
+def distinct_rows(rows: DataFrame, filter_words: int = 1 << 20) -> DataFrame:
+    """Exactly the distinct rows, where most of those that occur once are not shuffled.
+
+    The hashes that occur twice or more go into a Bloom filter of at most `filter_words` 64-bit words, which bounds
+    the broadcast. A row that is not in it has no copy. A crowded filter only sends more rows through the shuffle.
+    """
+    columns = list(map(identifier, rows.columns))
+    digest = f"xxhash64({', '.join(columns)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (46, 52, 58))
+    located = f"pmod(_digest, {filter_words}) AS _word", f"{bits} AS _bits"
+    hashed = rows.selectExpr("*", f"{digest} AS _digest")
+    repeated = hashed.groupBy("_digest").count().where("count > 1").selectExpr(*located)
+    bloom = staged(repeated.groupBy("_word").agg(*aliased(_set="bit_or(_bits)")))
+    tested = hashed.selectExpr("*", *located).join(F.broadcast(bloom), "_word", "left")
+    single, doubtful = (tested.where(f"(_set & _bits = _bits) IS {truth}") for truth in ("NOT TRUE", "TRUE"))
+    return single.select(*columns).union(doubtful.select(*columns).distinct())
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, for steps too costly to be merged by the size of their input."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,12 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lockstep.functions.sql import aliased, named
 from lockstep.llm.arrays import Words, code_points, owners_of
-from lockstep.llm.frames import TEXT, flat_computed, with_computed
-from lockstep.sources.workspace import staged
+from lockstep.llm.frames import TEXT, distinct_rows, flat_computed, with_computed
 
 CHARACTER_CLASSES = ("lower", "upper", "other letter", "digit", "space", "line break", "punctuation", "symbol")
 
@@ -27,8 +25,6 @@ _RARE_PUNCTUATION = "#%&*/@\\_[]{}"
 # What is stripped from the ends of a word before it is looked up.
 _AROUND_WORDS = ".,;:!?¿¡\"'()«»„“”‘’"
 _COUNTED_BYTES = 1 << 22
-# A text that makes up more than one in so many rows counts once in the references.
-_HEAVY_ONE_IN = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +39,6 @@ class QualityRules:
         min_characters, min_compared_words: A shorter text's histogram is too noisy and is not compared.
         common_words: The words that have a bin of their own.
         min_reference_words: The fewest words from which a language's reference is made.
-        max_languages: How many of the largest languages get a reference.
     """
 
     min_words: int = 50
@@ -54,7 +49,6 @@ class QualityRules:
     min_compared_words: int = 40
     common_words: int = 16
     min_reference_words: int = 1000
-    max_languages: int = 256
 
 
 @dataclass(frozen=True)
@@ -77,16 +71,13 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, LanguageReference]:
-    """The reference of each ``lang``, counted over all of its texts that pass the rules on length and repetition.
+    """The reference of every ``lang``, counted over all of its texts that pass the rules on length and repetition.
 
-    A text with very many copies counts once, so that one piece of spam cannot become the reference.
+    Each distinct text of a language counts once, so copies of spam cannot become the reference, and no row of
+    another language or without text has any bearing on it. Of equally common words the first by code point is
+    taken. Rows with a null language are skipped.
     """
-    texts = docs.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr("text", "lang", "xxhash64(text) AS digest")
-    # Fewer than _HEAVY_ONE_IN digests can be that frequent, which bounds the broadcast.
-    heavy = staged(texts.groupBy("digest").count().where(f"count > {max(1, docs.count() / _HEAVY_ONE_IN)}"))
-    once = texts.join(F.broadcast(heavy), "digest", "semi").distinct()
-    texts = texts.join(F.broadcast(heavy), "digest", "anti").union(once)
-
+    texts = distinct_rows(docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang"))
     schema = "lang string, kind string, item string, uses long"
     counts = flat_computed(texts, partial(_count_items, rules), schema, [TEXT, "lang"], _COUNTED_BYTES)
     counts = counts.groupBy("lang", "kind", "item").agg(*aliased(uses="sum(uses)"))
@@ -100,10 +91,9 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
             words=f"collect_list((item, uses)) FILTER (WHERE kind = 'word' AND rank <= {rules.common_words})",
         )
     )
-    largest = histograms.where(f"total >= {max(rules.min_reference_words, 1)}").orderBy(F.desc("total"), "lang")
 
     references = {}
-    for row in largest.limit(rules.max_languages).collect():
+    for row in histograms.where(f"total >= {max(rules.min_reference_words, 1)}").collect():
         classes, words = np.array([dict(row.classes)[name] for name in CHARACTER_CLASSES]), dict(sorted(row.words))
         word_counts = np.array([*words.values(), row.total - sum(words.values())])
         references[row.lang] = LanguageReference(classes / classes.sum(), list(words), word_counts / row.total)
@@ -119,7 +109,8 @@ def judge_quality(
     the characters ``#*$%&|<>``. ``n_dup_lines``: lines with a word that equal an earlier line.
     ``n_repeat_words``: words in three-word runs that occur twice or more. ``base_failed``: too few words
     or too many repeated ones. ``class_distance`` and ``word_distance`` are measured from
-    ``reference_lang``, which is ``lang`` or, if that is null or has no reference, the nearest language.
+    ``reference_lang``, which is ``lang`` or, if that is null or has no reference, the nearest language:
+    that with the smallest sum of both distances, and of equally near ones the first by code point.
 
     A distance is null, and no reason to drop, if the text is too short for it or there are no references.
     A null text has no words. Each row, also a repeated one, is judged on its own, without a shuffle.
@@ -220,6 +211,29 @@ def _allowed_distance(limit: float, bins: int, draws: np.ndarray) -> np.ndarray:
     return np.sqrt(limit**2 + 2 * (bins - 1) / (8 * np.log(2) * np.maximum(draws, 1)))
 
 
+def _nearest(
+    references: list[LanguageReference], stated: np.ndarray, classes: np.ndarray, words: Words
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's reference, which is the `stated` one unless that is -1, and its two distances from it."""
+    plain = _plain(words.vocabulary)
+    common = pa.array([word for reference in references for word in reference.words], plain.type).dictionary_encode()
+    bins = pc.index_in(plain, common.dictionary).fill_null(-1).to_numpy()[words.ids]
+    uses = np.sort((owners_of(words.counts) * len(common) + bins)[bins >= 0])
+    own_bins = np.split(common.indices.to_numpy(), np.cumsum([len(reference.words) for reference in references]))
+
+    chosen, distances = stated.copy(), np.full((2, len(stated)), np.inf)
+    for number in range(len(references)) if (stated < 0).any() else np.unique(stated):
+        texts, reference = np.flatnonzero((stated == number) | (stated < 0)), references[number]
+        cells = texts[:, None] * len(common) + own_bins[number]
+        counts = np.searchsorted(uses, cells, "right") - np.searchsorted(uses, cells)
+        counts = np.column_stack([counts, words.counts[texts] - counts.sum(axis=1)])
+        by_class = jensen_shannon_distance(classes[texts], reference.class_shares)
+        found = np.array([by_class, jensen_shannon_distance(counts, reference.word_shares)])
+        is_nearer = found.sum(axis=0) < distances[:, texts].sum(axis=0)
+        chosen[texts[is_nearer]], distances[:, texts[is_nearer]] = number, found[:, is_nearer]
+    return chosen, distances
+
+
 def _judge(references: dict[str, LanguageReference], rules: QualityRules, texts: pa.Array, languages: pa.Array) -> dict:
     words = Words.of(texts)
     result = _base_measures(texts, words, rules)
@@ -227,19 +241,10 @@ def _judge(references: dict[str, LanguageReference], rules: QualityRules, texts:
     if not references:
         return result | dict.fromkeys(("reference_lang", "class_distance", "word_distance"), [None] * len(texts))
 
-    classes, plain = _class_histograms(texts), _plain(words.vocabulary)
-    distances = np.empty((2, len(references), len(texts)))
-    for number, reference in enumerate(references.values()):
-        bins = pc.index_in(plain, pa.array(reference.words, plain.type)).fill_null(len(reference.words)).to_numpy()
-        common = _histograms(bins[words.ids], words.counts, len(reference.word_shares))
-        distances[0, number] = jensen_shannon_distance(classes, reference.class_shares)
-        distances[1, number] = jensen_shannon_distance(common, reference.word_shares)
-
-    names = pa.array(list(references), languages.type)
+    classes, names = _class_histograms(texts), pa.array(sorted(references), languages.type)
     stated = pc.index_in(languages, names).fill_null(-1).to_numpy()
-    chosen = np.where(stated >= 0, stated, distances.sum(axis=0).argmin(axis=0))
+    chosen, (by_class, by_word) = _nearest([references[name] for name in sorted(references)], stated, classes, words)
     result["reference_lang"] = names.take(chosen)
-    by_class, by_word = distances[:, chosen, np.arange(len(texts))]
     class_test = (classes.sum(axis=1), rules.min_characters, rules.max_class_distance, len(CHARACTER_CLASSES))
     word_test = (words.counts, rules.min_compared_words, rules.max_word_distance, rules.common_words + 1)
     for name, distance, (draws, least, limit, bins) in (

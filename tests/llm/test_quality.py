@@ -1,14 +1,18 @@
 """Quality measures against plain counting, and verdicts against labels."""
 
+import math
+import unicodedata
+from collections import Counter
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from lockstep.llm.quality import jensen_shannon_distance, judge_quality, language_references
+from lockstep.llm.frames import distinct_rows
+from lockstep.llm.quality import QualityRules, jensen_shannon_distance, judge_quality, language_references
 from lockstep.llm.queries import document_quality
-from tests.llm.brute_force import base_measures
-from tests.llm.texts import LANGUAGES, ODD_TEXTS, documents, numbered, prose, with_clashes
+from tests.llm.brute_force import base_measures, words_of
+from tests.llm.texts import LANGUAGES, ODD_TEXTS, documents, land_corpus, numbered, prose, with_clashes
 from tests.support import landed, records_of, values
 
 
@@ -47,3 +51,88 @@ def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, larger_table
     labels = [label for label in landed(larger_tables, "labels") if not rows[label["doc_id"]]["base_failed"]]
     assert fmean(rows[label["doc_id"]]["kept"] for label in labels if label["quality"]) >= 0.99
     assert fmean(rows[label["doc_id"]]["kept"] for label in labels if not label["quality"]) <= 0.05
+
+
+def plain_verdicts(docs):
+    """The (reference_lang, class_distance, word_distance, kept) of each document, by counting in dictionaries."""
+
+    def character_class(character):
+        category = unicodedata.category(character)
+        if character.isspace():
+            return character in "\n\r"
+        if category[0] in "LM":
+            return category if category in ("Ll", "Lu") else "letter"
+        return category[0] if category[0] in "NP" and character not in "#%&*/@\\_[]{}" else "symbol"
+
+    def words(text):
+        return [word.strip(".,;:!?¿¡\"'()«»„“”‘’").lower() for word in words_of(text)]
+
+    def distance(own, reference):
+        divergence, totals = 0, (own.total() or 1, reference.total())
+        for item in own | reference:
+            shares = own[item] / totals[0], reference[item] / totals[1]
+            divergence += sum(share * math.log2(2 * share / sum(shares)) for share in shares if share) / 2
+        return math.sqrt(max(divergence, 0))
+
+    def histograms(texts, common):
+        found = (word if word in common else None for text in texts for word in words(text))
+        return Counter(map(character_class, "".join(texts))), Counter(found)
+
+    references = {}
+    for lang in sorted({doc["lang"] for doc in docs} - {None}):
+        texts = {doc["text"] for doc in docs if doc["lang"] == lang and not base_measures(doc["text"])["base_failed"]}
+        uses = Counter(word for text in texts for word in words(text))
+        if uses.total() >= 1000:
+            common = sorted(set(uses) - {""}, key=lambda word: (-uses[word], word))[:16]
+            references[lang] = common, histograms(texts, common)
+
+    for doc in docs:
+        text = doc["text"] or ""
+        found = {lang: [*map(distance, histograms([text], common), own)] for lang, (common, own) in references.items()}
+        lang = doc["lang"] if doc["lang"] in found else min(found, key=lambda lang: sum(found[lang]))
+        distances, kept = [], not base_measures(text)["base_failed"]
+        for value, draws, least, bins in zip(found[lang], (len(text), len(words(text))), (100, 40), (8, 17)):
+            distances.append(value if draws >= least else None)
+            kept &= draws < least or value**2 <= 0.27**2 + (bins - 1) / (4 * math.log(2) * draws)
+        yield doc["doc_id"], lang, *distances, kept
+
+
+def test_references_distances_and_verdicts_equal_their_plain_version(spark, tmp_path):
+    # Prose, and prose that is spoilt on purpose.
+    spoilers = [*[str] * 14, str.upper, str.title, lambda text: text.replace(" ", "!! - ", 30)]
+    records = [
+        {"text": spoilers[seed % 17](prose(seed % 37, 30 + 5 * seed, lang)), "lang": (lang, lang, None, "zz")[seed % 4]}
+        for lang in LANGUAGES
+        for seed in range(45)
+    ]
+    records += records[12:17] * 10 + [{"text": text, "lang": lang} for text in ODD_TEXTS for lang in ("aa", "rare")]
+    tables = land_corpus(tmp_path, [record | {"doc_id": number} for number, record in enumerate(records)])
+    columns = "doc_id", "reference_lang", "class_distance", "word_distance", "kept"
+    found = values(document_quality(spark, tables), *columns)
+    for row, expected in zip(found, plain_verdicts(landed(tables, "documents")), strict=True):
+        # A text without characters is equally far from all languages, up to rounding.
+        assert row[2:] == pytest.approx(expected[2:]) and (row[1] == expected[1] or not records[row[0]]["text"])
+    assert 0.2 < fmean(row[-1] for row in found) < 0.8
+
+
+def test_unrelated_rows_change_no_verdict(spark):
+    texts = [*(prose(seed, 200) for seed in range(30)), *[prose(90, 200).upper()] * 200]
+    docs = documents(spark, numbered(texts, lang="aa"))
+    unrelated = spark.range(1000, 2_001_000).selectExpr("id AS doc_id", "'aa' AS lang")
+    for corpus in (docs, docs.unionByName(unrelated, allowMissingColumns=True)):
+        assert values(judge_quality(docs, language_references(corpus)).where("kept"), "doc_id") == list(range(30))
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_distinct_rows_are_exact_however_crowded_the_filter_is(spark, filter_words):
+    rows = spark.range(3000).selectExpr("nullif(if(id < 1000, id % 300, id), 7) AS `a.b`", "id % 2 AS count")
+    assert values(distinct_rows(rows, filter_words), "`a.b`", "count") == values(rows.distinct(), "`a.b`", "count")
+
+
+def test_every_language_gets_a_reference_and_the_first_of_equally_near_ones_is_taken(spark):
+    corpus = documents(spark, [{"text": prose(0, 60), "lang": f"l{number:03}"} for number in range(260)])
+    references = language_references(corpus, QualityRules(min_reference_words=50))
+    assert len(references) == 260
+    docs = documents(spark, [{"text": prose(1), "lang": lang} for lang in (None, "l259")])
+    judged = judge_quality(docs, dict(sorted(references.items(), reverse=True)))
+    assert values(judged, "lang", "reference_lang") == [(None, "l000"), ("l259", "l259")]
