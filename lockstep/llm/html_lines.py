@@ -1,18 +1,12 @@
-"""The text lines of an HTML page, each with what the markup around it says of its role."""
+"""The text lines of an HTML page, and the outline of the markup around them."""
 
 import html
 import re
 from collections import Counter
-from enum import IntEnum
 from typing import NamedTuple
 
-
-class Role(IntEnum):
-    """How far a line's markup settles whether it belongs to the main text."""
-
-    FURNITURE = 0
-    UNDECIDED = 1
-    ARTICLE = 2
+from lockstep.llm import page_outline as outline
+from lockstep.llm.page_outline import Block, Outline, Region, Role
 
 
 class Line(NamedTuple):
@@ -20,7 +14,6 @@ class Line(NamedTuple):
 
     text: str
     role: Role
-    is_headline: bool
 
 
 # HTML elements by how they lay out and what they are for.
@@ -29,19 +22,31 @@ _INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_PROSE = (
+    dict.fromkeys("blockquote caption dd dt figcaption li p pre td th".split(), outline.PARAGRAPH)
+    | dict.fromkeys("h2 h3 h4 h5 h6".split(), outline.HEADING)
+    | {"h1": outline.HEADING | outline.HEADLINE}
+)
+_KINDS = {"main": outline.MAIN, "article": outline.ARTICLE}
+_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
+_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _NOT_TEXT = "script|style|title|textarea|noscript|iframe"
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that mark page furniture.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies search share sharing sidebar social sponsor "
-    "sponsored subscribe".split()
+# Words in a class or id that mark page furniture, those that may do so or name a topic, and those for layout.
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments footer masthead nav navbar "
+    "newsletter popup promo replies sidebar sponsored subscribe".split()
+)
+_TOPIC_WORDS = frozenset(
+    "advertising alert banner consent cookie cookies dialog header menu modal navigation notice pagination related "
+    "search share sharing social sponsor".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container item left links list main page panel posts reader right "
+    "section side site slot top user widget wrap wrapper".split()
 )
 # Names that hold such a word but mark no furniture, like "has-sidebar", "tag-cookies" and "post-header".
 _DESCRIPTIVE = re.compile(r"(?<![\w-])(?:(?:has|no|with|tag|category)[-_][\w-]*|(?:article|entry|post)[-_]+header)")
@@ -62,54 +67,45 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it.
 
-    `furniture` is the tag and position of the innermost element marked as such. `depth` is 1 in the main
-    element and 2 in an article.
+    `kind` is the highest of any region that it is in. `is_furniture` says that its tag or role leaves no doubt.
     """
 
     tag: str = ""
-    furniture: tuple[str, int] | None = None
-    depth: int = 0
-    is_prose: bool = False
-    is_headline: bool = False
-    is_link: bool = False
+    region: int = 0
+    kind: int = outline.PLAIN
+    traits: int = 0
+    is_furniture: bool = False
+    is_hidden: bool = False
 
 
-def page_lines(page: str) -> list[Line]:
-    """The blocks of text in page order, with references decoded and white space made single spaces.
+def parse_page(page: str) -> tuple[list[str], Outline]:
+    """The blocks that may be main text, in page order, with references decoded and white space made single spaces.
 
-    FURNITURE is text in navigation, banners, forms and the like, or outside the article or main element
-    of a page that has one. ARTICLE is the paragraphs, headings, lists and tables of an article element.
-    Scripts, styles and comments are no text. Unclosed and stray tags are tolerated.
+    Left out are scripts, styles, comments, hidden elements, those that by their tag or role are navigation,
+    banners and the like, and bare links outside articles. Unclosed and stray tags are tolerated.
     """
-    blocks = _blocks(page)
-    wrapper = _wrapper([element for _, element in blocks])
-    depth = max((element.depth for _, element in blocks if element.furniture == wrapper), default=0)
-
-    def role(element: _Element) -> Role:
-        if element.furniture != wrapper or element.depth < depth or (element.is_link and element.depth < 2):
-            return Role.FURNITURE
-        return Role.ARTICLE if element.depth == 2 and element.is_prose and not element.is_link else Role.UNDECIDED
+    texts, found = [], Outline([Region(0, outline.PLAIN, outline.UNMARKED)], [])
+    for text, element in _blocks(page, found.regions):
+        if not (element.is_furniture or (element.traits & outline.LINK and element.kind != outline.ARTICLE)):
+            texts.append(text)
+            found.blocks.append(Block(element.region, element.traits, len(text)))
+    return texts, found
 
-    return [Line(text, role(element), element.is_headline) for text, element in blocks]
 
-
-def _wrapper(elements: list[_Element]) -> tuple[str, int] | None:
-    """If a page has only furniture, the piece that holds a headline and prose: some sites wrap all in a form."""
-    if not all(element.furniture for element in elements):
-        return None
-    with_prose = {element.furniture for element in elements if element.is_prose and not element.is_headline}
-    wrappers = (element.furniture for element in elements if element.is_headline and element.furniture in with_prose)
-    return next((wrapper for wrapper in wrappers if wrapper[0] in ("form", "div", "article")), None)
+def page_lines(page: str) -> list[Line]:
+    """The same blocks, with the roles that markup alone gives them."""
+    texts, found = parse_page(page)
+    return list(map(Line, texts, found.roles()))
 
 
-def _blocks(page: str) -> list[tuple[str, _Element]]:
-    """Each block's text and innermost element, which is a link only if all of the text is."""
+def _blocks(page: str, regions: list[Region]) -> list[tuple[str, _Element]]:
+    """Each block's text and innermost element, which is a link only if all of the text is. Adds to `regions`."""
     blocks, pieces, stack, open_tags, position = [], [], [_Element()], Counter(), 0
 
     def end_block() -> None:
         if elements := [element for piece, element in pieces if not piece.isspace()]:
             text = " ".join("".join(piece for piece, _ in pieces).split())
-            blocks.append((text, min(elements, key=lambda element: element.is_link)))
+            blocks.append((text, min(elements, key=lambda element: element.traits & outline.LINK)))
         pieces.clear()
 
     def add_text(text: str) -> None:
@@ -122,7 +118,7 @@ def _blocks(page: str) -> list[tuple[str, _Element]]:
         while True:
             element = stack.pop()
             open_tags[element.tag] -= 1
-            if element.tag not in _INLINE or element.furniture != stack[-1].furniture:
+            if element.tag not in _INLINE or element.is_furniture != stack[-1].is_furniture:
                 end_block()
             if element.tag == tag:
                 return
@@ -140,8 +136,8 @@ def _blocks(page: str) -> list[tuple[str, _Element]]:
                 close("p")
             while stack[-1].tag in _ENDED_BY.get(tag, ()):
                 close(stack[-1].tag)
-            element = _opened(tag, markup["attributes"], position, stack[-1])
-            if element.furniture != stack[-1].furniture:
+            element = _opened(tag, markup["attributes"], stack[-1], regions)
+            if element.is_furniture != stack[-1].is_furniture:
                 end_block()
             stack.append(element)
             open_tags[tag] += 1
@@ -150,26 +146,37 @@ def _blocks(page: str) -> list[tuple[str, _Element]]:
     return blocks
 
 
-def _opened(tag: str, attributes: str, position: int, parent: _Element) -> _Element:
-    is_furniture = tag in _FURNITURE or (tag == "header" and parent.depth == 0)
-    if attributes and tag not in ("html", "body", "main"):
-        is_furniture = is_furniture or _marks_furniture(tag, attributes)
-    return _Element(
-        tag,
-        furniture=(tag, position) if is_furniture else parent.furniture,
-        depth=max(parent.depth, {"main": 1, "article": 2}.get(tag, 0)),
-        is_prose=parent.is_prose or tag in _PROSE,
-        is_headline=tag == "h1" or (parent.is_headline and tag in _INLINE),
-        is_link=tag == "a" or (parent.is_link and tag in _INLINE),
-    )
-
-
-def _marks_furniture(tag: str, attributes: str) -> bool:
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            return True
-        # On an inline element such a name mostly styles running text, like a comment in a code listing.
-        if name in ("class", "id", "role") and tag not in _INLINE and not (name == "id" and tag in _PROSE):
-            if not _FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", _DESCRIPTIVE.sub("", value))):
-                return True
-    return False
+def _opened(tag: str, attributes: str, parent: _Element, regions: list[Region]) -> _Element:
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+    if tag in ("html", "body", "main"):
+        values = {}
+    kind = _KINDS.get(tag) or _KINDS.get(values.get("role"), outline.PLAIN)
+    is_hidden = parent.is_hidden or tag == "template" or "hidden" in values
+    is_hidden = is_hidden or "display:none" in values.get("style", "").replace(" ", "")
+    is_furniture = tag in _FURNITURE or (tag == "header" and not parent.kind) or values.get("role") in _FURNITURE_ROLES
+    # A main element within furniture means that the furniture was never closed.
+    is_furniture = is_hidden or is_furniture or (parent.is_furniture and kind != outline.MAIN)
+
+    if tag in _INLINE:
+        # On an inline element a name mostly styles running text, like a comment in a code listing.
+        traits = parent.traits | outline.LINK * (tag == "a")
+        return _Element(tag, parent.region, parent.kind, traits, is_furniture, is_hidden)
+    region, mark = parent.region, outline.MARKED if tag == "form" else _mark_of_names(tag, values)
+    if (kind or mark) and not is_furniture:
+        region = len(regions)
+        regions.append(Region(parent.region, kind, mark))
+    traits = _PROSE.get(tag, parent.traits & (outline.PARAGRAPH | outline.HEADING))
+    return _Element(tag, region, max(kind, parent.kind), traits, is_furniture, is_hidden)
+
+
+def _mark_of_names(tag: str, values: dict[str, str]) -> int:
+    """How far an element's classes and id mark furniture. An id is often a section's title, so it says less."""
+    mark = outline.UNMARKED
+    for attribute in ("class",) if tag in _PROSE else ("class", "id"):
+        for name in _DESCRIPTIVE.sub("", values[attribute]).split() if attribute in values else ():
+            words = set(re.findall("[a-z]+", name))
+            if (is_plain := bool(words & _FURNITURE_WORDS)) or words & _TOPIC_WORDS:
+                says_nothing_else = not words - _FURNITURE_WORDS - _TOPIC_WORDS - _LAYOUT_WORDS
+                signs = is_plain + says_nothing_else + (attribute == "class")
+                mark = max(mark, outline.MARKED if signs > 1 else outline.HINTED)
+    return mark

@@ -1,11 +1,11 @@
 """The main text of web pages, by differencing each page against the nearest other page of its host.
 
 Pages with neighbouring paths are mostly made from one template. Their lines are aligned by longest
-common subsequence, and the shared ones are the template. Markup overrules the comparison where it is
-explicit: rotating adverts differ on every page and still go, and a paragraph that two articles both
-quote stays.
+common subsequence, and the shared ones are the template. They are deleted, and they decide which region of
+the page holds the main text, also against what that region is called. Where markup is explicit it still
+counts: rotating adverts differ on every page and go, and a paragraph that two articles both quote stays.
 
-Only fingerprints of lines are paired and aligned, and the deletions are joined to parsed text, so markup
+Only fingerprints of lines are paired and aligned, and the decisions are joined to parsed text, so markup
 need never be shuffled. A host's pages are ranked in slices and paired in short runs, so that a large host is
 spread over many tasks.
 """
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, literal, named
 from lockstep.llm.frames import set_aside, shuffle_tasks, with_computed
-from lockstep.llm.html_lines import Role, page_lines
+from lockstep.llm.html_lines import parse_page
+from lockstep.llm.page_outline import HEADLINE, Outline, Role
 from lockstep.operators.skew import lookup, with_preceding
 from lockstep.options import require
 from lockstep.sources.workspace import staged
@@ -30,8 +31,6 @@ _HTML = "make_valid_utf8(coalesce(html, ''))"
 _URL = literal(r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#]+?)(?::[0-9]*)?(?=[/?#]|$)([^#]*)")
 # A neighbour with a page's headline and this much of its text is a copy of it, and tells nothing of the template.
 _COPY_SHARE = 0.9
-# What the comparison knows of a page's own lines besides their fingerprints.
-_MARKS = np.dtype([("length", "<i4"), ("role", "u1"), ("is_headline", "?")])
 
 
 def extract_main_text(pages: DataFrame, reach: int = 2, run_pages: int = 64) -> DataFrame:
@@ -49,20 +48,22 @@ def extract_main_text(pages: DataFrame, reach: int = 2, run_pages: int = 64) ->
     """
     require(min(reach, run_pages) >= 1, "reach and run_pages must be at least 1")
     rows, restore = set_aside(pages, "url", "html")
-    rows = with_computed(rows, _parse, "blocks array<string>, fingerprints binary, marks binary", [_HTML]).withColumns(
+    parsed = "blocks array<string>, by_markup array<boolean>, fingerprints binary, outline binary"
+    rows = with_computed(rows, _parse, parsed, [_HTML]).withColumns(
         named(
             host=f"lower(regexp_extract(url, {_URL}, 1))",
             path=f"regexp_extract(url, {_URL}, 2)",
-            layout="xxhash64(fingerprints, marks)",
+            layout="xxhash64(fingerprints, outline)",
         )
     )
     paired = _with_neighbours(rows.where("host != '' AND length(fingerprints) > 0"), reach, run_pages)
-    compared = with_computed(paired, _compare, "shared array<boolean>", ["fingerprints", "marks", "path", "neighbours"])
-    deletions = staged(compared.where("array_contains(shared, true)").select("host", "layout", "shared"))
+    inputs = ["fingerprints", "outline", "path", "neighbours"]
+    compared = with_computed(paired, _compare, "by_comparison array<boolean>, n_shared_lines long", inputs)
+    changes = compared.where("by_comparison IS NOT NULL").select("host", "layout", "by_comparison", "n_shared_lines")
     return restore(
-        lookup(rows, deletions, ["host", "layout"], "left"),
-        text="array_join(filter(blocks, (block, line) -> get(shared, line) IS NOT TRUE), ' ')",
-        n_shared_lines="bigint(coalesce(array_size(array_remove(shared, false)), 0))",
+        lookup(rows, staged(changes), ["host", "layout"], "left"),
+        text="array_join(filter(blocks, (block, line) -> coalesce(by_comparison, by_markup)[line]), ' ')",
+        n_shared_lines="coalesce(n_shared_lines, 0)",
     )
 
 
@@ -94,19 +95,21 @@ def _common_lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _parse(pages: pa.Array) -> dict:
-    """Each page's lines: their texts as ``blocks``, null for furniture, their ``fingerprints`` and their ``marks``."""
-    blocks, fingerprints, marks = [], [], []
-    for lines in map(page_lines, pages.to_pylist()):
-        blocks.append([None if line.role == Role.FURNITURE else line.text for line in lines])
-        fingerprints.append(b"".join(xxhash.xxh3_64_digest(line.text.encode()) for line in lines))
-        marks.append(np.array([(len(line.text), line.role, line.is_headline) for line in lines], _MARKS).tobytes())
-    return {"blocks": blocks, "fingerprints": fingerprints, "marks": marks}
+    """Each page's lines as ``blocks``, which of them stay ``by_markup``, their ``fingerprints`` and its ``outline``."""
+    blocks, outlines = zip(*map(parse_page, pages.to_pylist()), strict=True)
+    return {
+        "blocks": blocks,
+        "by_markup": [[role != Role.FURNITURE for role in outline.roles()] for outline in outlines],
+        # A line meets only those of a few other pages, so four bytes tell it from them.
+        "fingerprints": [b"".join(xxhash.xxh32_digest(line.encode()) for line in lines) for lines in blocks],
+        "outline": [outline.to_bytes() for outline in outlines],
+    }
 
 
 def _with_neighbours(pages: DataFrame, reach: int, run_pages: int) -> DataFrame:
     """One page of each host and layout, with the ``neighbours`` that are up to `reach` steps away by path."""
     layouts = pages.groupBy("host", "layout").agg(
-        *aliased(path="min(path)", fingerprints="any_value(fingerprints)", marks="any_value(marks)", one="1")
+        *aliased(path="min(path)", fingerprints="any_value(fingerprints)", outline="any_value(outline)", one="1")
     )
     ranked = with_preceding(layouts, ["host"], ["path", "layout"], {"one": "sum"}, sliced=True)
     ranked = ranked.withColumnRenamed("one_before", "rank")
@@ -123,24 +126,40 @@ def _with_neighbours(pages: DataFrame, reach: int, run_pages: int) -> DataFrame:
 
 
 def _compare(*columns: pa.Array) -> dict:
-    return {"shared": list(map(_template_lines, *(column.to_pylist() for column in columns)))}
-
-
-def _template_lines(fingerprints: bytes, marks: bytes, path: str, neighbours: list[dict]) -> list[bool]:
-    """For each line of a page, whether it is undecided and shared with the page's nearest neighbour."""
-    own, lines = np.frombuffer(fingerprints, np.int64).tolist(), np.frombuffer(marks, _MARKS)
-    roles, headlines = lines["role"], lines["is_headline"]
-    lengths = np.where(roles == Role.FURNITURE, 0, lines["length"])
+    """Which lines of each page stay, or null where markup alone says the same, and how many go as shared."""
+    decisions, counts = [], []
+    for fingerprints, packed, path, neighbours in zip(*(column.to_pylist() for column in columns), strict=True):
+        outline = Outline.from_bytes(packed)
+        alone = outline.roles()
+        shared = _template_lines(fingerprints, outline, alone, path, neighbours)
+        roles = outline.roles(shared) if shared else alone
+        stays = [role > (Role.UNDECIDED if number in shared else Role.FURNITURE) for number, role in enumerate(roles)]
+        decisions.append(None if stays == [role != Role.FURNITURE for role in alone] else stays)
+        counts.append(sum(not stays[number] and alone[number] != Role.FURNITURE for number in shared))
+    return {"by_comparison": decisions, "n_shared_lines": counts}
+
+
+def _template_lines(fingerprints: bytes, outline: Outline, roles: list[Role], path: str, neighbours: list[dict]) -> set:
+    """The lines that a page shares with its nearest neighbour, and with one more if any more shares lines with it."""
+    own = np.frombuffer(fingerprints, np.uint32).tolist()
+    lengths = [block.length * (role != Role.FURNITURE) for block, role in zip(outline.blocks, roles, strict=True)]
+    headlines = {number for number, block in enumerate(outline.blocks) if block.traits & HEADLINE}
 
     def distance(neighbour: dict) -> tuple[int, int, int]:
         return -len(os.path.commonprefix([path, neighbour["path"]])), abs(neighbour["step"]), neighbour["step"]
 
+    def shows_template(shared: set[int]) -> bool:
+        revised = outline.roles(shared)
+        if any(role != Role.FURNITURE and not length for role, length in zip(revised, lengths, strict=True)):
+            # What markup took for the story is shared, and the real one is elsewhere on the page.
+            return True
+        is_copy = headlines <= shared and sum(lengths[number] for number in shared) >= _COPY_SHARE * sum(lengths)
+        return not is_copy and (revised != roles or any(roles[number] == Role.UNDECIDED for number in shared))
+
     alignments = []
     for neighbour in sorted(neighbours, key=distance):
-        shared = common_subsequence(own, np.frombuffer(neighbour["fingerprints"], np.int64).tolist())
-        is_copy = lengths[shared].sum() >= _COPY_SHARE * lengths.sum() and headlines[shared].sum() == headlines.sum()
-        if not is_copy and (undecided := {number for number in shared if roles[number] == Role.UNDECIDED}):
-            alignments.append(undecided)
+        shared = set(common_subsequence(own, np.frombuffer(neighbour["fingerprints"], np.uint32).tolist()))
+        if shared and shows_template(shared):
+            alignments.append(shared)
     nearest, *others = alignments or [set()]
-    template = nearest & set().union(*others) if others else nearest
-    return [number in template for number in range(len(own))]
+    return nearest & set().union(*others) if others else nearest

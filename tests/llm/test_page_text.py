@@ -5,11 +5,15 @@ import re
 from contextlib import redirect_stdout
 from functools import cache
 from io import StringIO
+from os.path import commonprefix
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from lockstep.llm.html_lines import Role, page_lines
+from lockstep.llm.html_lines import page_lines
+from lockstep.llm.page_outline import Role
 from lockstep.llm.page_text import common_subsequence, extract_main_text
 from lockstep.llm.queries import page_texts
 from tests.llm.texts import prose, with_clashes
@@ -43,6 +47,14 @@ def test_alignments_are_longest_common_subsequences():
         ('<ul><li><a href="/">home</a><li>see <a href="/x">this</a></ul>', "see this"),
         ('<form><nav>menu</nav><h1>T</h1><p>a</p><div class="ad">b</div></form>', "T|a"),
         ("<header><h1>Site</h1><p>motto</p></header><footer>end</footer>", ""),
+        ('<article><p>a<div class="social-icons">b</div><div class="site-comments-2"><p>c</div></article>', "a"),
+        ('<article><h1></h1></article><div class="ad"><p>a<p>b</div>', ""),
+        ('<div id="cookie-banner"><p>a</div><div role="navigation">b</div><p>c', "c"),
+        ("<nav>never closed<main><p>a</main>", "a"),
+        ("<article><p>a long first post</article><article><p>ok</article>", "a long first post|ok"),
+        ('<h1>T</h1><p>story<div id="comments"><article><p>a far longer comment</article></div>', "T|story"),
+        ("<h1>Site</h1><div>motto</div><article><p>the whole story</article>", "the whole story"),
+        ("<main><p>one</main><main><p>two</main>", "one"),
         ("<div>" * 20_000 + f"deep &#{'9' * 5000};", "deep �"),
     ],
     ids=lambda value: value[:30],
@@ -103,3 +115,52 @@ def test_the_query_gives_each_sample_pages_article(spark, larger_tables):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert values(page_texts(spark, larger_tables), "page_id", "url", "text", "n_chars") == sorted(expected)
+
+
+def extracted(spark, folder, pages):
+    """The registered query's text of each (url, html)."""
+    rows = [{"page_id": number, "url": url, "html": page} for number, (url, page) in enumerate(pages)]
+    pq.write_table(pa.Table.from_pylist(rows), folder / "pages.parquet")
+    return [text for _, text in values(page_texts(spark, str(folder)), "page_id", "text")]
+
+
+def test_common_layouts_keep_their_articles_alone_and_among_neighbours(spark, tmp_path):
+    skip, story = '<a href="#content">Skip to content</a>', "<h1>{0}</h1><p>{1}</p><p>{2}</p>"
+    layouts = [
+        f'{skip}<div class="content-sidebar-wrap"><main><article>{story}</article></main><aside>{{3}}</aside></div>',
+        f'<div>Site</div><article class="post comments-open">{story}</article>',
+        f'{skip}<form id="page"><nav>{{3}}</nav><div>{story}</div></form>',
+        '<article><h1>{0}</h1><section id="binary-search"><p>{1}</p></section><p>{2}<div class="ad">{3}</article>',
+        f"<div>{story}</div><article><p>{{3}}</p></article>",
+        '<div class="with-ads sidebar-left"><h2>{0}</h2><p>{1}</p><p>{2}</p><div class="promo">{3}</div></div>',
+    ]
+    pages, expected = [], []
+    for kind, layout in enumerate(layouts):
+        for number in range(21):
+            lines = [prose(f"{kind} {number} {place}", words) for place, words in enumerate((5, 40, 30, 8))]
+            pages.append((f"https://{'www' if number else 'alone'}.site{kind}.example/{number}", layout.format(*lines)))
+            expected.append(" ".join(lines[:3]))
+    assert extracted(spark, tmp_path, pages) == expected
+
+
+def test_shared_lines_overrule_markup_in_the_choice_of_the_main_region(spark, tmp_path):
+    about, stories = f"<article><h1>About us</h1><p>{prose('about', 60)}</article>", [prose(n, 50) for n in range(6)]
+    pages = [(f"//one.example/{number}", f"<div><p>{story}</div>{about}") for number, story in enumerate(stories)]
+    assert [line.text for line in page_lines(pages[0][1]) if line.role == Role.FURNITURE] == stories[:1]
+    assert extracted(spark, tmp_path, pages) == stories
+
+
+def test_pairing_and_deleting_equal_their_plain_version_ties_included(spark, tmp_path):
+    dice, pages, expected = Random(1), [], []
+    for host, size in (("big", 150), ("small", 3), ("pair", 2)):
+        # Lines are in one order on all pages, so the longest common subsequence of two is what both hold.
+        paths = sorted({"/" + "".join(dice.choices("abc", k=dice.randint(1, 6))) for _ in range(size)})
+        lines = [[f"own {path}" * 9, *(f"line {n}" for n in range(6) if dice.random() < 0.5)] for path in paths]
+        for at, path in enumerate(paths):
+            near = [other for other in range(max(at - 2, 0), min(at + 3, len(paths))) if other != at]
+            near.sort(key=lambda other: (-len(commonprefix([path, paths[other]])), abs(other - at), other))
+            nearest, *others = [both for other in near if (both := set(lines[at]) & set(lines[other]))] or [set()]
+            deleted = nearest & set().union(*others) if others else nearest
+            pages.append((f"//{host}.example{path}", "".join(f"<p>{line}" for line in lines[at])))
+            expected.append(" ".join(line for line in lines[at] if line not in deleted))
+    assert extracted(spark, tmp_path, pages) == expected
