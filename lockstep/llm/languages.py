@@ -7,22 +7,27 @@ after allowing for each filter's false positives.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.sql import aliased, named
 from lockstep.llm.arrays import GOLDEN, letters, odd_multipliers, owners_of
 from lockstep.llm.frames import TEXT, flat_computed, set_aside, with_computed
+from lockstep.llm.saved import load_model, save_model
+from lockstep.operators.skew import lookup
+from lockstep.sources.workspace import staged
 
 UNDETERMINED = "und"
 
 # Row b holds the eight bits of the byte b.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 _SCORED_BYTES = 1 << 18
+_SLOTS_PER_NGRAM = 64
+_SAVED_AS = "language filters, version 1"
 
 
 @dataclass(frozen=True)
@@ -31,20 +36,20 @@ class FilterOptions:
 
     Attributes:
         orders: The lengths of the n-grams, which are made of lower-cased letters and word boundaries.
-        slot_bits: A filter has two to this power slots.
+        slot_bits: A filter has two to this power slots. By default that is at least 64 for each n-gram of the
+            richest language, or fewer where all filters together would then take more than `max_bytes`.
         hashes: The slots that an n-gram sets.
         rarity: A language holds an n-gram unless it uses it less than this fraction as often as another
             does. That keeps quotations and boilerplate in foreign languages out of its filter.
         sample_documents: About how many labelled documents of each language are learned from, at most.
-        max_languages: How many of the most frequent labels are learned.
     """
 
     orders: tuple[int, ...] = (2, 3, 4, 5)
-    slot_bits: int = 22
+    slot_bits: int | None = None
     hashes: int = 2
     rarity: float = 0.25
     sample_documents: int = 2000
-    max_languages: int = 256
+    max_bytes: int = 64 << 20
 
     def ngrams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order, the text and the hash of every n-gram. A text without letters has none."""
@@ -61,10 +66,16 @@ class FilterOptions:
         shift = np.uint64(64 - self.slot_bits)
         return [(ngrams * multiplier >> shift).view(np.int64) for multiplier in odd_multipliers(self.hashes)]
 
+    def sized_for(self, languages: int, ngrams: int) -> "FilterOptions":
+        """These options with `slot_bits` settled, for so many languages of at most so many n-grams."""
+        affordable = (self.max_bytes // _planes(languages)).bit_length() - 1
+        fitting = min((_SLOTS_PER_NGRAM * ngrams).bit_length(), affordable, 28)
+        return replace(self, slot_bits=self.slot_bits or max(fitting, 3))
+
     def __post_init__(self) -> None:
         if min(self.orders) not in (2, 3):
             raise ValueError("The shortest order must be 2 or 3, so that a single letter has an n-gram")
-        if not 3 <= self.slot_bits <= 28 or min(self.hashes, self.sample_documents, self.max_languages) < 1:
+        if self.slot_bits not in (None, *range(3, 29)) or min(self.hashes, self.sample_documents, self.max_bytes) < 1:
             raise ValueError("slot_bits must be from 3 to 28, and the other counts at least 1")
 
 
@@ -76,6 +87,17 @@ class LanguageFilters:
         filled = np.concatenate([np.bincount(plane, minlength=256) @ _BITS for plane in masks]) / masks.shape[1]
         self.false_positive_rates = filled**options.hashes
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageFilters":
+        """The filters that `save` wrote."""
+        settings, arrays = load_model(spark, path, _SAVED_AS)
+        languages, orders = settings.pop("languages"), tuple(settings.pop("orders"))
+        return cls(languages, arrays["masks"], FilterOptions(orders, **settings))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the filters as a table, to identify the languages of a corpus that has no labels."""
+        save_model(spark, path, _SAVED_AS, asdict(self.options) | {"languages": self.languages}, {"masks": self.masks})
+
     def predict(self, texts: pa.Array) -> dict:
         """The ``lang_pred`` and the ``score`` of each text."""
         hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros(len(texts))
@@ -101,13 +123,12 @@ class LanguageFilters:
 def fit_language_filters(labelled: DataFrame, options: FilterOptions = FilterOptions()) -> LanguageFilters:
     """Build the filters from rows of (text, lang), skipping those with a null or empty text or a null language.
 
-    Spark counts the n-grams and sets the bits; only the finished filters come to the application. Copies of
-    a text count once. Without any usable row, the filters call every text undetermined.
+    Every label is learned. Spark counts the n-grams and sets the bits, and only the finished filters come to the
+    application. Copies of a text count once. Without any usable row, the filters call every text undetermined.
     """
     usable = labelled.where("lang IS NOT NULL AND text != ''").select("text", "lang")
     sizes = usable.groupBy("lang").agg(*aliased(texts="count(DISTINCT xxhash64(text))"))
-    sizes = sizes.orderBy(F.desc("texts"), "lang").limit(options.max_languages).collect()
-    masks = np.zeros((max(1, (len(sizes) + 7) // 8), 1 << options.slot_bits), np.uint8)
+    sizes = sizes.orderBy(F.desc("texts"), "lang").collect()
 
     # An Arrow table goes straight to the JVM. A list of rows would start more Python workers on every executor.
     numbered = pa.table(
@@ -118,7 +139,7 @@ def fit_language_filters(labelled: DataFrame, options: FilterOptions = FilterOpt
         }
     )
     numbered = labelled.sparkSession.createDataFrame(numbered)
-    sample = usable.join(F.broadcast(numbered), "lang").where("pmod(xxhash64(text), 1L << 53) < rate * (1L << 53)")
+    sample = lookup(usable, numbered, ["lang"]).where("pmod(xxhash64(text), 1L << 53) < rate * (1L << 53)")
     sample = sample.select("text", "number").distinct()
 
     def count(texts: pa.Array, numbers: pa.Array) -> dict:
@@ -129,27 +150,20 @@ def fit_language_filters(labelled: DataFrame, options: FilterOptions = FilterOpt
                 found.append([np.full(len(values), number), values, counts])
         return dict(zip(("number", "ngram", "uses"), np.concatenate(found, axis=1), strict=True))
 
-    def locate(ngrams: pa.Array, numbers: pa.Array) -> dict:
-        numbers = np.repeat(numbers.to_numpy(), ngrams.value_lengths().to_numpy())
-        slots = np.array(options.slots(ngrams.flatten().to_numpy().view(np.uint64)))
-        return {"bit": ((((numbers // 8) << options.slot_bits) + slots) * 8 + numbers % 8).ravel()}
-
     counts = flat_computed(sample, count, "number long, ngram long, uses long", [TEXT, "number"])
     counts = counts.groupBy("number", "ngram").agg(*aliased(uses="sum(uses)"))
     totals = counts.groupBy("number").agg(*aliased(total="sum(uses)"))
     is_held = f"uses / total >= {options.rarity} * max(uses / total) OVER (PARTITION BY ngram)"
-    held = counts.join(F.broadcast(totals), "number").withColumns(named(is_held=is_held)).where("is_held")
-    bits = flat_computed(held, locate, "bit long", ["array(ngram)", "number"])
-    words = bits.groupBy(*aliased(place="bit >> 6")).agg(*aliased(word="bit_or(1L << int(bit & 63))")).toArrow()
-    masks.ravel().view("<i8")[words["place"].to_numpy()] = words["word"].to_numpy()
-    return LanguageFilters([row.lang for row in sizes], masks, options)
+    held = lookup(counts, totals, ["number"]).withColumns(named(is_held=is_held)).where("is_held")
+    return _filters_of(staged(held.select("number", "ngram")), [row.lang for row in sizes], options)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` for each whole ``text``, and as ``score`` the share of its n-grams that the language holds.
 
     A null text, or one without a letter, is ``und`` with a score of 0. Of languages with equal shares the
-    one with more labelled texts wins. Each row, also a repeated one, is judged on its own, without a shuffle.
+    one with more labelled texts wins, and then the first by code point. Each row, also a repeated one, is judged
+    on its own, without a shuffle.
     New columns replace those of their names, all others stay, and an empty table stays empty.
     """
     return with_computed(docs, filters.predict, "lang_pred string, score double", slice_size=_SCORED_BYTES)
@@ -163,3 +177,25 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     rows, restore = set_aside(docs, "text")
     identified = identify_languages(rows, filters).where(f"lang_pred != '{UNDETERMINED}' AND score >= {min_score}")
     return restore(identified, lang="lang_pred")
+
+
+def _planes(languages: int) -> int:
+    """The bytes that a slot needs for a bit per language."""
+    return max(1, (languages + 7) // 8)
+
+
+def _filters_of(held: DataFrame, languages: list[str], options: FilterOptions) -> LanguageFilters:
+    """The filters that hold each ``ngram`` for the language of its ``number``."""
+    richest = held.groupBy("number").count().selectExpr("coalesce(max(count), 0)").first()[0]
+    options = options.sized_for(len(languages), richest)
+
+    def locate(ngrams: pa.Array, numbers: pa.Array) -> dict:
+        numbers = np.repeat(numbers.to_numpy(), ngrams.value_lengths().to_numpy())
+        slots = np.array(options.slots(ngrams.flatten().to_numpy().view(np.uint64)))
+        return {"bit": ((((numbers // 8) << options.slot_bits) + slots) * 8 + numbers % 8).ravel()}
+
+    bits = flat_computed(held, locate, "bit long", ["array(ngram)", "number"])
+    words = bits.groupBy(*aliased(place="bit >> 6")).agg(*aliased(word="bit_or(1L << int(bit & 63))")).toArrow()
+    masks = np.zeros((_planes(len(languages)), 1 << options.slot_bits), np.uint8)
+    masks.ravel().view("<i8")[words["place"].to_numpy()] = words["word"].to_numpy()
+    return LanguageFilters(languages, masks, options)

@@ -1,14 +1,22 @@
 """Language identification on held-out texts."""
 
+import re
 import zlib
+from collections import Counter
 from statistics import fmean
 
 import pyarrow as pa
 import pytest
 
-from lockstep.llm.languages import FilterOptions, fit_language_filters, identify_languages, keep_identified
+from lockstep.llm.languages import (
+    FilterOptions,
+    LanguageFilters,
+    fit_language_filters,
+    identify_languages,
+    keep_identified,
+)
 from lockstep.llm.queries import document_languages
-from tests.llm.texts import LANGUAGES, ODD_TEXTS, documents, numbered, prose, with_clashes
+from tests.llm.texts import LANGUAGES, ODD_TEXTS, documents, land_corpus, numbered, prose, with_clashes
 from tests.support import landed, records_of, values
 
 LABELLED = [{"text": prose(seed, lang=lang), "lang": lang} for lang in LANGUAGES for seed in range(30)]
@@ -45,13 +53,59 @@ def test_false_positives_of_crowded_filters_are_taken_out_of_the_score(spark):
     assert list(found["lang_pred"][1:]) == list(LANGUAGES)
 
 
-def test_more_languages_than_a_byte_has_bits(spark):
+@pytest.mark.parametrize("count", [11, 260])
+def test_every_language_is_learned_however_many_there_are(spark, count):
     def spelled(number, seed):
         return prose(seed).translate({code: 0x5000 + 32 * number + code for code in range(97, 123)})
 
-    labelled = [{"text": spelled(number, seed), "lang": f"l{number}"} for number in range(11) for seed in range(3)]
-    found = fit_language_filters(documents(spark, labelled)).predict(pa.array([spelled(n, 9) for n in range(11)]))
-    assert list(found["lang_pred"]) == [f"l{number}" for number in range(11)]
+    labelled = [{"text": spelled(number, seed), "lang": f"l{number}"} for number in range(count) for seed in range(3)]
+    filters = fit_language_filters(documents(spark, labelled), FilterOptions(max_bytes=1 << 20))
+    found = filters.predict(pa.array([spelled(number, 9) for number in range(count)]))
+    assert list(found["lang_pred"]) == [f"l{number}" for number in range(count)]
+    assert found["score"].min() > 0.4 and filters.masks.nbytes <= 1 << 20
+
+
+def test_saved_filters_predict_the_same_and_other_tables_are_refused(spark, filters, tmp_path):
+    filters.save(spark, f"{tmp_path}/filters")
+    loaded, texts = LanguageFilters.load(spark, f"{tmp_path}/filters"), pa.array([FOREIGN, "", prose(77, lang="bb")])
+    assert loaded.options == filters.options
+    assert all((found == filters.predict(texts)[name]).all() for name, found in loaded.predict(texts).items())
+    with pytest.raises(ValueError, match="holds no language filters"):
+        LanguageFilters.load(spark, f"{land_corpus(tmp_path, [])}/documents.parquet")
+
+
+def test_a_tie_goes_to_the_language_with_more_texts_and_then_to_the_first(spark):
+    labelled = [("ab", "y"), ("ab!", "y"), ("ab", "x"), ("cd", "w"), ("cd", "v")]
+    filters = fit_language_filters(documents(spark, [{"text": text, "lang": lang} for text, lang in labelled]))
+    assert list(filters.predict(pa.array(["ab", "cd"]))["lang_pred"]) == ["y", "v"]
+
+
+def test_the_query_matches_exact_sets_of_ngrams_and_ignores_held_out_labels(spark, tmp_path):
+    def ngrams(text):
+        spaced = re.sub(" +", " ", "".join(sign if sign.isalpha() else " " for sign in f" {text.lower()} "))
+        return [spaced[at : at + order] for order in (2, 3, 4, 5) for at in range(len(spaced) - order + 1)]
+
+    langs = list(LANGUAGES)
+    texts = [f"{prose(n, 40, langs[n % 3])}. {prose(n, n % 11, langs[n // 3 % 3]).upper()}" for n in range(90)]
+    records = [record | {"lang": langs[record["doc_id"] % 3]} for record in numbered(texts)]
+    held_out = [zlib.crc32(str(number).encode()) % 4 == 2 for number in range(90)]
+    uses = {lang: Counter() for lang in langs}
+    for record, is_held_out in zip(records, held_out):
+        uses[record["lang"]].update([] if is_held_out else ngrams(record["text"]))
+    totals = {lang: own.total() for lang, own in uses.items()}
+    highest = {gram: max(uses[lang][gram] / totals[lang] for lang in langs) for own in uses.values() for gram in own}
+    held = {lang: {gram for gram, n in uses[lang].items() if n / totals[lang] >= highest[gram] / 4} for lang in langs}
+
+    # The held-out labels are spoilt on purpose.
+    spoilt = [record | {"lang": "zz"} if is_held_out else record for record, is_held_out in zip(records, held_out)]
+    found, again = (
+        values(document_languages(spark, land_corpus(tmp_path / name, rows)), "doc_id", "lang_pred", "score")
+        for name, rows in (("true", records), ("spoilt", spoilt))
+    )
+    assert found == again
+    for (_, lang, score), text in zip(found, texts, strict=True):
+        shares = {lang: fmean(gram in held[lang] for gram in ngrams(text)) for lang in langs}
+        assert lang == max(shares, key=shares.get) and score == pytest.approx(shares[lang], abs=0.01)
 
 
 def test_the_query_is_accurate_on_its_held_out_quarter(spark, larger_tables):
