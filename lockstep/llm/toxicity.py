@@ -25,22 +25,20 @@ class SeverityOptions:
 
     Attributes:
         levels: The number of grades, from 0 for harmless upwards.
-        sample_documents: The most labelled documents to learn from.
-        max_terms: The most words and stems that get a weight. With the sample, it bounds the training matrix.
+        sample_documents: The most labelled documents to learn from, which bounds the sparse training matrix.
         min_lift: A term is considered if toxic documents use it this many times as often as harmless ones.
         l1, l2: The penalties on the weights' sizes and squares.
     """
 
     levels: int = 4
     sample_documents: int = 20_000
-    max_terms: int = 1000
     min_lift: float = 3.0
     l1: float = 1.0
     l2: float = 0.05
 
     def __post_init__(self) -> None:
         require(self.levels >= 2, "levels must be at least 2")
-        require(min(self.sample_documents, self.max_terms) >= 1, "sample_documents and max_terms must be at least 1")
+        require(self.sample_documents >= 1, "sample_documents must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -70,8 +68,11 @@ def fit_severity_model(
 
     Null and negative grades are skipped, too high ones count as the highest, and of a document's several
     labels the worst counts. If the labels say only 0 or 1, the toxic documents are spread evenly over the
-    grades above 0, by how often they use the terms that tell them from harmless ones. Without toxic
-    examples the model calls nothing toxic.
+    grades above 0, by how often they use the terms that tell them from harmless ones. Documents with equally
+    many uses get one grade, the lower one where they lie at a cut. Without toxic examples the model calls
+    nothing toxic.
+
+    Every term with enough lift is fitted. The L1 penalty leaves most without weight, and the model drops those.
     """
     sample = _labelled_sample(docs, labels, options)
     terms = _telling_terms(sample, options)
@@ -95,7 +96,9 @@ def fit_severity_model(
         weights, _ = fit_cumulative_link(features, grades, 2, options.l1, options.l2)
         uses = counts.times(weights[:-1] > 0)[grades > 0]
         grades[grades > 0] += np.searchsorted(np.quantile(uses, np.linspace(0, 1, options.levels)[1:-1]), uses)
-    return SeverityModel(terms, *fit_cumulative_link(features, grades, options.levels, options.l1, options.l2))
+    weights, thresholds = fit_cumulative_link(features, grades, options.levels, options.l1, options.l2)
+    used = np.flatnonzero(weights[:-1])
+    return SeverityModel(terms[used], weights[[*used, -1]], thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -153,7 +156,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, options: SeverityOption
 
 
 def _telling_terms(sample: DataFrame, options: SeverityOptions) -> np.ndarray:
-    """The hashes of the terms whose excess in toxic documents is least likely to be chance."""
+    """The hashes of all terms that two or more toxic documents use, and that have enough lift."""
 
     def count(texts: pa.Array, are_toxic: pa.Array) -> dict:
         owners, hashes, _ = _terms(texts)
@@ -166,6 +169,4 @@ def _telling_terms(sample: DataFrame, options: SeverityOptions) -> np.ndarray:
     counts = flat_computed(sample, count, "term long, toxic long, harmless long", [TEXT, "grade > 0"])
     counts = counts.groupBy("term").agg(*aliased(toxic="sum(toxic)", harmless="sum(harmless)"))
     lifted = counts.where(f"toxic > 1 AND toxic / {toxic} >= {options.min_lift} * harmless / {harmless}")
-    surprise = f"toxic * ln(toxic / (toxic + harmless) * {toxic + harmless} / {toxic})"
-    best = lifted.orderBy(F.expr(surprise).desc(), "term").limit(options.max_terms)
-    return np.sort(best.select("term").toArrow()["term"].to_numpy())
+    return np.sort(lifted.select("term").toArrow()["term"].to_numpy())

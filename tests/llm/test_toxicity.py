@@ -1,5 +1,8 @@
 """Ordinal regression on known parameters, and toxicity grades on held-out texts."""
 
+import re
+from collections import Counter
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -7,10 +10,10 @@ import pyarrow as pa
 import pytest
 
 from lockstep.llm.ordinal import SparseRows, fit_cumulative_link
-from lockstep.llm.queries import read_corpus_table
-from lockstep.llm.toxicity import fit_severity_model, score_toxicity
-from tests.llm.texts import ODD_TEXTS, documents, numbered, prose, with_clashes
-from tests.support import records_of
+from lockstep.llm.queries import read_corpus_table, toxicity_grades
+from lockstep.llm.toxicity import SeverityOptions, fit_severity_model, score_toxicity
+from tests.llm.texts import ODD_TEXTS, documents, land_corpus, numbered, prose, with_clashes
+from tests.support import records_of, values
 
 # Insults that are made up for the test, by grade.
 INSULTS = ["", "pfuzz", "grobnik", "xathrax"]
@@ -56,3 +59,45 @@ def test_yes_or_no_labels_generalise_to_held_out_documents(spark, test_data_dir)
     assert fmean(row["toxic"] for row in rows if row["label"]) >= 0.9
     assert fmean(row["toxic"] for row in rows if not row["label"]) <= 0.01
     assert {row["grade"] for row in rows} == {0, 1, 2, 3}
+
+
+def test_no_list_of_terms_is_cut(spark):
+    insults = ["".join(letters) for letters in product("bcdfghpqwxyz", repeat=3)]
+    texts = [f"{insult} {copy}" for insult in insults for copy in range(2)] + [f"ja {n}" for n in range(9000)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"int(id < {2 * len(insults)}) AS grade")
+    model = fit_severity_model(documents(spark, numbered(texts)), labels, SeverityOptions(levels=2, l1=0.1))
+    assert len(model.terms) == 2 * len(insults) == 3456 and model.predict(pa.array(insults))["toxic"].all()
+
+
+def test_the_query_equals_a_dense_fit_and_equal_uses_get_one_grade(spark, tmp_path):
+    def terms(text):
+        words = re.findall(r"[^\W\d_]+", (text or "").lower())
+        return Counter(words + [f"{word[:size]}-" for word in words for size in (3, 5, 7) if len(word) >= size])
+
+    def dense_fit(matrix, grades):
+        """Proximal gradient descent on the same penalised likelihood. Gives the chances above each threshold."""
+        weights, cuts, rows = np.zeros(matrix.shape[1]), np.array([-np.inf, 0, 1, 2, np.inf]), np.arange(len(grades))
+        for _ in range(30_000):
+            above = 1 / (1 + np.exp(cuts - (matrix @ weights)[:, None]))
+            upper, lower = above[rows, grades], above[rows, grades + 1]
+            weights -= 0.01 * (matrix[rows].T @ (upper + lower - 1) + 0.05 * weights)
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.01, 0)
+            np.subtract.at(cuts, grades, 0.01 * upper * (1 - upper) / (upper - lower))
+            np.add.at(cuts, grades + 1, 0.01 * lower * (1 - lower) / (upper - lower))
+        return above[:, 1:-1]
+
+    # The thirds of the toxic texts end among those with one use and with two, which all get the lower grade.
+    uses = np.repeat([0, 1, 2, 5], [60, 14, 10, 6])
+    texts = [f"{prose(0, 30)} {seed} {'pfu ' * count}" for seed, count in enumerate(uses)] + ["PFU, pfu!", *ODD_TEXTS]
+    labels = [{"doc_id": number, "toxic": int(count > 0)} for number, count in enumerate(uses)]
+    counts = list(map(terms, texts))
+    toxic, harmless = (Counter(term for own in part for term in own) for part in (counts[60:90], counts[:60]))
+    chosen = [term for term, count in toxic.items() if count > 1 and count / 31 >= 3 * harmless[term] / 61]
+    lengths = [sum(count for term, count in own.items() if term[-1] != "-") / 1000 for own in counts]
+    matrix = np.log1p([[*(own[term] for term in chosen), length] for own, length in zip(counts, lengths)])
+    above = dense_fit(matrix, np.minimum(uses, 3))
+
+    graded = toxicity_grades(spark, land_corpus(tmp_path, numbered(texts), labels))
+    _, severities, grades = zip(*values(graded, "doc_id", "expected_severity", "grade"))
+    assert severities == pytest.approx(above.sum(axis=1), abs=0.02)
+    assert list(grades[:90]) == np.minimum(uses, 3).tolist()
