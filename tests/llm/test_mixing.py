@@ -2,15 +2,18 @@
 
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import cycle
 from random import Random
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from lockstep.llm.mixing import Mixture, apportion, mix_sources, plan_mix
+from lockstep.llm.queries import source_mix
 from tests.brute_force import grouped
 from tests.llm import brute_force
-from tests.llm.texts import ODD_TEXTS, documents, numbered, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, land_corpus, numbered, prose, with_clashes
 from tests.support import records_of, values
 
 SOURCES = {"Z": 150, "a": 1, "b": 2, "c": 40, "é": 12, "😀": 30, None: 25}
@@ -84,3 +87,31 @@ def test_the_mixed_corpus_has_whole_documents_in_the_named_shares(spark):
     assert list(rows[0]) == docs.columns and rows[0]["taken"] == "own"
     assert {row["text"] for row in rows} <= {record["text"] for record in RECORDS}
     assert {row["doc_id"] for row in mixed(1)} != {row["doc_id"] for row in rows}
+
+
+def test_the_query_takes_the_words_that_walking_round_each_source_takes(spark, tmp_path):
+    def lot(*parts):
+        """Spark's hash of several values: each seeds the next, from 42, and nulls are passed over."""
+        seed = 42
+        for part in (part for part in parts if part is not None):
+            seed = xxh64_intdigest(part.encode() if isinstance(part, str) else part.to_bytes(8, "little"), seed)
+        return seed - (seed >> 63 << 64)
+
+    records = [record | {"doc_id": number} for number, record in enumerate(RECORDS)]
+    rings = {}
+    for source, own in grouped(records, lambda row: row.get("source")).items():
+        own = sorted(own, key=lambda row: lot(0, row["doc_id"], row["text"]))
+        rings[source] = [row["doc_id"] for row in own for _ in brute_force.words_of(row["text"])]
+    sources = [*sorted(rings.keys() - {None}), None]
+    sizes = {source: len(rings[source]) for source in sources}
+    targets = brute_force.capped_targets(sizes, dict(zip(sources, cycle((1, 2, 3)))), 3)
+    # So small a mix has blocks of one word, and one shard for each source.
+    votes = {number: Fraction(targets[source]) for number, source in enumerate(sources)}
+    quotas = brute_force.highest_quotients(votes, sum(map(round, targets.values())))
+    taken = Counter(
+        rings[source][(lot(0, source, 0) + word) % sizes[source]]
+        for number, source in enumerate(sources)
+        for word in range(min(quotas[number], 3 * sizes[source]))
+    )
+    found = values(source_mix(spark, land_corpus(tmp_path, records)), "doc_id", "taken")
+    assert found == [(number, taken[number]) for number in range(len(records))]

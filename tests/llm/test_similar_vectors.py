@@ -50,3 +50,9 @@ def test_a_repeated_row_links_with_its_copy_and_one_without_an_id_with_nothing(s
 def test_the_query_equals_its_sql(spark, larger_tables):
     expected = run_sql(larger_tables, sql.NEAR_DUPLICATE_EMBEDDINGS)
     assert_same_rows(records_of(near_duplicate_embeddings(spark, larger_tables)), expected)
+
+
+def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+    vectors = spark.createDataFrame([(1, [3.0, 0.0, 0.0, 0.0], 0), (2, [1.0, 1.0, 1.0, 1.0], 0)], SCHEMA)
+    for min_cosine, links in ((0.5, 1), (0.5 + 1e-12, 0)):
+        assert values(similar_vector_groups(vectors, min_cosine=min_cosine), "n_links") == [links, links]
