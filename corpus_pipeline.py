@@ -1,52 +1,95 @@
 """From raw documents to a deduplicated, redacted, mixed and tokenized training corpus.
 
-Every stage is a function of a session, the documents that the stage before it kept, and the tables'
-folder. All but the last return the columns of the documents table, and no others. Repeated rows are
-reduced to one by the second stage, and a stage that gets no rows returns none.
+Every stage is a function of a session, the documents that the stage before it kept, the tables' folder and
+any models that were fitted beforehand. All but the last return the columns of the documents table, and no
+others. Every stage reads whole texts, however long, and one that gets no rows returns none.
 """
 
+import logging
 from argparse import ArgumentParser
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.llm.languages import fit_language_filters, keep_identified
+from lockstep.llm.languages import LanguageFilters, fit_language_filters, keep_identified
 from lockstep.llm.mixing import mix_sources
 from lockstep.llm.near_duplicates import MinMaxHash, drop_near_duplicates
-from lockstep.llm.pii import fit_to_corpus, redact_personal_data
+from lockstep.llm.pii import SpanFinder, fit_to_corpus, redact_personal_data
 from lockstep.llm.queries import ROTATING_WEIGHTS, default_piece_model, read_corpus_table
-from lockstep.llm.tokenization import encode_texts
+from lockstep.llm.tokenization import PieceModel, encode_texts
+from lockstep.options import require
 from lockstep.session import session_builder
 from lockstep.sources.tables import write_table
 from lockstep.sources.workspace import staged
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+log = logging.getLogger(__name__)
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language. Texts that are null, have no letter or fit no learned language go."""
-    return keep_identified(docs.select(*DOCUMENT_COLUMNS), fit_language_filters(docs))
 
+@dataclass(frozen=True)
+class Models:
+    """What the stages apply. A missing model is fitted to its stage's input, and the tokenizer is the default one."""
 
-def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of texts that share 80% of their five-word shingles, once."""
+    languages: LanguageFilters | None = None
+    personal_data: SpanFinder | None = None
+    pieces: PieceModel | None = None
+
+
+class StageCount(NamedTuple):
+    """How many rows a stage got and gave."""
+
+    stage: str
+    rows_in: int
+    rows_out: int
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str, models: Models = Models()) -> DataFrame:
+    """Set ``lang`` to the predicted language. Texts that are null, have no letter or fit no learned language go.
+
+    A tie goes to the language with more labelled texts, and repeated rows stay repeated. With neither filters
+    nor labels no text can be rejected for its language, so all that have a letter stay as they are.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    filters = models.languages or fit_language_filters(docs)
+    return keep_identified(docs, filters) if filters.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+
+
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str, models: Models = Models()) -> DataFrame:
+    """Keep the smallest doc_id of each group of texts that share 80% of their five-word shingles, once.
+
+    A text that is null or has no word is in no group, and stays. So does a row with a null id.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), MinMaxHash(similarity=0.8, shingle_words=5))
 
 
-def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count ``n_chars`` anew. Every row stays."""
-    redacted = redact_personal_data(docs.select(*DOCUMENT_COLUMNS), fit_to_corpus(docs))
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str, models: Models = Models()) -> DataFrame:
+    """Replace personal data by its kind, and count ``n_chars`` anew.
+
+    Every row stays, also a repeated one. A null or empty text is unchanged, and its ``n_chars`` is null or 0.
+    Overlapping spans become one, of the first one's kind.
+    """
+    redacted = redact_personal_data(docs.select(*DOCUMENT_COLUMNS), models.personal_data or fit_to_corpus(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents, so that the sources weigh 1, 2 and 3 in turn. Texts without words go."""
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, models: Models = Models()) -> DataFrame:
+    """Repeat or leave out whole documents, so that the sources weigh 1, 2 and 3 in turn.
+
+    Texts that are null or have no word go, and a null source is the last. A block that sources have an equal
+    claim to goes to the earlier one, and a seeded hash chooses among documents, so reruns agree.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), ROTATING_WEIGHTS)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its SentencePiece ids in place of its text, and say whether they decode to that text."""
-    encoded = encode_texts(docs.select(*DOCUMENT_COLUMNS), default_piece_model(), verify=True)
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, models: Models = Models()) -> DataFrame:
+    """Give every row its SentencePiece ids in place of its text, and say whether they decode to that text.
+
+    A null or empty text has no tokens, and repeated rows get the same ones.
+    """
+    encoded = encode_texts(docs.select(*DOCUMENT_COLUMNS), models.pieces or default_piece_model(), verify=True)
     return encoded.select("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids", "round_trip")
 
 
@@ -59,21 +102,64 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in a folder. Each one's result is written to the shared folder and reread."""
+def run_counted(spark: SparkSession, sf_dir: str, models: Models = Models()) -> tuple[DataFrame, list[StageCount]]:
+    """Apply the stages to the documents in a folder, and count each one's rows.
+
+    Each result is written to the shared folder and reread. A missing tokenizer is refused before any stage
+    runs, and so are texts with neither a ``lang`` to learn from nor filters to apply.
+    """
+    models = replace(models, pieces=models.pieces or default_piece_model())
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    texts = docs.where("text != ''")
+    can_identify = models.languages.languages if models.languages else not texts.where("lang IS NOT NULL").isEmpty()
+    require(
+        bool(can_identify) or texts.isEmpty(),
+        f"No language can be identified in {sf_dir}: label some texts, or pass filters fitted to labelled ones",
+    )
+
+    counts, rows = [], docs.count()
+    for name, stage in STAGES:
+        docs = staged(stage(spark, docs, sf_dir, models))
+        counts.append(StageCount(name, rows, rows := docs.count()))
+        log.info("%s: %d rows in, %d rows out", *counts[-1])
+    return docs, counts
+
+
+def run(spark: SparkSession, sf_dir: str, models: Models = Models()) -> DataFrame:
+    """The tokenized corpus of `run_counted`, whose counts go to the log."""
+    return run_counted(spark, sf_dir, models)[0]
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, or fit its models for later runs."""
     parser = ArgumentParser(description="Turn raw documents into a tokenized training corpus.")
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
-    parser.add_argument("--output", required=True, help="Parquet table to write")
+    goal = parser.add_mutually_exclusive_group(required=True)
+    goal.add_argument("--output", help="Parquet table to write; each stage's row counts go to OUTPUT_stages")
+    goal.add_argument("--fit", metavar="FOLDER", help="only fit FOLDER/languages and FOLDER/personal_data")
+    parser.add_argument("--languages", help="saved language filters, which documents without labels need")
+    parser.add_argument("--personal-data", help="saved personal data model")
+    parser.add_argument("--tokenizer", help="SentencePiece model file; by default the one in TOKENIZER_DIR")
     args = parser.parse_args()
-    write_table(run(session_builder().getOrCreate(), args.data), args.output)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    spark = session_builder().getOrCreate()
+
+    if args.fit:
+        docs = read_corpus_table(spark, args.data)
+        filters = fit_language_filters(docs)
+        require(bool(filters.languages), f"No text in {args.data} has a lang to learn from")
+        filters.save(spark, f"{args.fit}/languages")
+        fit_to_corpus(docs).save(spark, f"{args.fit}/personal_data")
+        return
+    models = Models(
+        args.languages and LanguageFilters.load(spark, args.languages),
+        args.personal_data and SpanFinder.load(spark, args.personal_data),
+        args.tokenizer and PieceModel.load(args.tokenizer),
+    )
+    tokens, counts = run_counted(spark, args.data, models)
+    write_table(tokens, args.output)
+    write_table(spark.createDataFrame(counts).coalesce(1), f"{args.output.rstrip('/')}_stages")
 
 
 if __name__ == "__main__":

@@ -10,8 +10,8 @@ import pytest
 
 import corpus_pipeline
 from lockstep.llm import queries
-from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, edited, numbered, prose, with_clashes
-from tests.support import records_of
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, edited, land_corpus, numbered, prose, with_clashes
+from tests.support import records_of, values
 
 QUERIES = [
     queries.toxicity_grades,
@@ -50,6 +50,9 @@ def test_each_stages_decisions_reach_the_tokens(spark, tmp_path, piece_model, ca
     rows = records_of(spark.read.parquet(f"{tmp_path}/tokens"))
     assert [stage.columns for stage in stages[:-1]] == [DOCUMENTS.names] * 4
     assert [stage.count() for stage in stages[:3]] == [63, 60, 60]
+    counts = [67, 63, 60, 60, len(rows), len(rows)]
+    expected = zip((name for name, _ in corpus_pipeline.STAGES), counts, counts[1:])
+    assert values(spark.read.parquet(f"{tmp_path}/tokens_stages"), "stage", "rows_in", "rows_out") == sorted(expected)
     assert Counter(row["source"] for row in rows) == pytest.approx({"x": 10, "y": 20, None: 30}, abs=1)
 
     texts = piece_model.decode(pa.array([row["token_ids"] for row in rows])).to_pylist()
@@ -57,6 +60,37 @@ def test_each_stages_decisions_reach_the_tokens(spark, tmp_path, piece_model, ca
     assert {(2, "cc"), (5, "cc")} <= {(row["doc_id"], row["lang"]) for row in rows}
 
 
+def test_an_unlabelled_corpus_is_tokenized_with_saved_models(spark, tmp_path, monkeypatch):
+    def command(line):
+        monkeypatch.setattr("sys.argv", f"corpus_pipeline {line}".split())
+        corpus_pipeline.main()
+
+    labelled = [{"text": prose(seed, lang=lang), "lang": lang} for lang in ("aa", "bb") for seed in range(20)]
+    command(f"--data {land_corpus(tmp_path / 'labelled', labelled)} --fit {tmp_path}")
+    monkeypatch.delattr(corpus_pipeline, "fit_language_filters")
+    monkeypatch.delattr(corpus_pipeline, "fit_to_corpus")
+    texts = [prose(100 + seed, lang=lang) for seed in range(4) for lang in ("aa", "bb", "cc")]
+    models = f"--languages {tmp_path}/languages --personal-data {tmp_path}/personal_data"
+    command(f"--data {land_corpus(tmp_path / 'plain', numbered(texts))} --output {tmp_path}/tokens {models}")
+    expected = [(number, ("aa", "bb")[number % 3], True) for number in range(12) if number % 3 < 2]
+    assert values(spark.read.parquet(f"{tmp_path}/tokens"), "doc_id", "lang", "round_trip") == expected
+
+
+def test_missing_labels_or_a_missing_tokenizer_are_refused_before_any_stage(spark, tmp_path, monkeypatch, calls_of):
+    stages = calls_of(corpus_pipeline, "staged")
+    with pytest.raises(ValueError, match="label some texts"):
+        corpus_pipeline.run(spark, land_corpus(tmp_path, numbered([prose(0)])))
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="Set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, land_corpus(tmp_path, numbered([prose(0)], lang="aa")))
+    assert not stages
+
+
+def test_the_language_stage_alone_rejects_no_text_that_it_cannot_judge(spark):
+    docs = documents(spark, numbered([prose(0), None, "12 34"]))
+    assert values(corpus_pipeline.identify_language(spark, docs, ""), "doc_id", "lang") == [(0, None)]
+
+
 def test_each_stage_takes_odd_rows_as_its_own_input(spark):
     records = numbered([*ODD_TEXTS, prose(0, 30_000)], lang="aa") * 2 + [{}, {"text": prose(1)}]
     docs = with_clashes(documents(spark, records), "score row_key redacted size token_ids")
