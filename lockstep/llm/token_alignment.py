@@ -6,7 +6,6 @@ sides end a token together, so doubling the pointers labels every token with its
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,11 @@ _SEPARATORS = (",", "|", ";", "")
 
 
 def align_tokens(
-    docs: DataFrame, a: Vocabulary, b: Vocabulary, columns: Sequence[str] = tuple(ALIGNMENT_COLUMNS)
+    docs: DataFrame,
+    a: Vocabulary,
+    b: Vocabulary,
+    columns: Sequence[str] = tuple(ALIGNMENT_COLUMNS),
+    memory_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Encode each whole ``text``, with a space in front, by both tokenizers and add the wanted `columns`.
 
@@ -54,10 +57,12 @@ def align_tokens(
     The strings of special tokens are plain text. A text that is null or empty, or that either side's tokens
     do not spell byte for byte, has no tokens. Each row, also a repeated one, is aligned on its own, without
     a shuffle. New columns replace those of their names, all others stay, and an empty table stays empty.
+
+    A task keeps `memory_bytes` of encoded words between its batches, which changes no result.
     """
     require(set(columns) <= set(ALIGNMENT_COLUMNS), f"columns must be among {list(ALIGNMENT_COLUMNS)}")
     schema = ", ".join(f"{name} {ALIGNMENT_COLUMNS[name]}" for name in columns)
-    return with_computed(docs, partial(_align, a, b, columns), schema, slice_size=2 * SLICE_BYTES)
+    return with_computed(docs, _Aligner(a, b, columns, memory_bytes), schema, slice_size=2 * SLICE_BYTES)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -185,11 +190,37 @@ class _Alignment:
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, [*_PAIR, "uses"]))
 
 
-def _align(a: Vocabulary, b: Vocabulary, columns: Sequence[str], texts: pa.Array) -> dict:
-    words = spaced_words(texts)
-    a_encoded, b_encoded = a.encode(words.vocabulary), b.encode(words.vocabulary)
-    is_misspelt = ~(a.spells(a_encoded, words.vocabulary) & b.spells(b_encoded, words.vocabulary))
-    has_tokens = (words.sums(is_misspelt[words.ids]) == 0) & (pc.binary_length(texts).to_numpy() > 0)
-    words = Words(words.vocabulary, words.ids[np.repeat(has_tokens, words.counts)], words.counts * has_tokens)
-    alignment = _Alignment(_Side(a, a_encoded, words), _Side(b, b_encoded, words))
-    return {name: getattr(alignment, name)() for name in columns}
+class _Aligner:
+    """Aligns the batches of one task, and remembers the tokens of the words that it has met, up to a limit."""
+
+    def __init__(self, a: Vocabulary, b: Vocabulary, columns: Sequence[str], memory_bytes: int) -> None:
+        self.a, self.b, self.columns, self.memory_bytes = a, b, columns, memory_bytes
+        self.known: pa.RecordBatch | None = None
+
+    def __call__(self, texts: pa.Array) -> dict:
+        words = spaced_words(texts)
+        encoded = self._recalled(words.vocabulary)
+        is_misspelt = encoded["is_misspelt"].to_numpy(zero_copy_only=False)
+        has_tokens = (words.sums(is_misspelt[words.ids]) == 0) & (pc.binary_length(texts).to_numpy() > 0)
+        words = Words(words.vocabulary, words.ids[np.repeat(has_tokens, words.counts)], words.counts * has_tokens)
+        alignment = _Alignment(_Side(self.a, encoded["a"], words), _Side(self.b, encoded["b"], words))
+        return {name: getattr(alignment, name)() for name in self.columns}
+
+    def _recalled(self, words: pa.Array) -> pa.RecordBatch:
+        """`_encoded` of distinct words. A full memory starts again from these, which hold the frequent ones."""
+        known = self._encoded(words) if self.known is None else self.known
+        # The hash table is built of the batch's words, which are the fewer.
+        hits = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
+        if (is_new := places < 0).any():
+            places[is_new] = len(known) + np.arange(is_new.sum())
+            known = pa.concat_batches([known, self._encoded(words.filter(is_new))])
+        found = known.take(places)
+        self.known = known if known.nbytes <= self.memory_bytes else found
+        return found
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        a_ids, b_ids = self.a.encode(words), self.b.encode(words)
+        is_misspelt = ~(self.a.spells(a_ids, words) & self.b.spells(b_ids, words))
+        return pa.record_batch({"word": words, "a": a_ids, "b": b_ids, "is_misspelt": is_misspelt})

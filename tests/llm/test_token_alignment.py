@@ -88,14 +88,16 @@ def test_pointer_jumping_finds_the_end_of_long_and_branching_chains():
     assert set(terminals(np.minimum(np.arange(100_000) + 1, 99_999))) == {99_999}
 
 
-def test_every_column_equals_the_plain_alignment_of_whole_texts(spark, vocabularies):
+@pytest.mark.parametrize("memory_bytes", [0, 1 << 25])
+def test_every_column_equals_the_plain_alignment_of_whole_texts(spark, settings, vocabularies, memory_bytes):
     dice = Random(1)
     parts = [*"    ab'.1é中😀\n\t\r\x00\x1c\x85\xa0\u2003\u2029\u3000\u180e"]
     parts += ["the", "'s", "<s>", "<|endoftext|>", "<0x41>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(4000)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "a ▁ b", " " * 70, prose(0, 20_000, "bb"), prose(0, 300, "cc")]
     docs = with_clashes(documents(spark, numbered(texts)), "links groups n_a")
-    rows = records_of(align_tokens(docs, *vocabularies))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        rows = records_of(align_tokens(docs, *vocabularies, memory_bytes=memory_bytes))
     assert len(rows) == len(texts)
     for row in rows:
         assert {name: row[name] for name in ALIGNMENT_COLUMNS} == plain_alignment(row["text"]), repr(row["text"])
