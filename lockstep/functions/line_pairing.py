@@ -1,47 +1,96 @@
-"""Pairing the lines of an amendment one to one with those of the filing it corrects, as an Arrow UDF."""
+"""Following the lines of a filing through its amendments, each paired one to one with the lines then in force."""
 
 import sys
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import combinations, count
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 # Executors get this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Line = tuple
 
-def line_slots(lines: list[dict], originals: list[dict]) -> list[str]:
-    """For each line, the place of the original line that it restates, or else a name for it as an added line.
+
+def restated_places(lines: Sequence[Line], earlier: Sequence[Line]) -> dict[int, int]:
+    """For each line that restates one of the `earlier` lines, the place of that one.
 
     Lines that agree in four or three fields are paired first, wherever they stand. Two fields are weak
     evidence, since a filing's lines mostly share day and code, so such a pair must also keep the order of
-    the pairs around it. Of several choices the one nearest to the line's expected place is taken.
+    the pairs around it. Of several choices the one nearest to the line's expected place is taken, and of two
+    equally near the first.
     """
     partners: dict[int, int] = {}
     for fields in (4, 3, 2):
+        settled, free = sorted(partners), defaultdict(list)
+        for other in sorted(set(range(len(earlier))) - set(partners.values())):
+            for values in combinations(enumerate(earlier[other]), fields):
+                free[values].append(other)
+
+        before = -1
         for place, line in enumerate(lines):
+            if place not in partners:
+                after = bisect_right(settled, place)
+                low, high = partners.get(before, -1), partners[settled[after]] if after < len(settled) else len(earlier)
+                allowed = range(low + 1, high) if fields == 2 else range(len(earlier))
+                alike = (free.get(values, ()) for values in combinations(enumerate(line), fields))
+                if (other := _nearest(alike, low + place - before, allowed)) is None:
+                    continue
+                partners[place] = other
+                for values in combinations(enumerate(earlier[other]), fields):
+                    del free[values][bisect_left(free[values], other)]
+            before = place
+    return partners
+
+
+def _nearest(lists: Iterator[Sequence[int]], expected: int, allowed: range) -> int | None:
+    """Of the allowed places in some sorted lists, the one nearest to the expected place."""
+    near = []
+    for places in lists:
+        at = bisect_left(places, min(max(expected, allowed.start), allowed.stop))
+        near += [place for place in places[max(at - 1, 0) : at + 1] if place in allowed]
+    return min(near, key=lambda place: (abs(place - expected), place), default=None)
+
+
+class LinesInForce:
+    """The lines of one filing as its versions so far leave them. Each has a slot that all its versions share."""
+
+    def __init__(self) -> None:
+        self._slots: list[int] = []
+        self._lines: dict[int, Line] = {}
+
+    def amend(self, lines: Sequence[Line]) -> list[int]:
+        """Take in the next version, and give the slot of each of its lines. Lines that it leaves out stay.
+
+        An added line gets a new slot, after that of the line before it. If no line is restated, all go last.
+        """
+        partners = restated_places(lines, [self._lines[slot] for slot in self._slots])
+        slots, added, unused = [], defaultdict(list), count(len(self._slots))
+        anchor = -1 if partners else len(self._slots) - 1
+        for place in range(len(lines)):
             if place in partners:
-                continue
-            before = max((other for other in partners if other < place), default=-1)
-            after = min((other for other in partners if other > place), default=None)
-            low, high = partners.get(before, -1), partners.get(after, len(originals))
-            free = set(range(low + 1, high) if fields == 2 else range(len(originals))) - set(partners.values())
-            alike = [other for other in free if sum(line[name] == originals[other][name] for name in line) == fields]
-            if alike:
-                partners[place] = min((abs(other - low - (place - before)), other) for other in alike)[1]
-
-    # An added line is named by its day and code, so that a later amendment can restate it too.
-    slots, added = [], Counter()
-    for place, line in enumerate(lines):
-        kind = f"{line['trade_date']} {line['code']}"
-        added[kind] += place not in partners
-        slots.append(str(partners.get(place, f"{kind} {added[kind]}")))
-    return slots
-
-
-@F.arrow_udf(ArrayType(StringType()))
-def pair_lines(lines: pa.Array, originals: pa.Array) -> pa.Array:
-    """`line_slots` of each row's two arrays of lines."""
-    return pa.array(list(map(line_slots, lines.to_pylist(), originals.to_pylist())), pa.list_(pa.string()))
+                slots.append(self._slots[anchor := partners[place]])
+            else:
+                slots.append(next(unused))
+                added[anchor].append(slots[-1])
+        self._lines.update(zip(slots, lines, strict=True))
+        self._slots = added[-1] + [slot for at, old in enumerate(self._slots) for slot in (old, *added.get(at, ()))]
+        return slots
+
+
+def assign_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``lines`` of filings that are sorted by ``base`` and version by their ``slots``.
+
+    Only the lines in force are held, however long a chain of amendments is.
+    """
+    current, in_force = None, LinesInForce()
+    for batch in batches:
+        slots = []
+        for base, lines in zip(batch["base"].to_pylist(), batch["lines"].to_pylist(), strict=True):
+            if base != current:
+                current, in_force = base, LinesInForce()
+            slots.append(in_force.amend([tuple(line.values()) for line in lines]))
+        yield batch.drop_columns("lines").append_column("slots", pa.array(slots, pa.list_(pa.int32())))

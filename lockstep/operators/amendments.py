@@ -7,7 +7,7 @@ trade day, code, shares and price. A filing counts once, however many days and f
 from pyspark.sql import DataFrame
 
 from lockstep.functions.dates import iso_day
-from lockstep.functions.line_pairing import pair_lines
+from lockstep.functions.line_pairing import assign_slots
 from lockstep.functions.numbers import decimal_number
 from lockstep.functions.sql import aliased, named
 from lockstep.functions.text import fold
@@ -16,7 +16,7 @@ from lockstep.operators.ownership import explode_transactions, impute_note_price
 from lockstep.operators.skew import lookup
 from lockstep.operators.us_trades import ParsedFilings, project_us_trades
 from lockstep.schemas import US_TRADE_COLUMNS
-from lockstep.sources.workspace import checkpointed
+from lockstep.sources.workspace import checkpointed, staged
 
 _LINE = {
     "trade_date": iso_day("coalesce(transaction.date, period_of_report)"),
@@ -29,7 +29,9 @@ _EQUAL_FIELDS = " + ".join(f"int(line.{name} <=> other.{name})" for name in _LIN
 _SCORE = f"""aggregate(lines, 0L, (score, line) ->
     score + coalesce(nullif(array_max(transform(candidate.lines, other -> {_EQUAL_FIELDS})), 1), 0)
 )"""
-_BEST_ORIGINAL = "max(struct(score, candidate.listed_on, candidate.accession))"
+_BEST = "max(struct(score, candidate.listed_on, candidate.accession))"
+_LISTED_NO_LATER = "candidate.listed_on <= listed_on"
+_LISTED_BEFORE = "(candidate.listed_on, candidate.accession) < (listed_on, accession)"
 
 
 def link_amendments(filings: ParsedFilings) -> DataFrame:
@@ -40,7 +42,7 @@ def link_amendments(filings: ParsedFilings) -> DataFrame:
     """
     described = _described(filings)
     amendments = described.where("is_amendment")
-    found = _best_matches(amendments, described.where("NOT is_amendment"), _BEST_ORIGINAL)
+    found = _best_matches(amendments, described.where("NOT is_amendment"))
     return amendments.join(found, "accession", "left").selectExpr(
         "accession", "listed_on", "xml_url", "best.accession AS original_accession", "best.score"
     )
@@ -49,34 +51,17 @@ def link_amendments(filings: ParsedFilings) -> DataFrame:
 def apply_amendments(filings: ParsedFilings) -> DataFrame:
     """The transactions in force after all amendments, unfiltered, one row per transaction and owner.
 
-    Each amendment is tied to one filing as in `link_amendments`, by names where filer numbers are missing,
-    and its lines are paired one to one with that filing's. The latest version of each line stays. Amendments
-    whose original was never listed are tied to the earliest of them instead.
+    Each amendment is tied to an original as in `link_amendments`, by names where filer numbers are missing. One
+    that is like no original joins the chain of the earlier amendment that it is most like. A chain is applied in
+    order of listing: each amendment's lines are paired one to one with the lines then in force, replace their
+    partners, and are added if they have none.
 
-    ``amends`` is the filing that an amendment was tied to, and null if none was found. ``replaces`` is the
+    ``amends`` is the first filing of an amendment's chain, and null if none was found. ``replaces`` is the
     filing with the first version of a restated line.
     """
     by_name = named(issuer_id="coalesce(issuer_id, issuer_name)", owner_ids="coalesce(owner_ids, owner_names)")
     described = _described(filings).withColumns(by_name)
-    amendments = described.where("is_amendment")
-    linked = checkpointed(_best_matches(amendments, described.where("NOT is_amendment"), _BEST_ORIGINAL))
-    orphans = amendments.join(linked, "accession", "anti")
-    adopted = _best_matches(orphans, orphans, "min(struct(candidate.listed_on, candidate.accession))")
-    ties = linked.selectExpr("accession", "best.accession AS amends").union(
-        adopted.where("accession != best.accession").selectExpr("accession", "best.accession")
-    )
-
-    bases = described.selectExpr("accession AS amends", "lines AS base_lines")
-    paired = amendments.join(lookup(ties, bases, ["amends"]), "accession")
-    paired = paired.select("accession", "amends", pair_lines("lines", "base_lines").alias("slots"))
-    own_slots = "transform(lines, (line, place) -> string(place))"
-    versions = described.join(paired, "accession", "left").selectExpr(
-        *("accession", "accession_url", "form_type", "amends", "coalesce(amends, accession) AS base"),
-        "struct(amends IS NOT NULL AS is_later, listed_on, accession) AS version",
-        f"posexplode(coalesce(slots, {own_slots})) AS (place, slot)",
-        "date_filed",
-    )
-    versions = checkpointed(versions.withColumns(named(transaction_no="place + 1")))
+    versions = checkpointed(_line_versions(described, _chains(described)))
     history = versions.groupBy("base", "slot").agg(*aliased(first="min(version).accession", latest="max(version)"))
     current = lookup(versions, history, ["base", "slot"]).where("version = latest")
 
@@ -86,6 +71,38 @@ def apply_amendments(filings: ParsedFilings) -> DataFrame:
     return trades.select(*leading, "amends", "replaces", *US_TRADE_COLUMNS)
 
 
+def _chains(described: DataFrame) -> DataFrame:
+    """Each tied amendment's accession, with the first filing of its chain as ``amends``."""
+    amendments = described.where("is_amendment")
+    linked = checkpointed(_best_matches(amendments, described.where("NOT is_amendment")))
+    adopted = _best_matches(amendments.join(linked, "accession", "anti"), amendments, _LISTED_BEFORE)
+    ties = staged(linked.union(adopted).selectExpr("accession", "best.accession AS amends"))
+    # Every tie leads to an earlier filing, and each round halves the way that is left to the first.
+    while True:
+        onward = lookup(ties, ties.selectExpr("accession AS amends", "amends AS further"), ["amends"], "left")
+        if onward.where("further IS NOT NULL").isEmpty():
+            return ties
+        ties = staged(onward.selectExpr("accession", "coalesce(further, amends) AS amends"))
+
+
+def _line_versions(described: DataFrame, ties: DataFrame) -> DataFrame:
+    """One row per line of every filing. The versions of a line share their ``base`` filing and their ``slot``.
+
+    Only the filings in chains go through Python. A chain is sequential, so its filings stream through one task.
+    """
+    members = ties.union(ties.selectExpr("amends", "NULL").distinct()).selectExpr("*", "true AS is_chained")
+    filings = described.join(members, "accession", "left").selectExpr(
+        *("accession", "accession_url", "form_type", "date_filed", "amends", "coalesce(amends, accession) AS base"),
+        *("struct(amends IS NOT NULL AS is_later, listed_on, accession) AS version", "is_chained", "lines"),
+    )
+    own_slots = "transform(lines, (line, place) -> place) AS slots"
+    single = filings.where("is_chained IS NULL").selectExpr("* EXCEPT (lines)", own_slots)
+    chained = filings.where("is_chained").repartition("base").sortWithinPartitions("base", "version")
+    slotted = single.union(chained.mapInArrow(assign_slots, single.schema.simpleString()))
+    lines = slotted.selectExpr("* EXCEPT (slots, is_chained)", "posexplode(slots) AS (place, slot)")
+    return lines.withColumns(named(transaction_no="place + 1"))
+
+
 def _described(filings: ParsedFilings) -> DataFrame:
     """One row per filing with a readable document: when it was listed, who filed it for what period, and its lines."""
     accession = aliased(accession=accession_number("accession_url"))
@@ -118,13 +135,13 @@ def _described(filings: ParsedFilings) -> DataFrame:
     return checkpointed(described)
 
 
-def _best_matches(amendments: DataFrame, candidates: DataFrame, best: str) -> DataFrame:
-    """For each amendment with a similar candidate, the aggregate `best` of their ``score`` and ``candidate``."""
+def _best_matches(amendments: DataFrame, candidates: DataFrame, allowed: str = _LISTED_NO_LATER) -> DataFrame:
+    """For each amendment with a similar `allowed` candidate, the score, listed_on and accession of the ``best``."""
     keys = ["issuer_id", "owner_ids", "period_key"]
     # A missing period matches any. With these keys that is an equi-join, which meets every such pair once.
     stated = "concat('period ', period_of_report)"
     asked = f"explode(if(period_of_report IS NULL, array('any'), array({stated}, 'missing'))) AS period_key"
     offered = f"explode(array(coalesce({stated}, 'missing'), 'any')) AS period_key"
     candidates = candidates.selectExpr(*keys[:2], offered, "struct(listed_on, accession, lines) AS candidate")
-    pairs = lookup(amendments.selectExpr("*", asked), candidates, keys).where("candidate.listed_on <= listed_on")
-    return pairs.withColumns(named(score=_SCORE)).where("score > 0").groupBy("accession").agg(*aliased(best=best))
+    pairs = lookup(amendments.selectExpr("*", asked), candidates, keys).where(allowed)
+    return pairs.withColumns(named(score=_SCORE)).where("score > 0").groupBy("accession").agg(*aliased(best=_BEST))

@@ -2,9 +2,11 @@
 
 from collections import Counter
 from datetime import timedelta
+from random import Random
 
 import pytest
 
+from lockstep.functions.line_pairing import LinesInForce, restated_places
 from lockstep.operators.amendments import apply_amendments, link_amendments
 from lockstep.operators.us_trades import ParsedFilings
 from lockstep.queries.catalog import QUERIES
@@ -27,6 +29,27 @@ CASES = {
         [("4", "P 5 10"), ("4/A", "P 5 10", "S 6 20"), ("4/A", "P 5 10", "S 6.5 20")],
         [(2, 0, 0), (2, 1, 1)],
     ),
+    "second of two added lines corrected": (
+        [("4", "P 5 100"), ("4/A", "P 5 100", "P 6 200", "P 7 300"), ("4/A", "P 5 100", "P 7.01 300")],
+        [(1, 1, None), (2, 0, 0), (2, 1, 1)],
+    ),
+    "first of two added lines corrected": (
+        [("4", "P 5 100"), ("4/A", "P 5 100", "P 7 300", "P 6 200"), ("4/A", "P 7.01 300", "P 5 100")],
+        [(1, 2, None), (2, 0, 1), (2, 1, 0)],
+    ),
+    "only an added line corrected, twice": (
+        [
+            ("4", "P 5 10"),
+            ("4/A", "P 5 10", "S 6 20 2025-08-01"),
+            ("4/A", "S 6.5 21 2025-08-01"),
+            ("4/A", "D 6.5 21 2025-08-04"),
+        ],
+        [(1, 0, 0), (3, 0, 1)],
+    ),
+    "a line that drifts from its first version": (
+        [("4", "P 5 10", "G 0 1"), ("4/A", "P 6 11", "G 0 1"), ("4/A", "A 6 11", "G 0 1")],
+        [(2, 0, 0), (2, 1, 0)],
+    ),
     "unrelated trade at the same price": (
         [("4", "P 5 10"), ("4", "P 5 999"), ("4/A", "P 5.1 10"), ("4", "P 5 10")],
         [(1, 0, None), (2, 0, 0), (3, 0, None)],
@@ -78,6 +101,34 @@ def test_each_trade_counts_once(current, name):
     assert sorted(found) == CASES[name][1]
 
 
+def test_indexed_pairing_equals_comparing_every_line_with_every_other():
+    def plain(lines, earlier):
+        partners = {}
+        for fields in (4, 3, 2):
+            for place in (place for place in range(len(lines)) if place not in partners):
+                before = max((other for other in partners if other < place), default=-1)
+                after = min((other for other in partners if other > place), default=None)
+                low, high = partners.get(before, -1), partners.get(after, len(earlier))
+                free = set(range(low + 1, high) if fields == 2 else range(len(earlier))) - set(partners.values())
+                if alike := [at for at in free if sum(a == b for a, b in zip(lines[place], earlier[at])) == fields]:
+                    partners[place] = min((abs(at - low - (place - before)), at) for at in alike)[1]
+        return partners
+
+    dice = Random(1)
+    for _ in range(2000):
+        both = [[tuple(dice.choices([None, 1, 2], k=4)) for _ in range(dice.randrange(9))] for _ in range(2)]
+        assert restated_places(*both) == plain(*both)
+
+
+def test_a_long_chain_of_long_amendments_loses_and_doubles_no_line():
+    dice, in_force, slots = Random(1), LinesInForce(), {}
+    for version in range(8):
+        trades = sorted(dice.sample(range(20_000), 5000))
+        found = in_force.amend([(trade, "P", trade, trade + version / 100) for trade in trades])
+        assert [slots.setdefault(trade, slot) for trade, slot in zip(trades, found)] == found
+    assert len(set(slots.values())) == len(slots)
+
+
 def test_an_amendment_without_an_original_is_marked(current):
     assert [row["amends"] for row in current["nothing alike"]] == [None, None]
     assert [place_of(row["amends"]) for row in current["added line"]] == [0, 0]
