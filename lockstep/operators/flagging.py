@@ -43,6 +43,12 @@ def flag_us(trades: DataFrame, options: FlagOptions = FlagOptions(), scope: Sequ
     return overlay_flags(flagged, _US_BASES[options.by][1]).drop("_day", "_side")
 
 
+def us_buying_groups(trades: DataFrame, options: FlagOptions = FlagOptions(), scope: Sequence[str] = ()) -> DataFrame:
+    """The statistics of the groups that `flag_us` flags, by ``issuer`` and ``day``."""
+    buys = _with_us_day_and_side(trades, options).where("_side = 'buy'")
+    return _us_groups(buys, [*scope, "issuer", "_day"], options).withColumnRenamed("_day", "day")
+
+
 def flag_us_directional(
     trades: DataFrame, direction: str = "both", options: FlagOptions = FlagOptions(), scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -160,4 +166,5 @@ def _with_us_day_and_side(trades: DataFrame, options: FlagOptions) -> DataFrame:
 
 def _us_groups(rows: DataFrame, keys: Sequence[str], options: FlagOptions) -> DataFrame:
     trades = rows.selectExpr(*keys, f"{us_party('buyer')} AS party", f"{decimal_number('price')} AS price")
-    return coordinated_groups(trades, keys, "us", options)
+    # The totals and the medians both read these narrow rows, so the text is scanned and parsed once for both.
+    return coordinated_groups(staged(trades), keys, "us", options)
