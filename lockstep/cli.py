@@ -20,7 +20,7 @@ from lockstep.plans.fi_ingest import ingest_fi
 from lockstep.plans.flagging import Route, flag_files, flag_markets
 from lockstep.plans.merges import merge_and_flag_us, merge_register_rows, merge_us_deliveries
 from lockstep.plans.scoring import SCORERS, score_tables
-from lockstep.plans.us_ingest import backfill_us, ingest_us, read_filing_index
+from lockstep.plans.us_ingest import backfill_us, ingest_us, read_filing_index, repair_us
 from lockstep.queries.catalog import QUERIES
 from lockstep.session import session_builder
 from lockstep.sources.store import TableStore
@@ -54,8 +54,12 @@ def _ingest_us(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill_us(spark: SparkSession, args: Namespace) -> None:
-    """Add the US trades of an index day, or a range of them, to a lasting table."""
-    backfill_us(*_filings(spark, args), args.output, args.start, args.end, _options(FilingOptions, args), args.redo)
+    """Add the US trades of an index day, or a range of them, to a lasting table, or repair them after a refetch."""
+    job = repair_us if args.report else backfill_us
+    how = {"options": _options(FilingOptions, args), "redo": args.redo, "trust_fetch_times": args.trust_fetch_times}
+    trades = job(*_filings(spark, args), args.output, args.start, args.end, **how)
+    if args.report:
+        write_table(trades.where("outcome != 'kept'"), args.report)
 
 
 def _ingest_fi(spark: SparkSession, args: Namespace) -> None:
@@ -246,6 +250,8 @@ def _parser() -> ArgumentParser:
     add("--start", type=date.fromisoformat, required=True, help="first index day")
     add("--end", type=date.fromisoformat, help="last index day (default the first)")
     add("--redo", action="store_true", help="replace days that the table already has")
+    add("--trust-fetch-times", action="store_true", help="find replaced responses by status and fetched_at alone")
+    add("--report", help="write a table here of the trades that this run recovered or took from another document")
 
     add = command("ingest-fi", _ingest_fi, *latest_fi)
     add("--stops", help="write a table here of the page at which each crawl stopped")

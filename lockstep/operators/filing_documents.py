@@ -3,8 +3,11 @@
 Bodies are read into narrow facts, and only those facts are joined to make the choice.
 """
 
+from itertools import batched, chain, pairwise
+
 from pyspark.sql import DataFrame
 
+from lockstep.functions.dates import utc_day
 from lockstep.functions.sql import aliased, literal, literals, named
 from lockstep.functions.text import extract
 from lockstep.functions.urls import INDEX_PAGE_SUFFIX, index_page_url, join_url, remove_dot_segments
@@ -23,6 +26,18 @@ _USUAL_NAMES = ("form4.xml", "primary_doc.xml")
 _IS_INDEX_PAGE = f"(status = 200 AND endswith(url, '{INDEX_PAGE_SUFFIX}'))"
 _XML_HREFS = "regexp_extract_all(body, " + literal(r'(?i)href="([^"]+\.xml)"') + ", 1)"
 
+# What the choice needs of a response, in place of its body.
+RESPONSE_FACTS = (
+    "url",
+    "fetched_at",
+    f"{IS_USABLE_XML} AS is_usable",
+    f"{IS_OWNERSHIP_XML} AS is_ownership",
+    f"if({_IS_INDEX_PAGE}, {_XML_HREFS}, NULL) AS hrefs",
+)
+FETCH_DAY = utc_day("fetched_at")
+# A filter with more ranges of time than this costs more than it prunes.
+_MOST_RANGES = 16
+
 
 def _parent(url: str) -> str:
     return extract(url, "(?s)^(.*)/")
@@ -30,13 +45,7 @@ def _parent(url: str) -> str:
 
 def response_facts(responses: DataFrame) -> DataFrame:
     """The usable XML responses and the index pages, with what the choice needs in place of the body."""
-    return responses.where(f"status = 200 AND ({IS_USABLE_XML} OR {_IS_INDEX_PAGE})").selectExpr(
-        "url",
-        "fetched_at",
-        f"{IS_USABLE_XML} AS is_usable",
-        f"{IS_OWNERSHIP_XML} AS is_ownership",
-        f"if({_IS_INDEX_PAGE}, {_XML_HREFS}, NULL) AS hrefs",
-    )
+    return responses.where(f"status = 200 AND ({IS_USABLE_XML} OR {_IS_INDEX_PAGE})").selectExpr(*RESPONSE_FACTS)
 
 
 def extract_xml_links(facts: DataFrame) -> DataFrame:
@@ -55,7 +64,7 @@ def filing_links(facts: DataFrame) -> DataFrame:
     return links.selectExpr(f"{_parent('index_url')} AS accession_url", "link_no", "xml_url")
 
 
-def usual_candidates(facts: DataFrame) -> DataFrame:
+def usual_candidates(facts: DataFrame, *carried: str) -> DataFrame:
     """The usable responses under a usual name, whatever they hold. A lower preference is better."""
     name = "substring_index(url, '/', -1)"
     return facts.where(f"is_usable AND {name} IN ({literals(_USUAL_NAMES)})").selectExpr(
@@ -64,15 +73,16 @@ def usual_candidates(facts: DataFrame) -> DataFrame:
         "url AS xml_url",
         f"substring_index({name}, '.', 1) AS found_by",
         "fetched_at",
+        *carried,
     )
 
 
-def ownership_addresses(facts: DataFrame) -> DataFrame:
+def ownership_addresses(facts: DataFrame, *carried: str) -> DataFrame:
     """Where ownership documents were landed, and when."""
-    return facts.where("is_ownership").selectExpr("url AS xml_url", "fetched_at")
+    return facts.where("is_ownership").selectExpr("url AS xml_url", "fetched_at", *carried)
 
 
-def linked_candidates(links: DataFrame, addresses: DataFrame) -> DataFrame:
+def linked_candidates(links: DataFrame, addresses: DataFrame, *carried: str) -> DataFrame:
     """The links that lead to an ownership document. Site-wide links make one address a hot key."""
     return lookup(links, addresses, ["xml_url"]).selectExpr(
         "accession_url",
@@ -80,12 +90,13 @@ def linked_candidates(links: DataFrame, addresses: DataFrame) -> DataFrame:
         "xml_url",
         "'index_page' AS found_by",
         "fetched_at",
+        *carried,
     )
 
 
 def best_candidates(filings: DataFrame, candidates: DataFrame) -> DataFrame:
     """The preferred candidate of each listed filing that has one, and how often the filing is listed."""
-    choice = "struct(preference, xml_url, found_by, fetched_at) AS choice"
+    choice = f"struct(preference, {', '.join(candidates.drop('accession_url', 'preference').columns)}) AS choice"
     listed = filings.selectExpr("accession_url", "true AS listed")
     return (
         candidates.selectExpr("accession_url", choice)
@@ -97,20 +108,29 @@ def best_candidates(filings: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def responses_at(responses: DataFrame, urls: DataFrame) -> DataFrame:
-    """The responses at some addresses, which `urls` has as ``url``.
+def facts_at(responses: DataFrame, urls: DataFrame) -> DataFrame:
+    """The `response_facts` at some addresses, which `urls` has as ``url``.
 
-    A scan without bodies first finds when they were fetched. Only that span of the archive is then read whole.
+    A scan without bodies first finds when they were fetched. Only those stretches of the archive are then read whole.
     """
-    wanted = lookup(responses, urls, ["url"], "semi")
-    return fetched_with(wanted, wanted)
+    facts = response_facts(fetched_with(responses, lookup(responses, urls, ["url"], "semi")))
+    # Spark would move a semi-join ahead of the facts, and so shuffle the bodies.
+    return facts.join(urls.distinct(), "url")
 
 
 def fetched_with(responses: DataFrame, others: DataFrame) -> DataFrame:
-    """The responses from the first to the last fetched_at of `others`, by a filter that reaches the scan."""
-    first, last = others.selectExpr("unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))").first()
-    within = f"fetched_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-    return responses.where("false" if first is None else within)
+    """The responses from the ranges of time in which `others` were fetched, by a filter that reaches the scan.
+
+    Only the widest gaps between their days are left out, so a late refetch does not bring in all the time before it.
+    """
+    days = others.groupBy(*aliased(day=FETCH_DAY))
+    days = days.agg(*aliased(first="unix_micros(min(fetched_at))", last="unix_micros(max(fetched_at))"))
+    if not (spans := sorted(days.drop("day").collect())):
+        return responses.where("false")
+    gaps = sorted(((span.last, later.first) for span, later in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    ends = sorted(chain([spans[0].first, spans[-1].last], *gaps[: _MOST_RANGES - 1]))
+    ranges = (f"fetched_at BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in batched(ends, 2))
+    return responses.where(" OR ".join(ranges))
 
 
 def resolve_documents(filings: DataFrame, responses: DataFrame) -> DataFrame:
@@ -122,11 +142,11 @@ def resolve_documents(filings: DataFrame, responses: DataFrame) -> DataFrame:
     filings = staged(filings.select("accession_url"))
     addresses = [f"concat(accession_url, '/{name}')" for name in _USUAL_NAMES] + [index_page_url("accession_url")]
     wanted = filings.selectExpr(f"explode(array({', '.join(addresses)})) AS url")
-    facts = checkpointed(response_facts(responses_at(responses, wanted)))
+    facts = checkpointed(facts_at(responses, wanted))
     usual = usual_candidates(facts)
 
     links = staged(filing_links(facts).join(usual, "accession_url", "anti"))
-    targets = response_facts(responses_at(responses, links.selectExpr("xml_url AS url")))
+    targets = facts_at(responses, links.selectExpr("xml_url AS url"))
     return best_candidates(filings, usual.unionByName(linked_candidates(links, ownership_addresses(targets))))
 
 

@@ -22,10 +22,10 @@ def ownership_bodies(responses: DataFrame) -> DataFrame:
 
 
 def extract_ownership(bodies: DataFrame, options: FilingOptions = FilingOptions()) -> DataFrame:
-    """Add the issuer, owners, transactions and footnotes of each body.
+    """Replace each body by its issuer, owners, transactions and footnotes.
 
     A malformed document does not stop the job. It has well_formed false and null fields, and it
-    alone keeps its body, for the quarantine.
+    alone keeps its body, as malformed_text, for the quarantine.
     """
     # Read through a generator, the document is parsed once however many filters follow.
     parsed = bodies.select("*", F.inline_outer(F.array(parse_ownership("body"))))
@@ -34,14 +34,14 @@ def extract_ownership(bodies: DataFrame, options: FilingOptions = FilingOptions(
         named(
             owner_ciks="owners.cik",
             owners=f"transform(owners, owner -> struct(owner.name AS name, {ten_percent} AS is_ten_percent_owner))",
-            body="if(well_formed, NULL, body)",
+            malformed_text="if(well_formed, NULL, body)",
         )
-    )
+    ).drop("body")
 
 
 def malformed_documents(documents: DataFrame) -> DataFrame:
     """The address and body of each document that could not be parsed."""
-    return documents.where("NOT well_formed").selectExpr("xml_url", "body")
+    return documents.where("NOT well_formed").selectExpr("xml_url", "malformed_text AS body")
 
 
 def extract_note_prices(rows: DataFrame, text_column: str) -> DataFrame:

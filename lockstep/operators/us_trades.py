@@ -1,6 +1,7 @@
 """From index lines and landed responses to the US trade table."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +9,7 @@ from lockstep.functions.dates import iso_day
 from lockstep.functions.numbers import decimal_number
 from lockstep.functions.sql import aliased, named
 from lockstep.models.note_numbers import learned_prices
+from lockstep.operators.catalogue import Catalogue, ScannedCatalogue
 from lockstep.operators.filing_documents import fetched_with, resolve_documents
 from lockstep.operators.filing_index import index_entries
 from lockstep.operators.frames import union_batches
@@ -42,6 +44,11 @@ def project_us_trades(rows: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def listed_filings(lines: DataFrame, options: FilingOptions = FilingOptions()) -> DataFrame:
+    """What the trades need of each Form 4 entry of the lines."""
+    return index_entries(lines, options).selectExpr("index_date", "form_type", "date_filed", "accession_url")
+
+
 def parse_chosen(chosen: DataFrame, responses: DataFrame, options: FilingOptions = FilingOptions()) -> DataFrame:
     """Parse just the chosen documents, once for each accession_url that chose them."""
     wanted = chosen.selectExpr("accession_url", "xml_url")
@@ -59,12 +66,28 @@ class ParsedFilings:
     learned: DataFrame | None
 
     @classmethod
-    def of(cls, lines: DataFrame, responses: DataFrame, options: FilingOptions = FilingOptions()) -> "ParsedFilings":
-        """Resolve and parse the documents that the lines list."""
-        entries = index_entries(lines, options).selectExpr("index_date", "form_type", "date_filed", "accession_url")
+    def of(cls, lines: DataFrame, responses: DataFrame, options: FilingOptions = FilingOptions()) -> Self:
+        """Look up and parse just the documents that the lines list, for lines that cover little of the archive."""
+        entries = listed_filings(lines, options)
         # With its size known, a short list of documents is broadcast and no body is shuffled.
         chosen = staged(resolve_documents(entries, responses).selectExpr("accession_url", "xml_url", "fetched_at"))
-        documents = checkpointed(parse_chosen(chosen, responses, options))
+        return cls.assembled(entries, chosen, checkpointed(parse_chosen(chosen, responses, options)), options)
+
+    @classmethod
+    def of_all(cls, lines: DataFrame, responses: DataFrame, options: FilingOptions = FilingOptions()) -> Self:
+        """The same for lines that cover most of the archive, which is then read once and without shuffling a body."""
+        return cls.in_catalogue(lines, ScannedCatalogue(responses, options), options)
+
+    @classmethod
+    def in_catalogue(cls, lines: DataFrame, catalogue: Catalogue, options: FilingOptions) -> Self:
+        """The same without reading the archive at all."""
+        entries = staged(listed_filings(lines, options))
+        chosen = staged(catalogue.resolve(entries))
+        return cls.assembled(entries, chosen, catalogue.parsed(chosen), options)
+
+    @classmethod
+    def assembled(cls, entries: DataFrame, chosen: DataFrame, documents: DataFrame, options: FilingOptions) -> Self:
+        """Entries whose documents have been chosen and parsed."""
         learned = checkpointed(learned_prices(documents, options.note_model)) if options.note_model else None
         return cls(entries, chosen, documents, options, learned)
 

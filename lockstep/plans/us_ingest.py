@@ -7,19 +7,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.functions.urls import filing_folder
+from lockstep.functions.sql import aliased, named
+from lockstep.operators.catalogue import StoredCatalogue
 from lockstep.operators.filing_index import ENTRY_COLUMNS, decode_index_files, index_entries, split_index_lines
 from lockstep.operators.recency import MAX_LOOKBACK_DAYS, filter_date_range, keep_dates, latest_index_days
 from lockstep.operators.skew import lookup
-from lockstep.operators.us_trades import ParsedFilings
+from lockstep.operators.us_trades import ParsedFilings, listed_filings
 from lockstep.options import FilingOptions, require
 from lockstep.sources.csv_folders import write_trades_csv
 from lockstep.sources.store import TableStore
 from lockstep.sources.tables import read_raw_files, write_quarantine, write_table
-from lockstep.sources.workspace import checkpointed
+from lockstep.sources.workspace import checkpointed, staged
 
 log = logging.getLogger(__name__)
 
+# While a backfill has days to go, this note holds the version of the store that it started from.
+_UNFINISHED = "unfinished_since"
+
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -68,38 +72,69 @@ def backfill_us(
     options: FilingOptions = FilingOptions(),
     redo: bool = False,
     days_per_commit: int = 31,
+    trust_fetch_times: bool = False,
 ) -> DataFrame:
     """Ingest one index day, or an inclusive range, into the store at `path`, and return its trades.
 
-    Each day is a partition, and is recorded with how many index lines and responses had been landed for
-    it. A day is skipped unless more have been landed since, so a restart does only the missing days and
-    the incomplete ones; with `redo` all are replaced. Days are committed `days_per_commit` at a time.
+    Each day is a partition, and is recorded with a digest of its entries and of the versions of the documents
+    that they chose. A rerun replaces exactly the days whose digest has changed, whichever response landed or was
+    replaced, so it leaves what a clean run would. Days are committed `days_per_commit` at a time.
+
+    The responses are kept in a `StoredCatalogue` at ``<path>/catalogue``, and each is parsed only once. One that
+    has left the archive keeps its trades. With `redo` the catalogue and all days of the range are made anew.
     """
     require(days_per_commit >= 1, "days_per_commit must be at least 1")
+    lines = filter_date_range(lines, start, end or start)
     store = TableStore(lines.sparkSession, path)
     store.pin(options=options)
-    landed = _landed_by_day(filter_date_range(lines, start, end or start), responses, options)
-    recorded = store.notes.setdefault("landed", {})
-    missing = sorted(day for day, count in landed.items() if redo or count > recorded.get(day.isoformat(), 0))
+    catalogue = StoredCatalogue(lines.sparkSession, f"{path}/catalogue", trust_fetch_times=trust_fetch_times)
+    catalogue.refresh(responses, options, rebuild=redo)
+
+    entries = staged(listed_filings(lines, options))
+    chosen = staged(catalogue.resolve(entries))
+    digests, recorded = _digests_by_day(lines, entries, chosen), store.notes.setdefault("digests", {})
+    stale = sorted(day for day, digest in digests.items() if redo or digest != recorded.get(day.isoformat()))
+    store.notes.setdefault(_UNFINISHED, store.version)
 
     # A new store gets its empty tables even if there is no day to ingest.
-    while missing or not store.version:
-        days, missing = missing[:days_per_commit], missing[days_per_commit:]
-        filings = ParsedFilings.of(keep_dates(lines, days), responses, options)
+    while stale or not store.version:
+        days, stale = stale[:days_per_commit], stale[days_per_commit:]
+        listed = keep_dates(entries, days)
+        wanted = lookup(chosen, listed, ["accession_url"], "semi")
+        filings = ParsedFilings.assembled(listed, wanted, catalogue.parsed(wanted), options)
         store.replace("trades", filings.trades(), "string(index_date)", [day.isoformat() for day in days])
         quarantine_new(store, filings.malformed())
-        recorded.update({day.isoformat(): landed[day] for day in days})
+        recorded.update({day.isoformat(): digests[day] for day in days})
+        if not stale:
+            del store.notes[_UNFINISHED]
         store.commit()
-        log.info("US backfill: committed %d days, %d to go", len(days), len(missing))
+        log.info("US backfill: committed %d days, %d to go", len(days), len(stale))
     return store.read("trades")
 
 
-def _landed_by_day(lines: DataFrame, responses: DataFrame, options: FilingOptions) -> dict[date, int]:
-    """For each index day, its lines plus the responses in the folders that they list. No body is read."""
-    listed = index_entries(lines, options).select("index_date", "accession_url").distinct()
-    fetched = lookup(responses.selectExpr(f"{filing_folder('url')} AS accession_url"), listed, ["accession_url"])
-    both = lines.where("line != ''").select("index_date").union(fetched.select("index_date"))
-    return dict(both.groupBy("index_date").count().collect())
+def repair_us(
+    lines: DataFrame, responses: DataFrame, path: str, start: date, end: date | None = None, **how: object
+) -> DataFrame:
+    """Run `backfill_us` again after a refetch, and return the trades with what the run did to each filing.
+
+    ``earlier_xml_url`` is the document that the filing's trades came from before. The ``outcome`` is "recovered"
+    if it had none, "kept" if that document still stands, and else "replaced". After a stop, "before" is still
+    the table as the last finished run left it.
+    """
+    store = TableStore(lines.sparkSession, path)
+    before = TableStore(lines.sparkSession, path, store.notes.get(_UNFINISHED, store.version))
+    trades = backfill_us(lines, responses, path, start, end, **how)
+    earlier = before.read("trades", like=trades).groupBy("accession_url").agg(*aliased(earlier_xml_url="min(xml_url)"))
+    outcome = "nvl2(earlier_xml_url, if(earlier_xml_url = xml_url, 'kept', 'replaced'), 'recovered')"
+    return lookup(trades, earlier, ["accession_url"], "left").withColumns(named(outcome=outcome))
+
+
+def _digests_by_day(lines: DataFrame, entries: DataFrame, chosen: DataFrame) -> dict[date, str]:
+    """For each day that has an index, a sum of hashes of all that its trades depend on. Order does not matter."""
+    resolved = lookup(entries, chosen, ["accession_url"], "left")
+    hashes = resolved.selectExpr("index_date", "xxhash64(date_filed, accession_url, xml_url, version) AS hash")
+    days = hashes.union(lines.where("line != ''").selectExpr("index_date", "0L")).groupBy("index_date")
+    return dict(days.agg(*aliased(digest="string(sum(cast(hash AS decimal(28, 0))))")).collect())
 
 
 def quarantine_new(store: TableStore, malformed: DataFrame) -> None:

@@ -25,7 +25,7 @@ def index_line_audit(spark: SparkSession, data_dir: str, output: str | None = No
 def filings_to_refetch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the work list for the next crawl: the listed filings without a readable document, and why."""
     lines, responses = raw_filings(spark, data_dir)
-    wanted = quality.unreadable_filings(ParsedFilings.of(lines, responses), responses)
+    wanted = quality.unreadable_filings(ParsedFilings.of_all(lines, responses), responses)
     return write_table(wanted, f"{output or new_folder(spark, 'refetch')}/work_list")
 
 

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.operators import ownership
+from lockstep.analytics.replay import replay_daily_runs
 from lockstep.operators import filing_documents as documents
+from lockstep.operators import ownership
 from lockstep.operators.amendments import apply_amendments, link_amendments
 from lockstep.operators.filing_index import calendar_of_indexes, index_entries
 from lockstep.operators.flagging import flag_us
@@ -20,7 +21,7 @@ from lockstep.sources.tables import read_table, write_quarantine, write_table
 from lockstep.sources.workspace import checkpointed, new_folder, staged
 
 _DAYS = 3
-_WIDEST_NET = FilingOptions(BUY_AND_SELL_CODES, ten_percent_only=False, keep_otc=True)
+WIDEST_NET = FilingOptions(BUY_AND_SELL_CODES, ten_percent_only=False, keep_otc=True)
 
 
 def index_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def ownership_documents(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "documents")
     parsed = checkpointed(landed_documents(spark, data_dir))
     write_quarantine(ownership.malformed_documents(parsed), f"{output}/quarantine")
-    return write_table(parsed.drop("body"), f"{output}/documents").selectExpr(
+    return write_table(parsed.drop("malformed_text"), f"{output}/documents").selectExpr(
         "xml_url", "well_formed", "issuer", "ticker", "period_of_report", "remarks", "owners", "transactions"
     )
 
@@ -81,7 +82,7 @@ def owner_name_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def us_ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, by index day and in total, what the US ingest scans and what each filter leaves."""
     lines, responses = raw_filings(spark, data_dir)
-    return ParsedFilings.of(lines, responses).funnel(lines)
+    return ParsedFilings.of_all(lines, responses).funnel(lines)
 
 
 def us_ingest_latest_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,7 +95,7 @@ def us_ingest_latest_days(spark: SparkSession, data_dir: str, output: str | None
 def us_ingest_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the buys and sells of all index days, for any ticker and any owner but individuals."""
     lines, responses = raw_filings(spark, data_dir)
-    return backfill_us(lines, responses, output or new_folder(spark, "us-backfill"), date.min, date.max, _WIDEST_NET)
+    return backfill_us(lines, responses, output or new_folder(spark, "us-backfill"), date.min, date.max, WIDEST_NET)
 
 
 def us_filings_to_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -106,14 +107,20 @@ def us_filings_to_flags(spark: SparkSession, data_dir: str, output: str | None =
 def us_filings_to_directional_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The same run with the widest net: any ticker and any stake, buying and selling flagged apart."""
     run_folder = output or new_folder(spark, "us-daily")
-    return filings_to_flags(*raw_filings(spark, data_dir), run_folder, _DAYS, filings=_WIDEST_NET, direction="both")
+    return filings_to_flags(*raw_filings(spark, data_dir), run_folder, _DAYS, filings=WIDEST_NET, direction="both")
+
+
+def us_daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test the daily routine on what had landed each day: the groups it catches, misses and flags wrongly."""
+    replayed = replay_daily_runs(*raw_filings(spark, data_dir), _DAYS, FilingOptions(BUY_AND_SELL_CODES))
+    return replayed.withColumnRenamed("day", "filing_date")
 
 
 def us_amendment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each amendment to the one filing that it corrects, and list those that find no original."""
-    return link_amendments(ParsedFilings.of(*raw_filings(spark, data_dir)))
+    return link_amendments(ParsedFilings.of_all(*raw_filings(spark, data_dir)))
 
 
 def us_apply_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace amended transactions by their corrections, and flag what is left, so each trade counts once."""
-    return flag_us(staged(apply_amendments(ParsedFilings.of(*raw_filings(spark, data_dir)))))
+    return flag_us(staged(apply_amendments(ParsedFilings.of_all(*raw_filings(spark, data_dir)))))

@@ -28,18 +28,20 @@ def partitions_of(rows: DataFrame, partition_by: str) -> list[str]:
 
 
 class TableStore:
-    """The tables of one job, as of the last commit plus this object's own writes.
+    """The tables of one job, as of the last commit, or an earlier `version`, plus this object's own writes.
 
     Attributes:
         version: How many commits there have been.
         notes: Small JSON values that are committed together with the tables.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
         self.spark = spark
         self.path = path
         self._files = FileSystem(spark, path)
-        self.version = int((self._files.last_name(f"{path}/commits/*.json") or "0").removesuffix(".json"))
+        if version is None:
+            version = int((self._files.last_name(f"{path}/commits/*.json") or "0").removesuffix(".json"))
+        self.version = version
         last = json.loads(self._files.read_text(self._commit_file(self.version))) if self.version else {}
         self.notes: dict = last.get("notes", {})
         self._schemas: dict[str, dict] = last.get("schemas", {})

@@ -9,6 +9,7 @@ from lockstep.functions.dates import period_label, register_day
 from lockstep.functions.sql import aliased
 from lockstep.functions.urls import filing_year
 from lockstep.operators import filing_documents as documents
+from lockstep.operators.catalogue import StoredCatalogue
 from lockstep.operators.filing_index import index_entries
 from lockstep.operators.register_pages import extract_register_rows
 from lockstep.operators.skew import lookup
@@ -29,11 +30,17 @@ def stream_us_trades(
     period: str = "month",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the kept trades of arriving index lines to "trades", and bad documents to "quarantine"."""
+    """Append the kept trades of arriving index lines to "trades", and bad documents to "quarantine".
+
+    The responses are taken into a `StoredCatalogue` at ``<path>/catalogue`` when the stream starts. Batches read
+    only that, so they also see what a later `refresh` of it adds while the stream runs.
+    """
+    catalogue = f"{path}/catalogue"
+    StoredCatalogue(lines.sparkSession, catalogue, period).refresh(responses, options)
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         store.pin(options=options, period=period)
-        filings = ParsedFilings.of(batch, responses, options)
+        filings = ParsedFilings.in_catalogue(batch, StoredCatalogue(store.spark, catalogue, period), options)
         store.append("trades", filings.trades(), period_label("index_date", period))
         quarantine_new(store, filings.malformed())
 

@@ -1,5 +1,6 @@
 """The queries that SQL cannot state, as plain loops over the standard library's own parsers."""
 
+import copy
 import csv
 import gzip
 import io
@@ -461,6 +462,32 @@ class Filings:
         rows = self.stream_us_ingest(codes, strict)
         return [pick(row, *US_TRADE_COLUMNS) for row in rows if row["index_date"] in days[-3:]]
 
+    def _passing_groups(self, days, last_fetch_day):
+        run = copy.copy(self)
+        vars(run).pop("_scanned", None)
+        known = {url for url, row in self.responses.items() if row["fetched_at"].date() <= last_fetch_day}
+        for name in ("responses", "usable", "parsed", "documents"):
+            setattr(run, name, {url: value for url, value in getattr(self, name).items() if url in known})
+        run.chosen = {row["accession_url"]: row["xml_url"] for row in run.filing_documents()}
+        flagged = flag_us([row for row in run.stream_us_ingest(ALL_CODES) if row["index_date"] in days])
+        return {(row["issuer"], row["filing_date"]): row["coordinated_buyers"] for row in flagged if row["coordinated"]}
+
+    def us_daily_run_replay(self):
+        days = sorted({row["index_date"] for row in self.lines if row["line"]})
+        taken = {run: [day for day in days if 0 <= (run - day).days < 14][-3:] for run in days}
+        runs = {run: self._passing_groups(taken[run], run) for run in days}
+        hindsight = self._passing_groups(days, datetime.max.date())
+        for group in set(hindsight).union(*runs.values()):
+            passing = [run for run in days if group in runs[run]]
+            yield dict(zip(("issuer", "filing_date"), group)) | {
+                "passing_runs": len(passing),
+                "first_run": min(passing, default=None),
+                "last_run": max(passing, default=None),
+                "first_parties": runs[passing[0]][group] if passing else None,
+                "hindsight_parties": hindsight.get(group, 0),
+                "verdict": "missed" if not passing else "caught" if group in hindsight else "false_alarm",
+            }
+
     def us_filings_to_flags(self):
         return flag_us(self.us_ingest_latest_days(ALL_CODES))
 

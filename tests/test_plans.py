@@ -85,6 +85,32 @@ def test_us_flagger_stays_in_the_jvm_and_windows_nothing(spark, sample_tables, p
     assert not re.search("Python|Window|Cartesian|NestedLoop|SinglePartition|collect_", plans)
     tested_columns = "buyer:string,issuer:string,filing_date:string,price:string,transaction_code:string"
     assert f"ReadSchema: struct<{tested_columns}>" in plans
+    assert plans.count("us_trades.parquet") == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "most_reads", "most_shuffles"),
+    [
+        ("us_ingest_latest_days", 3, 1),
+        ("us_ingest_funnel", 1, 0),
+        ("us_ingest_backfill", 1, 0),
+        ("us_daily_run_replay", 1, 0),
+        ("us_amendment_links", 1, 0),
+        ("filings_to_refetch", 1, 0),
+        ("stream_us_ingest", 1, 0),
+    ],
+)
+def test_bodies_are_seldom_read_or_shuffled_even_without_broadcasts(
+    spark, sample_tables, settings, stored_steps, capsys, name, most_reads, most_shuffles
+):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        for step in [QUERIES[name](spark, sample_tables), *stored_steps]:
+            # The quarantine's step only gathers the few malformed documents into one file.
+            if step.columns != ["xml_url", "body"]:
+                step.explain("formatted")
+    plans = capsys.readouterr().out
+    assert 1 <= len(re.findall(r"\) Scan parquet.*\nOutput .*\bbody#", plans)) <= most_reads
+    assert len(re.findall(r"\) Exchange\nInput .*\bbody#", plans)) <= most_shuffles
 
 
 def test_register_copies_are_dropped_before_the_shuffle(spark, sample_tables, plan_of, stored_steps):
