@@ -6,6 +6,7 @@ sides end a token together, so doubling the pointers labels every token with its
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.sql import aliased, named
 from lockstep.llm.arrays import Words, binaries, offsets_of, owners_of, text_bytes
-from lockstep.llm.frames import SLICE_BYTES, set_aside, with_computed
+from lockstep.llm.frames import SLICE_BYTES, set_aside, slices, with_computed
 from lockstep.llm.vocabularies import Vocabulary, spaced_words
 from lockstep.operators.skew import lookup
 from lockstep.options import require
@@ -34,6 +35,8 @@ ALIGNMENT_COLUMNS = {
     "links": "array<struct<a_id: int, b_id: int, uses: int>>",
 }
 
+# Large lots share more of their words, while the arrays of small ones stay in the processor's cache.
+_ENCODED_BYTES, _ALIGNED_WORDS = 5 * SLICE_BYTES, 1 << 14
 _PAIR = ["a_id", "b_id"]
 # What follows an id in the written groups: within a side, after a group's first side, after a group, and last.
 _WITHIN_SIDE, _AFTER_SIDE, _AFTER_GROUP, _AT_END = range(4)
@@ -62,7 +65,7 @@ def align_tokens(
     """
     require(set(columns) <= set(ALIGNMENT_COLUMNS), f"columns must be among {list(ALIGNMENT_COLUMNS)}")
     schema = ", ".join(f"{name} {ALIGNMENT_COLUMNS[name]}" for name in columns)
-    return with_computed(docs, _Aligner(a, b, columns, memory_bytes), schema, slice_size=2 * SLICE_BYTES)
+    return with_computed(docs, _Aligner(a, b, columns, memory_bytes), schema, slice_size=_ENCODED_BYTES)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -126,8 +129,8 @@ class _Side:
 class _Alignment:
     """The groups and links of some texts. Each of `ALIGNMENT_COLUMNS` is the method of its name."""
 
-    def __init__(self, a: _Side, b: _Side) -> None:
-        self.a, self.b = a, b
+    def __init__(self, a: _Side, b: _Side, numerals: pa.Array) -> None:
+        self.a, self.b, self.numerals = a, b, numerals
         self.a_to_b, self.b_to_a = a.pointers(b), b.pointers(a)
         # Two tokens that end together point at each other. The first side's is made the end of the chain.
         own = np.arange(len(a.ids), dtype=np.int32)
@@ -169,13 +172,11 @@ class _Alignment:
         b_separators[b_lasts] = _AFTER_GROUP
         b_separators[b.offsets[1:][self.n_b() > 0] - 1] = _AT_END
 
-        size = max(a.vocabulary_size, b.vocabulary_size)
+        size = len(self.numerals) // len(_SEPARATORS)
         entries = np.empty(len(a.ids) + len(b.ids), np.int32)
         entries[np.arange(len(a.ids)) + np.append(0, b_lasts + 1)[self.a_labels]] = a_separators * size + a.ids
         entries[np.arange(len(b.ids)) + (a_lasts + 1)[self.b_labels]] = b_separators * size + b.ids
-        numerals = pa.array(np.arange(size)).cast(pa.string())
-        written = pa.concat_arrays([pc.binary_join_element_wise(numerals, mark, "") for mark in _SEPARATORS])
-        data, offsets = text_bytes(written.cast(pa.large_binary()).take(entries))
+        data, offsets = text_bytes(self.numerals.take(entries))
         return binaries(data, offsets[a.offsets + b.offsets]).view(pa.large_string())
 
     def links(self) -> pa.Array:
@@ -197,14 +198,25 @@ class _Aligner:
         self.a, self.b, self.columns, self.memory_bytes = a, b, columns, memory_bytes
         self.known: pa.RecordBatch | None = None
 
-    def __call__(self, texts: pa.Array) -> dict:
+    def __call__(self, texts: pa.Array) -> pa.RecordBatch:
         words = spaced_words(texts)
         encoded = self._recalled(words.vocabulary)
         is_misspelt = encoded["is_misspelt"].to_numpy(zero_copy_only=False)
         has_tokens = (words.sums(is_misspelt[words.ids]) == 0) & (pc.binary_length(texts).to_numpy() > 0)
         words = Words(words.vocabulary, words.ids[np.repeat(has_tokens, words.counts)], words.counts * has_tokens)
-        alignment = _Alignment(_Side(self.a, encoded["a"], words), _Side(self.b, encoded["b"], words))
-        return {name: getattr(alignment, name)() for name in self.columns}
+        results, offsets = [], words.offsets
+        for rows in slices(words.counts, _ALIGNED_WORDS):
+            some = Words(words.vocabulary, words.ids[offsets[rows.start] : offsets[rows.stop]], words.counts[rows])
+            alignment = _Alignment(_Side(self.a, encoded["a"], some), _Side(self.b, encoded["b"], some), self._numerals)
+            results.append(pa.record_batch({name: getattr(alignment, name)() for name in self.columns}))
+        return pa.concat_batches(results)
+
+    @cached_property
+    def _numerals(self) -> pa.Array:
+        """Every id in decimal, once with each of the separators."""
+        numerals = pa.array(np.arange(max(len(self.a.lengths), len(self.b.lengths)))).cast(pa.string())
+        written = [pc.binary_join_element_wise(numerals, separator, "") for separator in _SEPARATORS]
+        return pa.concat_arrays(written).cast(pa.large_binary())
 
     def _recalled(self, words: pa.Array) -> pa.RecordBatch:
         """`_encoded` of distinct words. A full memory starts again from these, which hold the frequent ones."""

@@ -29,7 +29,8 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace() or code == 0x180E
 ]
-_WORDS_PER_SEQUENCE, _SEQUENCES_PER_CALL = 64, 64
+_WORDS_PER_CALL = 256
+_ID_LISTS = pa.large_list(pa.int32())
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -102,10 +103,9 @@ class ByteLevelVocabulary(Vocabulary):
         return pa.array([entry.translate(hidden).encode("latin-1", "replace") for entry in entries], pa.large_binary())
 
     def encode(self, words: pa.Array) -> pa.Array:
-        sequences = batched(words.cast(pa.large_string()).to_numpy(zero_copy_only=False), _WORDS_PER_SEQUENCE)
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)
-            for some in batched(sequences, _SEQUENCES_PER_CALL)
+        encodings = (
+            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0]
+            for some in batched(words.cast(pa.large_string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self.lengths[ids]), text_bytes(words)[1]), ids)
@@ -144,5 +144,5 @@ class PieceVocabulary(Vocabulary):
         bare = pc.binary_replace_slice(words, 0, 1, "").cast(pa.large_string()).to_numpy(zero_copy_only=False)
         # The model gives an empty text no tokens, not even the space that it would put before it.
         lone_space = [self._processor.piece_to_id(_PIECE_SPACE)]
-        encoded = [ids or lone_space for ids in self._processor.encode(bare.tolist(), num_threads=1)]
-        return pa.array(encoded, pa.large_list(pa.int32()))
+        lots = (self._processor.encode(list(some), num_threads=1) for some in batched(bare, _WORDS_PER_CALL))
+        return pa.concat_arrays([pa.array([ids or lone_space for ids in lot], _ID_LISTS) for lot in lots])
