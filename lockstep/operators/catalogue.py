@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.functions.dates import period_label
+from lockstep.functions.sql import aliased
 from lockstep.functions.urls import filing_year
 from lockstep.operators import filing_documents as documents
 from lockstep.operators.ownership import extract_ownership
@@ -86,16 +87,17 @@ class StoredCatalogue(Catalogue):
     def refresh(self, responses: DataFrame, options: FilingOptions = FilingOptions(), rebuild: bool = False) -> None:
         """Take in the responses that are new or replace a known one, in one commit.
 
-        A response that is no longer in the archive stays known, unless the catalogue is to be rebuilt.
+        A refetch may overwrite its row or be appended; of several rows for an address the latest counts. A
+        response that is no longer in the archive stays known, unless the catalogue is to be rebuilt.
         """
         store = self._store
         store.pin(true_values=options.true_values)
         if rebuild or not store.version:
             fresh = ScannedCatalogue(responses, options, self._version)
-            store.replace("addresses", fresh.all_addresses, filing_year("url"))
+            store.replace("addresses", _latest(fresh.all_addresses), filing_year("url"))
             store.replace("documents", fresh.all_documents, self._fetched_in)
         else:
-            landed = responses.selectExpr("url", "fetched_at", f"{self._version} AS version")
+            landed = _latest(responses.selectExpr("url", "fetched_at", f"{self._version} AS version"))
             changed = staged(landed.join(store.read("addresses"), ["url", "version"], "anti"))
             log.info("%d responses are new or replaced", count := changed.count())
             if not count:
@@ -115,8 +117,14 @@ class StoredCatalogue(Catalogue):
         store, year, key = self._store, filing_year("url"), ["xml_url", "version"]
         years = partitions_of(fresh.all_addresses, year)
         others = store.read("addresses", years).join(fresh.all_addresses, "url", "anti")
-        store.replace("addresses", others.unionByName(fresh.all_addresses), year, years)
+        store.replace("addresses", others.unionByName(_latest(fresh.all_addresses)), year, years)
         unknown = lookup(fresh.all_documents, self._documents(fresh.all_documents), key, "anti")
         store.append("documents", unknown, self._fetched_in)
         current = store.read("addresses").selectExpr("url AS xml_url", "version")
         store.compact("documents", lambda rows, period: lookup(rows, current, key, "semi"))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The most recently fetched of the narrow rows of each url."""
+    latest = f"max_by(struct({', '.join(rows.drop('url').columns)}), struct(fetched_at, version))"
+    return rows.groupBy("url").agg(*aliased(latest=latest)).select("url", "latest.*")

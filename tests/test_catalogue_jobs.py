@@ -85,6 +85,14 @@ def test_a_response_that_changes_back_is_not_doubled(spark, tmp_path, settings,
     assert TableStore(spark, str(tmp_path)).read("documents").count() == versions_kept
 
 
+def test_an_appended_refetch_replaces_the_row_before_it(spark, tmp_path):
+    lines, first = frame(spark, "index_lines", [make.index_line(1)]), make.form4(1, CUT_DOCUMENT)
+    both = frame(spark, "responses", [first, make.form4(1) | {"fetched_at": LANDED_AT + timedelta(hours=1)}])
+    assert backfill_us(lines, frame(spark, "responses", [first]), f"{tmp_path}/old", DAY).isEmpty()
+    for store in ("old", "old", "new"):
+        assert values(backfill_us(lines, both, f"{tmp_path}/{store}", DAY), "price") == [10]
+
+
 def test_a_late_refetch_does_not_bring_in_the_time_before_it(spark):
     archive = spark.range(300).selectExpr("id", "timestamp_seconds(id * 86400) AS fetched_at")
     assert values(fetched_with(archive, archive.where("id IN (3, 4, 250)")), "id") == [3, 4, 250]
