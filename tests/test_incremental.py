@@ -49,7 +49,7 @@ def test_three_batches_stopped_before_and_after_a_commit(spark, odd_tables, tmp_
         commit(store)
         assert store.version < 2, "stopped by the test"
 
-    with stopped_at("1.json$"):
+    with stopped_at("store/commits/0*1.json$"):
         catch_up(0)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(TableStore, "commit", commit_and_stop_second_batch)
