@@ -175,8 +175,10 @@ def _mark_of_names(tag: str, values: dict[str, str]) -> int:
     for attribute in ("class",) if tag in _PROSE else ("class", "id"):
         for name in _DESCRIPTIVE.sub("", values[attribute]).split() if attribute in values else ():
             words = set(re.findall("[a-z]+", name))
-            if (is_plain := bool(words & _FURNITURE_WORDS)) or words & _TOPIC_WORDS:
-                says_nothing_else = not words - _FURNITURE_WORDS - _TOPIC_WORDS - _LAYOUT_WORDS
-                signs = is_plain + says_nothing_else + (attribute == "class")
-                mark = max(mark, outline.MARKED if signs > 1 else outline.HINTED)
+            if words & _FURNITURE_WORDS or words & _TOPIC_WORDS:
+                signs = bool(words & _FURNITURE_WORDS), attribute == "class"
+                if words - _FURNITURE_WORDS - _TOPIC_WORDS - _LAYOUT_WORDS:
+                    mark = max(mark, outline.LIKELY if all(signs) else outline.HINTED)
+                else:
+                    mark = max(mark, outline.MARKED if any(signs) else outline.HINTED)
     return mark

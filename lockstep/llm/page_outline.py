@@ -15,8 +15,9 @@ from typing import NamedTuple
 
 # What kind of element a region is.
 PLAIN, MAIN, ARTICLE = range(3)
-# How far its tag or name marks it as furniture. A hint is a word that could as well name a topic.
-UNMARKED, HINTED, MARKED = range(3)
+# How far its tag or name marks it as furniture. A hint could as well name a topic, like "binary-search".
+# A likely name also says something else, like "content-sidebar-wrap".
+UNMARKED, HINTED, LIKELY, MARKED = range(4)
 # The traits of a line, a bit each.
 PARAGRAPH, HEADING, HEADLINE, LINK = 1, 2, 4, 8
 
@@ -61,6 +62,7 @@ class _Content:
     lines: int = 0
     paragraphs: int = 0
     has_headline: bool = False
+    has_linked_title: bool = False
 
 
 class Outline(NamedTuple):
@@ -96,14 +98,25 @@ class Outline(NamedTuple):
         ]
 
     def _settled_marks(self) -> list[int]:
-        """A hint stays one only where other markup contradicts it: by paragraphs in an article, or under a heading."""
-        held, kinds, marks = [0] * len(self.regions), [PLAIN], [UNMARKED]
-        for region, traits, _ in self.blocks:
-            held[region] |= traits * _is_prose(traits)
-        for (parent, kind, mark), traits in zip(self.regions[1:], held[1:], strict=True):
+        """Each mark becomes a mere hint where the region's content contradicts it, and else stands."""
+        own, held = [0] * len(self.regions), [0] * len(self.regions)
+        for region, traits, length in self.blocks:
+            if not traits & LINK:
+                own[region], held[region] = own[region] + length, held[region] | traits
+        sizes = own.copy()
+        for number, (parent, _, mark) in reversed([*enumerate(self.regions)]):
+            if mark in (HINTED, LIKELY):
+                sizes[parent], held[parent] = sizes[parent] + sizes[number], held[parent] | held[number]
+
+        kinds, marks, highest_kind = [PLAIN], [UNMARKED], max(region.kind for region in self.regions)
+        for (parent, kind, mark), traits, size in zip(self.regions[1:], held[1:], sizes[1:], strict=True):
             kinds.append(max(kind, kinds[parent]))
-            is_contradicted = kind or (traits & PARAGRAPH and (kinds[-1] or traits & HEADING))
-            marks.append(MARKED if mark == HINTED and not is_contradicted else mark)
+            is_title = kinds[parent] and traits & HEADLINE
+            has_prose = traits & PARAGRAPH or size >= _STORY_CHARACTERS
+            is_section = kind or (has_prose and (kinds[parent] or traits & HEADING))
+            is_only_story = kinds[parent] == highest_kind and own[parent] < _STORY_CHARACTERS <= size
+            is_contradicted = is_title or (mark == HINTED and is_section) or (mark != MARKED and is_only_story)
+            marks.append(min(mark, HINTED) if is_contradicted else MARKED if mark else UNMARKED)
         return marks
 
     def _contents(self, marks: list[int], shared: Collection[int]) -> list[_Content]:
@@ -112,8 +125,9 @@ class Outline(NamedTuple):
         for number, (parent, kind, _) in enumerate(self.regions):
             owners.append(owners[parent] if marks[number] == HINTED and kind == PLAIN else number)
         for number, (region, traits, length) in enumerate(self.blocks):
+            content, is_shared = contents[owners[region]], number in shared
+            content.has_linked_title |= traits == HEADING | LINK and not content.lines
             if not traits & LINK:
-                content, is_shared = contents[owners[region]], number in shared
                 content.text += length * (1 if _is_prose(traits) else _OUTSIDE_PROSE) * (_SHARED if is_shared else 1)
                 content.lines += 1
                 content.paragraphs += traits & PARAGRAPH
@@ -124,7 +138,8 @@ class Outline(NamedTuple):
         has_containers, in_furniture, scores = any(region.kind for region in self.regions), [], []
         for (parent, kind, _), mark, content in zip(self.regions, marks, contents, strict=True):
             in_furniture.append(bool(in_furniture) and kind != MAIN and (mark == MARKED or in_furniture[parent]))
-            score = content.text * _KIND_WEIGHTS[kind]
+            # An article whose title leads to another page may well be a teaser.
+            score = content.text * _KIND_WEIGHTS[PLAIN if content.has_linked_title else kind]
             if content.has_headline and content.lines > 1:
                 score *= _WITH_HEADLINE
             elif in_furniture[-1]:

@@ -133,6 +133,11 @@ def test_common_layouts_keep_their_articles_alone_and_among_neighbours(spark, tm
         '<article><h1>{0}</h1><section id="binary-search"><p>{1}</p></section><p>{2}<div class="ad">{3}</article>',
         f"<div>{story}</div><article><p>{{3}}</p></article>",
         '<div class="with-ads sidebar-left"><h2>{0}</h2><p>{1}</p><p>{2}</p><div class="promo">{3}</div></div>',
+        '<div><h2>{0}</h2><p>{1} {2}</div><article><h2><a href="/more">More</a></h2><p>{3} {3} {3}</article>',
+        '<article><div class="page-header"><h1>{0}</h1></div><div class="text ad-supported"><p>{1}<p>{2}</div>',
+        '<article><h1>{0}</h1><section id="binary-search"><div id="linear-search">{1} {2}</div></section></article>',
+        f'<article>{story}<div class="hosted-comments"><p>{{1}} {{3}}<p>{{2}} {{3}}</div></article>',
+        f'<main><article>{story}</article><article class="comment-body"><p>{"{1} " * 9}</article></main>',
     ]
     pages, expected = [], []
     for kind, layout in enumerate(layouts):
