@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.functions.dates import period_label
 from lockstep.functions.sql import aliased
-from lockstep.functions.urls import filing_year
+from lockstep.functions.urls import filing_folder, filing_year
 from lockstep.operators import filing_documents as documents
 from lockstep.operators.ownership import extract_ownership
 from lockstep.operators.skew import lookup
@@ -38,10 +38,7 @@ class Catalogue(ABC):
 
     def resolve(self, filings: DataFrame) -> DataFrame:
         """The xml_url, fetched_at and version of the document of each accession_url that has one."""
-        own = self.addresses(filings, "accession_url")
-        usual = documents.usual_candidates(own, "version")
-        links = lookup(documents.filing_links(own), filings, ["accession_url"], "semi")
-        links = staged(links.join(usual, "accession_url", "anti"))
+        usual, links = self._offers(filings)
         targets = documents.ownership_addresses(self.addresses(links, "xml_url"), "version")
         candidates = usual.unionByName(documents.linked_candidates(links, targets, "version"))
         chosen = documents.best_candidates(filings, candidates)
@@ -52,6 +49,13 @@ class Catalogue(ABC):
         wanted = chosen.select("accession_url", "xml_url", "version")
         return staged(lookup(wanted, self._documents(chosen), ["xml_url", "version"]).drop("version", "fetched_at"))
 
+    def _offers(self, filings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The candidates under a usual name, and the links of the filings that have none."""
+        own = self.addresses(filings, "accession_url")
+        usual = documents.usual_candidates(own, "version")
+        links = lookup(documents.filing_links(own), filings, ["accession_url"], "semi")
+        return usual, staged(links.join(usual, "accession_url", "anti"))
+
 
 class ScannedCatalogue(Catalogue):
     """A catalogue in the working space, made by one pass over the responses."""
@@ -106,6 +110,23 @@ class StoredCatalogue(Catalogue):
             self._merge(ScannedCatalogue(bodies, options, self._version))
         store.commit()
 
+    def refresh_for(
+        self, filings: DataFrame, responses: DataFrame, options: FilingOptions = FilingOptions(), rebuild: bool = False
+    ) -> None:
+        """Like `refresh`, but read bodies only from the stretches of the archive that these filings depend on.
+
+        Those hold the responses in the filings' folders or in no filing's. A file in another filing's folder is
+        read apart, once the index pages have shown that it is linked.
+        """
+        located = responses.selectExpr("fetched_at", f"coalesce({filing_folder('url')}, '') AS accession_url")
+        folders = filings.select("accession_url").union(filings.sparkSession.sql("SELECT ''"))
+        within = documents.fetch_ranges(lookup(located, folders, ["accession_url"], "semi"))
+        self.refresh(responses.where(within), options, rebuild)
+
+        linked = lookup(responses, self._offers(filings)[1].selectExpr("xml_url AS url"), ["url"], "semi")
+        if not linked.where(f"NOT ({within})").isEmpty():
+            self.refresh(staged(documents.fetched_with(linked, linked)), options)
+
     def addresses(self, wanted: DataFrame, url: str) -> DataFrame:
         return self._store.read("addresses", partitions_of(wanted, filing_year(url)))
 

@@ -119,18 +119,23 @@ def facts_at(responses: DataFrame, urls: DataFrame) -> DataFrame:
 
 
 def fetched_with(responses: DataFrame, others: DataFrame) -> DataFrame:
-    """The responses from the ranges of time in which `others` were fetched, by a filter that reaches the scan.
+    """The responses from the ranges of time in which `others` were fetched, by a filter that reaches the scan."""
+    return responses.where(fetch_ranges(others))
+
+
+def fetch_ranges(rows: DataFrame) -> str:
+    """A condition on fetched_at that all of the rows meet, as a few ranges.
 
     Only the widest gaps between their days are left out, so a late refetch does not bring in all the time before it.
     """
-    days = others.groupBy(*aliased(day=FETCH_DAY))
+    days = rows.groupBy(*aliased(day=FETCH_DAY))
     days = days.agg(*aliased(first="unix_micros(min(fetched_at))", last="unix_micros(max(fetched_at))"))
     if not (spans := sorted(days.drop("day").collect())):
-        return responses.where("false")
+        return "false"
     gaps = sorted(((span.last, later.first) for span, later in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
     ends = sorted(chain([spans[0].first, spans[-1].last], *gaps[: _MOST_RANGES - 1]))
     ranges = (f"fetched_at BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in batched(ends, 2))
-    return responses.where(" OR ".join(ranges))
+    return " OR ".join(ranges)
 
 
 def resolve_documents(filings: DataFrame, responses: DataFrame) -> DataFrame:

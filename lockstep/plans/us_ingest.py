@@ -80,17 +80,18 @@ def backfill_us(
     that they chose. A rerun replaces exactly the days whose digest has changed, whichever response landed or was
     replaced, so it leaves what a clean run would. Days are committed `days_per_commit` at a time.
 
-    The responses are kept in a `StoredCatalogue` at ``<path>/catalogue``, and each is parsed only once. One that
-    has left the archive keeps its trades. With `redo` the catalogue and all days of the range are made anew.
+    Only the stretches of the archive that the range depends on are read. They go into a `StoredCatalogue` at
+    ``<path>/catalogue``, so each response is parsed once, and one that has left the archive keeps its trades.
+    With `redo` the catalogue and all days of the range are made anew.
     """
     require(days_per_commit >= 1, "days_per_commit must be at least 1")
     lines = filter_date_range(lines, start, end or start)
     store = TableStore(lines.sparkSession, path)
     store.pin(options=options)
     catalogue = StoredCatalogue(lines.sparkSession, f"{path}/catalogue", trust_fetch_times=trust_fetch_times)
-    catalogue.refresh(responses, options, rebuild=redo)
-
     entries = staged(listed_filings(lines, options))
+    catalogue.refresh_for(entries, responses, options, rebuild=redo)
+
     chosen = staged(catalogue.resolve(entries))
     digests, recorded = _digests_by_day(lines, entries, chosen), store.notes.setdefault("digests", {})
     stale = sorted(day for day, digest in digests.items() if redo or digest != recorded.get(day.isoformat()))

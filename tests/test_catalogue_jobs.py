@@ -93,6 +93,18 @@ def test_an_appended_refetch_replaces_the_row_before_it(spark, tmp_path):
         assert values(backfill_us(lines, both, f"{tmp_path}/{store}", DAY), "price") == [10]
 
 
+def test_one_day_reads_only_its_stretch_of_the_archive_and_the_files_that_it_links(spark, tmp_path, calls_of):
+    def older(response, days):
+        return response | {"fetched_at": LANDED_AT - timedelta(days=days)}
+
+    lines, parsed = frame(spark, "index_lines", [make.index_line(1)]), calls_of(catalogue, "extract_ownership")
+    page = make.index_page(1, make.form4(7)["url"])
+    for price in (7, 7, 8):
+        archive = frame(spark, "responses", [page, older(make.form4(8), 30), older(make.form4(7, priced(price)), 60)])
+        assert values(backfill_us(lines, archive, str(tmp_path), DAY), "price") == [price]
+    assert [values(bodies, "url") for bodies in parsed] == [[page["url"]], *[[make.form4(7)["url"]]] * 2]
+
+
 def test_a_late_refetch_does_not_bring_in_the_time_before_it(spark):
     archive = spark.range(300).selectExpr("id", "timestamp_seconds(id * 86400) AS fetched_at")
     assert values(fetched_with(archive, archive.where("id IN (3, 4, 250)")), "id") == [3, 4, 250]
