@@ -15,9 +15,11 @@ method can, and the join becomes a blocked matrix product within each label.
 
 import math
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, exprs, named
@@ -33,6 +35,8 @@ _IS_USABLE = (
 )
 # Rounding must only ever add comparisons, so every bound is loosened by this distance.
 _MARGIN = 1e-6
+# A run has up to so many blocks, as long as it stays within so many vector components.
+_RUN_BLOCKS, _RUN_COMPONENTS = 4, 1 << 20
 
 
 def similar_vector_groups(
@@ -136,30 +140,43 @@ def _core_links(placed: DataFrame) -> DataFrame:
 
 
 def _block_links(placed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """Join each block of a cell's own points to the blocks, own or visiting, of the rings within reach."""
+    """Compare each block of a cell's own points with the blocks, own or visiting, of the rings within reach.
+
+    Blocks are joined in runs, so that one is shuffled once for each run that it meets and not for each block.
+    """
     part = ["cell", "ring", "is_home"]
-    parts = staged(placed.groupBy(*part).agg(*aliased(blocks=f"ceil(count(*) / {block_rows})")))
-    blocks = lookup(placed, parts, part).groupBy(*part, *aliased(block="pmod(xxhash64(member.node), blocks)"))
-    blocks = blocks.agg(*aliased(members="collect_list(member)"))
+    fitting = f"{_RUN_COMPONENTS // block_rows} DIV max(size(member.embedding))"
+    run_rows = f"{block_rows} * least(greatest({fitting}, 1), {_RUN_BLOCKS})"
+    parts = staged(placed.groupBy(*part).agg(*aliased(runs=f"ceil(count(*) / ({run_rows}))")))
+    runs = lookup(placed, parts, part).groupBy(*part, *aliased(run="pmod(xxhash64(member.node), runs)"))
+    runs = runs.agg(*aliased(members="collect_list(member)"))
 
     # Rings three apart can still hold a pair at exactly the radius, once rounding is allowed for.
-    others = {name: f"other_{name}" for name in ("ring", "is_home", "blocks", "block", "members")}
+    others = {name: f"other_{name}" for name in ("ring", "is_home", "runs", "run", "members")}
     own = parts.where("is_home").withColumns(named(other_ring="explode(sequence(ring - 3, ring + 3))"))
     meetings = own.join(parts.withColumnsRenamed(others), ["cell", "other_ring"])
     meetings = meetings.where("NOT other_is_home OR other_ring >= greatest(ring, 1)")
-    tiles = meetings.withColumns(named(block="explode(sequence(0, blocks - 1))")).hint("rebalance", *part, "block")
-    first = "if(other_is_home AND other_ring = ring, block, 0)"
-    tiles = tiles.withColumns(named(other_block=f"explode(sequence({first}, other_blocks - 1))"))
+    tiles = meetings.withColumns(named(run="explode(sequence(0, runs - 1))")).hint("rebalance", *part, "run")
+    first = "if(other_is_home AND other_ring = ring, run, 0)"
+    tiles = tiles.withColumns(named(other_run=f"explode(sequence({first}, other_runs - 1))"))
 
-    tiles = lookup(tiles, blocks, [*part, "block"])
-    tiles = lookup(tiles, blocks.withColumnsRenamed(others), ["cell", "other_ring", "other_is_home", "other_block"])
-    compare = partial(_compare, min_cosine)
+    tiles = lookup(tiles, runs, [*part, "run"])
+    tiles = lookup(tiles, runs.withColumnsRenamed(others), ["cell", "other_ring", "other_is_home", "other_run"])
+    compare = partial(_compare_runs, min_cosine, block_rows)
     return flat_computed(tiles, compare, "node long, neighbour long, links long", ["members", "other_members"], 1)
 
 
+def _compare_runs(min_cosine: float, block_rows: int, *runs: pa.Array) -> pa.RecordBatch:
+    """`_compare` of every pair of blocks from two runs, which may be one run twice."""
+    ordered = [points.take(pc.sort_indices(points.field("node"))) for points in (run.flatten() for run in runs)]
+    left, right = ([points.slice(at, block_rows) for at in range(0, len(points), block_rows)] for points in ordered)
+    is_one_run = left[0].field("node")[0] == right[0].field("node")[0]
+    pairs = combinations_with_replacement(left, 2) if is_one_run else product(left, right)
+    return pa.concat_batches([pa.record_batch(_compare(min_cosine, *pair)) for pair in pairs])
+
+
 def _compare(min_cosine: float, left: pa.Array, right: pa.Array) -> dict:
     """For the linked points of two blocks, their ``links`` in the other and the first point of their component."""
-    left, right = left.flatten(), right.flatten()
     nodes, other_nodes = left.field("node").to_numpy(), right.field("node").to_numpy()
     linked = _directions(left.field("embedding")) @ _directions(right.field("embedding")).T >= min_cosine
     if np.isin(nodes[0], other_nodes):
