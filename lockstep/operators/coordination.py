@@ -15,7 +15,7 @@ from lockstep.functions.sql import all_present, exprs, literal, named
 from lockstep.operators.medians import median_across_tasks, median_in_one_task
 from lockstep.operators.skew import lookup, max_group_rows
 from lockstep.options import FlagOptions
-from lockstep.sources.workspace import checkpointed, staged
+from lockstep.sources.workspace import checkpointed, staged, staged_and_counted
 
 # What the percentage tolerance is a fraction of, given a group's median price.
 _SCALES = {"us": "abs({})", "fi": "greatest({}, 1e-9D)"}
@@ -124,9 +124,9 @@ def _passing(
 
 def _with_medians(groups: DataFrame, trades: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add median_price to rows of `_totals`. A group with too many prices for one task is ranked by many."""
-    groups = staged(groups)
     is_plain = "(priced_trades <= 2 OR min_price = max_price)"
     is_oversized = f"(NOT {is_plain} AND priced_trades > {max_group_rows(groups)})"
+    groups, oversized = staged_and_counted(groups, is_oversized)
     measures = [f"any_value({name}) AS {name}" for name in groups.columns if name not in keys]
 
     def prices(of_groups: str) -> DataFrame:
@@ -135,6 +135,6 @@ def _with_medians(groups: DataFrame, trades: DataFrame, keys: Sequence[str]) ->
     plain = groups.where(is_plain).withColumns(named(median_price="min_price / 2 + max_price / 2"))
     ordinary = prices(f"NOT {is_plain} AND NOT {is_oversized}")
     found = plain.unionByName(median_in_one_task(ordinary, keys, "price", *measures))
-    if groups.where(is_oversized).isEmpty():
+    if not oversized:
         return found
     return found.unionByName(median_across_tasks(checkpointed(prices(is_oversized)), keys, "price", *measures))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.sql import exprs, named
-from lockstep.sources.workspace import checkpointed, staged
+from lockstep.sources.workspace import checkpointed, staged, staged_and_counted
 
 # The session setting for the most rows that one task may be given as a group.
 MAX_GROUP_ROWS = "spark.lockstep.maxGroupRows"
@@ -46,9 +46,10 @@ def max_group_rows(rows: DataFrame) -> int:
 
 def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the groups over the row limit, or None if there are none."""
-    groups = checkpointed(rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows)}").drop("count"))
     # Their true size lets Spark broadcast a short list, so that sorting the rows out shuffles nothing.
-    return None if groups.isEmpty() else staged(groups)
+    large = rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows)}")
+    groups, count = staged_and_counted(large.drop("count"))
+    return groups if count else None
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, oversized: Transform) -> DataFrame:

@@ -9,7 +9,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from lockstep.functions.sql import aliased
 
 _WORKING_FOLDER: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
@@ -55,3 +57,9 @@ def staged(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged_and_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """The `staged` rows, and how many meet a condition. They are counted while written, which spares a job."""
+    counts = Observation()
+    return staged(rows.observe(counts, *aliased(found=f"count_if({condition})"))), counts.get["found"]
