@@ -30,6 +30,13 @@ def csv_fields(record: str) -> str:
     return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
+def ends_within_quotes(line: str, starts_within: bool) -> str:
+    """Whether a quoted field is open at the end of a line, which starts within one or else starts a record."""
+    text = f"""concat('"', {line})""" if starts_within else line
+    is_open = matches(text, rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return f"""if(contains({line}, '"'), {is_open}, {starts_within})"""
+
+
 def csv_header(content: str) -> str:
     """The fields of a file's first record, without reading the rest; null if it has none."""
     return csv_fields(extract(content, rf"\A\ufeff?+(?:\r?\n)*+(?!\z)({_FIELDS})"))

@@ -3,13 +3,15 @@
 Text survives a write and a read exactly. An empty field is null, and ``""`` is the empty string.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lockstep.functions.csv_text import csv_header
+from lockstep.functions.csv_text import csv_fields, csv_header
 from lockstep.functions.numbers import plain_number
-from lockstep.functions.sql import exprs, identifier, named
+from lockstep.functions.sql import exprs, identifier, literals, named
 from lockstep.schemas import unique_names
+from lockstep.sources.csv_splits import read_csv_records
 from lockstep.sources.folders import finish_publishing, publish
 from lockstep.sources.workspace import staged
 
@@ -26,26 +28,25 @@ def read_trades_csv(spark: SparkSession, path: str, schema: StructType | str | N
     with more fields than the header fails the job, since its values would be misplaced or lost.
     """
     finish_publishing(spark, path)
-    reader = spark.read.options(multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_TEXT, **_DIALECT)
     if schema:
-        return reader.csv(path, schema, mode="FAILFAST")
-    header = list(reader.csv(path, header=False).first() or ())
+        return _reader(spark).csv(path, schema, mode="FAILFAST")
+    header = _header(spark, path)
     columns = unique_names(header)
-    with_misfits = StructType([StructField(name, StringType()) for name in [*columns, "_misfit"]])
     # Spark can compare each file's header with the names only if none had to be changed.
-    renamed = columns != header
-    rows = reader.csv(path, with_misfits, header=True, enforceSchema=renamed, columnNameOfCorruptRecord="_misfit")
-    too_long = f"size({csv_header('_misfit')}) > {len(columns)}"
-    refusal = "raise_error(concat('A record has more fields than the header: ', _misfit))"
-    return rows.where(f"if({too_long}, {refusal}, true)").drop("_misfit")
+    reader = _reader(spark).options(enforceSchema=columns != header, columnNameOfCorruptRecord="_misfit")
+    return _refusing_long_records(reader.csv(path, _with_misfits(columns)))
 
 
 def stage_trades_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The same, parsed once into a Parquet table, for a job that reads the rows several times.
 
-    Quoted line breaks keep a CSV file from being split, so one task parses it. Its records are then dealt
-    out in runs that keep their order, and all further work is shared.
+    Spark's reader gives a file with quoted line breaks to one task. It is used only if no file is larger than
+    ``spark.sql.files.maxPartitionBytes``; otherwise the files are parsed in splits. Either way the records are
+    dealt out in runs that keep their order, and all further work is shared.
     """
+    finish_publishing(spark, path)
+    if _has_large_file(spark, path):
+        return staged(_read_in_splits(spark, path, schema))
     rows = read_trades_csv(spark, path, schema)
     numbered = rows.selectExpr("struct(*) AS record", "monotonically_increasing_id() AS place")
     dealt = numbered.selectExpr("*", f"place DIV {_RECORDS_KEPT_TOGETHER} AS run").hint("rebalance", "run")
@@ -64,3 +65,48 @@ def write_trades_csv(rows: DataFrame, path: str, *measures: str) -> dict[str, in
     writer = text.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
     publish(rows.sparkSession, path, writer.csv)
     return counts.get
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_TEXT, **_DIALECT)
+
+
+def _header(spark: SparkSession, path: str) -> list[str | None]:
+    return list(_reader(spark).csv(path, header=False).first() or ())
+
+
+def _with_misfits(columns: list[str]) -> StructType:
+    """Text columns, and ``_misfit`` for the whole of a record that has more or fewer fields."""
+    return StructType([StructField(name, StringType()) for name in [*columns, "_misfit"]])
+
+
+def _refusing_long_records(rows: DataFrame) -> DataFrame:
+    too_long = f"size({csv_header('_misfit')}) >= {len(rows.columns)}"
+    refusal = "raise_error(concat('A record has more fields than the header: ', _misfit))"
+    return rows.where(f"if({too_long}, {refusal}, true)").drop("_misfit")
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is more than one task should read. Only the listing is consulted."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
+
+
+def _read_in_splits(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    """The rows of `read_trades_csv`, with the same field parser and the same refusals."""
+    if schema:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        header, options = fields.names, {"mode": "FAILFAST"}
+    else:
+        header = _header(spark, path)
+        fields, options = _with_misfits(unique_names(header)), {"columnNameOfCorruptRecord": "_misfit"}
+    found, expected = (
+        f"transform({names}, name -> lower(name))"
+        for names in (csv_fields("record"), f"array({literals(name or '' for name in header)})")
+    )
+    refusal = "raise_error(concat('A file has another header than expected: ', record))"
+    records = read_csv_records(spark, path).where(f"if(is_header, if({found} = {expected}, false, {refusal}), true)")
+    options |= _DIALECT | {"header": "false", "nullValue": _UNUSED_NULL_TEXT}
+    # Later filters cannot pass a generator, so they do not parse the record again.
+    rows = records.select(F.inline(F.array(F.from_csv("record", fields.toDDL(), options))))
+    return rows if schema else _refusing_long_records(rows)
