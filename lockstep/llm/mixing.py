@@ -4,23 +4,26 @@ The mix is a number of equal blocks of words. They go to the sources by the high
 targets, and each source's blocks go to its shards in the same way. A shard lays its documents end to
 end in a seeded order, as a ring, and takes its quota of blocks from a seeded block onwards.
 
-Documents are only ever windowed within a shard. The other windows see a few rows per source, or per
-shard of one source.
+Documents are only ever windowed within a shard, and shards within their source. The sources are counted,
+and if they are too many for one task they are ranked and added up in slices, with the same result.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, literal, named
 from lockstep.llm.frames import set_aside
-from lockstep.operators.skew import lookup
+from lockstep.operators.skew import lookup, max_group_rows, with_preceding
 from lockstep.options import require
-from lockstep.sources.workspace import staged
+from lockstep.sources.workspace import staged, staged_and_counted
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 _SIZE = f"bigint(regexp_count(coalesce(text, ''), {_WORD}))"
+_WEIGHT_BITS = 32
+_STRETCH = 4096
 
 
 @dataclass(frozen=True)
@@ -104,60 +107,80 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return restore(plan_mix(rows, mixture).withColumns(named(copy=f"explode(array_repeat(true, {copies}))")))
 
 
-def apportion(parties: DataFrame, votes: str, seats: str, within: Sequence[str], ties: str) -> DataFrame:
+def apportion(
+    parties: DataFrame, votes: str, seats: str, within: Sequence[str], ties: str, sliced: bool = False
+) -> DataFrame:
     """Add each party's ``quota`` of the `seats` of its group `within`, by the Sainte-Laguë rule.
 
     A party's n-th seat has the quotient votes / (2n - 1), and the highest quotients win; of equal ones,
     that of the smaller `ties`, which tells the parties of a group apart. A party's seats lie between its
     shares of the seats less and plus half the number of parties, so only quotients in that range are listed.
+    With `sliced` many tasks share a group, whose keys must then not be null.
     """
-    group = f"PARTITION BY {', '.join(within)}" if within else ""
-    share = f"coalesce(try_divide({votes}, sum({votes}) OVER ({group})), 0)"
-    margin = f"(count(*) OVER ({group}) / 2 + 1)"
-    bounded = parties.withColumns(
+    bounded = _with_totals(parties, within, sliced, all_votes=f"sum({votes})", rivals="count(*)")
+    share, margin = f"coalesce(try_divide({votes}, all_votes), 0)", "(rivals / 2 + 1)"
+    bounded = bounded.withColumns(
         named(
             sure=f"greatest(floor({share} * ({seats} - {margin})), 0)",
             most=f"ceil({share} * ({seats} + {margin}))",
         )
     )
-    bounded = bounded.withColumns(named(open_seats=f"{seats} - sum(sure) OVER ({group})"))
-    claims = bounded.withColumns(named(seat="explode(sequence(sure + 1, greatest(most, sure + 1)))"))
-    rank = f"row_number() OVER ({group} ORDER BY {votes} / (2 * seat - 1) DESC, {ties} NULLS LAST)"
-    claims = claims.withColumns(named(wins=f"{rank} <= open_seats AND {votes} > 0"))
-    return claims.groupBy(*parties.columns).agg(*aliased(quota="min(sure) + count_if(wins)"))
+    bounded = _with_totals(bounded, within, sliced, sure_seats="sum(sure)")
+    # A dominant party has about as many quotients as there are parties, so they are listed in stretches.
+    claims = bounded.selectExpr("*", f"explode(sequence(sure + 1, greatest(most, sure + 1), {_STRETCH})) AS lowest")
+    seat = f"explode(sequence(lowest, least(lowest + {_STRETCH - 1}, greatest(most, lowest))))"
+    claims = claims.withColumns(named(seat=seat))
+    claims = claims.withColumns(named(turn=f"-{votes} / (2 * seat - 1)", is_last=f"{ties} IS NULL", one="1"))
+    claims = with_preceding(claims, within, ["turn", "is_last", ties, "seat"], {"one": "sum"}, sliced=sliced)
+    wins = f"one_before < {seats} - sure_seats AND {votes} > 0"
+    return claims.groupBy(*parties.columns).agg(*aliased(quota=f"min(sure) + count_if({wins})"))
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> str:
+def _with_totals(rows: DataFrame, within: Sequence[str], sliced: bool, **aggregates: str) -> DataFrame:
+    """Give every row the named aggregates of its group. With `sliced` no task gets a whole group."""
+    if sliced:
+        return lookup(rows, staged(rows.groupBy(*within).agg(*aliased(**aggregates))), within)
+    group = f"OVER (PARTITION BY {', '.join(within)})"
+    return rows.withColumns(named(**{name: f"{aggregate} {group}" for name, aggregate in aggregates.items()}))
+
+
+def _whole_numbers(weights: Collection[float]) -> list[str]:
+    """Integer literals in the ratios of the weights, so that no sum depends on the order of its terms."""
+    shift = _WEIGHT_BITS - math.frexp(max(weights))[1]
+    return [f"{math.ceil(math.ldexp(weight, shift))}L" for weight in weights]
+
+
+def _with_weights(sources: DataFrame, mixture: Mixture, sliced: bool) -> DataFrame:
+    weights = mixture.weights
     if isinstance(weights, Mapping):
-        names = {source: "NULL" if source is None else literal(source) for source in weights}
-        cases = (f"WHEN source <=> {names[source]} THEN {literal(weight)}" for source, weight in weights.items())
-        return f"CASE {' '.join(cases)} ELSE 0D END"
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(weights)}"
-    return f"array({', '.join(map(literal, weights))})[{turn}]"
+        names = ("NULL" if source is None else literal(source) for source in weights)
+        cases = map("WHEN source <=> {} THEN {}".format, names, _whole_numbers(weights.values()))
+        return sources.withColumns(named(weight=f"CASE {' '.join(cases)} ELSE 0L END"))
+    sources = sources.withColumns(named(one="1"))
+    ranked = with_preceding(sources, ["mix"], ["is_unnamed", "source"], {"one": "sum"}, sliced=sliced)
+    return ranked.withColumns(named(weight=f"array({', '.join(_whole_numbers(weights))})[one_before % {len(weights)}]"))
 
 
 def _source_quotas(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """Add to (source, source_size) the ``target`` in words, the words of a ``block`` and the ``source_quota``."""
-    sources = sources.withColumns(
-        named(
-            weight=_weight(mixture.weights),
-            supply=f"{mixture.max_epochs} * source_size",
-            total=f"{literal(mixture.scale)} * sum(source_size) OVER ()",
-        )
-    )
+    added = named(mix="0", is_unnamed="source IS NULL", supply=f"{mixture.max_epochs} * source_size")
+    sources, count = staged_and_counted(sources.withColumns(added))
+    sliced = count > max_group_rows(sources)
+    sources = _with_weights(sources, mixture, sliced)
+    sources = _with_totals(sources, ["mix"], sliced, all_words="sum(source_size)", all_weight="sum(weight)")
+    total = f"{literal(mixture.scale)} * all_words"
+
     # Sources run dry in order of supply per weight. If exactly those before one are dry, the rest get this
     # many words per unit of weight. That is too few for a wrong guess, so the true level is the highest.
-    order = "ORDER BY try_divide(supply, weight) NULLS LAST, source"
-    dry = f"sum(supply) OVER ({order} ROWS UNBOUNDED PRECEDING) - supply"
-    rest = f"sum(weight) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    rest += f" - sum(weight) OVER ({order} ROWS UNBOUNDED PRECEDING) + weight"
-    levels = sources.withColumns(named(level=f"if(weight > 0, (total - ({dry})) / ({rest}), 0)"))
-    targets = levels.selectExpr(
-        "source",
-        "source_size",
-        "least(double(supply), weight * max(level) OVER ()) AS target",
-        f"least({mixture.block_words}, greatest(floor(total / {mixture.min_blocks}), 1)) AS block",
+    sources = sources.withColumns(named(lasts="coalesce(try_divide(supply, weight), double('inf'))"))
+    order, sums = ["lasts", "source"], {"supply": "sum", "weight": "sum"}
+    sources = with_preceding(sources, ["mix"], order, sums, sliced=sliced)
+    level = f"max(if(weight > 0, ({total} - supply_before) / (all_weight - weight_before), 0))"
+    targets = _with_totals(sources, ["mix"], sliced, level=level).selectExpr(
+        *("mix", "source", "source_size"),
+        "least(double(supply), weight * level) AS target",
+        f"least({mixture.block_words}, greatest(floor({total} / {mixture.min_blocks}), 1)) AS block",
     )
-    targets = targets.withColumns(named(blocks="bigint(round(sum(bigint(round(target))) OVER () / block))"))
-    quotas = apportion(targets, votes="target", seats="blocks", within=[], ties="source")
+    targets = _with_totals(targets, ["mix"], sliced, words="sum(bigint(round(target)))")
+    quotas = apportion(targets, "target", "bigint(round(words / block))", ["mix"], "source", sliced)
     return quotas.selectExpr("source", "source_size", "target", "block", "quota AS source_quota")

@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from lockstep.llm.mixing import Mixture, apportion, mix_sources, plan_mix
 from lockstep.llm.queries import source_mix
+from lockstep.operators.skew import MAX_GROUP_ROWS
 from tests.brute_force import grouped
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, land_corpus, numbered, prose, with_clashes
@@ -25,7 +26,8 @@ RECORDS = [
 RECORDS += [*RECORDS[:5], *numbered(ODD_TEXTS, source="Z"), *numbered([None], source="blank"), {"text": "no id"}]
 
 
-def test_seats_go_to_the_highest_quotients(spark):
+@pytest.mark.parametrize("sliced", [False, True])
+def test_seats_go_to_the_highest_quotients(spark, sliced):
     dice, rows, expected = Random(1), [], []
     for election in range(60):
         votes = {party: dice.choice([0, 1, 3, 3, 9, dice.randrange(10_000)]) for party in range(dice.randint(1, 9))}
@@ -34,7 +36,7 @@ def test_seats_go_to_the_highest_quotients(spark):
         rows += [(election, party, count, seats) for party, count in votes.items()]
         expected += [(election, *won) for won in brute_force.highest_quotients(votes, seats).items()]
     parties = spark.createDataFrame(rows, "election int, party int, votes long, seats long")
-    found = apportion(parties, "votes", "seats", ["election"], "party")
+    found = apportion(parties, "votes", "seats", ["election"], "party", sliced)
     assert values(found, "election", "party", "quota") == expected
 
 
@@ -73,6 +75,20 @@ def test_a_large_source_has_no_more_shards_than_a_shard_has_documents(spark, sto
     assert values(plan, "doc_id", "taken") == [(doc_id, 4) for doc_id in range(10_000)]
 
 
+@pytest.mark.parametrize("weights", [(0.1, 0.7, 0, 0.3), {"hot": 1, "site 7": 0.2, None: 3}])
+def test_many_sources_are_ranked_in_slices_with_the_same_result(spark, settings, stored_steps, capsys, weights):
+    source = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 100 > 1 THEN concat('site ', id) END"
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "repeat('word ', id % 11) AS text", f"{source} AS source")
+    mixture = Mixture(weights, max_epochs=2, scale=1.5)
+    with settings({MAX_GROUP_ROWS: "1000"}):
+        sliced = plan_mix(docs, mixture)
+    for step in stored_steps:
+        step.explain()
+    windows = re.findall(r"windowspecdefinition\(mix#\d+, (\w+)", capsys.readouterr().out)
+    assert set(windows) == {"_slice"}
+    assert values(sliced, "doc_id", "target", "taken") == values(plan_mix(docs, mixture), "doc_id", "target", "taken")
+
+
 def test_the_mixed_corpus_has_whole_documents_in_the_named_shares(spark):
     def mixed(seed):
         mixture = Mixture(weights={"Z": 1, "c": 3, None: 1}, scale=0.5, seed=seed)
