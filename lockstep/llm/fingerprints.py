@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lockstep.functions.sql import aliased, identifier, literal, named
-from lockstep.llm.frames import set_aside
+from lockstep.llm.frames import set_aside, shuffle_tasks
 from lockstep.options import require
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
@@ -129,7 +129,13 @@ def merge_sketches(rows: DataFrame, keys: Sequence[str], kind: BottomK = BottomK
     rows, restore = set_aside(rows.select(*map(identifier, keys), "sketch"), "sketch")
     keys = rows.columns[:-1]
     hashes = rows.selectExpr(*keys, "explode_outer(sketch) AS hash").distinct()
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY hash NULLS LAST)"
-    smallest = hashes.withColumns(named(rank=rank)).where(f"rank <= {kind.size}")
-    merged = smallest.groupBy(*keys).agg(*aliased(sketch="sort_array(collect_list(hash))"))
+    # Only up to this rank does Spark cut a ranking before its shuffle. Beyond it a salt has to spread the key.
+    if kind.size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        hashes = _smallest(hashes, [*keys, f"pmod(hash, {shuffle_tasks(rows)})"], kind.size)
+    merged = _smallest(hashes, keys, kind.size).groupBy(*keys).agg(*aliased(sketch="sort_array(collect_list(hash))"))
     return restore(merged, n_shingles=kind.distinct_shingles("sketch"))
+
+
+def _smallest(hashes: DataFrame, within: Sequence[str], count: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY hash NULLS LAST)"
+    return hashes.withColumns(named(rank=rank)).where(f"rank <= {count}")

@@ -73,6 +73,15 @@ def test_merged_sketches_equal_the_sketch_of_the_union(spark):
         assert row["sketch"] == sorted(union)[:128] and row["n_shingles"] == pytest.approx(len(union), rel=0.25)
 
 
+@pytest.mark.parametrize(("size", "spreading"), [(128, r"row_number\(\), 128, Partial"), (2000, r"pmod\(hash")])
+def test_no_task_gets_all_hashes_of_a_hot_key_whatever_the_sketch_size(spark, capsys, size, spreading):
+    rows = spark.range(5000).selectExpr("if(id > 0, 'hot', NULL) AS source", "array(2 * id, 2 * id + 1) AS sketch")
+    merged = merge_sketches(rows, ["source"], BottomK(size))
+    merged.explain("formatted")
+    assert re.search(spreading, capsys.readouterr().out)
+    assert {row["source"]: row["sketch"] for row in records_of(merged)} == {None: [0, 1], "hot": [*range(2, size + 2)]}
+
+
 @pytest.mark.parametrize("ids", [[], [5], [None, None], [-(2**63) + 1, 2**63 - 1, 3, 3, 3, None], range(0, 9000, 3)])
 def test_each_row_gets_its_successor_in_descending_order(spark, ids):
     records = [{"doc_id": doc_id, "text": f"text {number:04}"} for number, doc_id in enumerate(ids)]
