@@ -19,6 +19,8 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # The reader turns this text into null. Left at its default, it would do so to the empty string.
 _UNUSED_NULL_TEXT = "\uffff no value \uffff"
 _RECORDS_KEPT_TOGETHER = 4096
+# Parsing in splits is about so many times the work of parsing a file from its beginning.
+_COST_OF_SPLITS = 10
 
 
 def read_trades_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -40,12 +42,12 @@ def read_trades_csv(spark: SparkSession, path: str, schema: StructType | str | N
 def stage_trades_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The same, parsed once into a Parquet table, for a job that reads the rows several times.
 
-    Spark's reader gives a file with quoted line breaks to one task. It is used only if no file is larger than
-    ``spark.sql.files.maxPartitionBytes``; otherwise the files are parsed in splits. Either way the records are
-    dealt out in runs that keep their order, and all further work is shared.
+    Spark's reader gives each file to one task, since quoted fields may hold line breaks. Where one large file
+    would keep the rest of the cluster waiting, the files are parsed in splits instead, with the same result.
+    Either way the records are dealt out in runs that keep their order, and all further work is shared.
     """
     finish_publishing(spark, path)
-    if _has_large_file(spark, path):
+    if _is_worth_splitting(spark, path):
         return staged(_read_in_splits(spark, path, schema))
     rows = read_trades_csv(spark, path, schema)
     numbered = rows.selectExpr("struct(*) AS record", "monotonically_increasing_id() AS place")
@@ -86,10 +88,15 @@ def _refusing_long_records(rows: DataFrame) -> DataFrame:
     return rows.where(f"if({too_long}, {refusal}, true)").drop("_misfit")
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether a file is more than one task should read. Only the listing is consulted."""
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether one task would need longer for the largest file than all tasks for all splits. No content is read."""
     limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
+    tasks = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
+    if tasks <= _COST_OF_SPLITS:
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.selectExpr("nvl(max(length), 0)", "nvl(sum(length), 0)").first()
+    return largest > max(limit, _COST_OF_SPLITS * total / tasks)
 
 
 def _read_in_splits(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:

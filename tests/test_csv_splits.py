@@ -15,8 +15,9 @@ from tests.support import assert_same_rows, records_of
 
 @pytest.fixture
 def splits_of(settings):
-    """A context in which files are cut every so many bytes."""
-    return lambda size: settings({"spark.sql.files.maxPartitionBytes": str(size)})
+    """A context in which files are cut every so many bytes, for a hundred cores."""
+    many_cores = {"spark.sql.files.minPartitionNum": "100"}
+    return lambda size: settings(many_cores | {"spark.sql.files.maxPartitionBytes": str(size)})
 
 
 def parsed(text):
@@ -47,12 +48,21 @@ def test_a_large_file_gives_the_rows_of_a_small_one(spark, tmp_path, splits_of,
     assert_same_rows(records_of(rows), records_of(read_trades_csv(spark, str(tmp_path))))
 
 
-def test_typed_columns_survive_splits(spark, tmp_path, splits_of):
+def test_files_that_keep_the_cores_busy_are_not_split(spark, tmp_path, splits_of, stored_steps):
+    for number in range(12):
+        (tmp_path / f"{number}.csv").write_text("a,b\n" + "1,2\n" * 2000)
+    with splits_of(4000):
+        rows = stage_trades_csv(spark, str(tmp_path))
+    assert (len(stored_steps), rows.count()) == (1, 24_000)
+
+
+def test_typed_columns_survive_splits(spark, tmp_path, splits_of, stored_steps):
     columns = "id", "id / 8 AS price", "date_from_unix_date(int(id)) AS day", r"get(array('', 'a\r\nb'), id % 3) AS c"
     rows, path = spark.range(0, 600, 1, 2).selectExpr(*columns), str(tmp_path / "out")
     write_trades_csv(rows, path)
     with splits_of(4000):
         found = stage_trades_csv(spark, path, rows.schema)
+    assert "starts_quoted" in stored_steps[1].columns
     assert_same_rows(records_of(found), records_of(rows))
 
 
