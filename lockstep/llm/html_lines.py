@@ -22,9 +22,10 @@ _INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _PROSE = (
     dict.fromkeys("blockquote caption dd dt figcaption li p pre td th".split(), outline.PARAGRAPH)
-    | dict.fromkeys("h2 h3 h4 h5 h6".split(), outline.HEADING)
+    | dict.fromkeys(_SUBHEADINGS, outline.HEADING)
     | {"h1": outline.HEADING | outline.HEADLINE}
 )
 _KINDS = {"main": outline.MAIN, "article": outline.ARTICLE}
@@ -37,8 +38,8 @@ _ENDED_BY["tr"] = {"td", "th", "tr"}
 
 # Words in a class or id that mark page furniture, those that may do so or name a topic, and those for layout.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments footer masthead nav navbar "
-    "newsletter popup promo replies sidebar sponsored subscribe".split()
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments footer masthead nav "
+    "navbar newsletter popup promo replies sidebar sponsored subscribe".split()
 )
 _TOPIC_WORDS = frozenset(
     "advertising alert banner consent cookie cookies dialog header menu modal navigation notice pagination related "
@@ -50,6 +51,18 @@ _LAYOUT_WORDS = frozenset(
 )
 # Names that hold such a word but mark no furniture, like "has-sidebar", "tag-cookies" and "post-header".
 _DESCRIPTIVE = re.compile(r"(?<![\w-])(?:(?:has|no|with|tag|category)[-_][\w-]*|(?:article|entry|post)[-_]+header)")
+# Classes of text that only screen readers get, and the schema.org types and properties of furniture.
+_UNSEEN_CLASSES = frozenset("screen-reader-text skip-link sr-only visually-hidden".split())
+_FURNITURE_ITEMS = frozenset("comment sitenavigationelement usercomments wpadblock wpfooter wpheader wpsidebar".split())
+
+# Headings of readers' comments in English, German, French and Spanish. The bare word may as well be a topic.
+_COMMENTS = "(?:comments?|replies|kommentare?|commentaires?|comentarios?)"
+_DISCUSSION = re.compile(
+    rf"(?P<bare>{_COMMENTS}):?|(?:[0-9]+|no|one|readers?'?) {_COMMENTS}:?|{_COMMENTS} ?\([0-9]+\)"
+    r"|(?:[0-9]+|one) (?:comments?|replies|responses?|thoughts?) (?:on|to) [\"“].*|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_COPYRIGHT_NOTICE = re.compile(r"(?:©|copyright (?:©|\(c\)|[0-9]{4}\b)).{0,150}", re.IGNORECASE)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -68,6 +81,7 @@ class _Element(NamedTuple):
     """An open element, with what it inherits from those around it.
 
     `kind` is the highest of any region that it is in. `is_furniture` says that its tag or role leaves no doubt.
+    `discussion` is the tag of the heading that announced readers' comments, for all that comes under it.
     """
 
     tag: str = ""
@@ -76,17 +90,19 @@ class _Element(NamedTuple):
     traits: int = 0
     is_furniture: bool = False
     is_hidden: bool = False
+    discussion: str = ""
 
 
 def parse_page(page: str) -> tuple[list[str], Outline]:
     """The blocks that may be main text, in page order, with references decoded and white space made single spaces.
 
     Left out are scripts, styles, comments, hidden elements, those that by their tag or role are navigation,
-    banners and the like, and bare links outside articles. Unclosed and stray tags are tolerated.
+    banners and the like, and bare links and copyright notices outside articles. Unclosed and stray tags are tolerated.
     """
     texts, found = [], Outline([Region(0, outline.PLAIN, outline.UNMARKED)], [])
     for text, element in _blocks(page, found.regions):
-        if not (element.is_furniture or (element.traits & outline.LINK and element.kind != outline.ARTICLE)):
+        is_incidental = element.traits & outline.LINK or _COPYRIGHT_NOTICE.fullmatch(text)
+        if not (element.is_furniture or (is_incidental and element.kind != outline.ARTICLE)):
             texts.append(text)
             found.blocks.append(Block(element.region, element.traits, len(text)))
     return texts, found
@@ -100,7 +116,7 @@ def page_lines(page: str) -> list[Line]:
 
 def _blocks(page: str, regions: list[Region]) -> list[tuple[str, _Element]]:
     """Each block's text and innermost element, which is a link only if all of the text is. Adds to `regions`."""
-    blocks, pieces, stack, open_tags, position = [], [], [_Element()], Counter(), 0
+    blocks, pieces, stack, open_tags, position, heading_at = [], [], [_Element()], Counter(), 0, 0
 
     def end_block() -> None:
         if elements := [element for piece, element in pieces if not piece.isspace()]:
@@ -123,6 +139,14 @@ def _blocks(page: str, regions: list[Region]) -> list[tuple[str, _Element]]:
             if element.tag == tag:
                 return
 
+    def end_heading(tag: str) -> None:
+        close(tag)
+        if len(blocks) == heading_at + 1 and not blocks[-1][1].traits & outline.LINK:
+            (text, heading), holder = blocks[-1], stack[-1]
+            stack[-1] = _under_heading(tag, text, holder, stack[-2:-1], regions)
+            if heading.region == holder.region:
+                blocks[-1] = text, heading._replace(region=stack[-1].region)
+
     for markup in _MARKUP.finditer(page):
         add_text(page[position : markup.start()])
         position, tag = markup.end(), (markup["tag"] or "").lower()
@@ -130,12 +154,14 @@ def _blocks(page: str, regions: list[Region]) -> list[tuple[str, _Element]]:
             end_block()
         if markup["end"]:
             if open_tags[tag]:
-                close(tag)
+                (end_heading if tag in _SUBHEADINGS else close)(tag)
         elif tag and tag not in _EMPTY and not (tag == "svg" and markup["attributes"].endswith("/")):
             if open_tags["p"] and tag not in _INLINE and tag not in ("button", "svg"):
                 close("p")
             while stack[-1].tag in _ENDED_BY.get(tag, ()):
                 close(stack[-1].tag)
+            if tag in _SUBHEADINGS:
+                heading_at = len(blocks)
             element = _opened(tag, markup["attributes"], stack[-1], regions)
             if element.is_furniture != stack[-1].is_furniture:
                 end_block()
@@ -146,6 +172,24 @@ def _blocks(page: str, regions: list[Region]) -> list[tuple[str, _Element]]:
     return blocks
 
 
+def _under_heading(tag: str, text: str, holder: _Element, around: list[_Element], regions: list[Region]) -> _Element:
+    """The element that holds a heading, as it goes on after it. `around` has its own parent, if any.
+
+    A heading of readers' comments makes the rest of it a region. If an ordinary heading of that rank follows,
+    the region was only a section of the story.
+    """
+    found = _DISCUSSION.fullmatch(text)
+    has_own_discussion = holder.discussion and not any(parent.discussion for parent in around)
+    if has_own_discussion and tag <= holder.discussion:
+        if not found:
+            regions[holder.region] = regions[holder.region]._replace(mark=outline.UNMARKED)
+        holder = holder._replace(region=regions[holder.region].parent, discussion="")
+    if not found or holder.discussion or holder.is_furniture:
+        return holder
+    regions.append(Region(holder.region, outline.PLAIN, outline.HINTED if found["bare"] else outline.LIKELY))
+    return holder._replace(region=len(regions) - 1, discussion=tag)
+
+
 def _opened(tag: str, attributes: str, parent: _Element, regions: list[Region]) -> _Element:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
     if tag in ("html", "body", "main"):
@@ -153,20 +197,30 @@ def _opened(tag: str, attributes: str, parent: _Element, regions: list[Region])
     kind = _KINDS.get(tag) or _KINDS.get(values.get("role"), outline.PLAIN)
     is_hidden = parent.is_hidden or tag == "template" or "hidden" in values
     is_hidden = is_hidden or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = tag in _FURNITURE or (tag == "header" and not parent.kind) or values.get("role") in _FURNITURE_ROLES
+    is_hidden = is_hidden or not _UNSEEN_CLASSES.isdisjoint(values.get("class", "").split())
+    is_furniture = tag in _FURNITURE and (tag, parent.tag) != ("footer", "blockquote")
+    is_furniture = is_furniture or (tag == "header" and not parent.kind) or values.get("role") in _FURNITURE_ROLES
     # A main element within furniture means that the furniture was never closed.
     is_furniture = is_hidden or is_furniture or (parent.is_furniture and kind != outline.MAIN)
 
     if tag in _INLINE:
         # On an inline element a name mostly styles running text, like a comment in a code listing.
         traits = parent.traits | outline.LINK * (tag == "a")
-        return _Element(tag, parent.region, parent.kind, traits, is_furniture, is_hidden)
-    region, mark = parent.region, outline.MARKED if tag == "form" else _mark_of_names(tag, values)
+        return _Element(tag, parent.region, parent.kind, traits, is_furniture, is_hidden, parent.discussion)
+    region, mark = parent.region, outline.MARKED if _declares_furniture(tag, values) else _mark_of_names(tag, values)
+    if kind == outline.ARTICLE and parent.discussion:
+        kind, mark = outline.PLAIN, outline.MARKED
     if (kind or mark) and not is_furniture:
         region = len(regions)
         regions.append(Region(parent.region, kind, mark))
     traits = _PROSE.get(tag, parent.traits & (outline.PARAGRAPH | outline.HEADING))
-    return _Element(tag, region, max(kind, parent.kind), traits, is_furniture, is_hidden)
+    return _Element(tag, region, max(kind, parent.kind), traits, is_furniture, is_hidden, parent.discussion)
+
+
+def _declares_furniture(tag: str, values: dict[str, str]) -> bool:
+    """Whether an element says that it is no content. Whole pages get wrapped in such, so it is only evidence."""
+    items = values.get("itemprop"), values.get("itemtype", "").rpartition("/")[2]
+    return tag == "form" or values.get("aria-hidden") == "true" or not _FURNITURE_ITEMS.isdisjoint(items)
 
 
 def _mark_of_names(tag: str, values: dict[str, str]) -> int:

@@ -148,6 +148,40 @@ def test_common_layouts_keep_their_articles_alone_and_among_neighbours(spark, tm
     assert extracted(spark, tmp_path, pages) == expected
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<h1>T</h1><p>STORY<h2>3 Comments</h2><h4>Ann</h4><p>STORY too<h2>Leave a Reply</h2><p>log in", "T|STORY"),
+        ("<article><div><p>STORY<h3>Kommentare (1)</h3><p>gut</div><p>end</article>", "STORY|end"),
+        ("<article><p>STORY<section><h2>Comments</h2><article><p>STORY too</article></section></article>", "STORY"),
+        ("<p>STORY<h3>2 thoughts on “T”</h3><ol><li>fine<li>STORY too</ol>", "STORY"),
+        ('<p>STORY<div itemprop="comment">a</div><div itemtype="https://schema.org/WPAdBlock"><p>b</div>', "STORY"),
+        ('<article><span class="sr-only">skip</span><p>STORY<div aria-hidden="true">icon</div></article>', "STORY"),
+        ("<p>STORY<div>© 2024 Town News. All rights reserved.</div>", "STORY"),
+        ("<article><p>STORY<h2>Comments</h2><p>They begin with #.</article>", "STORY|Comments|They begin with #."),
+        ("<article><p>STORY<h2>3 Comments</h2><p>a<h2>4 Strings</h2><p>b</article>", "STORY|3 Comments|a|4 Strings|b"),
+        ("<article><h1>T</h1><p>By Ann<h4>3 comments</h4><p>STORY</article>", "T|By Ann|3 comments|STORY"),
+        ('<h1>T</h1><p>STORY<h4><a href="#c">3 comments</a></h4><p>more', "T|STORY|more"),
+        ('<div aria-hidden="true"><article><p>STORY</article></div><div>Sign up</div>', "STORY"),
+        ("<article><p>Copyright 1976 changed the law.</article>", "Copyright 1976 changed the law."),
+        ("<blockquote><p>Stay home.</p><footer>The mayor</footer></blockquote>", "Stay home.|The mayor"),
+    ],
+    ids=lambda value: value[:50],
+)
+def test_comments_and_notices_go_without_a_class_and_their_look_alikes_stay(page, text):
+    story = " ".join(prose(1, 80).split())
+    kept = [line.text for line in page_lines(page.replace("STORY", story)) if line.role != Role.FURNITURE]
+    assert "|".join(kept).replace(story, "STORY") == text
+
+
+def test_any_jumble_of_headings_and_tags_has_an_outline():
+    dice = Random(1)
+    tags = [f"<{end}{tag}>" for tag in "h2 h3 div article main p a nav li".split() for end in ("", "/")]
+    parts = [*tags, "<h2>Comments</h2>", "<h3>2 replies</h3>", "<h2>Topic</h2>", "Comments", "words"]
+    for _ in range(3000):
+        assert all(line.text for line in page_lines("".join(dice.choices(parts, k=dice.randrange(20)))))
+
+
 def test_shared_lines_overrule_markup_in_the_choice_of_the_main_region(spark, tmp_path):
     about, stories = f"<article><h1>About us</h1><p>{prose('about', 60)}</article>", [prose(n, 50) for n in range(6)]
     pages = [(f"//one.example/{number}", f"<div><p>{story}</div>{about}") for number, story in enumerate(stories)]
