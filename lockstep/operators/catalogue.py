@@ -32,6 +32,10 @@ class Catalogue(ABC):
     def addresses(self, wanted: DataFrame, url: str) -> DataFrame:
         """Facts as in `response_facts`, at least for all responses at or below the `url` column of `wanted`."""
 
+    @abstractmethod
+    def _own_addresses(self, filings: DataFrame) -> DataFrame:
+        """At least the facts of the files in the filings' folders, cheap to read several times."""
+
     @abstractmethod
     def _documents(self, chosen: DataFrame) -> DataFrame:
         """Parsed documents by xml_url and version, at least all the chosen ones."""
@@ -51,7 +55,7 @@ class Catalogue(ABC):
 
     def _offers(self, filings: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The candidates under a usual name, and the links of the filings that have none."""
-        own = self.addresses(filings, "accession_url")
+        own = self._own_addresses(filings)
         usual = documents.usual_candidates(own, "version")
         links = lookup(documents.filing_links(own), filings, ["accession_url"], "semi")
         return usual, staged(links.join(usual, "accession_url", "anti"))
@@ -70,6 +74,9 @@ class ScannedCatalogue(Catalogue):
     def addresses(self, wanted: DataFrame, url: str) -> DataFrame:
         return self.all_addresses
 
+    def _own_addresses(self, filings: DataFrame) -> DataFrame:
+        return self.all_addresses
+
     def _documents(self, chosen: DataFrame) -> DataFrame:
         return self.all_documents
 
@@ -130,6 +137,10 @@ class StoredCatalogue(Catalogue):
     def addresses(self, wanted: DataFrame, url: str) -> DataFrame:
         return self._store.read("addresses", partitions_of(wanted, filing_year(url)))
 
+    def _own_addresses(self, filings: DataFrame) -> DataFrame:
+        # Spark broadcasts stored filings that it has measured as few, and then the rest of the year is never shuffled.
+        return staged(documents.in_folders(self.addresses(filings, "accession_url"), filings))
+
     def _documents(self, chosen: DataFrame) -> DataFrame:
         return self._store.read("documents", partitions_of(chosen, self._fetched_in))
 

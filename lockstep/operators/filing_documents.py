@@ -48,6 +48,12 @@ def response_facts(responses: DataFrame) -> DataFrame:
     return responses.where(f"status = 200 AND ({IS_USABLE_XML} OR {_IS_INDEX_PAGE})").selectExpr(*RESPONSE_FACTS)
 
 
+def in_folders(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """The facts of the files that lie directly in the folders of some filings."""
+    located = facts.withColumns(named(accession_url=_parent("url")))
+    return lookup(located, filings, ["accession_url"], "semi").drop("accession_url")
+
+
 def extract_xml_links(facts: DataFrame) -> DataFrame:
     """One row per XML link of each index page, numbered in text order and made absolute."""
     links = facts.where(f"endswith(url, '{INDEX_PAGE_SUFFIX}')").selectExpr(

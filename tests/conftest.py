@@ -77,6 +77,16 @@ def calls_of(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def plan_of(capsys, settings):
+    def explained(rows):
+        with settings({"spark.sql.maxMetadataStringLength": "10000"}):
+            rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture
 def stored_steps(spark, monkeypatch):
     """The DataFrames that were checkpointed or written as Parquet during the test, in order."""

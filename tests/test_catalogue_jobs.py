@@ -9,6 +9,7 @@ from lockstep.cli import main
 from lockstep.operators import catalogue
 from lockstep.operators.filing_documents import fetched_with
 from lockstep.operators.us_trades import ParsedFilings
+from lockstep.options import FilingOptions
 from lockstep.plans.us_ingest import backfill_us, repair_us
 from lockstep.sources.store import MAX_FOLDERS, TableStore
 from tests import builders as make
@@ -105,6 +106,21 @@ def test_one_day_reads_only_its_stretch_of_the_archive_and_the_files_that_it_lin
     assert [values(bodies, "url") for bodies in parsed] == [[page["url"]], *[[make.form4(7)["url"]]] * 2]
 
 
+def test_a_small_batch_shuffles_none_of_the_years_other_addresses(spark, tmp_path, settings, stored_steps, plan_of):
+    archive = [*map(make.form4, range(2, 2000)), make.index_page(1, OUTSIDE), make.response(OUTSIDE, priced("3"))]
+    stored = catalogue.StoredCatalogue(spark, str(tmp_path))
+    stored.refresh(frame(spark, "responses", archive))
+    stored_steps.clear()
+    # The batch is below this size, and the year's addresses are above it.
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "6000"}):
+        lines = frame(spark, "index_lines", [make.index_line(1), make.index_line(2)]).coalesce(1)
+        assert values(ParsedFilings.in_catalogue(lines, stored, FilingOptions()).trades(), "price") == [3, 10]
+        plans = [plan_of(step) for step in stored_steps if "/data/addresses-" in "".join(step.inputFiles())]
+    in_folders, with_linked_files = plans
+    assert "BroadcastHashJoin" in in_folders and "hashpartitioning" not in in_folders
+    assert "BroadcastHashJoin" in with_linked_files and with_linked_files.count("hashpartitioning") == 1
+
+
 def test_a_late_refetch_does_not_bring_in_the_time_before_it(spark):
     archive = spark.range(300).selectExpr("id", "timestamp_seconds(id * 86400) AS fetched_at")
     assert values(fetched_with(archive, archive.where("id IN (3, 4, 250)")), "id") == [3, 4, 250]

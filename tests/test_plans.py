@@ -13,16 +13,6 @@ from tests.builders import us_trade
 from tests.support import frame, values
 
 
-@pytest.fixture
-def plan_of(capsys, settings):
-    def explained(rows):
-        with settings({"spark.sql.maxMetadataStringLength": "10000"}):
-            rows.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.fixture
 def skewed(spark):
     return spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
