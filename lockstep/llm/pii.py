@@ -2,8 +2,8 @@
 
 Fixed patterns find what they can, and those spans always stand. A semi-Markov model then reads every token
 and chooses the boundaries and kinds of further spans: disguised addresses, national phone numbers, mistyped
-cards, bank accounts, social security numbers, secrets and names. A name or secret that it finds once is also
-a candidate wherever the same text repeats it.
+cards, bank accounts, social security numbers, secrets, names, street addresses and hardware addresses. A name or
+secret that it finds once is also a candidate wherever the same text repeats it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,15 +26,16 @@ from lockstep.llm.semi_markov import Segment, SegmentModel
 from lockstep.options import require
 from lockstep.sources.workspace import staged
 
-KINDS = (*PATTERN_KINDS, "iban", "ssn", "secret", "name")
+KINDS = (*PATTERN_KINDS, "iban", "ssn", "secret", "name", "street", "mac")
 
-_SAVED_AS = "personal data model, version 1"
+_SAVED_AS = "personal data model, version 2"
 _REPEATED_KINDS = (KINDS.index("secret"), KINDS.index("name"))
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
 _SEARCHED_BYTES = 1 << 18
-# Up to four words in a row that are made of letters, each perhaps with some punctuation.
-_PLAIN_WORD = r"[\p{L}\p{M}]{1,40}+[\p{P}\p{S}&&[^@]]{0,3}+(?!\S)"
-_PHRASE = literal(rf"(?<!\S){_PLAIN_WORD}(?: {_PLAIN_WORD}){{0,3}}")
+# Up to six words in a row, with their punctuation, code and white space. They are learned as ordinary text, so none
+# may have an at sign or more than one digit.
+_PLAIN_WORD = r"(?=\S)[^\s@0-9]{0,40}+[0-9]?+[^\s@0-9]{0,40}+(?!\S)"
+_PHRASE = literal(rf"(?<!\S){_PLAIN_WORD}(?:\s{{1,40}}+{_PLAIN_WORD}){{0,5}}")
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class SpanFinder:
         lattice = SegmentFeatures(tokens, self.vocabulary, _placed(tokens, taken))
         candidates = list(self.model.contenders(lattice))
         best = self.model.best_labelling(candidates)
-        if repeats := list(_repeats(lattice, best)):
+        if repeats := list(_repeats(lattice, best, self.vocabulary)):
             best = self.model.best_labelling(candidates + repeats)
 
         found = [[] for _ in range(len(texts))]
@@ -172,9 +173,18 @@ def _placed(tokens: Tokens, spans: Sequence[Sequence[Span]]) -> np.ndarray:
     return np.array(places, np.int64).reshape(-1, 2).T
 
 
-def _repeats(lattice: SegmentFeatures, found: Sequence[Segment]) -> Iterator[Segment]:
-    """The other places where a text spells one of its names or secrets, with the best score that it was found with."""
-    tokens, originals = lattice.tokens, [segment for segment in found if segment.kind in _REPEATED_KINDS]
+def _repeats(lattice: SegmentFeatures, found: Sequence[Segment], vocabulary: np.ndarray) -> Iterator[Segment]:
+    """The other places where a text spells one of its names or secrets, with the best score that it was found with.
+
+    A single word of the `vocabulary` is too common to mean the same elsewhere.
+    """
+    tokens = lattice.tokens
+    originals = [
+        segment
+        for segment in found
+        if segment.kind in _REPEATED_KINDS
+        and (segment.end - segment.start > 1 or tokens.hashes[segment.start] not in vocabulary)
+    ]
     known = {
         (tokens.texts_of(segment.start), tokens.spelling(segment.start, segment.end)): segment
         for segment in sorted(originals, key=lambda segment: segment.score)

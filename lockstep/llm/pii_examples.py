@@ -2,8 +2,9 @@
 
 Made-up values are planted among phrases of the corpus, beside look-alikes that are no personal data. In a
 format, 9 stands for a digit, c for one that begins card numbers, N for a number of up to four, B for one up
-to 255, h for a hexadecimal digit, x for a letter or digit, A for a capital, X for a capital or digit, w for a
-word, W for a capitalised one and G for a given name. What stands in angle brackets is literal.
+to 255, h and H for a hexadecimal digit, x for a letter or digit, A for a capital, X for a capital or digit, w for
+a word, W for a capitalised one, G for a given name and S for a kind of street. What stands in angle brackets is
+literal. Where a format has braces, only what is between them is personal.
 """
 
 import random
@@ -28,6 +29,8 @@ class Family(NamedTuple):
 # Titles and words for a password in English, German, French and Spanish.
 _TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Mme", "Sr", "Sra")
 _PASSWORD_WORDS = ("password", "passphrase", "pwd", "Passwort", "contraseña")
+# Common kinds of street in English.
+_STREETS = ("Street", "St", "Road", "Avenue", "Lane", "Drive")
 # The layouts of bank account numbers in some countries and in any other, with 00 for the check digits.
 _ACCOUNTS = (
     "<BE>00" + "9" * 12,
@@ -46,7 +49,8 @@ FAMILIES = (
     Family(
         "email",
         ("w@w.<com>", "w.w@w.<org>", "w.99@w9.w.<com>", "w_w@w-w.<de>", "w [<at>] w [<dot>] <com>", "w(<at>)w.<net>",
-         "w.w [<at>] w.<fr>", "w @ w.<com>", "w[<at>]w[<dot>]<org>", "w (<at>) w (<dot>) <com>"),
+         "w.w [<at>] w.<fr>", "w @ w.<com>", "w[<at>]w[<dot>]<org>", "w (<at>) w (<dot>) <com>",
+         "w <at> w <dot> <com>", "w <dot> w <at> w <dot> <com>", "w <at> w <dot> <org>"),
         ("email", "mail:", "contact", "write to", "correo", "courriel"),
     ),
     Family(
@@ -79,6 +83,22 @@ FAMILIES = (
         tuple(f"{word}{sign}" for word in _PASSWORD_WORDS for sign in (":", " =")),
         cued_share=1,
     ),
+    Family(
+        "secret",
+        tuple(f"<eyJ>{'x' * head}.<eyJ>{'x' * claims}.{'x' * 43}" for head, claims in ((17, 24), (33, 70), (33, 120))),
+        ("Bearer", "token =", "jwt:"),
+    ),
+    Family(
+        "secret",
+        ("w://w:{ww}@w/w", "w://w:{w99}@w:9999", "w://w:{W9w}@w:9999/w", "w://w:{w9w}@w", "w://w:{xxxxxxxxxxx9}@w"),
+        cued_share=0,
+    ),
+    Family(
+        "street",
+        ("N W S", "N W W S", "N W S", "N G W S", "N <rue> W", "N <rue de la> W", "<Calle> W N", "W <Straße> N"),
+        ("at", "lives at", "Address:", "to", "Adresse:", "en"),
+    ),
+    Family("mac", tuple(mark.join([pair] * 6) for mark in ":-" for pair in ("hh", "HH")), ("MAC", "mac", "ether")),
     Family(
         "name",
         ("W", "W W", "G W", "W W W", "W W-W"),
@@ -101,6 +121,13 @@ FAMILIES = (
         cued_share=1,
     ),
     Family(None, ("9" * 16, "1" + "9" * 12, "AA" + "9" * 20, "9A999AA" + "9" * 11, "AA99 9999"), cued_share=0),
+    Family(None, ("w", "ww", "W", "w_w"), ("key =", "key:", "token =", "type:", "mode =", "Note:"), cued_share=1),
+    Family(None, ("w://w:9999/w", "w://w.w/w", "w <at> w"), cued_share=0),
+    Family(
+        None,
+        ("N W", "N W w", "N W W", "N W W W", "W N", "W W N", "19 W 1999", "W 9, 2099", "<the> S"),
+        ("on", "at"),
+    ),
     Family(None, (*map(" ".join, ("N" * 4, "N" * 9, "N" * 18, "W" * 18)), "| w | ww | N |"), cued_share=0),
     Family(
         None,
@@ -114,10 +141,12 @@ _CHOICES = {
     "N": [str(number % 10**digits) for number in range(0, 10_000, 7) for digits in (1, 2, 3, 4)],
     "B": [str(number) for number in range(256)],
     "h": "0123456789abcdef",
+    "H": "0123456789ABCDEF",
     "x": string.ascii_letters + string.digits,
     "A": string.ascii_uppercase,
     "X": string.ascii_uppercase + string.digits,
     "G": GIVEN_NAMES,
+    "S": _STREETS,
 }
 _FILLER = ("the", "and for", "with", "please see here", "today. Thanks", "below.", "again,")
 
@@ -151,10 +180,12 @@ def planted_examples(
             elif found and kind and lot.random() < 0.1:
                 kind, value = lot.choice(found)
             quote = '"' if lot.random() < (0.5 if kind == "secret" else 0.07) else ""
+            before, value, after = re.split("[{}]", value) if "{" in value else ("", value, "")
+            text += quote + before
             if kind:
-                spans.append(Span(len(text + quote), len(text + quote + value), kind))
+                spans.append(Span(len(text), len(text + value), kind))
             ending = lot.choices((" ", ". ", ", ", "\n", "!! ", "*** "), (12, 4, 3, 2, 1, 1))[0]
-            text += quote + value + quote + ending + (prose(1).lower() if kind == "name" else prose(0))
+            text += value + after + quote + ending + (prose(1).lower() if kind == "name" else prose(0))
         examples.append((text[: spans[-1].end] if spans and lot.random() < 0.1 else text, spans))
     return examples
 

@@ -64,6 +64,7 @@ class SegmentFeatures:
             self._hashed(classes, at(1, spaced)),
             self._hashed(at(-2, around), at(-1, around), is_apart),
             words,
+            at(1, words),
             cue_words * at(-1, is_word),
             cue_words * ~at(-1, is_word),
             np.append(cue_words, 0)[cues],
@@ -74,6 +75,7 @@ class SegmentFeatures:
             self._hashed(classes, at(1, spaced)),
             self._hashed(at(1, around), at(2, around)),
             words,
+            at(-1, words),
         ]
 
     def whole(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:

@@ -25,6 +25,8 @@ _LEARNING_RATE = 0.5
 _PRIOR_SCORE = -10
 # By how much a true segment should beat wrong ones, with the tokens' weights alone and with all.
 _TOKENS_MARGIN, _MARGIN = 4, 1.5
+# By how much it should beat leaving its tokens outside, since a miss leaks personal data.
+_MISS_MARGIN = 1.5
 # Holding the weights of whole segments below this keeps the upper bound tight.
 _HIGHEST_WHOLE_WEIGHT = 1.5
 # Fitted weights are multiples of this. Their sums are then exact, and do not depend on the order of adding.
@@ -111,7 +113,8 @@ class SegmentModel:
 
     def contenders(self, lattice: Lattice) -> Iterator[Segment]:
         """Every segment and type but those that any labelling can do without, and which are thus in no best one."""
-        hopeless = -2 * max(self.transitions.max(), 0)
+        # Taking a segment out of a labelling loses its score, and at most the best transitions to and from its type.
+        hopeless = -self.transitions.max(axis=0, initial=0) - self.transitions.max(axis=1, initial=0)
         needed = (hopeless - self.whole.max(axis=1).sum(axis=0)).astype(np.float32)
         for first in range(0, len(lattice.reach), _BLOCK_TOKENS):
             starts, ends = self._above(lattice, first, needed)
@@ -236,7 +239,7 @@ class _Descent:
     def step(self, lattice: Lattice, batch: TrainingBatch, true: np.ndarray, kinds: np.ndarray) -> None:
         """Learn from a batch with the rows `true`. `kinds` has the type of the true segment that starts at a token."""
         scores = self.model.scores(lattice, batch.starts, batch.ends) + self.margin
-        scores[true, kinds[batch.starts[true]]] -= self.margin
+        scores[true, kinds[batch.starts[true]]] -= self.margin + _MISS_MARGIN * self.learns_wholes
         errors, transition_errors = self.model.marginals(batch, scores)
         errors[true, kinds[batch.starts[true]]] -= 1
         followed = true[:-1][(batch.ends[true[:-1]] == batch.starts[true[1:]]) & (batch.places[true[1:]] > 0)]
