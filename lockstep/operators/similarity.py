@@ -6,10 +6,14 @@ from lockstep.functions.sql import aliased, literal, named
 from lockstep.operators.frames import computed_once
 from lockstep.operators.skew import lookup, tiled_pairs
 from lockstep.options import require
-from lockstep.sources.workspace import checkpointed, staged
+from lockstep.sources.workspace import staged
 
 # Above this many trigrams a name would have too many pairs of them, and is indexed by single ones.
 _LONG_NAME = 100
+# The 64-bit words of a name's mask. A single one would be too full to tell long names apart.
+_MASK = ("mask_0", "mask_1", "mask_2", "mask_3")
+# Nearly all pairs of a tile are rejected by a few bit operations, so one task can take a large one.
+_TILE_SIDE = 8192
 
 
 def _trigrams(name: str) -> str:
@@ -22,45 +26,59 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     Similar names share so many trigrams that, with trigrams ordered rarest first, their first two
     shared ones lie near the start of both lists. Names are compared only if they have such a pair
     of rare trigrams in common. This misses no match, and common words such as 'FUND' pair up nobody.
+
+    Two names are compared only under their first shared trigrams, by the task in which they meet there.
+    So every pair arises once, and names are shuffled but never pairs.
     """
     require(0 < threshold <= 1, "threshold must be above 0 and at most 1")
-    signed = checkpointed(_signatures(_rarest_first(names), threshold))
-    shared = signed.groupBy("signature").agg(*aliased(members="count(*)")).where("members > 1")
-    # Each bit in which two masks differ is a trigram that only one of the names has.
-    sizes, unshared = "(first.size + second.size)", "bit_count(first.mask ^ second.mask)"
-    at_most = f"least(first.size / second.size, ({sizes} - {unshared}) / ({sizes} + {unshared}))"
-    candidates = (
-        tiled_pairs(checkpointed(lookup(signed, shared, ["signature"])), ["signature"], first_where="as_shorter")
-        .where(f"first < second AND {at_most} >= {literal(threshold)}")
-        .selectExpr(
-            "least(first.name, second.name) AS name_a",
-            "greatest(first.name, second.name) AS name_b",
-            f"{sizes} AS sizes",
-        )
-        .distinct()
+    signed = _signatures(staged(_rarest_first(names)), threshold)
+    counted = signed.groupBy("signature").agg(*aliased(members="count(*)"))
+    # Only the groups that need several tiles are joined back; any other counts as one member.
+    sized = lookup(signed, staged(counted.where(f"members > {_TILE_SIDE}")), ["signature"], "left")
+    paired = tiled_pairs(sized.fillna(1, "members"), ["signature"], first_where="as_shorter", side=_TILE_SIDE)
+    candidates = paired.where(_is_candidate(threshold)).selectExpr(
+        "least(first.name, second.name) AS name_a",
+        "greatest(first.name, second.name) AS name_b",
+        "first.size + second.size AS sizes",
     )
     common = f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')}))"
     compared = computed_once(candidates, "common", common)
     scored = compared.selectExpr("name_a", "name_b", "common / (sizes - common) AS similarity")
-    return scored.where(f"similarity >= {literal(threshold)}")
+    # Once the pairs are stored, Spark cannot move a caller's filters into the join, ahead of its cheap tests.
+    return staged(scored.where(f"similarity >= {literal(threshold)}"))
+
+
+def _is_candidate(threshold: float) -> str:
+    """Whether ``first`` and the longer ``second`` may be similar and share no earlier signature; cheap tests first."""
+    # Each bit in which two masks differ is a trigram that only one of the names has.
+    unshared = " + ".join(f"bit_count(first.{word} ^ second.{word})" for word in _MASK)
+    tests = [
+        f"{unshared} <= (first.size + second.size) * {literal((1 - threshold) / (1 + threshold))} + 1e-9D",
+        f"first.size / second.size >= {literal(threshold)}",
+        "(first.size < second.size OR first.size = second.size AND first.name < second.name)",
+        "second.as_longer",
+        "NOT arrays_overlap(first.skipped, second.skipped)",
+    ]
+    return " AND ".join(tests)
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name's trigrams from rare to common, their number, and a 64-bit mask of their hashes."""
+    """Each name's trigrams from rare to common, their number, and a bit mask of their hashes."""
     trigrams = names.selectExpr("name", f"explode({_trigrams('name')}) AS trigram")
     # Spark underrates exploded rows. With the counts' true size it does not broadcast the wrong side.
     counted = lookup(trigrams, staged(trigrams.groupBy("trigram").count()), ["trigram"])
+    bit = f"pmod(hash(trigram), {64 * len(_MASK)})"
+    mask = {word: f"bit_or(if({bit} DIV 64 = {n}, shiftleft(1L, {bit} % 64), 0L))" for n, word in enumerate(_MASK)}
     return counted.groupBy("name").agg(
-        *aliased(
-            rarest="sort_array(collect_list(struct(count, trigram))).trigram",
-            size="int(count(*))",
-            mask="bit_or(shiftleft(1L, pmod(hash(trigram), 64)))",
-        )
+        *aliased(rarest="sort_array(collect_list(struct(count, trigram))).trigram", size="int(count(*))", **mask)
     )
 
 
 def _signatures(ordered: DataFrame, threshold: float) -> DataFrame:
-    """Hashes of the rare trigrams of each name; ``as_shorter`` marks those it needs as a pair's shorter name."""
+    """Each name once for every ``signature``, one or two of its rare trigrams, with the rarer ones it ``skipped``.
+
+    ``as_shorter`` and ``as_longer`` mark the signatures that it needs as a pair's shorter and longer name.
+    """
 
     def unshared(share: float) -> str:
         return f"size - int(ceil({literal(share)} * size - 1e-9D))"
@@ -73,13 +91,15 @@ def _signatures(ordered: DataFrame, threshold: float) -> DataFrame:
     # may match on one trigram alone.
     wanted = f"if(i = j, size >= {literal(threshold * _LONG_NAME)} OR size - slack = 1, size <= {_LONG_NAME})"
     last = f"if(size <= {_LONG_NAME}, least(slack + 1, size - 1), i)"
+    as_longer = f"(i = j) = (size > {_LONG_NAME} OR size - slack = 1)"
+    skipped = "array_remove(slice(rarest, 1, j), rarest[i])"
     return (
         slack.selectExpr("*", "explode(sequence(0, slack)) AS i")
         .selectExpr("*", f"explode(sequence(i, {last})) AS j")
         .where(wanted)
         .selectExpr(
-            "xxhash64(rarest[i], rarest[j]) AS signature",
-            "struct(size, name, mask) AS member",
+            "concat(rarest[i], rarest[j]) AS signature",
+            f"struct({', '.join(_MASK)}, size, name, {skipped} AS skipped, {as_longer} AS as_longer) AS member",
             "greatest(i, j - 1) <= shorter_slack AS as_shorter",
         )
     )
