@@ -52,18 +52,31 @@ _DOCUMENT = _struct(
 
 
 def _text(element: Element | None) -> str:
-    return "" if element is None else "".join(element.itertext()).strip()
+    if element is None:
+        return ""
+    return ("".join(element.itertext()) if len(element) else element.text or "").strip()
+
+
+def _find(element: Element, path: str) -> Element | None:
+    """As ``element.find(path)``. Single tags are found far faster than paths, so the first of each is tried first."""
+    found = element
+    for tag in path.split("/"):
+        if (found := found.find(tag)) is None:
+            return element.find(path)
+    return found
 
 
 def _fields(element: Element, paths: dict[str, str], **others: object) -> dict:
-    return {name: _text(element.find(path)) or None for name, path in paths.items()} | others
+    return {name: _text(_find(element, path)) or None for name, path in paths.items()} | others
 
 
 def _cited_notes(transaction: Element) -> list[str]:
     return [cited.get("id") for cited in transaction.iter("footnoteId") if "id" in cited.attrib]
 
 
-def _read(body: str) -> dict:
+def _read(body: str | None) -> dict:
+    if not body:
+        return {"well_formed": False}
     try:
         tree = ElementTree.fromstring(body)
     except ElementTree.ParseError:
@@ -83,4 +96,4 @@ def _read(body: str) -> dict:
 @F.arrow_udf(from_arrow_schema(pa.schema(_DOCUMENT)))
 def parse_ownership(bodies: pa.Array) -> pa.Array:
     """A struct of each document's fields: trimmed, null if blank, and all null if it is malformed."""
-    return pa.array([_read(body or "") for body in bodies.to_pylist()], _DOCUMENT)
+    return pa.array([_read(body) for body in bodies.to_pylist()], _DOCUMENT)

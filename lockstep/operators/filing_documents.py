@@ -5,7 +5,7 @@ Bodies are read into narrow facts, and only those facts are joined to make the c
 
 from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from lockstep.functions.dates import utc_day
 from lockstep.functions.sql import aliased, literal, literals, named
@@ -43,6 +43,11 @@ def _parent(url: str) -> str:
     return extract(url, "(?s)^(.*)/")
 
 
+def by_address(rows: DataFrame, url: str) -> GroupedData:
+    """Group by a column of addresses. They all start alike, which makes them slow to sort, so a hash leads the key."""
+    return rows.groupBy(*aliased(_hash=f"xxhash64({url})"), url)
+
+
 def response_facts(responses: DataFrame) -> DataFrame:
     """The usable XML responses and the index pages, with what the choice needs in place of the body."""
     return responses.where(f"status = 200 AND ({IS_USABLE_XML} OR {_IS_INDEX_PAGE})").selectExpr(*RESPONSE_FACTS)
@@ -104,10 +109,9 @@ def best_candidates(filings: DataFrame, candidates: DataFrame) -> DataFrame:
     """The preferred candidate of each listed filing that has one, and how often the filing is listed."""
     choice = f"struct(preference, {', '.join(candidates.drop('accession_url', 'preference').columns)}) AS choice"
     listed = filings.selectExpr("accession_url", "true AS listed")
+    offered = candidates.selectExpr("accession_url", choice).unionByName(listed, allowMissingColumns=True)
     return (
-        candidates.selectExpr("accession_url", choice)
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy("accession_url")
+        by_address(offered, "accession_url")
         .agg(*aliased(choice="min(choice)", listings="count(listed)"))
         .where("listings > 0 AND choice IS NOT NULL")
         .selectExpr("accession_url", "choice.*", "listings")

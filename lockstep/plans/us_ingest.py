@@ -90,9 +90,8 @@ def backfill_us(
     store.pin(options=options)
     catalogue = StoredCatalogue(lines.sparkSession, f"{path}/catalogue", trust_fetch_times=trust_fetch_times)
     entries = staged(listed_filings(lines, options))
-    catalogue.refresh_for(entries, responses, options, rebuild=redo)
+    chosen = staged(catalogue.refresh_for(entries, responses, options, rebuild=redo))
 
-    chosen = staged(catalogue.resolve(entries))
     digests, recorded = _digests_by_day(lines, entries, chosen), store.notes.setdefault("digests", {})
     stale = sorted(day for day, digest in digests.items() if redo or digest != recorded.get(day.isoformat()))
     store.notes.setdefault(_UNFINISHED, store.version)
@@ -101,7 +100,7 @@ def backfill_us(
     while stale or not store.version:
         days, stale = stale[:days_per_commit], stale[days_per_commit:]
         listed = keep_dates(entries, days)
-        wanted = lookup(chosen, listed, ["accession_url"], "semi")
+        wanted = chosen if len(days) == len(digests) else lookup(chosen, listed, ["accession_url"], "semi")
         filings = ParsedFilings.assembled(listed, wanted, catalogue.parsed(wanted), options)
         store.replace("trades", filings.trades(), "string(index_date)", [day.isoformat() for day in days])
         quarantine_new(store, filings.malformed())

@@ -121,6 +121,21 @@ def test_a_small_batch_shuffles_none_of_the_years_other_addresses(spark, tmp_pat
     assert "BroadcastHashJoin" in with_linked_files and with_linked_files.count("hashpartitioning") == 1
 
 
+def test_a_large_repair_follows_links_once_and_leaves_files_for_many_tasks(spark, tmp_path, settings, calls_of):
+    later = [*map(make.form4, range(1, 60)), make.index_page(0, OUTSIDE), make.response(OUTSIDE, priced("3"))]
+    earlier = [throttled(response) if place % 3 == 0 else response for place, response in enumerate(later)]
+    lines, path = frame(spark, "index_lines", map(make.index_line, range(50))), str(tmp_path)
+    followed = calls_of(catalogue.documents, "filing_links")
+    # Neither the filings nor the changed addresses are below this size.
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "64"}):
+        backfill_us(lines, frame(spark, "responses", earlier).repartition(4), path, DAY)
+        assert len(TableStore(spark, f"{path}/catalogue").read("documents").inputFiles()) == 4
+        repaired = repair_us(lines, frame(spark, "responses", later), path, DAY)
+        outcomes = [(number, 10, "recovered" if number % 3 == 1 else "kept") for number in range(1, 50)]
+        assert values(repaired, "int(right(accession_url, 2))", "price", "outcome") == [(0, 3, "recovered"), *outcomes]
+    assert len(followed) == 2
+
+
 def test_a_late_refetch_does_not_bring_in_the_time_before_it(spark):
     archive = spark.range(300).selectExpr("id", "timestamp_seconds(id * 86400) AS fetched_at")
     assert values(fetched_with(archive, archive.where("id IN (3, 4, 250)")), "id") == [3, 4, 250]
