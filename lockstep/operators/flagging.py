@@ -16,6 +16,7 @@ from lockstep.functions.sql import exprs, identifier, literals, named
 from lockstep.operators.coordination import coordinated_groups
 from lockstep.operators.revisions import TRADE_COLUMNS, dedupe_revisions, distinct_trades, drop_history
 from lockstep.operators.skew import lookup
+from lockstep.operators.sparse_join import sparse_lookup
 from lockstep.operators.typed_trades import canonicalize_headers, parse_locale_numbers, typed_fi_trades
 from lockstep.options import DIRECTIONS, FlagOptions, require
 from lockstep.schemas import FI_TRADE_COLUMNS, FLAG_COLUMNS, require_columns
@@ -123,8 +124,8 @@ def conform_register_schema(rows: DataFrame, by: str) -> tuple[DataFrame, list[s
 
 def attach_flags(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_group``: the measures of the row's passing group, or null. Null keys match nothing."""
-    # Knowing the groups' size beforehand, Spark shuffles the wide rows only if it cannot broadcast the groups.
-    return lookup(rows, staged(groups.selectExpr(*keys, f"{_MEASURES} AS _group")), keys, "left")
+    # Knowing the groups' size beforehand, Spark shuffles wide rows only if it cannot broadcast the groups.
+    return sparse_lookup(rows, staged(groups.selectExpr(*keys, f"{_MEASURES} AS _group")), keys)
 
 
 def overlay_flags(rows: DataFrame, basis: str) -> DataFrame:

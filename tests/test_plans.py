@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from lockstep.operators import coordination
+from lockstep.operators import coordination, sparse_join
 from lockstep.operators.flagging import flag_fi, flag_us
 from lockstep.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup
 from lockstep.queries.catalog import QUERIES
+from lockstep.sources.csv_folders import stage_trades_csv, write_trades_csv
 from lockstep.sources.tables import read_table
 from tests.builders import us_trade
 from tests.support import frame, values
@@ -103,6 +104,26 @@ def test_bodies_are_seldom_read_or_shuffled_even_without_broadcasts(
     assert len(re.findall(r"\) Exchange\nInput .*\bbody#", plans)) <= most_shuffles
 
 
+def test_one_csv_file_is_staged_for_many_tasks_without_a_shuffle(spark, tmp_path, settings, plan_of, stored_steps):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("sha2(string(id), 512) AS a", "sha2(string(-id), 512) AS b")
+    write_trades_csv(rows, str(tmp_path / "trades"))
+    with settings({"spark.sql.files.minPartitionNum": "4"}):
+        parsed = stage_trades_csv(spark, str(tmp_path / "trades"))
+        shares = values(parsed.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert "Exchange" not in plan_of(stored_steps[0])
+    assert sum(shares) == 100_000 and max(shares) < 50_000
+
+
+def test_trades_of_no_passing_group_go_around_a_shuffled_join(spark, settings, calls_of):
+    trades = [us_trade("a", issuer=f"issuer {number}") for number in range(200)] + [us_trade("b", issuer="issuer 7")]
+    joined = calls_of(sparse_join, "lookup")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "256"}):
+        flagged = flag_us(frame(spark, "us_trades", trades))
+        expected = [(trade["issuer"], trade["issuer"] == "issuer 7") for trade in trades]
+        assert values(flagged, "issuer", "coordinated") == sorted(expected)
+        assert joined[0].count() < 10
+
+
 def test_register_copies_are_dropped_before_the_shuffle(spark, sample_tables, plan_of, stored_steps):
     flag_fi(read_table(spark, sample_tables, "fi_trades"))
     assert re.search("WindowGroupLimit.*Partial", plan_of(stored_steps[0]))
