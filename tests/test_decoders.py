@@ -25,7 +25,7 @@ def test_entities_are_decoded_as_in_the_whole_text(spark):
     assert [row["decoded"] for row in records_of(rows)] == [text and html.unescape(text) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["fi_issuer_search_to_sell_flags"])
+@pytest.mark.parametrize("name", ["fi_issuer_search_to_sell_flags", "fi_ingest_latest_days"])
 def test_only_the_entities_of_a_page_go_to_python(spark, tmp_path, calls_of, plan_of, name):
     table = make.html_table([("12/08/2025", "Skog &amp; St&aring;l AB", "Eva Lind")])
     land(tmp_path, "register_pages", [make.page(1, table)])
