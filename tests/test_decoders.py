@@ -2,13 +2,14 @@
 
 import html
 import re
+import tracemalloc
 from html.entities import html5
 from random import Random
 
 import pyarrow as pa
 import pytest
 
-from lockstep.functions.decoders import decode_entities
+from lockstep.functions.decoders import _unescape, decode_entities
 from lockstep.plans import fi_ingest
 from lockstep.queries.catalog import QUERIES
 from tests import builders as make
@@ -32,3 +33,25 @@ def test_only_the_entities_of_a_page_go_to_python(spark, tmp_path, calls_of, pla
     written = calls_of(fi_ingest, "write_trades_csv")
     assert values(QUERIES[name](spark, str(tmp_path)), "issuer") == ["Skog & Stål AB"]
     assert re.findall(r"ArrowEvalPython \[\w+\((\w+)", plan_of(written[0])) == ["regexp_extract_all"]
+
+
+@pytest.mark.parametrize("distinct", [64, 300_000])
+def test_a_batch_of_entities_is_never_held_as_python_objects(distinct):
+    # Made up for the test: pages that write each of their 600 letters as an entity.
+    entities = [f"&#{1040 + place % distinct};" for place in range(300_000)]
+    pages = [None, [], *(entities[start : start + 600] for start in range(0, len(entities), 600)), None]
+    batch = pa.array(pages)
+    tracemalloc.start()
+    try:
+        decoded = _unescape.func(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert decoded.to_pylist() == [[html.unescape(entity) for entity in page or ()] for page in pages]
+    assert peak < 4 << 20
+
+
+@pytest.mark.parametrize("texts", [[None], ["", None, "Skog AB"]])
+def test_a_batch_without_entities_is_unchanged(spark, texts):
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    assert [row["decoded"] for row in records_of(rows.select(decode_entities("text").alias("decoded")))] == texts
