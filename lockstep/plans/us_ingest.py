@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.functions.sql import aliased, named
+from lockstep.functions.urls import filing_year
 from lockstep.operators.catalogue import StoredCatalogue
 from lockstep.operators.filing_index import ENTRY_COLUMNS, decode_index_files, index_entries, split_index_lines
 from lockstep.operators.recency import MAX_LOOKBACK_DAYS, filter_date_range, keep_dates, latest_index_days
@@ -17,7 +18,7 @@ from lockstep.options import FilingOptions, require
 from lockstep.sources.csv_folders import write_trades_csv
 from lockstep.sources.store import TableStore
 from lockstep.sources.tables import read_raw_files, write_quarantine, write_table
-from lockstep.sources.workspace import checkpointed, staged
+from lockstep.sources.workspace import checkpointed, observed, staged
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,14 @@ class IngestCounts:
     kept: int
 
 
+@dataclass
+class _IndexDay:
+    """A sum of hashes of all that a day's trades depend on, and the catalogue's partitions that hold its documents."""
+
+    digest: int = 0
+    periods: set[str] = field(default_factory=set)
+
+
 def ingest_us(
     lines: DataFrame,
     responses: DataFrame,
@@ -89,22 +98,25 @@ def backfill_us(
     store = TableStore(lines.sparkSession, path)
     store.pin(options=options)
     catalogue = StoredCatalogue(lines.sparkSession, f"{path}/catalogue", trust_fetch_times=trust_fetch_times)
-    entries = staged(listed_filings(lines, options))
-    chosen = staged(catalogue.refresh_for(entries, responses, options, rebuild=redo))
+    entries, index_days, years = _stage_entries(lines, options)
+    chosen = staged(catalogue.refresh_for(entries, responses, options, rebuild=redo, years=years))
 
-    digests, recorded = _digests_by_day(lines, entries, chosen), store.notes.setdefault("digests", {})
-    stale = sorted(day for day, digest in digests.items() if redo or digest != recorded.get(day.isoformat()))
+    by_day = _digests_by_day(index_days, entries, chosen, catalogue.fetched_in)
+    recorded = store.notes.setdefault("digests", {})
+    stale = sorted(day for day in by_day if redo or str(by_day[day].digest) != recorded.get(day.isoformat()))
+    with_entries = {day for day in by_day if by_day[day].periods}
     store.notes.setdefault(_UNFINISHED, store.version)
 
     # A new store gets its empty tables even if there is no day to ingest.
     while stale or not store.version:
         days, stale = stale[:days_per_commit], stale[days_per_commit:]
         listed = keep_dates(entries, days)
-        wanted = chosen if len(days) == len(digests) else lookup(chosen, listed, ["accession_url"], "semi")
-        filings = ParsedFilings.assembled(listed, wanted, catalogue.parsed(wanted), options)
+        wanted = chosen if with_entries.issubset(days) else lookup(chosen, listed, ["accession_url"], "semi")
+        periods = {period for day in days for period in by_day[day].periods}
+        filings = ParsedFilings.assembled(listed, wanted, catalogue.parsed(wanted, periods), options)
         store.replace("trades", filings.trades(), "string(index_date)", [day.isoformat() for day in days])
         quarantine_new(store, filings.malformed())
-        recorded.update({day.isoformat(): digests[day] for day in days})
+        recorded.update({day.isoformat(): str(by_day[day].digest) for day in days})
         if not stale:
             del store.notes[_UNFINISHED]
         store.commit()
@@ -129,12 +141,23 @@ def repair_us(
     return lookup(trades, earlier, ["accession_url"], "left").withColumns(named(outcome=outcome))
 
 
-def _digests_by_day(lines: DataFrame, entries: DataFrame, chosen: DataFrame) -> dict[date, str]:
-    """For each day that has an index, a sum of hashes of all that its trades depend on. Order does not matter."""
-    resolved = lookup(entries, chosen, ["accession_url"], "left")
-    hashes = resolved.selectExpr("index_date", "xxhash64(date_filed, accession_url, xml_url, version) AS hash")
-    days = hashes.union(lines.where("line != ''").selectExpr("index_date", "0L")).groupBy("index_date")
-    return dict(days.agg(*aliased(digest="string(sum(cast(hash AS decimal(28, 0))))")).collect())
+def _stage_entries(lines: DataFrame, options: FilingOptions) -> tuple[DataFrame, list[date], list[str]]:
+    """From one scan of the lines: their entries, the days that have an index, and the years of the listed filings."""
+    lines, of_lines = observed(lines, days="collect_set(if(line != '', string(index_date), NULL))")
+    entries, of_entries = observed(listed_filings(lines, options), years=f"collect_set({filing_year('accession_url')})")
+    entries = staged(entries)
+    return entries, [date.fromisoformat(day) for day in of_lines.get["days"]], of_entries.get["years"]
+
+
+def _digests_by_day(days: list[date], entries: DataFrame, chosen: DataFrame, fetched_in: str) -> dict[date, _IndexDay]:
+    """Sum up the entries and chosen documents of each of the days. Order does not matter."""
+    resolved = lookup(entries, chosen, ["accession_url"], "left").groupBy("index_date", *aliased(period=fetched_in))
+    hashes = "sum(cast(xxhash64(date_filed, accession_url, xml_url, version) AS decimal(28, 0)))"
+    by_day = {day: _IndexDay() for day in days}
+    for day, period, digest in resolved.agg(*aliased(digest=hashes)).collect():
+        by_day[day].digest += int(digest)
+        by_day[day].periods.add(period)
+    return by_day
 
 
 def quarantine_new(store: TableStore, malformed: DataFrame) -> None:

@@ -12,6 +12,7 @@ from lockstep.operators.us_trades import ParsedFilings
 from lockstep.options import FilingOptions
 from lockstep.plans.us_ingest import backfill_us, repair_us
 from lockstep.sources.store import MAX_FOLDERS, TableStore
+from lockstep.sources.tables import read_table
 from tests import builders as make
 from tests.builders import DAY
 from tests.support import LANDED_AT, assert_same_rows, frame, land, records_of, values
@@ -136,6 +137,44 @@ def test_a_large_repair_follows_links_once_and_leaves_files_for_many_tasks(spark
     assert len(followed) == 2
 
 
+def test_a_backfill_scans_no_table_again_for_what_it_has_seen(
+    spark, tmp_path, settings, stored_steps, calls_of, plan_of
+):
+    land(tmp_path, "index_lines", [make.index_line(1), make.index_line(2)])
+    land(tmp_path, "responses", [make.form4(1), make.index_page(2, OUTSIDE), make.response(OUTSIDE, priced("3"))])
+    lines, responses = (read_table(spark, str(tmp_path), name) for name in ("index_lines", "responses"))
+    collected, probed = (calls_of(type(lines), action) for action in ("collect", "isEmpty"))
+    searched = calls_of(catalogue, "partitions_of")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "64"}):
+        trades = backfill_us(lines, responses, f"{tmp_path}/store", DAY)
+        plans = "".join(plan_of(step.select("*")) for step in [*stored_steps, *collected, *probed])
+    assert values(trades, "price") == [3, 10]
+    assert [plans.count(table) for table in ("index_lines.parquet", "responses.parquet")] == [1, 2]
+    assert sum("/data/addresses-" in line for line in plans.splitlines()) == 3
+    assert not searched
+
+
+def test_odd_lines_and_responses_keep_their_trades_and_digests(spark, tmp_path, calls_of):
+    lines = [make.index_line(1), make.index_line(1), make.index_line(2, DAYS[0]), make.index_line(3, DAYS[1], "8-K")]
+    lines += [{"index_date": DAYS[2], "line": ""}, {"index_date": DAYS[3], "line": None}]
+    # The usual name wins, so the link into another filing's folder need not be followed.
+    unneeded = make.form4(7, priced("7")) | {"fetched_at": LANDED_AT - timedelta(days=60)}
+    responses = [make.form4(1), make.form4(1), make.index_page(1, unneeded["url"]), unneeded, make.form4(2, None)]
+    responses, path = frame(spark, "responses", [*responses, make.response(None, priced("9"))]), str(tmp_path)
+    parsed = calls_of(catalogue, "extract_ownership")
+
+    # Each copy of the line meets each copy of its document.
+    assert values(backfill_us(frame(spark, "index_lines", lines), responses, path, DAYS[0], DAY), "price") == [10] * 4
+    assert [unneeded["url"] in values(bodies, "url") for bodies in parsed] == [False]
+    digests = TableStore(spark, path).notes["digests"]
+    assert set(digests) == {str(DAYS[0]), str(DAYS[1]), str(DAY)}
+    unresolved = spark.sql(f"SELECT string(xxhash64(DATE '{DAYS[0]}', '{make.folder(2)}'))").first()[0]
+    assert (digests[str(DAYS[0])], digests[str(DAYS[1])]) == (unresolved, "0")
+
+    withdrawn = frame(spark, "index_lines", [make.index_line(1, form="8-K")])
+    assert backfill_us(withdrawn, responses, path, DAYS[0], DAY).isEmpty()
+
+
 def test_a_late_refetch_does_not_bring_in_the_time_before_it(spark):
     archive = spark.range(300).selectExpr("id", "timestamp_seconds(id * 86400) AS fetched_at")
     assert values(fetched_with(archive, archive.where("id IN (3, 4, 250)")), "id") == [3, 4, 250]
