@@ -68,7 +68,8 @@ def flag_csv(
 ) -> FlagSummary:
     """Flag a market's trade CSV: its buying, or with a `direction` each side in its own columns."""
     target = route.target(spark)
-    rows = stage_trades_csv(spark, route.source)
+    # The Swedish buy flagger reads its input once, and goes on from the deduplicated buys that it has stored.
+    rows = stage_trades_csv(spark, route.source, read_once=market == "fi" and not direction)
     if direction:
         return write_flagged(_DIRECTIONAL_FLAGGERS[market](rows, direction, options), target)
     return write_flagged(_BUY_FLAGGERS[market](rows, options), target)

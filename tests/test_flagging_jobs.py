@@ -6,10 +6,10 @@ import pytest
 from pyspark import TaskContext
 
 from lockstep.cli import main
-from lockstep.operators.flagging import flag_us
-from lockstep.plans.flagging import Route, flag_csv, flag_files, write_flagged
+from lockstep.operators.flagging import flag_fi, flag_us
+from lockstep.plans.flagging import FlagSummary, Route, flag_csv, flag_files, write_flagged
 from lockstep.schemas import FLAG_COLUMNS
-from lockstep.sources.csv_folders import read_trades_csv
+from lockstep.sources.csv_folders import read_trades_csv, stage_trades_csv
 from lockstep.sources.store import TableStore
 from lockstep.sources.tables import read_table
 from tests import builders as make
@@ -179,3 +179,43 @@ def test_a_single_csv_file_is_parsed_once_and_flagged_by_several_tasks(spark, tm
     for step in stored_steps:
         step.explain()
     assert capsys.readouterr().out.count("FileScan csv") == 1
+
+
+@pytest.fixture
+def register_folder(tmp_path, settings):
+    """Two equal files for two tasks, so every record comes twice. Some lack an issuer, a party or all else."""
+    odd = ",Eva,Köp,2025-08-12,7.5,1,\n,Bo,Köp,2025-08-12,7.5,1,\nEk AB,,Köp,2025-08-12,,,\n,,Köp\n,,,,,,\n"
+    folder = tmp_path / "fi"
+    folder.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text(FI_CSV + odd)
+    with settings({"spark.sql.files.minPartitionNum": "2"}):
+        yield folder
+
+
+def test_even_register_files_are_deduplicated_without_a_copy(spark, register_folder, stored_steps, plan_of, tmp_path):
+    path, from_copy = str(register_folder), str(tmp_path / "from_copy")
+    expected = write_flagged(flag_fi(stage_trades_csv(spark, path)), from_copy)
+    stored_steps.clear()
+    assert flag_csv(spark, "fi", Route(path, in_place=True)) == expected == FlagSummary(6, 3)
+    assert_same_rows(*(records_of(read_trades_csv(spark, folder)) for folder in (path, from_copy)))
+    (parsing,) = (plan for plan in map(plan_of, stored_steps) if "FileScan csv" in plan)
+    assert "WindowGroupLimit" in parsing
+
+
+def test_a_too_long_register_record_is_refused_even_if_it_is_no_buy(spark, register_folder, tmp_path):
+    for file in register_folder.iterdir():
+        file.write_text(FI_CSV + "Ek AB,Kim,Avyttring,12/08/2025,9,1,,surplus\n")
+    with pytest.raises(Exception, match="more fields than the header"):
+        flag_csv(spark, "fi", Route(str(register_folder), str(tmp_path / "out")))
+
+
+@pytest.mark.parametrize(("name", "value"), [("minPartitionNum", "8"), ("maxPartitionBytes", "16")])
+def test_few_or_large_files_are_copied_even_to_be_read_once(spark, register_folder, settings, plan_of, name, value):
+    with settings({f"spark.sql.files.{name}": value}):
+        assert "FileScan parquet" in plan_of(stage_trades_csv(spark, str(register_folder), read_once=True))
+
+
+def test_compressed_files_are_copied_even_to_be_read_once(spark, register_folder, plan_of):
+    (register_folder / "c.csv.gz").write_bytes(gzip.compress(FI_CSV.encode()))
+    assert "FileScan parquet" in plan_of(stage_trades_csv(spark, str(register_folder), read_once=True))
