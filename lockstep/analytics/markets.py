markets_alert_feed: gather each group's parties in the same pass as its median

Symptom: The feed wrote and read 273 MB of shuffle for 58 MB of input.
Evidence: In each market all trades were shuffled to count parties, again for medians and again to list parties. The parties were then deduplicated, joined and regrouped in three more shuffles.
Fix: Find the groups that can pass with one aggregate, and join their trades once for the median, the party list and the exact party count. The existing key bitmap keeps other trades out of that join; its size follows the broadcast limit, not the data.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 908 -> 610 s, shuffle 2.66 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 206 -> 134 MB; at 6 GB of input CPU 3156 -> 2136 s, shuffle 17.23 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.39 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 472 -> 302 MB; with hot keys, at 1 GB of input CPU 866 -> 629 s, shuffle 2.25 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.64 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -13,7 +13,8 @@ from lockstep.operators.revisions import distinct_trades
 from lockstep.operators.skew import lookup
 from lockstep.options import FlagOptions
 
-_ALERT = ("side", "issuer", "report_day", "currency", "isin")
+_US_ALERT = ("side", "issuer", "report_day")
+_ALERT = (*_US_ALERT, "currency", "isin")
 # A sketch keeps 2 ** 14 hashes: it is exact up to that many values, and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 # Quantiles are off by at most one in this many ranks.
@@ -23,22 +24,20 @@ _QUANTILE_ACCURACY = 1000
 def alert_feed(us: DataFrame, fi: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:
     """One row per passing group and side of either market, with its parties, prices and amount.
 
-    The list of parties is gathered last, from the distinct parties of the passing groups only.
+    The list of parties is gathered last, and only for the groups that can pass.
     """
-    us_trades = us.withColumns(named(report_day="filing_day", currency="'USD'", isin="''"))
+    us_trades = us.withColumns(named(report_day="filing_day"))
     fi_trades = distinct_trades(fi, keep_history=options.keep_history)
     fi_trades = fi_trades.withColumns(named(report_day="pub_day", amount=amount("price", "volume")))
 
-    def alerts(trades: DataFrame, market: str) -> DataFrame:
-        measures = {name: f"max({name})" for name in ("trades", "min_price", "max_price", "amount")}
+    def alerts(trades: DataFrame, keys: Sequence[str], market: str, **constants: str) -> DataFrame:
         return (
-            coordinated_parties(trades, _ALERT, market, options, "amount")
-            .groupBy(*_ALERT)
-            .agg(*aliased(parties="sort_array(collect_list(party))", **measures))
-            .selectExpr(f"'{market}' AS market", "*")
+            coordinated_parties(trades, keys, market, options, "amount", listed=True)
+            .withColumns(named(market=literal(market), parties="party_list", **constants))
+            .select("market", *_ALERT, "parties", "trades", "min_price", "max_price", "amount")
         )
 
-    return alerts(us_trades, "us").unionByName(alerts(fi_trades, "fi"))
+    return alerts(us_trades, _US_ALERT, "us", currency="'USD'", isin="''").unionByName(alerts(fi_trades, _ALERT, "fi"))
 
 
 def flag_rollup(us: DataFrame, fi: DataFrame, options: FlagOptions = FlagOptions()) -> DataFrame:

@@ -14,12 +14,18 @@ from lockstep.functions.numbers import total
 from lockstep.functions.sql import all_present, exprs, literal, named
 from lockstep.operators.medians import median_across_tasks, median_in_one_task
 from lockstep.operators.skew import lookup, max_group_rows
+from lockstep.operators.sparse_join import sparse_inner_lookup
 from lockstep.options import FlagOptions
 from lockstep.sources.workspace import checkpointed, staged, staged_and_counted
 
 # What the percentage tolerance is a fraction of, given a group's median price.
 _SCALES = {"us": "abs({})", "fi": "greatest({}, 1e-9D)"}
 
+_PARTIES = "count(DISTINCT party)"
+# An upper bound for that count, which needs no shuffle by party.
+_MOST_PARTIES = "if(min(party) = max(party), 1L, count(*))"
+_LISTED_PARTIES = {"parties": "bigint(size(collect_set(party)))", "party_list": "sort_array(collect_set(party))"}
+
 STAT_COLUMNS = (
     "trades",
     "parties",
@@ -91,10 +97,21 @@ def coordinated_groups(
 
 
 def coordinated_parties(
-    trades: DataFrame, keys: Sequence[str], market: str, options: FlagOptions = FlagOptions(), *sums: str
+    trades: DataFrame,
+    keys: Sequence[str],
+    market: str,
+    options: FlagOptions = FlagOptions(),
+    *sums: str,
+    listed: bool = False,
 ) -> DataFrame:
-    """The same, once for each distinct ``party`` of the group. ``is_first`` marks one row of every group."""
+    """The same, once for each distinct ``party`` of the group. ``is_first`` marks one row of every group.
+
+    If the parties are to be `listed`, a group stays one row and has them sorted in ``party_list``. They are then
+    gathered and counted along with the median, which shuffles far less, but one task holds a group's whole list.
+    """
     trades = _grouped_trades(trades, keys, sums)
+    if listed:
+        return _passing(trades, keys, market, options, sums, listed=True)
     groups = staged(_passing(trades, keys, market, options, sums, "min(party) AS first_party"))
     parties = lookup(trades.selectExpr(*keys, "party"), groups, keys, "semi").where("party IS NOT NULL").distinct()
     return lookup(parties, groups, keys).selectExpr("* EXCEPT (first_party)", "party = first_party AS is_first")
@@ -104,37 +121,54 @@ def _grouped_trades(trades: DataFrame, keys: Sequence[str], sums: Sequence[str])
     return trades.selectExpr(*keys, "party", "price", *sums).where(all_present(keys))
 
 
-def _totals(trades: DataFrame, keys: Sequence[str], sums: Sequence[str], *more: str) -> DataFrame:
-    counts = ["count(*) AS trades", "count(DISTINCT party) AS parties", "count(price) AS priced_trades"]
+def _totals(
+    trades: DataFrame, keys: Sequence[str], sums: Sequence[str], *more: str, parties: str = _PARTIES
+) -> DataFrame:
+    counts = ["count(*) AS trades", f"{parties} AS parties", "count(price) AS priced_trades"]
     totals = [f"{total(column)} AS {column}" for column in sums]
     measures = [*counts, "min(price) AS min_price", "max(price) AS max_price", *totals, *more]
     return trades.groupBy(*keys).agg(*exprs(*measures))
 
 
 def _passing(
-    trades: DataFrame, keys: Sequence[str], market: str, options: FlagOptions, sums: Sequence[str], *more: str
+    trades: DataFrame,
+    keys: Sequence[str],
+    market: str,
+    options: FlagOptions,
+    sums: Sequence[str],
+    *more: str,
+    listed: bool = False,
 ) -> DataFrame:
     """Test the groups with the most lenient median that their prices allow, and the survivors with the true one."""
     low, high = (_SCALES[market].format(price) for price in ("min_price", "max_price"))
-    totals = _totals(trades, keys, sums, *more)
+    totals = _totals(trades, keys, sums, *more, parties=_MOST_PARTIES if listed else _PARTIES)
     at_best = totals.withColumns(named(median_price=f"if({low} > {high}, min_price, max_price)"))
     hopeful = with_verdicts(at_best, market, options).where("passes").select(*totals.columns)
-    return with_verdicts(_with_medians(hopeful, trades, keys), market, options).where("passes")
+    return with_verdicts(_with_medians(hopeful, trades, keys, listed), market, options).where("passes")
+
 
+def _with_medians(groups: DataFrame, trades: DataFrame, keys: Sequence[str], listed: bool = False) -> DataFrame:
+    """Add median_price to rows of `_totals`. A group with too many prices for one task is ranked by many.
 
-def _with_medians(groups: DataFrame, trades: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add median_price to rows of `_totals`. A group with too many prices for one task is ranked by many."""
+    With `listed`, the same pass over the trades gives every group its party_list and its exact number of parties.
+    """
     is_plain = "(priced_trades <= 2 OR min_price = max_price)"
     is_oversized = f"(NOT {is_plain} AND priced_trades > {max_group_rows(groups)})"
     groups, oversized = staged_and_counted(groups, is_oversized)
-    measures = [f"any_value({name}) AS {name}" for name in groups.columns if name not in keys]
+    carried = {name: f"any_value({name})" for name in groups.columns if name not in keys}
+    measures = [f"{value} AS {name}" for name, value in (carried | _LISTED_PARTIES if listed else carried).items()]
 
     def prices(of_groups: str) -> DataFrame:
+        if listed:
+            return sparse_inner_lookup(trades.selectExpr(*keys, "party", "price"), groups.where(of_groups), keys)
         return lookup(trades.selectExpr(*keys, "price"), groups.where(of_groups), keys)
 
-    plain = groups.where(is_plain).withColumns(named(median_price="min_price / 2 + max_price / 2"))
-    ordinary = prices(f"NOT {is_plain} AND NOT {is_oversized}")
-    found = plain.unionByName(median_in_one_task(ordinary, keys, "price", *measures))
+    if listed:
+        found = median_in_one_task(prices(f"NOT {is_oversized}"), keys, "price", *measures)
+    else:
+        plain = groups.where(is_plain).withColumns(named(median_price="min_price / 2 + max_price / 2"))
+        ordinary = prices(f"NOT {is_plain} AND NOT {is_oversized}")
+        found = plain.unionByName(median_in_one_task(ordinary, keys, "price", *measures))
     if not oversized:
         return found
     return found.unionByName(median_across_tasks(checkpointed(prices(is_oversized)), keys, "price", *measures))

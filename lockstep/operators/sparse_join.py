@@ -38,6 +38,13 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return joined.unionByName(_sieved(rows, table, keys, may_match=False), allowMissingColumns=True)
 
 
+def sparse_inner_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `lookup` in which the rows that cannot have a match are dropped before the join."""
+    if exceeds_broadcast_limit(table):
+        rows = _sieved(rows, table, keys, may_match=True)
+    return lookup(rows, table, keys)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
