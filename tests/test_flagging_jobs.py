@@ -9,6 +9,7 @@ from lockstep.cli import main
 from lockstep.operators.flagging import flag_fi, flag_us
 from lockstep.plans.flagging import FlagSummary, Route, flag_csv, flag_files, write_flagged
 from lockstep.schemas import FLAG_COLUMNS
+from lockstep.sources import csv_folders
 from lockstep.sources.csv_folders import read_trades_csv, stage_trades_csv
 from lockstep.sources.store import TableStore
 from lockstep.sources.tables import read_table
@@ -211,7 +212,12 @@ def test_a_too_long_register_record_is_refused_even_if_it_is_no_buy(spark, regis
 
 
 @pytest.mark.parametrize(("name", "value"), [("minPartitionNum", "8"), ("maxPartitionBytes", "16")])
-def test_few_or_large_files_are_copied_even_to_be_read_once(spark, register_folder, settings, plan_of, name, value):
+def test_few_or_large_files_are_copied_even_to_be_read_once(
+    spark, register_folder, settings, plan_of, monkeypatch, name, value
+):
+    # Scaled down with the files, so that each stands for many row groups.
+    monkeypatch.setattr(csv_folders, "_ROW_GROUP_BYTES", 4)
+    assert "FileScan csv" in plan_of(stage_trades_csv(spark, str(register_folder), read_once=True))
     with settings({f"spark.sql.files.{name}": value}):
         assert "FileScan parquet" in plan_of(stage_trades_csv(spark, str(register_folder), read_once=True))
 
