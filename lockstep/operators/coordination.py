markets_alert_feed: shuffle only the keys of the groups that can pass

Symptom: The feed wrote and read 119 MB of shuffle for 58 MB of input.
Evidence: Amounts were summed and shuffled for 656,000 partial groups, though only 88,000 groups can pass. Their totals then went through the join and the last aggregate as well.
Fix: Leave amounts out of the first aggregate, join the trades to the groups' keys alone, and take all measures in the pass that finds the median and the parties.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 908 -> 610 s, shuffle 2.66 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 206 -> 134 MB; at 6 GB of input CPU 3156 -> 2136 s, shuffle 17.23 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.39 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 472 -> 302 MB; with hot keys, at 1 GB of input CPU 866 -> 629 s, shuffle 2.25 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.64 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -24,7 +24,8 @@ _SCALES = {"us": "abs({})", "fi": "greatest({}, 1e-9D)"}
 _PARTIES = "count(DISTINCT party)"
 # An upper bound for that count, which needs no shuffle by party.
 _MOST_PARTIES = "if(min(party) = max(party), 1L, count(*))"
-_LISTED_PARTIES = {"parties": "bigint(size(collect_set(party)))", "party_list": "sort_array(collect_set(party))"}
+_LISTED_PARTIES = "bigint(size(collect_set(party)))"
+_PARTY_LIST = "sort_array(collect_set(party)) AS party_list"
 
 STAT_COLUMNS = (
     "trades",
@@ -121,13 +122,16 @@ def _grouped_trades(trades: DataFrame, keys: Sequence[str], sums: Sequence[str])
     return trades.selectExpr(*keys, "party", "price", *sums).where(all_present(keys))
 
 
+def _measures(sums: Sequence[str], parties: str) -> list[str]:
+    counts = ["count(*) AS trades", f"{parties} AS parties", "count(price) AS priced_trades"]
+    totals = [f"{total(column)} AS {column}" for column in sums]
+    return [*counts, "min(price) AS min_price", "max(price) AS max_price", *totals]
+
+
 def _totals(
     trades: DataFrame, keys: Sequence[str], sums: Sequence[str], *more: str, parties: str = _PARTIES
 ) -> DataFrame:
-    counts = ["count(*) AS trades", f"{parties} AS parties", "count(price) AS priced_trades"]
-    totals = [f"{total(column)} AS {column}" for column in sums]
-    measures = [*counts, "min(price) AS min_price", "max(price) AS max_price", *totals, *more]
-    return trades.groupBy(*keys).agg(*exprs(*measures))
+    return trades.groupBy(*keys).agg(*exprs(*_measures(sums, parties), *more))
 
 
 def _passing(
@@ -141,29 +145,30 @@ def _passing(
 ) -> DataFrame:
     """Test the groups with the most lenient median that their prices allow, and the survivors with the true one."""
     low, high = (_SCALES[market].format(price) for price in ("min_price", "max_price"))
-    totals = _totals(trades, keys, sums, *more, parties=_MOST_PARTIES if listed else _PARTIES)
+    totals = _totals(trades, keys, (), parties=_MOST_PARTIES) if listed else _totals(trades, keys, sums, *more)
     at_best = totals.withColumns(named(median_price=f"if({low} > {high}, min_price, max_price)"))
     hopeful = with_verdicts(at_best, market, options).where("passes").select(*totals.columns)
-    return with_verdicts(_with_medians(hopeful, trades, keys, listed), market, options).where("passes")
+    afresh = [*_measures(sums, _LISTED_PARTIES), *more, _PARTY_LIST] if listed else []
+    return with_verdicts(_with_medians(hopeful, trades, keys, afresh), market, options).where("passes")
 
 
-def _with_medians(groups: DataFrame, trades: DataFrame, keys: Sequence[str], listed: bool = False) -> DataFrame:
+def _with_medians(groups: DataFrame, trades: DataFrame, keys: Sequence[str], afresh: Sequence[str] = ()) -> DataFrame:
     """Add median_price to rows of `_totals`. A group with too many prices for one task is ranked by many.
 
-    With `listed`, the same pass over the trades gives every group its party_list and its exact number of parties.
+    Aggregates to be taken `afresh` replace the totals. They come from the same pass over the trades as the median,
+    so that only the groups' keys are shuffled for the join.
     """
     is_plain = "(priced_trades <= 2 OR min_price = max_price)"
     is_oversized = f"(NOT {is_plain} AND priced_trades > {max_group_rows(groups)})"
     groups, oversized = staged_and_counted(groups, is_oversized)
-    carried = {name: f"any_value({name})" for name in groups.columns if name not in keys}
-    measures = [f"{value} AS {name}" for name, value in (carried | _LISTED_PARTIES if listed else carried).items()]
+    measures = afresh or [f"any_value({name}) AS {name}" for name in groups.columns if name not in keys]
 
     def prices(of_groups: str) -> DataFrame:
-        if listed:
-            return sparse_inner_lookup(trades.selectExpr(*keys, "party", "price"), groups.where(of_groups), keys)
+        if afresh:
+            return sparse_inner_lookup(trades, groups.where(of_groups).select(*keys), keys)
         return lookup(trades.selectExpr(*keys, "price"), groups.where(of_groups), keys)
 
-    if listed:
+    if afresh:
         found = median_in_one_task(prices(f"NOT {is_oversized}"), keys, "price", *measures)
     else:
         plain = groups.where(is_plain).withColumns(named(median_price="min_price / 2 + max_price / 2"))

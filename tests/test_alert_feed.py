@@ -26,6 +26,21 @@ def test_each_market_is_joined_once_and_never_regrouped_by_party(spark, settings
     assert not re.search(r"hashpartitioning\(.*party#", plans)
 
 
+def test_amounts_are_summed_only_for_groups_that_can_pass(spark, stored_steps, plan_of):
+    feed = feed_of(spark, [us_trade("a"), us_trade("b")], [fi_trade("Eva"), fi_trade("Bo")])
+    assert "sum(" not in "".join(map(plan_of, stored_steps))
+    assert "any_value(" not in plan_of(feed)
+
+
+def test_amounts_count_repeats_and_pass_over_nulls_in_groups_of_any_size(spark, group_size):
+    repeated = us_trade("a", row_id=1, price="10", shares="3")
+    us = [repeated, repeated, us_trade("b", price="10.01", shares=None), us_trade("c", price=None)]
+    us += [us_trade(buyer, issuer=None) for buyer in "ab"]
+    assert values(feed_of(spark, us), "parties", "trades", "min_price", "max_price", "amount") == [
+        (["A", "B", "C"], 4, 10, 10.01, 60)
+    ]
+
+
 def test_trades_of_groups_that_cannot_pass_stay_out_of_a_shuffled_join(spark, settings, calls_of):
     trades = [us_trade("a", issuer=f"issuer {number // 2}") for number in range(200)]
     joined = calls_of(sparse_join, "lookup")
