@@ -132,7 +132,7 @@ class StoredCatalogue(Catalogue):
         store.pin(true_values=options.true_values)
         if rebuild or not store.version:
             fresh = ScannedCatalogue(responses, options, self._version)
-            store.replace("addresses", _latest(fresh.all_addresses), filing_year("url"), rebalance=False)
+            self._replace_addresses(_latest(fresh.all_addresses))
             store.replace("documents", fresh.all_documents, self.fetched_in, rebalance=False)
         else:
             landed = _latest(responses.selectExpr("url", "fetched_at", f"{self._version} AS version"))
@@ -185,12 +185,17 @@ class StoredCatalogue(Catalogue):
     def _documents(self, chosen: DataFrame, periods: KnownPartitions = None) -> DataFrame:
         return self._store.read("documents", partitions_of(chosen, self.fetched_in) if periods is None else periods)
 
+    def _replace_addresses(self, rows: DataFrame, years: Collection[str] | None = None) -> None:
+        """Keep the documents together in each file, so that the scans for candidates skip all other responses."""
+        kinds = ("is_usable", "is_ownership")
+        self._store.replace("addresses", rows, filing_year("url"), years, rebalance=False, cluster_by=kinds)
+
     def _merge(self, fresh: ScannedCatalogue) -> None:
         """Replace addresses. Documents are only added; a superseded one goes when its partition is compacted."""
         store, year, key = self._store, filing_year("url"), ["xml_url", "version"]
         years = partitions_of(fresh.all_addresses, year)
         others = lookup(store.read("addresses", years), fresh.all_addresses, ["url"], "anti")
-        store.replace("addresses", others.unionByName(_latest(fresh.all_addresses)), year, years, rebalance=False)
+        self._replace_addresses(others.unionByName(_latest(fresh.all_addresses)), years)
         unknown = lookup(fresh.all_documents, self._documents(fresh.all_documents), key, "anti")
         store.append("documents", unknown, self.fetched_in, rebalance=False)
         current = store.read("addresses").selectExpr("url AS xml_url", "version")

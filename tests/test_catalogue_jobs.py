@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from lockstep.analytics.replay import replay_daily_runs
@@ -87,6 +88,19 @@ def test_a_response_that_changes_back_is_not_doubled(spark, tmp_path, settings,
     assert TableStore(spark, str(tmp_path)).read("documents").count() == versions_kept
 
 
+def test_stored_addresses_keep_their_documents_together(spark, tmp_path):
+    stored = catalogue.StoredCatalogue(spark, str(tmp_path))
+    for every in (2, 3):
+        archive = [throttled(make.form4(n)) if n % every else make.form4(n) for n in range(60)]
+        archive += [make.form4(0), make.form4(60, None), make.response(None, "<other/>")]
+        stored.refresh(frame(spark, "responses", archive))
+        addresses = TableStore(spark, str(tmp_path)).read("addresses")
+        assert addresses.where("is_ownership").count() == 60 // every
+        for file in addresses.inputFiles():
+            usable = pq.ParquetFile(file.removeprefix("file://")).read()["is_usable"].drop_null().to_pylist()
+            assert usable == sorted(usable)
+
+
 def test_an_appended_refetch_replaces_the_row_before_it(spark, tmp_path):
     lines, first = frame(spark, "index_lines", [make.index_line(1)]), make.form4(1, CUT_DOCUMENT)
     both = frame(spark, "responses", [first, make.form4(1) | {"fetched_at": LANDED_AT + timedelta(hours=1)}])
